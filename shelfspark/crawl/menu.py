@@ -11,7 +11,7 @@ from shelfspark.operators.merge import first_per_key, last_per_key, new_rows, wi
 from shelfspark.operators.trees import resolve_tree, with_leaf_flags
 from shelfspark.queries import query
 from shelfspark.sources.inputs import read_table
-from shelfspark.sources.warehouse import Warehouse, new_run_id
+from shelfspark.sources.warehouse import FIRST_RUN, Warehouse
 
 MENU_LEVELS = 3
 PRODUCT_SETS = ("model", "checkout")
@@ -97,8 +97,10 @@ def category_tree_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def work_list_from_menu(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def work_list_from_menu(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = FIRST_RUN
+) -> DataFrame:
     """Extend a copy of the work list with the menu's leaf categories that it lacks, and return the new items."""
     warehouse = Warehouse.imported(spark, data_dir, "work_list", root=output_dir)
-    added = extend_work_list(read_table(spark, data_dir, "menu_nodes"), warehouse, new_run_id())
+    added = extend_work_list(read_table(spark, data_dir, "menu_nodes"), warehouse, run_id)
     return added.select("ctg_param2", "product_set", "ctg_param1", "ctg_fullname", "is_done")

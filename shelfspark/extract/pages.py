@@ -11,6 +11,8 @@ from shelfspark.operators.sizing import spread, with_costly_column
 from shelfspark.queries import query
 from shelfspark.sources.inputs import read_table
 
+CAPTURE_ORDER = ["fetched_at", "page_id"]
+
 # The notices that the shop shows in place of a page when it refuses a visit.
 BLOCK_PAGE = {
     "block_title": Selector(Tag("div", token="halt-title"), text=False),
@@ -43,6 +45,11 @@ def capture_defect() -> Column:
     return F.when(F.col("is_empty"), "empty").when(is_block_page(), "blocked")
 
 
+def usable(rows: DataFrame) -> DataFrame:
+    """The extracted rows without a `reason` to reject them."""
+    return rows.where(F.col("reason").isNull())
+
+
 def element_rows(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
     """One row per page, selector name (`field`) and match, with the match's `element_text` and `value`."""
 

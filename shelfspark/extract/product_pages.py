@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.extract.pages import BLOCK_PAGE, capture_defect, parse_pages
+from shelfspark.extract.pages import BLOCK_PAGE, capture_defect, parse_pages, usable
 from shelfspark.functions.markup import Selector, Tag, first, first_text, found, last
 from shelfspark.functions.text import amount, captured, decimal_number, is_blank, or_empty, trimmed, without
 from shelfspark.queries import query
@@ -133,4 +133,4 @@ def option_rows(product_pages: DataFrame) -> DataFrame:
 def product_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed product record for every readable product page: one with a name, a price and four categories."""
     pages = read_product_pages(read_table(spark, data_dir, "shop_pages"))
-    return pages.where(F.col("reason").isNull()).select("page_id", *RECORD_COLUMNS, "has_review_tab")
+    return usable(pages).select("page_id", *RECORD_COLUMNS, "has_review_tab")

@@ -6,7 +6,6 @@ interpretation of them happens in Spark expressions.
 """
 
 import re
-import sys
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -15,13 +14,13 @@ from html import unescape
 from typing import NamedTuple, Self
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-# The UDF carries its own code, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from shelfspark.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # The elements that the HTML standard defines as having no content and no end tag.
 _VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())

@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs. The jobs also run on any other session."""
 
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -24,3 +26,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("shelfspark").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that use them, so executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

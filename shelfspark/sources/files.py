@@ -1,6 +1,11 @@
 """The few file operations that Spark's reader and writer lack, on whatever file system a path names."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -14,17 +19,41 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the folders in `path` that a Spark write has completed."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    listing = file_system.listStatus(location)
-    children = (listing[index].getPath() for index in range(len(listing)))
-    return sorted(child.getName() for child in children if file_system.exists(child.suffix("/_SUCCESS")))
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files and folders in `folder`; none if it does not exist."""
+    file_system, location = _resolve(spark, folder)
+    listing = file_system.listStatus(location) if file_system.exists(location) else ()
+    return sorted(listing[index].getPath().getName() for index in range(len(listing)))
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, location = _resolve(spark, path)
     file_system.createNewFile(location)
+
+
+def write_folder(rows: DataFrame, folder: str) -> None:
+    """Write Parquet files to a new folder, and mark it complete even where the cluster's default is not to."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether `write_folder` has run to its end."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def read_folders(spark: SparkSession, folders: list[str], schema: StructType | str | None) -> DataFrame:
+    """The rows of some Parquet folders. Without any folder the table is empty, and needs a `schema`."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(*folders)
+
+
+@contextmanager
+def safety_copy(rows: DataFrame, parent: str) -> Iterator[DataFrame]:
+    """Keep a copy of `rows` in a new folder in `parent`, and remove that folder only if the block succeeds."""
+    spark, folder = rows.sparkSession, f"{parent}/{uuid.uuid4().hex}"
+    write_folder(rows, folder)
+    yield read_folders(spark, [folder], rows.schema)
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)

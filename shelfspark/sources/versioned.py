@@ -6,18 +6,21 @@ a label, such as a run id; writing under a label again does nothing, which makes
 batches harmless. One job writes a table at a time, and superseded folders are left to the storage's own expiry.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfspark.operators.merge import last_per_key, new_rows, upsert
 from shelfspark.sources import files
 
 _SNAPSHOT, _ADDITION = "snapshot", "addition"
+_LABEL = r"[\w.-]*"
+_FOLDER_NAME = re.compile(rf"(\d{{8}})-({_SNAPSHOT}|{_ADDITION})-({_LABEL})")
 
 
 class _Version(NamedTuple):
@@ -37,11 +40,11 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._versions())
+        return any(self._complete(self._begun()))
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has completed."""
-        return any(version.label == label for version in self._versions())
+        return bool(self._labelled(label))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was before the write labelled `before`. Empty if never written."""
@@ -54,7 +57,7 @@ class VersionedTable:
 
     def written(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
-        return self._scan([version for version in self._versions() if version.label == label])
+        return self._scan(self._labelled(label))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table."""
@@ -73,36 +76,41 @@ class VersionedTable:
         if len(self._current()[1]) > max_additions:
             self.replace(self.read())
 
-    def _versions(self) -> list[_Version]:
-        return [_Version(*name.split("-", 2)) for name in files.finished_folders(self.spark, self.path)]
+    def _begun(self) -> list[_Version]:
+        """All writes, complete or not, newest first."""
+        matches = map(_FOLDER_NAME.fullmatch, reversed(files.names_in(self.spark, self.path)))
+        return [_Version(*match.groups()) for match in matches if match]
+
+    def _complete(self, versions: Iterable[_Version]) -> Iterator[_Version]:
+        return (version for version in versions if files.is_complete(self.spark, self._folder(version)))
+
+    def _labelled(self, label: str) -> list[_Version]:
+        return list(self._complete(version for version in self._begun() if version.label == label))
 
     def _current(self, before: str | None = None) -> tuple[list[_Version], list[_Version]]:
-        snapshot, additions = [], []
-        for version in takewhile(lambda version: version.label != before, self._versions()):
+        """The latest snapshot, if there is one, and the additions since."""
+        versions = self._begun()
+        if before and (limit := self._labelled(before)):
+            versions = versions[versions.index(limit[0]) + 1 :]
+        additions = []
+        for version in self._complete(versions):
             if version.kind == _SNAPSHOT:
-                snapshot, additions = [version], []
-            else:
-                additions.append(version)
-        return snapshot, additions
+                return [version], additions
+            additions.append(version)
+        return [], additions
 
     def _folder(self, version: _Version) -> str:
         return f"{self.path}/{'-'.join(version)}"
 
     def _scan(self, versions: list[_Version]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        rows = reader.parquet(*map(self._folder, versions))
-        return rows if versions else rows.limit(0)
+        return files.read_folders(self.spark, [self._folder(version) for version in versions], self.schema)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not all(character.isalnum() or character in "-_." for character in label):
+        if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '-', '_' and '.': {label!r}")
-        versions = self._versions()
-        if label and any(version.label == label for version in versions):
+        if label and self.has(label):
             return
         if self.schema:
-            rows = rows.to(self._scan([]).schema)
-        number = int(versions[-1].number) + 1 if versions else 1
-        # A stopped write may have left its folder behind; it is stepped over, not reused.
-        while files.exists(self.spark, folder := self._folder(_Version(f"{number:08d}", kind, label))):
-            number += 1
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+            rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)])
+        number = max((int(version.number) for version in self._begun()), default=0) + 1
+        files.write_folder(rows, self._folder(_Version(f"{number:08d}", kind, label)))

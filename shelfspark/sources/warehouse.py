@@ -1,9 +1,10 @@
 """The folder of versioned tables that the loads and streams write."""
 
-import uuid
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.concurrency import run_together
 from shelfspark.scratch import scratch_folder
@@ -13,28 +14,26 @@ from shelfspark.sources.versioned import VersionedTable
 
 IMPORT_LABEL = "import"
 
+# A job started again under the same run id resumes; a new crawl takes a new id. This is the default.
+FIRST_RUN = "first"
+
 # What a load could not use: the page, the part of it ('page', 'option 3', ...), why, and the text as found.
 REJECT_SCHEMA = "page_id bigint, part string, reason string, found string"
 
 
-def new_run_id() -> str:
-    """An id for a run that is not the restart of an earlier one."""
-    return uuid.uuid4().hex
-
-
 class Warehouse:
-    """The stored tables below `root`, one versioned table per name, and what their loads rejected."""
+    """The tables below `root` (default: a new scratch folder), one per name, and what their loads rejected."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark, self.root = spark, root or scratch_folder(spark, "warehouse")
 
     @classmethod
     def imported(cls, spark: SparkSession, data_dir: str, *names: str, root: str | None = None) -> "Warehouse":
-        """A warehouse at `root` (default: a scratch folder) that starts as a copy of tables in `data_dir`.
+        """A warehouse at `root` that starts as a copy of tables in `data_dir`.
 
         Tables that the warehouse already has are left as they are.
         """
-        warehouse = cls(spark, root or scratch_folder(spark, "warehouse"))
+        warehouse = cls(spark, root)
 
         def copy(name: str) -> None:
             if not warehouse.table(name).exists():
@@ -44,12 +43,22 @@ class Warehouse:
         return warehouse
 
     def table(self, name: str) -> VersionedTable:
-        """The stored table `name`."""
-        return VersionedTable(self.spark, f"{self.root}/{name}", SCHEMAS[name], TABLE_KEYS.get(name, ()))
+        """The table `name`, with its declared schema."""
+        return self.side_table(name, SCHEMAS[name], TABLE_KEYS.get(name, ()))
+
+    def side_table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
+        """A table that one job keeps for itself: its results, or a record of what it has done."""
+        return VersionedTable(self.spark, f"{self.root}/{name}", schema, key)
+
+    def after_run(self, name: str, run_id: str) -> DataFrame:
+        """The table `name` as a run that appended to it left it, with `is_new` on the rows of that run."""
+        table = self.table(name)
+        stored, added = table.read(before=run_id), table.written(run_id)
+        return stored.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
 
     def rejects(self, name: str) -> VersionedTable:
         """What was set aside while loading the table `name`."""
-        return VersionedTable(self.spark, f"{self.root}/rejects/{name}", REJECT_SCHEMA)
+        return self.side_table(f"rejects/{name}", REJECT_SCHEMA)
 
     def set_aside(self, name: str, rejects: DataFrame, label: str) -> None:
         """Record parts of pages that could not be loaded into the table `name`, each part once."""
