@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. The jobs also run on any other session."""
 
+import os
 import sys
 from collections.abc import Mapping
 
@@ -21,10 +22,17 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, a single JVM does all the work.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("shelfspark").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("shelfspark").config(map={**DEFAULT_SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
