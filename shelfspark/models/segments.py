@@ -55,7 +55,8 @@ def _quality(model: KMeansModel) -> tuple[int, float]:
 def segment_brands(products: DataFrame, segments: int = 4) -> DataFrame:
     """The `brand_profiles` with their `segment`, numbered from the cheapest; the best of several starts."""
     points = _standardised(brand_profiles(products))
-    if points.isEmpty():
+    segments = points.select("features").distinct().limit(segments).count()
+    if segments < 2:
         return points.drop("features").withColumn("segment", F.lit(1))
     starts = [partial(KMeans(k=segments, seed=seed).fit, points) for seed in _SEEDS]
     model = max(run_together(products.sparkSession, *starts), key=_quality)

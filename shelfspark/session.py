@@ -22,9 +22,13 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, a single JVM does all the work.
+# On one machine a single JVM does all the work, and throughput matters more than short collection pauses.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=12 -XX:MetaspaceSize=512m "
+        "-XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
 }
 

@@ -1,4 +1,5 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -7,6 +8,7 @@ import pytest
 from shelfspark import build_session
 from shelfspark.sources.schemas import SCHEMAS
 from tests.support.awkward_rows import AWKWARD_ROWS
+from tests.support.small_shop import SMALL_SHOP
 from tests.support.tables import Tables, write_tables
 
 
@@ -68,10 +70,23 @@ def sql(data_dir):
         yield run
 
 
+@pytest.fixture(scope="session")
+def small_shop(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("small_shop"), **SMALL_SHOP)
+
+
+@pytest.fixture
+def spark_setting(spark, request):
+    """A function that changes a setting until the test ends."""
+
+    def change(name: str, value: str) -> None:
+        request.addfinalizer(partial(spark.conf.set, name, spark.conf.get(name)))
+        spark.conf.set(name, value)
+
+    return change
+
+
 @pytest.fixture
-def no_broadcast(spark):
+def no_broadcast(spark_setting):
     """Treat every table as too large to broadcast, as on a cluster."""
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
