@@ -19,17 +19,20 @@ def _sentence_graph(spark: SparkSession, data_dir: str, min_count: int) -> Graph
     return Graph.from_edges(sentence_edges(read_table(spark, data_dir, "reviews"), min_count))
 
 
-def _with_group_size(members: DataFrame, group: str, name: str) -> DataFrame:
+def _with_group_summary(members: DataFrame, group: str) -> DataFrame:
+    """Add the `first_word` and the `size` of each word's group."""
     members = checkpoint(members)
-    return lookup(members, members.groupBy(group).agg(F.count("*").alias(name)), [group])
+    summaries = members.groupBy(group).agg(F.min("word").alias("first_word"), F.count("*").alias("size"))
+    return lookup(members, summaries, [group])
 
 
 def phrase_groups(reviews: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """The words with a strong link, grouped by chains of such links; a group is named by its first word."""
     edges = checkpoint(strong_sentence_edges(reviews, min_count))
-    degrees = edges.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    groups = _with_group_size(connected_components(edges).join(degrees, "node"), "component", "size")
-    return groups.select("node", "component", "size", "count").toDF("word", "group_word", "group_size", "strong_links")
+    degrees = edges.select(F.explode(F.array("a", "b")).alias("word")).groupBy("word").count()
+    members = connected_components(edges).toDF("word", "component").join(degrees, "word")
+    groups = _with_group_summary(members, "component").select("word", "first_word", "size", "count")
+    return groups.toDF("word", "group_word", "group_size", "strong_links")
 
 
 @query
@@ -38,7 +41,7 @@ def word_pagerank(
 ) -> DataFrame:
     """The words of the sentence word network ranked by weighted PageRank."""
     ranks = pagerank(_sentence_graph(spark, data_dir, min_count), iterations, damping)
-    return ranks.select(F.col("node").alias("word"), "strength", "pagerank")
+    return ranks.select(F.col("name").alias("word"), "strength", "pagerank")
 
 
 @query
@@ -46,14 +49,15 @@ def word_triangles(spark: SparkSession, data_dir: str, min_count: int = MIN_COUN
     """How tightly knit each word's neighbourhood is: the share of pairs of its neighbours that are linked."""
     clustering = F.try_divide(2 * F.col("triangles"), F.col("degree") * (F.col("degree") - 1))
     return triangle_counts(_sentence_graph(spark, data_dir, min_count)).select(
-        F.col("node").alias("word"), "degree", "triangles", F.coalesce(clustering, F.lit(0.0)).alias("clustering")
+        F.col("name").alias("word"), "degree", "triangles", F.coalesce(clustering, F.lit(0.0)).alias("clustering")
     )
 
 
 @query
 def word_core_numbers(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Each word's core number, which separates the core of the sentence word network from its fringe."""
-    return core_numbers(_sentence_graph(spark, data_dir, min_count)).withColumnRenamed("node", "word")
+    cores = core_numbers(_sentence_graph(spark, data_dir, min_count))
+    return cores.select(F.col("name").alias("word"), "degree", "core")
 
 
 @query
@@ -65,15 +69,15 @@ def word_phrase_groups(spark: SparkSession, data_dir: str, min_count: int = MIN_
 @query
 def word_communities(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """The sentence word network split into communities of words that form a theme."""
-    members = communities(_sentence_graph(spark, data_dir, min_count))
-    sized = _with_group_size(members, "community", "community_size")
-    return sized.select(F.col("node").alias("word"), "strength", "community", "community_size")
+    members = communities(_sentence_graph(spark, data_dir, min_count)).withColumnRenamed("name", "word")
+    named = _with_group_summary(members, "community").select("word", "strength", "first_word", "size")
+    return named.toDF("word", "strength", "community", "community_size")
 
 
 @query
 def word_betweenness(
-    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, pivots: int = 2048
+    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, absolute_error: float = 0.01
 ) -> DataFrame:
     """Which words bridge the themes of the sentence word network, by estimated betweenness centrality."""
-    centralities = betweenness(_sentence_graph(spark, data_dir, min_count), pivots)
-    return centralities.select(F.col("node").alias("word"), "degree", "betweenness")
+    centralities = betweenness(_sentence_graph(spark, data_dir, min_count), absolute_error)
+    return centralities.select(F.col("name").alias("word"), "degree", "betweenness")

@@ -1,68 +1,70 @@
 """Networks of the words that reviews use together: anywhere in a review, or in one sentence.
 
 Counts are exact, over whole texts and the whole vocabulary. Equal texts are read once and weighted by their
-number, and `candidate_pairs` keeps very long texts from costing the square of their length.
+number, and `count_pairs` keeps very long texts from costing the square of their length.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.functions.text import distinct_words, sentences, words
+from shelfspark.functions.text import sentences, words
 from shelfspark.operators.joins import lookup
-from shelfspark.operators.pairs import candidate_pairs
+from shelfspark.operators.pairs import count_pairs
 from shelfspark.operators.sizing import spread
 from shelfspark.queries import query
-from shelfspark.scratch import checkpoint, checkpoint_measuring, write_table
+from shelfspark.scratch import checkpoint, checkpoint_together, write_table
 from shelfspark.sources.inputs import read_table, read_tables
 
 MIN_COUNT = 5
 
 
-def distinct_texts(reviews: DataFrame) -> DataFrame:
-    """Each different `review_text` once, with a `text_id` and the number of its `copies`."""
+def _distinct_texts(reviews: DataFrame, by_sentence: bool) -> DataFrame:
+    """Each different text once, with its number of `copies` and the words of its `parts`: its sentences, or itself."""
     texts = reviews.where(F.col("review_text").isNotNull()).groupBy("review_text")
-    return spread(texts.agg(F.min("review_id").alias("text_id"), F.count("*").alias("copies")))
+    texts = spread(texts.agg(F.min("review_id").alias("group_id"), F.count("*").alias("copies")))
+    parts = sentences("review_text") if by_sentence else F.array("review_text")
+    return checkpoint(texts.select("group_id", "copies", F.transform(parts, lambda part: words(part)).alias("parts")))
 
 
-def _word_sets(texts: DataFrame) -> DataFrame:
-    return texts.select("text_id", "copies", F.sort_array(distinct_words("review_text")).alias("items"))
+def _word_set(part: Column, score: Column) -> Column:
+    return F.struct(F.sort_array(F.array_distinct(part)).alias("items"), score.alias("score"))
 
 
-def _text_counts(word_sets: DataFrame) -> DataFrame:
-    uses = word_sets.select(F.explode("items").alias("word"), "copies")
-    return uses.groupBy("word").agg(F.sum("copies").alias("texts"))
+def _links(texts: DataFrame, min_count: int) -> DataFrame:
+    sets = F.transform("parts", lambda part: _word_set(part, F.lit(0)))
+    return count_pairs(texts.withColumn("sets", sets), min_count).drop("mean_score")
 
 
-def _text_links(word_sets: DataFrame, min_count: int) -> DataFrame:
-    counted = candidate_pairs(word_sets, min_count).groupBy("a", "b").agg(F.sum("copies").alias("together"))
-    return counted.where(F.col("together") >= min_count)
+def _count_words(texts: DataFrame, counted: Column, name: str) -> DataFrame:
+    return texts.withColumn("word", F.explode(counted)).groupBy("word").agg(F.sum("copies").alias(name))
 
 
-def _with_text_counts(links: DataFrame, text_counts: DataFrame) -> DataFrame:
-    text_counts = checkpoint(text_counts)
+def _text_counts(texts: DataFrame) -> DataFrame:
+    return _count_words(texts, F.array_distinct(F.flatten("parts")), "texts")
+
+
+def _with_text_counts(links: DataFrame, texts: DataFrame) -> DataFrame:
+    links, counts = checkpoint_together(links, _text_counts(texts))
     for end in ("a", "b"):
-        links = lookup(links, text_counts.toDF(end, f"texts_{end}"), [end])
+        links = lookup(links, counts.toDF(end, f"texts_{end}"), [end])
     return links.withColumnsRenamed({"a": "word_a", "b": "word_b"})
 
 
 def review_edges(reviews: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """The pairs of words that at least `min_count` reviews use `together`, with pointwise mutual information."""
-    word_sets, (worded,) = checkpoint_measuring(
-        _word_sets(distinct_texts(reviews)), F.sum(F.when(F.size("items") > 0, F.col("copies")))
-    )
-    expected = F.col("texts_a") / (worded or 1) * F.col("texts_b")
-    return _with_text_counts(_text_links(word_sets, min_count), _text_counts(word_sets)).select(
+    texts = _distinct_texts(reviews, by_sentence=False)
+    all_texts = texts.where(F.size(F.flatten("parts")) > 0).agg(F.sum("copies")).scalar()
+    expected = F.col("texts_a") / all_texts * F.col("texts_b")
+    return _with_text_counts(_links(texts, min_count), texts).select(
         "word_a", "word_b", "together", "texts_a", "texts_b", F.ln(F.col("together") / expected).alias("pmi")
     )
 
 
 def review_nodes(reviews: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """Every word with its frequency and its links in `review_edges`: their number, weight and heaviest partner."""
-    texts = checkpoint(distinct_texts(reviews).select("text_id", "copies", words("review_text").alias("words")))
-    word_sets = texts.select("text_id", "copies", F.sort_array(F.array_distinct("words")).alias("items"))
-    uses = texts.select(F.explode("words").alias("word"), "copies")
+    texts = _distinct_texts(reviews, by_sentence=False)
     linked = (
-        _text_links(word_sets, min_count)
+        _links(texts, min_count)
         .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("word", "partner"), "together")
         .groupBy("word")
         .agg(
@@ -72,74 +74,44 @@ def review_nodes(reviews: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
         )
     )
     return (
-        uses.groupBy("word")
-        .agg(F.sum("copies").alias("occurrences"))
-        .join(_text_counts(word_sets), "word")
+        _count_words(texts, F.flatten("parts"), "occurrences")
+        .join(_text_counts(texts), "word")
         .join(linked, "word", "left")
         .fillna(0, ["degree", "strength"])
     )
 
 
-def _sentence_sets(texts: DataFrame) -> DataFrame:
-    """The word set of every sentence. A text `may_repeat` a pair only if words recur twice across sentences."""
-    all_words = F.flatten("sets")
-    word_sets = F.transform(sentences("review_text"), lambda sentence: F.sort_array(distinct_words(sentence)))
-    return (
-        texts.withColumn("sets", word_sets)
-        .withColumn("may_repeat", F.size(all_words) - F.size(F.array_distinct(all_words)) >= 2)
-        .select("text_id", "copies", "may_repeat", F.posexplode_outer("sets").alias("sentence_no", "items"))
-    )
-
-
-def _sentence_links(sentence_sets: DataFrame, min_count: int) -> DataFrame:
-    """Pairs with the number of reviews that have them `together` in a sentence, and their sentences' mean `score`.
-
-    A review counts once per pair. Only texts that may repeat a pair are kept apart to ensure that; the pairs of
-    all others are summed across texts before the shuffle.
-    """
-    own_text = F.when(F.col("may_repeat"), F.col("text_id")).alias("own_text")
-    return (
-        candidate_pairs(sentence_sets, min_count)
-        .groupBy("a", "b", own_text)
-        .agg(
-            F.when(F.bool_or("may_repeat"), F.max("copies")).otherwise(F.sum("copies")).alias("together"),
-            F.sum("copies").alias("sentences"),
-            F.sum(F.col("score") * F.col("copies")).alias("score"),
-        )
-        .groupBy("a", "b")
-        .agg(F.sum("together").alias("together"), (F.sum("score") / F.sum("sentences")).alias("tone"))
-        .where(F.col("together") >= min_count)
-    )
-
-
 def sentence_edges(reviews: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """Edges `a`, `b` between words that share a sentence in at least `min_count` reviews, the edge's `weight`."""
-    sentence_sets = checkpoint(_sentence_sets(distinct_texts(reviews))).withColumn("score", F.lit(0))
-    return _sentence_links(sentence_sets, min_count).select("a", "b", F.col("together").alias("weight"))
+    return _links(_distinct_texts(reviews, by_sentence=True), min_count).withColumnRenamed("together", "weight")
 
 
 def toned_sentence_edges(reviews: DataFrame, lexicon: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """The `sentence_edges` with their Dice coefficient, and as `tone` the mean lexicon score of their sentences."""
-    sentence, texts = ["text_id", "sentence_no"], distinct_texts(reviews)
-    sentence_sets = _sentence_sets(texts)
+    texts = _distinct_texts(reviews, by_sentence=True)
     scores = (
-        texts.select("text_id", F.posexplode(sentences("review_text")).alias("sentence_no", "sentence"))
-        .select(*sentence, F.explode(words("sentence")).alias("word"))
+        texts.select("group_id", F.posexplode("parts").alias("sentence_no", "sentence"))
+        .withColumn("word", F.explode("sentence"))
         .transform(lookup, lexicon.where(F.col("weight") != 0), ["word"])
-        .groupBy(*sentence)
+        .groupBy("group_id", "sentence_no")
         .agg(F.sum("weight").alias("score"))
+        .groupBy("group_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("sentence_no", "score"))).alias("scores"))
     )
-    scored = checkpoint(sentence_sets.join(scores, sentence, "left").fillna({"score": 0}))
+    sets = F.transform("parts", lambda part, no: _word_set(part, F.coalesce(F.try_element_at("scores", no), F.lit(0))))
+    scored = checkpoint(spread(texts.join(scores, "group_id", "left")).select("group_id", "copies", sets.alias("sets")))
     dice = 2 * F.col("together") / (F.col("texts_a") + F.col("texts_b"))
-    edges = _with_text_counts(_sentence_links(scored, min_count), _text_counts(_word_sets(texts)))
-    return edges.select("word_a", "word_b", "together", dice.alias("dice"), "tone")
+    return _with_text_counts(count_pairs(scored, min_count), texts).select(
+        "word_a", "word_b", "together", dice.alias("dice"), F.col("mean_score").alias("tone")
+    )
 
 
 def strong_sentence_edges(reviews: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """The `sentence_edges` whose words are seldom used apart: those with a Dice coefficient of 0.2 or more."""
-    counted = _with_text_counts(sentence_edges(reviews, min_count), _text_counts(_word_sets(distinct_texts(reviews))))
-    strong = counted.where(10 * F.col("weight") >= F.col("texts_a") + F.col("texts_b"))
-    return strong.select("word_a", "word_b", "weight").toDF("a", "b", "weight")
+    texts = _distinct_texts(reviews, by_sentence=True)
+    counted = _with_text_counts(_links(texts, min_count), texts)
+    strong = counted.where(10 * F.col("together") >= F.col("texts_a") + F.col("texts_b"))
+    return strong.select("word_a", "word_b", "together").toDF("a", "b", "weight")
 
 
 @query

@@ -6,6 +6,7 @@ import json
 from collections.abc import Sequence
 
 from shelfspark.queries import all_queries
+from shelfspark.scratch import temporary_checkpoints
 from shelfspark.session import build_session
 
 
@@ -51,8 +52,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{options.query} has no parameter {', '.join(unknown)}")
     # A run id such as 20250106 is valid JSON, but is meant as text.
     parameters = {name: str(value) if accepted[name].annotation is str else value for name, value in options.parameters}
-    result = function(build_session(options.master), options.data_dir, **parameters)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(truncate=False)
+    spark = build_session(options.master)
+    with temporary_checkpoints(spark):
+        result = function(spark, options.data_dir, **parameters)
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show(truncate=False)

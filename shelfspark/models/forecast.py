@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.dates import week_start, weeks_between
+from shelfspark.functions.dates import week_start
 from shelfspark.functions.shop import SERIES
 from shelfspark.operators.merge import last_per_key
 from shelfspark.queries import query
-from shelfspark.scratch import checkpoint_measuring
+from shelfspark.scratch import checkpoint
 from shelfspark.sources.inputs import read_table
 
-# The weight of a week relative to the week after it.
+# The weight of a week relative to the next one with a reading.
 DECAYS = (0.5, 0.1, 0.3, 0.7, 0.9)
 BACKTEST_WEEKS = 3
 
@@ -34,41 +34,47 @@ def _weekly_demand(readings: DataFrame) -> DataFrame:
     return weeks.withColumn("demand", (F.col("sales_3days") + F.coalesce(rate, "sales_3days")) / 2)
 
 
-def _smoothed(weeks: Column, decay: float) -> Column:
-    """The mean demand of a series' weeks, listed newest first, with weights that fade by `decay` per week."""
+def _smoothed(decay: Column, skipped: int = 0) -> Column:
+    """A series' mean demand without its `skipped` latest weeks, each week weighing `decay` times the next."""
+    weight = F.when(F.col("age") >= skipped, F.pow(decay, F.col("age")))
+    return F.sum(weight * F.col("demand")) / F.sum(weight)
 
-    def weight(week: Column) -> Column:
-        return F.pow(F.lit(decay), weeks_between(week["week_start"], F.get(weeks, 0)["week_start"]))
 
-    weighted = F.aggregate(weeks, F.lit(0.0), lambda total, week: total + weight(week) * week["demand"])
-    return F.try_divide(weighted, F.aggregate(weeks, F.lit(0.0), lambda total, week: total + weight(week)))
+def _sales_at(age: int) -> Column:
+    return F.max(F.when(F.col("age") == age, F.col("sales_3days")))
 
 
-def _backtest_error(decay: float) -> Column:
-    """The summed error of forecasting each series' latest `past` weeks from the weeks before them."""
-    errors = []
-    for index in range(BACKTEST_WEEKS):
-        forecast = _smoothed(F.slice("past", index + 2, F.size("past")), decay)
-        errors.append(F.coalesce(F.sum(F.abs(forecast - F.get("past", index)["sales_3days"])), F.lit(0.0)))
-    return sum(errors)
+def _best_decay(weeks: DataFrame, decays: Sequence[float]) -> float:
+    """The decay that best forecasts the series' latest known weeks from those before; the first one on a tie."""
+    trials = weeks.select("*", F.posexplode(F.lit(list(decays))).alias("trial", "decay"))
+    errors = [F.abs(_smoothed(F.col("decay"), age + 1) - _sales_at(age)) for age in range(BACKTEST_WEEKS)]
+    best = (
+        trials.groupBy(*SERIES, "trial")
+        .agg(sum(F.coalesce(error, F.lit(0.0)) for error in errors).alias("error"))
+        .groupBy("trial")
+        .agg(F.round(F.sum("error"), 6).alias("error"))
+        .orderBy("error", "trial")
+        .first()
+    )
+    return decays[best.trial if best else 0]
 
 
 def forecast_sales(readings: DataFrame, decays: Sequence[float] = DECAYS) -> DataFrame:
     """For the newest week: each series' `forecast` from earlier weeks only, its last known value and the actual."""
     usable = readings.where(F.col("sales_3days") >= 0)
     target = F.lit(usable.agg(week_start(F.max("crawling_date"))).first()[0]).cast("date")
-    is_past = F.col("week_start") < target
-    # A series has one element per week, so its list is bounded by the calendar.
-    past = F.sort_array(F.collect_list(F.when(is_past, F.struct("week_start", "sales_3days", "demand"))), asc=False)
-    actual = F.max(F.when(~is_past, F.col("sales_3days")))
-    series = _weekly_demand(usable).groupBy(*SERIES).agg(past.alias("past"), actual.alias("actual"))
-    series, errors = checkpoint_measuring(series.where(F.size("past") > 0), *map(_backtest_error, decays))
-    return series.select(
-        *SERIES,
-        target.alias("week_start"),
-        F.col("past")[0]["sales_3days"].alias("last_known"),
-        "actual",
-        _smoothed(F.col("past"), decays[errors.index(min(errors))]).alias("forecast"),
+    # The latest week before the target has age 0, and the target itself -1, which no forecast looks at.
+    age = F.count_if(F.col("week_start") < target).over(Window.partitionBy(*SERIES).orderBy(F.desc("week_start"))) - 1
+    weeks = checkpoint(_weekly_demand(usable).select(*SERIES, "sales_3days", "demand", age.alias("age")))
+    return (
+        weeks.groupBy(*SERIES)
+        .agg(
+            target.alias("week_start"),
+            _sales_at(0).alias("last_known"),
+            _sales_at(-1).alias("actual"),
+            _smoothed(F.lit(_best_decay(weeks, decays))).alias("forecast"),
+        )
+        .dropna(subset="last_known")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfspark.concurrency import run_together
 from shelfspark.functions.shop import brand_key, if_positive, rating
 from shelfspark.queries import query
-from shelfspark.scratch import checkpoint, checkpoint_measuring, write_table
+from shelfspark.scratch import checkpoint_measuring, write_table
 from shelfspark.sources.inputs import read_table
 
 _BRANDS_PER_TASK = 500_000
@@ -45,7 +45,7 @@ def _standardised(profiles: DataFrame) -> DataFrame:
         for axis, mean, spread in zip(axes, means, spreads)
     ]
     laid_out = profiles.repartition(brands // _BRANDS_PER_TASK + 2, "brand_key").sortWithinPartitions("brand_key")
-    return checkpoint(laid_out.withColumn("features", array_to_vector(F.array(*scaled))))
+    return laid_out.withColumn("features", array_to_vector(F.array(*scaled)))
 
 
 def _quality(model: KMeansModel) -> tuple[int, float]:

@@ -11,9 +11,11 @@ from shelfspark.analysis.vocabulary import reviews_per_word
 from shelfspark.functions.text import words
 from shelfspark.operators.sizing import spread
 from shelfspark.queries import query
-from shelfspark.scratch import checkpoint
+from shelfspark.scratch import checkpoint_measuring
 from shelfspark.sources.inputs import read_tables
 
+_UPDATES = 20
+_MIN_REVIEWS_PER_UPDATE = 4000
 _MIX_SCHEMA = "brand_key string, topic int, leading_words string, reviews bigint, share double"
 
 
@@ -37,15 +39,17 @@ def brand_topic_mix(
 ) -> DataFrame:
     """One row per brand and theme: the theme's leading words, and its mean `share` in the brand's `reviews`.
 
-    The model learns from all reviews. Reviews without a word of its vocabulary have no theme and are not counted.
+    Reviews without a word of its vocabulary have no theme and are not counted.
     """
     vocabulary = topic_vocabulary(reviews, vocabulary_size)
     if not vocabulary:
         return reviews.sparkSession.createDataFrame([], _MIX_SCHEMA)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     texts = spread(reviews.select("prd_id", "review_text")).withColumn("words", words("review_text"))
-    counts = checkpoint(counter.transform(texts).select("prd_id", "features"))
-    model = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.2, learningOffset=1.0).fit(counts)
+    counts, (size,) = checkpoint_measuring(counter.transform(texts).select("prd_id", "features"), F.count("*"))
+    # The updates together read about as many reviews as there are; a small table is read several times.
+    batch_share = min(max(1 / _UPDATES, _MIN_REVIEWS_PER_UPDATE / size), 1.0)
+    model = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0).fit(counts)
 
     described = sorted(model.describeTopics(leading_words).take(topics))
     names = F.lit([" ".join(vocabulary[index] for index in topic.termIndices) for topic in described])

@@ -6,16 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import lookup
+from shelfspark.operators.merge import numbered
 from shelfspark.scratch import checkpoint
 
 ARCS_PER_PIECE = 50_000
 
+# Steps that need no test of convergence are chained, and cut only this often.
+STEPS_PER_CHECKPOINT = 5
+
 
 class Graph(NamedTuple):
-    """`nodes` has `node`, `degree` and `strength` (the sum of its edges' weights).
+    """`nodes` has each node's `name`, number (`node`), `degree` and `strength` (the sum of its edges' weights).
 
-    `arcs` has each edge in both directions: `source`, `target`, `weight`, the degree and strength of both ends,
-    and a `piece` number that divides a hub's arcs, so that no join brings all of them to one task.
+    `arcs` has each edge in both directions: the `weight`, the number, degree and strength of its `source` and
+    `target`, and a `piece` that divides a hub's arcs, so that no join brings all of them to one task.
     """
 
     nodes: DataFrame
@@ -25,15 +29,15 @@ class Graph(NamedTuple):
     @classmethod
     def from_edges(cls, edges: DataFrame, arcs_per_piece: int = ARCS_PER_PIECE) -> "Graph":
         """The graph of distinct edges `a`, `b`, `weight`. A loop counts twice for its node but gives no arc."""
-        ends = F.stack(F.lit(2), "a", "b", "b", "a").alias("source", "target")
+        ends = F.stack(F.lit(2), "a", "b", "b", "a").alias("source_name", "target_name")
         arcs = checkpoint(edges.select("a", "b", "weight")).select(ends, "weight")
         sizes = [F.count("*").alias("degree"), F.sum("weight").alias("strength")]
-        nodes = checkpoint(arcs.groupBy(F.col("source").alias("node")).agg(*sizes))
+        nodes = checkpoint(numbered(arcs.groupBy(F.col("source_name").alias("name")).agg(*sizes), "node", ["name"]))
         for end in ("source", "target"):
-            arcs = lookup(arcs, nodes.toDF(end, f"{end}_degree", f"{end}_strength"), [end])
+            arcs = lookup(arcs, nodes.toDF(f"{end}_name", f"{end}_degree", f"{end}_strength", end), [f"{end}_name"])
         piece = F.pmod(F.hash("target"), _pieces("source_degree", arcs_per_piece))
         arcs = arcs.where(F.col("source") != F.col("target")).withColumn("piece", piece)
-        return cls(nodes, checkpoint(arcs), arcs_per_piece)
+        return cls(nodes, checkpoint(arcs.drop("source_name", "target_name")), arcs_per_piece)
 
     def send(self, values: DataFrame) -> DataFrame:
         """The arcs, each with its source's row of `values`, which must hold `node` and `degree`."""
@@ -41,6 +45,10 @@ class Graph(NamedTuple):
         copies = values.withColumn("piece", every_piece).withColumnRenamed("node", "source").drop("degree")
         return self.arcs.join(copies, ["source", "piece"])
 
+    def annotate(self, values: DataFrame, column: str) -> DataFrame:
+        """The nodes, each with `column` of its row in `values`; null if it has none."""
+        return self.nodes.join(values.select("node", column), "node", "left")
+
 
 def _pieces(degree: str, arcs_per_piece: int) -> Column:
     return F.ceil(F.col(degree) / arcs_per_piece).cast("int")

@@ -1,14 +1,15 @@
 """Betweenness centrality from the shortest paths of sampled pivots (Brandes and Pich, 2007).
 
 One row per arc and pivot would be billions of rows even for a small graph, so the searches run as products of
-matrix blocks. Nodes are hashed into blocks, and pivots into batches. Each level of the search is one shuffle by
-block and batch: a task adds up the messages to a block, updates the block's state, and multiplies the outcome
-with each tile of arcs that leaves the block. It holds one state and one message or tile at a time.
+matrix blocks. Nodes are hashed into blocks, and pivots are dealt into batches. Each level of the search is one
+shuffle by block and batch: a task adds up the messages to a block, and multiplies the outcome with each tile of
+arcs that leaves the block. It holds one message or tile at a time.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import count, groupby
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -17,17 +18,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfspark.operators.graph.base import Graph
+from shelfspark.operators.graph.base import STEPS_PER_CHECKPOINT, Graph
 from shelfspark.operators.joins import lookup
+from shelfspark.operators.sizing import shuffle_tasks
 from shelfspark.scratch import checkpoint, checkpoint_measuring
 from shelfspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-PIVOTS_PER_BATCH = 256
+_PIVOTS_PER_BATCH = 256
+_STANDARD_ERRORS = 4
 
-# The kinds of rows, in the order in which a task needs them.
-_STATE, _PIVOTS, _MESSAGE, _TILE = range(4)
+# The kinds of rows, in the order in which a task needs them. A frontier holds the numbers of shortest paths to the
+# nodes at one distance from each pivot; scores are each node's sum of dependencies and of their squares.
+_SCORES, _FRONTIER, _PIVOTS, _MESSAGE, _TILE = range(5)
 
 _ROW = pa.schema(
     [
@@ -37,84 +41,84 @@ _ROW = pa.schema(
         ("peer", pa.int32()),  # the block that a message comes from or a tile leads to
         ("places", pa.list_(pa.int32())),  # the nodes of this block that the row is about
         ("targets", pa.list_(pa.int32())),  # for each of them: an arc's end in the peer, or its number as a pivot
-        ("values", pa.binary()),  # nodes x pivots: a message's sums, or a state's numbers of shortest paths
-        ("depths", pa.binary()),  # nodes x pivots: a state's distances, -1 if not reached
-        ("scores", pa.list_(pa.float64())),  # per node: a state's sum of dependencies
-        ("reached", pa.int64()),  # how many of a state's distances equal the level
+        ("mask", pa.binary()),  # a bit per place and pivot: whether there is a value
+        ("values", pa.binary()),
+        ("sums", pa.list_(pa.float64())),
+        ("squares", pa.list_(pa.float64())),
     ]
 )
 
 
+def _vector(row: pa.StructScalar, name: str) -> np.ndarray:
+    return row[name].values.to_numpy()
+
+
+def _packed(places: np.ndarray, matrix: np.ndarray) -> dict:
+    mask = matrix != 0
+    return {"places": places, "mask": np.packbits(mask).tobytes(), "values": matrix[mask].tobytes()}
+
+
+def _add_packed(row: pa.StructScalar, matrix: np.ndarray) -> None:
+    mask = np.unpackbits(np.frombuffer(row["mask"].as_buffer(), np.uint8)).view(bool).reshape(-1, _PIVOTS_PER_BATCH)
+    values = np.zeros(mask.shape)
+    values[mask] = np.frombuffer(row["values"].as_buffer())
+    matrix[_vector(row, "places")] += values
+
+
+def _messages(tiles: Iterable[pa.StructScalar], outgoing: np.ndarray) -> Iterator[dict]:
+    """What each tile's arcs carry to its peer, summed per target."""
+    is_sending = outgoing.any(axis=1)
+    for tile in tiles:
+        active = is_sending[_vector(tile, "places")]
+        if active.any():
+            senders, columns = np.unique(_vector(tile, "places")[active], return_inverse=True)
+            receivers, rows = np.unique(_vector(tile, "targets")[active], return_inverse=True)
+            arcs = np.zeros((len(receivers), len(senders)))
+            arcs[rows, columns] = 1
+            route = {"kind": _MESSAGE, "block": tile["peer"].as_py(), "peer": tile["block"].as_py()}
+            yield route | _packed(receivers, arcs @ outgoing[senders])
+
+
 class _Level(NamedTuple):
-    """One level of all searches: outwards it counts shortest paths, inwards it passes dependencies back."""
+    """One level of all searches.
+
+    Outwards it gets the last two frontiers, which hold all reached nodes that a message can come to, and gives
+    the next. Inwards it gets its own frontier and passes the dependencies of that frontier's nodes back.
+    """
 
-    depth: int
     outwards: bool
     block_size: int
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_struct_array())
         for (block, batch), group in groupby(rows, lambda row: (row["block"].as_py(), row["batch"].as_py())):
-            for output in self._advance(block, group):
-                yield pa.RecordBatch.from_pylist([{"batch": batch, **output}], _ROW)
-
-    def _advance(self, block: int, rows: Iterable[pa.StructScalar]) -> Iterator[dict]:
-        shape = (self.block_size, PIVOTS_PER_BATCH)
-        paths, depths, scores = np.zeros(shape), np.full(shape, -1, np.int32), np.zeros(self.block_size)
-        incoming, outgoing = np.zeros(shape), None
-        for row in rows:
-            kind = row["kind"].as_py()
-            if kind == _STATE:
-                paths, depths = _matrix(row["values"]).copy(), _matrix(row["depths"], np.int32).copy()
-                scores += _vector(row["scores"])
-            elif kind == _PIVOTS:
-                incoming[_vector(row["places"]), _vector(row["targets"])] = 1
-            elif kind == _MESSAGE:
-                incoming[_vector(row["places"])] += _matrix(row["values"])
-            else:
-                if outgoing is None:
-                    outgoing = self._update(incoming, paths, depths, scores)
-                yield from _messages(block, row, outgoing)
-        yield {
-            "block": block,
-            "kind": _STATE,
-            "values": paths.tobytes(),
-            "depths": depths.tobytes(),
-            "scores": scores,
-            "reached": np.count_nonzero(depths == self.depth),
-        }
-
-    def _update(self, incoming: np.ndarray, paths: np.ndarray, depths: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """Change the state in place, and return what the nodes at this depth send to their neighbours."""
-        if self.outwards:
-            new = (depths < 0) & (incoming > 0)
-            depths[new], paths[new] = self.depth, incoming[new]
-            return incoming * new
-        here = depths == self.depth
-        dependencies = paths * incoming * here
-        scores += dependencies.sum(axis=1)
-        return np.divide(1 + dependencies, paths, out=np.zeros_like(paths), where=here)
-
-
-def _vector(cell: pa.ListScalar) -> np.ndarray:
-    return cell.values.to_numpy()
-
-
-def _matrix(cell: pa.BinaryScalar, dtype: type = np.float64) -> np.ndarray:
-    return np.frombuffer(cell.as_buffer(), dtype).reshape(-1, PIVOTS_PER_BATCH)
+            for output in self._advance(group):
+                yield pa.RecordBatch.from_pylist([{"block": block, "batch": batch, **output}], _ROW)
+
+    def _advance(self, rows: Iterator[pa.StructScalar]) -> Iterator[dict]:
+        paths, incoming = np.zeros((2, self.block_size, _PIVOTS_PER_BATCH))
+        sums, squares, tiles = 0, 0, ()
+        for kind, of_kind in groupby(rows, lambda row: row["kind"].as_py()):
+            if kind == _TILE:
+                tiles = of_kind
+                break
+            for row in of_kind:
+                if kind == _SCORES:
+                    sums, squares = _vector(row, "sums"), _vector(row, "squares")
+                elif kind == _PIVOTS:
+                    incoming[_vector(row, "places"), _vector(row, "targets")] = 1
+                else:
+                    _add_packed(row, paths if kind == _FRONTIER else incoming)
 
-
-def _messages(block: int, tile: pa.StructScalar, outgoing: np.ndarray) -> Iterator[dict]:
-    """What the tile's arcs carry to its peer, summed per target; nothing if none of their sources sends."""
-    sources, targets = _vector(tile["places"]), _vector(tile["targets"])
-    active = outgoing.any(axis=1)[sources]
-    if active.any():
-        senders, columns = np.unique(sources[active], return_inverse=True)
-        receivers, rows = np.unique(targets[active], return_inverse=True)
-        arcs = np.zeros((len(receivers), len(senders)))
-        arcs[rows, columns] = 1
-        sums = (arcs @ outgoing[senders]).tobytes()
-        yield {"block": tile["peer"].as_py(), "kind": _MESSAGE, "peer": block, "places": receivers, "values": sums}
+        if self.outwards:
+            outgoing = incoming * (paths == 0)
+            if len(reached := np.flatnonzero(outgoing.any(axis=1)).astype(np.int32)):
+                yield {"kind": _FRONTIER, **_packed(reached, outgoing[reached])}
+        else:
+            dependencies = paths * incoming
+            outgoing = np.divide(1 + dependencies, paths, out=np.zeros_like(paths), where=paths > 0)
+            yield {"kind": _SCORES, "sums": sums + dependencies.sum(1), "squares": squares + (dependencies**2).sum(1)}
+        yield from _messages(tiles, outgoing)
 
 
 def _listed(rows: DataFrame, kind: int, *keys: str) -> DataFrame:
@@ -130,51 +134,78 @@ def _tiles(graph: Graph, placed: DataFrame) -> DataFrame:
     return checkpoint(_listed(arcs, _TILE, "block", "peer"))
 
 
-def _pivot_rows(placed: DataFrame, pivots: int) -> DataFrame:
-    draw = [F.xxhash64("node"), F.col("node")]
-    number = F.row_number().over(Window.orderBy(*draw)) - 1
-    slots = {"batch": F.floor(number / PIVOTS_PER_BATCH).cast("int"), "target": number % PIVOTS_PER_BATCH}
-    return _listed(placed.orderBy(*draw).limit(pivots).withColumns(slots), _PIVOTS, "block", "batch")
+def _pivot_rows(placed: DataFrame, draws: range) -> DataFrame:
+    """The nodes at these places in a fixed random order. Only that bounded sample is numbered in one task."""
+    order = [F.xxhash64("name"), F.col("name")]
+    number = F.row_number().over(Window.orderBy(*order)) - 1
+    slots = {"batch": F.floor(number / _PIVOTS_PER_BATCH).cast("int"), "target": number % _PIVOTS_PER_BATCH}
+    drawn = placed.orderBy(*order).limit(draws.stop).offset(draws.start)
+    return _listed(drawn.withColumns(slots), _PIVOTS, "block", "batch")
 
 
-def betweenness(graph: Graph, pivots: int = 2048, nodes_per_block: int = 1024) -> DataFrame:
-    """The nodes with their `betweenness`: the mean, over all pairs of other nodes, of the share of their shortest
-    paths that pass through the node. Exact for up to `pivots` nodes; for more, an unbiased estimate with a
-    standard error below 0.5 / sqrt(pivots).
-    """
-    size = graph.nodes.count()
-    if size < 3:
-        return graph.nodes.withColumn("betweenness", F.lit(0.0))
-    pivots = min(pivots, size)
-    blocks, batches = max(2, math.ceil(size / nodes_per_block)), math.ceil(pivots / PIVOTS_PER_BATCH)
-    tasks = min(blocks * batches, int(graph.nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _search(placed: DataFrame, tiles: DataFrame, draws: range, blocks: int, block_size: int) -> DataFrame:
+    """Search from some pivots and back; per batch and node, the sum of its dependencies and of their squares."""
+    batches, kind = math.ceil(len(draws) / _PIVOTS_PER_BATCH), F.col("kind")
+    tiles = tiles.withColumn("batch", F.explode(F.lit(list(range(batches)))))
 
-    blocked = graph.nodes.withColumn("block", F.pmod(F.hash("node"), F.lit(blocks)))
-    place = F.row_number().over(Window.partitionBy("block").orderBy("node")) - 1
-    placed, (last_place,) = checkpoint_measuring(blocked.withColumn("place", place), F.max("place"))
-    tiles = _tiles(graph, placed).withColumn("batch", F.explode(F.lit(list(range(batches)))))
-
-    def search(rows: DataFrame, depth: int, outwards: bool) -> DataFrame:
+    def level(inputs: list[DataFrame], outwards: bool) -> DataFrame:
         return (
-            rows.unionByName(tiles, allowMissingColumns=True)
-            .repartition(tasks, "block", "batch")
+            reduce(DataFrame.union, inputs)
+            .unionByName(tiles, allowMissingColumns=True)
+            .repartition(min(blocks * batches, shuffle_tasks(placed.sparkSession)), "block", "batch")
             .sortWithinPartitions("block", "batch", "kind", "peer")
-            .mapInArrow(_Level(depth, outwards, last_place + 1).run, from_arrow_schema(_ROW))
+            .mapInArrow(_Level(outwards, block_size).run, from_arrow_schema(_ROW))
         )
 
-    rows = _pivot_rows(placed, pivots)
-    for beyond in count():
-        rows, (reached,) = checkpoint_measuring(search(rows, beyond, outwards=True), F.sum("reached"))
-        if not reached:
+    frontiers, rows = [], _pivot_rows(placed, draws)
+    while True:
+        found, (is_further,) = checkpoint_measuring(level([rows, *frontiers[-2:]], outwards=True), F.count("*"))
+        rows = found.where(kind == _MESSAGE)
+        if not is_further:
             break
-    for depth in range(beyond - 1, 0, -1):
-        rows = checkpoint(search(rows, depth, outwards=False))
-
-    # Decimal sums do not depend on the order of the batches.
-    total = F.sum(F.col("score").cast("decimal(28,10)")).cast("double")
-    scores = (
-        rows.select("block", F.posexplode("scores").alias("place", "score"))
-        .groupBy("block", "place")
-        .agg((total * (size / pivots / (size - 1) / (size - 2))).alias("betweenness"))
-    )
-    return placed.join(scores, ["block", "place"]).select(*graph.nodes.columns, "betweenness")
+        frontiers.append(found.where(kind == _FRONTIER))
+    for step, frontier in enumerate(reversed(frontiers[1:]), start=1):
+        rows = level([rows, frontier], outwards=False)
+        if step % STEPS_PER_CHECKPOINT == 0:
+            rows = checkpoint(rows)
+    scores = F.posexplode(F.arrays_zip("sums", "squares")).alias("place", "scores")
+    return checkpoint(rows.select("block", scores).select("block", "place", "scores.*"))
+
+
+def betweenness(
+    graph: Graph,
+    absolute_error: float = 0.01,
+    relative_error: float = 0.1,
+    first_pivots: int = 1024,
+    nodes_per_block: int = 1024,
+) -> DataFrame:
+    """The nodes with their `betweenness`: the share of the shortest paths between two other nodes that pass through
+    the node, averaged over all such pairs.
+
+    The pivots are doubled until, for every node, four standard errors are within `absolute_error` plus
+    `relative_error` times its value. That takes a number of pivots that does not grow with the graph: at most
+    4,096 with the defaults. A graph of up to `first_pivots` nodes gets exact values.
+    """
+    size = graph.nodes.count()
+    if size < 3:
+        return graph.nodes.withColumn("betweenness", F.lit(0.0))
+    blocks = max(2, math.ceil(size / nodes_per_block))
+    blocked = graph.nodes.withColumn("block", F.pmod(F.hash("node"), F.lit(blocks)))
+    place = F.row_number().over(Window.partitionBy("block").orderBy("node")) - 1
+    placed, (block_size,) = checkpoint_measuring(blocked.withColumn("place", place), F.max("place") + 1)
+    tiles = _tiles(graph, placed)
+
+    scale = size / (size - 1) / (size - 2)
+    scores, draws = [], range(min(first_pivots, size))
+    while True:
+        scores.append(_search(placed, tiles, draws, blocks, block_size))
+        pivots = draws.stop
+        # Decimal sums do not depend on the order of the batches.
+        mean, square = (F.sum(F.col(name).cast("decimal(38,10)")).cast("double") / pivots for name in ("sums", "squares"))
+        error = F.sqrt(F.abs(square - mean**2) * (1 / pivots - 1 / size))
+        excess = scale * (_STANDARD_ERRORS * error - relative_error * mean) - absolute_error
+        totals = reduce(DataFrame.union, scores).groupBy("block", "place")
+        estimates = totals.agg((scale * mean).alias("betweenness"), excess.alias("excess"))
+        if pivots == size or estimates.where(F.col("excess") > 0).isEmpty():
+            return placed.join(estimates, ["block", "place"]).select(*graph.nodes.columns, "betweenness")
+        draws = range(pivots, min(2 * pivots, size))

@@ -38,7 +38,7 @@ def _move(graph: Graph, members: DataFrame, total_strength: int, step: int) -> D
     )
 
 
-def _improve(graph: Graph, total_strength: int, steps: range) -> tuple[DataFrame, float]:
+def _improve(graph: Graph, total_strength: int, steps: range, min_gain: float) -> tuple[DataFrame, float]:
     """The best split that moving nodes finds, starting from one community each, and the modularity it gains."""
     members = graph.nodes.withColumn("community", F.col("node"))
     tried = []
@@ -49,11 +49,11 @@ def _improve(graph: Graph, total_strength: int, steps: range) -> tuple[DataFrame
             F.bool_or("was_misplaced"),
         )
         tried.append((fit, members))
-        if not unsettled:
+        if not unsettled or (len(tried) > 3 and abs(fit - tried[-4][0]) < min_gain):
             break
         members = moved
     best_fit, best = max(tried, key=lambda attempt: attempt[0])
-    return best.select("node", "community"), float(best_fit - tried[0][0])
+    return graph.annotate(best, "community"), float(best_fit - tried[0][0])
 
 
 def _edges_with_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
@@ -73,19 +73,21 @@ def _between_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def communities(graph: Graph, steps_per_level: int = 7, min_gain: float = 0.005) -> DataFrame:
-    """The nodes with their `community`, named by its least node. The same graph always gives the same split.
+    """The nodes with the number of their `community`. The same graph always gives the same split.
 
     Communities are merged level by level until a level adds less than `min_gain` to modularity. Simultaneous
     moves can leave a community in pieces; these become communities of their own, which only raises modularity.
     """
     total_strength = graph.nodes.agg(F.sum("strength")).first()[0]
+    if not total_strength:
+        return graph.nodes.withColumn("community", F.col("node"))
     edges = graph.arcs.where(F.col("source") < F.col("target")).select("source", "target", "weight")
     edges = edges.toDF("a", "b", "weight")
-    members = graph.nodes.select("node", F.col("node").alias("community"))
+    members = graph.nodes.select("node", F.col("name").alias("community"))
     level, first_step = graph, 0
-    while total_strength:
-        merges, gain = _improve(level, total_strength, range(first_step, first_step + steps_per_level))
-        merged = lookup(members, merges.toDF("community", "merged"), ["community"])
+    while True:
+        merges, gain = _improve(level, total_strength, range(first_step, first_step + steps_per_level), min_gain)
+        merged = lookup(members, merges.select("name", "community").toDF("community", "merged"), ["community"])
         members = checkpoint(merged.select("node", F.col("merged").alias("community")))
         if gain < min_gain:
             break
@@ -93,5 +95,5 @@ def communities(graph: Graph, steps_per_level: int = 7, min_gain: float = 0.005)
         first_step += steps_per_level
 
     inner = _edges_with_communities(edges, members).where(F.col("a_community") == F.col("b_community"))
-    connected = graph.nodes.join(connected_components(inner), "node", "left")
+    connected = graph.annotate(connected_components(inner), "component")
     return connected.select(*graph.nodes.columns, F.coalesce("component", "node").alias("community"))

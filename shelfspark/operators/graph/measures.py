@@ -3,29 +3,27 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.operators.graph.base import Graph
+from shelfspark.operators.graph.base import STEPS_PER_CHECKPOINT, Graph
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.sizing import spread
 from shelfspark.scratch import checkpoint, checkpoint_measuring
 
-_STEPS_PER_CHECKPOINT = 5
-
 
 def pagerank(graph: Graph, iterations: int, damping: float) -> DataFrame:
     """The nodes with their weighted `pagerank` after a fixed number of iterations from equal values."""
     equal_share = 1 / max(graph.nodes.count(), 1)
-    ranks = graph.nodes.withColumn("pagerank", F.lit(equal_share))
+    ranks = graph.nodes.select("node", "degree", F.lit(equal_share).alias("pagerank"))
     inflow = F.sum(F.col("pagerank") * F.col("weight") / F.col("source_strength"))
     for step in range(1, iterations + 1):
         ranks = (
-            graph.send(ranks.drop("strength"))
-            .groupBy("target", "target_degree", "target_strength")
+            graph.send(ranks)
+            .groupBy("target", "target_degree")
             .agg((1 - damping) * equal_share + damping * inflow)
-            .toDF("node", "degree", "strength", "pagerank")
+            .toDF("node", "degree", "pagerank")
         )
-        if step % _STEPS_PER_CHECKPOINT == 0:
+        if step % STEPS_PER_CHECKPOINT == 0:
             ranks = checkpoint(ranks)
-    return ranks
+    return graph.annotate(ranks, "pagerank")
 
 
 def triangle_counts(graph: Graph) -> DataFrame:
@@ -49,7 +47,7 @@ def triangle_counts(graph: Graph) -> DataFrame:
         .groupBy("node")
         .agg(F.sum(share).alias("triangles"))
     )
-    return graph.nodes.join(counts, "node", "left").fillna({"triangles": 0})
+    return graph.annotate(counts, "triangles").fillna({"triangles": 0})
 
 
 def _lower_core_bounds(graph: Graph, bounds: DataFrame) -> DataFrame:
@@ -70,14 +68,16 @@ def _lower_core_bounds(graph: Graph, bounds: DataFrame) -> DataFrame:
 
 
 def core_numbers(graph: Graph) -> DataFrame:
-    """Each `node` with its `degree` and exact `core` number.
+    """The nodes with their exact `core` number.
 
     Starting from the degrees, upper bounds are lowered until none changes; see Montresor et al., "Distributed
     k-Core Decomposition" (2013).
     """
     bounds, total_before = graph.nodes.select("node", "degree", F.col("degree").alias("core")), None
     while True:
-        bounds, (total,) = checkpoint_measuring(_lower_core_bounds(graph, bounds), F.sum("core"))
+        for _ in range(STEPS_PER_CHECKPOINT):
+            bounds = _lower_core_bounds(graph, bounds)
+        bounds, (total,) = checkpoint_measuring(bounds, F.sum("core"))
         if total == total_before:
-            return bounds.withColumn("core", F.col("core").cast("int"))
+            return graph.annotate(bounds.withColumn("core", F.col("core").cast("int")), "core")
         total_before = total

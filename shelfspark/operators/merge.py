@@ -49,14 +49,18 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return kept.select(*stored.columns).union(changes.select(*stored.columns))
 
 
-def with_fresh_ids(rows: DataFrame, name: str, keys: Sequence[str], used: DataFrame) -> DataFrame:
-    """Add the column `name` with a different id for each row, all above every value of `used[name]`.
+def numbered(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """Add the column `name` with a different positive number for each row; `keys` must tell the rows apart.
 
-    `keys` must tell the rows apart. Rows are hashed into lanes that are numbered independently and interleaved,
-    so no task numbers all rows and a retried task gives the same ids. The ids have gaps.
+    Rows are hashed into lanes that are numbered independently and interleaved, so no task numbers all rows and a
+    retried task gives the same numbers. The numbers have gaps.
     """
-    highest = used.agg(F.greatest(F.max(name), F.lit(0))).scalar()
     laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*keys), F.lit(ID_LANES)))
     place = F.row_number().over(Window.partitionBy("_lane").orderBy(*keys)).cast("bigint")
-    numbered = laned.withColumn(name, (place - 1) * ID_LANES + F.col("_lane") + 1)
-    return numbered.withColumn(name, F.col(name) + highest).drop("_lane")
+    return laned.withColumn(name, (place - 1) * ID_LANES + F.col("_lane") + 1).drop("_lane")
+
+
+def with_fresh_ids(rows: DataFrame, name: str, keys: Sequence[str], used: DataFrame) -> DataFrame:
+    """The rows `numbered` above every value of `used[name]`."""
+    highest = used.agg(F.greatest(F.max(name), F.lit(0))).scalar()
+    return numbered(rows, name, keys).withColumn(name, F.col(name) + highest)

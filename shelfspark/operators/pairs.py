@@ -1,77 +1,151 @@
-"""Finding the pairs of items that share at least a given number of sets, exactly, for sets of any size.
+"""Counting exactly how often two items share a set, for sets of any size, without a row per set and pair.
 
-Listing all pairs of a set costs the square of its size, so only small sets are listed in full, which bounds the
-work per item. A large set contributes only the pairs that can reach the minimum count:
+For groups of small sets, each task multiplies its part of the set-by-item matrix with itself and passes on only
+the sums. That costs the square of a set's size, so a group with a large set contributes only what can reach the
+minimum count:
 
-* pairs of *common* items, those in enough large sets to reach it there alone; these are listed in tiles of
+* pairs of *common* items, which are in enough such groups to reach it there alone, are counted in tiles of
   bounded size, spread over the cluster;
-* pairs with a *rare* item, which need a small set to reach it. They are not listed: the pairs of the small sets
-  are looked up in the few large sets that hold the rare item.
+* a pair with a *rare* item needs a small set to reach it, so the pairs of the small sets are looked up in the few
+  large sets that hold the rare item.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import lookup
+from shelfspark.operators.sizing import shuffle_tasks
 from shelfspark.scratch import checkpoint
+from shelfspark.session import ship_with_tasks
 
-SMALL_SET = 512
-
-
-def _after(items: str, index: str) -> Column:
-    return F.slice(items, F.col(index) + 2, F.size(items))
-
-
-def _small_set_pairs(sets: DataFrame, carried: Sequence[str]) -> DataFrame:
-    firsts = sets.select("*", F.posexplode("items").alias("index", "a"))
-    return firsts.select(*carried, "a", F.explode(_after("items", "index")).alias("b"))
+ship_with_tasks(__name__)
 
+SMALL_SET = 512
 
-def _tiled_pairs(members: DataFrame, carried: Sequence[str], side: int) -> DataFrame:
+# These bound a task's memory: the input it sums at once, and the pairs it sorts at once.
+_BYTES_PER_PRODUCT = 32 << 20
+_PAIRS_PER_SORT = 1 << 18
+
+_SET = ["group_id", "copies", "set_no", "score"]
+_SUMS = ["together", "sets", "score"]
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before in any of the columns."""
+    return np.logical_or.reduce([np.diff(column, prepend=-1) != 0 for column in columns])
+
+
+def _product(groups: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The sums of the groups' pairs. Each occurrence of an item is paired with the later ones in its set."""
+    sets = groups["sets"].flatten()
+    items = sets.field("items").flatten().dictionary_encode()
+    codes, sizes = items.indices.to_numpy().astype(np.int64), sets.field("items").value_lengths().to_numpy()
+    set_of = np.repeat(np.arange(len(sets)), sizes)
+    partners = np.cumsum(sizes)[set_of] - np.arange(len(codes)) - 1
+
+    # In order of item and then group, the occurrences can be cut into runs that share hardly any pair.
+    firsts = np.flatnonzero(partners)
+    firsts = firsts[np.argsort(codes[firsts], kind="stable")]
+    item, partners, set_of = codes[firsts], partners[firsts], set_of[firsts]
+    group = groups["sets"].value_parent_indices().to_numpy()[set_of]
+    copies = groups["copies"].to_numpy()[group]
+    score = sets.field("score").to_numpy()[set_of] * copies
+    pairs_before = np.cumsum(partners) - partners
+    cuts = np.flatnonzero(_changes(item, group))
+    cuts = cuts[_changes(pairs_before[cuts] // _PAIRS_PER_SORT)]
+
+    for start, end in zip(cuts, [*cuts[1:], len(firsts)]):
+        first = np.repeat(np.arange(start, end), partners[start:end])
+        second = firsts[first] + 1 + np.arange(len(first)) - (pairs_before[first] - pairs_before[start])
+        keys = np.sort(codes[second] << 32 | first)
+        partner, first = keys >> 32, keys & 0xFFFFFFFF
+        is_new_pair = _changes(partner, item[first])
+        once_per_group = copies[first] * (is_new_pair | _changes(group[first]))
+        pairs = np.flatnonzero(is_new_pair)
+        ends = [items.dictionary.take(side) for side in (item[first[pairs]], partner[pairs])]
+        sums = [np.add.reduceat(values, pairs) for values in (once_per_group, copies[first], score[first])]
+        yield pa.record_batch([*ends, *sums], ["a", "b", *_SUMS])
+
+
+def _sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= _BYTES_PER_PRODUCT:
+            yield from _product(pa.concat_batches(held))
+            held = []
+    if held:
+        yield from _product(pa.concat_batches(held))
+
+
+def _summed(partial_sums: DataFrame) -> DataFrame:
+    # The tasks have already combined their pairs, so the rows are shuffled first and summed only then.
+    return partial_sums.repartition("a", "b").groupBy("a", "b").agg(*[F.sum(name).alias(name) for name in _SUMS])
+
+
+def _tiled_pairs(members: DataFrame, side: int) -> DataFrame:
     def block(number: str) -> Column:
         return F.slice("items", F.col(number) * side + 1, side)
 
     last_block = F.floor((F.size("items") - 1) / side).cast("int")
     tiles = (
-        members.groupBy(*carried)
+        members.groupBy(*_SET)
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
         .withColumn("row", F.explode(F.sequence(F.lit(0), last_block)))
         .withColumn("column", F.explode(F.sequence("row", last_block)))
-        .select(*carried, "row", "column", block("row").alias("firsts"), block("column").alias("seconds"))
+        .select(*_SET, block("row").alias("firsts"), block("column").alias("seconds"))
+    )
+    # A tile is small to store but costly to count, so the number of tasks must not follow from the tiles' bytes.
+    return (
+        tiles.repartition(shuffle_tasks(members.sparkSession))
+        .withColumn("a", F.explode("firsts"))
+        .select(*_SET, "a", F.explode("seconds").alias("b"))
+        .where(F.col("a") < F.col("b"))
     )
-    # A tile is small to store but costly to list, so the number of tasks must not follow from the tiles' bytes.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partners = F.when(F.col("row") == F.col("column"), _after("seconds", "index")).otherwise(F.col("seconds"))
-    firsts = tiles.repartition(tasks).select("*", F.posexplode("firsts").alias("index", "a"))
-    return firsts.select(*carried, "a", F.explode(partners).alias("b"))
 
 
-def _confirmed_pairs(small_set_pairs: DataFrame, members: DataFrame, carried: Sequence[str]) -> DataFrame:
-    known = small_set_pairs.select("a", "b").distinct()
-    both_ways = checkpoint(known).select(F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "partner"))
+def _confirmed_pairs(known: DataFrame, members: DataFrame) -> DataFrame:
+    both_ways = known.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "partner"))
     probes = lookup(both_ways, members.where(~F.col("is_common")).drop("is_common"), ["item"])
     return (
-        probes.join(members.withColumnRenamed("item", "partner"), [*carried, "partner"])
+        probes.join(members.withColumnRenamed("item", "partner"), [*_SET, "partner"])
         .where(F.col("is_common") | (F.col("item") < F.col("partner")))
-        .select(*carried, F.least("item", "partner").alias("a"), F.greatest("item", "partner").alias("b"))
+        .select(*_SET, F.least("item", "partner").alias("a"), F.greatest("item", "partner").alias("b"))
+    )
+
+
+def _large_group_sums(groups: DataFrame, known: DataFrame, min_count: int, side: int) -> DataFrame:
+    sets = groups.select("group_id", "copies", F.posexplode("sets").alias("set_no", "set"))
+    members = sets.select("*", "set.score").select(*_SET, F.explode("set.items").alias("item"))
+    holders = members.select("item", "group_id", "copies").distinct()
+    kinds = checkpoint(holders.groupBy("item").agg((F.sum("copies") >= min_count).alias("is_common")))
+    members = checkpoint(lookup(members, kinds, ["item"]))
+    return (
+        _tiled_pairs(members.where("is_common"), side)
+        .union(_confirmed_pairs(known, members))
+        .groupBy("a", "b", "group_id")
+        .agg(F.max("copies"), F.sum("copies"), F.sum(F.col("score") * F.col("copies")))
+        .drop("group_id")
     )
 
 
-def candidate_pairs(sets: DataFrame, min_count: int, small_set: int = SMALL_SET) -> DataFrame:
-    """One row per set and pair `a` < `b` of its items, for at least all pairs whose sets reach `min_count`.
+def count_pairs(groups: DataFrame, min_count: int, small_set: int = SMALL_SET) -> DataFrame:
+    """The pairs of items `a` < `b` that share a set in at least `min_count` groups.
 
-    `sets` has the sorted, distinct `items` and the number of `copies` that the set stands for. It is read more
-    than once. Its other columns are carried over; they must not be null and must tell the sets apart.
+    A row of `groups` has a `group_id`, the number of `copies` that it stands for, and `sets`: a list of structs of
+    sorted, distinct `items` and an integer `score`. Nothing in it may be null, and it is read more than once.
+    `together` is the number of a pair's groups, and `mean_score` the mean score of its sets.
     """
-    carried = [name for name in sets.columns if name != "items"]
-    pairs = _small_set_pairs(sets.where(F.size("items") <= small_set), carried)
-    large = sets.where(F.size("items") > small_set)
-    if large.count() == 0:
-        return pairs
-    members = large.select(*carried, F.explode("items").alias("item"))
-    kinds = members.groupBy("item").agg((F.sum("copies") >= min_count).alias("is_common"))
-    members = checkpoint(lookup(members, checkpoint(kinds), ["item"]))
-    common_pairs = _tiled_pairs(members.where("is_common"), carried, small_set)
-    return pairs.union(common_pairs).union(_confirmed_pairs(pairs, members, carried))
+    is_large = F.exists("sets", lambda one_set: F.size(one_set["items"]) > small_set)
+    item_type = groups.schema["sets"].dataType.elementType["items"].dataType.elementType.simpleString()
+    schema = f"a {item_type}, b {item_type}, together bigint, sets bigint, score bigint"
+    sums = _summed(groups.where(~is_large).select("copies", "sets").mapInArrow(_sum_in_task, schema))
+    if groups.where(is_large).count():
+        sums = checkpoint(sums)
+        sums = _summed(sums.union(_large_group_sums(groups.where(is_large), sums, min_count, small_set)))
+    mean_score = F.col("score") / F.col("sets")
+    return sums.where(F.col("together") >= min_count).select("a", "b", "together", mean_score.alias("mean_score"))

@@ -1,8 +1,10 @@
 """Decisions that depend on how large a table is."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_MIN_BYTES_PER_TASK = 32 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own size estimate: measured for files and checkpoints, and derived from those otherwise."""
@@ -23,14 +25,22 @@ def input_splits(rows: DataFrame) -> float:
     return min(estimated_bytes(rows), 2**63) / _settings(rows).filesMaxPartitionBytes()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal an input that one task would read out to all cores, before costly work on each row.
+    """Deal a small input out to all cores, before costly work on each row.
 
-    Larger inputs are split by the scan itself and are returned as they are, without a shuffle.
+    Spark does not split files finer than `spark.sql.files.openCostInBytes`. An input that gives every core that
+    much is already spread by its scan, and is returned as it is, without a shuffle.
     """
-    if input_splits(rows) > 1:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    source_bytes = int(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
+    if source_bytes >= cores * _settings(rows).filesOpenCostInBytes():
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(min(cores, source_bytes // _MIN_BYTES_PER_TASK + 1))
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -2,12 +2,20 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shelfspark.concurrency import run_together
+from shelfspark.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 @cache
 def _local_root() -> str:
@@ -30,34 +38,50 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return files.read_folders(rows.sparkSession, [folder], rows.schema)
+
+
 def write_table(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
     """Write `rows` as the new Parquet table `output_dir/name` and return them as read back.
 
     Without `output_dir` the table goes to a scratch folder. An existing table is never overwritten.
     """
-    spark = rows.sparkSession
-    path = f"{output_dir}/{name}" if output_dir else scratch_folder(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, f"{output_dir}/{name}" if output_dir else scratch_folder(rows.sparkSession, name))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a reliable checkpoint, cutting their lineage.
+    """Compute `rows` once into a table in the shared folder, cutting their lineage.
 
-    The rows pass through the cache so that the checkpoint carries their measured size. It would otherwise
-    keep the optimizer's estimate, which multiplies with every join of an iteration.
+    Unlike `DataFrame.checkpoint`, a table lets each reader scan only its columns, and it has a measured size
+    rather than an estimate that multiplies with every join of an iteration.
     """
-    spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_root(spark))
-    cached = rows.select("*").persist()
-    try:
-        return cached.checkpoint()
-    finally:
-        cached.unpersist()
+    folder = scratch_folder(rows.sparkSession, "checkpoint")
+    _temporary_folders.get([]).append(folder)
+    return _written(rows, folder)
+
+
+def checkpoint_together(*tables: DataFrame) -> list[DataFrame]:
+    """Checkpoint several independent tables side by side."""
+    return run_together(tables[0].sparkSession, *[partial(checkpoint, rows) for rows in tables])
 
 
 def checkpoint_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, tuple]:
     """Checkpoint `rows` and also return some aggregates over them, such as a test of convergence."""
     saved = checkpoint(rows)
     return saved, tuple(saved.agg(*measures).first())
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints that the block makes when it ends. Its results must be written by then."""
+    folders: list[str] = []
+    token = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in folders:
+            file_system, location = files.resolve(spark, folder)
+            file_system.delete(location, True)

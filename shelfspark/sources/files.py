@@ -4,31 +4,33 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the files and folders in `folder`; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     listing = file_system.listStatus(location) if file_system.exists(location) else ()
     return sorted(listing[index].getPath().getName() for index in range(len(listing)))
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
 
 
@@ -55,5 +57,5 @@ def safety_copy(rows: DataFrame, parent: str) -> Iterator[DataFrame]:
     spark, folder = rows.sparkSession, f"{parent}/{uuid.uuid4().hex}"
     write_folder(rows, folder)
     yield read_folders(spark, [folder], rows.schema)
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     file_system.delete(location, True)

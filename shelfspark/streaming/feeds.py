@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.operators.sizing import input_splits
-from shelfspark.scratch import scratch_folder
+from shelfspark.scratch import scratch_folder, temporary_checkpoints
 from shelfspark.sources.inputs import read_path, read_table
 from shelfspark.sources.schemas import SCHEMAS
 from shelfspark.sources.warehouse import Warehouse
@@ -44,7 +44,8 @@ def start(stream: DataFrame, handle: BatchHandler, warehouse: Warehouse, every:
     def handle_labelled(batch: DataFrame, batch_id: int) -> None:
         # The query's id is part of its saved progress, so labels cannot collide with those of another stream.
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, warehouse, f"{query_id}-{batch_id}")
+        with temporary_checkpoints(warehouse.spark):
+            handle(batch, warehouse, f"{query_id}-{batch_id}")
 
     return (
         stream.writeStream.foreachBatch(handle_labelled)

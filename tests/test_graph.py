@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfspark.operators.graph.base import Graph
 from shelfspark.operators.graph.betweenness import betweenness
@@ -33,8 +34,8 @@ def links(edges):
 
 
 def test_a_hub_is_cut_into_pieces_that_all_get_its_value(graph):
-    sent = graph.send(graph.nodes).where("source = 0")
-    assert tuples(sent, "target") == [(node,) for node in range(1, 30)]
+    sent = graph.send(graph.nodes).where("name = 0")
+    assert tuples(sent, "target") == tuples(graph.nodes.where("name BETWEEN 1 AND 29"), "node")
     assert len(set(tuples(sent, "piece"))) > 4
 
 
@@ -44,28 +45,31 @@ def test_pagerank(graph, links):
         shares = {node: rank / sum(links[node].values()) for node, rank in ranks.items()}
         inflow = {node: sum(shares[other] * weight for other, weight in links[node].items()) for node in links}
         ranks = {node: 0.2 / len(links) + 0.8 * inflow[node] for node in links}
-    assert dict(tuples(pagerank(graph, iterations=7, damping=0.8), "node", "pagerank")) == pytest.approx(ranks)
+    assert dict(tuples(pagerank(graph, iterations=7, damping=0.8), "name", "pagerank")) == pytest.approx(ranks)
 
 
 def test_triangles(graph, links):
     expected = {node: sum(b in links[a] for a, b in combinations(others, 2)) for node, others in links.items()}
-    assert dict(tuples(triangle_counts(graph), "node", "triangles")) == expected
+    assert dict(tuples(triangle_counts(graph), "name", "triangles")) == expected
 
 
 def test_core_numbers(graph, links):
-    assert dict(tuples(core_numbers(graph), "node", "core")) == graphs.core_numbers(links)
+    assert dict(tuples(core_numbers(graph), "name", "core")) == graphs.core_numbers(links)
 
 
 def test_betweenness_is_exact_when_every_node_is_a_pivot(graph, links):
-    values = dict(tuples(betweenness(graph, nodes_per_block=10), "node", "betweenness"))
+    values = dict(tuples(betweenness(graph, nodes_per_block=10), "name", "betweenness"))
     assert values == pytest.approx(graphs.betweenness(links), abs=1e-7)
 
 
-def test_betweenness_from_a_sample_of_pivots_is_close():
+@pytest.mark.parametrize(("absolute_error", "relative_error"), [(0.05, 0.1), (1e-7, 0)])
+def test_betweenness_takes_pivots_until_it_is_as_close_as_asked(absolute_error, relative_error):
     rng = random.Random(3)
     edges = [(hub, node, 1) for node in range(5, 600) for hub in {rng.randrange(5), rng.randrange(5)}]
-    values = dict(tuples(betweenness(Graph.from_edges(frame(EDGE, edges)), pivots=300), "node", "betweenness"))
-    assert values == pytest.approx(graphs.betweenness(graphs.adjacency(edges)), abs=0.5 / 300**0.5 * 2)
+    estimates = betweenness(Graph.from_edges(frame(EDGE, edges)), absolute_error, relative_error, first_pivots=300)
+    exact = graphs.betweenness(graphs.adjacency(edges))
+    for name, value in tuples(estimates, "name", "betweenness"):
+        assert abs(value - exact[name]) <= absolute_error + relative_error * exact[name]
 
 
 def test_components_of_a_long_shuffled_chain_a_star_and_repeated_edges():
@@ -80,4 +84,5 @@ def test_communities_recover_loosely_joined_cliques():
     edges = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)]
     edges += [(clique[-1], clique[-1] + 1, 1) for clique in cliques[:-1]]
     found = communities(Graph.from_edges(frame(EDGE, edges)))
-    assert dict(tuples(found, "node", "community")) == {node: clique[0] for clique in cliques for node in clique}
+    members = found.groupBy("community").agg(F.sort_array(F.collect_list("name")).alias("names"))
+    assert tuples(members, "names") == [(list(clique),) for clique in cliques]

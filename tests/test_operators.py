@@ -1,15 +1,15 @@
 import random
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfspark.operators import pairs
 from shelfspark.operators.joins import lookup, salted_join
 from shelfspark.operators.merge import first_per_key, last_per_key, new_rows, upsert, with_fresh_ids
-from shelfspark.operators.pairs import candidate_pairs
 from shelfspark.operators.ranking import exact_medians, value_ranks, with_neighbours
 from shelfspark.operators.trees import resolve_tree
 from tests.support.tables import assert_same_rows, frame, tuples
@@ -93,26 +93,40 @@ def test_neighbours_across_slices_equal_those_of_one_window(spark):
     assert_same_rows(with_neighbours(rows, ["key"], ["id"], F.col("value")), rows.withColumns(expected))
 
 
-def pair_counts(sets, min_count, small_set):
-    rows = frame("set_id int, copies bigint, items array<int>", [(no, *entry) for no, entry in enumerate(sets)])
-    pairs = candidate_pairs(rows, min_count, small_set).groupBy("a", "b").agg(F.sum("copies"))
-    return {(a, b): count for a, b, count in pairs.collect()}
+def counted_pairs(groups, min_count, small_set):
+    schema = "group_id bigint, copies bigint, sets array<struct<items: array<int>, score: bigint>>"
+    rows = frame(schema, [(number, *group) for number, group in enumerate(groups)])
+    return pairs.count_pairs(rows, min_count, small_set)
 
 
-@pytest.mark.parametrize("min_count", [1, 3, 6])
-def test_frequent_pairs_are_counted_exactly_in_sets_of_any_size(min_count):
+@pytest.mark.parametrize(("min_count", "small_set"), [(1, 5), (3, 5), (6, 5), (3, 100), (3, 0)])
+def test_frequent_pairs_are_counted_exactly_in_sets_of_any_size(min_count, small_set, monkeypatch, spark_setting):
+    monkeypatch.setattr(pairs, "_PAIRS_PER_SORT", 7)
+    monkeypatch.setattr(pairs, "_BYTES_PER_PRODUCT", 500)
+    spark_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
     rng = random.Random(min_count)
-    sizes = [0, 1, *[rng.randrange(2, 6) for _ in range(150)], 6, 9, 10, 11, 17]
-    sets = [(rng.choice([1, 1, 2]), sorted(rng.sample(range(24), size))) for size in sizes]
-    expected = Counter(pair for copies, items in sets for pair in list(combinations(items, 2)) * copies)
-    counted = pair_counts(sets, min_count, small_set=5)
-    assert counted.items() <= expected.items()
-    assert all(pair in counted for pair, count in expected.items() if count >= min_count)
+
+    def random_set():
+        return sorted(rng.sample(range(24), rng.choice([*range(6)] * 20 + [6, 10, 11, 17]))), rng.randrange(-5, 5)
+
+    groups = [(rng.choice([1, 1, 2]), [random_set() for _ in range(rng.randrange(5))]) for _ in range(100)]
+    together, scores = Counter(), defaultdict(list)
+    for copies, sets in groups:
+        together.update({pair: copies for items, _ in sets for pair in combinations(items, 2)})
+        for items, score in sets:
+            for pair in combinations(items, 2):
+                scores[pair] += [score] * copies
+    expected = [
+        {"a": a, "b": b, "together": count, "mean_score": statistics.fmean(scores[a, b])}
+        for (a, b), count in together.items()
+        if count >= min_count
+    ]
+    assert_same_rows(counted_pairs(groups, min_count, small_set), expected)
 
 
 def test_a_huge_set_adds_to_known_pairs_without_listing_its_own():
-    sets = [(1, list(range(100_000))), (4, [5, 99_999])]
-    assert pair_counts(sets, min_count=5, small_set=512) == {(5, 99_999): 5}
+    groups = [(1, [(list(range(100_000)), 10)]), (4, [([5, 99_999], 0)])]
+    assert tuples(counted_pairs(groups, min_count=5, small_set=512)) == [(5, 99_999, 5, 2.0)]
 
 
 def test_a_deep_tree_is_resolved_beside_a_loop():
