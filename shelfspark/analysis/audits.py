@@ -72,7 +72,7 @@ def audit_summary(tables: Mapping[str, DataFrame], offenders: DataFrame) -> Data
     def total(reason: str, per_key: Column) -> Column:
         return F.sum(F.when(F.col("reason") == reason, per_key))
 
-    sizes = [rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("total_rows")) for name, rows in tables.items()]
+    sizes = [rows.agg(F.lit(name), F.count("*")).toDF("table_name", "total_rows") for name, rows in tables.items()]
     faults = (
         offenders.groupBy("table_name", "reason", "key")
         .count()

@@ -4,12 +4,14 @@ Counts are exact, over whole texts and the whole vocabulary. Equal texts are rea
 number, and `count_pairs` keeps very long texts from costing the square of their length.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import sentences, words
 from shelfspark.operators.joins import lookup
-from shelfspark.operators.pairs import count_pairs
+from shelfspark.operators.pairs import count_pairs, prepare_groups
 from shelfspark.operators.sizing import spread
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint, checkpoint_together, write_table
@@ -23,28 +25,29 @@ def _distinct_texts(reviews: DataFrame, by_sentence: bool) -> DataFrame:
     texts = reviews.where(F.col("review_text").isNotNull()).groupBy("review_text")
     texts = spread(texts.agg(F.min("review_id").alias("group_id"), F.count("*").alias("copies")))
     parts = sentences("review_text") if by_sentence else F.array("review_text")
-    return checkpoint(texts.select("group_id", "copies", F.transform(parts, lambda part: words(part)).alias("parts")))
+    return texts.select("group_id", "copies", F.transform(parts, lambda part: words(part)).alias("parts"))
 
 
-def _word_set(part: Column, score: Column) -> Column:
-    return F.struct(F.sort_array(F.array_distinct(part)).alias("items"), score.alias("score"))
+def _word_sets(texts: DataFrame, *kept: str, score: Callable[[Column], Column] = lambda _: F.lit(0)) -> DataFrame:
+    """The texts prepared for `count_pairs`, with one set per part; `score` is given a part's index."""
 
+    def word_set(part: Column, index: Column) -> Column:
+        return F.struct(F.sort_array(F.array_distinct(part)).alias("items"), score(index).alias("score"))
 
-def _links(texts: DataFrame, min_count: int) -> DataFrame:
-    sets = F.transform("parts", lambda part: _word_set(part, F.lit(0)))
-    return count_pairs(texts.withColumn("sets", sets), min_count).drop("mean_score")
+    return prepare_groups(texts.select("group_id", "copies", F.transform("parts", word_set).alias("sets"), *kept))
 
 
 def _count_words(texts: DataFrame, counted: Column, name: str) -> DataFrame:
     return texts.withColumn("word", F.explode(counted)).groupBy("word").agg(F.sum("copies").alias(name))
 
 
-def _text_counts(texts: DataFrame) -> DataFrame:
-    return _count_words(texts, F.array_distinct(F.flatten("parts")), "texts")
+def _text_counts(word_sets: DataFrame) -> DataFrame:
+    return _count_words(word_sets, F.array_distinct(F.flatten("sets.items")), "texts")
 
 
-def _with_text_counts(links: DataFrame, texts: DataFrame) -> DataFrame:
-    links, counts = checkpoint_together(links, _text_counts(texts))
+def _counted_links(word_sets: DataFrame, min_count: int) -> DataFrame:
+    """The pairs of `count_pairs`, with the numbers of texts that have either word: `texts_a` and `texts_b`."""
+    links, counts = checkpoint_together(count_pairs(word_sets, min_count), _text_counts(word_sets))
     for end in ("a", "b"):
         links = lookup(links, counts.toDF(end, f"texts_{end}"), [end])
     return links.withColumnsRenamed({"a": "word_a", "b": "word_b"})
@@ -52,19 +55,19 @@ def _with_text_counts(links: DataFrame, texts: DataFrame) -> DataFrame:
 
 def review_edges(reviews: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """The pairs of words that at least `min_count` reviews use `together`, with pointwise mutual information."""
-    texts = _distinct_texts(reviews, by_sentence=False)
-    all_texts = texts.where(F.size(F.flatten("parts")) > 0).agg(F.sum("copies")).scalar()
+    word_sets = _word_sets(_distinct_texts(reviews, by_sentence=False))
+    all_texts = word_sets.where(F.col("largest_set") > 0).agg(F.sum("copies")).scalar()
     expected = F.col("texts_a") / all_texts * F.col("texts_b")
-    return _with_text_counts(_links(texts, min_count), texts).select(
+    return _counted_links(word_sets, min_count).select(
         "word_a", "word_b", "together", "texts_a", "texts_b", F.ln(F.col("together") / expected).alias("pmi")
     )
 
 
 def review_nodes(reviews: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """Every word with its frequency and its links in `review_edges`: their number, weight and heaviest partner."""
-    texts = _distinct_texts(reviews, by_sentence=False)
+    word_sets = _word_sets(_distinct_texts(reviews, by_sentence=False), "parts")
     linked = (
-        _links(texts, min_count)
+        count_pairs(word_sets, min_count)
         .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("word", "partner"), "together")
         .groupBy("word")
         .agg(
@@ -74,8 +77,8 @@ def review_nodes(reviews: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
         )
     )
     return (
-        _count_words(texts, F.flatten("parts"), "occurrences")
-        .join(_text_counts(texts), "word")
+        _count_words(word_sets, F.flatten("parts"), "occurrences")
+        .join(_text_counts(word_sets), "word")
         .join(linked, "word", "left")
         .fillna(0, ["degree", "strength"])
     )
@@ -83,34 +86,34 @@ def review_nodes(reviews: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
 
 def sentence_edges(reviews: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """Edges `a`, `b` between words that share a sentence in at least `min_count` reviews, the edge's `weight`."""
-    return _links(_distinct_texts(reviews, by_sentence=True), min_count).withColumnRenamed("together", "weight")
+    links = count_pairs(_word_sets(_distinct_texts(reviews, by_sentence=True)), min_count)
+    return links.select("a", "b", F.col("together").alias("weight"))
 
 
 def toned_sentence_edges(reviews: DataFrame, lexicon: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """The `sentence_edges` with their Dice coefficient, and as `tone` the mean lexicon score of their sentences."""
-    texts = _distinct_texts(reviews, by_sentence=True)
+    texts = checkpoint(_distinct_texts(reviews, by_sentence=True))
     scores = (
-        texts.select("group_id", F.posexplode("parts").alias("sentence_no", "sentence"))
+        texts.select("group_id", F.posexplode("parts").alias("index", "sentence"))
         .withColumn("word", F.explode("sentence"))
         .transform(lookup, lexicon.where(F.col("weight") != 0), ["word"])
-        .groupBy("group_id", "sentence_no")
+        .groupBy("group_id", "index")
         .agg(F.sum("weight").alias("score"))
         .groupBy("group_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("sentence_no", "score"))).alias("scores"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("index", "score"))).alias("scores"))
     )
-    sets = F.transform("parts", lambda part, no: _word_set(part, F.coalesce(F.try_element_at("scores", no), F.lit(0))))
-    scored = checkpoint(spread(texts.join(scores, "group_id", "left")).select("group_id", "copies", sets.alias("sets")))
+    scored = spread(texts.join(scores, "group_id", "left"))
+    word_sets = _word_sets(scored, score=lambda index: F.coalesce(F.try_element_at("scores", index), F.lit(0)))
     dice = 2 * F.col("together") / (F.col("texts_a") + F.col("texts_b"))
-    return _with_text_counts(count_pairs(scored, min_count), texts).select(
+    return _counted_links(word_sets, min_count).select(
         "word_a", "word_b", "together", dice.alias("dice"), F.col("mean_score").alias("tone")
     )
 
 
 def strong_sentence_edges(reviews: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """The `sentence_edges` whose words are seldom used apart: those with a Dice coefficient of 0.2 or more."""
-    texts = _distinct_texts(reviews, by_sentence=True)
-    counted = _with_text_counts(_links(texts, min_count), texts)
-    strong = counted.where(10 * F.col("together") >= F.col("texts_a") + F.col("texts_b"))
+    links = _counted_links(_word_sets(_distinct_texts(reviews, by_sentence=True)), min_count)
+    strong = links.where(10 * F.col("together") >= F.col("texts_a") + F.col("texts_b"))
     return strong.select("word_a", "word_b", "together").toDF("a", "b", "weight")
 
 

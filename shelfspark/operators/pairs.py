@@ -133,18 +133,26 @@ def _large_group_sums(groups: DataFrame, known: DataFrame, min_count: int, side:
     )
 
 
+def prepare_groups(groups: DataFrame) -> DataFrame:
+    """Checkpoint the input of `count_pairs`, noting the size of each group's `largest_set`.
+
+    A row has a `group_id`, the number of `copies` that it stands for, and `sets`: a list of structs of sorted,
+    distinct `items` and an integer `score`. Nothing in it may be null. Other columns are kept for the caller.
+    """
+    sizes = F.transform("sets", lambda one_set: F.size(one_set["items"]))
+    return checkpoint(groups.withColumn("largest_set", F.coalesce(F.array_max(sizes), F.lit(0))))
+
+
 def count_pairs(groups: DataFrame, min_count: int, small_set: int = SMALL_SET) -> DataFrame:
-    """The pairs of items `a` < `b` that share a set in at least `min_count` groups.
+    """The pairs of items `a` < `b` that share a set in at least `min_count` of the prepared `groups`.
 
-    A row of `groups` has a `group_id`, the number of `copies` that it stands for, and `sets`: a list of structs of
-    sorted, distinct `items` and an integer `score`. Nothing in it may be null, and it is read more than once.
     `together` is the number of a pair's groups, and `mean_score` the mean score of its sets.
     """
-    is_large = F.exists("sets", lambda one_set: F.size(one_set["items"]) > small_set)
+    is_large = F.col("largest_set") > small_set
     item_type = groups.schema["sets"].dataType.elementType["items"].dataType.elementType.simpleString()
     schema = f"a {item_type}, b {item_type}, together bigint, sets bigint, score bigint"
     sums = _summed(groups.where(~is_large).select("copies", "sets").mapInArrow(_sum_in_task, schema))
-    if groups.where(is_large).count():
+    if not groups.where(is_large).isEmpty():
         sums = checkpoint(sums)
         sums = _summed(sums.union(_large_group_sums(groups.where(is_large), sums, min_count, small_set)))
     mean_score = F.col("score") / F.col("sets")

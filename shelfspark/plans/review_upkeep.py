@@ -69,7 +69,8 @@ def analyse_new_reviews(reviews: DataFrame, lexicon: DataFrame, warehouse: Wareh
 def pseudonymised(reviews: DataFrame, salt: str) -> DataFrame:
     """The reviews with a salted `user_key` in place of the user id. Anonymous reviews get none, to stay unlinked."""
     user_key = F.when(~is_blank("user_id"), F.sha2(F.concat(F.lit(f"{salt}:"), "user_id"), 256))
-    return reviews.select("review_id", "prd_id", user_key.alias("user_key"), "review_date", "review_rate", "review_text")
+    keyed = reviews.withColumn("user_key", user_key)
+    return keyed.select("review_id", "prd_id", "user_key", "review_date", "review_rate", "review_text")
 
 
 @query

@@ -62,10 +62,11 @@ def capture_sales(pages: DataFrame, warehouse: Warehouse, label: str) -> None:
     readings = warehouse.side_table("store_readings", f"fetch_id bigint, {_READING_SCHEMA}, crawling_date date")
     found_links = store_links(pages).drop("cell_no").withColumn("link_date", F.col("fetched_at").cast("date"))
     found_readings = store_readings(pages.where(F.col("fetch_id").isNotNull())).where(F.col("verdict") == "ok")
+    found_readings = found_readings.withColumnsRenamed({"url": "store_url", "fetched_at": "read_at"})
     run_together(
         warehouse.spark,
         partial(save, links, found_links.distinct(), label),
-        partial(save, readings, found_readings.withColumnsRenamed({"url": "store_url", "fetched_at": "read_at"}), label),
+        partial(save, readings, found_readings, label),
     )
     new_links, new_readings = links.written(label), readings.written(label)
     of_new_links = match_readings(new_links, _around(readings.read(), "crawling_date", new_links, "link_date"))

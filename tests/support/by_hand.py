@@ -144,7 +144,8 @@ def product_page_records(tables):
 def product_change_history(tables):
     times = capture_times(tables)
     for (name,), records in grouped(product_page_records(tables), "name").items():
-        runs = [(state, list(run)) for state, run in groupby(records, lambda row: pick(row, "price", "brand", "company"))]
+        states = groupby(records, lambda row: pick(row, "price", "brand", "company"))
+        runs = [(state, list(run)) for state, run in states]
         starts = [times[run[0]["page_id"]] for _, run in runs] + [None]
         for number, (state, run) in enumerate(runs, start=1):
             period = {"valid_from": starts[number - 1], "valid_to": starts[number]}
@@ -190,7 +191,8 @@ def store_page_counters(tables):
     for row in sorted(tables["store_pages"], key=lambda row: (row["fetched_at"], row["fetch_id"])):
         scripts = [script.attributes.get("content", "") for script in parse(row["html"]).all("script")] + ["", ""]
         state = scripts[1].removeprefix("window.__STOREFRONT_DATA__=")
-        counters = [json_at(state, "product", "A", "saleAmount", f"{span}SaleCount") for span in ("recent", "cumulation")]
+        names = ("recentSaleCount", "cumulationSaleCount")
+        counters = [json_at(state, "product", "A", "saleAmount", name) for name in names]
         faults = {
             "empty": not trim(row["html"]),
             "no_state": state == scripts[1],

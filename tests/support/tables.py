@@ -26,7 +26,8 @@ class Tables(dict):
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """Dicts or tuples as a table. `schema` is a table's name or a column list; absent values are null."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(schema: str, rows: list) -> DataFrame:

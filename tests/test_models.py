@@ -27,7 +27,8 @@ def shop(test_data):
 
 def test_the_tagger_finds_both_labels_in_newer_reviews(spark, shop):
     rows = grouped(rows_of(learned_review_sentiment(spark, shop)), "label")
-    assert sum(map(len, rows.values())) == read_table(spark, shop, "reviews").where("crawling_date >= '2024-11-25'").count()
+    newer = read_table(spark, shop, "reviews").where("crawling_date >= '2024-11-25'")
+    assert sum(map(len, rows.values())) == newer.count()
     recalls = [fmean(row["tag"] == label for row in rows[label,]) for label in ("positive", "negative")]
     assert fmean(recalls) >= 0.82
 
@@ -81,7 +82,11 @@ def test_the_forecast_beats_the_last_value_without_seeing_the_target_week(spark,
 
 
 def test_the_forecast_covers_the_series_with_an_earlier_value():
-    days = {"steady": [(1, 9), (5, 4), (5, 3), (9, 4), (13, 6)], "gone": [(1, 2), (20, -1)], "new": [(6, None), (13, 1)]}
+    days = {
+        "steady": [(1, 9), (5, 4), (5, 3), (9, 4), (13, 6)],
+        "gone": [(1, 2), (20, -1)],
+        "new": [(6, None), (13, 1)],
+    }
     readings = [(1, date(2025, 1, day), url, "", sold, None) for url, values in days.items() for day, sold in values]
     forecasts = forecast_sales(frame("sales_counters", readings)).drop("prd_id", "option_name")
     assert tuples(forecasts) == [("gone", date(2025, 1, 13), 2, None, 2), ("steady", date(2025, 1, 13), 4, 6, 4)]

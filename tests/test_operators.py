@@ -45,7 +45,8 @@ def test_lookup_broadcasts_only_a_small_dimension(spark, skewed, capsys):
 def test_first_and_last_rows_keep_their_own_nulls():
     rows = frame("key string, at int, value string", [("a", 1, None), ("a", 2, "x"), ("a", 3, None), (None, 1, "y")])
     assert tuples(first_per_key(rows, ["key"], ["at"])) == [(None, 1, "y"), ("a", 1, None)]
-    assert tuples(last_per_key(rows, ["key"], ["at"], F.count("*").alias("n"))) == [(None, 1, "y", 1), ("a", 3, None, 3)]
+    counted = last_per_key(rows, ["key"], ["at"], F.count("*").alias("rows"))
+    assert tuples(counted) == [(None, 1, "y", 1), ("a", 3, None, 3)]
 
 
 def test_upsert_and_insert_ignore_can_be_repeated():
@@ -59,8 +60,8 @@ def test_upsert_and_insert_ignore_can_be_repeated():
 
 @pytest.mark.parametrize(("used", "floor"), [([], 0), ([(-5,)], 0), ([(7,), (10**12,)], 10**12)])
 def test_fresh_ids_are_unused_distinct_and_independent_of_layout(spark, used, floor):
-    names = spark.range(10_000).selectExpr("string(id) AS name")
-    first, second = (tuples(with_fresh_ids(names.repartition(n), "id", ["name"], frame("id bigint", used))) for n in (1, 5))
+    names, stored = spark.range(10_000).selectExpr("string(id) AS name"), frame("id bigint", used)
+    first, second = (tuples(with_fresh_ids(names.repartition(n), "id", ["name"], stored)) for n in (1, 5))
     assert first == second
     assert len({number for _, number in first if number > floor}) == 10_000
 
@@ -96,7 +97,7 @@ def test_neighbours_across_slices_equal_those_of_one_window(spark):
 def counted_pairs(groups, min_count, small_set):
     schema = "group_id bigint, copies bigint, sets array<struct<items: array<int>, score: bigint>>"
     rows = frame(schema, [(number, *group) for number, group in enumerate(groups)])
-    return pairs.count_pairs(rows, min_count, small_set)
+    return pairs.count_pairs(pairs.prepare_groups(rows), min_count, small_set)
 
 
 @pytest.mark.parametrize(("min_count", "small_set"), [(1, 5), (3, 5), (6, 5), (3, 100), (3, 0)])
@@ -131,7 +132,8 @@ def test_a_huge_set_adds_to_known_pairs_without_listing_its_own():
 
 def test_a_deep_tree_is_resolved_beside_a_loop():
     chain = [(node, node - 1 or None, "x") for node in range(1, 301)]
-    nodes = frame("node_id bigint, parent_id bigint, name string", [*chain, (400, 150, ""), (500, 501, ""), (501, 500, "")])
+    branch_and_loop = [(400, 150, ""), (500, 501, ""), (501, 500, "")]
+    nodes = frame("node_id bigint, parent_id bigint, name string", chain + branch_and_loop)
     resolved = {row[0]: row[1:] for row in tuples(resolve_tree(nodes, ">"))}
     for node in range(1, 301):
         assert resolved[node] == (True, 1, node, ">".join("x" * node), 2 if node <= 150 else 1)

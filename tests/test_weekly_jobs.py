@@ -34,7 +34,8 @@ def test_a_rerun_of_the_facts_replaces_its_weeks_and_keeps_the_others(spark, tmp
     earlier = [review(1, review_date=date(2024, 11, 25)), review(2)]
     later = [review(2), review(3), review(4, review_date=None), review(5, prd_id=404)]
     for name, reviews in (("earlier", earlier), ("later", later)):
-        facts = weekly_product_facts(spark, write_tables(tmp_path / name, **SMALL_SHOP | {"reviews": reviews}), output_dir)
+        data_dir = write_tables(tmp_path / name, **SMALL_SHOP | {"reviews": reviews})
+        facts = weekly_product_facts(spark, data_dir, output_dir)
     assert tuples(facts, "week_start", "reviews") == [(date(2024, 11, 25), 1), (date(2024, 12, 2), 2)]
     assert Path(output_dir, "weekly_facts/week_start=2024-12-02").is_dir()
     assert tuples(fact_rejects(Warehouse(spark, output_dir)).read(), "reason") == [("undated",), ("unknown_product",)]
@@ -75,7 +76,8 @@ def test_brand_scores_follow_the_weights_and_ties_share_a_rank():
     schema = "brand_key string, hearts bigint, avg_rate double, units bigint"
     brands = frame(schema, [("a", 5, None, 0), ("b", 5, 0.1 + 0.2 + 4, 0), ("c", 9, 4.3, 0)])
     scores = score_brands(brands, {"hearts": 0.75, "avg_rate": 0.25})
-    assert tuples(scores, "brand_key", "unit_share", "score") == [("a", None, 0), ("b", None, 0.125), ("c", None, 0.875)]
+    assert tuples(scores, "brand_key", "score") == [("a", 0), ("b", 0.125), ("c", 0.875)]
+    assert tuples(scores, "unit_share") == [(None,)] * 3
     assert tuples(score_brands(brands.limit(1), {"hearts": 1}), "score") == [(0,)]
     with pytest.raises(ValueError, match="weights"):
         score_brands(brands, {"fame": 1})
