@@ -7,10 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.analysis.catalog import unknown_products
 from shelfspark.functions.shop import SERIES, if_positive, is_dated, rating, review_identity
 from shelfspark.operators.joins import lookup
 from shelfspark.queries import query
-from shelfspark.scratch import write_table
+from shelfspark.scratch import checkpoint_together, write_table
 from shelfspark.sources.inputs import read_table, read_tables
 
 
@@ -33,37 +34,40 @@ TABLE_RULES = {
 }
 
 
-def _offenders_of(name: str, rows: DataFrame, products: DataFrame) -> DataFrame:
-    rule = TABLE_RULES[name]
-    keyed = rows.withColumns({"key": rule.key(), "value": rule.usable_value()})
-    repeated = (
-        keyed.groupBy("key")
-        .agg(F.count("*").alias("copies"), (F.min("value") != F.max("value")).alias("conflicts"))
-        .where(F.col("copies") > 1)
-    )
-    known = products.select("prd_id", F.lit(True).alias("is_known"))
+def _repeated_keys(keyed: DataFrame) -> DataFrame:
+    conflicts = F.min("value") != F.max("value")
+    return keyed.groupBy("key").agg(F.count("*").alias("copies"), conflicts.alias("conflicts")).where("copies > 1")
+
+
+def _offenders_of(name: str, keyed: DataFrame, repeated: DataFrame, unknown: DataFrame) -> DataFrame:
     faults = {
         "repeated_key": F.col("copies").isNotNull(),
         "conflicting_values": F.col("conflicts"),
         "missing_value": F.col("value").isNull(),
-        "unknown_product": F.col("is_known").isNull(),
+        "unknown_product": F.col("is_unknown"),
     }
     reasons = F.array_compact(F.array(*[F.when(fault, reason) for reason, fault in faults.items()]))
     return (
-        lookup(lookup(keyed, repeated, ["key"], "left"), known, ["prd_id"], "left")
+        lookup(lookup(keyed, unknown, ["prd_id"], "left"), repeated, ["key"], "left")
         .withColumn("reason", F.explode(reasons))
         .select(
             F.lit(name).alias("table_name"),
             "reason",
             F.to_json("key").alias("key"),
-            F.to_json(F.struct(*rows.columns)).alias("row"),
+            F.to_json(F.struct(*keyed.drop("key", "value").columns)).alias("row"),
         )
     )
 
 
 def offending_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per faulty row of the stored `tables` and `reason`, with its `key` and the `row` as JSON."""
-    return reduce(DataFrame.union, [_offenders_of(name, rows, tables["products"]) for name, rows in tables.items()])
+    keyed = [
+        rows.withColumns({"key": TABLE_RULES[name].key(), "value": TABLE_RULES[name].usable_value()})
+        for name, rows in tables.items()
+    ]
+    unknown = unknown_products(tables["products"], *tables.values())
+    unknown, *repeated = checkpoint_together(unknown, *map(_repeated_keys, keyed))
+    return reduce(DataFrame.union, [_offenders_of(*table, unknown) for table in zip(tables, keyed, repeated)])
 
 
 def audit_summary(tables: Mapping[str, DataFrame], offenders: DataFrame) -> DataFrame:

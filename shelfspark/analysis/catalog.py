@@ -1,5 +1,7 @@
 """The product table itself: brands, categories, options, duplicates and samples."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,15 @@ def product_ids(products: DataFrame) -> DataFrame:
     return products.groupBy("name").agg(F.min("prd_id").alias("prd_id"))
 
 
+def unknown_products(products: DataFrame, *tables: DataFrame) -> DataFrame:
+    """The `prd_id`s in `tables` that are not in `products`, flagged `is_unknown`.
+
+    They are usually few enough to broadcast even when the products are not, so the tables need not be shuffled.
+    """
+    used = reduce(DataFrame.union, [rows.select("prd_id") for rows in tables]).distinct()
+    return used.join(products, "prd_id", "left_anti").withColumn("is_unknown", F.lit(True))
+
+
 def category_summary(products: DataFrame, options: DataFrame) -> DataFrame:
     """Counts and prices for every beginning of a category path, from the whole shop (level 0) to level 4.
 

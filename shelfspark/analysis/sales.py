@@ -1,13 +1,13 @@
 """Units sold, worked out from the cumulative counters that the stores publish."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.analysis.catalog import product_brands, product_categories
 from shelfspark.analysis.prices import with_price_in_force
 from shelfspark.functions.dates import week_before, week_start, weeks_between
-from shelfspark.functions.shop import SERIES, brand_key
-from shelfspark.functions.text import UNKNOWN, is_blank
+from shelfspark.functions.shop import SERIES, brand_key, rating
+from shelfspark.functions.text import UNKNOWN, is_blank, or_empty
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.ranking import top_per_group
 from shelfspark.queries import query
@@ -104,14 +104,18 @@ def revenue_shares(readings: DataFrame, history: DataFrame, products: DataFrame)
     return lookup(revenues, markets, _MARKET).select(*revenues.columns, share.alias("revenue_share"))
 
 
+def _store() -> Column:
+    """STORE in a series' address, 'https://host/STORE/goods/N'."""
+    return F.coalesce(F.nullif(F.split_part("url", F.lit("/"), F.lit(4)), F.lit("")), F.lit(UNKNOWN)).alias("store")
+
+
 def store_concentration(readings: DataFrame, products: DataFrame) -> DataFrame:
     """Per brand: its largest store, and the sum of the squared shares of all stores (Herfindahl index)."""
-    store = F.coalesce(F.nullif(F.split_part("url", F.lit("/"), F.lit(4)), F.lit("")), F.lit(UNKNOWN))
     sold = F.col("sold")
     return (
         counter_deltas(readings)
         .where(F.col("units") > 0)
-        .groupBy("prd_id", store.alias("store"))
+        .groupBy("prd_id", _store())
         .agg(F.sum("units").alias("sold"))
         .transform(lookup, product_brands(products), ["prd_id"])
         .groupBy("brand_key", "store")
@@ -127,6 +131,42 @@ def store_concentration(readings: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def counter_agreement(readings: DataFrame) -> DataFrame:
+    """Per store, the units that its cumulative counters `counted` against those that its three-day counters imply.
+
+    Between two readings of a series, the mean of their three-day counts gives a daily rate. Periods with a reset or
+    a missing counter are left out. A `ratio` far from 1 means that one of the store's counters cannot be trusted.
+    """
+    in_date_order = Window.partitionBy(*SERIES).orderBy("crawling_date")
+    daily_rate = (F.col("recent") + F.lag("recent").over(in_date_order)) / 6
+    periods = {
+        "counted": F.col("counter") - F.lag("counter").over(in_date_order),
+        "implied": daily_rate * F.datediff("crawling_date", F.lag("crawling_date").over(in_date_order)),
+    }
+    return (
+        readings.groupBy(*SERIES, "crawling_date")
+        .agg(F.max("sales_3days").alias("recent"), F.max("sales_6months").alias("counter"))
+        .withColumns(periods)
+        .where((F.col("counted") >= 0) & (F.col("implied") >= 0))
+        .groupBy(_store())
+        .agg(F.count("*").alias("periods"), *[F.sum(name).alias(name) for name in periods])
+        .withColumn("ratio", F.try_divide("counted", "implied"))
+    )
+
+
+def option_popularity(readings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per product and option that has sales or reviews: its units and their share, its reviews and their rating."""
+    option = ["prd_id", "option_name"]
+    sold = counter_deltas(readings).dropna(subset="units").groupBy(*option).agg(F.sum("units").alias("units"))
+    reviewed = reviews.groupBy("prd_id", or_empty("review_option").alias("option_name")).agg(
+        F.count("*").alias("reviews"), F.avg(rating()).alias("avg_rate")
+    )
+    options = checkpoint(sold.join(reviewed, option, "full").fillna(0, ["units", "reviews"]))
+    totals = options.groupBy("prd_id").agg(F.sum("units").alias("product_units"))
+    unit_share = F.try_divide("units", "product_units").alias("unit_share")
+    return lookup(options, totals, ["prd_id"]).select(*option, "units", unit_share, "reviews", "avg_rate")
+
+
 @query
 def weekly_sales_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly units sold of every store offer, from its cumulative counter, with resets recognised."""
@@ -149,3 +189,15 @@ def brand_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each brand's sales depend on a few stores."""
     return store_concentration(*read_tables(spark, data_dir, "sales_counters", "products"))
+
+
+@query
+def store_counter_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each store's three-day and cumulative counters tell the same story, before units are trusted."""
+    return counter_agreement(read_table(spark, data_dir, "sales_counters"))
+
+
+@query
+def option_sales_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which options of each product sell, and how their buyers rate them."""
+    return option_popularity(*read_tables(spark, data_dir, "sales_counters", "reviews"))

@@ -1,61 +1,121 @@
-"""The command line: list the queries, or run one on a folder of tables."""
+"""The command line: run a query or load, fill a warehouse, follow a stream, or sync a database."""
 
 import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from pathlib import Path
+from types import UnionType
+from typing import get_args
 
+from pyspark.sql import SparkSession
+
+from shelfspark.plans.database_sync import sync_database
 from shelfspark.queries import all_queries
 from shelfspark.scratch import temporary_checkpoints
 from shelfspark.session import build_session
+from shelfspark.sources.database import Database
+from shelfspark.sources.inputs import check_schemas
+from shelfspark.sources.schemas import SCHEMAS
+from shelfspark.sources.warehouse import Warehouse
+from shelfspark.streaming.listings import FETCH_HEALTH, LISTING_ARCHIVE
+from shelfspark.streaming.products import PRODUCT_UPSERT
+from shelfspark.streaming.reviews import REVIEW_INSERT, WEEKLY_SENTIMENT
+from shelfspark.streaming.sales import COUNTER_CHANGES, SALES_CAPTURE
+
+_JOBS = (PRODUCT_UPSERT, REVIEW_INSERT, LISTING_ARCHIVE, SALES_CAPTURE, FETCH_HEALTH, COUNTER_CHANGES, WEEKLY_SENTIMENT)
+STREAM_JOBS = {job.name: job for job in _JOBS}
+
+
+def _own_parameters(query: str) -> dict[str, inspect.Parameter]:
+    return dict(list(inspect.signature(all_queries()[query]).parameters.items())[2:])
+
+
+def _list_queries() -> None:
+    for name, function in all_queries().items():
+        print(f"{name}({', '.join(_own_parameters(name))})\n    {inspect.getdoc(function).splitlines()[0]}")
+
+
+def _query_arguments(query: str, assignments: Sequence[str]) -> dict[str, object]:
+    """NAME=VALUE pairs as arguments: text where the query takes text, else JSON."""
+    parameters, arguments = _own_parameters(query), {}
+    for name, _, value in (assignment.partition("=") for assignment in assignments):
+        if name not in parameters:
+            raise SystemExit(f"{query} has no parameter {name}; it takes: {', '.join(parameters) or 'none'}")
+        annotation = parameters[name].annotation
+        takes_text = str in (get_args(annotation) if isinstance(annotation, UnionType) else [annotation])
+        try:
+            arguments[name] = value if takes_text else json.loads(value)
+        except ValueError:
+            raise SystemExit(f"{name} must be JSON, not {value!r}") from None
+    return arguments
+
 
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    arguments = _query_arguments(options.query, options.assignments)
+    result = all_queries()[options.query](spark, options.data_dir, **arguments)
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(truncate=False)
 
-def _parameter(text: str) -> tuple[str, object]:
-    name, separator, value = text.partition("=")
-    if not separator:
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
-    try:
-        return name, json.loads(value)
-    except ValueError:
-        return name, value
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    check_schemas(spark, options.data_dir, *options.tables)
+    Warehouse(spark, options.warehouse).import_tables(options.data_dir, *options.tables)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    STREAM_JOBS[options.job].follow(options.landing_dir, Warehouse(spark, options.warehouse), options.every)
+
+
+def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
+    database = Database(spark, options.url, json.loads(options.properties.read_text()) if options.properties else None)
+    sync_database(database, options.captures_dir, Warehouse(spark, options.warehouse), options.run_id).show()
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfspark", description=__doc__)
+    parser.add_argument("--master", help="for example 'local[8]'; leave out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every query with its purpose and parameters")
-    run = commands.add_parser("run", help="run a query, and show or save its result")
+
+    run = commands.add_parser("run", help="run a query or load, and show or save its result")
+    run.set_defaults(action=_run)
     run.add_argument("query", choices=all_queries(), metavar="QUERY")
     run.add_argument("data_dir", help="a warehouse, or a folder of NAME.parquet tables")
-    run.add_argument("parameters", nargs="*", type=_parameter, metavar="NAME=VALUE", help="values are JSON or text")
+    run.add_argument("assignments", nargs="*", metavar="NAME=VALUE", help="the query's parameters, as text or JSON")
     run.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
-    run.add_argument("--master", help="for example 'local[8]'; leave out under spark-submit")
-    return parser
 
+    copy = commands.add_parser("import", help="start a warehouse from plain Parquet tables")
+    copy.set_defaults(action=_import)
+    copy.add_argument("data_dir")
+    copy.add_argument("warehouse")
+    copy.add_argument("tables", nargs="+", choices=SCHEMAS, metavar="TABLE")
 
-def _list_queries() -> None:
-    for name, function in all_queries().items():
-        parameters = list(inspect.signature(function).parameters)[2:]
-        print(f"{name}({', '.join(parameters)})\n    {inspect.getdoc(function).splitlines()[0]}")
+    stream = commands.add_parser("stream", help="keep a warehouse's tables current from arriving files")
+    stream.set_defaults(action=_stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("landing_dir", help="holds a folder of arriving Parquet files for each streamed table")
+    stream.add_argument("warehouse")
+    stream.add_argument("--every", help="for example '5 minutes'; without it the job ends when it has caught up")
+
+    sync = commands.add_parser("sync", help="load captures into a relational database")
+    sync.set_defaults(action=_sync)
+    sync.add_argument("url", help="the database's JDBC address")
+    sync.add_argument("captures_dir")
+    sync.add_argument("warehouse")
+    sync.add_argument("run_id")
+    sync.add_argument("--properties", type=Path, help="a JSON file of connection properties, such as the password")
+    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given by `arguments`, by default those of the process."""
-    parser = _parser()
-    options = parser.parse_args(arguments)
+    options = _parser().parse_args(arguments)
     if options.command == "list":
         _list_queries()
         return
-    function = all_queries()[options.query]
-    accepted = inspect.signature(function).parameters
-    if unknown := [name for name, _ in options.parameters if name not in list(accepted)[2:]]:
-        parser.error(f"{options.query} has no parameter {', '.join(unknown)}")
-    # A run id such as 20250106 is valid JSON, but is meant as text.
-    parameters = {name: str(value) if accepted[name].annotation is str else value for name, value in options.parameters}
     spark = build_session(options.master)
     with temporary_checkpoints(spark):
-        result = function(spark, options.data_dir, **parameters)
-        if options.save:
-            result.write.parquet(options.save)
-        else:
-            result.show(truncate=False)
+        options.action(spark, options)

@@ -1,11 +1,8 @@
 """How the browser's captures went: which are usable, which are newest, and which hosts were slow."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.concurrency import run_together
 from shelfspark.extract.browser_log import log_events
 from shelfspark.extract.category_pages import CARD
 from shelfspark.extract.offer_pages import OFFERS_PAGE, SELLER_TABLE
@@ -120,15 +117,14 @@ def host_timings(log: DataFrame) -> DataFrame:
 
 @query
 def page_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write usable and quarantined captures apart, HTML included, and return each capture's reason or 'ok'."""
+    """Write accepted and quarantined captures, whole, to separate folders; return each one's reason or 'ok'."""
     pages, products = read_tables(spark, data_dir, "shop_pages", "products")
-    unusable = checkpoint(unusable_pages(pages, products))
-    accepted, quarantined = run_together(
-        spark,
-        partial(write_table, pages.join(unusable, "page_id", "left_anti"), "accepted_pages", output_dir),
-        partial(write_table, pages.join(unusable, "page_id"), "quarantined_pages", output_dir),
+    judged = (
+        pages.join(checkpoint(unusable_pages(pages, products)), "page_id", "left")
+        .withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
+        .fillna({"reason": "ok"})
     )
-    return accepted.withColumn("reason", F.lit("ok")).unionByName(quarantined).select("page_id", "kind", "reason")
+    return write_table(judged, "judged_pages", output_dir, folders=["outcome"]).select("page_id", "kind", "reason")
 
 
 @query

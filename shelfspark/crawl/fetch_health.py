@@ -1,11 +1,8 @@
 """How the fetching of listing pages went: verdicts, retries, durations and coverage."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.concurrency import run_together
 from shelfspark.crawl.work_list import pages_needed, with_category
 from shelfspark.extract.listings import (
     CRAWL,
@@ -25,13 +22,11 @@ from shelfspark.scratch import write_table
 from shelfspark.sources.inputs import read_table, read_tables
 
 
-def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The good responses and the rejected ones, each once, with `verdict`, `total` and number of `entries`."""
+def judged_responses(responses: DataFrame) -> DataFrame:
+    """Each response once, with its `verdict` and `outcome`, and if it is good its `total` and number of `entries`."""
     results = with_results(responses, ID_ONLY).withColumn("entries", F.array_size("entries"))
-    good = results.where("is_good").withColumn("verdict", F.lit("ok"))
-    rejected = with_verdicts(results.where(~F.col("is_good")))
-    columns = [*responses.columns, "verdict", "total", "entries"]
-    return good.select(*columns).distinct(), rejected.select(*columns).distinct()
+    outcome = F.when(F.col("is_good"), "good").otherwise("rejected").alias("outcome")
+    return with_verdicts(results).select(*responses.columns, "verdict", "total", "entries", outcome).distinct()
 
 
 def attempt_outcomes(responses: DataFrame, try_limit: int = TRY_LIMIT) -> DataFrame:
@@ -132,14 +127,10 @@ def crawl_coverage(responses: DataFrame, page_size: int = PAGE_SIZE, page_limit:
 
 @query
 def classify_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write good and rejected listing responses apart, and return the verdict on each."""
-    good, rejected = split_responses(read_table(spark, data_dir, "listing_responses"))
-    good, rejected = run_together(
-        spark,
-        partial(write_table, good, "good_responses", output_dir),
-        partial(write_table, rejected, "rejected_responses", output_dir),
-    )
-    return good.union(rejected).select("resp_id", "verdict", "total", "entries")
+    """Write good and rejected listing responses to separate folders, and return the verdict on each."""
+    judged = judged_responses(read_table(spark, data_dir, "listing_responses"))
+    written = write_table(judged, "judged_responses", output_dir, folders=["outcome"])
+    return written.select("resp_id", "verdict", "total", "entries")
 
 
 @query

@@ -53,11 +53,10 @@ class Tag(NamedTuple):
     equals: str | None = None
     attribute: str = "class"
 
-    def accepts(self, name: str, attributes: Mapping[str, str]) -> bool:
+    def accepts(self, attributes: Mapping[str, str]) -> bool:
         value = attributes.get(self.attribute, "")
         return (
-            self.name in (None, name)
-            and (self.token is None or self.token in value.split())
+            (self.token is None or self.token in value.split())
             and (self.prefix is None or value.startswith(self.prefix))
             and (self.contains is None or self.contains in value)
             and self.equals in (None, value)
@@ -161,8 +160,9 @@ def select_elements(html: Column | str, selectors: Mapping[str, Selector]) -> Co
     def select(pages: pa.Array) -> pa.Array:
         @lru_cache(maxsize=4096)
         def tests_passed(name: str, tag_rest: str) -> tuple[Tag, ...]:
-            attributes = _attributes(tag_rest)
-            return tuple(test for test in tests if test.accepts(name, attributes))
+            candidates = [test for test in tests if test.name in (None, name)]
+            attributes = _attributes(tag_rest) if candidates else {}
+            return tuple(test for test in candidates if test.accepts(attributes))
 
         parsed = (_Page(page.as_py() or "", tests_passed) for page in pages)
         return pa.array([tuple(map(page.select, selectors.values())) for page in parsed], result_type)

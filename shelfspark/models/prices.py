@@ -26,16 +26,20 @@ def _traits() -> list[Column]:
     return [F.array(F.struct("ctg_1")), F.array(F.struct(*CATEGORY_PATH)), makers, sizes]
 
 
-def _mean_errors(shrinkage: float) -> list[Column]:
-    """For each fold's model, its mean error on the known prices of the other folds."""
-    errors = [F.when(F.col("fold") != fold, F.col("log_price") - F.col("fitted")[fold]) for fold in _FOLDS]
-    return [F.coalesce(F.try_divide(F.sum(error), F.count(error) + shrinkage), F.lit(0.0)) for error in errors]
+def _outside(fold: int, value: Column) -> Column:
+    return F.when(F.col("fold") != fold, value)
+
+
+def _effect(fold: int) -> Column:
+    """The shrunken mean error of a fold's model on the known prices of the other folds."""
+    error = _outside(fold, F.col("log_price") - F.col("fitted")[fold])
+    return F.coalesce(F.sum(error) / (F.count(error) + _SHRINKAGE), F.lit(0.0))
 
 
 def _add_effects(products: DataFrame, trait: Column) -> DataFrame:
     """Correct each product's `fitted` values by the mean errors of the products that share its trait."""
     having = products.select("prd_id", "fold", "log_price", "fitted", F.explode(trait).alias("trait"))
-    effects = having.groupBy("trait").agg(F.array(*_mean_errors(_SHRINKAGE)).alias("effect"))
+    effects = having.groupBy("trait").agg(F.array(*map(_effect, _FOLDS)).alias("effect"))
     corrections = (
         lookup(having, effects, ["trait"])
         .groupBy("prd_id")
@@ -61,9 +65,9 @@ def predict_prices(products: DataFrame) -> DataFrame:
         if_positive("price").alias("known_price"),
         F.ln(if_positive("price")).alias("log_price"),
         F.pmod(F.hash("prd_id"), F.lit(len(_FOLDS))).alias("fold"),
-        F.array_repeat(F.lit(0.0), len(_FOLDS)).alias("fitted"),
     )
-    described = described.withColumn("fitted", F.lit(list(described.agg(*_mean_errors(0)).first())))
+    overall = described.agg(*[F.avg(_outside(fold, F.col("log_price"))) for fold in _FOLDS]).first()
+    described = described.withColumn("fitted", F.lit(list(overall)).cast("array<double>"))
     for trait in _traits():
         described = _add_effects(described, trait)
     predicted = F.exp(F.col("fitted")[F.col("fold")])

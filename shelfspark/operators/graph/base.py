@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.merge import numbered
+from shelfspark.operators.sizing import fits_broadcast
 from shelfspark.scratch import checkpoint
 
 ARCS_PER_PIECE = 50_000
@@ -43,7 +44,8 @@ class Graph(NamedTuple):
         """The arcs, each with its source's row of `values`, which must hold `node` and `degree`."""
         every_piece = F.explode(F.sequence(F.lit(0), _pieces("degree", self.arcs_per_piece) - 1))
         copies = values.withColumn("piece", every_piece).withColumnRenamed("node", "source").drop("degree")
-        return self.arcs.join(copies, ["source", "piece"])
+        # There is one row of values per node, so the measured size of the nodes stands for theirs.
+        return self.arcs.join(F.broadcast(copies) if fits_broadcast(self.nodes) else copies, ["source", "piece"])
 
     def annotate(self, values: DataFrame, column: str) -> DataFrame:
         """The nodes, each with `column` of its row in `values`; null if it has none."""

@@ -16,8 +16,9 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 
 def _rewire(edges: DataFrame, high: Column, low: Column) -> tuple[DataFrame, bool]:
-    moved = (high != F.col("high")) | (low != F.col("low"))
-    rewired = edges.groupBy(high.alias("high"), low.alias("low")).agg(F.bool_or(moved).alias("moved"))
+    """The edges with new ends, once each, and whether any of them got a lower end than it had."""
+    moved = F.bool_or(low < F.col("low"))
+    rewired = edges.groupBy(high.alias("high"), low.alias("low")).agg(moved.alias("moved"))
     saved, (any_moved,) = checkpoint_measuring(rewired, F.bool_or("moved"))
     return saved.drop("moved"), bool(any_moved)
 

@@ -1,17 +1,19 @@
 """The weekly fact table: each product's price, units sold and reviews, in one folder per week."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.analysis.catalog import unknown_products
 from shelfspark.analysis.sales import week_units
 from shelfspark.concurrency import run_together
 from shelfspark.functions.dates import week_start
 from shelfspark.functions.shop import is_dated, rating
 from shelfspark.operators.joins import lookup
 from shelfspark.queries import query
+from shelfspark.scratch import checkpoint
 from shelfspark.sources.inputs import read_tables
 from shelfspark.sources.partitioned import PartitionedTable
 from shelfspark.sources.versioned import VersionedTable
@@ -49,12 +51,12 @@ def product_weeks(products: DataFrame, history: DataFrame, readings: DataFrame,
 
 def unplaced_rows(products: DataFrame, history: DataFrame, readings: DataFrame, reviews: DataFrame) -> DataFrame:
     """The rows that `product_weeks` has no place for, as JSON: those of unknown products, and undated reviews."""
-    known = products.select("prd_id", F.lit(True).alias("is_known"))
-    unknown = F.when(F.col("is_known").isNull(), "unknown_product")
+    unknown_ids = checkpoint(unknown_products(products, history, readings, reviews))
+    unknown = F.when(F.col("is_unknown"), "unknown_product")
 
     def set_aside(name: str, rows: DataFrame, reason: Column) -> DataFrame:
         columns = [F.lit(name), reason, F.to_json(F.struct(*rows.columns))]
-        return lookup(rows, known, ["prd_id"], "left").select(*columns).toDF("table_name", "reason", "row")
+        return lookup(rows, unknown_ids, ["prd_id"], "left").select(*columns).toDF("table_name", "reason", "row")
 
     parts = [
         set_aside("price_history", history, unknown),
@@ -78,8 +80,8 @@ def write_weekly_facts(inputs: Sequence[DataFrame], warehouse: Warehouse) -> Non
     """Write the facts of the `FACT_INPUTS`, replacing the weeks that they cover and leaving all others."""
     run_together(
         warehouse.spark,
-        partial(fact_folders(warehouse).replace_folders, product_weeks(*inputs)),
-        partial(fact_rejects(warehouse).replace, unplaced_rows(*inputs)),
+        lambda: fact_folders(warehouse).replace_folders(product_weeks(*inputs)),
+        lambda: fact_rejects(warehouse).replace(unplaced_rows(*inputs)),
     )
 
 

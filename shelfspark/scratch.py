@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
@@ -38,17 +38,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return files.read_folders(rows.sparkSession, [folder], rows.schema)
+def _written(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(folders) or None)
+    return files.read_folders(rows.sparkSession, [path], rows.schema)
 
 
-def write_table(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
-    """Write `rows` as the new Parquet table `output_dir/name` and return them as read back.
+def write_table(rows: DataFrame, name: str, output_dir: str | None = None, folders: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` as the new Parquet table `output_dir/name`, divided by the `folders` columns, and read it back.
 
     Without `output_dir` the table goes to a scratch folder. An existing table is never overwritten.
     """
-    return _written(rows, f"{output_dir}/{name}" if output_dir else scratch_folder(rows.sparkSession, name))
+    return _written(rows, f"{output_dir}/{name}" if output_dir else scratch_folder(rows.sparkSession, name), folders)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -59,6 +59,10 @@ class VersionedTable:
         """The rows of the write with this label."""
         return self._scan(self._labelled(label))
 
+    def folder_of(self, label: str) -> str:
+        """Where the write with this label put its files."""
+        return self._folder(self._labelled(label)[0])
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table."""
         self._write(rows, _SNAPSHOT, label)

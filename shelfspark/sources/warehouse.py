@@ -29,18 +29,19 @@ class Warehouse:
 
     @classmethod
     def imported(cls, spark: SparkSession, data_dir: str, *names: str, root: str | None = None) -> "Warehouse":
-        """A warehouse at `root` that starts as a copy of tables in `data_dir`.
-
-        Tables that the warehouse already has are left as they are.
-        """
+        """A warehouse at `root` that starts from tables in `data_dir`."""
         warehouse = cls(spark, root)
+        warehouse.import_tables(data_dir, *names)
+        return warehouse
+
+    def import_tables(self, data_dir: str, *names: str) -> None:
+        """Copy in those of the named tables in `data_dir` that the warehouse does not have yet."""
 
         def copy(name: str) -> None:
-            if not warehouse.table(name).exists():
-                warehouse.table(name).replace(read_table(spark, data_dir, name), IMPORT_LABEL)
+            if not self.table(name).exists():
+                self.table(name).replace(read_table(self.spark, data_dir, name), IMPORT_LABEL)
 
-        run_together(spark, *[partial(copy, name) for name in names])
-        return warehouse
+        run_together(self.spark, *[partial(copy, name) for name in names])
 
     def table(self, name: str) -> VersionedTable:
         """The table `name`, with its declared schema."""

@@ -6,18 +6,18 @@ batch's label, so that a batch replayed after a failure changes nothing.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.operators.sizing import input_splits
-from shelfspark.scratch import scratch_folder, temporary_checkpoints
-from shelfspark.sources.inputs import read_path, read_table
+from shelfspark.scratch import temporary_checkpoints
+from shelfspark.sources.inputs import read_table
 from shelfspark.sources.schemas import SCHEMAS
-from shelfspark.sources.warehouse import Warehouse
-
-BatchHandler = Callable[[DataFrame, Warehouse, str], None]
+from shelfspark.sources.warehouse import IMPORT_LABEL, Warehouse
 
 REPLAY_BATCHES = 3
 
@@ -27,34 +27,58 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about `batches` batches in no particular order, to rebuild a stream's output."""
-    rows, folder = read_table(spark, data_dir, name), scratch_folder(spark, f"{name}-replay")
-    rows.repartition(batches * max(math.ceil(input_splits(rows) / batches), 1)).write.parquet(folder)
-    files = len(read_path(spark, folder, name).inputFiles())
-    return read_stream(spark, folder, name, max(math.ceil(files / batches), 1))
-
+def replay_table(data_dir: str, name: str, warehouse: Warehouse, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A stored table as a stream of about `batches` batches, in no particular order.
 
-def start(stream: DataFrame, handle: BatchHandler, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Call `handle(batch, warehouse, label)` for each batch, going on from the progress saved in the warehouse.
-
-    With `every`, such as '5 minutes', the query runs until it is stopped; without, until it has caught up.
+    The table is dealt into files once, inside the warehouse, so that a stopped replay can go on with the same ones.
     """
+    rows, copy = read_table(warehouse.spark, data_dir, name), warehouse.side_table(f"replays/{name}", SCHEMAS[name])
+    copy.replace(rows.repartition(batches * max(math.ceil(input_splits(rows) / batches), 1)), IMPORT_LABEL)
+    files = len(copy.read().inputFiles())
+    return read_stream(warehouse.spark, copy.folder_of(IMPORT_LABEL), name, max(math.ceil(files / batches), 1))
 
-    def handle_labelled(batch: DataFrame, batch_id: int) -> None:
-        # The query's id is part of its saved progress, so labels cannot collide with those of another stream.
-        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with temporary_checkpoints(warehouse.spark):
-            handle(batch, warehouse, f"{query_id}-{batch_id}")
 
-    return (
-        stream.writeStream.foreachBatch(handle_labelled)
-        .option("checkpointLocation", f"{warehouse.root}/progress/{handle.__name__}")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .start()
-    )
+class StreamJob(NamedTuple):
+    """A job that calls `handle(batch, warehouse, label)` for each batch of its `streamed` tables.
 
+    Several streamed tables come as one, with nulls in each other's columns, so that one label covers them all.
+    The warehouse must already hold the `stored` tables.
+    """
 
-def catch_up(stream: DataFrame, handle: BatchHandler, warehouse: Warehouse) -> None:
-    """Handle everything that has arrived since the saved progress, and return."""
-    start(stream, handle, warehouse).awaitTermination()
+    name: str
+    handle: Callable[[DataFrame, Warehouse, str], None]
+    streamed: Sequence[str]
+    stored: Sequence[str] = ()
+
+    def start(self, streams: Sequence[DataFrame], warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+        """Go on from the progress saved in the warehouse.
+
+        With `every`, such as '5 minutes', the query runs until it is stopped; without, until it has caught up.
+        """
+
+        def handle_labelled(batch: DataFrame, batch_id: int) -> None:
+            # The query's id is part of its saved progress, so labels cannot collide with those of another stream.
+            query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with temporary_checkpoints(warehouse.spark):
+                self.handle(batch, warehouse, f"{query_id}-{batch_id}")
+
+        return (
+            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+            .writeStream.foreachBatch(handle_labelled)
+            .option("checkpointLocation", f"{warehouse.root}/progress/{self.name}")
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
+        )
+
+    def follow(self, landing_dir: str, warehouse: Warehouse, every: str | None = None) -> None:
+        """Handle the files that arrive in `landing_dir`, which has a folder for each streamed table."""
+        if missing := [name for name in self.stored if not warehouse.table(name).exists()]:
+            raise ValueError(f"{self.name} needs the tables {missing} in {warehouse.root}")
+        streams = [read_stream(warehouse.spark, f"{landing_dir}/{name}", name) for name in self.streamed]
+        self.start(streams, warehouse, every).awaitTermination()
+
+    def replay(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Warehouse:
+        """Build the job's tables from those in `data_dir`, streaming them as if they were arriving now."""
+        warehouse = Warehouse.imported(spark, data_dir, *self.stored, root=output_dir)
+        self.start([replay_table(data_dir, name, warehouse) for name in self.streamed], warehouse).awaitTermination()
+        return warehouse

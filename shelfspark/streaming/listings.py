@@ -16,7 +16,7 @@ from shelfspark.scratch import checkpoint
 from shelfspark.sources.partitioned import PartitionedTable
 from shelfspark.sources.versioned import VersionedTable
 from shelfspark.sources.warehouse import Warehouse
-from shelfspark.streaming.feeds import catch_up, replay
+from shelfspark.streaming.feeds import StreamJob
 from shelfspark.streaming.memory import add_to_totals, first_arrivals
 
 
@@ -34,7 +34,7 @@ def archive_responses(responses: DataFrame, warehouse: Warehouse, label: str) ->
     """Archive a batch's good responses and set aside the others, except for those that came before."""
     archived = warehouse.side_table("archived_responses", "resp_id bigint, crawl_date date")
     arrivals = first_arrivals(responses.select("resp_id", "crawl_date"), archived, "resp_id", "crawl_date", label)
-    new = responses.distinct().join(arrivals, "resp_id", "left_semi")
+    new = responses.dropDuplicates(["resp_id"]).join(arrivals, "resp_id", "left_semi")
     results = with_results(checkpoint(with_category(new, warehouse.table("work_list").read())))
     entries = archive_rows(results.where("is_good")).withColumn("batch", F.lit(label))
     run_together(
@@ -72,11 +72,14 @@ def count_responses(responses: DataFrame, warehouse: Warehouse, label: str) -> N
     add_to_totals(totals, counts, label, is_alert=F.col("good") * 2 < F.col("responses"))
 
 
+LISTING_ARCHIVE = StreamJob("listing_archive", archive_responses, ["listing_responses"], stored=["work_list"])
+FETCH_HEALTH = StreamJob("fetch_health", count_responses, ["listing_responses"])
+
+
 @query
 def stream_listing_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the listing responses into weekly folders, each response exactly once, and return their entries."""
-    warehouse = Warehouse.imported(spark, data_dir, "work_list", root=output_dir)
-    catch_up(replay(spark, data_dir, "listing_responses"), archive_responses, warehouse)
+    warehouse = LISTING_ARCHIVE.replay(spark, data_dir, output_dir)
     columns = ["resp_id", "position", "product_set", "category", *WEEK_FOLDERS, "item_id", "title", "low_price"]
     return arrival_archive(warehouse).read().select(*columns)
 
@@ -84,6 +87,4 @@ def stream_listing_archive(spark: SparkSession, data_dir: str, output_dir: str |
 @query
 def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the listing responses into hourly counts of good, failed and blocked ones per product set."""
-    warehouse = Warehouse(spark, output_dir)
-    catch_up(replay(spark, data_dir, "listing_responses"), count_responses, warehouse)
-    return hourly_health(warehouse).read()
+    return hourly_health(FETCH_HEALTH.replay(spark, data_dir, output_dir)).read()

@@ -12,7 +12,7 @@ from shelfspark.plans.product_load import latest_records, log_updates, product_u
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint
 from shelfspark.sources.warehouse import IMPORT_LABEL, Warehouse
-from shelfspark.streaming.feeds import catch_up, replay
+from shelfspark.streaming.feeds import StreamJob
 from shelfspark.streaming.memory import save
 
 
@@ -33,11 +33,12 @@ def upsert_products(pages: DataFrame, warehouse: Warehouse, label: str) -> None:
     )
 
 
+PRODUCT_UPSERT = StreamJob("product_upsert", upsert_products, ["shop_pages"], stored=["products"])
+
+
 @query
 def stream_product_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the captured pages into a copy of the product table, and return it with each row's earlier id."""
-    warehouse = Warehouse.imported(spark, data_dir, "products", root=output_dir)
-    catch_up(replay(spark, data_dir, "shop_pages"), upsert_products, warehouse)
-    products = warehouse.table("products")
+    products = PRODUCT_UPSERT.replay(spark, data_dir, output_dir).table("products")
     stored = products.written(IMPORT_LABEL).select("prd_id", F.col("prd_id").alias("stored_id"))
     return products.read().join(stored, "prd_id", "left").select("prd_id", "stored_id", *RECORD_COLUMNS)

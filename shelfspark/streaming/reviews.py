@@ -13,7 +13,7 @@ from shelfspark.plans.review_load import add_reviews
 from shelfspark.queries import query
 from shelfspark.sources.versioned import VersionedTable
 from shelfspark.sources.warehouse import IMPORT_LABEL, Warehouse
-from shelfspark.streaming.feeds import catch_up, replay
+from shelfspark.streaming.feeds import StreamJob
 from shelfspark.streaming.memory import add_to_totals, first_arrivals
 
 
@@ -42,12 +42,14 @@ def count_sentiment(reviews: DataFrame, warehouse: Warehouse, label: str) -> Non
     add_to_totals(totals, arrivals.groupBy(*totals.key).agg(*tag_counts(), F.sum("score").alias("score_sum")), label)
 
 
+REVIEW_INSERT = StreamJob("review_insert", add_reviews, ["shop_pages"], stored=["products", "reviews"])
+WEEKLY_SENTIMENT = StreamJob("weekly_sentiment", count_sentiment, ["reviews"], stored=["products", "lexicon"])
+
+
 @query
 def stream_review_insert_ignore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the captured pages into a copy of the review table, and return the reviews that were appended."""
-    warehouse = Warehouse.imported(spark, data_dir, "products", "reviews", root=output_dir)
-    catch_up(replay(spark, data_dir, "shop_pages"), add_reviews, warehouse)
-    reviews = warehouse.table("reviews")
+    reviews = REVIEW_INSERT.replay(spark, data_dir, output_dir).table("reviews")
     appended = reviews.read().join(reviews.written(IMPORT_LABEL), "review_id", "left_anti")
     identity = ["prd_id", "user_id", "review_date", "review_title", "review_text"]
     return appended.select(*identity, "crawling_date", "review_option", "review_rate", "has_image")
@@ -56,6 +58,4 @@ def stream_review_insert_ignore(spark: SparkSession, data_dir: str, output_dir:
 @query
 def stream_weekly_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the reviews into weekly sentiment counts per brand, each review once however late it comes."""
-    warehouse = Warehouse.imported(spark, data_dir, "products", "lexicon", root=output_dir)
-    catch_up(replay(spark, data_dir, "reviews"), count_sentiment, warehouse)
-    return weekly_sentiment(warehouse).read()
+    return weekly_sentiment(WEEKLY_SENTIMENT.replay(spark, data_dir, output_dir)).read()

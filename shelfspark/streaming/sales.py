@@ -13,7 +13,7 @@ from shelfspark.functions.shop import SERIES
 from shelfspark.queries import query
 from shelfspark.sources.versioned import VersionedTable
 from shelfspark.sources.warehouse import Warehouse
-from shelfspark.streaming.feeds import catch_up, replay
+from shelfspark.streaming.feeds import StreamJob
 from shelfspark.streaming.memory import save
 
 # A store page belongs to an offers page if it was fetched at most this long after it.
@@ -38,12 +38,6 @@ def match_readings(links: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def both_page_kinds(shop_pages: DataFrame, store_pages: DataFrame) -> DataFrame:
-    """Offers pages and store pages as one stream, so that one batch, with one label, covers both."""
-    offers = shop_pages.where(F.col("kind") == "offers").drop("charts")
-    return offers.unionByName(store_pages, allowMissingColumns=True)
-
-
 def captured_sales(warehouse: Warehouse) -> VersionedTable:
     """One row per offers page and store page that belong together."""
     schema = f"page_id bigint, fetch_id bigint, product_url string, option_name string, {_READING_SCHEMA}"
@@ -57,7 +51,7 @@ def _around(rows: DataFrame, day: str, batch: DataFrame, batch_day: str) -> Data
 
 
 def capture_sales(pages: DataFrame, warehouse: Warehouse, label: str) -> None:
-    """Remember a batch of `both_page_kinds`, and append the matches that it completes, whichever side came first."""
+    """Remember a batch of offers and store pages, and append the matches that it completes on either side."""
     links = warehouse.side_table("store_links", f"{_LINK_SCHEMA}, link_date date")
     readings = warehouse.side_table("store_readings", f"fetch_id bigint, {_READING_SCHEMA}, crawling_date date")
     found_links = store_links(pages).drop("cell_no").withColumn("link_date", F.col("fetched_at").cast("date"))
@@ -108,18 +102,17 @@ def track_counters(readings: DataFrame, warehouse: Warehouse, label: str) -> Non
     save(table, latest, label)
 
 
+SALES_CAPTURE = StreamJob("sales_capture", capture_sales, ["shop_pages", "store_pages"])
+COUNTER_CHANGES = StreamJob("counter_changes", track_counters, ["sales_counters"])
+
+
 @query
 def stream_sales_capture(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream offers pages and store pages, and return the sales readings of the pairs that belong together."""
-    warehouse = Warehouse(spark, output_dir)
-    pages = both_page_kinds(replay(spark, data_dir, "shop_pages"), replay(spark, data_dir, "store_pages"))
-    catch_up(pages, capture_sales, warehouse)
-    return captured_sales(warehouse).read()
+    return captured_sales(SALES_CAPTURE.replay(spark, data_dir, output_dir)).read()
 
 
 @query
 def stream_counter_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the sales readings, in any order, into each series' newest counter and its latest change."""
-    warehouse = Warehouse(spark, output_dir)
-    catch_up(replay(spark, data_dir, "sales_counters"), track_counters, warehouse)
-    return current_counters(warehouse).read().drop("previous_counter")
+    return current_counters(COUNTER_CHANGES.replay(spark, data_dir, output_dir)).read().drop("previous_counter")

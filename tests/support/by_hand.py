@@ -363,6 +363,15 @@ def price_history_load(tables):
     return _unstored(tables, "price_history", "price_date", sightings)
 
 
+def chart_price_conflicts(tables):
+    stored = grouped(tables["price_history"], "prd_id", "price_date")
+    for point in price_history_load({**pick(tables, "shop_pages", "products"), "price_history": []}):
+        rows = stored[point["stored_id"], point["price_date"]]
+        price = min((row["lowest_price"] for row in rows if (row["lowest_price"] or 0) > 0), default=None)
+        if rows and price != point["lowest_price"]:
+            yield {**pick(rows[0], "prd_id", "price_date"), "stored_price": price, "chart_price": point["lowest_price"]}
+
+
 def identity(row):
     return tuple(row[name] or (NO_DATE if name == "review_date" else "") for name in IDENTITY)
 

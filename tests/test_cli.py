@@ -2,6 +2,7 @@ import pytest
 
 from shelfspark.cli import main
 from shelfspark.queries import all_queries
+from shelfspark.sources.inputs import read_table
 from tests.support.tables import tuples
 
 
@@ -28,7 +29,18 @@ def test_a_run_id_of_digits_stays_text(small_shop, tmp_path, capsys):
     assert list(tmp_path.glob("analysed_reviews/*-20250106"))
 
 
-def test_an_unknown_parameter_is_refused(small_shop, capsys):
-    with pytest.raises(SystemExit):
-        main(["run", "weekly_prices", small_shop, "weeks=2"])
-    assert "weekly_prices has no parameter weeks" in capsys.readouterr().err
+@pytest.mark.parametrize(("assignment", "message"), [("weeks=2", "no parameter weeks"), ("size=two", "must be JSON")])
+def test_a_wrong_parameter_is_refused(small_shop, assignment, message):
+    with pytest.raises(SystemExit, match=message):
+        main(["run", "sample_products", small_shop, assignment])
+
+
+def test_a_stream_runs_once_its_stored_tables_are_imported(spark, small_shop, tmp_path):
+    read_table(spark, small_shop, "shop_pages").write.parquet(f"{tmp_path}/landing/shop_pages")
+    stream = ["stream", "product_upsert", f"{tmp_path}/landing", f"{tmp_path}/warehouse"]
+    with pytest.raises(ValueError, match="needs the tables"):
+        main(stream)
+    main(["import", small_shop, f"{tmp_path}/warehouse", "products"])
+    main(stream)
+    names = tuples(read_table(spark, f"{tmp_path}/warehouse", "products"), "name")
+    assert names == [("cup",), ("pot",), ("tea",), ("tea",)]

@@ -3,9 +3,10 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfspark.crawl.markup_watch import daily_match_shares
 from shelfspark.extract.review_pages import review_items
 from shelfspark.functions.markup import Selector, Tag, script_content, select_elements
-from tests.support.samples import page, review_item, reviews_html
+from tests.support.samples import page, product_html, review_item, reviews_html
 from tests.support.soup import parse
 from tests.support.tables import frame, tuples
 
@@ -54,3 +55,11 @@ def test_a_review_left_open_takes_nothing_from_the_next():
     html = reviews_html("name", left_open, review_item("second", more='<span class="info">L</span><div class="photo">'))
     items = review_items(frame("shop_pages", [page(1, "review", html)]))
     assert tuples(items, "review_text", "review_option", "has_image") == [("first", "", False), ("second", "L", True)]
+
+
+def test_a_renamed_class_shows_as_a_fall_of_one_selector():
+    before, after = (product_html("tea", more=f'<div class="{name}">4</div>') for name in ("grade", "score"))
+    captures = [(before, 0), (before, 0), (after, 1), (after, 1), (None, 1), ('<div class="halt-note">', 1)]
+    pages = [page(no, "product", html, minute=day * 24 * 60) for no, (html, day) in enumerate(captures)]
+    suspects = daily_match_shares(frame("shop_pages", pages), min_pages=2).where("is_suspect")
+    assert tuples(suspects, "field", "pages", "matched", "share_before") == [("grade", 2, 0, 1.0)]

@@ -7,14 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfspark.plans.listing_load import bad_responses
-from shelfspark.plans.review_load import add_reviews
 from shelfspark.sources.warehouse import Warehouse
 from shelfspark.streaming import memory
-from shelfspark.streaming.feeds import catch_up, read_stream, replay
-from shelfspark.streaming.listings import archive_responses, arrival_archive, count_responses, hourly_health
-from shelfspark.streaming.products import upsert_products
-from shelfspark.streaming.reviews import count_sentiment, weekly_sentiment
-from shelfspark.streaming.sales import both_page_kinds, capture_sales, captured_sales, current_counters, track_counters
+from shelfspark.streaming.feeds import StreamJob
+from shelfspark.streaming.listings import FETCH_HEALTH, LISTING_ARCHIVE, arrival_archive, hourly_health
+from shelfspark.streaming.products import PRODUCT_UPSERT
+from shelfspark.streaming.reviews import REVIEW_INSERT, WEEKLY_SENTIMENT, weekly_sentiment
+from shelfspark.streaming.sales import COUNTER_CHANGES, SALES_CAPTURE, captured_sales, current_counters
 from tests.support.samples import (
     NOON,
     listing,
@@ -43,32 +42,33 @@ def warehouse(spark, small_shop):
 
 
 @pytest.fixture
-def arrive(spark, tmp_path):
-    """A function that adds a file of rows to a table's folder and returns the folder as a stream."""
+def arrive(tmp_path):
+    """A function that adds a file of rows to a table's folder and returns the folder of all tables."""
     numbers = count()
 
     def add_file(name, *rows):
         (tmp_path / name).mkdir(exist_ok=True)
         if rows:
             pq.write_table(arrow_table(name, rows), tmp_path / name / f"{next(numbers)}.parquet")
-        return read_stream(spark, str(tmp_path / name), name)
+        return str(tmp_path)
 
     return add_file
 
 
-def stop_and_restart(stream, handle, warehouse, table):
+def stop_and_restart(landing_dir, job, warehouse, table):
     with stopping_at(table.path):
-        catch_up(stream, handle, warehouse)
-    catch_up(stream, handle, warehouse)
+        job.follow(landing_dir, warehouse)
+    job.follow(landing_dir, warehouse)
 
 
-def test_a_replay_brings_every_row_once_in_several_labelled_batches(spark, small_shop):
+def test_a_replay_brings_every_row_once_in_several_labelled_batches(spark, small_shop, tmp_path):
     batches = {}
 
     def remember(batch, _, label):
         batches[label] = tuples(batch, "page_id")
 
-    catch_up(replay(spark, small_shop, "shop_pages"), remember, Warehouse(spark))
+    for _ in range(2):
+        StreamJob("remember", remember, ["shop_pages"]).replay(spark, small_shop, str(tmp_path))
     assert len(batches) == 3
     assert not any("None" in label for label in batches)
     assert sorted(sum(batches.values(), [])) == [(page_id,) for page_id in range(1, 9)]
@@ -81,12 +81,12 @@ def test_the_newest_page_wins_whenever_it_comes_and_new_ids_stay(warehouse, arri
     def stored():
         return tuples(warehouse.table("products").read().where("name = 'pot'"), "prd_id", "price")
 
-    stream = arrive("shop_pages", pot(1, "10", 5), page(2, "product", None))
-    stop_and_restart(stream, upsert_products, warehouse, warehouse.table("products"))
+    first = arrive("shop_pages", pot(1, "10", 5), page(2, "product", None))
+    stop_and_restart(first, PRODUCT_UPSERT, warehouse, warehouse.table("products"))
     ((prd_id, _),) = stored()
-    catch_up(arrive("shop_pages", pot(3, "20", 4)), upsert_products, warehouse)
+    PRODUCT_UPSERT.follow(arrive("shop_pages", pot(3, "20", 4)), warehouse)
     assert stored() == [(prd_id, 10)]
-    catch_up(arrive("shop_pages", pot(4, "30", 5)), upsert_products, warehouse)
+    PRODUCT_UPSERT.follow(arrive("shop_pages", pot(4, "30", 5)), warehouse)
     assert stored() == [(prd_id, 30)]
     assert tuples(warehouse.rejects("products").read(), "page_id", "reason") == [(2, "empty")]
 
@@ -95,18 +95,18 @@ def test_a_review_is_appended_once_however_late_its_repeat(warehouse, arrive):
     def reviews(page_id, minute, name, *texts):
         return page(page_id, "review", reviews_html(name, *[review_item(text) for text in texts]), minute)
 
-    catch_up(arrive("shop_pages", reviews(1, 0, "tea", "stored", "new")), add_reviews, warehouse)
+    REVIEW_INSERT.follow(arrive("shop_pages", reviews(1, 0, "tea", "stored", "new")), warehouse)
     late = arrive("shop_pages", reviews(2, -500_000, "tea", "new", "late"), reviews(3, 0, "lid", "new"))
-    stop_and_restart(late, add_reviews, warehouse, warehouse.rejects("reviews"))
+    stop_and_restart(late, REVIEW_INSERT, warehouse, warehouse.rejects("reviews"))
     assert tuples(warehouse.table("reviews").read(), "review_text") == [("late",), ("new",), ("stored",)]
     assert tuples(warehouse.rejects("reviews").read(), "page_id", "reason") == [(3, "unknown_product")]
 
 
 def test_a_response_is_archived_once(warehouse, arrive):
     first, bad = response(1, listing("a", "b")), response(2, "")
-    catch_up(arrive("listing_responses", first, first, bad), archive_responses, warehouse)
+    LISTING_ARCHIVE.follow(arrive("listing_responses", first, first, bad), warehouse)
     later = arrive("listing_responses", first, bad, response(3, listing("c")), response(4, listing("d"), ctg_id=404))
-    stop_and_restart(later, archive_responses, warehouse, bad_responses(warehouse))
+    stop_and_restart(later, LISTING_ARCHIVE, warehouse, bad_responses(warehouse))
     archived = tuples(arrival_archive(warehouse).read(), "item_id", "category")
     assert archived == [("a", "pets"), ("b", "pets"), ("c", "pets"), ("d", "unknown")]
     assert tuples(bad_responses(warehouse).read(), "resp_id", "verdict") == [(2, "empty")]
@@ -114,31 +114,32 @@ def test_a_response_is_archived_once(warehouse, arrive):
 
 def test_an_hours_alert_follows_its_late_responses(warehouse, arrive):
     blocked = response(1, '<div class="halt-title">')
-    catch_up(arrive("listing_responses", blocked), count_responses, warehouse)
+    FETCH_HEALTH.follow(arrive("listing_responses", blocked), warehouse)
     assert tuples(hourly_health(warehouse).read()) == [(NOON, "model", 1, 0, 0, 1, True)]
     late = arrive("listing_responses", blocked, response(2, listing()))
-    stop_and_restart(late, count_responses, warehouse, hourly_health(warehouse))
+    stop_and_restart(late, FETCH_HEALTH, warehouse, hourly_health(warehouse))
     assert tuples(hourly_health(warehouse).read()) == [(NOON, "model", 2, 1, 0, 1, False)]
 
 
 def test_a_review_counts_once_in_the_week_it_was_written(warehouse, arrive):
-    catch_up(arrive("reviews", review(1, "good", user_id="a")), count_sentiment, warehouse)
+    WEEKLY_SENTIMENT.follow(arrive("reviews", review(1, "good", user_id="a")), warehouse)
     months_later = {"crawling_date": date(2025, 6, 1), "user_id": "a"}
     late = arrive("reviews", review(2, "good", **months_later), review(3, "bad", **months_later))
-    stop_and_restart(late, count_sentiment, warehouse, weekly_sentiment(warehouse))
+    stop_and_restart(late, WEEKLY_SENTIMENT, warehouse, weekly_sentiment(warehouse))
     assert tuples(weekly_sentiment(warehouse).read()) == [("acme", date(2024, 12, 2), 1, 1, 0, 1)]
 
 
 def test_pages_match_whichever_side_comes_first(warehouse, arrive):
     def pages(offers, stores):
-        return both_page_kinds(arrive("shop_pages", *offers), arrive("store_pages", *stores))
+        arrive("shop_pages", *offers)
+        return arrive("store_pages", *stores)
 
     before_midnight = 719
     offers = [page(no, "offers", offers_html(f"store/{no}"), before_midnight) for no in range(3)]
     stores = [store_page(no, f"store/{no}", store_html(no, 9), before_midnight + 10) for no in range(3)]
-    catch_up(pages(offers[:1], stores[1:2]), capture_sales, warehouse)
+    SALES_CAPTURE.follow(pages(offers[:1], stores[1:2]), warehouse)
     assert tuples(captured_sales(warehouse).read()) == []
-    stop_and_restart(pages(offers[1:], stores[::2]), capture_sales, warehouse, captured_sales(warehouse))
+    stop_and_restart(pages(offers[1:], stores[::2]), SALES_CAPTURE, warehouse, captured_sales(warehouse))
     assert tuples(captured_sales(warehouse).read(), "page_id", "fetch_id") == [(0, 0), (1, 1), (2, 2)]
 
 
@@ -149,7 +150,7 @@ def test_a_late_reading_can_change_the_previous_counter(warehouse, arrive):
     def current():
         return tuples(current_counters(warehouse).read(), "counter", "previous_date", "units", "is_reset")
 
-    catch_up(readings((1, 10), (9, 50), (20, None)), track_counters, warehouse)
+    COUNTER_CHANGES.follow(readings((1, 10), (9, 50), (20, None)), warehouse)
     assert current() == [(50, date(2025, 1, 1), 40, False)]
-    stop_and_restart(readings((5, 70), (9, 60), (3, 0)), track_counters, warehouse, current_counters(warehouse))
+    stop_and_restart(readings((5, 70), (9, 60), (3, 0)), COUNTER_CHANGES, warehouse, current_counters(warehouse))
     assert current() == [(60, date(2025, 1, 5), None, True)]
