@@ -6,11 +6,24 @@ from pyspark.sql import functions as F
 from shelfspark.functions.shop import rating
 from shelfspark.functions.text import or_unknown, sentences, words
 from shelfspark.operators.joins import lookup
-from shelfspark.operators.sizing import spread
+from shelfspark.operators.sizing import estimated_bytes, spread
 from shelfspark.queries import query
 from shelfspark.scratch import write_table
 from shelfspark.sources.inputs import read_tables
 
+_HAND_KEPT_BYTES = 1 << 20
+
+
+def with_lexicon(occurrences: DataFrame, lexicon: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows with a `word` to the lexicon.
+
+    A hand-kept word list does not grow with the data, so one of that size is broadcast even on a session that
+    broadcasts nothing by itself. A larger one is joined like any other table.
+    """
+    if estimated_bytes(lexicon) <= _HAND_KEPT_BYTES:
+        return occurrences.join(F.broadcast(lexicon), "word", how)
+    return lookup(occurrences, lexicon, ["word"], how)
+
 
 def score_texts(texts: DataFrame, lexicon: DataFrame, text: str = "review_text") -> DataFrame:
     """Replace the `text` column by its `score`, its numbers of praising and blaming words, and a `tag`.
@@ -22,7 +35,7 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, text: str = "review_text")
     occurrences = spread(texts).select(*others, F.explode_outer(words(text)).alias("word"))
     weight, score = F.coalesce("weight", F.lit(0)), F.col("score")
     return (
-        lookup(occurrences, lexicon.select("word", "weight"), ["word"], "left")
+        with_lexicon(occurrences, lexicon, "left")
         .groupBy(*others)
         .agg(
             F.sum(weight).alias("score"),
@@ -50,7 +63,7 @@ def aspect_scores(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
         spread(reviews.select("prd_id", "review_id", "review_text"))
         .select("*", F.posexplode(sentences("review_text")).alias("sentence_no", "sentence"))
         .select(*sentence, F.explode(words("sentence")).alias("word"))
-        .transform(lookup, lexicon, ["word"])
+        .transform(with_lexicon, lexicon)
         .groupBy(*sentence)
         .agg(F.sum(F.coalesce("weight", F.lit(0))).alias("score"), F.collect_set("aspect").alias("aspects"))
         .withColumn("aspect", F.explode("aspects"))

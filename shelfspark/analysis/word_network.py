@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.analysis.sentiment import with_lexicon
 from shelfspark.functions.text import sentences, words
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.pairs import count_pairs, prepare_groups
@@ -96,7 +97,7 @@ def toned_sentence_edges(reviews: DataFrame, lexicon: DataFrame, min_count: int
     scores = (
         texts.select("group_id", F.posexplode("parts").alias("index", "sentence"))
         .withColumn("word", F.explode("sentence"))
-        .transform(lookup, lexicon.where(F.col("weight") != 0), ["word"])
+        .transform(with_lexicon, lexicon.where(F.col("weight") != 0))
         .groupBy("group_id", "index")
         .agg(F.sum("weight").alias("score"))
         .groupBy("group_id")

@@ -1,4 +1,4 @@
-"""The command line: run a query or load, fill a warehouse, follow a stream, or sync a database."""
+"""The command line: run a query or load, keep a warehouse, follow a stream, or sync a database."""
 
 import argparse
 import inspect
@@ -65,6 +65,11 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     Warehouse(spark, options.warehouse).import_tables(options.data_dir, *options.tables)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    for name in SCHEMAS:
+        Warehouse(spark, options.warehouse).table(name).compact(options.max_additions)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     STREAM_JOBS[options.job].follow(options.landing_dir, Warehouse(spark, options.warehouse), options.every)
 
@@ -93,6 +98,11 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("warehouse")
     copy.add_argument("tables", nargs="+", choices=SCHEMAS, metavar="TABLE")
 
+    compact = commands.add_parser("compact", help="fold the additions to a warehouse's tables into new snapshots")
+    compact.set_defaults(action=_compact)
+    compact.add_argument("warehouse")
+    compact.add_argument("--max-additions", type=int, default=100, help="leave tables with no more than this many")
+
     stream = commands.add_parser("stream", help="keep a warehouse's tables current from arriving files")
     stream.set_defaults(action=_stream)
     stream.add_argument("job", choices=STREAM_JOBS)

@@ -54,3 +54,8 @@ class Graph(NamedTuple):
 
 def _pieces(degree: str, arcs_per_piece: int) -> Column:
     return F.ceil(F.col(degree) / arcs_per_piece).cast("int")
+
+
+def repeatable_sum(column: str) -> Column:
+    """A sum of doubles that does not depend on the order of the rows, for values that decide what happens next."""
+    return F.sum(F.col(column).cast("decimal(38,14)")).cast("double")

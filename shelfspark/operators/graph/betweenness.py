@@ -14,11 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfspark.operators.graph.base import STEPS_PER_CHECKPOINT, Graph
+from shelfspark.operators.graph.base import STEPS_PER_CHECKPOINT, Graph, repeatable_sum
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.sizing import shuffle_tasks
 from shelfspark.scratch import checkpoint, checkpoint_measuring
@@ -172,11 +172,6 @@ def _search(placed: DataFrame, tiles: DataFrame, draws: range, blocks: int, bloc
     return checkpoint(rows.select("block", scores).select("block", "place", "scores.*"))
 
 
-def _repeatable_sum(column: str) -> Column:
-    """A sum that does not depend on the order of the rows, as one of doubles would."""
-    return F.sum(F.col(column).cast("decimal(38,10)")).cast("double")
-
-
 def betweenness(
     graph: Graph,
     absolute_error: float = 0.01,
@@ -205,7 +200,7 @@ def betweenness(
     while True:
         scores.append(_search(placed, tiles, draws, blocks, block_size))
         pivots = draws.stop
-        mean, square = _repeatable_sum("sums") / pivots, _repeatable_sum("squares") / pivots
+        mean, square = repeatable_sum("sums") / pivots, repeatable_sum("squares") / pivots
         error = F.sqrt(F.abs(square - mean**2) * (1 / pivots - 1 / size))
         excess = scale * (_STANDARD_ERRORS * error - relative_error * mean) - absolute_error
         totals = reduce(DataFrame.union, scores).groupBy("block", "place")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.graph.base import Graph
+from shelfspark.operators.graph.base import Graph, repeatable_sum
 from shelfspark.operators.graph.components import connected_components
 from shelfspark.operators.joins import lookup
 from shelfspark.scratch import checkpoint, checkpoint_measuring
@@ -15,7 +15,8 @@ _MOVING_PERCENT = 60
 def _move(graph: Graph, members: DataFrame, total_strength: int, step: int) -> DataFrame:
     """Let part of the nodes, chosen by hash, join the neighbouring community that adds most to modularity.
 
-    `fit` is a node's part in the modularity before the move, up to a constant.
+    `fit` is a node's part in the modularity before the move, up to a constant, and `room` is what its best move
+    alone would add to that.
     """
     totals = members.groupBy("community").agg(F.sum("strength").alias("community_strength"))
     members = lookup(members.select("node", "degree", "strength", "community"), totals, ["community"])
@@ -28,13 +29,14 @@ def _move(graph: Graph, members: DataFrame, total_strength: int, step: int) -> D
     gain = (F.sum("weight") - strength / total_strength * others) / total_strength
     may_move = F.pmod(F.xxhash64("target", F.lit(step)), F.lit(100)) < _MOVING_PERCENT
     own, best = F.max_by("community", "is_own"), F.max_by("community", F.struct("gain", "is_own", "community"))
+    fit = F.max_by("gain", "is_own")
     return (
         offers.union(staying)
         .groupBy(*choice)
         .agg(gain.alias("gain"), is_own.alias("is_own"))
         .groupBy(*choice[:3])
-        .agg(F.when(may_move, best).otherwise(own), best != own, F.max_by("gain", "is_own"))
-        .toDF("node", "degree", "strength", "community", "was_misplaced", "fit")
+        .agg(F.when(may_move, best).otherwise(own), fit, 2 * (F.max("gain") - fit))
+        .toDF("node", "degree", "strength", "community", "fit", "room")
     )
 
 
@@ -43,17 +45,14 @@ def _improve(graph: Graph, total_strength: int, steps: range, min_gain: float) -
     members = graph.nodes.withColumn("community", F.col("node"))
     tried = []
     for step in steps:
-        moved, (fit, unsettled) = checkpoint_measuring(
-            _move(graph, members, total_strength, step),
-            F.sum(F.col("fit").cast("decimal(20,18)")),
-            F.bool_or("was_misplaced"),
-        )
+        moved = _move(graph, members, total_strength, step)
+        moved, (fit, room) = checkpoint_measuring(moved, repeatable_sum("fit"), repeatable_sum("room"))
         tried.append((fit, members))
-        if not unsettled or (len(tried) > 3 and abs(fit - tried[-4][0]) < min_gain):
+        if room < min_gain:
             break
         members = moved
     best_fit, best = max(tried, key=lambda attempt: attempt[0])
-    return graph.annotate(best, "community"), float(best_fit - tried[0][0])
+    return graph.annotate(best, "community"), best_fit - tried[0][0]
 
 
 def _edges_with_communities(edges: DataFrame, members: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType
 
-from shelfspark.operators.sizing import fits_broadcast
+from shelfspark.operators.sizing import fits_broadcast, shuffle_tasks
 
-ROWS_PER_TASK = 200_000
-MAX_HOT_KEYS = 10_000
+# Pieces are a fraction of a task's share, so that tasks stay even where the hash puts several pieces together.
+_PIECES_PER_TASK = 4
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,33 +22,37 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return salted_join(rows, dimension, keys, how)
 
 
-def salted_join(
-    rows: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """A shuffle join that divides each key with more than `rows_per_task` rows among several tasks.
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those of `rows` whose keys are in `wanted`, to spare a later join or aggregate the others.
 
-    Only the dimension rows of those keys are copied. The list of hot keys is broadcast, so it is limited to the
-    `MAX_HOT_KEYS` largest; any other key holds less than that fraction of the rows and is joined undivided.
-    Finding the keys takes an extra pass over the key columns, so rows that are costly to compute should be
-    checkpointed first. A row's salt is the partition it comes from, which also separates identical rows.
+    If `wanted` is too large to broadcast, filtering would take the very shuffle it is meant to save.
     """
-    keys = list(keys)
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .orderBy(F.desc("_pieces"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+    wanted = wanted.select(*keys)
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else rows
+
+
+def _scatter(rows: DataFrame) -> Column:
+    """A hash of a row's plain values and of the partition it is in, which separates even identical rows."""
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, NumericType | DateType | StringType)]
+    return F.hash(F.spark_partition_id(), *plain)
+
+
+def salted_join(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that cuts each key with a large share of the rows into pieces for different tasks.
+
+    There are at most a few such keys per task, which bounds the list that is broadcast and the dimension rows
+    that are copied. Finding them takes an extra pass over the key columns, so rows that are costly to compute
+    should be checkpointed first.
+    """
+    keys, all_pieces = list(keys), shuffle_tasks(rows.sparkSession) * _PIECES_PER_TASK
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    key_pieces = F.ceil(F.col("_rows") / counts.agg(F.sum("_rows")).scalar() * all_pieces).cast("int")
+    hot_keys = F.broadcast(counts.select(*keys, key_pieces.alias("_pieces")).where(F.col("_pieces") > 1))
+
     pieces = F.coalesce("_pieces", F.lit(1))
     # Rows with a null key match nothing, so they may go anywhere rather than all to one task.
     keyless = F.greatest(F.lit(False), *[F.col(key).isNull() for key in keys])
-    salt = F.when(keyless, F.spark_partition_id()).otherwise(F.spark_partition_id() % pieces)
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    salt = F.pmod(_scatter(rows), F.when(keyless, all_pieces).otherwise(pieces))
     salted = rows.join(hot_keys, keys, "left").withColumn("_salt", salt)
-    copies = dimension.join(hot_keys, keys, "left").withColumn("_salt", every_salt)
+    copies = dimension.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.drop("_pieces").join(copies.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")

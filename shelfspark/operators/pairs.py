@@ -4,12 +4,13 @@ For groups of small sets, each task multiplies its part of the set-by-item matri
 the sums. That costs the square of a set's size, so a group with a large set contributes only what can reach the
 minimum count:
 
-* pairs of *common* items, which are in enough such groups to reach it there alone, are counted in tiles of
-  bounded size, spread over the cluster;
+* pairs of *common* items, which are in enough such groups to reach it there alone, are summed in the same way,
+  but with each group cut into stripes by the pairs' first item and spread over the cluster;
 * a pair with a *rare* item needs a small set to reach it, so the pairs of the small sets are looked up in the few
   large sets that hold the rare item.
 """
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,18 +41,20 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 
 
 def _product(groups: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The sums of the groups' pairs. Each occurrence of an item is paired with the later ones in its set."""
+    """The sums of the groups' pairs. Each item in a row's stripe is paired with the later ones in its set."""
     sets = groups["sets"].flatten()
     items = sets.field("items").flatten().dictionary_encode()
     codes, sizes = items.indices.to_numpy().astype(np.int64), sets.field("items").value_lengths().to_numpy()
     set_of = np.repeat(np.arange(len(sets)), sizes)
+    group = groups["sets"].value_parent_indices().to_numpy()[set_of]
     partners = np.cumsum(sizes)[set_of] - np.arange(len(codes)) - 1
+    hashes = np.array([zlib.crc32(str(item).encode()) for item in items.dictionary.to_pylist()], np.int64)
+    partners *= hashes[codes] % groups["stripes"].to_numpy()[group] == groups["stripe"].to_numpy()[group]
 
     # In order of item and then group, the occurrences can be cut into runs that share hardly any pair.
     firsts = np.flatnonzero(partners)
     firsts = firsts[np.argsort(codes[firsts], kind="stable")]
-    item, partners, set_of = codes[firsts], partners[firsts], set_of[firsts]
-    group = groups["sets"].value_parent_indices().to_numpy()[set_of]
+    item, partners, set_of, group = codes[firsts], partners[firsts], set_of[firsts], group[firsts]
     copies = groups["copies"].to_numpy()[group]
     score = sets.field("score").to_numpy()[set_of] * copies
     pairs_before = np.cumsum(partners) - partners
@@ -82,52 +85,53 @@ def _sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _product(pa.concat_batches(held))
 
 
+def _partial_sums(groups: DataFrame) -> DataFrame:
+    item_type = groups.schema["sets"].dataType.elementType["items"].dataType.elementType.simpleString()
+    schema = f"a {item_type}, b {item_type}, together bigint, sets bigint, score bigint"
+    return groups.select("copies", "sets", "stripe", "stripes").mapInArrow(_sum_in_task, schema)
+
+
 def _summed(partial_sums: DataFrame) -> DataFrame:
     # The tasks have already combined their pairs, so the rows are shuffled first and summed only then.
     return partial_sums.repartition("a", "b").groupBy("a", "b").agg(*[F.sum(name).alias(name) for name in _SUMS])
 
 
-def _tiled_pairs(members: DataFrame, side: int) -> DataFrame:
-    def block(number: str) -> Column:
-        return F.slice("items", F.col(number) * side + 1, side)
+def _members(groups: DataFrame, min_count: int, small_set: int) -> DataFrame:
+    """One row per set and `item`, telling whether the item `is_common`, with the items of its set if that is small."""
+    holders = groups.select("copies", F.explode(F.array_distinct(F.flatten("sets.items"))).alias("item"))
+    kinds = checkpoint(holders.groupBy("item").agg((F.sum("copies") >= min_count).alias("is_common")))
+    sets = groups.select("group_id", "copies", F.posexplode("sets").alias("set_no", "set")).select("*", "set.*")
+    small_items = F.when(F.size("items") <= small_set, F.col("items")).alias("small_items")
+    members = lookup(sets.select(*_SET, small_items, F.explode("items").alias("item")), kinds, ["item"])
+    return checkpoint(members.withColumn("small_items", F.when(~F.col("is_common"), F.col("small_items"))))
+
 
-    last_block = F.floor((F.size("items") - 1) / side).cast("int")
-    tiles = (
-        members.groupBy(*_SET)
+def _common_pair_sums(members: DataFrame, items_per_stripe: int) -> DataFrame:
+    striped = (
+        members.where("is_common")
+        .groupBy(*_SET)
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .withColumn("row", F.explode(F.sequence(F.lit(0), last_block)))
-        .withColumn("column", F.explode(F.sequence("row", last_block)))
-        .select(*_SET, block("row").alias("firsts"), block("column").alias("seconds"))
-    )
-    # A tile is small to store but costly to count, so the number of tasks must not follow from the tiles' bytes.
-    return (
-        tiles.repartition(shuffle_tasks(members.sparkSession))
-        .withColumn("a", F.explode("firsts"))
-        .select(*_SET, "a", F.explode("seconds").alias("b"))
-        .where(F.col("a") < F.col("b"))
+        .groupBy("group_id", "copies")
+        .agg(
+            F.collect_list(F.struct("items", "score")).alias("sets"),
+            F.ceil(F.max(F.size("items")) / items_per_stripe).alias("stripes"),
+        )
+        .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
     )
+    # A stripe is small to store but costly to count, so the number of tasks must not follow from the bytes.
+    return _partial_sums(striped.repartition(shuffle_tasks(members.sparkSession), "group_id", "stripe"))
 
 
-def _confirmed_pairs(known: DataFrame, members: DataFrame) -> DataFrame:
+def _rare_pair_sums(members: DataFrame, known: DataFrame) -> DataFrame:
+    rare, probe = members.where(~F.col("is_common")), [*_SET, "item", "partner"]
     both_ways = known.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "partner"))
-    probes = lookup(both_ways, members.where(~F.col("is_common")).drop("is_common"), ["item"])
+    in_large_sets = lookup(both_ways, rare.where(F.col("small_items").isNull()), ["item"]).select(*probe)
+    in_small_sets = rare.withColumn("partner", F.explode("small_items")).select(*probe)
     return (
-        probes.join(members.withColumnRenamed("item", "partner"), [*_SET, "partner"])
+        in_large_sets.union(in_small_sets)
+        .join(members.withColumnRenamed("item", "partner"), [*_SET, "partner"])
         .where(F.col("is_common") | (F.col("item") < F.col("partner")))
-        .select(*_SET, F.least("item", "partner").alias("a"), F.greatest("item", "partner").alias("b"))
-    )
-
-
-def _large_group_sums(groups: DataFrame, known: DataFrame, min_count: int, side: int) -> DataFrame:
-    sets = groups.select("group_id", "copies", F.posexplode("sets").alias("set_no", "set"))
-    members = sets.select("*", "set.score").select(*_SET, F.explode("set.items").alias("item"))
-    holders = members.select("item", "group_id", "copies").distinct()
-    kinds = checkpoint(holders.groupBy("item").agg((F.sum("copies") >= min_count).alias("is_common")))
-    members = checkpoint(lookup(members, kinds, ["item"]))
-    return (
-        _tiled_pairs(members.where("is_common"), side)
-        .union(_confirmed_pairs(known, members))
-        .groupBy("a", "b", "group_id")
+        .groupBy(F.least("item", "partner"), F.greatest("item", "partner"), "group_id")
         .agg(F.max("copies"), F.sum("copies"), F.sum(F.col("score") * F.col("copies")))
         .drop("group_id")
     )
@@ -149,11 +153,10 @@ def count_pairs(groups: DataFrame, min_count: int, small_set: int = SMALL_SET) -
     `together` is the number of a pair's groups, and `mean_score` the mean score of its sets.
     """
     is_large = F.col("largest_set") > small_set
-    item_type = groups.schema["sets"].dataType.elementType["items"].dataType.elementType.simpleString()
-    schema = f"a {item_type}, b {item_type}, together bigint, sets bigint, score bigint"
-    sums = _summed(groups.where(~is_large).select("copies", "sets").mapInArrow(_sum_in_task, schema))
+    sums = _summed(_partial_sums(groups.where(~is_large).withColumns({"stripe": F.lit(0), "stripes": F.lit(1)})))
     if not groups.where(is_large).isEmpty():
-        sums = checkpoint(sums)
-        sums = _summed(sums.union(_large_group_sums(groups.where(is_large), sums, min_count, small_set)))
+        known, members = checkpoint(sums), _members(groups.where(is_large), min_count, small_set)
+        common_sums = _common_pair_sums(members, items_per_stripe=max(small_set, 1))
+        sums = _summed(known.union(common_sums).union(_rare_pair_sums(members, known)))
     mean_score = F.col("score") / F.col("sets")
     return sums.where(F.col("together") >= min_count).select("a", "b", "together", mean_score.alias("mean_score"))

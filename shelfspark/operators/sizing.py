@@ -20,9 +20,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def input_splits(rows: DataFrame) -> float:
-    """How many times the rows fill one task's input, `spark.sql.files.maxPartitionBytes`."""
-    return min(estimated_bytes(rows), 2**63) / _settings(rows).filesMaxPartitionBytes()
+def scan_tasks(rows: DataFrame) -> int:
+    """About how many tasks Spark uses to read files of the rows' size."""
+    size, settings = estimated_bytes(rows), _settings(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(size // settings.filesMaxPartitionBytes() + 1, min(size // settings.filesOpenCostInBytes() + 1, cores))
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -14,9 +14,9 @@ from shelfspark.concurrency import run_together
 from shelfspark.plans.review_upkeep import analyse_new_reviews
 from shelfspark.plans.weekly_facts import product_weeks
 from shelfspark.queries import query
-from shelfspark.sources.inputs import check_schemas, read_tables
+from shelfspark.sources.inputs import check_schemas, read_tables, run_id_for
 from shelfspark.sources.versioned import VersionedTable
-from shelfspark.sources.warehouse import FIRST_RUN, Warehouse
+from shelfspark.sources.warehouse import Warehouse
 
 _INPUTS = ("products", "price_history", "sales_counters", "reviews", "lexicon")
 
@@ -36,13 +36,14 @@ def _stages(data_dir: str, output: Warehouse, run_id: str) -> dict[str, Callable
 
 @query
 def weekly_analysis_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = FIRST_RUN
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Write the seven tables of the weekly analysis, and return the number of rows in each.
 
     The stages do not depend on each other and run side by side. A stage is finished once its table has a complete
-    version labelled `run_id`; a run started again computes only the others. Give each week its own id.
+    version labelled `run_id`; a run started again computes only the others.
     """
+    run_id = run_id or run_id_for(spark, data_dir, *_INPUTS)
     check_schemas(spark, data_dir, *_INPUTS)
     output = Warehouse(spark, output_dir)
 

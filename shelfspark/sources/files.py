@@ -28,6 +28,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(listing[index].getPath().getName() for index in range(len(listing)))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file or folder at `path` is replaced or added to."""
+    file_system, location = resolve(spark, path)
+    content, status = file_system.getContentSummary(location), file_system.getFileStatus(location)
+    return f"{status.getPath()} {content.getFileCount()} {content.getLength()} {status.getModificationTime()}"
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, location = resolve(spark, path)

@@ -1,8 +1,11 @@
 """Reading captures and stored tables with their declared schemas."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfspark.sources import files
 from shelfspark.sources.schemas import SCHEMAS, TABLE_KEYS
 from shelfspark.sources.versioned import VersionedTable
 
@@ -32,6 +35,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def run_id_for(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A run id that follows the tables' files: the same input resumes its run, and other input starts a new one."""
+    paths = [path for name in names for path in (f"{data_dir}/{name}", table_path(data_dir, name))]
+    fingerprints = [files.fingerprint(spark, path) for path in paths if files.exists(spark, path)]
+    return hashlib.sha256("\n".join(fingerprints).encode()).hexdigest()[:16]
+
+
 def check_schemas(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Raise `SchemaMismatch` unless the tables' files have all declared columns with the declared types.
 

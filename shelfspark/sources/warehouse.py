@@ -14,9 +14,6 @@ from shelfspark.sources.versioned import VersionedTable
 
 IMPORT_LABEL = "import"
 
-# A job started again under the same run id resumes; a new crawl takes a new id. This is the default.
-FIRST_RUN = "first"
-
 # What a load could not use: the page, the part of it ('page', 'option 3', ...), why, and the text as found.
 REJECT_SCHEMA = "page_id bigint, part string, reason string, found string"
 

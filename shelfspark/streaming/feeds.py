@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfspark.operators.sizing import input_splits
+from shelfspark.operators.sizing import scan_tasks
 from shelfspark.scratch import temporary_checkpoints
 from shelfspark.sources.inputs import read_table
 from shelfspark.sources.schemas import SCHEMAS
@@ -33,7 +33,7 @@ def replay_table(data_dir: str, name: str, warehouse: Warehouse, batches: int =
     The table is dealt into files once, inside the warehouse, so that a stopped replay can go on with the same ones.
     """
     rows, copy = read_table(warehouse.spark, data_dir, name), warehouse.side_table(f"replays/{name}", SCHEMAS[name])
-    copy.replace(rows.repartition(batches * max(math.ceil(input_splits(rows) / batches), 1)), IMPORT_LABEL)
+    copy.replace(rows.repartition(batches * scan_tasks(rows)), IMPORT_LABEL)
     files = len(copy.read().inputFiles())
     return read_stream(warehouse.spark, copy.folder_of(IMPORT_LABEL), name, max(math.ceil(files / batches), 1))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.concurrency import run_together
 from shelfspark.extract.pages import CAPTURE_ORDER
 from shelfspark.extract.product_pages import RECORD_COLUMNS, read_product_pages
+from shelfspark.operators.joins import narrowed
 from shelfspark.plans.product_load import latest_records, log_updates, product_updates, unreadable_pages
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint
@@ -20,7 +21,8 @@ def upsert_products(pages: DataFrame, warehouse: Warehouse, label: str) -> None:
     """Merge a batch of pages into the products. A page that comes after a newer one of its name is ignored."""
     product_pages = checkpoint(read_product_pages(pages).drop("options", "charts"))
     captured = F.struct(*CAPTURE_ORDER)
-    applied = product_updates(warehouse).read().groupBy("name").agg(F.max(captured).alias("applied"))
+    log = narrowed(product_updates(warehouse).read(), product_pages, ["name"])
+    applied = log.groupBy("name").agg(F.max(captured).alias("applied"))
     newer = (
         latest_records(product_pages)
         .join(applied, "name", "left")

@@ -42,5 +42,7 @@ def test_a_stream_runs_once_its_stored_tables_are_imported(spark, small_shop, tm
         main(stream)
     main(["import", small_shop, f"{tmp_path}/warehouse", "products"])
     main(stream)
+    main(["compact", f"{tmp_path}/warehouse", "--max-additions", "0"])
+    assert len(list(tmp_path.glob("warehouse/products/*-snapshot-*"))) == 2
     names = tuples(read_table(spark, f"{tmp_path}/warehouse", "products"), "name")
     assert names == [("cup",), ("pot",), ("tea",), ("tea",)]

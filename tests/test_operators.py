@@ -25,13 +25,13 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, no_broadcast, how):
     dimension = spark.range(400).selectExpr("id AS key", "-id AS detail")
-    assert_same_rows(salted_join(skewed, dimension, ["key"], how, rows_per_task=50), skewed.join(dimension, "key", how))
+    assert_same_rows(salted_join(skewed, dimension, ["key"], how), skewed.join(dimension, "key", how))
 
 
 def test_a_salted_join_divides_hot_and_null_keys(spark, skewed, no_broadcast, spark_setting):
     spark_setting("spark.sql.adaptive.enabled", "false")
     spark_setting("spark.sql.shuffle.partitions", "32")
-    joined = salted_join(skewed, spark.range(500).toDF("key"), ["key"], "left", rows_per_task=50)
+    joined = salted_join(skewed, spark.range(500).toDF("key"), ["key"], "left")
     rows_per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert max(rows_per_task.values()) < 6000 / 10
 
