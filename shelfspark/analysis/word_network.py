@@ -96,15 +96,14 @@ def toned_sentence_edges(reviews: DataFrame, lexicon: DataFrame, min_count: int
     texts = checkpoint(_distinct_texts(reviews, by_sentence=True))
     scores = (
         texts.select("group_id", F.posexplode("parts").alias("index", "sentence"))
-        .withColumn("word", F.explode("sentence"))
-        .transform(with_lexicon, lexicon.where(F.col("weight") != 0))
+        .withColumn("word", F.explode_outer("sentence"))
+        .transform(with_lexicon, lexicon, "left")
         .groupBy("group_id", "index")
-        .agg(F.sum("weight").alias("score"))
+        .agg(F.sum(F.coalesce("weight", F.lit(0))).alias("score"))
         .groupBy("group_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("index", "score"))).alias("scores"))
+        .agg(F.sort_array(F.collect_list(F.struct("index", "score")))["score"].alias("scores"))
     )
-    scored = spread(texts.join(scores, "group_id", "left"))
-    word_sets = _word_sets(scored, score=lambda index: F.coalesce(F.try_element_at("scores", index), F.lit(0)))
+    word_sets = _word_sets(texts.join(scores, "group_id", "left"), score=lambda index: F.get("scores", index))
     dice = 2 * F.col("together") / (F.col("texts_a") + F.col("texts_b"))
     return _counted_links(word_sets, min_count).select(
         "word_a", "word_b", "together", dice.alias("dice"), F.col("mean_score").alias("tone")
