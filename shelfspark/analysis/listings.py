@@ -17,16 +17,18 @@ from shelfspark.extract.listings import (
     with_results,
 )
 from shelfspark.functions.dates import week_start
-from shelfspark.functions.json_values import json_type
+from shelfspark.functions.json_values import json_text, json_type
 from shelfspark.functions.shop import if_positive
 from shelfspark.functions.text import is_blank
 from shelfspark.operators.merge import first_per_key, last_per_key
+from shelfspark.operators.sizing import with_costly_column
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint, write_table
 from shelfspark.sources.inputs import read_table, read_tables
 
 MAX_FIELD_COLUMNS = 1000
 
+_DOUBLE_DIGITS = 15
 _ENTRY_KEY = [*PAGE, "position"]
 _OTHER_FIELDS = "other_fields"
 
@@ -99,21 +101,22 @@ def entry_fields(responses: DataFrame) -> DataFrame:
 def field_profile(entries: DataFrame) -> DataFrame:
     """Per product set and field of `entry_fields`: how often and when it is filled, and with what types.
 
-    `column_types` lists the Spark types that hold its values without loss; 'json' stands for JSON text.
+    `column_types` lists the Spark types that hold its values without loss; 'json' stands for JSON text, and 'small'
+    for integers that a double holds as well.
     """
     kind = F.col("json_type")
+    fits_double = F.length(json_text("value")) <= _DOUBLE_DIGITS
     column_type = (
         F.when(kind.isin("string", "boolean"), kind)
         .when(kind != "number", "json")
-        .when(F.schema_of_variant("value") == "BIGINT", F.when(F.length("json") <= 15, "small").otherwise("bigint"))
-        .when(F.length("json") <= 16, "double")
+        .when(F.schema_of_variant("value") == "BIGINT", F.when(fits_double, "small").otherwise("bigint"))
+        .when(fits_double, "double")
         .otherwise("json")
     )
     sizes = entries.groupBy("product_set").count()
     return (
         entries.select("product_set", "crawl_date", F.explode("fields").alias("field", "value"))
-        .withColumn("json", F.to_json("value"))
-        .withColumn("json_type", json_type(F.col("json")))
+        .transform(with_costly_column, "json_type", json_type("value"))
         .where(kind.isNotNull())
         .groupBy("product_set", "field")
         .agg(
@@ -130,7 +133,7 @@ def field_profile(entries: DataFrame) -> DataFrame:
 
 
 def _field_column(field: Row) -> Column:
-    """A field's values in the one type that fits them all, or as JSON text. Small integers fit either number."""
+    """A field's values in the one type that fits them all, or as JSON text."""
     types = set(field.column_types)
     for number in ("bigint", "double"):
         if types <= {"small", number}:

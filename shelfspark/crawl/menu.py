@@ -10,8 +10,8 @@ from shelfspark.operators.joins import lookup
 from shelfspark.operators.merge import first_per_key, last_per_key, new_rows, with_fresh_ids
 from shelfspark.operators.trees import resolve_tree, with_leaf_flags
 from shelfspark.queries import query
-from shelfspark.sources.inputs import read_table, run_id_for
-from shelfspark.sources.warehouse import Warehouse
+from shelfspark.sources.inputs import read_table
+from shelfspark.sources.warehouse import Warehouse, new_run_id
 
 MENU_LEVELS = 3
 PRODUCT_SETS = ("model", "checkout")
@@ -101,7 +101,7 @@ def work_list_from_menu(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Extend a copy of the work list with the menu's leaf categories that it lacks, and return the new items."""
-    run_id = run_id or run_id_for(spark, data_dir, "menu_nodes")
+    run_id = run_id or new_run_id()
     warehouse = Warehouse.imported(spark, data_dir, "work_list", root=output_dir)
     added = extend_work_list(read_table(spark, data_dir, "menu_nodes"), warehouse, run_id)
     return added.select("ctg_param2", "product_set", "ctg_param1", "ctg_fullname", "is_done")

@@ -45,13 +45,7 @@ def json_amount(document: Column | str, path: str = "$") -> Column:
     return amount(F.when(is_readable, json_text(document, path)))
 
 
-def json_type(json: Column) -> Column:
-    """'array', 'boolean', 'number', 'object' or 'string' for a value's compact JSON text; null for JSON null."""
-    first = F.substring(json, 1, 1)
-    return (
-        F.when(first == "[", "array")
-        .when(first == "{", "object")
-        .when(first == '"', "string")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first != "n", "number")
-    )
+def json_type(value: Column | str) -> Column:
+    """'array', 'boolean', 'number', 'object' or 'string' for a VARIANT; null for JSON's null."""
+    name = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    return F.when(name.isin("array", "boolean", "object", "string"), name).when(name != "void", "number")

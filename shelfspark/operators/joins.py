@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType
 
 from shelfspark.operators.sizing import fits_broadcast, shuffle_tasks
+from shelfspark.scratch import checkpoint
 
 # Pieces are a fraction of a task's share, so that tasks stay even where the hash puts several pieces together.
 _PIECES_PER_TASK = 4
@@ -27,7 +28,7 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
 
     If `wanted` is too large to broadcast, filtering would take the very shuffle it is meant to save.
     """
-    wanted = wanted.select(*keys)
+    wanted = checkpoint(wanted.select(*keys).distinct())
     return rows.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else rows
 
 

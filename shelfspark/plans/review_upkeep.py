@@ -10,8 +10,8 @@ from shelfspark.functions.text import is_blank
 from shelfspark.operators.merge import first_per_key, new_rows
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint, write_table
-from shelfspark.sources.inputs import read_table, read_tables, run_id_for
-from shelfspark.sources.warehouse import Warehouse
+from shelfspark.sources.inputs import read_table, read_tables
+from shelfspark.sources.warehouse import Warehouse, new_run_id
 
 _STORING_ORDER = ["crawling_date", "review_id"]
 _ANALYSED_SCHEMA = "identity binary, review_id bigint, prd_id bigint, review_date date, score bigint, tag string"
@@ -84,7 +84,7 @@ def new_review_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Tag the reviews that the latest week's crawl found for the first time; count them by week written."""
-    run_id = run_id or run_id_for(spark, data_dir, "reviews")
+    run_id = run_id or new_run_id()
     reviews, lexicon = read_tables(spark, data_dir, "reviews", "lexicon")
     return analyse_new_reviews(reviews, lexicon, Warehouse(spark, output_dir), run_id)
 

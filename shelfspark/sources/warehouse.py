@@ -1,5 +1,6 @@
 """The folder of versioned tables that the loads and streams write."""
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -18,6 +19,11 @@ IMPORT_LABEL = "import"
 REJECT_SCHEMA = "page_id bigint, part string, reason string, found string"
 
 
+def new_run_id() -> str:
+    """An id for a run that is not the restart of an earlier one."""
+    return uuid.uuid4().hex
+
+
 class Warehouse:
     """The tables below `root` (default: a new scratch folder), one per name, and what their loads rejected."""
 

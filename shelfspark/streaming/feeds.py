@@ -5,7 +5,6 @@ ever-growing state in the executors. What a job has to remember lies in versione
 batch's label, so that a batch replayed after a failure changes nothing.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -15,27 +14,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.operators.sizing import scan_tasks
 from shelfspark.scratch import temporary_checkpoints
-from shelfspark.sources.inputs import read_table
+from shelfspark.sources import files
+from shelfspark.sources.inputs import read_table, table_path
 from shelfspark.sources.schemas import SCHEMAS
 from shelfspark.sources.warehouse import IMPORT_LABEL, Warehouse
 
+FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in `folder`, with the schema declared for the table `name`."""
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay_table(data_dir: str, name: str, warehouse: Warehouse, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about `batches` batches, in no particular order.
+    """A stored table as a stream of `batches` batches or more, in no particular order.
 
-    The table is dealt into files once, inside the warehouse, so that a stopped replay can go on with the same ones.
+    A folder with enough files is streamed where it lies. Any other table is dealt into files once, inside the
+    warehouse, so that a stopped replay can go on with the same ones.
     """
-    rows, copy = read_table(warehouse.spark, data_dir, name), warehouse.side_table(f"replays/{name}", SCHEMAS[name])
-    copy.replace(rows.repartition(batches * scan_tasks(rows)), IMPORT_LABEL)
-    files = len(copy.read().inputFiles())
-    return read_stream(warehouse.spark, copy.folder_of(IMPORT_LABEL), name, max(math.ceil(files / batches), 1))
+    spark, folder = warehouse.spark, table_path(data_dir, name)
+    rows = read_table(spark, data_dir, name)
+    if len(rows.inputFiles()) < batches or not files.exists(spark, folder):
+        copy = warehouse.side_table(f"replays/{name}", SCHEMAS[name])
+        copy.replace(rows.repartition(batches * scan_tasks(rows)), IMPORT_LABEL)
+        rows, folder = copy.read(), copy.folder_of(IMPORT_LABEL)
+    return read_stream(spark, folder, name, min(max(len(rows.inputFiles()) // batches, 1), FILES_PER_BATCH))
 
 
 class StreamJob(NamedTuple):

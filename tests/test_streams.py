@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfspark.plans.listing_load import bad_responses
+from shelfspark.sources.inputs import read_table
 from shelfspark.sources.warehouse import Warehouse
 from shelfspark.streaming import memory
 from shelfspark.streaming.feeds import StreamJob
@@ -61,17 +62,20 @@ def stop_and_restart(landing_dir, job, warehouse, table):
     job.follow(landing_dir, warehouse)
 
 
-def test_a_replay_brings_every_row_once_in_several_labelled_batches(spark, small_shop, tmp_path):
+@pytest.mark.parametrize(("files", "is_copied"), [(1, True), (3, False)])
+def test_a_replay_brings_every_row_once_in_several_labelled_batches(spark, small_shop, tmp_path, files, is_copied):
+    read_table(spark, small_shop, "shop_pages").repartition(files).write.parquet(f"{tmp_path}/shop_pages.parquet")
     batches = {}
 
     def remember(batch, _, label):
         batches[label] = tuples(batch, "page_id")
 
     for _ in range(2):
-        StreamJob("remember", remember, ["shop_pages"]).replay(spark, small_shop, str(tmp_path))
+        StreamJob("remember", remember, ["shop_pages"]).replay(spark, str(tmp_path), f"{tmp_path}/out")
     assert len(batches) == 3
     assert not any("None" in label for label in batches)
     assert sorted(sum(batches.values(), [])) == [(page_id,) for page_id in range(1, 9)]
+    assert (tmp_path / "out/replays").exists() == is_copied
 
 
 def test_the_newest_page_wins_whenever_it_comes_and_new_ids_stay(warehouse, arrive):
