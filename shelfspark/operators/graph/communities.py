@@ -1,6 +1,8 @@
-"""Communities of high modularity by the Louvain method (Blondel et al., 2008), with all nodes moving at once."""
+"""Communities of high modularity by the Louvain method (Blondel et al., 2008), with many nodes moving at once."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.graph.base import Graph, repeatable_sum
@@ -8,91 +10,104 @@ from shelfspark.operators.graph.components import connected_components
 from shelfspark.operators.joins import lookup
 from shelfspark.scratch import checkpoint, checkpoint_measuring
 
-# If all nodes moved in every step, neighbours would swap communities for ever.
-_MOVING_PERCENT = 60
+# If all nodes moved in every step, neighbours would swap communities for ever. These are the percentages that may
+# move: at first, and after each step that did not help.
+_MOVING_PERCENT = (60, 35, 25)
 
+_MEMBER = ["node", "degree", "strength", "community"]
 
-def _move(graph: Graph, members: DataFrame, total_strength: int, step: int) -> DataFrame:
-    """Let part of the nodes, chosen by hash, join the neighbouring community that adds most to modularity.
 
-    `fit` is a node's part in the modularity before the move, up to a constant, and `room` is what its best move
-    alone would add to that.
-    """
+def _gains(graph: Graph, members: DataFrame, total_strength: int) -> DataFrame:
+    """For each node and each community that it is in or next to, half of what its being there adds to modularity."""
     totals = members.groupBy("community").agg(F.sum("strength").alias("community_strength"))
-    members = lookup(members.select("node", "degree", "strength", "community"), totals, ["community"])
-    choice = ["target", "target_degree", "target_strength", "community", "community_strength"]
-    offers = graph.send(members.drop("strength")).select(*choice, "weight", F.lit(False).alias("is_own"))
-    staying = members.select("node", "degree", "strength", *choice[3:], F.lit(0), F.lit(True))
+    members = lookup(members.select(*_MEMBER), totals, ["community"])
+    as_receiver = {"target": "node", "target_degree": "degree", "target_strength": "strength"}
+    offers = graph.send(members.drop("strength")).withColumnsRenamed(as_receiver).withColumn("is_own", F.lit(False))
+    staying = members.withColumns({"weight": F.lit(0), "is_own": F.lit(True)})
 
-    strength, is_own = F.col("target_strength"), F.bool_or("is_own")
+    strength, is_own = F.col("strength"), F.bool_or("is_own")
     others = F.col("community_strength") - F.when(is_own, strength).otherwise(0)
     gain = (F.sum("weight") - strength / total_strength * others) / total_strength
-    may_move = F.pmod(F.xxhash64("target", F.lit(step)), F.lit(100)) < _MOVING_PERCENT
+    choices = staying.union(offers.select(*staying.columns)).groupBy(*members.columns)
+    return choices.agg(gain.alias("gain"), is_own.alias("is_own"))
+
+
+def _move(gains: DataFrame, may_move: Column) -> DataFrame:
+    """The members after those that may have joined their best community.
+
+    `fit` is a node's part in the modularity before the move, up to a constant, and `room` is what its best move
+    alone would add to that.
+    """
     own, best = F.max_by("community", "is_own"), F.max_by("community", F.struct("gain", "is_own", "community"))
     fit = F.max_by("gain", "is_own")
-    return (
-        offers.union(staying)
-        .groupBy(*choice)
-        .agg(gain.alias("gain"), is_own.alias("is_own"))
-        .groupBy(*choice[:3])
-        .agg(F.when(may_move, best).otherwise(own), fit, 2 * (F.max("gain") - fit))
-        .toDF("node", "degree", "strength", "community", "fit", "room")
+    return gains.groupBy("node", "degree", "strength").agg(
+        F.when(may_move, best).otherwise(own).alias("community"),
+        fit.alias("fit"),
+        (2 * (F.max("gain") - fit)).alias("room"),
     )
 
 
-def _improve(graph: Graph, total_strength: int, steps: range, min_gain: float) -> tuple[DataFrame, float]:
-    """The best split that moving nodes finds, starting from one community each, and the modularity it gains."""
-    members = graph.nodes.withColumn("community", F.col("node"))
-    tried = []
-    for step in steps:
-        moved = _move(graph, members, total_strength, step)
-        moved, (fit, room) = checkpoint_measuring(moved, repeatable_sum("fit"), repeatable_sum("room"))
-        tried.append((fit, members))
-        if room < min_gain:
-            break
-        members = moved
-    best_fit, best = max(tried, key=lambda attempt: attempt[0])
-    return graph.annotate(best, "community"), best_fit - tried[0][0]
-
-
-def _edges_with_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
+class _Search:
+    """Moves nodes between communities. Who may move is drawn from a hash of the node and the step's number."""
+
+    def __init__(self, total_strength: int, max_steps: int, min_gain: float):
+        self.total_strength, self.max_steps, self.min_gain = total_strength, max_steps, min_gain
+        self.step_numbers = count()
+
+    def improve(self, graph: Graph, members: DataFrame) -> tuple[DataFrame, float]:
+        """The nodes with their communities in the best split found from `members`, and the modularity gained."""
+        tried, shares = [], list(_MOVING_PERCENT)
+        for _ in range(self.max_steps):
+            may_move = F.pmod(F.xxhash64("node", F.lit(next(self.step_numbers))), F.lit(100)) < shares[0]
+            moved = _move(_gains(graph, members, self.total_strength), may_move)
+            moved, (fit, room) = checkpoint_measuring(moved, repeatable_sum("fit"), repeatable_sum("room"))
+            if tried and fit <= tried[-1][0]:
+                shares = shares[1:] or shares
+            tried.append((fit, members))
+            if room < self.min_gain:
+                break
+            members = moved
+        best_fit, best = max(tried, key=lambda attempt: attempt[0])
+        return checkpoint(graph.annotate(best, "community")), best_fit - tried[0][0]
+
+
+def _community_edges(graph: Graph, members: DataFrame) -> DataFrame:
+    """Each edge `a`, `b` once, with the communities of its ends."""
+    edges = graph.arcs.where(F.col("source") < F.col("target")).withColumnsRenamed({"source": "a", "target": "b"})
     for end in ("a", "b"):
-        edges = lookup(edges, members.toDF(end, f"{end}_community"), [end])
+        edges = lookup(edges, members.select("node", "community").toDF(end, f"{end}_community"), [end])
     return edges
 
 
-def _between_communities(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """The edges of the graph whose nodes are the communities; their inner edges become loops."""
+def _coarsened(graph: Graph, members: DataFrame) -> Graph:
+    """The graph whose nodes are named after the communities; their inner edges become loops."""
     ends = ("a_community", "b_community")
-    return (
-        _edges_with_communities(edges, members)
-        .groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .agg(F.sum("weight").alias("weight"))
-    )
+    between = _community_edges(graph, members).groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    return Graph.from_edges(between.agg(F.sum("weight").alias("weight")), graph.arcs_per_piece)
 
 
-def communities(graph: Graph, steps_per_level: int = 7, min_gain: float = 0.005) -> DataFrame:
+def communities(graph: Graph, steps_per_level: int = 12, min_gain: float = 0.005) -> DataFrame:
     """The nodes with the number of their `community`. The same graph always gives the same split.
 
-    Communities are merged level by level until a level adds less than `min_gain` to modularity. Simultaneous
-    moves can leave a community in pieces; these become communities of their own, which only raises modularity.
+    Communities are merged level by level until a level adds less than `min_gain` to modularity; then single nodes
+    may move once more. Simultaneous moves can leave a community in pieces; these become communities of their own,
+    which only raises modularity.
     """
     total_strength = graph.nodes.agg(F.sum("strength")).first()[0]
     if not total_strength:
         return graph.nodes.withColumn("community", F.col("node"))
-    edges = graph.arcs.where(F.col("source") < F.col("target")).select("source", "target", "weight")
-    edges = edges.toDF("a", "b", "weight")
-    members = graph.nodes.select("node", F.col("name").alias("community"))
-    level, first_step = graph, 0
+    search = _Search(total_strength, steps_per_level, min_gain)
+
+    level, members = graph, graph.nodes.withColumn("community", F.col("name"))
     while True:
-        merges, gain = _improve(level, total_strength, range(first_step, first_step + steps_per_level), min_gain)
+        merges, gain = search.improve(level, level.nodes.withColumn("community", F.col("node")))
         merged = lookup(members, merges.select("name", "community").toDF("community", "merged"), ["community"])
-        members = checkpoint(merged.select("node", F.col("merged").alias("community")))
+        members = checkpoint(merged.withColumn("community", F.col("merged")).select(*_MEMBER))
         if gain < min_gain:
             break
-        level = Graph.from_edges(_between_communities(edges, members), graph.arcs_per_piece)
-        first_step += steps_per_level
+        level = _coarsened(graph, members)
+    members, _ = search.improve(graph, members)
 
-    inner = _edges_with_communities(edges, members).where(F.col("a_community") == F.col("b_community"))
+    inner = _community_edges(graph, members).where(F.col("a_community") == F.col("b_community"))
     connected = graph.annotate(connected_components(inner), "component")
     return connected.select(*graph.nodes.columns, F.coalesce("component", "node").alias("community"))
