@@ -14,6 +14,7 @@ from shelfspark.functions.markup import Selector, Tag, first_text, select_elemen
 from shelfspark.functions.text import is_blank, trimmed
 from shelfspark.operators.merge import first_per_key
 from shelfspark.operators.sizing import spread, with_costly_column
+from shelfspark.scratch import checkpoint
 
 # The crawler's settings: entries per page, pages per crawl and tries per page.
 PAGE_SIZE = 80
@@ -50,6 +51,11 @@ def with_results(responses: DataFrame, entry_type: str = WHOLE_ENTRY) -> DataFra
     return parsed.withColumns(added).drop("_document", "_result")
 
 
+def saved_results(responses: DataFrame) -> DataFrame:
+    """A checkpoint of `with_results`, so that each body is parsed once. Only bad responses keep their body."""
+    return checkpoint(with_results(responses).withColumn("body", F.when(~F.col("is_good"), F.col("body"))))
+
+
 def with_verdicts(results: DataFrame) -> DataFrame:
     """Add `is_blocked` and a `verdict`, 'ok' or why the response is not good, to the rows of `with_results`."""
     html = F.when(trimmed("body").startswith("<"), F.col("body"))
@@ -70,10 +76,14 @@ def with_verdicts(results: DataFrame) -> DataFrame:
     )
 
 
+def usable_tries(results: DataFrame, try_limit: int = TRY_LIMIT) -> DataFrame:
+    """The rows of `with_results` that are good and came within the try limit."""
+    return results.where(F.col("is_good") & (F.col("attempt") <= try_limit))
+
+
 def page_answers(results: DataFrame, try_limit: int = TRY_LIMIT) -> DataFrame:
     """The answer of every page that has one, out of the rows of `with_results`."""
-    usable = results.where(F.col("is_good") & (F.col("attempt") <= try_limit))
-    candidates = usable.select(*PAGE, "attempt", "resp_id", "total", "entries")
+    candidates = usable_tries(results, try_limit).select(*PAGE, "attempt", "resp_id", "total", "entries")
     return first_per_key(candidates, PAGE, ["attempt", "resp_id"])
 
 

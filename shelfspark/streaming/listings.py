@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfspark.concurrency import run_together
 from shelfspark.crawl.work_list import with_category
-from shelfspark.extract.listings import ID_ONLY, with_results, with_verdicts
+from shelfspark.extract.listings import ID_ONLY, saved_results, with_results, with_verdicts
 from shelfspark.functions.dates import hour_start
 from shelfspark.plans.listing_archive import ARCHIVE_SCHEMA, WEEK_FOLDERS, archive_rows
 from shelfspark.plans.listing_load import bad_responses
 from shelfspark.queries import query
-from shelfspark.scratch import checkpoint
 from shelfspark.sources.partitioned import PartitionedTable
 from shelfspark.sources.versioned import VersionedTable
 from shelfspark.sources.warehouse import Warehouse
@@ -35,7 +34,7 @@ def archive_responses(responses: DataFrame, warehouse: Warehouse, label: str) ->
     archived = warehouse.side_table("archived_responses", "resp_id bigint, crawl_date date")
     arrivals = first_arrivals(responses.select("resp_id", "crawl_date"), archived, "resp_id", "crawl_date", label)
     new = responses.dropDuplicates(["resp_id"]).join(arrivals, "resp_id", "left_semi")
-    results = with_results(checkpoint(with_category(new, warehouse.table("work_list").read())))
+    results = saved_results(with_category(new, warehouse.table("work_list").read()))
     entries = archive_rows(results.where("is_good")).withColumn("batch", F.lit(label))
     run_together(
         warehouse.spark,
