@@ -167,7 +167,7 @@ def select_elements(html: Column | str, selectors: Mapping[str, Selector]) -> Co
         parsed = (_Page(page.as_py() or "", tests_passed) for page in pages)
         return pa.array([tuple(map(page.select, selectors.values())) for page in parsed], result_type)
 
-    return F.arrow_udf(select, from_arrow_type(result_type))(html)
+    return F.arrow_udf(select, from_arrow_type(result_type))(F.make_valid_utf8(html))
 
 
 def first(matches: Column | str) -> Column:

@@ -42,5 +42,6 @@ PRODUCT_UPSERT = StreamJob("product_upsert", upsert_products, ["shop_pages"], st
 def stream_product_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the captured pages into a copy of the product table, and return it with each row's earlier id."""
     products = PRODUCT_UPSERT.replay(spark, data_dir, output_dir).table("products")
-    stored = products.written(IMPORT_LABEL).select("prd_id", F.col("prd_id").alias("stored_id"))
-    return products.read().join(stored, "prd_id", "left").select("prd_id", "stored_id", *RECORD_COLUMNS)
+    # Fresh ids lie above all stored ones.
+    was_stored = F.col("prd_id") <= products.written(IMPORT_LABEL).agg(F.max("prd_id")).scalar()
+    return products.read().select("prd_id", F.when(was_stored, F.col("prd_id")).alias("stored_id"), *RECORD_COLUMNS)

@@ -50,7 +50,9 @@ WEEKLY_SENTIMENT = StreamJob("weekly_sentiment", count_sentiment, ["reviews"], s
 def stream_review_insert_ignore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the captured pages into a copy of the review table, and return the reviews that were appended."""
     reviews = REVIEW_INSERT.replay(spark, data_dir, output_dir).table("reviews")
-    appended = reviews.read().join(reviews.written(IMPORT_LABEL), "review_id", "left_anti")
+    # Fresh ids are positive and lie above all stored ones, so the scan can skip the stored files.
+    last_stored = reviews.written(IMPORT_LABEL).agg(F.max("review_id")).first()[0]
+    appended = reviews.read().where(F.col("review_id") > (last_stored or 0))
     identity = ["prd_id", "user_id", "review_date", "review_title", "review_text"]
     return appended.select(*identity, "crawling_date", "review_option", "review_rate", "has_image")
 

@@ -5,7 +5,8 @@ import pytest
 from shelfspark.queries import all_queries
 from shelfspark.sources.schemas import STORED_TABLES
 from tests.support import by_hand
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.samples import page, product_html
+from tests.support.tables import Tables, assert_same_rows, rows_of, write_tables
 
 QUERIES = all_queries()
 
@@ -30,6 +31,16 @@ def test_upsert_keeps_stored_ids_and_gives_unused_ones(name, ignored, tables_wit
         assert row["prd_id"] not in used if row["stored_id"] is None else row["prd_id"] == row["stored_id"]
 
 
+def test_versions_are_found_across_the_slices_of_one_name(spark, tmp_path, spark_setting):
+    spark_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark_setting("spark.sql.shuffle.partitions", "7")
+    prices = "1" * 15 + "2121" + "3" * 12 + "1"
+    pages = [page(no, "product", product_html("tea", price), minute=no // 10) for no, price in enumerate(prices)]
+    data_dir = write_tables(tmp_path, shop_pages=pages)
+    versions = QUERIES["product_change_history"](spark, data_dir)
+    assert_same_rows(versions, list(by_hand.product_change_history(Tables(data_dir))))
+
+
 def test_streamed_reviews_are_whole_sightings_of_the_new_identities(spark, data_dir, tables):
     rows = rows_of(QUERIES["stream_review_insert_ignore"](spark, data_dir))
     expected = by_hand.added_reviews(tables, tables["products"])

@@ -38,6 +38,12 @@ def test_a_page_may_end_anywhere():
     assert texts(Selector(Tag("b")), None, *cut) == [[], *[["a"]] * 5, ["a</"]]
 
 
+def test_a_page_cut_inside_a_character_is_still_read():
+    pages = frame("raw binary", [("<b>상점".encode()[:-1],)])
+    selected = pages.select(select_elements(pages.raw.cast("string"), {"bold": Selector(Tag("b"))})["bold"]["text"])
+    assert tuples(selected) == [(["상\ufffd"],)]
+
+
 def test_link_parameters_are_not_mistaken_for_entities():
     html = """<a href="?a=1&amp;b=2&copy=3"></a><a HREF=plain href=second></a><a href=''></a><a></a>"""
     (links,) = matches(Selector(Tag("a"), attribute="href"), html)
