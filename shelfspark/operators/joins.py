@@ -1,6 +1,6 @@
 """Joins of many rows to one row per key, where a single key may own a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +23,15 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return salted_join(rows, dimension, keys, how)
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least those of `rows` whose keys are in `wanted`, to spare a later join or aggregate the others.
+def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps at least the rows whose keys are in `wanted`, to spare a later shuffle the others.
 
-    If `wanted` is too large to broadcast, filtering would take the very shuffle it is meant to save.
+    If the keys are too many to broadcast it keeps all rows, since filtering would take that very shuffle.
     """
     wanted = checkpoint(wanted.select(*keys).distinct())
-    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else rows
+    if fits_broadcast(wanted):
+        return lambda rows: rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    return lambda rows: rows
 
 
 def _scatter(rows: DataFrame) -> Column:

@@ -8,29 +8,34 @@ from pyspark.sql import functions as F
 from shelfspark.concurrency import run_together
 from shelfspark.extract.pages import CAPTURE_ORDER
 from shelfspark.extract.product_pages import RECORD_COLUMNS, read_product_pages
-from shelfspark.operators.joins import narrowed
+from shelfspark.operators.joins import key_filter
 from shelfspark.plans.product_load import latest_records, log_updates, product_updates, unreadable_pages
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint
 from shelfspark.sources.warehouse import IMPORT_LABEL, Warehouse
 from shelfspark.streaming.feeds import StreamJob
-from shelfspark.streaming.memory import save
+from shelfspark.streaming.memory import BATCHES_PER_SNAPSHOT, save
 
 
-def upsert_products(pages: DataFrame, warehouse: Warehouse, label: str) -> None:
-    """Merge a batch of pages into the products. A page that comes after a newer one of its name is ignored."""
-    product_pages = checkpoint(read_product_pages(pages).drop("options", "charts"))
+def _merge_records(product_pages: DataFrame, warehouse: Warehouse, label: str) -> None:
+    products, of_batch = warehouse.table("products"), key_filter(product_pages, ["name"])
     captured = F.struct(*CAPTURE_ORDER)
-    log = narrowed(product_updates(warehouse).read(), product_pages, ["name"])
-    applied = log.groupBy("name").agg(F.max(captured).alias("applied"))
+    applied = of_batch(product_updates(warehouse).read()).groupBy("name").agg(F.max(captured).alias("applied"))
     newer = (
         latest_records(product_pages)
         .join(applied, "name", "left")
         .where(F.col("applied").isNull() | (captured > F.col("applied")))
     )
+    save(products, log_updates(newer, of_batch(products.read()), warehouse, label), label)
+    product_updates(warehouse).compact(BATCHES_PER_SNAPSHOT)
+
+
+def upsert_products(pages: DataFrame, warehouse: Warehouse, label: str) -> None:
+    """Merge a batch of pages into the products. A page that comes after a newer one of its name is ignored."""
+    product_pages = checkpoint(read_product_pages(pages).drop("options", "charts"))
     run_together(
         warehouse.spark,
-        lambda: save(warehouse.table("products"), log_updates(newer, warehouse, label), label),
+        partial(_merge_records, product_pages, warehouse, label),
         partial(warehouse.set_aside, "products", unreadable_pages(product_pages), label),
     )
 
