@@ -39,7 +39,7 @@ def brand_topic_mix(
 ) -> DataFrame:
     """One row per brand and theme: the theme's leading words, and its mean `share` in the brand's `reviews`.
 
-    Reviews without a word of its vocabulary have no theme and are not counted.
+    Reviews without a word of the vocabulary have no theme and are not counted.
     """
     vocabulary = topic_vocabulary(reviews, vocabulary_size)
     if not vocabulary:

@@ -45,6 +45,8 @@ def _product(groups: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     sets = groups["sets"].flatten()
     items = sets.field("items").flatten().dictionary_encode()
     codes, sizes = items.indices.to_numpy().astype(np.int64), sets.field("items").value_lengths().to_numpy()
+
+    # For each occurrence of an item: its set, its group, and how many later items it is paired with.
     set_of = np.repeat(np.arange(len(sets)), sizes)
     group = groups["sets"].value_parent_indices().to_numpy()[set_of]
     partners = np.cumsum(sizes)[set_of] - np.arange(len(codes)) - 1
@@ -64,6 +66,7 @@ def _product(groups: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for start, end in zip(cuts, [*cuts[1:], len(firsts)]):
         first = np.repeat(np.arange(start, end), partners[start:end])
         second = firsts[first] + 1 + np.arange(len(first)) - (pairs_before[first] - pairs_before[start])
+        # Sorting by partner and then occurrence brings equal pairs together, and within them equal groups.
         keys = np.sort(codes[second] << 32 | first)
         partner, first = keys >> 32, keys & 0xFFFFFFFF
         is_new_pair = _changes(partner, item[first])
@@ -101,8 +104,8 @@ def _members(groups: DataFrame, min_count: int, small_set: int) -> DataFrame:
     holders = groups.select("copies", F.explode(F.array_distinct(F.flatten("sets.items"))).alias("item"))
     kinds = checkpoint(holders.groupBy("item").agg((F.sum("copies") >= min_count).alias("is_common")))
     sets = groups.select("group_id", "copies", F.posexplode("sets").alias("set_no", "set")).select("*", "set.*")
-    small_items = F.when(F.size("items") <= small_set, F.col("items")).alias("small_items")
-    members = lookup(sets.select(*_SET, small_items, F.explode("items").alias("item")), kinds, ["item"])
+    sets = sets.withColumn("small_items", F.when(F.size("items") <= small_set, F.col("items")))
+    members = lookup(sets.select(*_SET, "small_items", F.explode("items").alias("item")), kinds, ["item"])
     return checkpoint(members.withColumn("small_items", F.when(~F.col("is_common"), F.col("small_items"))))
 
 
