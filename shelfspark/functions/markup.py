@@ -84,12 +84,25 @@ class Selector:
         return pa.list_(pa.struct([("text", pa.string()), ("value", pa.string()), *parts]))
 
 
+def split_markup(html: str) -> tuple[list[str], list[str | None], list[str | None], list[str | None]]:
+    """The texts around a page's markup, and for each piece of markup its end mark, tag name and the rest of the tag.
+
+    Comments and declarations have no name.
+    """
+    pieces = _MARKUP.split(html)
+    return pieces[::5], pieces[2::5], pieces[3::5], pieces[4::5]
+
+
+def has_no_content(name: str, tag_rest: str) -> bool:
+    """Whether an opening tag is a whole element."""
+    return name in _VOID_ELEMENTS or tag_rest == "/" or tag_rest.endswith((" /", '"/', "'/"))
+
+
 class _Page:
     """One page's elements. An element is known by the number of its opening tag among all markup."""
 
     def __init__(self, html: str, tests_passed: Callable[[str, str], tuple[Tag, ...]]):
-        pieces = _MARKUP.split(html)
-        self.texts, end_marks, names, self.tag_rests = pieces[::5], pieces[2::5], pieces[3::5], pieces[4::5]
+        self.texts, end_marks, names, self.tag_rests = split_markup(html)
         self.size = len(names)
         self.ends: dict[int, int] = {}
         self.passing: dict[Tag, list[int]] = defaultdict(list)
@@ -101,7 +114,7 @@ class _Page:
             if not end_mark:
                 for test in tests_passed(name, rest):
                     self.passing[test].append(number)
-                if name in _VOID_ELEMENTS or rest == "/" or rest.endswith((" /", '"/', "'/")):
+                if has_no_content(name, rest):
                     self.ends[number] = number
                 else:
                     stack.append((name, number))
@@ -128,7 +141,7 @@ class _Page:
         nested = list(self._inside([element], selector.path[-1])) if selector.exclusive else ()
         return (
             self._text(element) if selector.text else None,
-            _attributes(self.tag_rests[element]).get(selector.attribute) if selector.attribute else None,
+            tag_attributes(self.tag_rests[element]).get(selector.attribute) if selector.attribute else None,
             *[self.select(part, element, nested) for part in selector.parts.values()],
         )
 
@@ -140,7 +153,7 @@ class _Page:
         return [self._match(selector, element) for element in elements if element not in foreign]
 
 
-def _attributes(tag_rest: str) -> dict[str, str]:
+def tag_attributes(tag_rest: str) -> dict[str, str]:
     """A tag's attributes; the first of a name counts. '&copy=1' in a link is a parameter, not an entity."""
     return {
         name.lower(): _ENTITY.sub(lambda entity: unescape(entity[0]), "".join(value))
@@ -161,7 +174,7 @@ def select_elements(html: Column | str, selectors: Mapping[str, Selector]) -> Co
         @lru_cache(maxsize=4096)
         def tests_passed(name: str, tag_rest: str) -> tuple[Tag, ...]:
             candidates = [test for test in tests if test.name in (None, name)]
-            attributes = _attributes(tag_rest) if candidates else {}
+            attributes = tag_attributes(tag_rest) if candidates else {}
             return tuple(test for test in candidates if test.accepts(attributes))
 
         parsed = (_Page(page.as_py() or "", tests_passed) for page in pages)

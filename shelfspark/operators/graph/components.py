@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import lookup
-from shelfspark.scratch import checkpoint, checkpoint_measuring
+from shelfspark.scratch import checkpoint, checkpoint_measuring, release
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -20,7 +20,7 @@ def _rewire(edges: DataFrame, high: Column, low: Column) -> tuple[DataFrame, boo
     moved = F.bool_or(low < F.col("low"))
     rewired = edges.groupBy(high.alias("high"), low.alias("low")).agg(moved.alias("moved"))
     saved, (any_moved,) = checkpoint_measuring(rewired, F.bool_or("moved"))
-    return saved.drop("moved"), bool(any_moved)
+    return saved, bool(any_moved)
 
 
 def _large_star(edges: DataFrame) -> tuple[DataFrame, bool]:
@@ -41,8 +41,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     stars = checkpoint(proper.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")))
     while True:
-        stars, large_moved = _large_star(stars)
-        stars, small_moved = _small_star(stars)
+        halfway, large_moved = _large_star(stars)
+        release(stars)
+        stars, small_moved = _small_star(halfway)
+        release(halfway)
         if not (large_moved or small_moved):
             centres = stars.select("low", "low").distinct()
-            return stars.union(centres).toDF("node", "component")
+            return stars.drop("moved").union(centres).toDF("node", "component")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfspark.operators.sizing import shuffle_tasks
 from shelfspark.scratch import checkpoint
 
 # Values within 1/4096 of each other share a band; all 64-bit numbers fall into fewer than 360,000 bands.
@@ -29,6 +30,19 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
+def gapless_numbers(rows: DataFrame, name: str, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Add the column `name`, which numbers each group's rows from 0 without gaps, in an arbitrary but repeatable order.
+
+    Keys must not be null, and rows that `identity` does not tell apart must be interchangeable.
+    """
+    lane = [*keys, "_lane"]
+    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(2 * shuffle_tasks(rows.sparkSession))))
+    sizes = laned.groupBy(*lane).agg(F.count("*").alias("_size"))
+    offsets = sizes.select(*lane, _sum_before("_size", Window.partitionBy(*keys).orderBy("_lane")).alias("_offset"))
+    number = offsets["_offset"] + F.row_number().over(Window.partitionBy(*lane).orderBy(*identity)) - 1
+    return laned.join(offsets, lane).select(*[laned[column] for column in rows.drop(name).columns], number.alias(name))
+
+
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct number: how many rows have it (`ties`), a smaller one (`below`), or any
     (`group_size`). Null values are left out; keys must not be null.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 Query = Callable[..., DataFrame]
 
 _PACKAGE_DIR = Path(__file__).parent
+_QUERY_PACKAGES = ("analysis", "crawl", "extract", "models", "plans", "streaming")
 _USES = "-- uses:"
 _queries: dict[str, Query] = {}
 
@@ -25,9 +26,10 @@ def query(function: Query) -> Query:
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query of the library, by name."""
-    for module in pkgutil.walk_packages([str(_PACKAGE_DIR)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every query on the shop's tables, by name."""
+    for package in _QUERY_PACKAGES:
+        for module in pkgutil.iter_modules([str(_PACKAGE_DIR / package)], f"{__package__}.{package}."):
+            importlib.import_module(module.name)
     return dict(sorted(_queries.items()))
 
 

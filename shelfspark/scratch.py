@@ -1,11 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive a lost executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -15,22 +15,25 @@ from shelfspark.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+_checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="shelfspark-")
+def _own_root(spark: SparkSession) -> str:
+    """A new folder in Spark's warehouse, which goes when the application ends."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    root = f"{warehouse.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    file_system, location = files.resolve(spark, root)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return root
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return _local_root()
+    """The folder named by `spark.checkpoint.dir`; where that is unset, one in `spark.sql.warehouse.dir`."""
+    return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir() or _own_root(spark)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -43,6 +46,11 @@ def _written(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFra
     return files.read_folders(rows.sparkSession, [path], rows.schema)
 
 
+def _remove(spark: SparkSession, checkpoint_folder: str) -> None:
+    file_system, location = files.resolve(spark, checkpoint_folder)
+    file_system.delete(location, True)
+
+
 def write_table(rows: DataFrame, name: str, output_dir: str | None = None, folders: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as the new Parquet table `output_dir/name`, divided by the `folders` columns, and read it back.
 
@@ -59,7 +67,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "checkpoint")
     _temporary_folders.get([]).append(folder)
-    return _written(rows, folder)
+    saved = _written(rows, folder)
+    _checkpoint_folders[saved] = folder
+    return saved
+
+
+def release(*checkpoints: DataFrame) -> None:
+    """Remove tables that `checkpoint` returned, once a later step of an iteration has superseded them."""
+    for saved in checkpoints:
+        _remove(saved.sparkSession, _checkpoint_folders.pop(saved))
 
 
 def checkpoint_together(*tables: DataFrame) -> list[DataFrame]:
@@ -83,5 +99,4 @@ def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary_folders.reset(token)
         for folder in folders:
-            file_system, location = files.resolve(spark, folder)
-            file_system.delete(location, True)
+            _remove(spark, folder)
