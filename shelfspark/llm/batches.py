@@ -67,13 +67,13 @@ class Words(NamedTuple):
     @classmethod
     def split(cls, texts: pa.Array, byte_map: bytes | None = None) -> Self:
         """Words are what spaces and control characters separate, once `byte_map` has translated the texts."""
-        lines = texts.cast(pa.large_binary()).to_pylist()
-        data = b"\n".join([b"", *lines, b" " * 8]).translate(byte_map)
+        nothing, line_feed = (pa.scalar(value, pa.large_binary()) for value in (b"", b"\n"))
+        lines, text_starts = byte_view(pc.binary_join_element_wise(texts.cast(pa.large_binary()), nothing, line_feed))
+        data = b"".join([b"\n", lines, b" " * 8]).translate(byte_map)
         inside = np.frombuffer(data, np.uint8) > 0x20
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         starts = edges[::2].copy()
-        text_starts = np.cumsum([1, *(len(line) + 1 for line in lines)])
-        return cls(data, starts, edges[1::2] - starts, np.searchsorted(starts, text_starts))
+        return cls(data, starts, edges[1::2] - starts, np.searchsorted(starts, text_starts + 1))
 
     def eight_bytes_at(self, offsets: np.ndarray) -> np.ndarray:
         """The bytes from each offset on, as one little-endian number."""

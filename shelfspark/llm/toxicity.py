@@ -57,7 +57,7 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     uses = np.zeros((2, 1 << BUCKET_BITS), np.int64)
     for batch in batches:
         for row, toxic in enumerate(batch["toxic"].to_pylist()):
-            np.add.at(uses[toxic], Spellings.of(Passages.of(batch["text"][row : row + 1]).distinct).buckets(), 1)
+            np.add.at(uses[toxic], Spellings.of(Passages.of(batch["text"][row : row + 1]).distinct).buckets, 1)
     used = np.flatnonzero(uses.any(axis=0))
     yield pa.record_batch({"bucket": used, "harmless": uses[0, used], "toxic": uses[1, used]})
 
@@ -69,7 +69,7 @@ def _example(text: pa.Array, toxic: int, uses: np.ndarray) -> list[tuple[bytes,
     """
     passages = Passages.of(text)
     spellings = Spellings.of(passages.distinct)
-    buckets, places, own_uses = np.unique(spellings.buckets(), return_inverse=True, return_counts=True)
+    buckets, places, own_uses = np.unique(spellings.buckets, return_inverse=True, return_counts=True)
     others = uses[:, buckets]
     others[toxic] -= own_uses
     _, windows = passages.windows()
@@ -110,14 +110,24 @@ def _train(examples: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, Network]
     return embeddings, network
 
 
+def _resemblance_key(text: Column) -> Column:
+    """The least hash of the text's runs of three words, which most of its near copies share."""
+    shingles = F.regexp_extract_all(text, F.lit(r"(?<!\S)(?=(\S++\s++\S++\s++\S++))"))
+    return F.coalesce(F.array_min(F.transform(shingles, lambda shingle: F.xxhash64(shingle))), F.xxhash64(text))
+
+
 def _training_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """Distinct texts with their labels. The ids are drawn first, so that only the chosen texts are shuffled."""
+    """Labelled texts. The ids are drawn first, so that only the chosen texts are shuffled.
+
+    Near copies count once, or every rare word of a much-copied toxic text would look toxic.
+    """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     toxic_rows = int(max_rows * _TOXIC_SHARE)
     harmless = bounded_sample(known.where("toxic = 0"), max_rows - toxic_rows)
-    chosen = checkpoint(harmless.union(bounded_sample(known.where("toxic = 1"), toxic_rows)).drop("draw"))
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return checkpoint(texts.groupBy(readable("text").alias("text")).agg(F.max("toxic").alias("toxic")))
+    chosen = harmless.union(bounded_sample(known.where("toxic = 1"), toxic_rows))
+    texts = spread(documents.select("doc_id", "text")).join(F.broadcast(chosen), "doc_id")
+    alike = texts.groupBy(_resemblance_key(F.col("text")), "toxic").agg(F.min(readable("text")).alias("text"))
+    return checkpoint(alike.select("text", "toxic"))
 
 
 def fit_toxicity_model(
@@ -126,7 +136,7 @@ def fit_toxicity_model(
     """Train on at most `max_training_rows` of the documents that `labels` (`doc_id`, `toxic`) covers.
 
     Spark counts the evidence and picks two windows of each document; only those come to the network's training.
-    Labels with a null are skipped. Equal texts count once, as toxic if any of them is. Without examples of both kinds
+    Labels with a null are skipped, and repeated rows or texts count once per label. Without examples of both kinds
     the model gives all texts one score: near 1 if all labels are toxic, else near 0. Other columns are ignored.
     """
     sample = _training_sample(documents, labels, max_training_rows)
@@ -134,11 +144,12 @@ def fit_toxicity_model(
     buckets, *counts = counted.groupBy("bucket").sum("harmless", "toxic").toArrow().columns
     uses = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     uses[:, buckets.to_numpy()] = [column.to_numpy() for column in counts]
+    shared_uses = documents.sparkSession.sparkContext.broadcast(uses)
 
     @F.arrow_udf(from_arrow_type(_EXAMPLE))
     def windows(texts: pa.Array, toxic: pa.Array) -> pa.Array:
         rows = enumerate(toxic.to_pylist())
-        return pa.array([_example(texts[row : row + 1], label, uses) for row, label in rows], _EXAMPLE)
+        return pa.array([_example(texts[row : row + 1], label, shared_uses.value) for row, label in rows], _EXAMPLE)
 
     chosen = spread(sample).select(F.xxhash64("text").alias("order"), "toxic", windows("text", "toxic").alias("windows"))
     examples = chosen.toArrow().sort_by("order")
@@ -150,7 +161,7 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     """The score of each text's worst window. Each distinct word's inputs are worked out once."""
 
     def word_inputs(spellings: Spellings) -> np.ndarray:
-        evidence = spellings.strongest(model.evidence[spellings.buckets()])
+        evidence = spellings.strongest(model.evidence[spellings.buckets])
         return np.concatenate([evidence, spellings.embedded(model.embeddings)]).T
 
     passages = Passages.of(texts)
@@ -161,11 +172,12 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     for start in range(0, len(windows), _WINDOWS_PER_PASS):
         steps = windows[start : start + _WINDOWS_PER_PASS].T
         logits.append(model.network.forward(vectors.take(steps, axis=0).mT, steps >= 0)[0])
-    return sigmoid(np.maximum.reduceat(np.concatenate(logits), np.searchsorted(text, range(len(texts)))).astype(float))
+    worst = np.maximum.reduceat(np.concatenate(logits), np.searchsorted(text, np.arange(len(texts))))
+    return sigmoid(worst.astype(float)) * (np.diff(passages.bounds) > 0)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """From 0 to 1, how likely a whole text is toxic. A null text, or one without words, is one empty window."""
+    """From 0 to 1, how likely a whole text is toxic. A null text, or one without words, scores 0."""
 
     @F.arrow_udf("double")
     def score(batch: pa.Array) -> pa.Array:

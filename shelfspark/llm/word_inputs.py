@@ -11,19 +11,21 @@ from shelfspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BUCKET_BITS = 19
+BUCKET_BITS = 20
 WINDOW, STRIDE = 96, 72
 
 _GRAM_BYTES = (3, 5, 7)
-_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+_ODD_MULTIPLIERS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
 _SIGNS_TO_SPACES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256))
 
 
 class Spellings(NamedTuple):
-    """The hash buckets of some words, and of their character n-grams of every length, which lie end to end."""
+    """The features of some words: first the words themselves, then word by word their character n-grams.
 
-    words: np.ndarray
-    grams: np.ndarray
+    Every feature has two hash `buckets`, one in each row. Two features rarely share both.
+    """
+
+    buckets: np.ndarray
     gram_counts: np.ndarray
 
     @classmethod
@@ -33,34 +35,31 @@ class Spellings(NamedTuple):
         owners, places = runs(words.lengths)
         ahead, room = words.eight_bytes_at(words.starts[owners] + places - 1), words.lengths[owners] - places + 2
         ahead &= LOW_BYTES[np.minimum(room, 8)]
-        grams = np.stack([((ahead & LOW_BYTES[size]) << 8 | size) * _GOLDEN_RATIO for size in _GRAM_BYTES], axis=1)
-        word_buckets, gram_buckets = ((hashes >> 64 - BUCKET_BITS).view(np.int64) for hashes in (words.hashes(), grams))
-        return cls(word_buckets, gram_buckets.ravel(), words.lengths * len(_GRAM_BYTES))
-
-    @property
-    def gram_starts(self) -> np.ndarray:
-        """Where each word's n-grams begin."""
-        return np.cumsum(self.gram_counts) - self.gram_counts
+        grams = np.stack([ahead & LOW_BYTES[size] | size << 56 for size in _GRAM_BYTES], axis=1)
+        buckets = np.concatenate([words.hashes(), grams.ravel()]) * _ODD_MULTIPLIERS >> 64 - BUCKET_BITS
+        return cls(buckets.view(np.int64), words.lengths * len(_GRAM_BYTES))
 
-    def buckets(self) -> np.ndarray:
-        """The buckets of the words, followed by those of the n-grams."""
-        return np.concatenate([self.words, self.grams])
+    def _pooled(self, pool: np.ufunc, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own, of_grams = np.split(values, [len(self.gram_counts)], axis=-1)
+        return own, pool.reduceat(of_grams, np.cumsum(self.gram_counts) - self.gram_counts, axis=-1)
 
     def strongest(self, values: np.ndarray) -> np.ndarray:
-        """From a value for each of the `buckets`: a row with each word's own, and one with its n-grams' highest."""
-        own, of_grams = np.split(values, [len(self.words)])
-        return np.stack([own, np.maximum.reduceat(of_grams, self.gram_starts)])
+        """From values for the `buckets`: a row with each word's own, and one with its n-grams' highest.
+
+        A feature has the lower value of its two buckets, so it does not inherit a high one from a collision.
+        """
+        return np.stack(self._pooled(np.maximum, np.minimum(*values)))
 
     def embedded(self, table: np.ndarray) -> np.ndarray:
         """From `table[dimension, bucket]`: rows with each word's own embedding, then with the mean of its n-grams'."""
-        sums = np.add.reduceat(table.take(self.grams, axis=1), self.gram_starts, axis=1)
-        return np.concatenate([table.take(self.words, axis=1), sums / self.gram_counts], dtype=table.dtype)
+        own, sums = self._pooled(np.add, table.take(self.buckets[0], axis=1))
+        return np.concatenate([own, sums / self.gram_counts], dtype=table.dtype)
 
     def adjust(self, table: np.ndarray, changes: np.ndarray) -> None:
         """Pass wanted changes of the `embedded` rows back to the table."""
         for row, of_words, of_grams in zip(table, *np.split(changes, 2)):
             shared = np.repeat(of_grams / self.gram_counts, self.gram_counts)
-            np.add.at(row, self.buckets(), np.concatenate([of_words, shared], dtype=table.dtype))
+            np.add.at(row, self.buckets[0], np.concatenate([of_words, shared], dtype=table.dtype))
 
 
 class Passages(NamedTuple):
