@@ -28,13 +28,15 @@ MAX_TRAINING_ROWS = 8000
 THRESHOLD = 0.7
 
 _EMBEDDING_SIZE, _UNITS = 3, 8
-_STEPS, _BATCH_SIZE, _LEARNING_RATE, _EMBEDDING_RATE = 200, 32, 0.03, 0.5
+_STEPS, _BATCH_SIZE, _LEARNING_RATE, _EMBEDDING_RATE = 200, 32, 0.03, 0.1
 # The share of toxic documents in every training batch, and their most in the sample.
 _TOXIC_SHARE = 0.25
 _WINDOWS_PER_EXAMPLE = 2
 _WINDOWS_PER_PASS = 512
+# The loss allows for this share of wrong labels, so that those do not teach the network to trust chance words.
+_LABEL_NOISE = 0.02
 # Every bucket counts as if it had this many further uses in harmless documents.
-_PRIOR_USES = 6
+_PRIOR_USES = 3
 _EVIDENCE_SCALE = 3
 _EXAMPLE = pa.list_(pa.struct([("words", pa.string()), ("evidence", pa.binary())]))
 
@@ -102,7 +104,8 @@ def _train(examples: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, Network]
 
         worst = logits.reshape(len(batch), -1).argmax(axis=1) + _WINDOWS_PER_EXAMPLE * np.arange(len(batch))
         d_logits = np.zeros_like(logits)
-        d_logits[worst] = (sigmoid(logits[worst]) - labels[batch]) / len(batch)
+        errors = sigmoid(logits[worst]) - labels[batch]
+        d_logits[worst] = errors * (1 - abs(errors)) / (1 - abs(errors) + _LABEL_NOISE) / len(batch)
         gradients, d_inputs = network.backward(trace, d_logits)
         optimiser.step(gradients, _LEARNING_RATE * slowing)
         d_vectors = [np.bincount(windows.T.ravel() + 1, steps.ravel())[1:] for steps in d_inputs.swapaxes(0, 1)[2:]]

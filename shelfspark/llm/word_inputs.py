@@ -12,9 +12,9 @@ from shelfspark.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 BUCKET_BITS = 20
-WINDOW, STRIDE = 96, 72
+WINDOW, STRIDE = 192, 144
 
-_GRAM_BYTES = (3, 5, 7)
+_GRAM_BYTES = (5, 6, 7)
 _ODD_MULTIPLIERS = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
 _SIGNS_TO_SPACES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256))
 
