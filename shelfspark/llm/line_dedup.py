@@ -181,8 +181,9 @@ def _probed_by_shard(documents: DataFrame, index: LineIndex, min_documents: int,
     probes = checkpoint(probes.withColumn("shard", F.pmod("high", F.lit(index.shard_count))))
     copies = checkpoint(probes.groupBy("shard").agg(F.ceil(F.count("*") / probes_per_task).alias("copies")))
     routed = lookup(probes, copies, ["shard"]).withColumn("copy", F.pmod(F.xxhash64(*origin, "line"), "copies"))
-    shards = index.shards.join(copies, "shard").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    going = routed.groupBy("shard", "copy").cogroup(shards.groupBy("shard", "copy")).applyInArrow(answer, place_schema)
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+    shards = index.shards.join(copies, "shard").select(*index.shards.columns, every_copy).groupBy("shard", "copy")
+    going = routed.drop("copies").groupBy("shard", "copy").cogroup(shards).applyInArrow(answer, place_schema)
     dropped = going.groupBy(*origin).agg(F.collect_set("line").alias("dropped"))
     return documents.join(dropped, origin, "left").select("doc_id", clean("text", "dropped").alias("cleaned"))
 
