@@ -12,6 +12,9 @@ from shelfspark.scratch import checkpoint
 # Pieces are a fraction of a task's share, so that tasks stay even where the hash puts several pieces together.
 _PIECES_PER_TASK = 4
 
+# A Bloom filter has at most this many 64-bit cells. With ten million keys it lets under 1% of all others through.
+_FILTER_CELLS = 1 << 22
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `dimension`: by broadcast if it is small enough, else with the hot keys salted.
@@ -23,15 +26,52 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return salted_join(rows, dimension, keys, how)
 
 
-def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps at least the rows whose keys are in `wanted`, to spare a later shuffle the others.
+class BloomFilter:
+    """Tells most rows whose keys are not among the `wanted` ones from the rest, without a shuffle.
 
-    If the keys are too many to broadcast it keeps all rows, since filtering would take that very shuffle.
+    It is a table of cells, so its broadcast is bounded however many keys there are. Null is a key like any other.
     """
-    wanted = checkpoint(wanted.select(*keys).distinct())
+
+    def __init__(self, wanted: DataFrame, keys: Sequence[str]):
+        hashed = F.xxhash64(*[F.col(key).cast(wanted.schema[key].dataType) for key in keys])
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+        first_bit, second_bit = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        cell, bits = F.shiftright(hashed, 12).bitwiseAND(_FILTER_CELLS - 1), first_bit.bitwiseOR(second_bit)
+        self._cells = checkpoint(wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
+        self._passes = (cell == self._cells["_cell"]) & (bits.bitwiseAND(F.bitwise_not(self._cells["_bits"])) == 0)
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """All rows with wanted keys, and a few others."""
+        return rows.join(F.broadcast(self._cells), self._passes, "left_semi")
+
+    def failing(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not `passing`."""
+        return rows.join(F.broadcast(self._cells), self._passes, "left_anti")
+
+
+def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps at least the rows whose keys are in `wanted`, to spare a later shuffle the others."""
+    wanted = wanted.select(*keys)
     if fits_broadcast(wanted):
-        return lambda rows: rows.join(F.broadcast(wanted), list(keys), "left_semi")
-    return lambda rows: rows
+        return lambda rows: rows.join(F.broadcast(wanted), list(keys), "left_semi").select(*rows.columns)
+    return BloomFilter(wanted, keys).passing
+
+
+def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A 'left' or 'left_anti' join of wide rows of which few have a match. The others are never shuffled.
+
+    `few` should be a checkpoint. If it is too large to broadcast, `rows` is read twice.
+    """
+    if fits_broadcast(few):
+        return rows.join(F.broadcast(few), list(keys), how)
+    matches = BloomFilter(few, keys)
+    return matches.failing(rows).unionByName(matches.passing(rows).join(few, list(keys), how), allowMissingColumns=True)
+
+
+def once_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of each set of wide rows that are copies, as their equal `keys` show. Only repeated rows are shuffled."""
+    repeats = BloomFilter(rows.groupBy(*keys).count().where(F.col("count") > 1), keys)
+    return repeats.failing(rows).union(repeats.passing(rows).dropDuplicates(list(keys)))
 
 
 def _scatter(rows: DataFrame) -> Column:

@@ -60,7 +60,7 @@ def numbered(rows: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
     return laned.withColumn(name, (place - 1) * ID_LANES + F.col("_lane") + 1).drop("_lane")
 
 
-def with_fresh_ids(rows: DataFrame, name: str, keys: Sequence[str], used: DataFrame) -> DataFrame:
-    """The rows `numbered` above every value of `used[name]`."""
-    highest = used.agg(F.greatest(F.max(name), F.lit(0))).scalar()
+def with_fresh_ids(rows: DataFrame, name: str, keys: Sequence[str], used: DataFrame | int) -> DataFrame:
+    """The rows `numbered` above every value of `used[name]`, or above `used` if that is known to be the highest."""
+    highest = used if isinstance(used, int) else used.agg(F.greatest(F.max(name), F.lit(0))).scalar()
     return numbered(rows, name, keys).withColumn(name, F.col(name) + highest)

@@ -90,3 +90,19 @@ def spark_setting(spark, request):
 def no_broadcast(spark_setting):
     """Treat every table as too large to broadcast, as on a cluster."""
     spark_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def as_if_large(no_broadcast, spark_setting):
+    """Plan every job up front, as for tables too large to broadcast or to deal out."""
+    spark_setting("spark.sql.files.openCostInBytes", "1")
+    spark_setting("spark.sql.adaptive.enabled", "false")
+
+
+@pytest.fixture
+def checkpoint_dir(spark_setting, tmp_path_factory) -> Path:
+    """A new folder that takes this test's checkpoints."""
+    folder = tmp_path_factory.mktemp("own_checkpoints")
+    spark_setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    spark_setting("spark.checkpoint.dir", str(folder))
+    return folder

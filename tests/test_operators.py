@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfspark.operators import pairs
-from shelfspark.operators.joins import lookup, salted_join
+from shelfspark.operators.joins import BloomFilter, join_few, lookup, once_per_key, salted_join
 from shelfspark.operators.merge import first_per_key, last_per_key, new_rows, upsert, with_fresh_ids
 from shelfspark.operators.ranking import exact_medians, value_ranks, with_neighbours
 from shelfspark.operators.trees import resolve_tree
@@ -139,3 +139,23 @@ def test_a_deep_tree_is_resolved_beside_a_loop():
         assert resolved[node] == (True, 1, node, ">".join("x" * node), 2 if node <= 150 else 1)
     assert resolved[400] == (True, 1, 151, "x>" * 150, 1)
     assert resolved[500] == resolved[501] == (False, None, None, None, None)
+
+
+def test_a_bloom_filter_passes_every_wanted_key_and_hardly_any_other(spark):
+    rows = spark.range(100_000).selectExpr("nullif(id, 5) AS key")
+    wanted = BloomFilter(frame("key int", [(key,) for key in [None, *range(0, 100_000, 100)]]), ["key"])
+    passing = {key for (key,) in tuples(wanted.passing(rows))}
+    assert passing >= {None, *range(0, 100_000, 100)} and len(passing) < 1010
+    assert wanted.failing(rows).count() == 100_000 - len(passing)
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_joining_few_rows_without_a_broadcast_equals_a_plain_join(no_broadcast, how):
+    rows = frame("wide string, key int", [("a", 1), ("b", 1), ("c", 2), ("d", None)])
+    few = frame("key int, note string", [(1, "one"), (None, "none"), (9, "nine")])
+    assert_same_rows(join_few(rows, few, ["key"], how), rows.join(few, "key", how))
+
+
+def test_copies_are_reduced_to_one_by_their_key():
+    rows = frame("key int, wide string", [(1, "a"), (1, "a"), (1, "a"), (2, None), (None, "b"), (None, "b")])
+    assert tuples(once_per_key(rows, ["key"])) == [(None, "b"), (1, "a"), (2, None)]
