@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for `path`."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,7 +25,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the files and folders in `folder`; none if it does not exist."""
     file_system, location = resolve(spark, folder)
     listing = file_system.listStatus(location) if file_system.exists(location) else ()
-    return sorted(listing[index].getPath().getName() for index in range(len(listing)))
+    if not len(listing):
+        return []
+    # One text for the whole listing spares several calls into the JVM for every name.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    parent = listing[0].getPath().getParent().toString().rstrip("/")
+    return sorted(f",{listed}".split(f",{parent}/")[1:])
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -41,9 +47,10 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def write_folder(rows: DataFrame, folder: str) -> None:
+def write_folder(rows: DataFrame, folder: str, subfolders: str | None = None) -> None:
     """Write Parquet files to a new folder, and mark it complete even where the cluster's default is not to."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(folder, partitionBy=subfolders)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -7,9 +7,12 @@ batches harmless. One job writes a table at a time, and superseded folders are l
 """
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
-from typing import NamedTuple
+from itertools import takewhile
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +21,14 @@ from pyspark.sql.types import StructType
 from shelfspark.operators.merge import last_per_key, new_rows, upsert
 from shelfspark.sources import files
 
-_SNAPSHOT, _ADDITION = "snapshot", "addition"
+# A write labelled 'run--7' is one of several that together make up the write 'run'.
+PART_SEPARATOR = "--"
+
+# A merge stands for consecutive additions. Its label is the number of the first, and how often they were merged.
+_SNAPSHOT, _ADDITION, _MERGE = "snapshot", "addition", "merge"
 _LABEL = r"[\w.-]*"
-_FOLDER_NAME = re.compile(rf"(\d{{8}})-({_SNAPSHOT}|{_ADDITION})-({_LABEL})")
+_FOLDER_NAME = re.compile(rf"(\d{{8}})-({_SNAPSHOT}|{_ADDITION}|{_MERGE})-({_LABEL})")
+_PERIOD = "period"
 
 
 class _Version(NamedTuple):
@@ -28,32 +36,68 @@ class _Version(NamedTuple):
     kind: str
     label: str
 
+    @property
+    def first_number(self) -> str:
+        return self.label.partition(".")[0] if self.kind == _MERGE else self.number
+
+    @property
+    def tier(self) -> int:
+        return int(self.label.partition(".")[2]) if self.kind == _MERGE else 0
+
+
+_listings: ContextVar[dict[str, list[_Version]]] = ContextVar("listings")
+
+
+@contextmanager
+def listing_versions_once() -> Iterator[None]:
+    """Within the block, each table's folder is listed once, and only the block's own writes are seen after that."""
+    token = _listings.set({})
+    try:
+        yield
+    finally:
+        _listings.reset(token)
+
 
 class VersionedTable:
     """The table at `path`: its latest snapshot and the additions written since.
 
-    With a `key`, an added row replaces the earlier row with that key.
+    With a `key`, which no write may hold twice, an added row replaces the earlier row with that key. With `period`,
+    an SQL expression that gives every row a whole number, each write has a folder per period, and a reader can leave
+    out the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, key: Sequence[str] = ()):
-        self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None = None, key: Sequence[str] = (), period: str = ""
+    ):
+        self.spark, self.path, self.schema, self.key, self.period = spark, path, schema, list(key), period
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return any(self._complete(self._begun()))
+        return bool(self.last_write())
+
+    def last_write(self) -> str:
+        """The number of the latest complete write, as text that sorts; empty if there is none."""
+        return next((version.number for version in self._complete(self._own_writes())), "")
+
+    def last_label(self, prefix: str = "") -> str:
+        """The label of the latest complete write whose label begins with `prefix`; empty if there is none."""
+        labelled = (version for version in self._own_writes() if version.label and version.label.startswith(prefix))
+        return next((version.label for version in self._complete(labelled)), "")
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has completed."""
-        return bool(self._labelled(label))
+        """Whether a write with this very label has completed."""
+        return any(self._complete(version for version in self._own_writes() if version.label == label))
+
+    def read(self, before: str | None = None, periods: Collection[int] | None = None) -> DataFrame:
+        """The table, or only some `periods`, as it is now or was before the write labelled `before`.
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the write labelled `before`. Empty if never written."""
+        A table that was never written is empty.
+        """
         snapshot, additions = self._current(before)
         if not (self.key and additions):
-            return self._scan(snapshot + additions)
-        stamped = [self._scan([version]).withColumn("_version", F.lit(version.number)) for version in additions]
-        latest = last_per_key(reduce(DataFrame.union, stamped), self.key, ["_version"]).drop("_version")
-        return upsert(self._scan(snapshot), latest, self.key)
+            return self._scan(snapshot + additions, periods)
+        latest = self._latest_rows(additions, periods)
+        return upsert(self._scan(snapshot, periods), latest, self.key) if snapshot else latest
 
     def written(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
@@ -63,6 +107,22 @@ class VersionedTable:
         """Where the write with this label put its files."""
         return self._folder(self._labelled(label)[0])
 
+    def highest(self, column: str) -> int:
+        """The highest value that an integer column has ever held, or 0.
+
+        The answer is noted in the latest write's folder, so the next call reads only what was written in between.
+        """
+        mark, highest, unmarked = f"_HIGHEST-{column}-", 0, []
+        for version in self._complete(self._own_writes()):
+            if notes := [name for name in files.names_in(self.spark, self._folder(version)) if name.startswith(mark)]:
+                highest = int(notes[0].removeprefix(mark))
+                break
+            unmarked.append(version)
+        if unmarked:
+            highest = max(highest, self._scan(unmarked).agg(F.max(column)).first()[0] or 0)
+            files.touch(self.spark, f"{self._folder(unmarked[0])}/{mark}{highest}")
+        return highest
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table."""
         self._write(rows, _SNAPSHOT, label)
@@ -75,39 +135,86 @@ class VersionedTable:
         """Add those of `rows` whose `keys` the table does not hold yet."""
         self.append(new_rows(rows, self.read(), keys) if self.exists() else rows, label)
 
+    def follow(self, source: Self, derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Keep this table equal to `derive`, applied row by row to a keyless `source`. Only new writes are read."""
+        followed = self.last_label()
+        newer = list(source._complete(takewhile(lambda version: version.number > followed, source._own_writes())))
+        if any(version.kind == _SNAPSHOT for version in newer):
+            self.replace(derive(source.read()), newer[0].number)
+        elif newer:
+            self.append(derive(source._scan(newer)), newer[0].number)
+
+    def merge_additions(self, fan_in: int) -> None:
+        """Merge the latest additions whenever `fan_in` of them have been merged equally often.
+
+        Over n appends, that rewrites each row about log(n) times, and leaves about log(n) folders to read.
+        """
+        while True:
+            latest = self._current()[1][:fan_in]
+            if len(latest) < fan_in or len({version.tier for version in latest}) > 1:
+                return
+            rows = self._latest_rows(latest) if self.key else self._scan(latest)
+            label = f"{latest[-1].first_number}.{latest[0].tier + 1}"
+            self._write(rows if self.period else rows.hint("rebalance"), _MERGE, label)
+
     def compact(self, max_additions: int = 0) -> None:
         """Fold the additions into a new snapshot if there are more than `max_additions`."""
         if len(self._current()[1]) > max_additions:
             self.replace(self.read())
 
     def _begun(self) -> list[_Version]:
-        """All writes, complete or not, newest first."""
-        matches = map(_FOLDER_NAME.fullmatch, reversed(files.names_in(self.spark, self.path)))
-        return [_Version(*match.groups()) for match in matches if match]
+        """All folders, complete or not, newest first."""
+        listings = _listings.get({})
+        if self.path not in listings:
+            matches = map(_FOLDER_NAME.fullmatch, reversed(files.names_in(self.spark, self.path)))
+            listings.setdefault(self.path, [_Version(*match.groups()) for match in matches if match])
+        return listings[self.path]
+
+    def _own_writes(self) -> Iterator[_Version]:
+        return (version for version in self._begun() if version.kind != _MERGE)
 
     def _complete(self, versions: Iterable[_Version]) -> Iterator[_Version]:
         return (version for version in versions if files.is_complete(self.spark, self._folder(version)))
 
     def _labelled(self, label: str) -> list[_Version]:
-        return list(self._complete(version for version in self._begun() if version.label == label))
+        with_parts = label + PART_SEPARATOR
+        writes = (version for version in self._own_writes() if (version.label + PART_SEPARATOR).startswith(with_parts))
+        return list(self._complete(writes))
 
     def _current(self, before: str | None = None) -> tuple[list[_Version], list[_Version]]:
-        """The latest snapshot, if there is one, and the additions since."""
-        versions = self._begun()
-        if before and (limit := self._labelled(before)):
-            versions = versions[versions.index(limit[0]) + 1 :]
+        """The latest snapshot, if there is one, and the additions since, with merges in place of what they cover."""
+        limit = self._labelled(before)[-1:] if before else []
         additions = []
-        for version in self._complete(versions):
+        for version in self._begun():
+            is_covered = limit and version.number >= limit[0].first_number
+            if is_covered or not any(self._complete([version])):
+                continue
             if version.kind == _SNAPSHOT:
                 return [version], additions
             additions.append(version)
+            limit = [version]
         return [], additions
 
     def _folder(self, version: _Version) -> str:
         return f"{self.path}/{'-'.join(version)}"
 
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        return files.read_folders(self.spark, [self._folder(version) for version in versions], self.schema)
+    def _scan(self, versions: list[_Version], periods: Collection[int] | None = None) -> DataFrame:
+        folders = [self._folder(version) for version in versions]
+        if self.period:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in files.names_in(self.spark, folder)
+                if name.startswith(_PERIOD) and (periods is None or int(name.partition("=")[2]) in periods)
+            ]
+        return files.read_folders(self.spark, folders, self.schema)
+
+    def _latest_rows(self, additions: list[_Version], periods: Collection[int] | None = None) -> DataFrame:
+        scans = {version.number: self._scan([version], periods) for version in additions}
+        if len(additions) == 1:
+            return scans[additions[0].number]
+        stamped = [rows.withColumn("_version", F.lit(number)) for number, rows in scans.items()]
+        return last_per_key(reduce(DataFrame.union, stamped), self.key, ["_version"]).drop("_version")
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(_LABEL, label):
@@ -116,5 +223,9 @@ class VersionedTable:
             return
         if self.schema:
             rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)])
-        number = max((int(version.number) for version in self._begun()), default=0) + 1
-        files.write_folder(rows, self._folder(_Version(f"{number:08d}", kind, label)))
+        begun = self._begun()
+        version = _Version(f"{int(begun[0].number) + 1 if begun else 1:08d}", kind, label)
+        _listings.get({})[self.path] = [version, *begun]
+        if self.period:
+            rows = rows.withColumn(_PERIOD, F.expr(self.period)).hint("rebalance", _PERIOD)
+        files.write_folder(rows, self._folder(version), _PERIOD if self.period else None)

@@ -50,9 +50,9 @@ class Warehouse:
         """The table `name`, with its declared schema."""
         return self.side_table(name, SCHEMAS[name], TABLE_KEYS.get(name, ()))
 
-    def side_table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
+    def side_table(self, name: str, schema: str, key: Sequence[str] = (), period: str = "") -> VersionedTable:
         """A table that one job keeps for itself: its results, or a record of what it has done."""
-        return VersionedTable(self.spark, f"{self.root}/{name}", schema, key)
+        return VersionedTable(self.spark, f"{self.root}/{name}", schema, key, period)
 
     def after_run(self, name: str, run_id: str) -> DataFrame:
         """The table `name` as a run that appended to it left it, with `is_new` on the rows of that run."""

@@ -16,10 +16,11 @@ def stopping_at(table_path: str):
     """The block must end because its first write to the table failed, leaving files without a completion mark."""
     write_folder = files.write_folder
 
-    def write_or_stop(rows, folder):
+    def write_or_stop(rows, folder, subfolders=None):
         if not folder.startswith(f"{table_path}/"):
-            return write_folder(rows, folder)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+            return write_folder(rows, folder, subfolders)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(folder, partitionBy=subfolders)
         raise Stopped(f"stopped while writing {folder}")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped while writing"):
