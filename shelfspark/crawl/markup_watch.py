@@ -4,10 +4,10 @@ A selector that stops matching raises no error: the loads just store defaults, s
 shows it on the first day, as a fall in the share of pages on which the selector finds anything.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.extract.category_pages import CATEGORY_PAGE
@@ -22,17 +22,33 @@ from shelfspark.sources.inputs import read_table
 SELECTORS_BY_KIND = {"product": PRODUCT_PAGE, "review": REVIEW_PAGE, "offers": OFFERS_PAGE, "category": CATEGORY_PAGE}
 
 
+def _fields(selectors: Mapping[str, Selector]) -> Iterator[list[str]]:
+    """The names that lead to each selector and to each of its parts, at any depth."""
+    for name, selector in selectors.items():
+        yield [name]
+        yield from ([name, *inner] for inner in _fields(selector.parts))
+
+
+def _is_found(scope: Column, field: Sequence[str]) -> Column:
+    name, *inner = field
+    return F.exists(scope[name], lambda match: _is_found(match, inner)) if inner else found(scope[name])
+
+
 def _hits(pages: DataFrame, kind: str, selectors: Mapping[str, Selector]) -> DataFrame:
     loaded = parse_pages(pages, {**BLOCK_PAGE, **selectors}, kind).where(capture_defect().isNull())
-    fields = [found(f"page.{name}").alias(name) for name in selectors if name not in BLOCK_PAGE]
-    dated = loaded.select("kind", F.col("fetched_at").cast("date").alias("crawling_date"), *fields)
-    return dated.unpivot(["kind", "crawling_date"], None, "field", "is_found")
+    hits = [
+        F.struct(F.lit(".".join(field)).alias("field"), _is_found(F.col("page"), field).alias("is_found"))
+        for field in _fields(selectors)
+        if field[0] not in BLOCK_PAGE
+    ]
+    return loaded.select("kind", F.col("fetched_at").cast("date").alias("crawling_date"), F.inline(F.array(*hits)))
 
 
 def daily_match_shares(pages: DataFrame, min_pages: int = 10) -> DataFrame:
     """Per kind of page, selector and day: the `share` of the pages that loaded on which the selector matched.
 
-    It `is_suspect` if the day has `min_pages` or more and the share is under half of that of all earlier days.
+    A selector's parts count as fields of their own, such as 'items.story'. A share `is_suspect` if the day has
+    `min_pages` or more and it is under half of that of all earlier days.
     """
     field = ["kind", "field"]
     earlier = Window.partitionBy(*field).orderBy("crawling_date").rowsBetween(Window.unboundedPreceding, -1)

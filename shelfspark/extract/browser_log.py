@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import from_epoch_millis
-from shelfspark.functions.json_values import json_integer, json_text, parse_document
+from shelfspark.functions.json_values import allow_repeated_keys, json_integer, json_text, parse_document
 from shelfspark.operators.sizing import spread, with_costly_column
 from shelfspark.queries import query
 from shelfspark.sources.inputs import read_table
@@ -12,6 +12,7 @@ from shelfspark.sources.inputs import read_table
 
 def log_events(log: DataFrame) -> DataFrame:
     """One typed event per row of the log. Whatever cannot be read is null; no row is dropped."""
+    allow_repeated_keys(log.sparkSession)
     outer = with_costly_column(spread(log), "outer", parse_document(F.col("entry")))
     both = with_costly_column(outer, "inner", parse_document(json_text("outer", "$.message")))
     urls = [json_text("inner", f"$.message.params.{side}.url") for side in ("request", "response")]

@@ -31,6 +31,7 @@ def read_category_pages(pages: DataFrame, page_bound: int = PAGE_BOUND) -> DataF
     is_comparison = F.transform("page.tabs", lambda tab: tab["text"].contains(COMPARISON_TAB_LABEL))
     summary = parse_pages(pages, CATEGORY_PAGE, "category").select(
         "page_id",
+        "url",
         "fetched_at",
         F.size("page.cards").alias("cards"),
         F.array_compact(F.transform("page.cards", lambda card: first(card["title"])["value"])).alias("links"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.extract.pages import BLOCK_PAGE, is_block_page
-from shelfspark.functions.json_values import json_amount, json_integer, json_text, parse_document
+from shelfspark.functions.json_values import allow_repeated_keys, json_amount, json_integer, json_text, parse_document
 from shelfspark.functions.markup import Selector, Tag, first_text, select_elements
 from shelfspark.functions.text import is_blank, trimmed
 from shelfspark.operators.merge import first_per_key
@@ -35,6 +35,7 @@ ID_ONLY = "struct<id: string>"
 
 def with_results(responses: DataFrame, entry_type: str = WHOLE_ENTRY) -> DataFrame:
     """Add `is_json`, `is_good`, and a good response's `total` and `entries` (a list of `entry_type`)."""
+    allow_repeated_keys(responses.sparkSession)
     document = parse_document(F.when(F.col("status") == 200, F.col("body")))
     result = F.struct(
         json_integer("_document", "$.shoppingResult.total").alias("total"),
@@ -52,8 +53,12 @@ def with_results(responses: DataFrame, entry_type: str = WHOLE_ENTRY) -> DataFra
 
 
 def saved_results(responses: DataFrame) -> DataFrame:
-    """A checkpoint of `with_results`, so that each body is parsed once. Only bad responses keep their body."""
-    return checkpoint(with_results(responses).withColumn("body", F.when(~F.col("is_good"), F.col("body"))))
+    """A checkpoint of `with_results`, so that each body is parsed once. Only bad responses keep their body.
+
+    `row_no` tells even repeated rows apart, so rows can be chosen by their short columns and fetched afterwards.
+    """
+    columns = {"body": F.when(~F.col("is_good"), F.col("body")), "row_no": F.monotonically_increasing_id()}
+    return checkpoint(with_results(responses).withColumns(columns))
 
 
 def with_verdicts(results: DataFrame) -> DataFrame:
@@ -81,9 +86,9 @@ def usable_tries(results: DataFrame, try_limit: int = TRY_LIMIT) -> DataFrame:
     return results.where(F.col("is_good") & (F.col("attempt") <= try_limit))
 
 
-def page_answers(results: DataFrame, try_limit: int = TRY_LIMIT) -> DataFrame:
-    """The answer of every page that has one, out of the rows of `with_results`."""
-    candidates = usable_tries(results, try_limit).select(*PAGE, "attempt", "resp_id", "total", "entries")
+def page_answers(results: DataFrame, try_limit: int = TRY_LIMIT, content: str = "entries") -> DataFrame:
+    """The answer of every page that has one, out of the rows of `with_results`, with their column `content`."""
+    candidates = usable_tries(results, try_limit).select(*PAGE, "attempt", "resp_id", "total", content)
     return first_per_key(candidates, PAGE, ["attempt", "resp_id"])
 
 

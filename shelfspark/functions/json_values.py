@@ -1,6 +1,6 @@
 """Strict JSON reading on Spark's VARIANT type, which keeps 12, 12.0 and "12" apart."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import amount
@@ -8,8 +8,16 @@ from shelfspark.functions.text import amount
 _END_MARK = "end of the wrapped JSON document"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Have the session read an object that repeats a key as the valid JSON that it is; the last value counts.
+
+    Spark offers this only as a setting, so every reader of JSON calls this for the session of its input.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column) -> Column:
-    """The text as a VARIANT if all of it is one valid JSON value, else null.
+    """The text as a VARIANT if all of it is one valid JSON value, else null. See also `allow_repeated_keys`.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore parsed inside a
     list that ends with a mark, and the mark is in second place only if nothing else followed the value.

@@ -68,7 +68,7 @@ class Selector:
 
     Every match gives a struct of `text` (null if `text` is off), the value of `attribute` as `value`, and a list
     of matches for each of `parts`, which are selectors applied inside that match alone. With `exclusive`, a match
-    takes no parts from matches nested in it, as happens to the items after one that was left open.
+    takes neither parts nor text from matches nested in it, as happens to the items after one that was left open.
     """
 
     def __init__(
@@ -133,14 +133,15 @@ class _Page:
             done = bisect_left(candidates, self.ends.get(scope, self.size), start)
             yield from candidates[start:done]
 
-    def _text(self, element: int) -> str:
-        pieces = self.texts[element + 1 : self.ends.get(element, self.size) + 1]
-        return "".join(map(unescape, pieces)).strip(" \t\r\n")
+    def _text(self, element: int, outside_of: Sequence[int]) -> str:
+        cut = bisect_left(outside_of, element)
+        end = min([self.ends.get(element, self.size), *outside_of[cut : cut + 1]])
+        return "".join(map(unescape, self.texts[element + 1 : end + 1])).strip(" \t\r\n")
 
-    def _match(self, selector: Selector, element: int) -> tuple:
-        nested = list(self._inside([element], selector.path[-1])) if selector.exclusive else ()
+    def _match(self, selector: Selector, element: int, outside_of: Sequence[int]) -> tuple:
+        nested = list(self._inside([element], selector.path[-1])) if selector.exclusive else outside_of
         return (
-            self._text(element) if selector.text else None,
+            self._text(element, nested) if selector.text else None,
             tag_attributes(self.tag_rests[element]).get(selector.attribute) if selector.attribute else None,
             *[self.select(part, element, nested) for part in selector.parts.values()],
         )
@@ -150,7 +151,7 @@ class _Page:
         for test in selector.path:
             elements = list(self._inside(elements, test))
         foreign = set(self._inside(outside_of, selector.path[-1])) if outside_of else ()
-        return [self._match(selector, element) for element in elements if element not in foreign]
+        return [self._match(selector, element, outside_of) for element in elements if element not in foreign]
 
 
 def tag_attributes(tag_rest: str) -> dict[str, str]:

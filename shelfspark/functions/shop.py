@@ -39,11 +39,16 @@ def no_date() -> Column:
     return F.lit(NO_DATE.isoformat()).cast("date")
 
 
+def date_written() -> Column:
+    """A review's date, or `NO_DATE`; never null."""
+    return F.coalesce("review_date", no_date())
+
+
 def review_identity() -> Column:
     """A 32-byte digest of what makes a review the same review: product, user, date, title and text.
 
     Nulls count as '' or `NO_DATE`. Joining and grouping on the digest keeps the texts out of the shuffle.
     """
     texts = [or_empty(name) for name in ("user_id", "review_title", "review_text")]
-    numbers = [F.col("prd_id"), F.unix_date(F.coalesce("review_date", no_date())), *map(F.octet_length, texts)]
+    numbers = [F.col("prd_id"), F.unix_date(date_written()), *map(F.octet_length, texts)]
     return F.unhex(F.sha2(F.concat_ws(":", *[number.cast("string") for number in numbers], *texts), 256))

@@ -14,8 +14,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs the next aggregate a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON object that repeats a key is still valid; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Iterations and stream batches repeat their plans, which then need not be compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from shelfspark.crawl.markup_watch import daily_match_shares
 from shelfspark.extract.review_pages import review_items
 from shelfspark.functions.markup import Selector, Tag, script_content, select_elements
-from tests.support.samples import page, product_html, review_item, reviews_html
+from tests.support.samples import offers_html, page, product_html, review_item, reviews_html
 from tests.support.soup import parse
 from tests.support.tables import frame, tuples
 
@@ -69,3 +69,19 @@ def test_a_renamed_class_shows_as_a_fall_of_one_selector():
     pages = [page(no, "product", html, minute=day * 24 * 60) for no, (html, day) in enumerate(captures)]
     suspects = daily_match_shares(frame("shop_pages", pages), min_pages=2).where("is_suspect")
     assert tuples(suspects, "field", "pages", "matched", "share_before") == [("grade", 2, 0, 1.0)]
+
+
+def test_a_story_left_open_in_an_open_review_ends_where_the_next_review_begins():
+    left_open = review_item("first").removesuffix("</p></li>")
+    html = reviews_html("name", left_open, review_item("second", user="lee"))
+    items = review_items(frame("shop_pages", [page(1, "review", html)]))
+    assert tuples(items, "review_text", "user_id") == [("first", "kim"), ("second", "lee")]
+
+
+def test_renamed_classes_of_nested_parts_are_flagged():
+    kinds = {"review": reviews_html("tea", review_item("good")), "offers": offers_html("store/1")}
+    pages = [page(1, kind, html) for kind, html in kinds.items()]
+    for kind, html in kinds.items():
+        pages.append(page(2, kind, html.replace("story", "tale").replace("seller-link_", "link_"), minute=24 * 60))
+    suspects = daily_match_shares(frame("shop_pages", pages), min_pages=1).where("is_suspect")
+    assert tuples(suspects, "field") == [("items.story",), ("sellers.cells.links",)]
