@@ -66,11 +66,15 @@ def predict_prices(products: DataFrame) -> DataFrame:
         F.ln(if_positive("price")).alias("log_price"),
         F.pmod(F.hash("prd_id"), F.lit(len(_FOLDS))).alias("fold"),
     )
-    overall = described.agg(*[F.avg(_outside(fold, F.col("log_price"))) for fold in _FOLDS]).first()
-    described = described.withColumn("fitted", F.lit(list(overall)).cast("array<double>"))
+    log_price = F.col("log_price")
+    fold_means = [F.avg(_outside(fold, log_price)) for fold in _FOLDS]
+    total, count, *overall = described.agg(F.sum(log_price), F.count(log_price), *fold_means).first()
+    described = described.withColumn("fitted", F.lit(overall).cast("array<double>"))
     for trait in _traits():
         described = _add_effects(described, trait)
-    predicted = F.exp(F.col("fitted")[F.col("fold")])
+    # A fold that holds all known prices has no model, and gets the mean of the other products' prices.
+    mean_of_others = F.try_divide((total or 0.0) - F.zeroifnull(log_price), count - log_price.isNotNull().cast("int"))
+    predicted = F.exp(F.coalesce(F.col("fitted")[F.col("fold")], mean_of_others))
     return described.select(
         "prd_id",
         "known_price",

@@ -1,32 +1,55 @@
-"""The themes of the reviews, found without a lexicon by latent Dirichlet allocation."""
+"""The themes of the reviews, found without a lexicon by latent Dirichlet allocation.
 
+Every word of every review takes part, in the same way at any size: words are hashed instead of being cut down to a
+vocabulary, and fillers are weighed down instead of being dropped.
+"""
+
+import math
+
+import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.analysis.catalog import product_brands
-from shelfspark.analysis.vocabulary import reviews_per_word
 from shelfspark.functions.text import words
-from shelfspark.operators.sizing import spread
+from shelfspark.operators.ranking import top_per_group
+from shelfspark.operators.sizing import spread, with_costly_column
 from shelfspark.queries import query
-from shelfspark.scratch import checkpoint_measuring
+from shelfspark.scratch import checkpoint, checkpoint_measuring, release
 from shelfspark.sources.inputs import read_tables
 
-_UPDATES = 20
-_MIN_REVIEWS_PER_UPDATE = 4000
+WORD_BUCKETS = 1 << 16
+UPDATES = 15
+
+# A word in more than this share of the reviews weighs less the commoner it is, but never nothing.
+_FILLER_SHARE, _MIN_WEIGHT = 0.02, 0.05
 _MIX_SCHEMA = "brand_key string, topic int, leading_words string, reviews bigint, share double"
 
 
-def topic_vocabulary(reviews: DataFrame, size: int, min_reviews: int = 5, max_share: float = 0.05) -> list[str]:
-    """The `size` most used words that can mark a theme; the model holds this list, so it has to be bounded.
+def _weighted(counted: DataFrame) -> DataFrame:
+    """Add `features`: the hashed word `counts`, with fillers weighed down by their inverse document frequency."""
+    rarity = IDF(inputCol="counts").fit(counted).idf.toArray() / -math.log(_FILLER_SHARE)
+    weights = Vectors.dense(np.clip(rarity, _MIN_WEIGHT, 1))
+    return ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features").transform(counted)
 
-    Words in more than `max_share` of the reviews are fillers, unless there are too few reviews to tell.
-    """
-    max_reviews = max(reviews.count() * max_share, 20 * min_reviews)
-    telling = reviews_per_word(reviews).where(F.col("reviews").between(min_reviews, max_reviews))
-    return [row.word for row in telling.orderBy(F.desc("reviews"), "word").take(size)]
+
+def _leading_words(mixes: DataFrame, overall_shares: tuple[float, ...], places: int) -> DataFrame:
+    """Per `topic`, the words that are both frequent in it and more frequent there than elsewhere."""
+    shares = F.array(*[F.avg(F.col("mix")[index]) for index in range(len(overall_shares))])
+    relevance = F.col("reviews") * F.col("share") * F.ln(F.col("share") / F.lit(list(overall_shares))[F.col("index")])
+    return (
+        mixes.select(F.explode("words").alias("word"), "mix")
+        .groupBy("word")
+        .agg(F.count("*").alias("reviews"), shares.alias("shares"))
+        .select("word", "reviews", F.posexplode("shares").alias("index", "share"))
+        .transform(top_per_group, ["index"], [relevance.desc(), "word"], places)
+        .groupBy((F.col("index") + 1).alias("topic"))
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("leading_words"))
+    )
 
 
 def brand_topic_mix(
@@ -34,39 +57,42 @@ def brand_topic_mix(
     products: DataFrame,
     topics: int = 10,
     leading_words: int = 8,
-    vocabulary_size: int = 50_000,
+    word_buckets: int = WORD_BUCKETS,
+    updates: int = UPDATES,
     seed: int = 1,
 ) -> DataFrame:
     """One row per brand and theme: the theme's leading words, and its mean `share` in the brand's `reviews`.
 
-    Reviews without a word of the vocabulary have no theme and are not counted.
+    Each of the `updates` reads as many reviews as there are. Reviews without any word have no theme and do not count.
     """
-    vocabulary = topic_vocabulary(reviews, vocabulary_size)
-    if not vocabulary:
+    texts = with_costly_column(spread(reviews.select("prd_id", "review_text")), "words", words("review_text"))
+    hashing = HashingTF(numFeatures=word_buckets, inputCol="words", outputCol="counts")
+    counted = hashing.transform(texts.where(F.size("words") > 0))
+    counted = checkpoint(counted.select("prd_id", F.array_distinct("words").alias("words"), "counts"))
+    if counted.isEmpty():
         return reviews.sparkSession.createDataFrame([], _MIX_SCHEMA)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    texts = spread(reviews.select("prd_id", "review_text")).withColumn("words", words("review_text"))
-    counts, (size,) = checkpoint_measuring(counter.transform(texts).select("prd_id", "features"), F.count("*"))
-    # The updates together read about as many reviews as there are; a small table is read several times.
-    batch_share = min(max(1 / _UPDATES, _MIN_REVIEWS_PER_UPDATE / size), 1.0)
-    model = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0).fit(counts)
-
-    described = sorted(model.describeTopics(leading_words).take(topics))
-    names = F.lit([" ".join(vocabulary[index] for index in topic.termIndices) for topic in described])
+    weighted = _weighted(counted)
+    model = LDA(k=topics, seed=seed, maxIter=updates, subsamplingRate=1.0, learningOffset=1.0).fit(weighted)
+
+    mixes = model.transform(weighted).select("prd_id", "words", vector_to_array("topicDistribution").alias("mix"))
+    mixes, overall_shares = checkpoint_measuring(mixes, *[F.avg(F.col("mix")[index]) for index in range(topics)])
+    release(counted)
     return (
-        model.transform(counts)
-        .select("prd_id", F.posexplode(vector_to_array("topicDistribution")).alias("index", "share"))
-        .where(F.col("share") > 0)
+        mixes.select("prd_id", F.posexplode("mix").alias("index", "share"))
         .groupBy("prd_id", "index")
         .agg(F.count("*").alias("reviews"), F.sum("share").alias("share"))
         .join(product_brands(products), "prd_id")
         .groupBy("brand_key", (F.col("index") + 1).alias("topic"))
         .agg(F.sum("reviews").alias("reviews"), (F.sum("share") / F.sum("reviews")).alias("share"))
-        .select("brand_key", "topic", F.element_at(names, F.col("topic")).alias("leading_words"), "reviews", "share")
+        .join(F.broadcast(checkpoint(_leading_words(mixes, overall_shares, leading_words))), "topic")
+        .select("brand_key", "topic", "leading_words", "reviews", "share")
     )
 
 
 @query
-def review_topics(spark: SparkSession, data_dir: str, topics: int = 10) -> DataFrame:
+def review_topics(
+    spark: SparkSession, data_dir: str, topics: int = 10, word_buckets: int = WORD_BUCKETS, updates: int = UPDATES
+) -> DataFrame:
     """The themes of the reviews with their leading words, and each brand's mix of them."""
-    return brand_topic_mix(*read_tables(spark, data_dir, "reviews", "products"), topics)
+    tables = read_tables(spark, data_dir, "reviews", "products")
+    return brand_topic_mix(*tables, topics, word_buckets=word_buckets, updates=updates)

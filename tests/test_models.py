@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import date
 from statistics import fmean, median
 
@@ -13,9 +14,9 @@ from shelfspark.models.forecast import forecast_sales
 from shelfspark.models.prices import predict_prices
 from shelfspark.models.review_sentiment import learned_review_sentiment
 from shelfspark.models.segments import brand_segments, segment_brands
-from shelfspark.models.topics import brand_topic_mix
+from shelfspark.models.topics import brand_topic_mix, review_topics
 from shelfspark.sources.inputs import read_table
-from tests.support.by_hand import grouped
+from tests.support.by_hand import grouped, trim, words
 from tests.support.samples import product, review
 from tests.support.tables import assert_same_rows, frame, rows_of, tuples, write_tables
 
@@ -118,8 +119,26 @@ def test_topics_recover_two_planted_themes():
     products = frame("products", [product(1, brand="One"), product(2, brand="Two")])
     mix = brand_topic_mix(frame("reviews", [*reviews, review(200, None)]), products, topics=2, leading_words=5)
     leading = tuples(mix.where("share > 0.8"), "brand_key", "reviews", "leading_words")
-    assert [(brand, count, set(words.split())) for brand, count, words in leading] == [
+    assert [(brand, count, set(theme.split())) for brand, count, theme in leading] == [
         ("one", 100, set(themes[1].split())),
         ("two", 100, set(themes[2].split())),
     ]
     assert brand_topic_mix(frame("reviews", []), products).dtypes == mix.dtypes
+
+
+def test_every_review_with_a_word_counts_in_its_brands_themes(spark, data_dir, tables):
+    brands = {row["prd_id"]: trim(row["brand"] or "").lower() for row in tables["products"]}
+    worded = Counter(brands.get(row["prd_id"]) for row in tables["reviews"] if words(row["review_text"]))
+    themes = grouped(rows_of(review_topics(spark, data_dir, topics=4, updates=3)), "brand_key")
+    assert {rows[0]["brand_key"] for rows in themes.values()} == set(filter(None, worded))
+    for rows in themes.values():
+        assert [row["reviews"] for row in rows] == [worded[rows[0]["brand_key"]]] * 4
+        assert sum(row["share"] for row in rows) == pytest.approx(1)
+
+
+def test_prices_are_predicted_even_if_all_known_ones_fall_in_one_fold(spark):
+    ids = [prd_id for (prd_id,) in tuples(spark.range(200).where("pmod(hash(id), 5) = 0"))][:12]
+    products = [product(prd_id, price=1000) for prd_id in ids[2:]] + [product(ids[0], price=5), product(ids[1])]
+    predicted = dict(tuples(predict_prices(frame("products", products)), "prd_id", "predicted_price"))
+    assert None not in predicted.values()
+    assert predicted[ids[0]] == pytest.approx(1000)
