@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.merge import numbered
 from shelfspark.operators.sizing import fits_broadcast
-from shelfspark.scratch import checkpoint
+from shelfspark.scratch import checkpoint, release
 
 ARCS_PER_PIECE = 50_000
 
@@ -31,14 +31,17 @@ class Graph(NamedTuple):
     def from_edges(cls, edges: DataFrame, arcs_per_piece: int = ARCS_PER_PIECE) -> "Graph":
         """The graph of distinct edges `a`, `b`, `weight`. A loop counts twice for its node but gives no arc."""
         ends = F.stack(F.lit(2), "a", "b", "b", "a").alias("source_name", "target_name")
-        arcs = checkpoint(edges.select("a", "b", "weight")).select(ends, "weight")
+        edges = checkpoint(edges.select("a", "b", "weight"))
+        arcs = edges.select(ends, "weight")
         sizes = [F.count("*").alias("degree"), F.sum("weight").alias("strength")]
         nodes = checkpoint(numbered(arcs.groupBy(F.col("source_name").alias("name")).agg(*sizes), "node", ["name"]))
         for end in ("source", "target"):
             arcs = lookup(arcs, nodes.toDF(f"{end}_name", f"{end}_degree", f"{end}_strength", end), [f"{end}_name"])
         piece = F.pmod(F.hash("target"), _pieces("source_degree", arcs_per_piece))
         arcs = arcs.where(F.col("source") != F.col("target")).withColumn("piece", piece)
-        return cls(nodes, checkpoint(arcs.drop("source_name", "target_name")), arcs_per_piece)
+        graph = cls(nodes, checkpoint(arcs.drop("source_name", "target_name")), arcs_per_piece)
+        release(edges)
+        return graph
 
     def send(self, values: DataFrame) -> DataFrame:
         """The arcs, each with its source's row of `values`, which must hold `node` and `degree`."""

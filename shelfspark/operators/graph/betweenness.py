@@ -1,15 +1,15 @@
 """Betweenness centrality from the shortest paths of sampled pivots (Brandes and Pich, 2007).
 
-One row per arc and pivot would be billions of rows even for a small graph, so the searches run as products of
-matrix blocks. Nodes are hashed into blocks, and pivots are dealt into batches. Each level of the search is one
-shuffle by block and batch: a task adds up the messages to a block, and multiplies the outcome with each tile of
-arcs that leaves the block. It holds one message or tile at a time.
+One row per arc and pivot would be billions of rows even for a small graph, so the searches run as products of a sparse
+matrix with blocks of vectors. Nodes are hashed into blocks, and pivots are dealt into batches. The arcs that leave a
+block are laid out once, in strips of bounded size, and stay where they are. A level of the search moves only its
+frontier to the strips, and the sums that they produce on to the blocks of their targets.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import reduce
-from itertools import groupby
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,29 +18,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfspark.operators.graph.base import STEPS_PER_CHECKPOINT, Graph, repeatable_sum
+from shelfspark.operators.graph.base import Graph, repeatable_sum
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.sizing import shuffle_tasks
-from shelfspark.scratch import checkpoint, checkpoint_measuring
+from shelfspark.scratch import checkpoint, checkpoint_measuring, release
 from shelfspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _PIVOTS_PER_BATCH = 256
+_ARCS_PER_SUM = 512
 _STANDARD_ERRORS = 4
 
 # The kinds of rows, in the order in which a task needs them. A frontier holds the numbers of shortest paths to the
 # nodes at one distance from each pivot; scores are each node's sum of dependencies and of their squares.
-_SCORES, _FRONTIER, _PIVOTS, _MESSAGE, _TILE = range(5)
+_SCORES, _FRONTIER, _PIVOTS, _MESSAGE = range(4)
 
 _ROW = pa.schema(
     [
         ("block", pa.int32()),
         ("batch", pa.int32()),
         ("kind", pa.int32()),
-        ("peer", pa.int32()),  # the block that a message comes from or a tile leads to
+        ("strip", pa.int64()),  # where a message comes from, which fixes the order of summing
         ("places", pa.list_(pa.int32())),  # the nodes of this block that the row is about
-        ("targets", pa.list_(pa.int32())),  # for each of them: an arc's end in the peer, or its number as a pivot
+        ("pivot_numbers", pa.list_(pa.int32())),
         ("mask", pa.binary()),  # a bit per place and pivot: whether there is a value
         ("values", pa.binary()),
         ("sums", pa.list_(pa.float64())),
@@ -65,25 +66,31 @@ def _add_packed(row: pa.StructScalar, matrix: np.ndarray) -> None:
     matrix[_vector(row, "places")] += values
 
 
-def _messages(tiles: Iterable[pa.StructScalar], outgoing: np.ndarray) -> Iterator[dict]:
-    """What each tile's arcs carry to its peer, summed per target."""
-    is_sending = outgoing.any(axis=1)
-    for tile in tiles:
-        active = is_sending[_vector(tile, "places")]
-        if active.any():
-            senders, columns = np.unique(_vector(tile, "places")[active], return_inverse=True)
-            receivers, rows = np.unique(_vector(tile, "targets")[active], return_inverse=True)
-            arcs = np.zeros((len(receivers), len(senders)))
-            arcs[rows, columns] = 1
-            route = {"kind": _MESSAGE, "block": tile["peer"].as_py(), "peer": tile["block"].as_py()}
-            yield route | _packed(receivers, arcs @ outgoing[senders])
+def _messages(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
+    """For each row of a frontier with a strip, what the strip's arcs carry to each block, summed per target."""
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        outgoing = np.zeros((block_size, _PIVOTS_PER_BATCH))
+        _add_packed(row, outgoing)
+        active = outgoing.any(axis=1)[_vector(row, "sources")]
+        sources = _vector(row, "sources")[active]
+        targets, target_of = np.unique(_vector(row, "targets")[active], return_inverse=True)
+        sums = np.zeros((len(targets), _PIVOTS_PER_BATCH))
+        for arcs in (slice(start, start + _ARCS_PER_SUM) for start in range(0, len(sources), _ARCS_PER_SUM)):
+            reached, firsts = np.unique(target_of[arcs], return_index=True)
+            sums[reached] += np.add.reduceat(outgoing[sources[arcs]], firsts)
+
+        blocks, places = np.divmod(targets, block_size)
+        origin = {"kind": _MESSAGE, "batch": row["batch"].as_py(), "strip": row["strip"].as_py()}
+        cuts = pairwise([*np.unique(blocks, return_index=True)[1], len(blocks)])
+        sent = [origin | {"block": blocks[start]} | _packed(places[start:end], sums[start:end]) for start, end in cuts]
+        yield pa.RecordBatch.from_pylist(sent, _ROW)
 
 
 class _Level(NamedTuple):
     """One level of all searches.
 
     Outwards it gets the last two frontiers, which hold all reached nodes that a message can come to, and gives
-    the next. Inwards it gets its own frontier and passes the dependencies of that frontier's nodes back.
+    the next. Inwards it gets its own frontier, and gives one with what that frontier's nodes pass back.
     """
 
     outwards: bool
@@ -97,79 +104,95 @@ class _Level(NamedTuple):
 
     def _advance(self, rows: Iterator[pa.StructScalar]) -> Iterator[dict]:
         paths, incoming = np.zeros((2, self.block_size, _PIVOTS_PER_BATCH))
-        sums, squares, tiles = 0, 0, ()
-        for kind, of_kind in groupby(rows, lambda row: row["kind"].as_py()):
-            if kind == _TILE:
-                tiles = of_kind
-                break
-            for row in of_kind:
-                if kind == _SCORES:
-                    sums, squares = _vector(row, "sums"), _vector(row, "squares")
-                elif kind == _PIVOTS:
-                    incoming[_vector(row, "places"), _vector(row, "targets")] = 1
-                else:
-                    _add_packed(row, paths if kind == _FRONTIER else incoming)
+        sums, squares = 0, 0
+        for row in rows:
+            if (kind := row["kind"].as_py()) == _SCORES:
+                sums, squares = _vector(row, "sums"), _vector(row, "squares")
+            elif kind == _PIVOTS:
+                incoming[_vector(row, "places"), _vector(row, "pivot_numbers")] = 1
+            else:
+                _add_packed(row, paths if kind == _FRONTIER else incoming)
 
         if self.outwards:
             outgoing = incoming * (paths == 0)
-            if len(reached := np.flatnonzero(outgoing.any(axis=1)).astype(np.int32)):
-                yield {"kind": _FRONTIER, **_packed(reached, outgoing[reached])}
         else:
             dependencies = paths * incoming
             outgoing = np.divide(1 + dependencies, paths, out=np.zeros_like(paths), where=paths > 0)
             yield {"kind": _SCORES, "sums": sums + dependencies.sum(1), "squares": squares + (dependencies**2).sum(1)}
-        yield from _messages(tiles, outgoing)
+        if len(reached := np.flatnonzero(outgoing.any(axis=1))):
+            yield {"kind": _FRONTIER, **_packed(reached, outgoing[reached])}
+
 
+class _Strips(NamedTuple):
+    """The `arcs`, a row per strip, in `partitions` that they never leave, and the `routes` from blocks to strips.
 
-def _listed(rows: DataFrame, kind: int, *keys: str) -> DataFrame:
-    pairs = rows.groupBy(*keys).agg(F.collect_list(F.struct("place", "target")).alias("pairs"))
-    lists = [F.col("pairs.place").alias("places"), F.col("pairs.target").alias("targets")]
-    return pairs.select(*keys, F.lit(kind).alias("kind"), *lists)
+    They are cached on top of a checkpoint, so a lost executor's share is simply read again.
+    """
 
+    arcs: DataFrame
+    routes: DataFrame
+    partitions: int
+    block_size: int
 
-def _tiles(graph: Graph, placed: DataFrame) -> DataFrame:
-    arcs = graph.send(placed.select("node", "degree", "block", "place"))
-    ends = placed.select("node", "block", "place").toDF("target", "peer", "peer_place")
-    arcs = lookup(arcs, ends, ["target"]).withColumn("target", F.col("peer_place"))
-    return checkpoint(_listed(arcs, _TILE, "block", "peer"))
+    @classmethod
+    def lay_out(cls, graph: Graph, placed: DataFrame, block_size: int) -> "_Strips":
+        pieces = F.ceil(F.sum("degree").over(Window.partitionBy("block")) / graph.arcs_per_piece)
+        arcs = graph.send(placed.select("node", "degree", "block", "place", pieces.alias("pieces")))
+        slots = placed.select("node", F.col("block").cast("bigint") * block_size + F.col("place"))
+        strip = F.shiftleft(F.col("block").cast("bigint"), 32) + F.pmod(F.hash("slot"), "pieces")
+        listed = lookup(arcs, slots.toDF("target", "slot"), ["target"]).groupBy("block", strip.alias("strip"))
+        listed = listed.agg(F.sort_array(F.collect_list(F.struct("slot", "place"))).alias("arcs"))
+        strips = listed.select("block", "strip", "arcs.place", "arcs.slot").toDF("block", "strip", "sources", "targets")
+        strips, (count,) = checkpoint_measuring(strips, F.count("*"))
+        partitions = max(1, min(count, shuffle_tasks(placed.sparkSession)))
+        laid_out = strips.drop("block").repartition(partitions, "strip").persist()
+        laid_out.count()
+        return cls(laid_out, strips.select("block", "strip"), partitions, block_size)
+
+    def send(self, frontier: DataFrame) -> DataFrame:
+        routed = frontier.drop("strip").join(self.routes, "block").repartition(self.partitions, "strip")
+        met = routed.join(self.arcs.hint("merge"), "strip")
+        return met.mapInArrow(partial(_messages, block_size=self.block_size), from_arrow_schema(_ROW))
 
 
 def _pivot_rows(placed: DataFrame, draws: range) -> DataFrame:
     """The nodes at these places in a fixed random order. Only that bounded sample is numbered in one task."""
     order = [F.xxhash64("name"), F.col("name")]
     number = F.row_number().over(Window.orderBy(*order)) - 1
-    slots = {"batch": F.floor(number / _PIVOTS_PER_BATCH).cast("int"), "target": number % _PIVOTS_PER_BATCH}
-    drawn = placed.orderBy(*order).limit(draws.stop).offset(draws.start)
-    return _listed(drawn.withColumns(slots), _PIVOTS, "block", "batch")
+    slots = {"batch": F.floor(number / _PIVOTS_PER_BATCH).cast("int"), "number": number % _PIVOTS_PER_BATCH}
+    drawn = placed.orderBy(*order).limit(draws.stop).offset(draws.start).withColumns(slots)
+    pivots = drawn.groupBy("block", "batch").agg(F.collect_list(F.struct("place", "number")).alias("pivots"))
+    lists = [F.col("pivots.place").alias("places"), F.col("pivots.number").alias("pivot_numbers")]
+    return pivots.select("block", "batch", F.lit(_PIVOTS).alias("kind"), F.lit(0).alias("strip"), *lists)
 
 
-def _search(placed: DataFrame, tiles: DataFrame, draws: range, blocks: int, block_size: int) -> DataFrame:
+def _search(placed: DataFrame, strips: _Strips, draws: range) -> DataFrame:
     """Search from some pivots and back; per batch and node, the sum of its dependencies and of their squares."""
-    batches, kind = math.ceil(len(draws) / _PIVOTS_PER_BATCH), F.col("kind")
-    tiles = tiles.withColumn("batch", F.explode(F.lit(list(range(batches)))))
 
     def level(inputs: list[DataFrame], outwards: bool) -> DataFrame:
         return (
             reduce(DataFrame.union, inputs)
-            .unionByName(tiles, allowMissingColumns=True)
-            .repartition(min(blocks * batches, shuffle_tasks(placed.sparkSession)), "block", "batch")
-            .sortWithinPartitions("block", "batch", "kind", "peer")
-            .mapInArrow(_Level(outwards, block_size).run, from_arrow_schema(_ROW))
+            .repartition(strips.partitions, "block", "batch")
+            .sortWithinPartitions("block", "batch", "kind", "strip")
+            .mapInArrow(_Level(outwards, strips.block_size).run, from_arrow_schema(_ROW))
         )
 
-    frontiers, rows = [], _pivot_rows(placed, draws)
+    frontiers, arriving = [], _pivot_rows(placed, draws)
     while True:
-        found, (is_further,) = checkpoint_measuring(level([rows, *frontiers[-2:]], outwards=True), F.count("*"))
-        rows = found.where(kind == _MESSAGE)
+        found, (is_further,) = checkpoint_measuring(level([arriving, *frontiers[-2:]], outwards=True), F.count("*"))
         if not is_further:
             break
-        frontiers.append(found.where(kind == _FRONTIER))
-    for step, frontier in enumerate(reversed(frontiers[1:]), start=1):
-        rows = level([rows, frontier], outwards=False)
-        if step % STEPS_PER_CHECKPOINT == 0:
-            rows = checkpoint(rows)
+        frontiers.append(found)
+        arriving = strips.send(found)
+    is_score = F.col("kind") == _SCORES
+    for frontier in reversed(frontiers[1:]):
+        inputs, superseded = [found.where(is_score), strips.send(found.where(~is_score)), frontier], found
+        found = checkpoint(level(inputs, outwards=False))
+        release(superseded, frontier)
     scores = F.posexplode(F.arrays_zip("sums", "squares")).alias("place", "scores")
-    return checkpoint(rows.select("block", scores).select("block", "place", "scores.*"))
+    searched = checkpoint(found.select("block", scores).select("block", "place", "scores.*"))
+    release(found, frontiers[0])
+    return searched
 
 
 def betweenness(
@@ -193,12 +216,12 @@ def betweenness(
     blocked = graph.nodes.withColumn("block", F.pmod(F.hash("node"), F.lit(blocks)))
     place = F.row_number().over(Window.partitionBy("block").orderBy("node")) - 1
     placed, (block_size,) = checkpoint_measuring(blocked.withColumn("place", place), F.max("place") + 1)
-    tiles = _tiles(graph, placed)
+    strips = _Strips.lay_out(graph, placed, block_size)
 
     scale = size / (size - 1) / (size - 2)
     scores, draws = [], range(min(first_pivots, size))
     while True:
-        scores.append(_search(placed, tiles, draws, blocks, block_size))
+        scores.append(_search(placed, strips, draws))
         pivots = draws.stop
         mean, square = repeatable_sum("sums") / pivots, repeatable_sum("squares") / pivots
         error = F.sqrt(F.abs(square - mean**2) * (1 / pivots - 1 / size))
@@ -206,5 +229,6 @@ def betweenness(
         totals = reduce(DataFrame.union, scores).groupBy("block", "place")
         estimates = totals.agg((scale * mean).alias("betweenness"), excess.alias("excess"))
         if pivots == size or estimates.where(F.col("excess") > 0).isEmpty():
+            strips.arcs.unpersist()
             return placed.join(estimates, ["block", "place"]).select(*graph.nodes.columns, "betweenness")
         draws = range(pivots, min(2 * pivots, size))

@@ -1,5 +1,6 @@
 """Communities of high modularity by the Louvain method (Blondel et al., 2008), with many nodes moving at once."""
 
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 from shelfspark.operators.graph.base import Graph, repeatable_sum
 from shelfspark.operators.graph.components import connected_components
 from shelfspark.operators.joins import lookup
-from shelfspark.scratch import checkpoint, checkpoint_measuring
+from shelfspark.scratch import checkpoint, checkpoint_measuring, release
 
 # If all nodes moved in every step, neighbours would swap communities for ever. These are the percentages that may
 # move: at first, and after each step that did not help.
 _MOVING_PERCENT = (60, 35, 25)
 
+# A search has stalled once this many steps together add less than a tenth of the least gain worth having.
+_PATIENCE = 4
+
 _MEMBER = ["node", "degree", "strength", "community"]
 
 
@@ -50,25 +54,32 @@ def _move(gains: DataFrame, may_move: Column) -> DataFrame:
 class _Search:
     """Moves nodes between communities. Who may move is drawn from a hash of the node and the step's number."""
 
-    def __init__(self, total_strength: int, max_steps: int, min_gain: float):
-        self.total_strength, self.max_steps, self.min_gain = total_strength, max_steps, min_gain
+    def __init__(self, total_strength: int, min_gain: float):
+        self.total_strength, self.min_gain = total_strength, min_gain
         self.step_numbers = count()
 
     def improve(self, graph: Graph, members: DataFrame) -> tuple[DataFrame, float]:
-        """The nodes with their communities in the best split found from `members`, and the modularity gained."""
-        tried, shares = [], list(_MOVING_PERCENT)
-        for _ in range(self.max_steps):
+        """The nodes with their communities in the best split found from `members`, and the modularity gained.
+
+        It goes on, for any number of steps, until all possible moves together promise too little or it has stalled.
+        """
+        best, fits, saved, shares = members, [], [], list(_MOVING_PERCENT)
+        while True:
             may_move = F.pmod(F.xxhash64("node", F.lit(next(self.step_numbers))), F.lit(100)) < shares[0]
             moved = _move(_gains(graph, members, self.total_strength), may_move)
             moved, (fit, room) = checkpoint_measuring(moved, repeatable_sum("fit"), repeatable_sum("room"))
-            if tried and fit <= tried[-1][0]:
+            if fits and fit <= fits[-1]:
                 shares = shares[1:] or shares
-            tried.append((fit, members))
-            if room < self.min_gain:
+            if fits and fit > max(fits):
+                best = members
+            fits.append(fit)
+            release(*[split for split in saved if split is not best])
+            saved, members = [*(split for split in saved if split is best), moved], moved
+            if room < self.min_gain or max(fits) - max(fits[:-_PATIENCE], default=-math.inf) < self.min_gain / 10:
                 break
-            members = moved
-        best_fit, best = max(tried, key=lambda attempt: attempt[0])
-        return checkpoint(graph.annotate(best, "community")), best_fit - tried[0][0]
+        improved = checkpoint(graph.annotate(best, "community"))
+        release(*saved)
+        return improved, max(fits) - fits[0]
 
 
 def _community_edges(graph: Graph, members: DataFrame) -> DataFrame:
@@ -86,7 +97,7 @@ def _coarsened(graph: Graph, members: DataFrame) -> Graph:
     return Graph.from_edges(between.agg(F.sum("weight").alias("weight")), graph.arcs_per_piece)
 
 
-def communities(graph: Graph, steps_per_level: int = 12, min_gain: float = 0.005) -> DataFrame:
+def communities(graph: Graph, min_gain: float = 0.005) -> DataFrame:
     """The nodes with the number of their `community`. The same graph always gives the same split.
 
     Communities are merged level by level until a level adds less than `min_gain` to modularity; then single nodes
@@ -96,13 +107,15 @@ def communities(graph: Graph, steps_per_level: int = 12, min_gain: float = 0.005
     total_strength = graph.nodes.agg(F.sum("strength")).first()[0]
     if not total_strength:
         return graph.nodes.withColumn("community", F.col("node"))
-    search = _Search(total_strength, steps_per_level, min_gain)
+    search = _Search(total_strength, min_gain)
 
-    level, members = graph, graph.nodes.withColumn("community", F.col("name"))
+    level, members = graph, checkpoint(graph.nodes.withColumn("community", F.col("name")))
     while True:
         merges, gain = search.improve(level, level.nodes.withColumn("community", F.col("node")))
         merged = lookup(members, merges.select("name", "community").toDF("community", "merged"), ["community"])
+        superseded = [members, merges, *([] if level is graph else [level.nodes, level.arcs])]
         members = checkpoint(merged.withColumn("community", F.col("merged")).select(*_MEMBER))
+        release(*superseded)
         if gain < min_gain:
             break
         level = _coarsened(graph, members)

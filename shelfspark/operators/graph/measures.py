@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from shelfspark.operators.graph.base import STEPS_PER_CHECKPOINT, Graph
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.sizing import spread
-from shelfspark.scratch import checkpoint, checkpoint_measuring
+from shelfspark.scratch import checkpoint, checkpoint_measuring, release
 
 
 def pagerank(graph: Graph, iterations: int, damping: float) -> DataFrame:
     """The nodes with their weighted `pagerank` after a fixed number of iterations from equal values."""
     equal_share = 1 / max(graph.nodes.count(), 1)
-    ranks = graph.nodes.select("node", "degree", F.lit(equal_share).alias("pagerank"))
+    ranks, superseded = graph.nodes.select("node", "degree", F.lit(equal_share).alias("pagerank")), []
     inflow = F.sum(F.col("pagerank") * F.col("weight") / F.col("source_strength"))
     for step in range(1, iterations + 1):
         ranks = (
@@ -23,6 +23,8 @@ def pagerank(graph: Graph, iterations: int, damping: float) -> DataFrame:
         )
         if step % STEPS_PER_CHECKPOINT == 0:
             ranks = checkpoint(ranks)
+            release(*superseded)
+            superseded = [ranks]
     return graph.annotate(ranks, "pagerank")
 
 
@@ -73,11 +75,13 @@ def core_numbers(graph: Graph) -> DataFrame:
     Starting from the degrees, upper bounds are lowered until none changes; see Montresor et al., "Distributed
     k-Core Decomposition" (2013).
     """
-    bounds, total_before = graph.nodes.select("node", "degree", F.col("degree").alias("core")), None
+    bounds, total_before = checkpoint(graph.nodes.select("node", "degree", F.col("degree").alias("core"))), None
     while True:
+        superseded = bounds
         for _ in range(STEPS_PER_CHECKPOINT):
             bounds = _lower_core_bounds(graph, bounds)
         bounds, (total,) = checkpoint_measuring(bounds, F.sum("core"))
+        release(superseded)
         if total == total_before:
             return graph.annotate(bounds.withColumn("core", F.col("core").cast("int")), "core")
         total_before = total

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import lookup
-from shelfspark.scratch import checkpoint, checkpoint_measuring
+from shelfspark.scratch import checkpoint, checkpoint_measuring, release
 
 
 def with_leaf_flags(nodes: DataFrame) -> DataFrame:
@@ -53,9 +53,9 @@ def resolve_tree(nodes: DataFrame, separator: str) -> DataFrame:
     )
     rooted_before = None
     while True:
-        state, (rooted, climbing) = checkpoint_measuring(
-            _double(state, separator), F.count("root_id"), F.count("above")
-        )
+        superseded, doubled = state, _double(state, separator)
+        state, (rooted, climbing) = checkpoint_measuring(doubled, F.count("root_id"), F.count("above"))
+        release(superseded)
         if not climbing or rooted == rooted_before:
             break
         rooted_before = rooted

@@ -4,12 +4,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark.operators.graph import communities as louvain
 from shelfspark.operators.graph.base import Graph
 from shelfspark.operators.graph.betweenness import betweenness
 from shelfspark.operators.graph.communities import communities
 from shelfspark.operators.graph.components import connected_components
 from shelfspark.operators.graph.measures import core_numbers, pagerank, triangle_counts
 from tests.support import graphs
+from tests.support.plans import activity_of
 from tests.support.tables import frame, tuples
 
 EDGE = "a int, b int, weight bigint"
@@ -86,3 +88,25 @@ def test_communities_recover_loosely_joined_cliques():
     found = communities(Graph.from_edges(frame(EDGE, edges)))
     members = found.groupBy("community").agg(F.sort_array(F.collect_list("name")).alias("names"))
     assert tuples(members, "names") == [(list(clique),) for clique in cliques]
+
+
+def test_a_community_search_takes_as_many_steps_as_gain_and_keeps_no_folder_for_them(checkpoint_dir, monkeypatch):
+    monkeypatch.setattr(louvain, "_MOVING_PERCENT", (15,))
+    triangles = [(start + a, start + b, 1) for start in range(0, 300, 3) for a, b in combinations(range(3), 2)]
+    graph, search = Graph.from_edges(frame(EDGE, triangles)), louvain._Search(2 * len(triangles), min_gain=0.05)
+    _, gain = search.improve(graph, graph.nodes.withColumn("community", F.col("node")))
+    assert next(search.step_numbers) > 12 and gain > 0.94
+    assert len(list(checkpoint_dir.iterdir())) == 3
+
+
+def test_the_folders_that_iterations_leave_do_not_grow_with_their_steps(graph, checkpoint_dir):
+    pagerank(graph, iterations=15, damping=0.8)
+    connected_components(frame("a int, b int", [(node, node + 1) for node in range(40)]))
+    assert len(list(checkpoint_dir.iterdir())) == 2
+
+
+def test_betweenness_moves_only_frontiers_and_leaves_no_folder_per_level(as_if_large, checkpoint_dir):
+    path = Graph.from_edges(frame(EDGE, [(node, node + 1, 1) for node in range(4)]))
+    watched = activity_of(lambda: betweenness(path))
+    assert watched.shuffles_of("mask") and not watched.shuffles_of("sources", "targets")
+    assert len(list(checkpoint_dir.iterdir())) == 5
