@@ -1,10 +1,9 @@
 """What the category listings show: movements in rank, prices against the stored ones, and their changing fields."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfspark.crawl.work_list import with_category
 from shelfspark.extract.listings import (
     ID_ONLY,
     ITEM,
@@ -18,25 +17,24 @@ from shelfspark.extract.listings import (
 )
 from shelfspark.functions.dates import week_start
 from shelfspark.functions.json_values import json_text, json_type
-from shelfspark.functions.shop import if_positive
-from shelfspark.functions.text import is_blank
+from shelfspark.functions.shop import brand_key, if_positive
+from shelfspark.functions.text import is_blank, or_empty
+from shelfspark.operators.joins import lookup
+from shelfspark.operators.json_columns import free_name, members
 from shelfspark.operators.merge import first_per_key, last_per_key
 from shelfspark.operators.sizing import with_costly_column
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint, write_table
 from shelfspark.sources.inputs import read_table, read_tables
 
-MAX_FIELD_COLUMNS = 1000
-
 _DOUBLE_DIGITS = 15
 _ENTRY_KEY = [*PAGE, "position"]
-_OTHER_FIELDS = "other_fields"
+_SNAPSHOT = [*ITEM, "week_start"]
 
 
-def rank_movements(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Compare each item's last crawl of a week with that of the week before, product by product."""
-    snapshot = [*ITEM, "week_start"]
-    pages = unbroken_pages(page_answers(with_results(responses, ID_ONLY)))
+def weekly_snapshots(responses: DataFrame, entry_type: str) -> DataFrame:
+    """The pages of each item's last crawl of a week, and whether the weeks before and after have one too."""
+    pages = unbroken_pages(page_answers(with_results(responses, entry_type)))
     # An item has at most a page limit of answers per day, so these windows are bounded by the calendar.
     weeks = Window.partitionBy(*ITEM).orderBy(F.unix_date("week_start"))
     neighbours = {
@@ -44,11 +42,18 @@ def rank_movements(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
         "has_before": F.count("*").over(weeks.rangeBetween(-7, -7)) > 0,
         "has_after": F.count("*").over(weeks.rangeBetween(7, 7)) > 0,
     }
-    snapshots = pages.withColumn("week_start", week_start("crawl_date")).withColumns(neighbours).where("is_snapshot")
+    return pages.withColumn("week_start", week_start("crawl_date")).withColumns(neighbours).where("is_snapshot")
+
+
+def _rank(page_size: int) -> Column:
+    return (F.col("page_no") - 1) * page_size + F.col("position")
 
+
+def rank_movements(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Compare each item's last crawl of a week with that of the week before, product by product."""
+    snapshots, rank = weekly_snapshots(responses, ID_ONLY), _rank(page_size)
     # Every entry takes part in two comparisons: as `now` in its own week, and as `before` in the next.
     is_now, now, before = F.col("is_now"), F.col("rank_now"), F.col("rank_before")
-    rank = (F.col("page_no") - 1) * page_size + F.col("position")
     movement = (
         F.when(before.isNull(), "entered")
         .when(now.isNull(), "left")
@@ -62,12 +67,34 @@ def rank_movements(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
         .withColumn("week_start", F.date_add("week_start", F.when(is_now, 0).otherwise(7)))
         .transform(entry_rows)
         .where(F.col("entry.id").isNotNull())
-        .groupBy(*snapshot, F.col("entry.id").alias("item_id"))
+        .groupBy(*_SNAPSHOT, F.col("entry.id").alias("item_id"))
         .agg(F.min(F.when(is_now, rank)).alias("rank_now"), F.min(F.when(~is_now, rank)).alias("rank_before"))
         .withColumn("movement", movement)
     )
 
 
+def shelf_shares(responses: DataFrame, work_list: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per category, product set, week and brand: its slots in the listings, their share, and its best rank.
+
+    A slot is a product id in a weekly snapshot, with the page, rank and brand of its first entry. The brand is the
+    entry's own, so products that were never stored count too; without one, the brand key is ''.
+    """
+    entries = entry_rows(weekly_snapshots(responses, "struct<id: string, brand: string>"))
+    listed = entries.select(*_SNAPSHOT, "page_no", "position", "entry.*").dropna(subset="id")
+    slots = first_per_key(listed, [*_SNAPSHOT, "id"], ["page_no", "position"])
+    per_item = slots.groupBy(*_SNAPSHOT, or_empty(brand_key()).alias("brand_key")).agg(
+        F.count("*").alias("slots"),
+        F.count_if(F.col("page_no") == 1).alias("first_page_slots"),
+        F.min(_rank(page_size)).alias("best_rank"),
+    )
+    shelf = ["category", "product_set", "week_start"]
+    sums = [F.sum(name).alias(name) for name in ("slots", "first_page_slots")]
+    named = with_category(checkpoint(per_item), work_list)
+    brands = checkpoint(named.groupBy(*shelf, "brand_key").agg(*sums, F.min("best_rank").alias("best_rank")))
+    sizes = brands.groupBy(*shelf).agg(F.sum("slots").alias("all_slots"))
+    return lookup(brands, sizes, shelf).withColumn("shelf_share", F.col("slots") / F.col("all_slots")).drop("all_slots")
+
+
 def catalog_matches(responses: DataFrame, products: DataFrame, product_set: str = "model") -> DataFrame:
     """Each listed title's newest price, the stored product of that name, and the gap between their prices."""
     answers = page_answers(with_results(responses.where(F.col("product_set") == product_set)))
@@ -93,8 +120,7 @@ def catalog_matches(responses: DataFrame, products: DataFrame, product_set: str
 
 def entry_fields(responses: DataFrame) -> DataFrame:
     """One row per entry that is a JSON object, with its `fields` as a map from name to VARIANT."""
-    fields = F.try_variant_get("entry", "$", "map<string, variant>")
-    entries = entry_rows(page_answers(with_results(responses))).select(*_ENTRY_KEY, fields.alias("fields"))
+    entries = entry_rows(page_answers(with_results(responses))).select(*_ENTRY_KEY, members("entry").alias("fields"))
     return entries.where(F.col("fields").isNotNull())
 
 
@@ -142,34 +168,18 @@ def _field_column(field: Row) -> Column:
     return value.cast(types.pop()) if len(types) == 1 and types != {"json"} else F.to_json(value)
 
 
-def _free_name(field: str, taken: set[str]) -> str:
-    """A column name for the field that differs from all `taken` ones even when case is ignored."""
-    name = re.sub(r"\W", "_", field) or "_"
-    while name.lower() in taken:
-        name += "_"
-    taken.add(name.lower())
-    return name
-
-
-def field_table(entries: DataFrame, profile: DataFrame, max_columns: int = MAX_FIELD_COLUMNS) -> DataFrame:
-    """The entries with one column per field, null where it is absent; its metadata holds the field's exact name.
-
-    Should there be more than `max_columns` fields, the rarest stay together as JSON in `other_fields`.
-    """
+def field_table(entries: DataFrame, profile: DataFrame) -> DataFrame:
+    """The entries with one column per field, null where it is absent; its metadata holds the field's exact name."""
     fields = (
         profile.groupBy("field")
         .agg(F.sum("filled").alias("filled"), F.flatten(F.collect_set("column_types")).alias("column_types"))
         .orderBy(F.desc("filled"), "field")
-        .take(max_columns + 1)
+        .collect()
     )
-    taken = {*_ENTRY_KEY, _OTHER_FIELDS}
+    taken = set(_ENTRY_KEY)
     columns = [
-        _field_column(field).alias(_free_name(field.field, taken), metadata={"field": field.field})
-        for field in fields[:max_columns]
+        _field_column(field).alias(free_name(field.field, taken), metadata={"field": field.field}) for field in fields
     ]
-    if len(fields) > max_columns:
-        named = [field.field for field in fields[:max_columns]]
-        columns.append(F.to_json(F.map_filter("fields", lambda name, _: ~name.isin(named))).alias(_OTHER_FIELDS))
     return entries.select(*_ENTRY_KEY, *columns)
 
 
@@ -179,6 +189,12 @@ def listing_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_movements(read_table(spark, data_dir, "listing_responses"))
 
 
+@query
+def brand_shelf_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's weekly listings every brand occupies, and how high it ranks."""
+    return shelf_shares(*read_tables(spark, data_dir, "listing_responses", "work_list"))
+
+
 @query
 def listing_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed products with the ids of the stored ones of the same name, and listed against stored prices."""

@@ -2,17 +2,21 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from shelfspark.analysis.listings import entry_fields, field_profile, field_table
+from shelfspark.analysis.listings import entry_fields, field_profile, field_table, listing_field_union
 from shelfspark.crawl.work_list import plan_pages
 from shelfspark.plans.listing_archive import archive_weeks, backfill_day, weekly_archive
+from shelfspark.plans.listing_cycle import load_listing_week, week_marks
 from shelfspark.plans.listing_load import CategoriesFailed, bad_responses, listing_folders, load_listings
+from shelfspark.plans.typed_archive import listing_typed_archive
 from shelfspark.sources.inputs import table_path
 from shelfspark.sources.warehouse import Warehouse
+from tests.support.by_hand import pick
 from tests.support.samples import listing, response, work_item
 from tests.support.stops import stopping_at
-from tests.support.tables import frame, rows_of, tuples
+from tests.support.tables import frame, rows_of, tuples, write_tables
 
 
 @pytest.fixture
@@ -109,5 +113,53 @@ def test_the_field_table_loses_no_value():
         "a.b": [None, '{"c":[1]}'],
     }
 
-    narrow = field_table(fields, field_profile(fields), max_columns=3).orderBy("position")
-    assert json.loads(narrow.first().other_fields) == {"id": "1", "position": True}
+
+def test_every_field_gets_a_column_however_many_there_are(spark, tmp_path):
+    entry = {f"field{number}": number for number in range(1005)}
+    listing_field_union(spark, write_tables(tmp_path, listing_responses=[response(1, listing(entry))]), str(tmp_path))
+    (written,) = pq.read_table(tmp_path / "listing_entries").to_pylist()
+    assert written.items() >= entry.items()
+
+
+def test_a_new_week_reopens_the_work_list_once_and_keeps_earlier_weeks(warehouse):
+    first, second = date(2024, 12, 17), date(2024, 12, 24)
+    crawls = enumerate([("a", 1, first), ("b", 1, second), ("c", 4, first), ("d", 4, second)])
+    rows = [response(no, listing(entry), ctg_id=ctg_id, crawl_date=day) for no, (entry, ctg_id, day) in crawls]
+    responses = frame("listing_responses", rows)
+    load_listing_week(responses, warehouse, first)
+    assert loaded(warehouse) == "a"
+    with stopping_at(week_marks(warehouse).path):
+        load_listing_week(responses, warehouse, second)
+    files = set(Path(warehouse.root).glob("listings/**/*.parquet"))
+    for day in (second, first, second):
+        load_listing_week(responses, warehouse, day)
+    assert (loaded(warehouse), set(Path(warehouse.root).glob("listings/**/*.parquet"))) == ("abd", files)
+    marks = tuples(week_marks(warehouse).read().where("ctg_id = 4"), "week_start", "was_pending", "is_done")
+    assert marks == [(date(2024, 12, 16), False, True), (date(2024, 12, 23), True, True)]
+    with pytest.raises(ValueError, match="already in week-2024-12-23"):
+        load_listing_week(responses, warehouse, date(2024, 12, 1))
+
+
+def test_typed_files_nest_keep_misfits_and_grow_without_touching_other_rows(spark, tmp_path):
+    def archive(site, day, *entries):
+        responses = [response(1, listing(*entries), crawl_date=date(2025, 1, day))]
+        data_dir = write_tables(tmp_path / site, listing_responses=responses, work_list=[work_item(1)])
+        return listing_typed_archive(spark, data_dir, site, str(tmp_path))
+
+    sound = {"id": "a", "sizes": [{"cm": 1}, {"cm": 2.5}], "site": True, "tags": [], "store": {"grade": 3, "x": "y"}}
+    odd = {"id": "b", "sizes": [], "Site": 7, "tags": ["t", None], "store": {"name": "n", "grade": "3"}, "empty": {}}
+    archive("other", 2, "z")
+    archive("shop", 2, sound, odd, 5)
+    for _ in range(2):
+        result = archive("shop", 3, {"id": "c", "sizes": "large", "fresh": 1})
+    assert tuples(result, "item_id", "store_name", "store_grade", "tags") == [
+        ("a", None, 3, ""),
+        ("b", "n", None, None),
+        ("c", None, None, None),
+    ]
+    written = spark.read.option("mergeSchema", "true").parquet(f"{tmp_path}/typed_listings").orderBy("id")
+    a, b, c, z = rows_of(written)
+    assert (a["sizes"], a["store"]["x"], a["misfits"]) == ([{"cm": 1.0}, {"cm": 2.5}], "y", {})
+    assert (a["site__"], b["Site_"], z["site"]) == (True, 7, "other")
+    assert {name: json.loads(text) for name, text in b["misfits"].items()} == pick(odd, "tags", "store", "empty")
+    assert (c["fresh"], c["sizes"], c["misfits"]) == (1, None, {"sizes": '"large"'})
