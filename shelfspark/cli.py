@@ -1,6 +1,7 @@
 """The command line: run a query or load, keep a warehouse, follow a stream, or sync a database."""
 
 import argparse
+import datetime
 import inspect
 import json
 from collections.abc import Sequence
@@ -10,12 +11,16 @@ from typing import get_args
 
 from pyspark.sql import SparkSession
 
+from shelfspark.plans.crawl_refresh import CAPTURES
 from shelfspark.plans.database_sync import sync_database
+from shelfspark.plans.listing_cycle import load_listing_week
+from shelfspark.plans.listing_load import SITE
+from shelfspark.plans.sales_load import load_next_products
 from shelfspark.queries import all_queries
 from shelfspark.scratch import temporary_checkpoints
 from shelfspark.session import build_session
 from shelfspark.sources.database import Database
-from shelfspark.sources.inputs import check_schemas
+from shelfspark.sources.inputs import check_schemas, read_table, table_path
 from shelfspark.sources.schemas import SCHEMAS
 from shelfspark.sources.warehouse import Warehouse
 from shelfspark.streaming.listings import FETCH_HEALTH, LISTING_ARCHIVE
@@ -70,6 +75,17 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
         Warehouse(spark, options.warehouse).table(name).compact(options.max_additions)
 
 
+def _listing_week(spark: SparkSession, options: argparse.Namespace) -> None:
+    responses = read_table(spark, options.captures_dir, "listing_responses")
+    load_listing_week(responses, Warehouse(spark, options.warehouse), options.day, options.site)
+
+
+def _sales_part(spark: SparkSession, options: argparse.Namespace) -> None:
+    paths = [table_path(options.captures_dir, name) for name in CAPTURES]
+    last = load_next_products(*paths, Warehouse(spark, options.warehouse), options.run_id, options.products)
+    print("no product was left" if last is None else f"loaded up to product {last}")
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     STREAM_JOBS[options.job].follow(options.landing_dir, Warehouse(spark, options.warehouse), options.every)
 
@@ -103,6 +119,20 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("warehouse")
     compact.add_argument("--max-additions", type=int, default=100, help="leave tables with no more than this many")
 
+    week = commands.add_parser("listing-week", help="reopen the work list for a new week and load its listings")
+    week.set_defaults(action=_listing_week)
+    week.add_argument("captures_dir")
+    week.add_argument("warehouse")
+    week.add_argument("day", type=datetime.date.fromisoformat, help="any day of the week, as YYYY-MM-DD")
+    week.add_argument("--site", default=SITE)
+
+    part = commands.add_parser("sales-part", help="go on with a load of sales counters from its saved position")
+    part.set_defaults(action=_sales_part)
+    part.add_argument("captures_dir")
+    part.add_argument("warehouse")
+    part.add_argument("run_id")
+    part.add_argument("--products", type=int, help="stop after this many; without it, load all that are left")
+
     stream = commands.add_parser("stream", help="keep a warehouse's tables current from arriving files")
     stream.set_defaults(action=_stream)
     stream.add_argument("job", choices=STREAM_JOBS)

@@ -12,11 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfspark.functions.json_values import allow_repeated_keys
 from shelfspark.operators.sizing import scan_tasks
 from shelfspark.scratch import temporary_checkpoints
 from shelfspark.sources import files
 from shelfspark.sources.inputs import read_table, table_path
 from shelfspark.sources.schemas import SCHEMAS
+from shelfspark.sources.versioned import listing_versions_once
 from shelfspark.sources.warehouse import IMPORT_LABEL, Warehouse
 
 FILES_PER_BATCH = 1000
@@ -64,9 +66,11 @@ class StreamJob(NamedTuple):
         def handle_labelled(batch: DataFrame, batch_id: int) -> None:
             # The query's id is part of its saved progress, so labels cannot collide with those of another stream.
             query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with temporary_checkpoints(warehouse.spark):
+            with temporary_checkpoints(warehouse.spark), listing_versions_once():
                 self.handle(batch, warehouse, f"{query_id}-{batch_id}")
 
+        # A stream works with a copy of the settings that it started with.
+        allow_repeated_keys(warehouse.spark)
         return (
             reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
             .writeStream.foreachBatch(handle_labelled)

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from shelfspark.concurrency import run_together
 from shelfspark.crawl.work_list import with_category
-from shelfspark.extract.listings import ID_ONLY, saved_results, with_results, with_verdicts
+from shelfspark.extract.listings import CRAWL, ID_ONLY, saved_results, with_results, with_verdicts
 from shelfspark.functions.dates import hour_start
 from shelfspark.plans.listing_archive import ARCHIVE_SCHEMA, WEEK_FOLDERS, archive_rows
 from shelfspark.plans.listing_load import bad_responses
 from shelfspark.queries import query
+from shelfspark.scratch import checkpoint
 from shelfspark.sources.partitioned import PartitionedTable
 from shelfspark.sources.versioned import VersionedTable
 from shelfspark.sources.warehouse import Warehouse
 from shelfspark.streaming.feeds import StreamJob
-from shelfspark.streaming.memory import add_to_totals, first_arrivals
+from shelfspark.streaming.memory import add_to_totals, first_arrivals, period_of, save
 
 
 def arrival_archive(warehouse: Warehouse) -> PartitionedTable:
@@ -31,15 +32,19 @@ def arrival_archive(warehouse: Warehouse) -> PartitionedTable:
 
 def archive_responses(responses: DataFrame, warehouse: Warehouse, label: str) -> None:
     """Archive a batch's good responses and set aside the others, except for those that came before."""
-    archived = warehouse.side_table("archived_responses", "resp_id bigint, crawl_date date")
-    arrivals = first_arrivals(responses.select("resp_id", "crawl_date"), archived, "resp_id", "crawl_date", label)
-    new = responses.dropDuplicates(["resp_id"]).join(arrivals, "resp_id", "left_semi")
-    results = saved_results(with_category(new, warehouse.table("work_list").read()))
-    entries = archive_rows(results.where("is_good")).withColumn("batch", F.lit(label))
+    schema = "resp_id bigint, ctg_id bigint, product_set string, crawl_date date"
+    archived = warehouse.side_table("archived_responses", schema, period=period_of("crawl_date"))
+    results = saved_results(responses)
+    arrivals = first_arrivals(results.select("resp_id", *CRAWL), archived, "resp_id", label)
+    # Responses are chosen by their short columns, and their contents are only fetched after that.
+    categories = with_category(arrivals, warehouse.table("work_list").read()).select("resp_id", "category")
+    chosen = results.groupBy("resp_id").agg(F.min("row_no").alias("row_no")).join(categories, "resp_id")
+    new = results.join(checkpoint(chosen.drop("resp_id")), "row_no")
+    entries = archive_rows(new.where("is_good")).withColumn("batch", F.lit(label))
     run_together(
         warehouse.spark,
         partial(arrival_archive(warehouse).replace_folders, entries),
-        partial(bad_responses(warehouse).append, with_verdicts(results.where(~F.col("is_good"))), label),
+        partial(save, bad_responses(warehouse), with_verdicts(new.where(~F.col("is_good"))), label),
     )
 
 
@@ -49,7 +54,7 @@ def hourly_health(warehouse: Warehouse) -> VersionedTable:
         "hour_start timestamp_ntz, product_set string, responses bigint, good bigint, failed bigint, "
         "blocked bigint, is_alert boolean"
     )
-    return warehouse.side_table("fetch_health", schema, ["hour_start", "product_set"])
+    return warehouse.side_table("fetch_health", schema, ["hour_start", "product_set"], period_of("hour_start"))
 
 
 def count_responses(responses: DataFrame, warehouse: Warehouse, label: str) -> None:
@@ -62,9 +67,10 @@ def count_responses(responses: DataFrame, warehouse: Warehouse, label: str) -> N
         "product_set",
         *[outcome.alias(name) for name, outcome in outcomes.items()],
     )
-    counted, totals = warehouse.side_table("counted_responses", judged.schema.toDDL()), hourly_health(warehouse)
+    counted = warehouse.side_table("counted_responses", judged.schema.toDDL(), period=period_of("crawl_date"))
+    totals = hourly_health(warehouse)
     counts = (
-        first_arrivals(judged, counted, "resp_id", "crawl_date", label)
+        first_arrivals(judged, counted, "resp_id", label)
         .groupBy(*totals.key)
         .agg(F.count("*").alias("responses"), *[F.count_if(name).alias(name) for name in outcomes])
     )

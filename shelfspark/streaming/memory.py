@@ -1,37 +1,55 @@
-"""What a stream remembers between batches: which rows it has seen, and its running totals."""
+"""What a stream remembers between batches: which rows it has seen, and its running totals.
+
+The memory is divided into periods of time, and a batch reads only the periods that its own rows fall in.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.merge import new_rows
-from shelfspark.scratch import checkpoint_measuring
+from shelfspark.scratch import checkpoint
 from shelfspark.sources.versioned import VersionedTable
 
-# Each batch adds a folder to a table; after this many they are folded into one, to keep reads quick.
-BATCHES_PER_SNAPSHOT = 32
+# Each batch adds a folder to a table; this many of about equal age are merged into one, to keep reads quick.
+MERGE_FAN_IN = 8
+
+
+def period_of(time: str, days: int = 1) -> str:
+    """An SQL expression that numbers the stretches of `days` in which a date or timestamp column falls."""
+    return f"floor(unix_date(cast({time} AS date)) / {days})"
+
+
+def periods_in(rows: DataFrame, table: VersionedTable) -> set[int]:
+    """The table's periods that `rows` fall in. The calendar bounds their number."""
+    return set(rows.agg(F.collect_set(F.expr(table.period))).first()[0])
+
+
+def tidy(*tables: VersionedTable) -> None:
+    """Merge small additions. Older rows are rewritten ever more rarely."""
+    for table in tables:
+        table.merge_additions(MERGE_FAN_IN)
 
 
 def save(table: VersionedTable, rows: DataFrame, label: str) -> None:
-    """Append a batch's rows, writing only those, and now and then compact the table."""
+    """Append a batch's rows, writing only those, and `tidy` the table."""
     table.append(rows, label)
-    table.compact(BATCHES_PER_SNAPSHOT)
+    tidy(table)
 
 
-def first_arrivals(rows: DataFrame, seen: VersionedTable, key: str, day: str, label: str) -> DataFrame:
+def first_arrivals(rows: DataFrame, seen: VersionedTable, key: str, label: str) -> DataFrame:
     """Record in `seen`, and return, the rows whose `key` no earlier batch had, once each.
 
-    Rows with the same key must be equal. A repeat then has the same `day`, so only the batch's range of days has to
-    be read from the record.
+    Rows with the same key must be equal, so that a repeat falls in the same period.
     """
     if not seen.has(label):
-        rows, (first_day, last_day) = checkpoint_measuring(rows.distinct(), F.min(day), F.max(day))
-        earlier = seen.read().where(F.col(day).between(F.lit(first_day), F.lit(last_day)))
-        save(seen, new_rows(rows, earlier, [key]), label)
+        rows = checkpoint(rows.distinct())
+        save(seen, new_rows(rows, seen.read(periods=periods_in(rows, seen)), [key]), label)
     return seen.written(label)
 
 
 def add_to_totals(totals: VersionedTable, counts: DataFrame, label: str, **derived: Column) -> None:
     """Add a batch's `counts` to the rows of `totals` with the same key, and renew their `derived` columns."""
-    earlier = totals.read().join(counts, totals.key, "left_semi").select(*counts.columns)
+    earlier = totals.read(periods=periods_in(counts, totals)).join(counts, totals.key, "left_semi")
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in totals.key]
-    save(totals, counts.union(earlier).groupBy(*totals.key).agg(*sums).withColumns(derived), label)
+    summed = counts.union(earlier.select(*counts.columns)).groupBy(*totals.key).agg(*sums)
+    save(totals, summed.withColumns(derived), label)

@@ -14,7 +14,7 @@ from shelfspark.queries import query
 from shelfspark.scratch import checkpoint
 from shelfspark.sources.warehouse import IMPORT_LABEL, Warehouse
 from shelfspark.streaming.feeds import StreamJob
-from shelfspark.streaming.memory import BATCHES_PER_SNAPSHOT, save
+from shelfspark.streaming.memory import save, tidy
 
 
 def _merge_records(product_pages: DataFrame, warehouse: Warehouse, label: str) -> None:
@@ -27,7 +27,6 @@ def _merge_records(product_pages: DataFrame, warehouse: Warehouse, label: str) -
         .where(F.col("applied").isNull() | (captured > F.col("applied")))
     )
     save(products, log_updates(newer, of_batch(products.read()), warehouse, label), label)
-    product_updates(warehouse).compact(BATCHES_PER_SNAPSHOT)
 
 
 def upsert_products(pages: DataFrame, warehouse: Warehouse, label: str) -> None:
@@ -38,6 +37,7 @@ def upsert_products(pages: DataFrame, warehouse: Warehouse, label: str) -> None:
         partial(_merge_records, product_pages, warehouse, label),
         partial(warehouse.set_aside, "products", unreadable_pages(product_pages), label),
     )
+    tidy(product_updates(warehouse), warehouse.rejects("products"))
 
 
 PRODUCT_UPSERT = StreamJob("product_upsert", upsert_products, ["shop_pages"], stored=["products"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfspark.analysis.catalog import product_brands
 from shelfspark.analysis.sentiment import score_texts, tag_counts
 from shelfspark.functions.dates import week_start
-from shelfspark.functions.shop import is_dated, review_identity
+from shelfspark.functions.shop import date_written, is_dated, review_identity
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.sizing import spread
 from shelfspark.plans.review_load import add_reviews
@@ -14,13 +14,35 @@ from shelfspark.queries import query
 from shelfspark.sources.versioned import VersionedTable
 from shelfspark.sources.warehouse import IMPORT_LABEL, Warehouse
 from shelfspark.streaming.feeds import StreamJob
-from shelfspark.streaming.memory import add_to_totals, first_arrivals
+from shelfspark.streaming.memory import add_to_totals, first_arrivals, period_of, periods_in, tidy
+
+# Reviews are crawled long after they were written, so their memory has longer periods than that of captures.
+_DAYS_PER_PERIOD = 28
+
+
+def review_index(warehouse: Warehouse) -> VersionedTable:
+    """The `identity` of every stored review, by the period in which it was written."""
+    period = period_of("review_date", _DAYS_PER_PERIOD)
+    return warehouse.side_table("review_index", "identity binary, review_date date", period=period)
+
+
+def _index_rows(reviews: DataFrame) -> DataFrame:
+    return reviews.select(review_identity().alias("identity"), date_written().alias("review_date"))
+
+
+def insert_reviews(pages: DataFrame, warehouse: Warehouse, label: str) -> None:
+    """Add a batch's new reviews. They are looked up in the `review_index`, so no stored text is read twice."""
+    reviews, index = warehouse.table("reviews"), review_index(warehouse)
+    index.follow(reviews, _index_rows)
+    add_reviews(pages, warehouse, label, lambda seen: index.read(periods=periods_in(seen, index)))
+    tidy(index, reviews, warehouse.rejects("reviews"))
 
 
 def weekly_sentiment(warehouse: Warehouse) -> VersionedTable:
     """Per brand and week written, the reviews with each tag and the sum of their scores."""
     schema = "brand_key string, week_start date, positive bigint, negative bigint, neutral bigint, score_sum bigint"
-    return warehouse.side_table("weekly_sentiment", schema, ["brand_key", "week_start"])
+    period = period_of("week_start", _DAYS_PER_PERIOD)
+    return warehouse.side_table("weekly_sentiment", schema, ["brand_key", "week_start"], period)
 
 
 def count_sentiment(reviews: DataFrame, warehouse: Warehouse, label: str) -> None:
@@ -34,15 +56,15 @@ def count_sentiment(reviews: DataFrame, warehouse: Warehouse, label: str) -> Non
     )
     branded = lookup(dated, product_brands(warehouse.table("products").read()), ["prd_id"])
     scored = score_texts(branded, warehouse.table("lexicon").read())
-    counted = warehouse.side_table(
-        "counted_reviews", "identity binary, brand_key string, week_start date, score bigint, tag string"
-    )
+    totals = weekly_sentiment(warehouse)
+    schema = "identity binary, brand_key string, week_start date, score bigint, tag string"
+    counted = warehouse.side_table("counted_reviews", schema, period=totals.period)
     scored = scored.select("identity", "brand_key", "week_start", "score", "tag")
-    arrivals, totals = first_arrivals(scored, counted, "identity", "week_start", label), weekly_sentiment(warehouse)
+    arrivals = first_arrivals(scored, counted, "identity", label)
     add_to_totals(totals, arrivals.groupBy(*totals.key).agg(*tag_counts(), F.sum("score").alias("score_sum")), label)
 
 
-REVIEW_INSERT = StreamJob("review_insert", add_reviews, ["shop_pages"], stored=["products", "reviews"])
+REVIEW_INSERT = StreamJob("review_insert", insert_reviews, ["shop_pages"], stored=["products", "reviews"])
 WEEKLY_SENTIMENT = StreamJob("weekly_sentiment", count_sentiment, ["reviews"], stored=["products", "lexicon"])
 
 

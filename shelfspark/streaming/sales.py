@@ -10,11 +10,12 @@ from shelfspark.extract.offer_pages import store_links
 from shelfspark.extract.store_pages import store_readings
 from shelfspark.functions.dates import from_epoch_millis, micros_between
 from shelfspark.functions.shop import SERIES
+from shelfspark.operators.joins import lookup
 from shelfspark.queries import query
 from shelfspark.sources.versioned import VersionedTable
 from shelfspark.sources.warehouse import Warehouse
 from shelfspark.streaming.feeds import StreamJob
-from shelfspark.streaming.memory import save
+from shelfspark.streaming.memory import period_of, periods_in, save
 
 # A store page belongs to an offers page if it was fetched at most this long after it.
 MATCH_MICROS = 10 * 60 * 1_000_000
@@ -33,7 +34,7 @@ def match_readings(links: DataFrame, readings: DataFrame) -> DataFrame:
     link_slot, slot = (F.floor(micros_between(epoch, F.col(time)) / MATCH_MICROS) for time in ("fetched_at", "read_at"))
     return (
         links.withColumn("slot", F.explode(F.array(link_slot, link_slot + 1)))
-        .join(readings.withColumn("slot", slot), ["store_url", "slot"])
+        .transform(lookup, readings.withColumn("slot", slot), ["store_url", "slot"])
         .where(micros_between(F.col("fetched_at"), F.col("read_at")).between(0, MATCH_MICROS))
     )
 
@@ -44,17 +45,15 @@ def captured_sales(warehouse: Warehouse) -> VersionedTable:
     return warehouse.side_table("captured_sales", schema)
 
 
-def _around(rows: DataFrame, day: str, batch: DataFrame, batch_day: str) -> DataFrame:
-    """The remembered `rows` within a day of the batch's range of days; the scan skips the files of the others."""
-    first, last = batch.agg(F.date_sub(F.min(batch_day), 1), F.date_add(F.max(batch_day), 1)).first()
-    return rows.where(F.col(day).between(F.lit(first), F.lit(last)))
+def _days_around(batch: DataFrame, table: VersionedTable) -> set[int]:
+    return {day + shift for day in periods_in(batch, table) for shift in (-1, 0, 1)}
 
 
 def capture_sales(pages: DataFrame, warehouse: Warehouse, label: str) -> None:
     """Remember a batch of offers and store pages, and append the matches that it completes on either side."""
-    links = warehouse.side_table("store_links", f"{_LINK_SCHEMA}, link_date date")
-    readings = warehouse.side_table("store_readings", f"fetch_id bigint, {_READING_SCHEMA}, crawling_date date")
-    found_links = store_links(pages).drop("cell_no").withColumn("link_date", F.col("fetched_at").cast("date"))
+    links = warehouse.side_table("store_links", _LINK_SCHEMA, period=period_of("fetched_at"))
+    readings = warehouse.side_table("store_readings", f"fetch_id bigint, {_READING_SCHEMA}", (), period_of("read_at"))
+    found_links = store_links(pages).drop("cell_no")
     found_readings = store_readings(pages.where(F.col("fetch_id").isNotNull())).where(F.col("verdict") == "ok")
     found_readings = found_readings.withColumnsRenamed({"url": "store_url", "fetched_at": "read_at"})
     run_together(
@@ -63,9 +62,9 @@ def capture_sales(pages: DataFrame, warehouse: Warehouse, label: str) -> None:
         partial(save, readings, found_readings, label),
     )
     new_links, new_readings = links.written(label), readings.written(label)
-    of_new_links = match_readings(new_links, _around(readings.read(), "crawling_date", new_links, "link_date"))
-    earlier_links = _around(links.read(before=label), "link_date", new_readings, "crawling_date")
-    captured_sales(warehouse).append(of_new_links.union(match_readings(earlier_links, new_readings)), label)
+    of_new_links = match_readings(new_links, readings.read(periods=_days_around(new_links, links)))
+    earlier_links = links.read(before=label, periods=_days_around(new_readings, readings))
+    save(captured_sales(warehouse), of_new_links.unionByName(match_readings(earlier_links, new_readings)), label)
 
 
 def current_counters(warehouse: Warehouse) -> VersionedTable:

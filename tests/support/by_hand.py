@@ -364,12 +364,23 @@ def price_history_load(tables):
 
 
 def chart_price_conflicts(tables):
-    stored = grouped(tables["price_history"], "prd_id", "price_date")
-    for point in price_history_load({**pick(tables, "shop_pages", "products"), "price_history": []}):
-        rows = stored[point["stored_id"], point["price_date"]]
+    stored, ids, shown = grouped(tables["price_history"], "prd_id", "price_date"), lowest_ids(tables["products"]), []
+    for row, root in pages(tables, "product"):
+        charts = () if product_defect(root) else filter(None, row["charts"] or ())
+        points = sorted((point for chart in charts for point in _chart_points(chart, row["fetched_at"])), reverse=True)
+        lowest = {day: price for price, day in points}
+        shown += [(ids.get(root.text_of("div.summary h2")), *point) for point in lowest.items()]
+    for prd_id, day, chart_price in set(shown):
+        rows = stored[prd_id, day]
         price = min((row["lowest_price"] for row in rows if (row["lowest_price"] or 0) > 0), default=None)
-        if rows and price != point["lowest_price"]:
-            yield {**pick(rows[0], "prd_id", "price_date"), "stored_price": price, "chart_price": point["lowest_price"]}
+        if rows and price != chart_price:
+            yield {
+                **pick(rows[0], "prd_id", "price_date"),
+                "stored_price": price,
+                "chart_price": chart_price,
+                "pages": shown.count((prd_id, day, chart_price)),
+                "conflict": "differs" if price else "no_stored_price",
+            }
 
 
 def identity(row):

@@ -46,3 +46,19 @@ def test_a_stream_runs_once_its_stored_tables_are_imported(spark, small_shop, tm
     assert len(list(tmp_path.glob("warehouse/products/*-snapshot-*"))) == 2
     names = tuples(read_table(spark, f"{tmp_path}/warehouse", "products"), "name")
     assert names == [("cup",), ("pot",), ("tea",), ("tea",)]
+
+
+def test_a_sales_load_goes_on_from_its_saved_position_in_a_later_call(spark, small_shop, tmp_path, capsys):
+    main(["import", small_shop, str(tmp_path), "products", "sales_counters"])
+    for limit in (["--products", "1"], [], []):
+        main(["sales-part", small_shop, str(tmp_path), "monday", *limit])
+    said = ["loaded up to product 1", "loaded up to product 3", "no product was left"]
+    assert capsys.readouterr().out.splitlines() == said
+    assert tuples(read_table(spark, str(tmp_path), "sales_counters"), "prd_id") == [(1,), (3,)]
+
+
+def test_the_next_listing_week_makes_finished_categories_pending_again(spark, small_shop, tmp_path):
+    main(["import", small_shop, str(tmp_path), "work_list"])
+    for day, done in (("2025-01-02", 5), ("2025-01-09", 0)):
+        main(["listing-week", small_shop, str(tmp_path), day])
+        assert read_table(spark, str(tmp_path), "work_list").where("is_done").count() == done

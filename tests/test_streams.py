@@ -15,6 +15,7 @@ from shelfspark.streaming.listings import FETCH_HEALTH, LISTING_ARCHIVE, arrival
 from shelfspark.streaming.products import PRODUCT_UPSERT
 from shelfspark.streaming.reviews import REVIEW_INSERT, WEEKLY_SENTIMENT, weekly_sentiment
 from shelfspark.streaming.sales import COUNTER_CHANGES, SALES_CAPTURE, captured_sales, current_counters
+from tests.support.plans import activity_of
 from tests.support.samples import (
     NOON,
     listing,
@@ -34,7 +35,7 @@ from tests.support.tables import arrow_table, tuples
 
 @pytest.fixture(autouse=True)
 def frequent_compaction(monkeypatch):
-    monkeypatch.setattr(memory, "BATCHES_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(memory, "MERGE_FAN_IN", 2)
 
 
 @pytest.fixture
@@ -158,3 +159,27 @@ def test_a_late_reading_can_change_the_previous_counter(warehouse, arrive):
     assert current() == [(50, date(2025, 1, 1), 40, False)]
     stop_and_restart(readings((5, 70), (9, 60), (3, 0)), COUNTER_CHANGES, warehouse, current_counters(warehouse))
     assert current() == [(60, date(2025, 1, 5), None, True)]
+
+
+def test_a_batch_with_one_late_row_reads_no_day_in_between(warehouse, arrive, as_if_large):
+    def crawled(resp_id, day):
+        return response(resp_id, listing(), crawl_date=date(1970, 1, 1 + day))
+
+    FETCH_HEALTH.follow(arrive("listing_responses", *[crawled(day, day) for day in range(5)]), warehouse)
+    late = arrive("listing_responses", crawled(0, 0), crawled(9, 4))
+    scanned = activity_of(lambda: FETCH_HEALTH.follow(late, warehouse)).scans
+    # Merging the two batches reads every day once.
+    looked_up = [path for path, count in scanned.items() if "counted_responses/00000001" in path and count > 1]
+    assert sorted(path.rpartition("/")[2] for path in looked_up) == ["period=0", "period=4"]
+    assert tuples(hourly_health(warehouse).read(), "responses") == [(6,)]
+
+
+def test_a_later_batch_of_reviews_reads_neither_the_stored_reviews_nor_their_period(warehouse, arrive, as_if_large):
+    def written_in_june(page_id):
+        html = reviews_html("tea", review_item(f"text {page_id}", day="24.06.01."))
+        return arrive("shop_pages", page(page_id, "review", html))
+
+    REVIEW_INSERT.follow(written_in_june(1), warehouse)
+    watched = activity_of(lambda: REVIEW_INSERT.follow(written_in_june(2), warehouse))
+    assert watched.scans_of(f"{warehouse.root}/reviews/00000001") == watched.scans_of("review_index/00000001") == 0
+    assert watched.scans_of("review_index/00000002") == 1
