@@ -1,73 +1,81 @@
 """Checks of the stored tables before analysis: repeated keys, orphans, missing values and missing reviews."""
 
 from collections.abc import Callable, Mapping
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.analysis.catalog import unknown_products
+from shelfspark.concurrency import run_together
 from shelfspark.functions.shop import SERIES, if_positive, is_dated, rating, review_identity
-from shelfspark.operators.joins import lookup
+from shelfspark.operators.joins import key_filter, lookup
 from shelfspark.queries import query
-from shelfspark.scratch import checkpoint_together, write_table
+from shelfspark.scratch import checkpoint, checkpoint_together, write_table
 from shelfspark.sources.inputs import read_table, read_tables
 
 
 class TableRule(NamedTuple):
-    """What should be unique in a table, and the value that a row is there for (null if it is not usable)."""
+    """What should be unique in a table, and the value that a row is there for (null if it is not usable).
+
+    A table with wide rows has a `row_id` under which they can be fetched once they are known to be faulty.
+    """
 
     key: Callable[[], Column]
     usable_value: Callable[[], Column]
+    row_id: str | None = None
 
 
 TABLE_RULES = {
-    "products": TableRule(lambda: F.struct("name"), lambda: if_positive("price")),
+    "products": TableRule(lambda: F.struct("name"), lambda: if_positive("price"), "prd_id"),
     "product_options": TableRule(lambda: F.struct("prd_id", "option_name"), lambda: if_positive("option_price")),
     "price_history": TableRule(lambda: F.struct("prd_id", "price_date"), lambda: if_positive("lowest_price")),
     "sales_counters": TableRule(
         lambda: F.struct(*SERIES, "crawling_date"),
         lambda: F.when(F.col("sales_6months") >= 0, F.col("sales_6months")),
     ),
-    "reviews": TableRule(lambda: F.struct(review_identity().alias("identity")), rating),
+    "reviews": TableRule(lambda: F.struct(review_identity().alias("identity")), rating, "review_id"),
 }
 
 
-def _repeated_keys(keyed: DataFrame) -> DataFrame:
-    conflicts = F.min("value") != F.max("value")
-    return keyed.groupBy("key").agg(F.count("*").alias("copies"), conflicts.alias("conflicts")).where("copies > 1")
+def _keyed(rows: DataFrame, rule: TableRule) -> DataFrame:
+    """Each row's `prd_id`, `key` and `value`, and as `origin` its id or else the whole row."""
+    origin = F.col(rule.row_id) if rule.row_id else F.struct("*")
+    return rows.select("prd_id", rule.key(), rule.usable_value(), origin).toDF("prd_id", "key", "value", "origin")
+
 
+def _faulty_keys(keyed: DataFrame, unknown: DataFrame) -> DataFrame:
+    """The keys that repeat or whose product is unknown. Outside the products, a key's rows all have one product."""
+    conflicts = (F.min("value") != F.max("value")).alias("conflicts")
+    keys = keyed.groupBy("key").agg(F.min("prd_id").alias("prd_id"), (F.count("*") > 1).alias("repeats"), conflicts)
+    return keys.join(unknown, "prd_id", "left").where(F.col("repeats") | F.col("is_unknown")).drop("prd_id")
 
-def _offenders_of(name: str, keyed: DataFrame, repeated: DataFrame, unknown: DataFrame) -> DataFrame:
+
+def _offenders_of(name: str, rows: DataFrame, keyed: DataFrame, faulty: DataFrame) -> DataFrame:
     faults = {
-        "repeated_key": F.col("copies").isNotNull(),
+        "repeated_key": F.col("repeats"),
         "conflicting_values": F.col("conflicts"),
         "missing_value": F.col("value").isNull(),
         "unknown_product": F.col("is_unknown"),
     }
     reasons = F.array_compact(F.array(*[F.when(fault, reason) for reason, fault in faults.items()]))
-    return (
-        lookup(lookup(keyed, unknown, ["prd_id"], "left"), repeated, ["key"], "left")
-        .withColumn("reason", F.explode(reasons))
-        .select(
-            F.lit(name).alias("table_name"),
-            "reason",
-            F.to_json("key").alias("key"),
-            F.to_json(F.struct(*keyed.drop("key", "value").columns)).alias("row"),
-        )
-    )
+    offenders = lookup(keyed, faulty, ["key"], "left").select(F.explode(reasons).alias("reason"), "key", "origin")
+    if row_id := TABLE_RULES[name].row_id:
+        offenders = checkpoint(offenders.withColumnRenamed("origin", row_id))
+        whole_rows = key_filter(offenders, [row_id])(rows).select(row_id, F.struct("*").alias("origin"))
+        offenders = offenders.join(whole_rows, row_id)
+    described = offenders.select(F.lit(name), "reason", F.to_json("key"), F.to_json("origin"))
+    return described.toDF("table_name", "reason", "key", "row")
 
 
 def offending_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per faulty row of the stored `tables` and `reason`, with its `key` and the `row` as JSON."""
-    keyed = [
-        rows.withColumns({"key": TABLE_RULES[name].key(), "value": TABLE_RULES[name].usable_value()})
-        for name, rows in tables.items()
-    ]
-    unknown = unknown_products(tables["products"], *tables.values())
-    unknown, *repeated = checkpoint_together(unknown, *map(_repeated_keys, keyed))
-    return reduce(DataFrame.union, [_offenders_of(*table, unknown) for table in zip(tables, keyed, repeated)])
+    keyed = checkpoint_together(*[_keyed(rows, TABLE_RULES[name]) for name, rows in tables.items()])
+    unknown = checkpoint(unknown_products(dict(zip(tables, keyed))["products"], *keyed))
+    faulty = checkpoint_together(*[_faulty_keys(rows, unknown) for rows in keyed])
+    per_table = [partial(_offenders_of, *table) for table in zip(tables, tables.values(), keyed, faulty)]
+    return reduce(DataFrame.union, run_together(unknown.sparkSession, *per_table))
 
 
 def audit_summary(tables: Mapping[str, DataFrame], offenders: DataFrame) -> DataFrame:

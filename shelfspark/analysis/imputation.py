@@ -1,6 +1,6 @@
 """Filling gaps in products, prices and sales counters. Every filled value is flagged as such."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.analysis.prices import week_prices
@@ -9,27 +9,30 @@ from shelfspark.functions.dates import week_start, weeks_between
 from shelfspark.functions.shop import SERIES, if_positive, rating
 from shelfspark.operators.joins import lookup
 from shelfspark.queries import query
-from shelfspark.scratch import write_table
+from shelfspark.scratch import checkpoint, write_table
 from shelfspark.sources.inputs import read_table
 from shelfspark.sources.schemas import CATEGORY_PATH
 
 
 def fill_product_fields(products: DataFrame) -> DataFrame:
     """Fill missing prices and ratings with the mean of the same category path, else of the same top category."""
-    # As struct keys, two missing category steps are equal.
-    scopes = {"path": F.struct(*CATEGORY_PATH), "top": F.struct("ctg_1")}
     fields = {"price": if_positive("price").cast("double"), "rate": rating("rate")}
-    known = products.withColumns({**scopes, **fields}).select("prd_id", *scopes, *fields)
-    filled = known
-    for scope in scopes:
-        means = F.struct(*[F.avg(field).alias(field) for field in fields]).alias(f"{scope}_mean")
-        filled = lookup(filled, known.groupBy(scope).agg(means), [scope])
+    # As struct keys, two missing category steps are equal.
+    known = products.withColumns({"path": F.struct(*CATEGORY_PATH), **fields}).select("prd_id", "path", *fields)
+    totals = [F.struct(F.sum(field).alias("sum"), F.count(field).alias("count")).alias(field) for field in fields]
+    top = Window.partitionBy("path.ctg_1")
+
+    def mean(field: str) -> Column:
+        total, count = F.col(field)["sum"], F.col(field)["count"]
+        return F.coalesce(F.try_divide(total, count), F.try_divide(F.sum(total).over(top), F.sum(count).over(top)))
+
+    # The window sees one row per category, not one per product.
+    means = known.groupBy("path").agg(*totals).select("path", *[mean(field).alias(f"mean_{field}") for field in fields])
     columns = []
     for field in fields:
-        mean = F.coalesce(*[F.col(f"{scope}_mean")[field] for scope in scopes])
-        is_imputed = F.col(field).isNull() & mean.isNotNull()
-        columns += [F.coalesce(field, mean).alias(field), is_imputed.alias(f"{field}_imputed")]
-    return filled.select("prd_id", *columns)
+        is_imputed = F.col(field).isNull() & F.col(f"mean_{field}").isNotNull()
+        columns += [F.coalesce(field, f"mean_{field}").alias(field), is_imputed.alias(f"{field}_imputed")]
+    return lookup(known, checkpoint(means), ["path"]).select("prd_id", *columns)
 
 
 def fill_daily_prices(history: DataFrame) -> DataFrame:

@@ -155,13 +155,16 @@ def counter_agreement(readings: DataFrame) -> DataFrame:
 
 
 def option_popularity(readings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per product and option that has sales or reviews: its units and their share, its reviews and their rating."""
+    """Per product and option that has sales or reviews: its units and their share, its reviews and their rating.
+
+    Where no counter tells an option's sales, its units and share are null rather than 0.
+    """
     option = ["prd_id", "option_name"]
     sold = counter_deltas(readings).dropna(subset="units").groupBy(*option).agg(F.sum("units").alias("units"))
     reviewed = reviews.groupBy("prd_id", or_empty("review_option").alias("option_name")).agg(
         F.count("*").alias("reviews"), F.avg(rating()).alias("avg_rate")
     )
-    options = checkpoint(sold.join(reviewed, option, "full").fillna(0, ["units", "reviews"]))
+    options = checkpoint(sold.join(reviewed, option, "full").fillna({"reviews": 0}))
     totals = options.groupBy("prd_id").agg(F.sum("units").alias("product_units"))
     unit_share = F.try_divide("units", "product_units").alias("unit_share")
     return lookup(options, totals, ["prd_id"]).select(*option, "units", unit_share, "reviews", "avg_rate")

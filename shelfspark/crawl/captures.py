@@ -12,7 +12,7 @@ from shelfspark.extract.review_pages import REVIEWED_PRODUCT
 from shelfspark.functions.dates import micros_between
 from shelfspark.functions.markup import Selector, first_text, found
 from shelfspark.functions.text import UNKNOWN, captured, is_blank
-from shelfspark.operators.joins import lookup
+from shelfspark.operators.joins import join_few, lookup
 from shelfspark.operators.merge import first_per_key, last_per_key
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint, write_table
@@ -33,40 +33,34 @@ _VITAL_ELEMENTS = {
 }
 
 
-def unusable_pages(pages: DataFrame, products: DataFrame) -> DataFrame:
-    """The `page_id` and `reason` of every capture that no load can use.
+def _pages_of_unknown_products(pages: DataFrame, products: DataFrame) -> DataFrame:
+    """The review pages that name no stored product, and the offers pages that have the address of none."""
+    names = parse_pages(pages, REVIEWED_PRODUCT, "review").select("page_id", "kind", first_text("page.product"))
+    addresses = pages.where(F.col("kind") == "offers").select("page_id", "kind", "url")
+    claims = checkpoint(names.union(addresses).toDF("page_id", "kind", "product"))
+    known = products.select(F.stack(F.lit(2), F.lit("review"), "name", F.lit("offers"), "url").alias("kind", "product"))
+    unknown = lookup(claims, known.distinct(), ["kind", "product"], "left_anti")
+    return checkpoint(unknown.select("page_id", F.lit(True).alias("is_unknown")))
+
+
+def judged_pages(pages: DataFrame, products: DataFrame) -> DataFrame:
+    """The pages, whole, each with the `reason` why no load can use it, or 'ok'.
 
-    A review page must name a stored product, and an offers page must have the address of one.
+    Only an unknown product needs a join. Every other reason is found where the page is read, without a shuffle.
     """
-    kind = F.col("kind")
+    kind, unknown = F.col("kind"), F.when(F.col("is_unknown"), "unknown_product")
+    review_defect = F.when(is_blank(first_text("page.product")), "no_name").otherwise(unknown)
+    no_summary, no_sellers = F.when(~found("page.summary"), "no_summary"), F.when(~found("page.sellers"), "no_sellers")
     content_defect = (
         F.when(kind == "product", product_defect())
-        .when(kind == "review", F.when(is_blank(first_text("page.product")), "no_name"))
-        .when(kind == "offers", F.when(~found("page.summary"), "no_summary"))
+        .when(kind == "review", review_defect)
+        .when(kind == "offers", F.coalesce(no_summary, unknown, no_sellers))
         .when(kind == "category", F.when(~found("page.cards"), "no_cards"))
         .otherwise("unknown_kind")
     )
-    product = F.when(kind == "review", first_text("page.product")).when(kind == "offers", F.col("url"))
-    inspected = checkpoint(
-        parse_pages(pages, _VITAL_ELEMENTS).select(
-            "page_id",
-            "kind",
-            product.alias("product"),
-            F.coalesce(capture_defect(), content_defect).alias("defect"),
-            ((kind == "offers") & ~found("page.sellers")).alias("lacks_sellers"),
-        )
-    )
-    known = products.select(F.stack(F.lit(2), F.lit("review"), "name", F.lit("offers"), "url").alias("kind", "product"))
-    reason = (
-        F.when(F.col("defect").isNotNull(), F.col("defect"))
-        .when(F.col("product").isNotNull() & F.col("is_known").isNull(), "unknown_product")
-        .when(F.col("lacks_sellers"), "no_sellers")
-    )
-    return (
-        lookup(inspected, known.distinct().withColumn("is_known", F.lit(True)), ["kind", "product"], "left")
-        .select("page_id", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    flagged = join_few(pages, _pages_of_unknown_products(pages, products), ["page_id"], "left")
+    parsed = parse_pages(flagged.withColumn("whole", F.struct(*pages.columns)), _VITAL_ELEMENTS)
+    return parsed.select("whole.*", F.coalesce(capture_defect(), content_defect, F.lit("ok")).alias("reason"))
 
 
 def latest_captures(pages: DataFrame) -> DataFrame:
@@ -118,12 +112,8 @@ def host_timings(log: DataFrame) -> DataFrame:
 @query
 def page_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write accepted and quarantined captures, whole, to separate folders; return each one's reason or 'ok'."""
-    pages, products = read_tables(spark, data_dir, "shop_pages", "products")
-    judged = (
-        pages.join(checkpoint(unusable_pages(pages, products)), "page_id", "left")
-        .withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
-        .fillna({"reason": "ok"})
-    )
+    outcome = F.when(F.col("reason") == "ok", "accepted").otherwise("quarantined")
+    judged = judged_pages(*read_tables(spark, data_dir, "shop_pages", "products")).withColumn("outcome", outcome)
     return write_table(judged, "judged_pages", output_dir, folders=["outcome"]).select("page_id", "kind", "reason")
 
 

@@ -16,6 +16,7 @@ from shelfspark.extract.listings import (
     with_verdicts,
 )
 from shelfspark.functions.dates import micros_between
+from shelfspark.operators.joins import once_per_key
 from shelfspark.operators.ranking import exact_medians
 from shelfspark.queries import query
 from shelfspark.scratch import write_table
@@ -24,9 +25,9 @@ from shelfspark.sources.inputs import read_table, read_tables
 
 def judged_responses(responses: DataFrame) -> DataFrame:
     """Each response once, with its `verdict` and `outcome`, and if it is good its `total` and number of `entries`."""
-    results = with_results(responses, ID_ONLY).withColumn("entries", F.array_size("entries"))
+    results = with_results(once_per_key(responses, ["resp_id"]), ID_ONLY).withColumn("entries", F.array_size("entries"))
     outcome = F.when(F.col("is_good"), "good").otherwise("rejected").alias("outcome")
-    return with_verdicts(results).select(*responses.columns, "verdict", "total", "entries", outcome).distinct()
+    return with_verdicts(results).select(*responses.columns, "verdict", "total", "entries", outcome)
 
 
 def attempt_outcomes(responses: DataFrame, try_limit: int = TRY_LIMIT) -> DataFrame:

@@ -1,13 +1,14 @@
-"""Where the browser should go next: product pages not yet captured, and review lists not paged to their end."""
+"""Where the browser should go next: the category pages, product pages and review pages that it still lacks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.crawl.menu import menu_leaves
 from shelfspark.extract.category_pages import PAGE_BOUND, PAGER, read_category_pages
 from shelfspark.extract.pages import parse_pages
 from shelfspark.extract.product_pages import PRODUCT_ESSENTIALS, product_defect
 from shelfspark.functions.markup import Selector, Tag, first
-from shelfspark.functions.text import captured
+from shelfspark.functions.text import captured, is_blank
 from shelfspark.operators.merge import last_per_key
 from shelfspark.queries import query
 from shelfspark.sources.inputs import read_table, read_tables
@@ -21,6 +22,33 @@ REVIEW_PAGER = {
 _PAGER_LINK = r"(?s)\A([^,]*,..)([0-9]{1,9})\z"
 
 
+def category_frontier(pages: DataFrame, menu_nodes: DataFrame, page_bound: int = PAGE_BOUND) -> DataFrame:
+    """Per category that the menu or a capture knows: its last page, the pages seen with cards, and the next one."""
+    current = F.col("current_page")
+    captures = read_category_pages(pages).select(
+        F.regexp_replace("url", r"&page=[0-9]+\z", "").alias("category_url"),
+        F.greatest(current, "max_page").alias("highest"),
+        F.when((F.col("cards") > 0) & current.between(1, page_bound - 1), current.cast("int")).alias("seen"),
+    )
+    in_menu = menu_leaves(menu_nodes).where(~is_blank("url")).select(F.col("url").alias("category_url"))
+    last_page = F.least(F.greatest(F.max("highest"), F.lit(1)), F.lit(page_bound - 1)).cast("int")
+    next_page = F.array_min(F.array_except(F.sequence(F.lit(1), "last_page"), "seen"))
+    state = F.when(next_page.isNull(), "complete").when(F.size("seen") == 0, "not_started").otherwise("partial")
+    return (
+        captures.unionByName(in_menu, allowMissingColumns=True)
+        .groupBy("category_url")
+        .agg(last_page.alias("last_page"), F.collect_set("seen").alias("seen"))
+        .select(
+            "category_url",
+            "last_page",
+            F.size("seen").alias("pages_seen"),
+            next_page.alias("next_page"),
+            F.concat("category_url", F.lit("&page="), next_page.cast("string")).alias("next_url"),
+            state.alias("state"),
+        )
+    )
+
+
 def detail_frontier(pages: DataFrame, products: DataFrame, page_bound: int = PAGE_BOUND) -> DataFrame:
     """One row per product link on the category pages; it `needs_fetch` unless captured since it was last seen."""
     seen = (
@@ -64,6 +92,12 @@ def review_frontier(pages: DataFrame) -> DataFrame:
     ).select("url", "crawling_date", "pages_seen", "last_page", "next_attr", "has_next")
 
 
+@query
+def category_fetch_frontier(spark: SparkSession, data_dir: str, page_bound: int = PAGE_BOUND) -> DataFrame:
+    """The next page to capture of every category, within the crawl's page bound."""
+    return category_frontier(*read_tables(spark, data_dir, "shop_pages", "menu_nodes"), page_bound)
+
+
 @query
 def detail_fetch_frontier(spark: SparkSession, data_dir: str, page_bound: int = PAGE_BOUND) -> DataFrame:
     """The product links seen on category pages, and which of them still need their detail page captured."""

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfspark.analysis.sentiment import score_texts
 from shelfspark.functions.dates import week_start
-from shelfspark.functions.shop import no_date, review_identity
+from shelfspark.functions.shop import date_written, review_identity
 from shelfspark.functions.text import is_blank
+from shelfspark.operators.joins import join_few, key_filter
 from shelfspark.operators.merge import first_per_key, new_rows
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint, write_table
@@ -33,7 +34,8 @@ def compact_reviews(warehouse: Warehouse) -> DataFrame:
     reviews = warehouse.table("reviews")
     stored = reviews.read()
     kept = checkpoint(first_copies(stored))
-    reviews.replace(stored.join(kept, "review_id", "left_semi"))
+    surplus = checkpoint(stored.select("review_id").join(kept, "review_id", "left_anti"))
+    reviews.replace(join_few(stored, surplus, ["review_id"], "left_anti"))
     return kept
 
 
@@ -41,10 +43,13 @@ def unanalysed_reviews(reviews: DataFrame, analysed: DataFrame) -> DataFrame:
     """The reviews, once each, that only the latest week's crawl has and whose `identity` is not in `analysed`."""
     latest_week = reviews.agg(week_start(F.max("crawling_date"))).first()[0]
     is_latest = F.col("crawling_date") >= F.lit(latest_week)
-    identified = reviews.withColumn("identity", review_identity())
-    candidates = identified.where(is_latest).select("identity", "prd_id", "review_date", "review_text", *_STORING_ORDER)
-    known = identified.where(~is_latest).select("identity").union(analysed.select("identity"))
-    return new_rows(first_per_key(candidates, ["identity"], _STORING_ORDER), known, ["identity"])
+    dated, analysed = (rows.withColumn("review_date", date_written()) for rows in (reviews, analysed))
+    identity, columns = review_identity().alias("identity"), ["prd_id", "review_date", "review_text", *_STORING_ORDER]
+    # Only reviews of the same product and date can be the same; the others need be neither hashed nor shuffled.
+    alike = key_filter(dated.where(is_latest), ["prd_id", "review_date"])
+    known = alike(dated.where(~is_latest)).select(identity).union(alike(analysed).select("identity"))
+    candidates = first_per_key(dated.where(is_latest).select(identity, *columns), ["identity"], _STORING_ORDER)
+    return new_rows(candidates, known, ["identity"])
 
 
 def analyse_new_reviews(reviews: DataFrame, lexicon: DataFrame, warehouse: Warehouse, run_id: str) -> DataFrame:
@@ -57,7 +62,7 @@ def analyse_new_reviews(reviews: DataFrame, lexicon: DataFrame, warehouse: Wareh
     analysed.append(score_texts(unanalysed_reviews(reviews, analysed.read()), lexicon), run_id)
     return (
         analysed.written(run_id)
-        .groupBy(week_start(F.coalesce("review_date", no_date())).alias("week_start"), "tag")
+        .groupBy(week_start(date_written()).alias("week_start"), "tag")
         .agg(
             F.count("*").alias("reviews"),
             F.count_distinct("prd_id").alias("products"),

@@ -12,7 +12,7 @@ from shelfspark.analysis.sentiment import tag_reviews
 from shelfspark.analysis.word_network import review_edges
 from shelfspark.concurrency import run_together
 from shelfspark.plans.review_upkeep import analyse_new_reviews
-from shelfspark.plans.weekly_facts import product_weeks
+from shelfspark.plans.weekly_facts import write_weekly_facts
 from shelfspark.queries import query
 from shelfspark.sources.inputs import check_schemas, read_tables, run_id_for
 from shelfspark.sources.versioned import VersionedTable
@@ -21,15 +21,22 @@ from shelfspark.sources.warehouse import Warehouse
 _INPUTS = ("products", "price_history", "sales_counters", "reviews", "lexicon")
 
 
+def stage_table(output: Warehouse, name: str) -> VersionedTable:
+    """The results of one stage, with a version for every run."""
+    return VersionedTable(output.spark, f"{output.root}/{name}")
+
+
 def _stages(data_dir: str, output: Warehouse, run_id: str) -> dict[str, Callable[[], DataFrame]]:
     products, history, readings, reviews, lexicon = read_tables(output.spark, data_dir, *_INPUTS)
+    # The record of analysed reviews belongs to this run, so that another run over the same week tags them again.
+    of_this_run = Warehouse(output.spark, f"{output.root}/runs/{run_id}")
     return {
         "impute_product_fields": lambda: fill_product_fields(products),
         "impute_prices_forward": lambda: fill_daily_prices(history),
         "review_sentiment_tags": lambda: tag_reviews(reviews, lexicon),
-        "weekly_product_facts": lambda: product_weeks(products, history, readings, reviews),
+        "weekly_product_facts": lambda: write_weekly_facts([products, history, readings, reviews], output),
         "brand_evaluation": lambda: score_brands(brand_measures(products, reviews, readings)),
-        "new_review_analysis": lambda: analyse_new_reviews(reviews, lexicon, output, run_id),
+        "new_review_analysis": lambda: analyse_new_reviews(reviews, lexicon, of_this_run, run_id),
         "word_network_edges": lambda: review_edges(reviews),
     }
 
@@ -48,7 +55,7 @@ def weekly_analysis_run(
     output = Warehouse(spark, output_dir)
 
     def run_stage(number: int, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        table = VersionedTable(spark, f"{output.root}/{name}")
+        table = stage_table(output, name)
         if not table.has(run_id):
             table.replace(compute(), run_id)
         return table.written(run_id).agg(

@@ -6,12 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.analysis.catalog import unknown_products
-from shelfspark.analysis.sales import week_units
+from shelfspark.analysis.sales import counter_deltas
 from shelfspark.concurrency import run_together
 from shelfspark.functions.dates import week_start
-from shelfspark.functions.shop import is_dated, rating
-from shelfspark.operators.joins import lookup
+from shelfspark.functions.shop import if_positive, is_dated, rating
+from shelfspark.operators.joins import key_filter
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint
 from shelfspark.sources.inputs import read_tables
@@ -28,42 +27,46 @@ _FACT_SCHEMA = (
 
 
 def product_weeks(products: DataFrame, history: DataFrame, readings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """One row per stored product and week in which it has a price, a sales reading or a dated review."""
-    key = ["prd_id", "week_start"]
-    priced = (
-        history.where(F.col("lowest_price") > 0)
-        .groupBy("prd_id", week_start("price_date").alias("week_start"))
-        .agg(F.min("lowest_price").alias("min_price"))
-    )
-    reviewed = (
-        reviews.where(is_dated())
-        .groupBy("prd_id", week_start("review_date").alias("week_start"))
-        .agg(F.count("*").alias("reviews"), F.avg(rating()).alias("avg_rate"))
-    )
+    """The measures of every `prd_id` and week in the three tables, and whether the product `is_stored`.
+
+    `week_start` is null for the rows that make no fact: those without a price, a counter or a review date.
+    """
+    price, no_week = if_positive("lowest_price"), F.lit(None).cast("date")
+
+    def observed(rows: DataFrame, week: Column, **values: Column) -> DataFrame:
+        return rows.select("prd_id", week.alias("week_start"), *[value.alias(name) for name, value in values.items()])
+
+    observations = [
+        observed(history, F.when(price.isNotNull(), week_start("price_date")), price=price),
+        observed(counter_deltas(readings), F.col("week_start"), units=F.col("units")),
+        observed(readings.where(F.col("sales_6months").isNull()), no_week),
+        observed(reviews, F.when(is_dated(), week_start("review_date")), review=F.lit(True), rate=rating()),
+    ]
     return (
-        priced.join(week_units(readings), key, "full")
-        .join(reviewed, key, "full")
-        .join(products, "prd_id")
-        .fillna({"reviews": 0})
-        .select(*key, "brand", "ctg_1", "min_price", "units", "reviews", "avg_rate")
+        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), observations)
+        .groupBy("prd_id", "week_start")
+        .agg(
+            F.min("price").alias("min_price"),
+            F.sum("units").alias("units"),
+            F.count("review").alias("reviews"),
+            F.avg("rate").alias("avg_rate"),
+        )
+        .join(products.select("prd_id", "brand", "ctg_1", F.lit(True).alias("is_stored")), "prd_id", "left")
+        .fillna({"is_stored": False})
     )
 
 
-def unplaced_rows(products: DataFrame, history: DataFrame, readings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The rows that `product_weeks` has no place for, as JSON: those of unknown products, and undated reviews."""
-    unknown_ids = checkpoint(unknown_products(products, history, readings, reviews))
-    unknown = F.when(F.col("is_unknown"), "unknown_product")
+def unplaced_rows(unknown_ids: DataFrame, history: DataFrame, readings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The rows that the facts have no place for, as JSON: those of unknown products, and undated reviews."""
+    suspects = key_filter(unknown_ids, ["prd_id"])
 
-    def set_aside(name: str, rows: DataFrame, reason: Column) -> DataFrame:
-        columns = [F.lit(name), reason, F.to_json(F.struct(*rows.columns))]
-        return lookup(rows, unknown_ids, ["prd_id"], "left").select(*columns).toDF("table_name", "reason", "row")
+    def set_aside(name: str, reason: str, rows: DataFrame, how: str) -> DataFrame:
+        columns = [F.lit(name), F.lit(reason), F.to_json(F.struct(*rows.columns))]
+        return rows.join(unknown_ids, "prd_id", how).select(*columns).toDF("table_name", "reason", "row")
 
-    parts = [
-        set_aside("price_history", history, unknown),
-        set_aside("sales_counters", readings, unknown),
-        set_aside("reviews", reviews, unknown.when(~is_dated(), "undated")),
-    ]
-    return reduce(DataFrame.union, parts).dropna(subset="reason")
+    tables = zip(FACT_INPUTS[1:], (history, readings, reviews))
+    of_unknown = [set_aside(name, "unknown_product", suspects(rows), "left_semi") for name, rows in tables]
+    return reduce(DataFrame.union, of_unknown, set_aside("reviews", "undated", reviews.where(~is_dated()), "left_anti"))
 
 
 def fact_folders(warehouse: Warehouse) -> PartitionedTable:
@@ -76,18 +79,48 @@ def fact_rejects(warehouse: Warehouse) -> VersionedTable:
     return warehouse.side_table("rejects/weekly_facts", "table_name string, reason string, row string")
 
 
-def write_weekly_facts(inputs: Sequence[DataFrame], warehouse: Warehouse) -> None:
-    """Write the facts of the `FACT_INPUTS`, replacing the weeks that they cover and leaving all others."""
-    run_together(
-        warehouse.spark,
-        lambda: fact_folders(warehouse).replace_folders(product_weeks(*inputs)),
-        lambda: fact_rejects(warehouse).replace(unplaced_rows(*inputs)),
-    )
+def write_weekly_facts(
+    inputs: Sequence[DataFrame], warehouse: Warehouse, first_week: str | None = None, last_week: str | None = None
+) -> DataFrame:
+    """Write and return the facts of the `FACT_INPUTS`, replacing the weeks that they cover and leaving all others.
+
+    `first_week` and `last_week`, each any day of its week as 'YYYY-MM-DD', narrow the run. Earlier prices and reviews
+    are then not read; earlier counters are, because a week's units count from the reading before it.
+    """
+
+    def not_before(day: str) -> Column:
+        return F.col(day) >= week_start(F.lit(first_week)) if first_week else F.lit(True)
+
+    def not_after(day: str) -> Column:
+        return F.col(day) < F.date_add(week_start(F.lit(last_week)), 7) if last_week else F.lit(True)
+
+    def in_weeks(day: str) -> Column:
+        return not_before(day) & not_after(day)
+
+    products, history, readings, reviews = inputs
+    history, readings = history.where(in_weeks("price_date")), readings.where(not_after("crawling_date"))
+    reviews = reviews.where(is_dated() & in_weeks("review_date") | ~is_dated() & in_weeks("crawling_date"))
+    measured = checkpoint(product_weeks(products, history, readings, reviews))
+    facts = measured.where(F.col("is_stored") & in_weeks("week_start")).dropna(subset="week_start").drop("is_stored")
+
+    def write_rejects() -> None:
+        unknown_ids = measured.where(~F.col("is_stored")).select("prd_id").distinct()
+        rejects = unplaced_rows(unknown_ids, history, readings.where(not_before("crawling_date")), reviews)
+        fact_rejects(warehouse).replace(rejects)
+
+    run_together(warehouse.spark, lambda: fact_folders(warehouse).replace_folders(facts), write_rejects)
+    return facts
 
 
 @query
-def weekly_product_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def weekly_product_facts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_week: str | None = None,
+    last_week: str | None = None,
+) -> DataFrame:
     """Write each product's lowest price, units sold, reviews and rating per week, in folders by week."""
     warehouse = Warehouse(spark, output_dir)
-    write_weekly_facts(read_tables(spark, data_dir, *FACT_INPUTS), warehouse)
+    write_weekly_facts(read_tables(spark, data_dir, *FACT_INPUTS), warehouse, first_week, last_week)
     return fact_folders(warehouse).read()

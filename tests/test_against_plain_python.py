@@ -1,12 +1,14 @@
 """Every query that reads HTML returns what a row-by-row version on another HTML parser returns."""
 
+import re
+
 import pytest
 
-from shelfspark.queries import all_queries
+from shelfspark.queries import all_queries, sql_text
 from shelfspark.sources.schemas import STORED_TABLES
 from tests.support import by_hand
-from tests.support.samples import page, product_html
-from tests.support.tables import Tables, assert_same_rows, rows_of, write_tables
+from tests.support.samples import listing, log_entry, page, product_html, response, store_html, store_page, work_item
+from tests.support.tables import Tables, assert_same_rows, rows_of, tuples, write_tables
 
 QUERIES = all_queries()
 
@@ -48,3 +50,44 @@ def test_streamed_reviews_are_whole_sightings_of_the_new_identities(spark, data_
 
     sightings = {frozenset(row.items()) for row in by_hand.review_sightings(tables, tables["products"])}
     assert all(frozenset(row.items()) in sightings for row in rows)
+
+
+def test_the_category_frontier_follows_from_the_menu_and_the_page_summaries(spark, data_dir, tables, sql):
+    captures = {leaf["url"]: [] for leaf in sql(sql_text("category_menu_leaves")) if by_hand.trim(leaf["url"] or "")}
+    urls = {row["page_id"]: re.sub(r"&page=[0-9]+\Z", "", row["url"]) for row in tables["shop_pages"]}
+    for summary in by_hand.category_page_summary(tables):
+        captures.setdefault(urls[summary["page_id"]], []).append(summary)
+    expected = []
+    for url, summaries in captures.items():
+        last = min(21, max([1, *(row[name] or 1 for row in summaries for name in ("current_page", "max_page"))]))
+        unseen = set(range(1, last + 1)) - {row["current_page"] for row in summaries if row["cards"]}
+        state = {0: "complete", last: "not_started"}.get(len(unseen), "partial")
+        next_page = min(unseen, default=None)
+        expected.append((url, last, last - len(unseen), next_page, next_page and f"{url}&page={next_page}", state))
+    assert tuples(QUERIES["category_fetch_frontier"](spark, data_dir)) == sorted(expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "value"),
+    [
+        ("classify_responses", "verdict", "ok"),
+        ("listing_crawl_load", "item_id", "a"),
+        ("stream_fetch_health", "good", 1),
+        ("store_page_counters", "sales_3days", 3),
+        ("browser_log_events", "level", "INFO"),
+    ],
+)
+def test_json_with_a_repeated_key_is_valid_under_default_settings(spark, tmp_path, name, column, value):
+    def repeating(text, key):
+        return text.replace(f'"{key}"', f'"{key}": 0, "{key}"')
+
+    entry = log_entry(1, "dataReceived", 1)
+    data_dir = write_tables(
+        tmp_path,
+        work_list=[work_item(1)],
+        listing_responses=[response(1, repeating(listing("a"), "id"))],
+        store_pages=[store_page(1, "store", repeating(store_html(3, 30), "recentSaleCount"))],
+        browser_log=[entry | {"entry": repeating(entry["entry"], "level")}],
+    )
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    assert tuples(QUERIES[name](spark, data_dir), column) == [(value,)]

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfspark.queries import all_queries
+from tests.support.plans import activity_of
 
 
 @pytest.fixture
@@ -62,3 +63,33 @@ def test_top_lists_are_cut_before_their_shuffle(plan, name):
 def test_a_sample_is_drawn_without_sorting_the_table(plan):
     text = plan("sample_products")
     assert (nodes(text, "TakeOrderedAndProject"), nodes(text, "Exchange")) == (1, 0)
+
+
+@pytest.fixture
+def activity(spark, small_shop, as_if_large):
+    return lambda name: activity_of(lambda: all_queries()[name](spark, small_shop))
+
+
+@pytest.mark.parametrize(("name", "batches"), [("listing_crawl_load", 1), ("stream_listing_archive", 3)])
+def test_listing_entries_are_shuffled_at_most_twice(activity, name, batches):
+    watched = activity(name)
+    assert 0 < len(watched.shuffles_of("entries", "entry_json")) <= 2 * batches
+    assert not any("body" in partitioning for partitioning, _ in watched.shuffles)
+
+
+@pytest.mark.parametrize(
+    ("name", "payload"),
+    [("classify_responses", "body"), ("page_rejects", "html"), ("review_compaction", "review_text")],
+)
+def test_a_payload_is_no_shuffle_key_and_only_its_filtered_part_moves(activity, name, payload):
+    watched = activity(name)
+    assert len(watched.shuffles_of(payload)) <= 1
+    assert not any(payload in partitioning for partitioning, _ in watched.shuffles)
+
+
+@pytest.mark.parametrize(
+    "name", ["impute_product_fields", "stored_table_audit", "weekly_product_facts", "new_review_analysis"]
+)
+def test_no_input_is_scanned_more_than_three_times(activity, small_shop, name):
+    passes = [count for path, count in activity(name).scans.items() if small_shop in path]
+    assert 0 < max(passes) <= 3
