@@ -1,13 +1,13 @@
 """Brands: an overall score, rating trends, and the number of people who review them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.analysis.catalog import product_brands
-from shelfspark.analysis.sales import counter_deltas
-from shelfspark.functions.dates import week_start
+from shelfspark.analysis.sales import counter_deltas, week_units
+from shelfspark.functions.dates import week_before, week_start
 from shelfspark.functions.shop import brand_key, is_dated, rating
 from shelfspark.functions.text import is_blank
 from shelfspark.operators.joins import lookup
@@ -44,24 +44,68 @@ def brand_measures(products: DataFrame, reviews: DataFrame, readings: DataFrame)
     )
 
 
+def _comparable(name: str) -> Column:
+    """Twelve decimals let means tie that differ only by the order of summing. Null ranks below any rating."""
+    return F.coalesce(name, F.lit(0)).cast("decimal(32,12)").alias(name)
+
+
+def _with_scores(measures: DataFrame, weights: Mapping[str, float], within: Sequence[str] = ()) -> DataFrame:
+    """Add a `score`: the weighted sum of a brand's percent ranks among the rows that are equal in `within`."""
+    row = [*within, "brand_key"]
+    if not weights or not set(weights) <= set(measures.columns) - set(row):
+        raise ValueError(f"weights must name measures of a brand, not {sorted(weights)}")
+    values = measures.select(*row, *map(_comparable, weights)).unpivot(row, list(weights), "measure", "value")
+    ranks = checkpoint(value_ranks(values, [*within, "measure"], "value"))
+    weight = F.coalesce(*[F.when(F.col("measure") == name, float(share)) for name, share in weights.items()])
+    score = F.sum(weight * F.col("below")) / F.greatest(F.max("group_size") - 1, F.lit(1))
+    scores = lookup(values, ranks, [*within, "measure", "value"]).groupBy(*row).agg(score.alias("score"))
+    return measures.join(scores, row)
+
+
 def score_brands(measures: DataFrame, weights: Mapping[str, float] = EQUAL_WEIGHTS) -> DataFrame:
     """Add to `brand_measures` the share of all units, and a `score`: the weighted sum of percent ranks."""
-    if not weights or not set(weights) <= set(measures.columns) - {"brand_key"}:
-        raise ValueError(f"weights must name measures of a brand, not {sorted(weights)}")
-    measures, (brands, all_units) = checkpoint_measuring(measures, F.count("*"), F.sum("units"))
+    measures, (all_units,) = checkpoint_measuring(measures, F.sum("units"))
+    return _with_scores(measures.withColumn("unit_share", F.try_divide("units", F.lit(all_units or 0))), weights)
 
-    # Twelve decimals let means tie that differ only by the order of summing. No rating ranks below any rating.
-    comparable = [F.coalesce(name, F.lit(0)).cast("decimal(32,12)").alias(name) for name in weights]
-    values = measures.select("brand_key", *comparable).unpivot("brand_key", list(weights), "measure", "value")
-    ranks = checkpoint(value_ranks(values, ["measure"], "value"))
-    weight = F.coalesce(*[F.when(F.col("measure") == name, float(share)) for name, share in weights.items()])
-    scores = (
-        lookup(values, ranks, ["measure", "value"])
-        .groupBy("brand_key")
-        .agg((F.sum(weight * F.col("below")) / max(brands - 1, 1)).alias("score"))
+
+def weekly_brand_measures(products: DataFrame, reviews: DataFrame, readings: DataFrame) -> DataFrame:
+    """Every brand's hearts, reviews, mean rating and units, for each week in which any brand has reviews or units."""
+    reviewed = (
+        reviews.where(is_dated())
+        .groupBy("prd_id", week_start("review_date").alias("week_start"))
+        .agg(F.count("*").alias("reviews"), F.sum(rating()).alias("stars"), F.count(rating()).alias("rated"))
     )
-    unit_share = F.try_divide("units", F.lit(all_units or 0))
-    return measures.withColumn("unit_share", unit_share).join(scores, "brand_key")
+    active, (weeks,) = checkpoint_measuring(
+        reviewed.unionByName(week_units(readings).dropna(subset="units"), allowMissingColumns=True)
+        .join(product_brands(products), "prd_id")
+        .groupBy("week_start", "brand_key")
+        .agg(
+            F.sum("reviews").alias("reviews"),
+            F.try_divide(F.sum("stars"), F.sum("rated")).alias("avg_rate"),
+            F.sum("units").alias("units"),
+        ),
+        F.array_join(F.collect_set(F.col("week_start").cast("string")), ","),
+    )
+    # The calendar bounds the weeks, so they can be a literal list.
+    every_week = F.explode(F.array_remove(F.split(F.lit(weeks), ","), "").cast("array<date>"))
+    return (
+        products.where(~is_blank("brand"))
+        .groupBy(brand_key().alias("brand_key"))
+        .agg(F.sum("heart").alias("hearts"))
+        .withColumn("week_start", every_week)
+        .join(active, ["week_start", "brand_key"], "left")
+        .fillna(0, ["hearts", "reviews", "units"])
+    )
+
+
+def rank_brands_by_week(measures: DataFrame, weights: Mapping[str, float] = EQUAL_WEIGHTS) -> DataFrame:
+    """Add to `weekly_brand_measures` the `score` and `place` within the week, and both of the week before."""
+    scored = _with_scores(checkpoint(measures), weights, ["week_start"])
+    scored = checkpoint(scored.withColumn("level", _comparable("score")))
+    ahead = F.col("group_size") - F.col("below") - F.col("ties")
+    places = value_ranks(scored, ["week_start"], "level").withColumn("place", (ahead + 1).cast("int"))
+    placed = lookup(scored, checkpoint(places), ["week_start", "level"]).select(*measures.columns, "score", "place")
+    return placed.withColumns({f"{name}_before": week_before(name, "brand_key") for name in ("score", "place")})
 
 
 def rating_trends(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -120,6 +164,15 @@ def brand_evaluation(
     return write_table(score_brands(measures, weights), "brand_scores", output_dir)
 
 
+@query
+def weekly_brand_evaluation(
+    spark: SparkSession, data_dir: str, weights: Mapping[str, float] = EQUAL_WEIGHTS, output_dir: str | None = None
+) -> DataFrame:
+    """Write every brand's score and place for each week, so that its rise or fall can be followed."""
+    measures = weekly_brand_measures(*read_tables(spark, data_dir, "products", "reviews", "sales_counters"))
+    return write_table(rank_brands_by_week(measures, weights), "weekly_brand_scores", output_dir)
+
+
 @query
 def brand_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's review volume and rating by week, with a trailing four-week rating."""

@@ -6,10 +6,13 @@ from pathlib import Path
 import pytest
 
 from shelfspark.analysis.brands import score_brands
+from shelfspark.analysis.sales import option_popularity
 from shelfspark.analysis.word_network import review_edges, sentence_edges
+from shelfspark.plans.product_merge import merge_products, merged_ids, removed_rows
 from shelfspark.plans.review_upkeep import compact_reviews, new_review_analysis, review_pseudonym_export
-from shelfspark.plans.weekly_analysis import weekly_analysis_run
+from shelfspark.plans.weekly_analysis import stage_table, weekly_analysis_run
 from shelfspark.plans.weekly_facts import fact_rejects, weekly_product_facts
+from shelfspark.sources.schemas import STORED_TABLES
 from shelfspark.sources.warehouse import Warehouse
 from tests.support.samples import review
 from tests.support.small_shop import SMALL_SHOP
@@ -29,6 +32,46 @@ def test_a_restarted_analysis_computes_only_its_unfinished_stage(spark, small_sh
     assert [table for table, _ in versions() - finished] == ["new_review_analysis"]
 
 
+def test_the_analysis_writes_week_folders_and_rejects_and_a_new_lexicon_tags_the_week_again(spark, tmp_path):
+    output = Warehouse(spark, f"{tmp_path}/out")
+    reviews = [review(1, "tasty"), review(2, review_date=None, crawling_date=date(2024, 1, 1))]
+    for lexicon, tag in (([], "neutral"), ([("tasty", 1, None)], "positive")):
+        data_dir = write_tables(tmp_path / "in", **SMALL_SHOP | {"reviews": reviews, "lexicon": lexicon})
+        weekly_analysis_run(spark, data_dir, output.root)
+        assert tuples(stage_table(output, "new_review_analysis").read(), "tag", "reviews") == [(tag, 1)]
+    assert Path(output.root, "weekly_facts/week_start=2024-12-02").is_dir()
+    assert tuples(fact_rejects(output).read(), "reason") == [("undated",)]
+
+
+def test_a_run_for_some_weeks_writes_only_those_and_counts_units_from_the_reading_before(spark, tmp_path):
+    counters = [(1, date(2024, 12, day), "store", "", 0, 10 * day) for day in (2, 9, 16)]
+    data_dir = write_tables(tmp_path, **SMALL_SHOP | {"sales_counters": counters})
+    facts = weekly_product_facts(spark, data_dir, first_week="2024-12-10", last_week="2024-12-11")
+    assert tuples(facts, "week_start", "units") == [(date(2024, 12, 9), 70)]
+
+
+def test_an_option_without_a_counter_has_unknown_units_rather_than_none_sold():
+    counters = frame("sales_counters", [(1, date(2024, 12, day), "store", "red", 0, day) for day in (2, 9)])
+    options = option_popularity(counters, frame("reviews", [review(1, review_option="blue")]))
+    assert tuples(options, "option_name", "units", "unit_share") == [("blue", None, None), ("red", 7, 1.0)]
+
+
+def test_a_stopped_merge_of_products_resumes_and_merging_again_changes_nothing(spark, tmp_path):
+    options = [(1, "red", 1), (1, "red", 1), (3, "red", 2), (3, "blue", 3), (99, "orphan", 4)]
+    data_dir = write_tables(tmp_path, **SMALL_SHOP | {"product_options": options})
+    warehouse = Warehouse.imported(spark, data_dir, *STORED_TABLES)
+    with stopping_at(warehouse.table("products").path):
+        merge_products(warehouse, "first")
+    assert warehouse.table("products").read().count() == 3
+    for run_id in ("first", "second"):
+        merge_products(warehouse, run_id)
+        assert tuples(warehouse.table("products").read(), "prd_id", "name") == [(1, "cup"), (2, "tea")]
+        assert tuples(warehouse.table("product_options").read()) == [(1, "blue", 3), *options[:2], options[4]]
+    assert tuples(merged_ids(warehouse).read()) == [(1, "tea", 1), (3, "cup", 1)]
+    removed = ("product_options", 1, '{"prd_id":3,"option_name":"red","option_price":2}')
+    assert tuples(removed_rows(warehouse, "product_options").read()) == [removed]
+
+
 def test_a_rerun_of_the_facts_replaces_its_weeks_and_keeps_the_others(spark, tmp_path):
     output_dir = str(tmp_path / "out")
     earlier = [review(1, review_date=date(2024, 11, 25)), review(2)]
