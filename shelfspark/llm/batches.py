@@ -1,4 +1,4 @@
-"""NumPy views of the Arrow batches of text that tasks receive."""
+"""Array helpers, and NumPy views of the Arrow batches of text that tasks receive."""
 
 from collections.abc import Iterator
 from typing import NamedTuple, Self
@@ -24,6 +24,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return 0.5 * np.tanh(0.5 * values) + 0.5
+
+
 def runs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For runs of the given lengths laid end to end: each element's run, and its place in that run."""
     owners = np.repeat(np.arange(len(counts)), counts)

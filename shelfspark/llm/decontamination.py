@@ -12,15 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.documents import one_row_per_id, read_corpus_table, without_ids
-from shelfspark.operators.joins import lookup
+from shelfspark.operators.joins import BloomFilter, lookup
 from shelfspark.operators.sizing import spread
 from shelfspark.scratch import checkpoint
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
-# The benchmark's seeds set bits in a Bloom filter of at most this many 64-bit cells, which bounds its broadcast.
-_FILTER_CELLS = 1 << 22
-
 
 @dataclass(frozen=True)
 class SeedScheme:
@@ -74,9 +71,7 @@ def _bit(place: Column) -> Column:
 
 
 def _seeds(texts: DataFrame, key: str, scheme: SeedScheme) -> DataFrame:
-    """A row for every word `position` and mask: the `seed`, the `cell` and `bits` that stand for it in the filter,
-    and the hashes of all `words` of the text, with nulls before and after them.
-    """
+    """A `seed` for every word `position` and mask, beside the hashes of all `words`, which have nulls around them."""
     hashes = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), lambda word: F.hash(word))
     before, after = (F.array_repeat(F.lit(None).cast("int"), count) for count in (scheme.reach, scheme.window))
     padded = texts.select(key, F.concat(before, hashes, after).alias("words"))
@@ -86,12 +81,7 @@ def _seeds(texts: DataFrame, key: str, scheme: SeedScheme) -> DataFrame:
         F.xxhash64(F.lit(mask), *[F.get("words", F.col("position") + (scheme.reach + offset)) for offset in offsets])
         for mask, offsets in enumerate(scheme.offsets)
     ]
-    seed = F.col("seed")
-    in_filter = {
-        "cell": F.shiftright(seed, 12).bitwiseAND(_FILTER_CELLS - 1),
-        "bits": _bit(seed.bitwiseAND(63)).bitwiseOR(_bit(F.shiftright(seed, 6).bitwiseAND(63))),
-    }
-    return placed.withColumn("seed", F.explode(F.array(*seeds))).withColumns(in_filter)
+    return placed.withColumn("seed", F.explode(F.array(*seeds)))
 
 
 def _surroundings(scheme: SeedScheme) -> Column:
@@ -104,16 +94,14 @@ def _benchmark_seeds(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
     word_count = F.size("words") - scheme.reach - scheme.window
     seeds = _seeds(benchmark, "item_id", scheme).where(word_count >= scheme.min_words)
     width = F.least(word_count, F.lit(scheme.window)).alias("width")
-    places = seeds.groupBy("seed", "cell", "bits", _surroundings(scheme).alias("item_words"), width)
+    places = seeds.groupBy("seed", _surroundings(scheme).alias("item_words"), width)
     return places.agg(F.min("item_id").alias("item_id"))
 
 
 def _likely_hits(documents: DataFrame, benchmark_seeds: DataFrame, scheme: SeedScheme) -> DataFrame:
     """The seeds of the documents that pass the benchmark's Bloom filter. All others never leave the scan."""
-    cells = benchmark_seeds.groupBy(F.col("cell").alias("filter_cell")).agg(F.bit_or("bits").alias("filter_bits"))
-    passes = (F.col("cell") == F.col("filter_cell")) & (F.col("bits").bitwiseAND(F.col("filter_bits")) == F.col("bits"))
     seeds = _seeds(spread(documents.select("doc_id", "text")), "doc_id", scheme)
-    passing = seeds.join(F.broadcast(cells), passes, "left_semi")
+    passing = BloomFilter(benchmark_seeds, ["seed"]).passing(seeds)
     return passing.select("doc_id", "position", "seed", _surroundings(scheme).alias("doc_words"))
 
 
@@ -148,7 +136,7 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, scheme: SeedS
     """
     benchmark_seeds = checkpoint(_benchmark_seeds(benchmark, scheme))
     likely = checkpoint(_likely_hits(documents, benchmark_seeds, scheme))
-    hits = lookup(likely, benchmark_seeds.drop("cell", "bits"), ["seed"])
+    hits = lookup(likely, benchmark_seeds, ["seed"])
     return _verified_windows(hits, scheme).groupBy("doc_id", "item_id").agg(
         F.min("start").alias("first_word"),
         F.max(F.col("start") + F.col("width")).alias("end_word"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.operators.joins import join_few
 from shelfspark.scratch import checkpoint
 from shelfspark.sources.inputs import table_path
 
@@ -38,10 +39,15 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     return named
 
 
+def all_columns(rows: DataFrame) -> list[Column]:
+    """The table's columns by name, whatever signs the names hold."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
+
+
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is not in `unwanted`. If the ids measure small enough, no text is shuffled."""
-    ids = checkpoint(unwanted.select("doc_id"))
-    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
+    """The documents whose `doc_id` is not in `unwanted`. The texts that stay are not shuffled."""
+    kept = join_few(documents, checkpoint(unwanted.select("doc_id")), ["doc_id"], "left_anti")
+    return kept.select(*all_columns(documents))
 
 
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:

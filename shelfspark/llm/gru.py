@@ -8,16 +8,12 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
+from shelfspark.llm.batches import sigmoid
 from shelfspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    """The logistic function, without overflow."""
-    return 0.5 * np.tanh(0.5 * values) + 0.5
-
-
 def _both_ways(steps: np.ndarray) -> np.ndarray:
     return np.stack([steps, steps[::-1]], axis=1)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from shelfspark.llm.documents import read_corpus_table, readable
+from shelfspark.llm.documents import all_columns, read_corpus_table, readable
 from shelfspark.llm.page_layout import Layout, Node
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.sizing import spread
@@ -108,8 +108,8 @@ def site_templates(trees: DataFrame, template_share: float = TEMPLATE_SHARE) ->
     nothing. A node recurs if it is on two pages and on `template_share` of them all. That bounds a host's list by its
     nodes per page over that share, however many pages it has.
     """
-    information = F.struct(F.col("content") * F.col("chars"), "path")
-    hosts = trees.groupBy("host").agg(F.max("pages").alias("host_pages"), F.max_by("content", information).alias("best"))
+    best = F.max_by("content", F.struct(F.col("content") * F.col("chars"), "path"))
+    hosts = trees.groupBy("host").agg(F.max("pages").alias("host_pages"), best.alias("best"))
     recurring = lookup(trees.where((F.col("pages") > 1) & (F.col("chars") > 0)), checkpoint(hosts), ["host"])
     content = F.least(F.col("content") / F.col("best"), F.lit(1.0))
     importance = F.round(PRESENTATION_WEIGHT * F.col("presentation") + (1 - PRESENTATION_WEIGHT) * content, 6)
@@ -153,7 +153,7 @@ def extract_main_text(pages: DataFrame, priors: Priors = MARKUP_PRIORS, threshol
             texts.append(_main_text(Layout(html.as_py(), looks), known, priors, threshold))
         return pa.array(texts, pa.string())
 
-    others = F.struct(*[F.col(f"`{name}`") for name in pages.drop("html", "text").columns])
+    others = F.struct(*all_columns(pages.drop("html", "text")))
     wrapped = pages.select(others.alias("row"), host_of("url").alias("host"), "html")
     matched = lookup(spread(wrapped), templates, ["host"], "left")
     return matched.select("row.*", prune(readable("html"), "paths", "importances").alias("text"))

@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from shelfspark.llm.batches import sigmoid
+
 # Prior beliefs, each worth this many documents: labellers pass most good documents and catch half of the bad ones.
 _PRIOR_DOCUMENTS = 4
 _PRIOR_GOOD_SHARE, _PRIOR_ON_GOOD, _PRIOR_ON_BAD = 0.75, 0.95, 0.5
@@ -25,8 +27,8 @@ class LabelModel(NamedTuple):
         """For each row of votes, the chance that the document is good."""
         for_pass = np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad))
         for_objection = np.log((1 - self.accuracy_on_good) / self.accuracy_on_bad)
-        log_odds = np.log(self.good_share / (1 - self.good_share)) + (votes > 0) @ for_pass + (votes < 0) @ for_objection
-        return 0.5 + 0.5 * np.tanh(log_odds / 2)
+        beforehand = np.log(self.good_share / (1 - self.good_share))
+        return sigmoid(beforehand + (votes > 0) @ for_pass + (votes < 0) @ for_objection)
 
 
 def _smoothed(hits: np.ndarray, trials: np.ndarray, prior: float) -> np.ndarray:

@@ -109,9 +109,9 @@ def build_line_index(documents: DataFrame, min_length: int = 20, lines_per_shard
     recurring, (line_count,) = checkpoint_measuring(counts.where(F.col("documents") > 1), F.count("*"))
 
     shard_count = max(1, math.ceil(line_count / lines_per_shard))
-    sharded = recurring.withColumn("shard", F.pmod("high", F.lit(shard_count)))
+    sharded = recurring.withColumn("shard", F.pmod("high", F.lit(shard_count))).groupBy("shard")
     size = F.sum(sum(F.length(name).cast("bigint") for name in _ARRAY_TYPES))
-    shards, (size_bytes,) = checkpoint_measuring(sharded.groupBy("shard").applyInArrow(_build_shard, _SHARD_SCHEMA), size)
+    shards, (size_bytes,) = checkpoint_measuring(sharded.applyInArrow(_build_shard, _SHARD_SCHEMA), size)
     release(recurring)
     return LineIndex(shards, shard_count, size_bytes or 0, min_length)
 
@@ -169,7 +169,8 @@ def _probed_by_shard(documents: DataFrame, index: LineIndex, min_documents: int,
         places = asking.select(["holder", "text_hash", "line"])
         if not len(asking) or not len(shard):
             return places[:0]
-        return places.filter(_must_go(shard.to_pylist()[0], _hashes(asking), asking["holder"].to_numpy(), min_documents))
+        (arrays,) = shard.to_pylist()
+        return places.filter(_must_go(arrays, _hashes(asking), asking["holder"].to_numpy(), min_documents))
 
     @F.arrow_udf(from_arrow_type(_CLEANED))
     def clean(texts: pa.Array, dropped: pa.Array) -> pa.Array:

@@ -78,8 +78,9 @@ def _runs(plan: Mapping[Configuration, int]) -> pa.Table:
     for configuration, sequences in sorted(plan.items()):
         offset = 0
         for length, copies in Counter(configuration).items():
-            rows.append((length, numbered[length], numbered[length] + copies * sequences, first_sequence, copies, offset))
+            first_number = numbered[length]
             numbered[length] += copies * sequences
+            rows.append((length, first_number, numbered[length], first_sequence, copies, offset))
             offset += copies * length
         first_sequence += sequences
     return pa.table(dict(zip(_RUN_COLUMNS, np.array(rows, np.int64).reshape(-1, len(_RUN_COLUMNS)).T)))

@@ -14,17 +14,25 @@ ship_with_tasks(__name__)
 
 # HTML elements by their effect on text: those that lay out a page, those that are one block, and those never shown.
 CONTAINERS = frozenset(
-    "article aside center details dialog div dl fieldset figure footer form header main menu nav ol section table td th "
-    "tr ul".split()
+    """
+    article aside center details dialog div dl fieldset figure footer form header main menu nav ol section table td th
+    tr ul
+    """.split()
 )
 BLOCKS = frozenset("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr legend li p pre summary".split())
-UNSHOWN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSHOWN = frozenset(
+    """
+    audio button canvas iframe noscript object script select style svg template textarea title video
+    """.split()
+)
 
 # Element names, roles and words in class names by which a page declares something to be around its article.
 FURNITURE = frozenset(
-    "ad ads advert advertisement aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies dialog footer form header masthead menu nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply share sidebar social sponsor sponsored subscribe".split()
+    """
+    ad ads advert advertisement aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
+    cookie cookies dialog footer form header masthead menu nav navbar navigation newsletter notice pagination popup
+    promo related replies reply share sidebar social sponsor sponsored subscribe
+    """.split()
 )
 _NOT_ABOUT_ITSELF = re.compile(r"(?:has|with|no|tag|category)[-_].*|(?:article|entry|post|story)[-_]*header")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm.batches import runs, text_slices
+from shelfspark.llm.batches import runs, sigmoid, text_slices
 from shelfspark.llm.documents import bounded_sample, read_corpus_table, readable
 from shelfspark.llm.label_model import LabelModel, fit_label_model
 from shelfspark.llm.text_features import FEATURE_BITS, MEASURES, Features, hashed_features, text_measures
@@ -71,8 +71,7 @@ def _vote_matrix(table: pa.Table, labellers: Mapping[str, str]) -> np.ndarray:
 
 
 def _chances(features: Features, row_count: int, weights: np.ndarray, bias: float) -> np.ndarray:
-    margins = bias + np.bincount(features.rows, weights[features.buckets] * features.values, row_count)
-    return 0.5 + 0.5 * np.tanh(margins / 2)
+    return sigmoid(bias + np.bincount(features.rows, weights[features.buckets] * features.values, row_count))
 
 
 def _fit_scorer(feature_lists: pa.Array, targets: np.ndarray) -> tuple[np.ndarray, float]:
@@ -129,7 +128,9 @@ def quality_score(text: Column | str, model: QualityModel) -> Column:
     return score(readable(text))
 
 
-def drop_low_quality(documents: DataFrame, model: QualityModel | None = None, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, model: QualityModel | None = None, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score at least `threshold`, by default under a model fitted on these very documents.
 
     Only the text decides: ids may be null or repeat, and all columns are passed on. An empty table gives no rows.

@@ -65,7 +65,7 @@ def _safe_moves(graph: Graph, wishes: DataFrame, round_no: int) -> DataFrame:
     Whichever of these moves are made, the cut shrinks by at least their gains. Nodes with few links have the right of
     way in even rounds, and hubs in odd ones.
     """
-    source, target = (F.struct(f"{end}_degree", end).cast("struct<a: bigint, b: bigint>") for end in ("source", "target"))
+    source, target = F.array("source_degree", "source"), F.array("target_degree", "target")
     announced = wishes.select("node", "degree", F.col("shard").alias("leaves"), F.col("wanted").alias("enters"))
     heard = graph.send(announced).where(source > target if round_no % 2 else source < target)
     traffic = heard.groupBy(F.col("target").alias("node"), "leaves", "enters").agg(F.sum("weight").alias("weight"))

@@ -108,7 +108,7 @@ def _links(tiles: DataFrame, radius: int) -> DataFrame:
 
 
 def fingerprint_components(rows: DataFrame, radius: int = RADIUS, stripe_size: int = STRIPE_SIZE) -> DataFrame:
-    """Each `doc_id` and `fingerprint` with its `component_id`: the least id reachable in steps of at most `radius` bits.
+    """Each `doc_id` and `fingerprint` with its `component_id`: the least id reachable in steps within `radius` bits.
 
     Equal fingerprints are compared once. `stripe_size` bounds what a task holds, and does not change the result.
     """

@@ -41,7 +41,7 @@ _MEMBERS = {
     _STOP: b".!?",
     _PAUSE: b",;:'\"()-",
 }
-_BYTE_KINDS = bytes(next((kind for kind, members in _MEMBERS.items() if byte in members), _SYMBOL) for byte in range(256))
+_BYTE_KINDS = bytes(next((kind for kind in _MEMBERS if byte in _MEMBERS[kind]), _SYMBOL) for byte in range(256))
 
 
 class _WordTraits(NamedTuple):
@@ -76,8 +76,8 @@ def _previous(values: np.ndarray, text: np.ndarray) -> np.ndarray:
 def _word_traits(texts: pa.Array) -> _WordTraits:
     words = Words.split(texts)
     (text, _), hashes, ends = runs(np.diff(words.bounds)), words.hashes(), words.starts + words.lengths
-    kinds, following = np.frombuffer(words.data.translate(_BYTE_KINDS), np.uint8), np.frombuffer(words.data, np.uint8)[ends]
-    before = _previous(hashes, text)
+    kinds = np.frombuffer(words.data.translate(_BYTE_KINDS), np.uint8)
+    before, following = _previous(hashes, text), np.frombuffer(words.data, np.uint8)[ends]
     return _WordTraits(
         text=text,
         word=hashes,

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfspark.llm.batches import SLICE_BYTES, text_slices
+from shelfspark.llm.batches import SLICE_BYTES, sigmoid, text_slices
 from shelfspark.llm.documents import bounded_sample, read_corpus_table, readable
-from shelfspark.llm.gru import Adam, Network, sigmoid
+from shelfspark.llm.gru import Adam, Network
 from shelfspark.llm.word_inputs import BUCKET_BITS, Passages, Spellings
 from shelfspark.operators.sizing import spread
 from shelfspark.scratch import checkpoint, release
@@ -154,8 +154,8 @@ def fit_toxicity_model(
         rows = enumerate(toxic.to_pylist())
         return pa.array([_example(texts[row : row + 1], label, shared_uses.value) for row, label in rows], _EXAMPLE)
 
-    chosen = spread(sample).select(F.xxhash64("text").alias("order"), "toxic", windows("text", "toxic").alias("windows"))
-    examples = chosen.toArrow().sort_by("order")
+    chosen = spread(sample).withColumns({"order": F.xxhash64("text", "toxic"), "windows": windows("text", "toxic")})
+    examples = chosen.drop("text").toArrow().sort_by("order")
     release(sample)
     return ToxicityModel(_evidence(uses), *_train(examples["windows"].combine_chunks(), examples["toxic"].to_numpy()))
 

@@ -1,4 +1,4 @@
-"""Texts as the toxicity network reads them: overlapping windows of words, each known by itself and by its characters."""
+"""Texts as the toxicity network reads them: overlapping windows of words, known whole and by their characters."""
 
 from typing import NamedTuple, Self
 
