@@ -8,6 +8,7 @@ Variety cannot tell reader comments or changing adverts from an article, and say
 So a node's importance is multiplied by a prior that each page's own markup gives it.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -118,16 +119,30 @@ def site_templates(trees: DataFrame, template_share: float = TEMPLATE_SHARE) ->
     return nodes.select("host", F.col("nodes.path").alias("paths"), F.col("nodes.importance").alias("importances"))
 
 
+def _declared_article(nodes: list[Node], importances: dict[int, float]) -> str | None:
+    """The region that the page declares as its article, if that has the headline or most of the information.
+
+    Otherwise the page uses such elements for something else, such as teasers.
+    """
+    candidates = [node for node in nodes if not node.is_furniture]
+    information = Counter()
+    for node in candidates:
+        information[node.region] += importances.get(node.path, 1.0) * (node.chars - node.link_chars)
+    headed = {node.region for node in candidates if node.has_headline}
+    believable = headed | {region for region in information if 2 * information[region] >= information.total()}
+    return next((region for region in ("article", "main") if region in believable), None)
+
+
 def _main_text(layout: Layout, importances: dict[int, float], priors: Priors, threshold: float) -> str:
-    regions = {node.region for node in layout.nodes if not node.is_furniture}
-    article = next((region for region in ("article", "main") if region in regions), None)
+    article = _declared_article(layout.nodes, importances)
+    lacks_headline = not any(node.has_headline and node.region == article for node in layout.nodes)
 
     def prior(node: Node) -> float:
         if node.is_furniture:
             return priors.furniture
-        if article:
+        if article and not (lacks_headline and node.has_headline):
             return priors.in_article if node.region == article else priors.beside_article
-        return priors.link_list if node.link_chars > 0.7 * sum(map(len, node.blocks)) else 1.0
+        return priors.link_list if node.link_chars > 0.7 * node.chars else 1.0
 
     kept = {node.path for node in layout.nodes if importances.get(node.path, 1.0) * prior(node) >= threshold}
     return " ".join(block for node, block in layout.blocks if node.path in kept)

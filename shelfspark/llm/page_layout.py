@@ -1,6 +1,7 @@
 """A web page as a tree of layout nodes, and the blocks of text that each holds."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -64,7 +65,9 @@ class Node:
     style: list[str] = field(default_factory=list)
     children_alike: dict[str, int] = field(default_factory=dict)
     blocks: list[str] = field(default_factory=list)
+    chars: int = 0
     link_chars: int = 0
+    has_headline: bool = False
 
     def child(self, look: _Look) -> "Node":
         """The next node below this one. An article's own header is part of the article."""
@@ -72,7 +75,26 @@ class Node:
         path = xxh3_64_intdigest(f"{look.presentation} {place}".encode(), self.path) >> 1
         declared = look.furniture - {"header"} if self.region else look.furniture
         region = self.region if self.region == "article" else look.region or self.region
-        return Node(path, self.path, self.is_furniture or bool(declared), region)
+        return Node(path, self.path, bool(declared), region)
+
+
+def _pass_down_furniture(nodes: list[Node]) -> None:
+    """Make furniture of everything in furniture, unless that holds a headline and most of the page's prose.
+
+    Such a node only wraps the page, as a form around all of it does, or a class that mentions its sidebar.
+    """
+    prose, headed = Counter(), set()
+    for node in reversed(nodes):
+        prose[node.path] += node.chars - node.link_chars
+        prose[node.parent_path] += prose[node.path]
+        if node.has_headline or node.path in headed:
+            headed |= {node.path, node.parent_path}
+    furniture = set()
+    for node in nodes:
+        is_wrapper = node.path in headed and 2 * prose[node.path] > prose[None]
+        node.is_furniture = node.parent_path in furniture or node.is_furniture and not is_wrapper
+        if node.is_furniture:
+            furniture.add(node.path)
 
 
 def _look(name: str, tag_rest: str) -> _Look:
@@ -128,10 +150,12 @@ class Layout:
                     hidden = hidden or look.is_hidden
                 if not hidden and (name in BLOCKS or look.is_node and not look.is_whole):
                     node = self._begin_block(node, look)
+                    node.has_headline |= name == "h1"
             if text and not hidden:
                 self._pieces.append(unescape(text))
                 node.link_chars += len(text.strip()) if open_count.get("a") else 0
         self._end_block(node)
+        _pass_down_furniture(self.nodes)
 
     def _begin_block(self, node: Node, look: _Look) -> Node:
         self._end_block(node)
@@ -144,5 +168,6 @@ class Layout:
     def _end_block(self, node: Node) -> None:
         if self._pieces and (block := " ".join("".join(self._pieces).split())):
             node.blocks.append(block)
+            node.chars += len(block)
             self.blocks.append((node, block))
         self._pieces.clear()

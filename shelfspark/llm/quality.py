@@ -107,8 +107,8 @@ def fit_quality_model(
     def features(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([_feature_lists(part) for part in text_slices(batch)])
 
-    voted = _with_votes(bounded_sample(texts, max_training_rows), labellers)
-    sample = voted.select("draw", "votes", features("text").alias("features")).toArrow().sort_by("draw")
+    described = bounded_sample(texts, max_training_rows).withColumn("features", features("text"))
+    sample = _with_votes(described, labellers).drop("text").toArrow().sort_by("draw")
     targets = label_model.posterior(_vote_matrix(sample, labellers))
     return QualityModel(*_fit_scorer(sample["features"].combine_chunks(), targets), label_model)
 

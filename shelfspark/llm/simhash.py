@@ -81,7 +81,8 @@ def key_masks(fingerprint_count: int, radius: int, bucket_size: int) -> list[int
 def _tiles(distinct: DataFrame, masks: list[int], stripe_size: int) -> DataFrame:
     """Lists of `fingerprints` of bounded size, in one of which any two with a common key meet.
 
-    A large bucket is hashed into stripes, and each pair of its stripes is a list of its own.
+    A large bucket is hashed into stripes, and each pair of its stripes is a list of its own. Any other bucket counts
+    as two stripes, and so stays whole.
     """
     keys = [F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(mask)) for table, mask in enumerate(masks)]
     keyed = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))

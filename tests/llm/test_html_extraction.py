@@ -68,6 +68,16 @@ def test_markup_decides_where_the_tree_has_no_evidence():
     assert found == ["A title Fish & chips! See this Open one two last"] * 2
 
 
+def test_misleading_markup_does_not_cost_the_article():
+    story = f"<h1>Title</h1><p>{prose(1)}</p>"
+    layouts = [
+        f'<form><div class="content-sidebar-wrap"><div>{story}</div><div class="sidebar">More</div></div></form>',
+        f'<div>{story}</div><article><a href="/next">A teaser</a></article>',
+        f"<div><h1>Title</h1></div><article>{prose(1)}</article><div>Elsewhere</div>",
+    ]
+    assert texts_of([(f"host{no}.example", layout) for no, layout in enumerate(layouts)]) == [f"Title {prose(1)}"] * 3
+
+
 def test_a_notice_inside_every_article_of_a_site_goes():
     page = '<article><h1>News</h1><p>{}</p><p class="x">Printed on recycled electrons.</p></article>'
     found = texts_of([("site.example", page.format(prose(no))) for no in range(12)])
