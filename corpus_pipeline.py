@@ -8,15 +8,18 @@ that share an id. The last packs every row that reaches it. Texts of any length
 on to the last stage, and an empty table gives empty results.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.llm.decontamination import drop_contaminated
 from shelfspark.llm.documents import read_corpus_table
 from shelfspark.llm.exact_dedup import drop_exact_copies
-from shelfspark.llm.packing import packing_manifest
+from shelfspark.llm.packing import pack_pieces, token_pieces
 from shelfspark.llm.quality import drop_low_quality
 from shelfspark.llm.simhash import drop_near_copies
 from shelfspark.scratch import scratch_folder, temporary_checkpoints
+from shelfspark.session import build_session
 from shelfspark.sources.versioned import VersionedTable
 
 
@@ -41,8 +44,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece its place in a training sequence."""
-    return packing_manifest(docs)
+    """Tokenise the documents, and return each piece of token ids with its place in a training sequence."""
+    return pack_pieces(token_pieces(docs))
 
 
 STAGES = [
@@ -69,3 +72,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 result.replace(stage(spark, docs, sf_dir), name)
         docs = result.read()
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--master", help="for example 'local[8]'; leave out under spark-submit")
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="gets a folder per stage; give the same one again after a stop")
+    options = parser.parse_args()
+    run(build_session(options.master), options.data_dir, options.output_dir)
