@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.documents import one_row_per_id, read_corpus_table, without_ids
-from shelfspark.operators.joins import key_filter, lookup
+from shelfspark.operators.joins import BloomFilter, lookup
 from shelfspark.operators.sizing import spread
 from shelfspark.scratch import checkpoint, checkpoint_measuring
 
@@ -21,7 +21,7 @@ def without_white_space(text: Column) -> Column:
 def _hashed(documents: DataFrame, normalise: Normaliser, hash_bytes: int) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return (
-        documents.select("doc_id", "row_key", F.length(text).alias("n_chars"), normalise(text).alias("content"))
+        documents.select("doc_id", F.length(text).alias("n_chars"), normalise(text).alias("content"))
         .withColumn("sha256", F.unhex(F.sha2("content", 256)))
         .withColumn("hash", F.substring("sha256", 1, hash_bytes))
     )
@@ -45,11 +45,11 @@ def exact_copies(documents: DataFrame, normalise: Normaliser = without_white_spa
     Null, empty and blank texts are equal. Repeated rows each count and get the same answer. A row without an id
     stays only if no row of its group has one. Other columns are ignored, and an empty table gives no rows.
     """
-    keyed = documents.select("doc_id", "text", F.coalesce("doc_id", F.lit(0)).alias("row_key"))
-    rows = checkpoint(_hashed(spread(keyed), normalise, hash_bytes).drop("content", "n_chars"))
+    texts = documents.select("doc_id", "text")
+    rows = checkpoint(_hashed(spread(texts), normalise, hash_bytes).drop("content", "n_chars"))
     shared = checkpoint(rows.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    may_have_copies = key_filter(lookup(rows, shared, ["hash"], "left_semi"), ["row_key"])
-    candidates = _hashed(may_have_copies(keyed), normalise, hash_bytes)
+    may_have_copies = BloomFilter(lookup(rows, shared, ["hash"], "left_semi"), ["doc_id"])
+    candidates = _hashed(may_have_copies.passing(texts), normalise, hash_bytes)
 
     per_hash = _groups_of_equal_bytes(candidates).groupBy("hash").agg(
         F.min("keep_id").alias("keep_id"), F.min("group_size").alias("group_size"), (F.count("*") > 1).alias("collides")
