@@ -39,7 +39,7 @@ def _best_filling(room: int, prices: np.ndarray, values: np.ndarray) -> list[int
     return lengths
 
 
-def solve_fractional(demand: np.ndarray, phases: int = 48, rate: float = 0.1) -> Mapping[Configuration, float]:
+def solve_fractional(demand: np.ndarray, phases: int = 96, rate: float = 0.2) -> Mapping[Configuration, float]:
     """How often to use each configuration, in fractions; `demand[length]` has an entry for 0 up to the capacity.
 
     Multiplicative weights: a length's price starts at its size, and shrinks by `exp(-rate)` over the course of its
