@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +104,7 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
 
 
 def site_templates(trees: DataFrame, template_share: float = TEMPLATE_SHARE) -> DataFrame:
-    """For every `host`, the `paths` of the nodes that have text and recur, and their composite `importances`.
+    """For every `host`, the sorted `paths` of the nodes that have text and recur, and their composite `importances`.
 
     Content is taken relative to the host's most informative node, so that fetching every page several times changes
     nothing. A node recurs if it is on two pages and on `template_share` of them all. That bounds a host's list by its
@@ -115,10 +116,19 @@ def site_templates(trees: DataFrame, template_share: float = TEMPLATE_SHARE) ->
     content = F.least(F.col("content") / F.col("best"), F.lit(1.0))
     importance = F.round(PRESENTATION_WEIGHT * F.col("presentation") + (1 - PRESENTATION_WEIGHT) * content, 6)
     templates = recurring.where(F.col("pages") >= template_share * F.col("host_pages")).groupBy("host")
-    nodes = templates.agg(F.collect_list(F.struct("path", importance.alias("importance"))).alias("nodes"))
+    nodes = templates.agg(F.sort_array(F.collect_list(F.struct("path", importance.alias("importance")))).alias("nodes"))
     return nodes.select("host", F.col("nodes.path").alias("paths"), F.col("nodes.importance").alias("importances"))
 
 
+def _own_importances(layout: Layout, paths: pa.ListScalar, importances: pa.ListScalar) -> dict[int, float]:
+    """The entries of the host's sorted template that lie at or next to the page's own paths."""
+    if not paths.is_valid:
+        return {}
+    paths, importances = paths.values.to_numpy(), importances.values.to_numpy()
+    places = np.searchsorted(paths[:-1], [node.path for node in layout.nodes])
+    return dict(zip(paths[places].tolist(), importances[places].tolist()))
+
+
 def _declared_article(nodes: list[Node], importances: dict[int, float]) -> str | None:
     """The region that the page declares as its article, if that has the headline or most of the information.
 
@@ -164,8 +174,8 @@ def extract_main_text(pages: DataFrame, priors: Priors = MARKUP_PRIORS, threshol
     def prune(htmls: pa.Array, paths: pa.Array, importances: pa.Array) -> pa.Array:
         looks, texts = {}, []
         for html, *template in zip(htmls, paths, importances):
-            known = dict(zip(*(column.as_py() or () for column in template)))
-            texts.append(_main_text(Layout(html.as_py(), looks), known, priors, threshold))
+            layout = Layout(html.as_py(), looks)
+            texts.append(_main_text(layout, _own_importances(layout, *template), priors, threshold))
         return pa.array(texts, pa.string())
 
     others = F.struct(*all_columns(pages.drop("html", "text")))

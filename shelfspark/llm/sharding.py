@@ -1,7 +1,7 @@
 """Sharding by balanced label propagation: linked documents share a shard, and all shards hold about equal bytes.
 
 See Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (2013). Linked documents start
-in random shards, and round by round move to the shard that holds most of their neighbours, as far as its capacity
+in random shards, and step by step move to the shard that holds most of their neighbours, as far as its capacity
 allows. Documents without links cut nothing wherever they go, so they are dealt out last, to level the shards.
 
 Quotas are settled on sums over hashed lots of documents, whose number depends on the number of shards alone.
@@ -49,25 +49,25 @@ def _dealt(rows: DataFrame, loads: Sequence[int]) -> tuple[DataFrame, list[int]]
     return dealt, [load for load, _ in sorted(lightest, key=lambda pair: pair[1])]
 
 
-def _wishes(graph: Graph, placed: DataFrame, round_no: int) -> DataFrame:
+def _wishes(graph: Graph, placed: DataFrame, step: int) -> DataFrame:
     """The nodes that have more neighbours in a `wanted` shard than in their own, with the difference as `gain`."""
     heard = graph.send(placed.select("node", "degree", F.col("shard").alias("wanted")))
     votes = heard.groupBy(F.col("target").alias("node"), "wanted").agg(F.sum("weight").alias("votes"))
     at_home = F.sum(F.when(F.col("wanted") == F.col("shard"), F.col("votes")).otherwise(0))
-    best = F.max_by("wanted", F.struct("votes", F.xxhash64("node", "wanted", F.lit(round_no))))
+    best = F.max_by("wanted", F.struct("votes", F.xxhash64("node", "wanted", F.lit(step))))
     choices = votes.join(placed, "node").groupBy("node", "degree", "size", "shard")
     return choices.agg(best.alias("wanted"), (F.max("votes") - at_home).alias("gain")).where(F.col("gain") > 0)
 
 
-def _safe_moves(graph: Graph, wishes: DataFrame, round_no: int) -> DataFrame:
+def _safe_moves(graph: Graph, wishes: DataFrame, step: int) -> DataFrame:
     """The wishes that still gain if neighbours with the right of way move too, so that no two merely change places.
 
     Whichever of these moves are made, the cut shrinks by at least their gains. Nodes with few links have the right of
-    way in even rounds, and hubs in odd ones.
+    way in even steps, and hubs in odd ones.
     """
     source, target = F.array("source_degree", "source"), F.array("target_degree", "target")
     announced = wishes.select("node", "degree", F.col("shard").alias("leaves"), F.col("wanted").alias("enters"))
-    heard = graph.send(announced).where(source > target if round_no % 2 else source < target)
+    heard = graph.send(announced).where(source > target if step % 2 else source < target)
     traffic = heard.groupBy(F.col("target").alias("node"), "leaves", "enters").agg(F.sum("weight").alias("weight"))
     clashes = (F.col("leaves") == F.col("wanted")).cast("int") + (F.col("enters") == F.col("shard")).cast("int")
     safe_gain = F.max("gain") - F.coalesce(F.sum(clashes * F.col("weight")), F.lit(0))
@@ -100,15 +100,15 @@ def grant_quotas(requests: Sequence[Row], loads: Sequence[int], capacity: float)
 def _propagate(
     graph: Graph, placed: DataFrame, loads: list[int], capacity: float, min_gain: float
 ) -> tuple[DataFrame, list[int]]:
-    """Move nodes until none wants to, or two rounds in a row gain no more than `min_gain` links each."""
-    placed, route, idle_rounds = checkpoint(placed), ["shard", "wanted", "lot"], 0
-    for round_no in count():
-        wishes, (wish_count,) = checkpoint_measuring(_wishes(graph, placed, round_no), F.count("*"))
+    """Move nodes until none wants to, or two steps in a row gain no more than `min_gain` links each."""
+    placed, route, idle_steps = checkpoint(placed), ["shard", "wanted", "lot"], 0
+    for step in count():
+        wishes, (wish_count,) = checkpoint_measuring(_wishes(graph, placed, step), F.count("*"))
         if not wish_count:
             release(wishes)
             break
-        lot = _lot(max(1, 4 * _LOTS_PER_SHARD // len(loads)), "node", F.lit(round_no))
-        moves = checkpoint(_safe_moves(graph, wishes, round_no).withColumn("lot", lot))
+        lot = _lot(max(1, 4 * _LOTS_PER_SHARD // len(loads)), "node", F.lit(step))
+        moves = checkpoint(_safe_moves(graph, wishes, step).withColumn("lot", lot))
         requests = moves.groupBy(*route).agg(F.sum("size").alias("size"), F.sum("gain").alias("gain")).collect()
         granted, loads = grant_quotas(requests, loads, capacity)
 
@@ -116,8 +116,8 @@ def _propagate(
         updated = placed.join(moved, "node", "left").withColumn("shard", F.coalesce("wanted", "shard"))
         placed, before = checkpoint(updated.drop("wanted")), placed
         release(before, wishes, moves)
-        idle_rounds = idle_rounds + 1 if sum(request["gain"] for request in granted) <= min_gain else 0
-        if idle_rounds == 2:
+        idle_steps = idle_steps + 1 if sum(request["gain"] for request in granted) <= min_gain else 0
+        if idle_steps == 2:
             break
     return placed, loads
 
@@ -128,7 +128,7 @@ def assign_shards(
     """The `rows`, which have a `doc_id` and a `size`, each with its `shard` and its `slot` there, gapless from 0.
 
     Few `links`, pairs of ids `a` and `b`, cross shards. No move fills a shard beyond the mean plus the share `slack`,
-    so a group too large for one shard is divided. The search ends when rounds uncut no more than the share
+    so a group too large for one shard is divided. The search ends when steps uncut no more than the share
     `tolerance` of the links. `rows` is read several times, so checkpoint it if it is costly.
 
     A null size counts as 0. Rows that share a linked id move together, and rows without an id have no links. Repeated
