@@ -1,7 +1,7 @@
 """Token ids for batches of texts, exactly as a `tokenizers` file gives them.
 
 A byte-level BPE tokenizer never merges across the space before a word. Such texts are therefore cut into words, and
-only the distinct words of a batch are encoded, in one call to `tiktoken` with the file's vocabulary. That is about ten
+only the distinct words of a batch are encoded, in one call to `tiktoken` with the file's vocabulary. That is several
 times faster. Any other kind of tokenizer gets the whole texts.
 """
 
@@ -30,6 +30,8 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BEGINS_WORD = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 # Longer stretches could overflow the stack of tiktoken's pattern matcher.
 _MAX_WORD_BYTES = 1 << 16
+# More text per dictionary of distinct words is faster, and takes more memory.
+_BYTES_PER_DICTIONARY = 6 << 20
 _ID_LISTS = pa.large_list(pa.uint32())
 
 # A tokenizer and, if it is plain byte-level BPE, its fast twin with the number of bytes of every token.
@@ -106,12 +108,7 @@ def _encoded_words(words: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     return encoded.take(np.where(joinable, np.cumsum(joinable), joinable.sum() + np.cumsum(~joinable)) - 1)
 
 
-def token_ids(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.Array]:
-    """A list of ids for each text, in arrays that cover consecutive slices of the texts."""
-    tokenizer, twin = vocabulary
-    if twin is None or not len(texts):
-        yield from (_encoded_singly(part, tokenizer) for part in text_slices(texts))
-        return
+def _ids_by_distinct_words(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.Array]:
     words, first_words = zip(*map(_cut_into_words, text_slices(texts)))
     words = pa.chunked_array(words).dictionary_encode().combine_chunks()
     encoded, done = _encoded_words(words.dictionary, vocabulary), 0
@@ -119,3 +116,10 @@ def token_ids(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.Array]:
         per_word = encoded.take(words.indices[done : done + firsts[-1]])
         yield pa.LargeListArray.from_arrays(per_word.offsets.take(firsts), per_word.values)
         done += firsts[-1]
+
+
+def token_ids(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.Array]:
+    """A list of ids for each text, in arrays that cover consecutive slices of the texts."""
+    tokenizer, twin = vocabulary
+    for part in text_slices(texts, _BYTES_PER_DICTIONARY):
+        yield from _ids_by_distinct_words(part, vocabulary) if twin else [_encoded_singly(part, tokenizer)]
