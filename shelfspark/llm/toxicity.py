@@ -28,10 +28,12 @@ MAX_TRAINING_ROWS = 8000
 THRESHOLD = 0.7
 
 _EMBEDDING_SIZE, _UNITS = 3, 8
-_STEPS, _BATCH_SIZE, _LEARNING_RATE, _EMBEDDING_RATE = 200, 32, 0.03, 0.1
+_STEPS, _BATCH_SIZE, _LEARNING_RATE, _EMBEDDING_RATE = 200, 32, 0.08, 0.1
 # The share of toxic documents in every training batch, and their most in the sample.
 _TOXIC_SHARE = 0.25
-_WINDOWS_PER_EXAMPLE = 2
+_WINDOWS_PER_EXAMPLE, _ROTATED_SHARE = 2, 0.3
+# In training, this share of the words pass for unseen, so that the network learns to judge by characters too.
+_UNKNOWN_SHARE = 0.25
 _WINDOWS_PER_PASS = 512
 # The loss allows for this share of wrong labels, so that those do not teach the network to trust chance words.
 _LABEL_NOISE = 0.02
@@ -81,6 +83,15 @@ def _example(text: pa.Array, toxic: int, uses: np.ndarray) -> list[tuple[bytes,
     return [(b" ".join(chosen), values.tobytes()) for chosen, values in zip(words, evidence[best])]
 
 
+def _rotations(windows: np.ndarray, evidence: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """An index that turns some windows until their most telling word is first or last, as it rarely is by chance."""
+    lengths, steps = (windows >= 0).sum(axis=1, keepdims=True), np.arange(windows.shape[1])
+    draws = random.random((len(windows) // _WINDOWS_PER_EXAMPLE, 1)).repeat(_WINDOWS_PER_EXAMPLE, axis=0)
+    to_an_end = evidence.sum(axis=2).argmax(axis=1, keepdims=True) + (draws < _ROTATED_SHARE / 2)
+    shifts = to_an_end * (draws < _ROTATED_SHARE)
+    return np.arange(len(windows))[:, None], np.where(windows >= 0, (steps + shifts) % np.maximum(lengths, 1), steps)
+
+
 def _train(examples: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, Network]:
     """Fit the embeddings and the network so that the highest logit among a document's windows predicts its label."""
     random = np.random.default_rng(0)
@@ -99,6 +110,9 @@ def _train(examples: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, Network]
         spellings, (_, windows) = Spellings.of(passages.distinct), passages.windows()
         vectors = np.pad(spellings.embedded(embeddings), [(0, 0), (0, 1)])
         fixed = np.frombuffer(b"".join(evidence.to_pylist()), np.float32).reshape(*windows.shape, 2)
+        turned = _rotations(windows, fixed, random)
+        windows, fixed = windows[turned], fixed[turned]
+        fixed[..., 0] *= random.random(windows.shape) >= _UNKNOWN_SHARE
         inputs = np.concatenate([fixed, vectors.T[windows]], axis=2).transpose(1, 2, 0)
         logits, trace = network.forward(np.ascontiguousarray(inputs), windows.T >= 0, training=True)
 
