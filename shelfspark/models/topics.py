@@ -31,9 +31,10 @@ _MIX_SCHEMA = "brand_key string, topic int, leading_words string, reviews bigint
 
 
 def _weighted(counted: DataFrame) -> DataFrame:
-    """Add `features`: the hashed word `counts`, with fillers weighed down by their inverse document frequency."""
-    rarity = IDF(inputCol="counts").fit(counted).idf.toArray() / -math.log(_FILLER_SHARE)
-    weights = Vectors.dense(np.clip(rarity, _MIN_WEIGHT, 1))
+    """Add `features`: the hashed word `counts`, with weight shifted from fillers to the other words."""
+    frequencies = IDF(inputCol="counts").fit(counted)
+    rarity = np.clip(frequencies.idf.toArray() / -math.log(_FILLER_SHARE), _MIN_WEIGHT, 1)
+    weights = Vectors.dense(rarity / np.average(rarity, weights=frequencies.docFreq))
     return ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features").transform(counted)
 
 
