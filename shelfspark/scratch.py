@@ -7,6 +7,7 @@ from contextvars import ContextVar
 from functools import cache, partial
 from weakref import WeakKeyDictionary
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfspark.concurrency import run_together
@@ -20,15 +21,20 @@ _checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 @cache
 def _own_root(spark: SparkSession) -> str:
-    """A new folder in Spark's warehouse, which goes when the application ends."""
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    root = f"{warehouse.rstrip('/')}/scratch-{uuid.uuid4().hex}"
-    file_system, location = files.resolve(spark, root)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return root
+    """A new folder in Spark's warehouse, which goes when the application ends.
+
+    A single-machine session that cannot write there uses the folder that Spark itself keeps for the application.
+    """
+    warehouse, is_local = spark.conf.get("spark.sql.warehouse.dir"), spark.sparkContext.master.startswith("local")
+    if is_local or not warehouse.startswith("file:"):
+        root = f"{warehouse.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+        file_system, location = files.resolve(spark, root)
+        if file_system.mkdirs(location):
+            file_system.deleteOnExit(location)
+            return root
+    if is_local:
+        return SparkFiles.getRootDirectory()
+    raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 
 
 def scratch_root(spark: SparkSession) -> str:
