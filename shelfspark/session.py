@@ -21,12 +21,15 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without its native library, Hadoop starts a process for every local file that it creates. Linux has a quicker way.
+_QUICK_LAUNCH = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+
 # On one machine a single JVM does all the work, and throughput matters more than short collection pauses.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=12 -XX:MetaspaceSize=512m "
-        "-XX:ReservedCodeCacheSize=512m"
+        f"-XX:ReservedCodeCacheSize=512m {_QUICK_LAUNCH}"
     ),
     "spark.sql.shuffle.partitions": str(os.cpu_count()),
 }
