@@ -1,7 +1,7 @@
 """A web page as a tree of layout nodes, and the blocks of text that each holds."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -35,6 +35,8 @@ FURNITURE = frozenset(
     promo related replies reply share sidebar social sponsor sponsored subscribe
     """.split()
 )
+_BLOCK_LEVEL = BLOCKS | CONTAINERS
+_ITEMS = ("dd", "dt", "li", "td", "th")
 _NOT_ABOUT_ITSELF = re.compile(r"(?:has|with|no|tag|category)[-_].*|(?:article|entry|post|story)[-_]*header")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CACHED_TAGS = 10_000
@@ -114,60 +116,72 @@ def _look(name: str, tag_rest: str) -> _Look:
     )
 
 
+class _Place(NamedTuple):
+    """Where the text at some point of a page lies: in which node, in what kind of block, and whether it is shown."""
+
+    node: Node
+    block: str | None = None
+    is_hidden: bool = False
+
+
 class Layout:
     """The `nodes` of one page, and its `blocks` of text in page order, each with its node.
 
     Plain paragraphs and headings are not nodes but the content of the node around them. An element left open ends
-    with its parent. `looks` remembers the opening tags that earlier pages had.
+    with its parent, a paragraph also at the next block, and an item or cell at the next one. `looks` remembers the
+    opening tags that earlier pages had.
     """
 
     def __init__(self, html: str, looks: dict[tuple[str, str], _Look]):
-        self.nodes, self.blocks, self._pieces = [Node(path=0)], [], []
         if len(looks) > _CACHED_TAGS:
             looks.clear()
         (first_text, *texts), *markup = split_markup(html)
-        self._pieces.append(unescape(first_text))
-        node, hidden, stack, open_count = self.nodes[0], False, [], {}
+        self.nodes, self.blocks, self._pieces = [Node(path=0)], [], [unescape(first_text)]
+        self._place, self._stack, self._open_count = _Place(self.nodes[0]), [], defaultdict(int)
         for end_mark, name, rest, text in zip(*markup, texts):
             name = name and name.lower()
-            if end_mark:
-                if name in BLOCKS or name in CONTAINERS:
-                    self._end_block(node)
-                closed, inner = None, node
-                while closed != name and open_count.get(name):
-                    closed, node, hidden = stack.pop()
-                    open_count[closed] -= 1
-                if node is not inner:
-                    self._end_block(inner)
-            elif name == "br":
+            if name == "br":
                 self._pieces.append(" ")
+            elif end_mark:
+                self._close(name)
             elif name:
                 tag = (name, "" if name == "a" else rest)
-                look = looks.get(tag) or looks.setdefault(tag, _look(*tag))
-                if not look.is_whole:
-                    stack.append((name, node, hidden))
-                    open_count[name] = open_count.get(name, 0) + 1
-                    hidden = hidden or look.is_hidden
-                if not hidden and (name in BLOCKS or look.is_node and not look.is_whole):
-                    node = self._begin_block(node, look)
-                    node.has_headline |= name == "h1"
-            if text and not hidden:
+                self._open(name, looks.get(tag) or looks.setdefault(tag, _look(*tag)))
+            if text and not self._place.is_hidden:
                 self._pieces.append(unescape(text))
-                node.link_chars += len(text.strip()) if open_count.get("a") else 0
-        self._end_block(node)
+                self._place.node.link_chars += len(text.strip()) if self._open_count["a"] else 0
+        self._end_block()
         _pass_down_furniture(self.nodes)
 
-    def _begin_block(self, node: Node, look: _Look) -> Node:
-        self._end_block(node)
-        node.style.append(look.presentation)
-        if look.is_whole or not look.is_node:
-            return node
-        self.nodes.append(node.child(look))
-        return self.nodes[-1]
-
-    def _end_block(self, node: Node) -> None:
+    def _open(self, name: str, look: _Look) -> None:
+        is_block, around = name in _BLOCK_LEVEL, self._place.block
+        if is_block and not self._place.is_hidden and (around == "p" or around == name and name in _ITEMS):
+            self._close(around)
+        node, is_hidden = self._place.node, self._place.is_hidden or look.is_hidden
+        is_node = look.is_node and not look.is_whole
+        if (is_block or is_node) and not is_hidden:
+            self._end_block()
+            node.style.append(look.presentation)
+            node.has_headline |= name == "h1"
+            if is_node:
+                self.nodes.append(node := node.child(look))
+        if not look.is_whole:
+            self._stack.append((name, self._place))
+            self._open_count[name] += 1
+            self._place = _Place(node, name if is_block else self._place.block, is_hidden)
+
+    def _close(self, name: str) -> None:
+        closed, outer = None, self._place
+        while closed != name and self._open_count[name]:
+            closed, outer = self._stack.pop()
+            self._open_count[closed] -= 1
+        if outer.node is not self._place.node or name in _BLOCK_LEVEL and not outer.is_hidden:
+            self._end_block()
+        self._place = outer
+
+    def _end_block(self) -> None:
         if self._pieces and (block := " ".join("".join(self._pieces).split())):
-            node.blocks.append(block)
-            node.chars += len(block)
-            self.blocks.append((node, block))
+            self._place.node.blocks.append(block)
+            self._place.node.chars += len(block)
+            self.blocks.append((self._place.node, block))
         self._pieces.clear()

@@ -74,8 +74,9 @@ def test_misleading_markup_does_not_cost_the_article():
         f'<form><div class="content-sidebar-wrap"><div>{story}</div><div class="sidebar">More</div></div></form>',
         f'<div>{story}</div><article><a href="/next">A teaser</a></article>',
         f"<div><h1>Title</h1></div><article>{prose(1)}</article><div>Elsewhere</div>",
+        f'<article><h1>Title</h1><p class="ad"><b>Left open<ul><li class="promo">Too<li>{prose(1)}</ul></article>',
     ]
-    assert texts_of([(f"host{no}.example", layout) for no, layout in enumerate(layouts)]) == [f"Title {prose(1)}"] * 3
+    assert texts_of([(f"host{no}.example", layout) for no, layout in enumerate(layouts)]) == [f"Title {prose(1)}"] * 4
 
 
 def test_a_notice_inside_every_article_of_a_site_goes():
