@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import join_few
+from shelfspark.operators.sizing import spread
 from shelfspark.scratch import checkpoint
 from shelfspark.sources.inputs import table_path
 
@@ -14,6 +15,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 # A sample is chosen from this many times its size, which leaves enough rows where most of them are copies.
 _OVERSAMPLING = 8
 
@@ -28,6 +31,17 @@ def readable(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """The rows spread over all cores, to be handed to Python a few megabytes at a time.
+
+    Spark's default batch of long texts costs every task some hundred megabytes outside the heap. Its size can only be
+    set for the whole session, which is done here unless the user has chosen one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return spread(rows)
+
+
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """The documents that have an id, once each; of rows that share one, that with the greatest text.
 

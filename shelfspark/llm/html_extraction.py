@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from shelfspark.llm.documents import all_columns, read_corpus_table, readable
+from shelfspark.llm.documents import all_columns, for_python, read_corpus_table, readable
 from shelfspark.llm.page_layout import Layout, Node
 from shelfspark.operators.joins import lookup
-from shelfspark.operators.sizing import spread
 from shelfspark.scratch import checkpoint
 from shelfspark.session import ship_with_tasks
 
@@ -88,7 +87,7 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     their `chars`; it is null for a node without text. All of it is aggregated by node, so no host meets in one task.
     """
     hosted = pages.select(host_of("url").alias("host"), readable("html").alias("html")).dropna(subset="host")
-    sightings = spread(hosted).mapInArrow(_sightings, from_arrow_schema(_SIGHTINGS))
+    sightings = for_python(hosted).mapInArrow(_sightings, from_arrow_schema(_SIGHTINGS))
     node, seen, chars = ["host", "path", "parent_path"], F.col("seen"), F.col("chars")
     features = sightings.groupBy(*node, "feature").agg(F.count("*").alias("seen"), F.max(chars).alias("chars"))
 
@@ -180,7 +179,7 @@ def extract_main_text(pages: DataFrame, priors: Priors = MARKUP_PRIORS, threshol
 
     others = F.struct(*all_columns(pages.drop("html", "text")))
     wrapped = pages.select(others.alias("row"), host_of("url").alias("host"), "html")
-    matched = lookup(spread(wrapped), templates, ["host"], "left")
+    matched = lookup(for_python(wrapped), templates, ["host"], "left")
     return matched.select("row.*", prune(readable("html"), "paths", "importances").alias("text"))
 
 

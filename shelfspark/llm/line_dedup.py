@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
-from shelfspark.llm.documents import read_corpus_table, readable
+from shelfspark.llm.documents import for_python, read_corpus_table, readable
 from shelfspark.llm.perfect_hash import PerfectHash
 from shelfspark.operators.joins import lookup
-from shelfspark.operators.sizing import spread
 from shelfspark.scratch import checkpoint, checkpoint_measuring, release
 from shelfspark.session import ship_with_tasks
 
@@ -74,7 +73,7 @@ def _hashes(table: pa.Table) -> np.ndarray:
 def _prepared(documents: DataFrame) -> DataFrame:
     """`holder` is the id under which a document competes for keeping a line."""
     holder = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID))
-    return spread(documents.select("doc_id", holder.alias("holder"), readable("text").alias("text")))
+    return for_python(documents.select("doc_id", holder.alias("holder"), readable("text").alias("text")))
 
 
 def _build_shard(lines: pa.Table) -> pa.Table:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.batches import cut_bytes, runs
 from shelfspark.llm.configuration_lp import Configuration, round_solution, solve_fractional
-from shelfspark.llm.documents import read_corpus_table, readable
+from shelfspark.llm.documents import for_python, read_corpus_table, readable
 from shelfspark.llm.tokens import load_vocabulary, token_ids
 from shelfspark.operators.ranking import gapless_numbers
-from shelfspark.operators.sizing import spread
 from shelfspark.scratch import checkpoint
 from shelfspark.session import ship_with_tasks
 
@@ -57,8 +56,10 @@ def token_pieces(
             for id_lists in token_ids(batch["text"], vocabulary.value):
                 yield _pieces(doc_ids, id_lists, capacity, end_id)
                 doc_ids = doc_ids[len(id_lists) :]
+        # The worker outlives the task, and would keep the dictionaries' memory through later stages.
+        pa.default_memory_pool().release_unused()
 
-    texts = spread(documents.select(F.col("doc_id").cast("bigint"), readable("text").alias("text")))
+    texts = for_python(documents.select(F.col("doc_id").cast("bigint"), readable("text").alias("text")))
     return texts.mapInArrow(tokenise, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.batches import runs, sigmoid, text_slices
-from shelfspark.llm.documents import bounded_sample, read_corpus_table, readable
+from shelfspark.llm.documents import bounded_sample, for_python, read_corpus_table, readable
 from shelfspark.llm.label_model import LabelModel, fit_label_model
 from shelfspark.llm.text_features import FEATURE_BITS, MEASURES, Features, hashed_features, text_measures
-from shelfspark.operators.sizing import spread
 from shelfspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -100,7 +99,7 @@ def fit_quality_model(
     without a word take no part; with no other text, the model gives every text that has a word 0.5.
     """
     texts = documents.select(readable("text").alias("text"))
-    patterns = _with_votes(spread(texts), labellers).groupBy("votes").count().orderBy("votes").toArrow()
+    patterns = _with_votes(for_python(texts), labellers).groupBy("votes").count().orderBy("votes").toArrow()
     label_model = fit_label_model(_vote_matrix(patterns, labellers), patterns["count"].to_numpy())
 
     @F.arrow_udf("array<struct<bucket: int, value: float>>")
@@ -144,5 +143,5 @@ def document_quality(
     """Score every document's quality, and tell whether it is good enough to keep."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     model = fit_quality_model(documents, max_training_rows=max_training_rows)
-    scored = spread(documents).select("doc_id", quality_score("text", model).alias("score"))
+    scored = for_python(documents).select("doc_id", quality_score("text", model).alias("score"))
     return scored.withColumn("kept", F.col("score") >= threshold)

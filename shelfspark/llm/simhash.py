@@ -16,10 +16,9 @@ from xxhash import xxh64_intdigest
 
 from shelfspark.llm.batches import bounded_slices
 from shelfspark.llm.bit_slices import bit_matrix, spanning_links
-from shelfspark.llm.documents import one_row_per_id, read_corpus_table, without_ids
+from shelfspark.llm.documents import for_python, one_row_per_id, read_corpus_table, without_ids
 from shelfspark.operators.graph.components import connected_components
 from shelfspark.operators.joins import lookup
-from shelfspark.operators.sizing import spread
 from shelfspark.scratch import checkpoint, checkpoint_measuring
 from shelfspark.session import ship_with_tasks
 
@@ -137,7 +136,7 @@ def near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius
     without an id links others too, and its component has no id only if none of its rows has. Other columns are
     ignored, and an empty table gives no rows.
     """
-    texts = spread(documents.select("doc_id", "text"))
+    texts = for_python(documents.select("doc_id", "text"))
     return fingerprint_components(texts.select("doc_id", simhash("text", shingle_words).alias("fingerprint")), radius)
 
 

@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfspark.llm.batches import SLICE_BYTES, sigmoid, text_slices
-from shelfspark.llm.documents import bounded_sample, read_corpus_table, readable
+from shelfspark.llm.documents import bounded_sample, for_python, read_corpus_table, readable
 from shelfspark.llm.gru import Adam, Network
 from shelfspark.llm.word_inputs import BUCKET_BITS, Passages, Spellings
-from shelfspark.operators.sizing import spread
 from shelfspark.scratch import checkpoint, release
 from shelfspark.session import ship_with_tasks
 
@@ -142,7 +141,7 @@ def _training_sample(documents: DataFrame, labels: DataFrame, max_rows: int) ->
     toxic_rows = int(max_rows * _TOXIC_SHARE)
     harmless = bounded_sample(known.where("toxic = 0"), max_rows - toxic_rows)
     chosen = harmless.union(bounded_sample(known.where("toxic = 1"), toxic_rows))
-    texts = spread(documents.select("doc_id", "text")).join(F.broadcast(chosen), "doc_id")
+    texts = for_python(documents.select("doc_id", "text")).join(F.broadcast(chosen), "doc_id")
     alike = texts.groupBy(_resemblance_key(F.col("text")), "toxic").agg(F.min(readable("text")).alias("text"))
     return checkpoint(alike.select("text", "toxic"))
 
@@ -157,7 +156,7 @@ def fit_toxicity_model(
     the model gives all texts one score: near 1 if all labels are toxic, else near 0. Other columns are ignored.
     """
     sample = _training_sample(documents, labels, max_training_rows)
-    counted = spread(sample).mapInArrow(_count_uses, "bucket bigint, harmless bigint, toxic bigint")
+    counted = for_python(sample).mapInArrow(_count_uses, "bucket bigint, harmless bigint, toxic bigint")
     buckets, *counts = counted.groupBy("bucket").sum("harmless", "toxic").toArrow().columns
     uses = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     uses[:, buckets.to_numpy()] = [column.to_numpy() for column in counts]
@@ -168,7 +167,7 @@ def fit_toxicity_model(
         rows = enumerate(toxic.to_pylist())
         return pa.array([_example(texts[row : row + 1], label, shared_uses.value) for row, label in rows], _EXAMPLE)
 
-    chosen = spread(sample).withColumns({"order": F.xxhash64("text", "toxic"), "windows": windows("text", "toxic")})
+    chosen = for_python(sample).withColumns({"order": F.xxhash64("text", "toxic"), "windows": windows("text", "toxic")})
     examples = chosen.drop("text").toArrow().sort_by("order")
     release(sample)
     return ToxicityModel(_evidence(uses), *_train(examples["windows"].combine_chunks(), examples["toxic"].to_numpy()))
@@ -210,6 +209,6 @@ def document_toxicity(
     documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     model = fit_toxicity_model(documents, labels.where(~held_out), max_training_rows)
-    scored = spread(documents.select("doc_id", "text")).withColumn("score", toxicity_score("text", model))
+    scored = for_python(documents.select("doc_id", "text")).withColumn("score", toxicity_score("text", model))
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
