@@ -6,6 +6,7 @@ bands, tasks compare within the groups by `bit_slices`, and the links are joined
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, pairwise, repeat
 
 import numpy as np
@@ -31,7 +32,7 @@ STRIPE_SIZE = 4096
 
 _SHINGLES_PER_SUM = 2**16 - 1
 _FINGERPRINTS_PER_CALL = 1 << 16
-# Longer keys would take very many tables; buckets that are still large are striped instead.
+# Longer keys would take very many tables; buckets that are still large are divided instead.
 _ENOUGH_KEY_BITS = 32
 
 
@@ -77,16 +78,55 @@ def key_masks(fingerprint_count: int, radius: int, bucket_size: int) -> list[int
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(distinct: DataFrame, masks: list[int], stripe_size: int) -> DataFrame:
-    """Lists of `fingerprints` of bounded size, in one of which any two with a common key meet.
+def _dealt_into_bands(bits: Column, count: int) -> Column:
+    """An array of `count` masks, among which the set `bits` are dealt in turn."""
+    each = F.filter(F.lit(1 << np.arange(64, dtype=np.int64)), lambda bit: bits.bitwiseAND(bit) != 0)
 
-    A large bucket is hashed into stripes, and each pair of its stripes is a list of its own. Any other bucket counts
-    as two stripes, and so stays whole.
+    def band(number: Column) -> Column:
+        own = F.filter(each, lambda _, place: place % count == number)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda mask, bit: mask.bitwiseOR(bit))
+
+    return F.transform(F.lit(list(range(count))), band)
+
+
+def _large_buckets(keyed: DataFrame, radius: int, stripe_size: int) -> DataFrame:
+    """Each `bucket` of more than two `stripes`, with the `bands` of its varying bits if it pays to divide it by them.
+
+    It pays if that copies a fingerprint far less often than striping, and a band has more values than there are bands.
+    """
+    band_count, stripes = radius + 1, F.ceil(F.count("*") / stripe_size)
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    large = keyed.groupBy("bucket").agg(stripes.alias("stripes"), varying.alias("varying")).where(F.col("stripes") > 2)
+    pays = (F.col("stripes") > 2 * band_count) & (F.bit_count("varying") >= band_count * band_count.bit_length())
+    bands = F.when(pays, _dealt_into_bands(F.col("varying"), band_count))
+    return large.select("bucket", "stripes", bands.alias("bands"))
+
+
+def _bucket_levels(keyed: DataFrame, radius: int, stripe_size: int) -> Iterator[DataFrame]:
+    """Tables of each `fingerprint` with a `bucket` and its `stripes`, where hot buckets give way to smaller ones.
+
+    Close fingerprints of a hot bucket also agree in one of its bands, so each band keys a bucket of the next level.
+    Fewer bits vary on every level, which ends the division after a few of them.
+    """
+    while True:
+        large, (hot_count,) = checkpoint_measuring(_large_buckets(keyed, radius, stripe_size), F.count("bands"))
+        sized = lookup(keyed, large, ["bucket"], "left")
+        yield sized.where(F.col("bands").isNull()).drop("bands").fillna(2, ["stripes"])
+        if not hot_count:
+            return
+        key = F.xxhash64("bucket", "band", F.col("fingerprint").bitwiseAND(F.col("band")))
+        keyed = checkpoint(sized.withColumn("band", F.explode("bands")).select("fingerprint", key.alias("bucket")))
+
+
+def comparison_tiles(distinct: DataFrame, masks: list[int], radius: int, stripe_size: int) -> DataFrame:
+    """Lists of `fingerprints` of bounded size, in one of which any two meet that share a key and are within `radius`.
+
+    Hot buckets are divided by further bands. A bucket that is still large is hashed into a few stripes, and each pair
+    of its stripes is a list of its own. Any other bucket counts as two stripes, and so stays whole.
     """
     keys = [F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(mask)) for table, mask in enumerate(masks)]
     keyed = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    sizes = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / stripe_size).alias("stripes"))
-    striped = lookup(keyed, checkpoint(sizes.where(F.col("stripes") > 2)), ["bucket"], "left").fillna(2, ["stripes"])
+    striped = reduce(lambda upper, lower: upper.unionByName(lower), _bucket_levels(keyed, radius, stripe_size))
 
     own = F.pmod(F.xxhash64("fingerprint"), "stripes")
     paired = striped.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
@@ -115,7 +155,7 @@ def fingerprint_components(rows: DataFrame, radius: int = RADIUS, stripe_size: i
     rows = checkpoint(rows.select("doc_id", "fingerprint"))
     firsts = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     distinct, (count,) = checkpoint_measuring(firsts, F.count("*"))
-    tiles = _tiles(distinct, key_masks(count, radius, stripe_size // 2), stripe_size)
+    tiles = comparison_tiles(distinct, key_masks(count, radius, stripe_size // 2), radius, stripe_size)
     components = connected_components(_links(tiles, radius)).toDF("fingerprint", "component")
 
     members = checkpoint(

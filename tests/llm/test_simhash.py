@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from shelfspark.llm.bit_slices import spanning_links
 from shelfspark.llm.simhash import (
+    comparison_tiles,
     drop_near_copies,
     fingerprint_components,
     key_masks,
@@ -50,6 +52,11 @@ def wandering_fingerprints(count: int, seed: int) -> list[int]:
     return found
 
 
+def fingerprint_rows(values: list[int]):
+    signed = np.array(values, np.uint64).view(np.int64).tolist()
+    return frame("doc_id bigint, fingerprint bigint", list(enumerate(signed)))
+
+
 def test_fingerprints_and_components_equal_brute_force(spark, corpus_dir, texts):
     fingerprints = {doc_id: plain_fingerprint(text) for doc_id, text in texts.items()}
     components = plain_components(fingerprints, within(4))
@@ -78,11 +85,26 @@ def test_some_key_avoids_all_differing_bits_at_any_corpus_size(differing, size_b
 
 def test_striping_hot_buckets_loses_no_link(no_broadcast):
     values = wandering_fingerprints(400, seed=1)
-    signed = np.array(values, np.uint64).view(np.int64).tolist()
-    found = fingerprint_components(frame("doc_id bigint, fingerprint bigint", list(enumerate(signed))), stripe_size=4)
+    found = fingerprint_components(fingerprint_rows(values), stripe_size=4)
     assert dict(tuples(found, "doc_id", "component_id")) == plain_components(dict(enumerate(values)), within(4))
 
 
+@pytest.mark.parametrize("free_bits, most_copies", [(51, 15), (25, 130)])
+def test_a_hot_bucket_is_divided_by_bands_and_its_close_pairs_still_meet(free_bits, most_copies):
+    rng, free = random.Random(free_bits), range(64 - free_bits, 64)
+    centres = [rng.getrandbits(free_bits) << free.start for _ in range(1000)]
+    values = list({*centres, *(centre ^ sum(1 << bit for bit in rng.sample(free, 4)) for centre in centres)})
+    tiles = comparison_tiles(fingerprint_rows(values), masks=[2**13 - 1], radius=4, stripe_size=4)
+    lists = [sorted(value % 2**64 for value in tile) for (tile,) in tiles.collect()]
+
+    def close_pairs(fingerprints):
+        return {(one, other) for one, other in combinations(fingerprints, 2) if (one ^ other).bit_count() <= 4}
+
+    assert set().union(*map(close_pairs, lists)) == close_pairs(sorted(values))
+    # Striping alone would copy every fingerprint about 500 times.
+    assert sum(map(len, lists)) <= most_copies * len(values)
+
+
 def test_blank_texts_repeated_rows_and_missing_ids():
     text = prose(1, 2000)
     rows = [(None, text), (9, text), (9, text), (8, f"{text.upper()} more"), (None, prose(2)), (3, None), (4, " ")]
