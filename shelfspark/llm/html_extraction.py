@@ -4,12 +4,13 @@ See Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining"
 are merged into one tree. A node is important if its presentation and its content vary from page to page, both measured
 by entropy. A branch without an important node is removed from every page.
 
-Variety cannot tell reader comments or changing adverts from an article, and says nothing about a host with one page.
-So a node's importance is multiplied by a prior that each page's own markup gives it.
+Adverts that take turns look varied on a small host, so a block's entropy is also taken over the pages of all hosts.
+Variety cannot tell reader comments from an article, and says nothing about a host with one page. So a node's importance
+is multiplied by a prior from the page's own markup, or from the node's place beside the page's most important branch.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from shelfspark.llm.documents import all_columns, for_python, read_corpus_table, readable
-from shelfspark.llm.page_layout import Layout, Node
+from shelfspark.llm.page_layout import Layout, Node, wrappers
 from shelfspark.operators.joins import lookup
 from shelfspark.scratch import checkpoint
 from shelfspark.session import ship_with_tasks
@@ -32,14 +33,15 @@ PRESENTATION_WEIGHT = 0.2
 TEMPLATE_SHARE = 0.005
 
 _PAGES_PER_BATCH = 500
+_NODE = ("host", "path", "parent_path")
 _SIGHTINGS = pa.schema(
     {"host": pa.string(), "path": pa.int64(), "parent_path": pa.int64(), "feature": pa.int64(), "chars": pa.int32()}
 )
 
 
 class Priors(NamedTuple):
-    """Factors on a node's importance: in declared furniture, inside and outside a declared article, and for a node
-    that is nearly all links on a page that declares no article.
+    """Factors on a node's importance: in declared furniture, in a declared article, beside a declared or inferred
+    one, and for a node that is nearly all links on a page that declares no article.
     """
 
     furniture: float = 0.0
@@ -60,11 +62,11 @@ def host_of(url: Column | str) -> Column:
 def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for the style of every node of every page, with 0 `chars`, and one for each of its distinct blocks.
 
-    Digits are ignored, so that a date or a counter does not make a fixed line look new.
+    Digits and the host's name are ignored, so that a date, a counter or a signature does not make a line look new.
     """
 
-    def features(node: Node) -> dict[bytes, int]:
-        blocks = {block.encode().translate(None, b"0123456789"): len(block) for block in node.blocks}
+    def features(node: Node, host: str) -> dict[bytes, int]:
+        blocks = {block.replace(host, "").encode().translate(None, b"0123456789"): len(block) for block in node.blocks}
         return {**blocks, "\n".join(["", "", *node.style]).encode(): 0}
 
     looks = {}
@@ -74,30 +76,45 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 (page["host"], node.path, node.parent_path, xxh3_64_intdigest(feature) >> 1, chars)
                 for page in batch.slice(start, _PAGES_PER_BATCH).to_pylist()
                 for node in Layout(page["html"], looks).nodes
-                for feature, chars in features(node).items()
+                for feature, chars in features(node, page["host"]).items()
             ]
             yield pa.record_batch(list(zip(*rows)), schema=_SIGHTINGS)
 
 
+def _feature_counts(pages: DataFrame) -> DataFrame:
+    """Each `feature` of each node, with the pages on which it is `seen` there, and for a block `seen_anywhere`."""
+    hosted = pages.select(host_of("url").alias("host"), readable("html").alias("html")).dropna(subset="host")
+    sightings = for_python(hosted).mapInArrow(_sightings, from_arrow_schema(_SIGHTINGS))
+    by_node = sightings.groupBy(*_NODE, "feature")
+    features = checkpoint(by_node.agg(F.count("*").alias("seen"), F.max("chars").alias("chars")))
+
+    by_block, site = features.where(F.col("chars") > 0).groupBy("feature"), F.xxhash64("host")
+    blocks = by_block.agg(F.sum("seen").alias("seen_anywhere"), (F.min(site) < F.max(site)).alias("is_syndicated"))
+    syndicated = checkpoint(blocks.where("is_syndicated").drop("is_syndicated"))
+    counted = lookup(features, syndicated, ["feature"], "left")
+    return counted.withColumn("seen_anywhere", F.coalesce("seen_anywhere", "seen"))
+
+
 def site_style_trees(pages: DataFrame) -> DataFrame:
-    """The merged tree of every `host`: each node's `path`, `parent_path`, `pages`, and two importances from 0 to 1.
+    """The merged tree of every `host`: each node's `path`, `parent_path`, `pages`, and three importances from 0 to 1.
 
     `presentation` is the entropy of the node's styles, as a share of the highest possible. A block that is spread over
     pages with entropy H is worth exp(-H), and `content` is the mean worth of the node's distinct blocks, weighted by
-    their `chars`; it is null for a node without text. All of it is aggregated by node, so no host meets in one task.
+    their `chars`. `originality` is the same with the pages of all hosts. Both are null for a node without text.
+    All of it is aggregated by node or by block, so no host meets in one task.
     """
-    hosted = pages.select(host_of("url").alias("host"), readable("html").alias("html")).dropna(subset="host")
-    sightings = for_python(hosted).mapInArrow(_sightings, from_arrow_schema(_SIGHTINGS))
-    node, seen, chars = ["host", "path", "parent_path"], F.col("seen"), F.col("chars")
-    features = sightings.groupBy(*node, "feature").agg(F.count("*").alias("seen"), F.max(chars).alias("chars"))
+    seen, chars = F.col("seen"), F.col("chars")
+
+    def mean_worth(block_entropy: Column) -> Column:
+        return F.try_divide(F.sum(chars * F.exp(-block_entropy)), F.sum(chars))
 
     page_count = F.sum(F.when(chars == 0, seen))
     style_entropy = F.log(page_count) - F.sum(F.when(chars == 0, seen * F.log(seen))) / page_count
-    block_entropy = F.log(seen)
-    return features.groupBy(*node).agg(
+    return _feature_counts(pages).groupBy(*_NODE).agg(
         page_count.alias("pages"),
         F.coalesce(F.try_divide(style_entropy, F.log(page_count)), F.lit(1.0)).alias("presentation"),
-        F.try_divide(F.sum(chars * F.exp(-block_entropy)), F.sum(chars)).alias("content"),
+        mean_worth(F.log(seen)).alias("content"),
+        mean_worth(F.log("seen_anywhere")).alias("originality"),
         F.sum(chars).alias("chars"),
     )
 
@@ -105,14 +122,15 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
 def site_templates(trees: DataFrame, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """For every `host`, the sorted `paths` of the nodes that have text and recur, and their composite `importances`.
 
-    Content is taken relative to the host's most informative node, so that fetching every page several times changes
-    nothing. A node recurs if it is on two pages and on `template_share` of them all. That bounds a host's list by its
-    nodes per page over that share, however many pages it has.
+    Content and originality are taken relative to the host's most informative node, so that it changes nothing if every
+    page is fetched several times or mirrored elsewhere, and the lower one counts. A node recurs if it is on two pages
+    and on `template_share` of them all. That bounds a host's list by its nodes per page over that share, however many
+    pages it has.
     """
-    best = F.max_by("content", F.struct(F.col("content") * F.col("chars"), "path"))
+    best = F.max_by(F.struct("content", "originality"), F.struct(F.col("content") * F.col("chars"), "path"))
     hosts = trees.groupBy("host").agg(F.max("pages").alias("host_pages"), best.alias("best"))
     recurring = lookup(trees.where((F.col("pages") > 1) & (F.col("chars") > 0)), checkpoint(hosts), ["host"])
-    content = F.least(F.col("content") / F.col("best"), F.lit(1.0))
+    content = F.least(F.lit(1.0), *[F.col(name) / F.col("best")[name] for name in ("content", "originality")])
     importance = F.round(PRESENTATION_WEIGHT * F.col("presentation") + (1 - PRESENTATION_WEIGHT) * content, 6)
     templates = recurring.where(F.col("pages") >= template_share * F.col("host_pages")).groupBy("host")
     nodes = templates.agg(F.sort_array(F.collect_list(F.struct("path", importance.alias("importance")))).alias("nodes"))
@@ -128,22 +146,39 @@ def _own_importances(layout: Layout, paths: pa.ListScalar, importances: pa.ListS
     return dict(zip(paths[places].tolist(), importances[places].tolist()))
 
 
-def _declared_article(nodes: list[Node], importances: dict[int, float]) -> str | None:
+def _declared_article(nodes: list[Node], information: Callable[[Node], float]) -> str | None:
     """The region that the page declares as its article, if that has the headline or most of the information.
 
     Otherwise the page uses such elements for something else, such as teasers.
     """
-    candidates = [node for node in nodes if not node.is_furniture]
-    information = Counter()
+    candidates, amounts = [node for node in nodes if not node.is_furniture], Counter()
     for node in candidates:
-        information[node.region] += importances.get(node.path, 1.0) * (node.chars - node.link_chars)
+        amounts[node.region] += information(node)
     headed = {node.region for node in candidates if node.has_headline}
-    believable = headed | {region for region in information if 2 * information[region] >= information.total()}
+    believable = headed | {region for region in amounts if 2 * amounts[region] >= amounts.total()}
     return next((region for region in ("article", "main") if region in believable), None)
 
 
+def _inferred_article(nodes: list[Node], information: Callable[[Node], float]) -> set[int]:
+    """The paths in the smallest branch with a headline and most of the information; all of them if there is none.
+
+    Siblings that look like that branch are further parts of the article, unless they are bare `div` elements.
+    """
+    top = (wrappers(nodes, information) or nodes[:1])[-1]
+    inside = {top.path}
+    for node in nodes:
+        is_part = node.parent_path == top.parent_path and node.presentation == top.presentation != "div"
+        if is_part or node.parent_path in inside:
+            inside.add(node.path)
+    return inside
+
+
 def _main_text(layout: Layout, importances: dict[int, float], priors: Priors, threshold: float) -> str:
-    article = _declared_article(layout.nodes, importances)
+    def information(node: Node) -> float:
+        return 0.0 if node.is_furniture else importances.get(node.path, 1.0) * node.prose_chars
+
+    article = _declared_article(layout.nodes, information)
+    inferred = None if article else _inferred_article(layout.nodes, information)
     lacks_headline = not any(node.has_headline and node.region == article for node in layout.nodes)
 
     def prior(node: Node) -> float:
@@ -151,6 +186,8 @@ def _main_text(layout: Layout, importances: dict[int, float], priors: Priors, th
             return priors.furniture
         if article and not (lacks_headline and node.has_headline):
             return priors.in_article if node.region == article else priors.beside_article
+        if inferred and node.path not in inferred:
+            return priors.beside_article
         return priors.link_list if node.link_chars > 0.7 * node.chars else 1.0
 
     kept = {node.path for node in layout.nodes if importances.get(node.path, 1.0) * prior(node) >= threshold}

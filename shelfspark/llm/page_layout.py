@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -64,6 +65,7 @@ class Node:
     parent_path: int | None = None
     is_furniture: bool = False
     region: str | None = None
+    presentation: str = ""
     style: list[str] = field(default_factory=list)
     children_alike: dict[str, int] = field(default_factory=dict)
     blocks: list[str] = field(default_factory=list)
@@ -71,13 +73,29 @@ class Node:
     link_chars: int = 0
     has_headline: bool = False
 
+    @property
+    def prose_chars(self) -> int:
+        """The length of the node's own text outside links."""
+        return self.chars - self.link_chars
+
     def child(self, look: _Look) -> "Node":
         """The next node below this one. An article's own header is part of the article."""
         place = self.children_alike[look.presentation] = self.children_alike.get(look.presentation, 0) + 1
         path = xxh3_64_intdigest(f"{look.presentation} {place}".encode(), self.path) >> 1
         declared = look.furniture - {"header"} if self.region else look.furniture
         region = self.region if self.region == "article" else look.region or self.region
-        return Node(path, self.path, bool(declared), region)
+        return Node(path, self.path, bool(declared), region, look.presentation)
+
+
+def wrappers(nodes: list[Node], weight: Callable[[Node], float]) -> list[Node]:
+    """The nodes whose branches hold a headline and most of the page's weight, the outermost first."""
+    weights, headed = Counter(), set()
+    for node in reversed(nodes):
+        weights[node.path] += weight(node)
+        weights[node.parent_path] += weights[node.path]
+        if node.has_headline or node.path in headed:
+            headed |= {node.path, node.parent_path}
+    return [node for node in nodes if node.path in headed and 2 * weights[node.path] > weights[None]]
 
 
 def _pass_down_furniture(nodes: list[Node]) -> None:
@@ -85,16 +103,9 @@ def _pass_down_furniture(nodes: list[Node]) -> None:
 
     Such a node only wraps the page, as a form around all of it does, or a class that mentions its sidebar.
     """
-    prose, headed = Counter(), set()
-    for node in reversed(nodes):
-        prose[node.path] += node.chars - node.link_chars
-        prose[node.parent_path] += prose[node.path]
-        if node.has_headline or node.path in headed:
-            headed |= {node.path, node.parent_path}
-    furniture = set()
+    wrapping, furniture = {node.path for node in wrappers(nodes, lambda node: node.prose_chars)}, set()
     for node in nodes:
-        is_wrapper = node.path in headed and 2 * prose[node.path] > prose[None]
-        node.is_furniture = node.parent_path in furniture or node.is_furniture and not is_wrapper
+        node.is_furniture = node.parent_path in furniture or node.is_furniture and node.path not in wrapping
         if node.is_furniture:
             furniture.add(node.path)
 

@@ -3,9 +3,12 @@
 import html
 import math
 import re
+from collections import Counter
+from urllib.parse import urlsplit
 
 import pytest
 
+from shelfspark.llm.documents import read_corpus_table
 from shelfspark.llm.html_extraction import NO_PRIORS, extract_main_text, page_main_texts, site_style_trees
 from tests.llm.support import CLASHING_COLUMNS, prose, with_clashing_columns
 from tests.support.tables import frame, tuples
@@ -33,6 +36,13 @@ def test_the_text_of_every_sample_page_is_its_article(spark, corpus_dir, corpus)
         assert found[page["page_id"]] == [page["url"], text, len(text)]
 
 
+def test_the_tree_alone_finds_the_articles_of_every_sample_host_with_four_pages_or_more(spark, corpus_dir, corpus):
+    pages = read_corpus_table(spark, corpus_dir, "pages").dropna(subset="url")
+    host_pages = Counter(urlsplit(page["url"]).hostname for page in corpus["pages"] if page["url"])
+    differing = extract_main_text(pages, NO_PRIORS).exceptAll(extract_main_text(pages))
+    assert {host_pages[urlsplit(url).hostname] for (url,) in tuples(differing, "url")} <= {1, 2, 3}
+
+
 def test_the_tree_alone_removes_each_hosts_own_template(no_broadcast):
     pages = [("large.example", nameless_page(no, prose(no))) for no in range(30)]
     pages += [("small.example", nameless_page(no, prose(no))) for no in range(2)]
@@ -43,6 +53,33 @@ def test_the_tree_alone_removes_each_hosts_own_template(no_broadcast):
     assert (found, alone) == (stories, prose(-1))
 
 
+def test_the_tree_alone_removes_adverts_that_take_turns_and_keeps_mirrored_articles():
+    def page(story: int, advert: int) -> str:
+        return f"<div>{prose(-1 - advert, 10)}</div><div>{prose(story)}</div>"
+
+    # No host shows an advert twice, and the first one's stories are on three mirrors as well.
+    hosts = [range(3)] * 4 + [range(first, first + 3) for first in range(3, 51, 3)]
+    pages = [(f"host{no}.example", page(story, story % 4)) for no, stories in enumerate(hosts) for story in stories]
+    assert texts_of(pages, priors=NO_PRIORS) == [prose(story) for stories in hosts for story in stories]
+
+
+def test_unnamed_comments_beside_the_most_important_branch_go_and_its_further_parts_stay():
+    def parts(number: int) -> list[str]:
+        return [prose(1000 + number, 5), prose(number), prose(2000 + number, 30)]
+
+    def page(number: int, story: str) -> str:
+        comments = "".join(f"<div>{prose(3000 + 4 * number + no, 20)}</div>" for no in range(number % 4))
+        return f"<div>{prose(-1, 400)}</div>{story.format(*parts(number))}<div>{comments}</div>"
+
+    stories = [
+        "<div><h1>{}</h1><p>{}</p><p>{}</p></div>",
+        "<div><div><h1>{}</h1></div><div>{}</div><div>{}</div></div>",
+        '<div class="k"><h1>{}</h1>{}</div><div class="k">{}</div>',
+    ]
+    pages = [(f"host{no % 3}.example", page(no, stories[no % 3])) for no in range(36)]
+    assert texts_of(pages) == [" ".join(parts(no)) for no in range(36)]
+
+
 def test_importances_are_entropies_of_styles_and_blocks():
     bodies = ["<p>same</p>", "<p>same</p>", "<p>same</p>", "<p>same</p><h2>rare</h2>"]
     pages = frame(PAGE, [(no, "HTTP://me@Site.example:80/", f"<div>{body}</div>") for no, body in enumerate(bodies)])
