@@ -3,9 +3,9 @@
 Each stage takes the documents that the one before it kept, and all but the last return their rows unchanged. Every
 stage's result is written as Parquet and read again, so a lost executor never repeats an earlier stage.
 
-Odd rows: the first stage drops null and blank texts. The next three drop rows without an id, and keep one of the rows
-that share an id. The last packs every row that reaches it. Texts of any length are read whole, extra columns are passed
-on to the last stage, and an empty table gives empty results.
+Odd rows: the first stage drops null and blank texts. Every row is judged by its own text, so none is lost because its
+id is missing or repeats; repeated rows go as exact copies. The last stage packs every row that reaches it. Texts of any
+length are read whole, extra columns are passed on to the last stage, and an empty table gives empty results.
 """
 
 import argparse

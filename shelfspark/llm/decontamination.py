@@ -11,7 +11,7 @@ from itertools import combinations, takewhile
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm.documents import one_row_per_id, read_corpus_table, without_ids
+from shelfspark.llm.documents import read_corpus_table, without_unwanted
 from shelfspark.operators.joins import BloomFilter, lookup
 from shelfspark.operators.sizing import spread
 from shelfspark.scratch import checkpoint
@@ -158,9 +158,8 @@ def mark_contaminated(documents: DataFrame, benchmark: DataFrame, scheme: SeedSc
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME) -> DataFrame:
-    """The documents that overlap no benchmark item, with all their columns, after `one_row_per_id`."""
-    documents = one_row_per_id(documents)
-    return without_ids(documents, benchmark_overlaps(documents, benchmark, scheme))
+    """The rows whose own text overlaps no benchmark item, with all their columns. Ids may be null or repeat."""
+    return without_unwanted(documents, lambda texts: benchmark_overlaps(texts, benchmark, scheme))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

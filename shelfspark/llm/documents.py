@@ -1,5 +1,7 @@
 """Reading, sampling and filtering tables of documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,26 +44,37 @@ def for_python(rows: DataFrame) -> DataFrame:
     return spread(rows)
 
 
-def one_row_per_id(documents: DataFrame) -> DataFrame:
-    """The documents that have an id, once each; of rows that share one, that with the greatest text.
-
-    Repeats are looked for in the id column alone, so a table without any is not shuffled.
-    """
-    named = documents.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().agg(F.max("count") > 1).first()[0]:
-        return named.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct("text")).alias("row")).select("row.*")
-    return named
-
-
 def all_columns(rows: DataFrame) -> list[Column]:
     """The table's columns by name, whatever signs the names hold."""
     return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
 
 
-def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is not in `unwanted`. The texts that stay are not shuffled."""
-    kept = join_few(documents, checkpoint(unwanted.select("doc_id")), ["doc_id"], "left_anti")
-    return kept.select(*all_columns(documents))
+def _ids_tell_rows_apart(documents: DataFrame) -> bool:
+    is_ambiguous = F.col("doc_id").isNull() | (F.col("count") > 1)
+    return not documents.groupBy("doc_id").count().agg(F.bool_or(is_ambiguous)).first()[0]
+
+
+def _renumbered(documents: DataFrame) -> DataFrame:
+    """Each whole `row` under a `doc_id` of its own. The partition it came from spreads identical rows over the sort."""
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), F.spark_partition_id())
+    ordered = documents.select(order.alias("order"), F.struct("*").alias("row")).orderBy("order")
+    return checkpoint(ordered.select(F.monotonically_increasing_id().alias("doc_id"), "row"))
+
+
+def without_unwanted(documents: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents, with all their columns, but for each `doc_id` that `find` picks from a table of ids and texts.
+
+    Every row is judged on its own. If ids are missing or repeat, `find` sees new ones in the order of the old, with
+    the missing ones last. Otherwise the texts that stay are not shuffled.
+    """
+
+    def wanted(rows: DataFrame, text: str) -> DataFrame:
+        unwanted = checkpoint(find(rows.select("doc_id", text)).select("doc_id"))
+        return join_few(rows, unwanted, ["doc_id"], "left_anti")
+
+    if _ids_tell_rows_apart(documents):
+        return wanted(documents, "text").select(*all_columns(documents))
+    return wanted(_renumbered(documents), "row.text").select("row.*")
 
 
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm.documents import one_row_per_id, read_corpus_table, without_ids
+from shelfspark.llm.documents import read_corpus_table, without_unwanted
 from shelfspark.operators.joins import BloomFilter, lookup
 from shelfspark.operators.sizing import spread
 from shelfspark.scratch import checkpoint, checkpoint_measuring
@@ -72,9 +72,11 @@ def exact_copies(documents: DataFrame, normalise: Normaliser = without_white_spa
 
 
 def drop_exact_copies(documents: DataFrame, normalise: Normaliser = without_white_space) -> DataFrame:
-    """The documents that `exact_copies` keeps, with all their columns, after `one_row_per_id`."""
-    documents = one_row_per_id(documents)
-    return without_ids(documents, exact_copies(documents, normalise).where(~F.col("kept")))
+    """One row of every group of `exact_copies`, with all its columns: the longest text, then the least id.
+
+    A missing id is larger than all others, and rows that share an id are copies only if their texts are.
+    """
+    return without_unwanted(documents, lambda texts: exact_copies(texts, normalise).where(~F.col("kept")))
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

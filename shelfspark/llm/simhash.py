@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from shelfspark.llm.batches import bounded_slices
 from shelfspark.llm.bit_slices import bit_matrix, spanning_links
-from shelfspark.llm.documents import for_python, one_row_per_id, read_corpus_table, without_ids
+from shelfspark.llm.documents import for_python, read_corpus_table, without_unwanted
 from shelfspark.operators.graph.components import connected_components
 from shelfspark.operators.joins import lookup
 from shelfspark.scratch import checkpoint, checkpoint_measuring
@@ -181,10 +181,12 @@ def near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius
 
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The document with the least id of every component, with all its columns, after `one_row_per_id`."""
-    documents = one_row_per_id(documents)
-    groups = near_copies(documents, shingle_words, radius)
-    return without_ids(documents, groups.where(F.col("doc_id") != F.col("component_id")))
+    """One row of every component of `near_copies`, with all its columns: that with the least id.
+
+    A missing id is larger than all others, and rows that share an id are copies only if their texts are.
+    """
+    is_copy = F.col("doc_id") != F.col("component_id")
+    return without_unwanted(documents, lambda texts: near_copies(texts, shingle_words, radius).where(is_copy))
 
 
 def near_copy_components(

@@ -12,8 +12,8 @@ DOCUMENT = "doc_id bigint, text string"
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_COLUMNS = (
-    "content count draw fingerprint hash holder host ids item_id kept number paths position row row_key score seed "
-    "toxic votes words odd.name"
+    "content count draw fingerprint hash holder host ids item_id kept number order paths position row row_key score "
+    "seed toxic votes words odd.name"
 ).split()
 
 

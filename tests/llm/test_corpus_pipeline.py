@@ -36,7 +36,8 @@ def test_each_stage_removes_its_own_kind_and_a_stopped_run_goes_on(spark, tmp_pa
 
 
 @pytest.mark.parametrize(
-    ("stage", "kept"), list(zip(dict(STAGES), [[None, 1, 1], [1, 2], [1, 2], [1, 2, 3], [None, 1, 1, 2, 3]]))
+    ("stage", "kept"),
+    list(zip(dict(STAGES), [[None, 1, 1], [None, 1, 2], [None, 1, 2], [None, 1, 1, 2, 3], [None, 1, 1, 2, 3]])),
 )
 def test_every_stage_takes_odd_rows_and_extra_columns(spark, tmp_path, stage, kept):
     rows = with_clashing_columns(frame(DOCUMENT, [(None, prose(9)), (1, prose(1)), (1, prose(1)), (2, None), (3, "")]))

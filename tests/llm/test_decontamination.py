@@ -3,7 +3,13 @@ from itertools import combinations
 
 import pytest
 
-from shelfspark.llm.decontamination import SeedScheme, benchmark_contamination, benchmark_overlaps, mark_contaminated
+from shelfspark.llm.decontamination import (
+    SeedScheme,
+    benchmark_contamination,
+    benchmark_overlaps,
+    drop_contaminated,
+    mark_contaminated,
+)
 from tests.llm.support import DOCUMENT, documents, prose, with_clashing_columns
 from tests.support.tables import frame, tuples
 
@@ -62,6 +68,11 @@ def test_short_items_long_texts_repeated_rows_and_missing_ids():
     ]
 
 
+def test_a_clean_row_stays_even_if_a_contaminated_one_has_its_id():
+    clean, leaked = [(None, prose(2)), (1, prose(3)), (1, prose(3))], [(None, prose(1)), (1, prose(1))]
+    assert tuples(drop_contaminated(frame(DOCUMENT, leaked + clean), benchmark(prose(1)))) == clean
+
+
 def test_empty_tables_overlap_nothing():
     assert tuples(mark_contaminated(documents(prose(1)), benchmark()), "contaminated") == [(False,)]
     assert mark_contaminated(documents(), benchmark(prose(1))).isEmpty()

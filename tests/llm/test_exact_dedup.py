@@ -29,7 +29,12 @@ def test_ties_repeated_rows_and_missing_ids():
         (7, 8, 2, False),
         (8, 8, 2, True),
     ]
-    assert tuples(drop_exact_copies(frame(DOCUMENT, rows))) == [(4, "ab "), (8, "\n")]
+    assert tuples(drop_exact_copies(frame(DOCUMENT, rows))) == [(None, "a   b"), (None, "alone"), (8, "\n")]
+
+
+def test_different_texts_under_one_id_all_stay(no_broadcast):
+    rows = [(number % 3 or None, f"text {number % 50}") for number in range(600)]
+    assert tuples(drop_exact_copies(frame(DOCUMENT, rows))) == sorted((1, f"text {number}") for number in range(50))
 
 
 @pytest.mark.parametrize("operator", [exact_copies, drop_exact_copies])

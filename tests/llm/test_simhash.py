@@ -110,7 +110,7 @@ def test_blank_texts_repeated_rows_and_missing_ids():
     rows = [(None, text), (9, text), (9, text), (8, f"{text.upper()} more"), (None, prose(2)), (3, None), (4, " ")]
     groups = near_copies(with_clashing_columns(frame(DOCUMENT, rows)))
     assert tuples(groups, "doc_id", "component_id") == [(None, None), (None, 8), (3, 3), (4, 3), (8, 8), (9, 8), (9, 8)]
-    assert tuples(drop_near_copies(frame(DOCUMENT, rows)), "doc_id") == [(3,), (8,)]
+    assert tuples(drop_near_copies(frame(DOCUMENT, [*rows, (9, prose(3))])), "doc_id") == [(None,), (3,), (8,), (9,)]
 
 
 def test_an_empty_table_gives_no_rows():
