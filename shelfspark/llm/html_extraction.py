@@ -10,7 +10,7 @@ is multiplied by a prior from the page's own markup, or from the node's place be
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +22,8 @@ from xxhash import xxh3_64_intdigest
 
 from shelfspark.llm.documents import all_columns, for_python, read_corpus_table, readable
 from shelfspark.llm.page_layout import Layout, Node, wrappers
-from shelfspark.operators.joins import lookup
-from shelfspark.scratch import checkpoint
+from shelfspark.operators.joins import join_few, lookup
+from shelfspark.scratch import checkpoint, release
 from shelfspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,8 +34,9 @@ TEMPLATE_SHARE = 0.005
 
 _PAGES_PER_BATCH = 500
 _NODE = ("host", "path", "parent_path")
+_PAGE = ("host", "page")
 _SIGHTINGS = pa.schema(
-    {"host": pa.string(), "path": pa.int64(), "parent_path": pa.int64(), "feature": pa.int64(), "chars": pa.int32()}
+    {"host": pa.string(), **dict.fromkeys(["page", "path", "parent_path", "feature"], pa.int64()), "chars": pa.int32()}
 )
 
 
@@ -59,6 +60,11 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1)), F.lit(""))
 
 
+def _page_key() -> list[Column]:
+    """A page's `host`, and the hash of its html as `page`. Pages that collide only share a list of nodes."""
+    return [host_of("url").alias("host"), F.xxhash64("html").alias("page")]
+
+
 def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for the style of every node of every page, with 0 `chars`, and one for each of its distinct blocks.
 
@@ -73,7 +79,7 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _PAGES_PER_BATCH):
             rows = [
-                (page["host"], node.path, node.parent_path, xxh3_64_intdigest(feature) >> 1, chars)
+                (page["host"], page["page"], node.path, node.parent_path, xxh3_64_intdigest(feature) >> 1, chars)
                 for page in batch.slice(start, _PAGES_PER_BATCH).to_pylist()
                 for node in Layout(page["html"], looks).nodes
                 for feature, chars in features(node, page["host"]).items()
@@ -81,10 +87,13 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(list(zip(*rows)), schema=_SIGHTINGS)
 
 
-def _feature_counts(pages: DataFrame) -> DataFrame:
+def _page_sightings(pages: DataFrame) -> DataFrame:
+    hosted = pages.select(*_page_key(), readable("html").alias("html")).dropna(subset="host")
+    return for_python(hosted).mapInArrow(_sightings, from_arrow_schema(_SIGHTINGS))
+
+
+def _feature_counts(sightings: DataFrame) -> DataFrame:
     """Each `feature` of each node, with the pages on which it is `seen` there, and for a block `seen_anywhere`."""
-    hosted = pages.select(host_of("url").alias("host"), readable("html").alias("html")).dropna(subset="host")
-    sightings = for_python(hosted).mapInArrow(_sightings, from_arrow_schema(_SIGHTINGS))
     by_node = sightings.groupBy(*_NODE, "feature")
     features = checkpoint(by_node.agg(F.count("*").alias("seen"), F.max("chars").alias("chars")))
 
@@ -103,6 +112,10 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     their `chars`. `originality` is the same with the pages of all hosts. Both are null for a node without text.
     All of it is aggregated by node or by block, so no host meets in one task.
     """
+    return _merged_trees(_page_sightings(pages))
+
+
+def _merged_trees(sightings: DataFrame) -> DataFrame:
     seen, chars = F.col("seen"), F.col("chars")
 
     def mean_worth(block_entropy: Column) -> Column:
@@ -110,7 +123,7 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
 
     page_count = F.sum(F.when(chars == 0, seen))
     style_entropy = F.log(page_count) - F.sum(F.when(chars == 0, seen * F.log(seen))) / page_count
-    return _feature_counts(pages).groupBy(*_NODE).agg(
+    return _feature_counts(sightings).groupBy(*_NODE).agg(
         page_count.alias("pages"),
         F.coalesce(F.try_divide(style_entropy, F.log(page_count)), F.lit(1.0)).alias("presentation"),
         mean_worth(F.log(seen)).alias("content"),
@@ -119,26 +132,39 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     )
 
 
-def site_templates(trees: DataFrame, template_share: float = TEMPLATE_SHARE) -> DataFrame:
-    """For every `host`, the sorted `paths` of the nodes that have text and recur, and their composite `importances`.
+def recurring_nodes(trees: DataFrame, template_share: float = TEMPLATE_SHARE) -> DataFrame:
+    """The `host`, `path` and composite `importance` of every node that has text and is on two pages or more.
 
     Content and originality are taken relative to the host's most informative node, so that it changes nothing if every
-    page is fetched several times or mirrored elsewhere, and the lower one counts. A node recurs if it is on two pages
-    and on `template_share` of them all. That bounds a host's list by its nodes per page over that share, however many
-    pages it has.
+    page is fetched several times or mirrored elsewhere, and the lower one counts. A node is `in_template` if it is on
+    `template_share` of its host's pages. That bounds a template by the nodes per page over that share, however many
+    pages the host has. It decides how an importance reaches the pages, and changes no text.
     """
     best = F.max_by(F.struct("content", "originality"), F.struct(F.col("content") * F.col("chars"), "path"))
     hosts = trees.groupBy("host").agg(F.max("pages").alias("host_pages"), best.alias("best"))
     recurring = lookup(trees.where((F.col("pages") > 1) & (F.col("chars") > 0)), checkpoint(hosts), ["host"])
     content = F.least(F.lit(1.0), *[F.col(name) / F.col("best")[name] for name in ("content", "originality")])
     importance = F.round(PRESENTATION_WEIGHT * F.col("presentation") + (1 - PRESENTATION_WEIGHT) * content, 6)
-    templates = recurring.where(F.col("pages") >= template_share * F.col("host_pages")).groupBy("host")
-    nodes = templates.agg(F.sort_array(F.collect_list(F.struct("path", importance.alias("importance")))).alias("nodes"))
-    return nodes.select("host", F.col("nodes.path").alias("paths"), F.col("nodes.importance").alias("importances"))
+    in_template = F.col("pages") >= template_share * F.col("host_pages")
+    return recurring.select("host", "path", importance.alias("importance"), in_template.alias("in_template"))
+
+
+def _gathered(nodes: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """For every key, a struct `name` of its nodes' sorted `paths` and their `importances`."""
+    lists = nodes.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct("path", "importance"))).alias("nodes"))
+    columns = F.col("nodes.path").alias("paths"), F.col("nodes.importance").alias("importances")
+    return lists.select(*keys, F.struct(*columns).alias(name))
+
+
+def _rare_nodes_by_page(sightings: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `rare` nodes of each page that has any: those that recur, but are not in the host's template."""
+    rare = checkpoint(nodes.where(~F.col("in_template")).drop("in_template"))
+    page_nodes = sightings.where(F.col("chars") == 0).select(*_PAGE, "path")
+    return _gathered(lookup(page_nodes, rare, ["host", "path"]), _PAGE, "rare")
 
 
 def _own_importances(layout: Layout, paths: pa.ListScalar, importances: pa.ListScalar) -> dict[int, float]:
-    """The entries of the host's sorted template that lie at or next to the page's own paths."""
+    """The entries of a sorted list of nodes that lie at or next to the page's own paths."""
     if not paths.is_valid:
         return {}
     paths, importances = paths.values.to_numpy(), importances.values.to_numpy()
@@ -198,26 +224,35 @@ def extract_main_text(pages: DataFrame, priors: Priors = MARKUP_PRIORS, threshol
     """The `pages`, which have a `url` and `html`, with their main `text` in place of the html.
 
     It is the blocks of the nodes whose importance times prior reaches `threshold`, in page order, with character
-    references decoded and single spaces. A node that is not part of its host's template has importance 1.
+    references decoded and single spaces. A node that is on no other page of its host has importance 1.
 
     Null or empty html gives an empty text, and a page without a host is judged by its markup alone. Repeated rows
     each count as a page, and get the same text. A column named `text` is replaced, others are passed on, and an empty
-    table gives no rows. Html is parsed twice, and is shuffled only if the templates are too large to broadcast.
+    table gives no rows. Html is parsed twice. All of it is shuffled only if the templates are too large to broadcast,
+    and that of the pages with rarer nodes if their lists are.
     """
-    templates = checkpoint(site_templates(checkpoint(site_style_trees(pages))))
+    sightings = checkpoint(_page_sightings(pages))
+    nodes = checkpoint(recurring_nodes(checkpoint(_merged_trees(sightings))))
+    templates = checkpoint(_gathered(nodes.where("in_template"), ["host"], "template"))
+    rare_nodes = checkpoint(_rare_nodes_by_page(sightings, nodes))
+    release(sightings)
 
     @F.arrow_udf("string")
-    def prune(htmls: pa.Array, paths: pa.Array, importances: pa.Array) -> pa.Array:
+    def prune(
+        htmls: pa.Array, paths: pa.Array, importances: pa.Array, rare_paths: pa.Array, rare_importances: pa.Array
+    ) -> pa.Array:
         looks, texts = {}, []
-        for html, *template in zip(htmls, paths, importances):
+        for html, template, rare in zip(htmls, zip(paths, importances), zip(rare_paths, rare_importances)):
             layout = Layout(html.as_py(), looks)
-            texts.append(_main_text(layout, _own_importances(layout, *template), priors, threshold))
+            known = _own_importances(layout, *template) | _own_importances(layout, *rare)
+            texts.append(_main_text(layout, known, priors, threshold))
         return pa.array(texts, pa.string())
 
     others = F.struct(*all_columns(pages.drop("html", "text")))
-    wrapped = pages.select(others.alias("row"), host_of("url").alias("host"), "html")
-    matched = lookup(for_python(wrapped), templates, ["host"], "left")
-    return matched.select("row.*", prune(readable("html"), "paths", "importances").alias("text"))
+    wrapped = for_python(pages.select(others.alias("row"), *_page_key(), "html"))
+    matched = lookup(join_few(wrapped, rare_nodes, _PAGE, "left"), templates, ["host"], "left")
+    text = prune(readable("html"), "template.paths", "template.importances", "rare.paths", "rare.importances")
+    return matched.select("row.*", text.alias("text"))
 
 
 def page_main_texts(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:

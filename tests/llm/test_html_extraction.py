@@ -122,6 +122,17 @@ def test_a_notice_inside_every_article_of_a_site_goes():
     assert found == [f"News {prose(no)}" for no in range(12)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_a_small_section_of_a_large_host_loses_its_notice_too(spark_setting, broadcast_bytes):
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    page = '<article><h1>News</h1><p>{}</p><p class="all">Ours.</p><p class="{}">Printed on electrons.</p></article>'
+    sections = ["small"] * 12 + ["large"] * 3000
+    rows = [(None, f"//site.example/{no}", page.format(prose(no, 30), name)) for no, name in enumerate(sections)]
+    found = extract_main_text(with_clashing_columns(frame(PAGE, [*rows, rows[0]])))
+    expected = [(f"//site.example/{no}", f"News {prose(no, 30)}") for no in [*range(len(sections)), 0]]
+    assert tuples(found, "url", "text") == sorted(expected)
+
+
 def test_nulls_repeated_rows_and_very_long_or_deep_pages():
     long = prose(1, 100_000)
     rows = [(None, None, "<p>No address"), (1, "no host", None), (2, "//a.example", "")]
