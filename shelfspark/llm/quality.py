@@ -4,7 +4,7 @@ Overlapping heuristics vote on every document, `label_model` learns from all tho
 trusted, and its posterior labels train a linear scorer on hashed features (Ratner et al., "Data Programming", 2016).
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm.batches import runs, sigmoid, text_slices
+from shelfspark.llm.batches import bounded_slices, sigmoid, text_slices
 from shelfspark.llm.documents import bounded_sample, for_python, read_corpus_table, readable
 from shelfspark.llm.label_model import LabelModel, fit_label_model
 from shelfspark.llm.text_features import FEATURE_BITS, MEASURES, Features, hashed_features, text_measures
+from shelfspark.scratch import checkpoint, release
 from shelfspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -38,6 +39,9 @@ THRESHOLD = 0.5
 
 _STEPS, _BATCH_SIZE, _LEARNING_RATE, _MOMENTUM = 400, 128, 1.5, 0.9
 
+# Fitting fetches about this many features at a time, of 8 bytes each. That bounds its memory and changes no weight.
+_FEATURES_PER_FETCH = 1 << 23
+
 
 class QualityModel(NamedTuple):
     """The scorer's weight for every feature bucket and its bias, and the label model that taught it."""
@@ -73,19 +77,36 @@ def _chances(features: Features, row_count: int, weights: np.ndarray, bias: floa
     return sigmoid(bias + np.bincount(features.rows, weights[features.buckets] * features.values, row_count))
 
 
-def _fit_scorer(feature_lists: pa.Array, targets: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels, by stochastic gradient descent with momentum."""
-    bounds, (buckets, values) = feature_lists.offsets.to_numpy(), map(np.asarray, feature_lists.values.flatten())
+def _fetch_features(sample: DataFrame, draws: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The buckets and values of the sample's texts with the given `draws`, in that order. Each is fetched once."""
+    wanted = sample.sparkSession.createDataFrame(pa.table({"draw": np.unique(draws)}))
+    fetched, by_draw = sample.join(F.broadcast(wanted), "draw", "left_semi").select("draw", "features").toArrow(), {}
+    for batch in fetched.to_batches():
+        ends = batch["features"].value_lengths().to_numpy().cumsum()
+        buckets, values = (np.split(np.asarray(field), ends) for field in batch["features"].flatten().flatten())
+        by_draw.update(zip(batch["draw"].to_pylist(), zip(buckets, values)))
+    yield from (by_draw[draw] for draw in draws.tolist())
+
+
+def _fit_scorer(sample: DataFrame, index: pa.Table, targets: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft labels, by stochastic gradient descent with momentum.
+
+    `index` has the `draw` and the `size` of the feature list of each target's text. A sample that is too large to
+    fetch at once is fetched in parts, as the steps come to need them.
+    """
+    draws, sizes = index["draw"].to_numpy(), index["size"].to_numpy()
+    batches = np.random.default_rng(0).integers(len(targets), size=(_STEPS if len(targets) else 0, _BATCH_SIZE))
+    order = batches.ravel()
+    parts = [slice(None)] if sizes.sum() <= _FEATURES_PER_FETCH else bounded_slices(sizes[order], _FEATURES_PER_FETCH)
+    features = (text for part in parts for text in _fetch_features(sample, draws[order[part]]))
+
     parameters, velocity = np.zeros((2, (1 << FEATURE_BITS) + 1), np.float32)
-    random = np.random.default_rng(0)
-    for _ in range(_STEPS if len(targets) else 0):
-        batch = random.integers(len(targets), size=_BATCH_SIZE)
-        rows, places = runs(bounds[batch + 1] - bounds[batch])
-        features = Features(rows, buckets[bounds[batch][rows] + places], values[bounds[batch][rows] + places])
-        errors = (_chances(features, _BATCH_SIZE, parameters, parameters[-1]) - targets[batch]) / _BATCH_SIZE
+    for batch in batches:
         velocity *= _MOMENTUM
-        np.add.at(velocity, features.buckets, (errors[rows] * features.values).astype(np.float32))
-        velocity[-1] += errors.sum()
+        for target, (buckets, values) in zip(targets[batch], features):
+            error = (sigmoid(parameters[-1] + (parameters[buckets] * values).sum(dtype=float)) - target) / _BATCH_SIZE
+            velocity[buckets] += np.float32(error) * values
+            velocity[-1] += error
         parameters -= _LEARNING_RATE * velocity
     return parameters[:-1], float(parameters[-1])
 
@@ -107,9 +128,11 @@ def fit_quality_model(
         return pa.concat_arrays([_feature_lists(part) for part in text_slices(batch)])
 
     described = bounded_sample(texts, max_training_rows).withColumn("features", features("text"))
-    sample = _with_votes(described, labellers).drop("text").toArrow().sort_by("draw")
-    targets = label_model.posterior(_vote_matrix(sample, labellers))
-    return QualityModel(*_fit_scorer(sample["features"].combine_chunks(), targets), label_model)
+    sample = checkpoint(_with_votes(described, labellers).drop("text"))
+    index = sample.select("draw", "votes", F.size("features").alias("size")).toArrow().sort_by("draw")
+    weights, bias = _fit_scorer(sample, index, label_model.posterior(_vote_matrix(index, labellers)))
+    release(sample)
+    return QualityModel(weights, bias, label_model)
 
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:

@@ -27,9 +27,6 @@ MEASURES = (
     "closed_lines",
 )
 
-# A word or shape counts as a feature from this share of a text's words on, which bounds the features of any text.
-_MIN_FEATURE_SHARE = 0.001
-
 # One bit for each kind of byte. Characters outside ASCII count as letters without case.
 _LOWER, _UPPER, _UNCASED, _DIGIT, _STOP, _PAUSE, _SYMBOL = (1 << bit for bit in range(7))
 _MEMBERS = {
@@ -132,7 +129,10 @@ def text_measures(texts: pa.Array) -> pa.Array:
 
 
 def hashed_features(texts: pa.Array) -> Features:
-    """The words, word shapes and pairs of shapes of each text, hashed, with the root of their share of its words."""
+    """All words, word shapes and pairs of shapes of each text, hashed, with the root of their share of its words.
+
+    The shares of each of the three kinds sum to 1, so the vectors of short and long texts have the same length.
+    """
     traits = _word_traits(texts)
     size_class = np.minimum(traits.length // 5, 3)
     parts = (traits.kinds, traits.before_last & (_STOP | _SYMBOL), traits.last, traits.echoed, size_class)
@@ -140,5 +140,4 @@ def hashed_features(texts: pa.Array) -> Features:
     hashes = np.concatenate([traits.word, shapes, mix(shapes + 3 * _previous(shapes, traits.text))])
     rows, buckets, counts = _tally(np.tile(traits.text, 3), hashes, FEATURE_BITS)
     shares = counts / np.bincount(traits.text)[rows]
-    frequent = shares >= _MIN_FEATURE_SHARE
-    return Features(rows[frequent], buckets[frequent].astype(np.int32), np.sqrt(shares[frequent], dtype=np.float32))
+    return Features(rows, buckets.astype(np.int32), np.sqrt(shares, dtype=np.float32))
