@@ -17,6 +17,7 @@ from shelfspark.operators.sizing import spread
 from shelfspark.scratch import checkpoint
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
+_PASSAGE = ("seed", "item_words", "width")
 
 
 @dataclass(frozen=True)
@@ -89,13 +90,17 @@ def _surroundings(scheme: SeedScheme) -> Column:
     return F.slice("words", F.col("position") + 1, scheme.reach + scheme.window)
 
 
-def _benchmark_seeds(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """Each seed once per distinct surroundings, so that a passage of many items does not multiply the hits."""
+def _item_passages(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """The distinct passages of each `item_id`: a seed, its surroundings, and the `width` of a window."""
     word_count = F.size("words") - scheme.reach - scheme.window
     seeds = _seeds(benchmark, "item_id", scheme).where(word_count >= scheme.min_words)
     width = F.least(word_count, F.lit(scheme.window)).alias("width")
-    places = seeds.groupBy("seed", _surroundings(scheme).alias("item_words"), width)
-    return places.agg(F.min("item_id").alias("item_id"))
+    return seeds.select("item_id", "seed", _surroundings(scheme).alias("item_words"), width).distinct()
+
+
+def _benchmark_seeds(passages: DataFrame) -> DataFrame:
+    """Each passage once, so that one of many items does not multiply the hits. `item_set` hashes the items with it."""
+    return passages.groupBy(*_PASSAGE).agg(F.bit_xor(F.xxhash64("item_id")).alias("item_set"))
 
 
 def _likely_hits(documents: DataFrame, benchmark_seeds: DataFrame, scheme: SeedScheme) -> DataFrame:
@@ -126,20 +131,32 @@ def _verified_windows(hits: DataFrame, scheme: SeedScheme) -> DataFrame:
     )
 
 
+def _set_overlaps(documents: DataFrame, benchmark_seeds: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """Each `doc_id` and `item_set` with a common passage, and the extent and fewest substitutions of all those."""
+    likely = checkpoint(_likely_hits(documents, benchmark_seeds, scheme))
+    hits = lookup(likely, benchmark_seeds, ["seed"])
+    return _verified_windows(hits, scheme).groupBy("doc_id", "item_set").agg(
+        F.min("start").alias("first_word"),
+        F.max(F.col("start") + F.col("width")).alias("end_word"),
+        F.min("substitutions").alias("substitutions"),
+    )
+
+
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME) -> DataFrame:
     """Each `doc_id` and `item_id` that overlap: from `first_word` up to `end_word` of the document, counted from 0, and
     with the fewest `substitutions` of any window. Words are runs of letters and digits, in any case.
 
-    Every document with an overlap is found. A passage that several items share is put down to the least of their ids.
+    Every document with an overlap is found. A passage that several items share counts for each of them.
     Null and empty texts overlap nothing. Rows with the same id, or without one, count as one. Other columns are
     ignored, and if either table is empty there are no rows.
     """
-    benchmark_seeds = checkpoint(_benchmark_seeds(benchmark, scheme))
-    likely = checkpoint(_likely_hits(documents, benchmark_seeds, scheme))
-    hits = lookup(likely, benchmark_seeds, ["seed"])
-    return _verified_windows(hits, scheme).groupBy("doc_id", "item_id").agg(
-        F.min("start").alias("first_word"),
-        F.max(F.col("start") + F.col("width")).alias("end_word"),
+    passages = checkpoint(_item_passages(benchmark, scheme))
+    benchmark_seeds = checkpoint(_benchmark_seeds(passages))
+    members = checkpoint(lookup(passages, benchmark_seeds, _PASSAGE).select("item_set", "item_id").distinct())
+    overlaps = checkpoint(_set_overlaps(documents, benchmark_seeds, scheme))
+    return lookup(overlaps, members, ["item_set"]).groupBy("doc_id", "item_id").agg(
+        F.min("first_word").alias("first_word"),
+        F.max("end_word").alias("end_word"),
         F.min("substitutions").alias("substitutions"),
     )
 
@@ -159,7 +176,8 @@ def mark_contaminated(documents: DataFrame, benchmark: DataFrame, scheme: SeedSc
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME) -> DataFrame:
     """The rows whose own text overlaps no benchmark item, with all their columns. Ids may be null or repeat."""
-    return without_unwanted(documents, lambda texts: benchmark_overlaps(texts, benchmark, scheme))
+    benchmark_seeds = checkpoint(_benchmark_seeds(_item_passages(benchmark, scheme)))
+    return without_unwanted(documents, lambda texts: _set_overlaps(texts, benchmark_seeds, scheme))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

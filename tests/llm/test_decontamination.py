@@ -68,6 +68,20 @@ def test_short_items_long_texts_repeated_rows_and_missing_ids():
     ]
 
 
+def test_every_item_that_shares_a_leaked_passage_is_named_and_counted(no_broadcast):
+    shared, ending = prose(1, 60), prose(2, 20)
+    items = [(None, shared), (0, shared), (1, shared), (2, f"{shared} {ending}"), (3, prose(3))]
+    items = frame("item_id bigint, text string", [*items, items[1]])
+    texts = documents(" ".join(shared.split()[20:33]), f"{shared} {ending}", ending)
+    assert set(tuples(benchmark_overlaps(texts, items))) == {
+        *[(0, item_id, 0, 13, 0) for item_id in (None, 0, 1, 2)],
+        *[(1, item_id, 0, 60, 0) for item_id in (None, 0, 1)],
+        (1, 2, 0, 80, 0),
+        (2, 2, 0, 20, 0),
+    }
+    assert tuples(mark_contaminated(texts, items), "doc_id", "n_items") == [(0, 4), (1, 4), (2, 1)]
+
+
 def test_a_clean_row_stays_even_if_a_contaminated_one_has_its_id():
     clean, leaked = [(None, prose(2)), (1, prose(3)), (1, prose(3))], [(None, prose(1)), (1, prose(1))]
     assert tuples(drop_contaminated(frame(DOCUMENT, leaked + clean), benchmark(prose(1)))) == clean
