@@ -4,12 +4,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfspark.analysis.listings import entry_fields, field_profile, field_table, listing_field_union
 from shelfspark.crawl.work_list import plan_pages
 from shelfspark.plans.listing_archive import archive_weeks, backfill_day, weekly_archive
 from shelfspark.plans.listing_cycle import load_listing_week, week_marks
-from shelfspark.plans.listing_load import CategoriesFailed, bad_responses, listing_folders, load_listings
+from shelfspark.plans.listing_load import (
+    CategoriesFailed,
+    bad_responses,
+    listing_folders,
+    load_listings,
+    load_responses,
+)
 from shelfspark.plans.typed_archive import listing_typed_archive
 from shelfspark.sources.inputs import table_path
 from shelfspark.sources.warehouse import Warehouse
@@ -74,6 +81,19 @@ def test_a_category_that_cannot_be_written_stays_pending_alone(warehouse, respon
         assert (loaded(warehouse), pending(warehouse)) == ("abc", [(2, "model")])
 
 
+def test_sound_categories_are_written_and_marked_however_many_others_fail(spark, warehouse):
+    # Categories with low hashes are tried last, so these two come after the faulty ones.
+    names = spark.range(1000).selectExpr("concat('sound', id) AS name").orderBy(F.xxhash64("name")).limit(2)
+    sound, too_long = [name for (name,) in tuples(names)], [f"{'x' * 300}{no}" for no in range(21)]
+    items = list(enumerate(sound + too_long))
+    warehouse.table("work_list").replace(frame("work_list", [work_item(no, name) for no, name in items]))
+    responses = frame("listing_responses", [response(no, listing(str(no)), ctg_id=no) for no, _ in items])
+    with pytest.raises(CategoriesFailed) as raised:
+        load_responses(responses, warehouse)
+    assert all(repr(name) in str(raised.value) for name in too_long)
+    assert (loaded(warehouse), pending(warehouse)) == ("01", [(no, "model") for no in range(2, 23)])
+
+
 def test_a_backfill_rewrites_only_its_week(warehouse):
     days = [date(2024, 12, 29), date(2024, 12, 30), date(2025, 1, 1)]
     responses = frame("listing_responses", [response(no, listing("a"), crawl_date=day) for no, day in enumerate(days)])
