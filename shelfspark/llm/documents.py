@@ -33,17 +33,28 @@ def readable(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def for_python(rows: DataFrame) -> DataFrame:
-    """The rows spread over all cores, to be handed to Python a few megabytes at a time.
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python a few megabytes at a time.
 
     Spark's default batch of long texts costs every task some hundred megabytes outside the heap. Its size can only be
     set for the whole session, which is done here unless the user has chosen one.
     """
-    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def for_python(rows: DataFrame) -> DataFrame:
+    """The rows spread over all cores, to be handed to Python in small batches."""
+    use_small_batches(rows.sparkSession)
     return spread(rows)
 
 
+def seeded_draws(seed: int, count: int) -> list[Column]:
+    """Up to eight unsigned 32-bit numbers for each row, from the SHA-256 of 'seed:doc_id'. A null id counts as ''."""
+    digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)
+    return [F.conv(F.substring(digest, 8 * number + 1, 8), 16, 10).cast("bigint") for number in range(count)]
+
+
 def all_columns(rows: DataFrame) -> list[Column]:
     """The table's columns by name, whatever signs the names hold."""
     return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
