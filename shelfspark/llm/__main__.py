@@ -5,13 +5,16 @@ from collections.abc import Sequence
 
 from shelfspark.llm.decontamination import benchmark_contamination
 from shelfspark.llm.exact_dedup import exact_copy_groups
+from shelfspark.llm.fill_in_middle import infilling_report
 from shelfspark.llm.html_extraction import page_main_texts
+from shelfspark.llm.importance import importance_draw
 from shelfspark.llm.line_dedup import repeated_line_report
 from shelfspark.llm.packing import packed_documents
 from shelfspark.llm.quality import document_quality
 from shelfspark.llm.secret_scan import secret_report
 from shelfspark.llm.sharding import document_shards
 from shelfspark.llm.simhash import near_copy_components
+from shelfspark.llm.token_store import stored_token_ids
 from shelfspark.llm.toxicity import document_toxicity
 from shelfspark.scratch import temporary_checkpoints
 from shelfspark.session import build_session
@@ -29,6 +32,9 @@ QUERIES = {
         benchmark_contamination,
         document_shards,
         packed_documents,
+        importance_draw,
+        infilling_report,
+        stored_token_ids,
     )
 }
 
