@@ -12,10 +12,12 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from shelfspark.plans.crawl_refresh import CAPTURES
+from shelfspark.plans.daily_load import apply_day
 from shelfspark.plans.database_sync import sync_database
 from shelfspark.plans.listing_cycle import load_listing_week
 from shelfspark.plans.listing_load import SITE
 from shelfspark.plans.sales_load import load_next_products
+from shelfspark.plans.stored_keys import build_indexes
 from shelfspark.queries import all_queries
 from shelfspark.scratch import temporary_checkpoints
 from shelfspark.session import build_session
@@ -75,6 +77,16 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
         Warehouse(spark, options.warehouse).table(name).compact(options.max_additions)
 
 
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    build_indexes(Warehouse(spark, options.warehouse))
+
+
+def _crawl_day(spark: SparkSession, options: argparse.Namespace) -> None:
+    check_schemas(spark, options.captures_dir, *CAPTURES)
+    pages = [read_table(spark, options.captures_dir, name) for name in CAPTURES]
+    apply_day(*pages, Warehouse(spark, options.warehouse), options.day).show()
+
+
 def _listing_week(spark: SparkSession, options: argparse.Namespace) -> None:
     responses = read_table(spark, options.captures_dir, "listing_responses")
     load_listing_week(responses, Warehouse(spark, options.warehouse), options.day, options.site)
@@ -119,6 +131,16 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("warehouse")
     compact.add_argument("--max-additions", type=int, default=100, help="leave tables with no more than this many")
 
+    index = commands.add_parser("index", help="index a warehouse's tables, so that loads read only their own keys")
+    index.set_defaults(action=_index)
+    index.add_argument("warehouse")
+
+    day = commands.add_parser("crawl-day", help="apply the pages fetched on one day to a warehouse's tables")
+    day.set_defaults(action=_crawl_day)
+    day.add_argument("captures_dir")
+    day.add_argument("warehouse")
+    day.add_argument("day", type=datetime.date.fromisoformat, help="as YYYY-MM-DD")
+
     week = commands.add_parser("listing-week", help="reopen the work list for a new week and load its listings")
     week.set_defaults(action=_listing_week)
     week.add_argument("captures_dir")

@@ -65,15 +65,16 @@ def write_table(rows: DataFrame, name: str, output_dir: str | None = None, folde
     return _written(rows, f"{output_dir}/{name}" if output_dir else scratch_folder(rows.sparkSession, name), folders)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, cutting their lineage.
 
     Unlike `DataFrame.checkpoint`, a table lets each reader scan only its columns, and it has a measured size
-    rather than an estimate that multiplies with every join of an iteration.
+    rather than an estimate that multiplies with every join of an iteration. With `folders`, the rows are shuffled into
+    a folder per value of those columns, and a reader that filters on them skips the others.
     """
     folder = scratch_folder(rows.sparkSession, "checkpoint")
     _temporary_folders.get([]).append(folder)
-    saved = _written(rows, folder)
+    saved = _written(rows.hint("rebalance", *folders) if folders else rows, folder, folders)
     _checkpoint_folders[saved] = folder
     return saved
 

@@ -8,6 +8,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Has Spark mark a finished folder even where the cluster's default is not to.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for `path`."""
@@ -15,6 +18,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of `path`, with its file system."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = resolve(spark, path)
@@ -48,9 +57,8 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def write_folder(rows: DataFrame, folder: str, subfolders: str | None = None) -> None:
-    """Write Parquet files to a new folder, and mark it complete even where the cluster's default is not to."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(folder, partitionBy=subfolders)
+    """Write Parquet files to a new folder, and mark it complete."""
+    rows.write.options(**MARK_COMPLETE).parquet(folder, partitionBy=subfolders)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

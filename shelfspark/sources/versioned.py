@@ -25,13 +25,15 @@ from shelfspark.sources import files
 PART_SEPARATOR = "--"
 
 # A merge stands for consecutive additions. Its label is the number of the first, and how often they were merged.
-_SNAPSHOT, _ADDITION, _MERGE = "snapshot", "addition", "merge"
+SNAPSHOT, _ADDITION, _MERGE = "snapshot", "addition", "merge"
 _LABEL = r"[\w.-]*"
-_FOLDER_NAME = re.compile(rf"(\d{{8}})-({_SNAPSHOT}|{_ADDITION}|{_MERGE})-({_LABEL})")
+_FOLDER_NAME = re.compile(rf"(\d{{8}})-({SNAPSHOT}|{_ADDITION}|{_MERGE})-({_LABEL})")
 _PERIOD = "period"
 
 
-class _Version(NamedTuple):
+class Version(NamedTuple):
+    """One write, as the name of its folder tells it."""
+
     number: str
     kind: str
     label: str
@@ -45,7 +47,7 @@ class _Version(NamedTuple):
         return int(self.label.partition(".")[2]) if self.kind == _MERGE else 0
 
 
-_listings: ContextVar[dict[str, list[_Version]]] = ContextVar("listings")
+_listings: ContextVar[dict[str, list[Version]]] = ContextVar("listings")
 
 
 @contextmanager
@@ -125,7 +127,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table."""
-        self._write(rows, _SNAPSHOT, label)
+        self._write(rows, SNAPSHOT, label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add `rows` without rewriting the stored ones."""
@@ -135,14 +137,21 @@ class VersionedTable:
         """Add those of `rows` whose `keys` the table does not hold yet."""
         self.append(new_rows(rows, self.read(), keys) if self.exists() else rows, label)
 
+    def added_since(self, number: str) -> DataFrame | None:
+        """The rows added after the write with this number; None if the whole table has been replaced since."""
+        newer = list(self._complete(takewhile(lambda version: version.number > number, self._own_writes())))
+        if any(version.kind == SNAPSHOT for version in newer):
+            return None
+        return self._latest_rows(newer) if self.key and newer else self._scan(newer)
+
     def follow(self, source: Self, derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Keep this table equal to `derive`, applied row by row to a keyless `source`. Only new writes are read."""
-        followed = self.last_label()
-        newer = list(source._complete(takewhile(lambda version: version.number > followed, source._own_writes())))
-        if any(version.kind == _SNAPSHOT for version in newer):
-            self.replace(derive(source.read()), newer[0].number)
-        elif newer:
-            self.append(derive(source._scan(newer)), newer[0].number)
+        """Keep this table equal to `derive`, applied to what each write of `source` adds. Only new writes are read."""
+        followed, latest = self.last_label(), source.last_write()
+        if latest > followed:
+            if (added := source.added_since(followed)) is None:
+                self.replace(derive(source.read()), latest)
+            else:
+                self.append(derive(added), latest)
 
     def merge_additions(self, fan_in: int) -> None:
         """Merge the latest additions whenever `fan_in` of them have been merged equally often.
@@ -162,26 +171,26 @@ class VersionedTable:
         if len(self._current()[1]) > max_additions:
             self.replace(self.read())
 
-    def _begun(self) -> list[_Version]:
+    def _begun(self) -> list[Version]:
         """All folders, complete or not, newest first."""
         listings = _listings.get({})
         if self.path not in listings:
             matches = map(_FOLDER_NAME.fullmatch, reversed(files.names_in(self.spark, self.path)))
-            listings.setdefault(self.path, [_Version(*match.groups()) for match in matches if match])
+            listings.setdefault(self.path, [Version(*match.groups()) for match in matches if match])
         return listings[self.path]
 
-    def _own_writes(self) -> Iterator[_Version]:
+    def _own_writes(self) -> Iterator[Version]:
         return (version for version in self._begun() if version.kind != _MERGE)
 
-    def _complete(self, versions: Iterable[_Version]) -> Iterator[_Version]:
+    def _complete(self, versions: Iterable[Version]) -> Iterator[Version]:
         return (version for version in versions if files.is_complete(self.spark, self._folder(version)))
 
-    def _labelled(self, label: str) -> list[_Version]:
+    def _labelled(self, label: str) -> list[Version]:
         with_parts = label + PART_SEPARATOR
         writes = (version for version in self._own_writes() if (version.label + PART_SEPARATOR).startswith(with_parts))
         return list(self._complete(writes))
 
-    def _current(self, before: str | None = None) -> tuple[list[_Version], list[_Version]]:
+    def _current(self, before: str | None = None) -> tuple[list[Version], list[Version]]:
         """The latest snapshot, if there is one, and the additions since, with merges in place of what they cover."""
         limit = self._labelled(before)[-1:] if before else []
         additions = []
@@ -189,16 +198,16 @@ class VersionedTable:
             is_covered = limit and version.number >= limit[0].first_number
             if is_covered or not any(self._complete([version])):
                 continue
-            if version.kind == _SNAPSHOT:
+            if version.kind == SNAPSHOT:
                 return [version], additions
             additions.append(version)
             limit = [version]
         return [], additions
 
-    def _folder(self, version: _Version) -> str:
+    def _folder(self, version: Version) -> str:
         return f"{self.path}/{'-'.join(version)}"
 
-    def _scan(self, versions: list[_Version], periods: Collection[int] | None = None) -> DataFrame:
+    def _scan(self, versions: list[Version], periods: Collection[int] | None = None) -> DataFrame:
         folders = [self._folder(version) for version in versions]
         if self.period:
             folders = [
@@ -209,7 +218,7 @@ class VersionedTable:
             ]
         return files.read_folders(self.spark, folders, self.schema)
 
-    def _latest_rows(self, additions: list[_Version], periods: Collection[int] | None = None) -> DataFrame:
+    def _latest_rows(self, additions: list[Version], periods: Collection[int] | None = None) -> DataFrame:
         scans = {version.number: self._scan([version], periods) for version in additions}
         if len(additions) == 1:
             return scans[additions[0].number]
@@ -224,8 +233,11 @@ class VersionedTable:
         if self.schema:
             rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)])
         begun = self._begun()
-        version = _Version(f"{int(begun[0].number) + 1 if begun else 1:08d}", kind, label)
+        version = Version(f"{int(begun[0].number) + 1 if begun else 1:08d}", kind, label)
         _listings.get({})[self.path] = [version, *begun]
+        self._store(rows, version)
+
+    def _store(self, rows: DataFrame, version: Version) -> None:
         if self.period:
             rows = rows.withColumn(_PERIOD, F.expr(self.period)).hint("rebalance", _PERIOD)
         files.write_folder(rows, self._folder(version), _PERIOD if self.period else None)

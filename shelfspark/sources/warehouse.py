@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.concurrency import run_together
 from shelfspark.scratch import scratch_folder
+from shelfspark.sources.indexes import KeyIndex
 from shelfspark.sources.inputs import read_table
 from shelfspark.sources.schemas import SCHEMAS, TABLE_KEYS
 from shelfspark.sources.versioned import VersionedTable
@@ -64,6 +65,10 @@ class Warehouse:
         """What was set aside while loading the table `name`."""
         return self.side_table(f"rejects/{name}", REJECT_SCHEMA)
 
+    def reject_index(self, name: str) -> KeyIndex:
+        """The parts of pages that are among the `rejects`."""
+        return KeyIndex(self.rejects(name), ["page_id", "part"])
+
     def set_aside(self, name: str, rejects: DataFrame, label: str) -> None:
         """Record parts of pages that could not be loaded into the table `name`, each part once."""
-        self.rejects(name).append_new(rejects, ["page_id", "part"], label)
+        self.reject_index(name).insert_ignore(rejects, label)

@@ -1,8 +1,8 @@
 """Streams of arriving Parquet files, and running a handler on each of their batches.
 
-Captures can come months late and must still count exactly once, so no job here uses a watermark, and none keeps
-ever-growing state in the executors. What a job has to remember lies in versioned tables, written under the
-batch's label, so that a batch replayed after a failure changes nothing.
+Captures can come months late and must still count exactly once, so no job here has a watermark on the time of capture,
+and none keeps ever-growing state in the executors. What a job has to remember for good lies in versioned tables,
+written under the batch's label, so that a batch replayed after a failure changes nothing.
 """
 
 from collections.abc import Callable, Sequence
@@ -49,13 +49,15 @@ class StreamJob(NamedTuple):
     """A job that calls `handle(batch, warehouse, label)` for each batch of its `streamed` tables.
 
     Several streamed tables come as one, with nulls in each other's columns, so that one label covers them all.
-    The warehouse must already hold the `stored` tables.
+    The warehouse must already hold the `stored` tables. `prepare` is applied to the stream before it is cut into
+    batches, and so can keep state.
     """
 
     name: str
     handle: Callable[[DataFrame, Warehouse, str], None]
     streamed: Sequence[str]
     stored: Sequence[str] = ()
+    prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream
 
     def start(self, streams: Sequence[DataFrame], warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Go on from the progress saved in the warehouse.
@@ -73,6 +75,7 @@ class StreamJob(NamedTuple):
         allow_repeated_keys(warehouse.spark)
         return (
             reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+            .transform(self.prepare)
             .writeStream.foreachBatch(handle_labelled)
             .option("checkpointLocation", f"{warehouse.root}/progress/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfspark.operators.merge import new_rows
 from shelfspark.scratch import checkpoint
 from shelfspark.sources.versioned import VersionedTable
+from shelfspark.sources.warehouse import Warehouse
 
 # Each batch adds a folder to a table; this many of about equal age are merged into one, to keep reads quick.
 MERGE_FAN_IN = 8
@@ -36,6 +37,12 @@ def save(table: VersionedTable, rows: DataFrame, label: str) -> None:
     tidy(table)
 
 
+def save_rejects(warehouse: Warehouse, name: str, rejects: DataFrame, label: str) -> None:
+    """Set aside a batch's rejects, looking for earlier copies of them in an index."""
+    warehouse.reject_index(name).build().insert_ignore(rejects, label)
+    tidy(warehouse.rejects(name))
+
+
 def first_arrivals(rows: DataFrame, seen: VersionedTable, key: str, label: str) -> DataFrame:
     """Record in `seen`, and return, the rows whose `key` no earlier batch had, once each.
 

@@ -5,39 +5,58 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.analysis.catalog import product_ids
 from shelfspark.concurrency import run_together
 from shelfspark.extract.pages import CAPTURE_ORDER
 from shelfspark.extract.product_pages import RECORD_COLUMNS, read_product_pages
-from shelfspark.operators.joins import key_filter
+from shelfspark.operators.merge import last_per_key
 from shelfspark.plans.product_load import latest_records, log_updates, product_updates, unreadable_pages
+from shelfspark.plans.stored_keys import name_index
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint
+from shelfspark.sources.indexes import Index
 from shelfspark.sources.warehouse import IMPORT_LABEL, Warehouse
 from shelfspark.streaming.feeds import StreamJob
-from shelfspark.streaming.memory import save, tidy
+from shelfspark.streaming.memory import save, save_rejects, tidy
+
+
+def applied_pages(warehouse: Warehouse) -> Index:
+    """Per name, the capture that its stored product comes from."""
+
+    def newest(updates: DataFrame) -> DataFrame:
+        return last_per_key(updates.select("name", *CAPTURE_ORDER), ["name"], CAPTURE_ORDER)
+
+    schema = "name string, fetched_at timestamp_ntz, page_id bigint"
+    return Index(product_updates(warehouse), schema, ["name"], newest, ["name"])
 
 
 def _merge_records(product_pages: DataFrame, warehouse: Warehouse, label: str) -> None:
-    products, of_batch = warehouse.table("products"), key_filter(product_pages, ["name"])
     captured = F.struct(*CAPTURE_ORDER)
-    applied = of_batch(product_updates(warehouse).read()).groupBy("name").agg(F.max(captured).alias("applied"))
+    applied, ids = run_together(
+        warehouse.spark,
+        lambda: applied_pages(warehouse).build().covering(product_pages).select("name", captured.alias("applied")),
+        lambda: product_ids(name_index(warehouse).build().covering(product_pages)),
+    )
     newer = (
         latest_records(product_pages)
         .join(applied, "name", "left")
         .where(F.col("applied").isNull() | (captured > F.col("applied")))
     )
-    save(products, log_updates(newer, of_batch(products.read()), warehouse, label), label)
+    save(warehouse.table("products"), log_updates(newer, ids, warehouse, label), label)
 
 
 def upsert_products(pages: DataFrame, warehouse: Warehouse, label: str) -> None:
-    """Merge a batch of pages into the products. A page that comes after a newer one of its name is ignored."""
+    """Merge a batch of pages into the products, reading only the index buckets of its names.
+
+    A page that comes after a newer one of its name is ignored.
+    """
     product_pages = checkpoint(read_product_pages(pages).drop("options", "charts"))
     run_together(
         warehouse.spark,
         partial(_merge_records, product_pages, warehouse, label),
-        partial(warehouse.set_aside, "products", unreadable_pages(product_pages), label),
+        partial(save_rejects, warehouse, "products", unreadable_pages(product_pages), label),
     )
-    tidy(product_updates(warehouse), warehouse.rejects("products"))
+    tidy(product_updates(warehouse))
 
 
 PRODUCT_UPSERT = StreamJob("product_upsert", upsert_products, ["shop_pages"], stored=["products"])

@@ -5,37 +5,61 @@ from pyspark.sql import functions as F
 
 from shelfspark.analysis.catalog import product_brands
 from shelfspark.analysis.sentiment import score_texts, tag_counts
+from shelfspark.concurrency import run_together
+from shelfspark.extract.review_pages import review_items
 from shelfspark.functions.dates import week_start
-from shelfspark.functions.shop import date_written, is_dated, review_identity
+from shelfspark.functions.shop import is_dated, review_identity
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.sizing import spread
-from shelfspark.plans.review_load import add_reviews
+from shelfspark.plans.review_load import review_rejects
+from shelfspark.plans.stored_keys import name_index, review_index
+from shelfspark.plans.waiting_reviews import load_or_hold
 from shelfspark.queries import query
+from shelfspark.scratch import checkpoint
+from shelfspark.sources import files
 from shelfspark.sources.versioned import VersionedTable
 from shelfspark.sources.warehouse import IMPORT_LABEL, Warehouse
 from shelfspark.streaming.feeds import StreamJob
-from shelfspark.streaming.memory import add_to_totals, first_arrivals, period_of, periods_in, tidy
+from shelfspark.streaming.memory import add_to_totals, first_arrivals, period_of, save_rejects, tidy
+
+# Most repeats come from the overlapping pages and the retries of one crawl. A longer horizon takes more state.
+REPEAT_HORIZON = "6 hours"
 
 # Reviews are crawled long after they were written, so their memory has longer periods than that of captures.
 _DAYS_PER_PERIOD = 28
 
 
-def review_index(warehouse: Warehouse) -> VersionedTable:
-    """The `identity` of every stored review, by the period in which it was written."""
-    period = period_of("review_date", _DAYS_PER_PERIOD)
-    return warehouse.side_table("review_index", "identity binary, review_date date", period=period)
-
+def unrepeated_items(pages: DataFrame, horizon: str = REPEAT_HORIZON) -> DataFrame:
+    """The `review_items` of a stream of pages, without the repeats that arrive within `horizon` of the first.
+
+    Spark's state store holds a digest of each recent review. The watermark is on the time of arrival, which is that of
+    the batch, so no capture is ever too old for it. Items that cannot be loaded are all passed on, to be set aside.
+    """
+    content = F.concat(review_identity(), F.col("name").cast("binary"))
+    place = F.concat_ws(" ", "page_id", "item_no").cast("binary")
+    sighting = F.unhex(F.sha2(F.when(F.col("reason").isNull(), content).otherwise(place), 256))
+    return (
+        review_items(pages)
+        .withColumn("prd_id", F.lit(0))
+        .withColumns({"sighting": sighting, "arrived_at": F.current_timestamp()})
+        .withWatermark("arrived_at", horizon)
+        .dropDuplicatesWithinWatermark(["sighting"])
+        .drop("prd_id", "sighting")
+    )
 
-def _index_rows(reviews: DataFrame) -> DataFrame:
-    return reviews.select(review_identity().alias("identity"), date_written().alias("review_date"))
 
+def insert_reviews(items: DataFrame, warehouse: Warehouse, label: str) -> None:
+    """Add a batch's new reviews. The index of identities catches the repeats that the state store has forgotten.
 
-def insert_reviews(pages: DataFrame, warehouse: Warehouse, label: str) -> None:
-    """Add a batch's new reviews. They are looked up in the `review_index`, so no stored text is read twice."""
-    reviews, index = warehouse.table("reviews"), review_index(warehouse)
-    index.follow(reviews, _index_rows)
-    add_reviews(pages, warehouse, label, lambda seen: index.read(periods=periods_in(seen, index)))
-    tidy(index, reviews, warehouse.rejects("reviews"))
+    A review of an unknown product is set aside, and also waits for that product, since its repeats do not come through.
+    """
+    items = checkpoint(items)
+    if not items.isEmpty():
+        # A stream with state plans without adaptive execution, which the warehouse's session has.
+        items = files.read_folders(warehouse.spark, items.inputFiles(), items.schema)
+        run_together(warehouse.spark, name_index(warehouse).build, review_index(warehouse).build)
+        save_rejects(warehouse, "reviews", review_rejects(load_or_hold(items, warehouse, label)), label)
+        tidy(warehouse.table("reviews"))
 
 
 def weekly_sentiment(warehouse: Warehouse) -> VersionedTable:
@@ -64,7 +88,7 @@ def count_sentiment(reviews: DataFrame, warehouse: Warehouse, label: str) -> Non
     add_to_totals(totals, arrivals.groupBy(*totals.key).agg(*tag_counts(), F.sum("score").alias("score_sum")), label)
 
 
-REVIEW_INSERT = StreamJob("review_insert", insert_reviews, ["shop_pages"], stored=["products", "reviews"])
+REVIEW_INSERT = StreamJob("review_insert", insert_reviews, ["shop_pages"], ["products", "reviews"], unrepeated_items)
 WEEKLY_SENTIMENT = StreamJob("weekly_sentiment", count_sentiment, ["reviews"], stored=["products", "lexicon"])
 
 

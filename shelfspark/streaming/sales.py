@@ -12,6 +12,7 @@ from shelfspark.functions.dates import from_epoch_millis, micros_between
 from shelfspark.functions.shop import SERIES
 from shelfspark.operators.joins import lookup
 from shelfspark.queries import query
+from shelfspark.sources.bucketed import BucketedTable
 from shelfspark.sources.versioned import VersionedTable
 from shelfspark.sources.warehouse import Warehouse
 from shelfspark.streaming.feeds import StreamJob
@@ -67,20 +68,20 @@ def capture_sales(pages: DataFrame, warehouse: Warehouse, label: str) -> None:
     save(captured_sales(warehouse), of_new_links.unionByName(match_readings(earlier_links, new_readings)), label)
 
 
-def current_counters(warehouse: Warehouse) -> VersionedTable:
+def current_counters(warehouse: Warehouse) -> BucketedTable:
     """Per series: the counters of its two latest dates, and the units sold between them unless it was reset."""
     schema = (
         "prd_id bigint, url string, option_name string, last_date date, counter bigint, previous_date date, "
         "previous_counter bigint, units bigint, is_reset boolean"
     )
-    return warehouse.side_table("current_counters", schema, SERIES)
+    return BucketedTable(warehouse.spark, f"{warehouse.root}/current_counters", schema, SERIES, SERIES)
 
 
 def track_counters(readings: DataFrame, warehouse: Warehouse, label: str) -> None:
-    """Update the series that a batch has readings for. Their two latest dates are all that needs remembering."""
+    """Update a batch's series from their buckets alone. Their two latest dates are all that needs remembering."""
     table = current_counters(warehouse)
     arrived = readings.select(*SERIES, "crawling_date", "sales_6months").toDF(*SERIES, "last_date", "counter")
-    remembered = table.read().join(arrived.select(*SERIES).distinct(), SERIES, "left_semi")
+    remembered = table.covering(arrived.select(*SERIES).distinct())
     two_dates = F.stack(F.lit(2), "last_date", "counter", "previous_date", "previous_counter")
     newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("last_date"))
     neighbours = {
@@ -98,7 +99,8 @@ def track_counters(readings: DataFrame, warehouse: Warehouse, label: str) -> Non
         .where(F.col("age") == 1)
         .withColumns({"units": F.when(growth >= 0, growth), "is_reset": F.coalesce(growth < 0, F.lit(False))})
     )
-    save(table, latest, label)
+    table.append(latest, label)
+    table.tidy()
 
 
 SALES_CAPTURE = StreamJob("sales_capture", capture_sales, ["shop_pages", "store_pages"])

@@ -26,6 +26,8 @@ def spark(pytestconfig, tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
+        # The tests run many small plans once each, which is over before the JVM's optimising compiler pays off.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # No result may depend on the time zone, so the tests run in one with an offset and summer time.
         "spark.sql.session.timeZone": "America/New_York",

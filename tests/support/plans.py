@@ -5,14 +5,15 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 class Activity(NamedTuple):
-    """The partitioning and the column names of every shuffle, and how often each path was scanned."""
+    """The partitioning and the column names of every shuffle, how often each path was scanned, and the files read."""
 
     shuffles: list[tuple[str, set[str]]]
     scans: Counter[str]
+    files: set[str]
 
     def shuffles_of(self, *columns: str) -> list[str]:
         return [partitioning for partitioning, carried in self.shuffles if carried & set(columns)]
@@ -20,6 +21,13 @@ class Activity(NamedTuple):
     def scans_of(self, path_part: str) -> int:
         return sum(count for path, count in self.scans.items() if path_part in path)
 
+    def buckets_of(self, path_part: str) -> set[int]:
+        return {bucket_of(path) for path in self.files if path_part in path}
+
+
+def bucket_of(path: str) -> int:
+    return int(path.rpartition("_")[2].partition(".")[0])
+
 
 def _items(sequence) -> list:
     return [sequence.apply(index) for index in range(sequence.size())]
@@ -33,17 +41,29 @@ def _nodes(plan) -> Iterator:
 
 def activity_of(job: Callable[[], object]) -> Activity:
     """Run `job`, noting the plan of each Parquet write. Adaptive execution must be off, or plans hide their nodes."""
-    activity, parquet = Activity([], Counter()), DataFrameWriter.parquet
+    activity = Activity([], Counter(), set())
 
-    def note_and_write(writer, *arguments, **options):
-        for node in _nodes(writer._df._jdf.queryExecution().executedPlan()):
-            if (name := node.nodeName()) == "Exchange":
-                activity.shuffles.append((node.outputPartitioning().toString(), set(node.schema().fieldNames())))
-            elif name.startswith("Scan parquet"):
-                activity.scans.update(path.toString() for path in _items(node.relation().location().rootPaths()))
-        parquet(writer, *arguments, **options)
+    def noting(write):
+        def note_and_write(writer, *arguments, **options):
+            for node in _nodes(writer._df._jdf.queryExecution().executedPlan()):
+                if (name := node.nodeName()) == "Exchange":
+                    activity.shuffles.append((node.outputPartitioning().toString(), set(node.schema().fieldNames())))
+                elif name.startswith("Scan parquet"):
+                    activity.scans.update(path.toString() for path in _items(node.relation().location().rootPaths()))
+                    activity.files.update(node.relation().location().inputFiles())
+            write(writer, *arguments, **options)
+
+        return note_and_write
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        for method in ("parquet", "saveAsTable"):
+            patch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
         job()
     return activity
+
+
+def shuffled_scans(result: DataFrame) -> list[str]:
+    """The paths whose rows a query shuffles, however many steps later. Adaptive execution must be off."""
+    exchanges = [node for node in _nodes(result._jdf.queryExecution().executedPlan()) if node.nodeName() == "Exchange"]
+    scans = [node for exchange in exchanges for node in _nodes(exchange) if node.nodeName().startswith("Scan parquet")]
+    return [path.toString() for scan in scans for path in _items(scan.relation().location().rootPaths())]

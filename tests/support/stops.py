@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from shelfspark.sources import files
+from shelfspark.sources import bucketed, files
 
 
 class Stopped(Exception):
@@ -14,7 +14,7 @@ class Stopped(Exception):
 @contextmanager
 def stopping_at(table_path: str):
     """The block must end because its first write to the table failed, leaving files without a completion mark."""
-    write_folder = files.write_folder
+    write_folder, write_buckets = files.write_folder, bucketed.write_buckets
 
     def write_or_stop(rows, folder, subfolders=None):
         if not folder.startswith(f"{table_path}/"):
@@ -23,6 +23,12 @@ def stopping_at(table_path: str):
         writer.parquet(folder, partitionBy=subfolders)
         raise Stopped(f"stopped while writing {folder}")
 
+    def write_buckets_or_stop(rows, folder, *layout):
+        if folder.startswith(f"{table_path}/"):
+            write_or_stop(rows, folder)
+        write_buckets(rows, folder, *layout)
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped while writing"):
         patch.setattr(files, "write_folder", write_or_stop)
+        patch.setattr(bucketed, "write_buckets", write_buckets_or_stop)
         yield

@@ -1,19 +1,22 @@
 """Streams fed file by file: late rows and repeats, a stop in mid-batch, and the restart that replays that batch."""
 
 from datetime import date
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelfspark.plans.listing_load import bad_responses
+from shelfspark.plans.review_load import load_reviews
+from shelfspark.plans.stored_keys import name_index
 from shelfspark.sources.inputs import read_table
-from shelfspark.sources.warehouse import Warehouse
+from shelfspark.sources.warehouse import REJECT_SCHEMA, Warehouse
 from shelfspark.streaming import memory
-from shelfspark.streaming.feeds import StreamJob
+from shelfspark.streaming.feeds import StreamJob, read_stream
 from shelfspark.streaming.listings import FETCH_HEALTH, LISTING_ARCHIVE, arrival_archive, hourly_health
-from shelfspark.streaming.products import PRODUCT_UPSERT
-from shelfspark.streaming.reviews import REVIEW_INSERT, WEEKLY_SENTIMENT, weekly_sentiment
+from shelfspark.streaming.products import PRODUCT_UPSERT, applied_pages
+from shelfspark.streaming.reviews import REVIEW_INSERT, WEEKLY_SENTIMENT, unrepeated_items, weekly_sentiment
 from shelfspark.streaming.sales import COUNTER_CHANGES, SALES_CAPTURE, captured_sales, current_counters
 from tests.support.plans import activity_of
 from tests.support.samples import (
@@ -21,6 +24,7 @@ from tests.support.samples import (
     listing,
     offers_html,
     page,
+    product,
     product_html,
     response,
     review,
@@ -30,7 +34,7 @@ from tests.support.samples import (
     store_page,
 )
 from tests.support.stops import stopping_at
-from tests.support.tables import arrow_table, tuples
+from tests.support.tables import arrow_table, assert_same_rows, frame, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -174,12 +178,83 @@ def test_a_batch_with_one_late_row_reads_no_day_in_between(warehouse, arrive, as
     assert tuples(hourly_health(warehouse).read(), "responses") == [(6,)]
 
 
-def test_a_later_batch_of_reviews_reads_neither_the_stored_reviews_nor_their_period(warehouse, arrive, as_if_large):
-    def written_in_june(page_id):
-        html = reviews_html("tea", review_item(f"text {page_id}", day="24.06.01."))
+def test_a_later_batch_of_reviews_reads_one_bucket_of_each_index_and_no_stored_table(warehouse, arrive, as_if_large):
+    def one_review(page_id):
+        html = reviews_html("tea", review_item(f"text {page_id}"), "<li></li>")
         return arrive("shop_pages", page(page_id, "review", html))
 
-    REVIEW_INSERT.follow(written_in_june(1), warehouse)
-    watched = activity_of(lambda: REVIEW_INSERT.follow(written_in_june(2), warehouse))
-    assert watched.scans_of(f"{warehouse.root}/reviews/00000001") == watched.scans_of("review_index/00000001") == 0
-    assert watched.scans_of("review_index/00000002") == 1
+    warehouse.table("products").append(frame("products", [product(no) for no in range(100, 200)]))
+    warehouse.table("reviews").append(frame("reviews", [review(no) for no in range(100, 200)]))
+    warehouse.rejects("reviews").append(frame(REJECT_SCHEMA, [(no, "page") for no in range(100, 200)]))
+    REVIEW_INSERT.follow(one_review(1), warehouse)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(memory, "MERGE_FAN_IN", 8)
+        watched = activity_of(lambda: REVIEW_INSERT.follow(one_review(2), warehouse))
+    for table, index in [("products", "name"), ("reviews", "identity"), ("rejects/reviews", "page_id-part")]:
+        assert watched.scans_of(f"{warehouse.root}/{table}/00000001") == 0
+        assert len(watched.buckets_of(f"{warehouse.root}/{table}.by-{index}/00000001")) == 1
+
+
+def test_a_later_batch_of_products_reads_only_the_buckets_of_its_name(warehouse, arrive, as_if_large, monkeypatch):
+    def pages(minute, *numbers):
+        captures = [page(1000 * minute + no, "product", product_html(f"pot {no}"), minute) for no in numbers]
+        return arrive("shop_pages", *captures)
+
+    monkeypatch.setattr(memory, "MERGE_FAN_IN", 8)
+    PRODUCT_UPSERT.follow(pages(1, *range(60)), warehouse)
+    for index in (name_index(warehouse), applied_pages(warehouse)):
+        index.build()
+    watched = activity_of(lambda: PRODUCT_UPSERT.follow(pages(2, 7), warehouse))
+    assert len(watched.buckets_of("/products.by-name/")) == len(watched.buckets_of("/product_updates.by-name/")) == 1
+    assert watched.scans_of(f"{warehouse.root}/products/") == watched.scans_of("/product_updates/00000001") == 0
+    assert warehouse.table("products").read().count() == 63
+
+
+def test_a_later_batch_of_readings_reads_only_the_bucket_of_its_series(warehouse, arrive, as_if_large):
+    def readings(day, *ids):
+        return arrive("sales_counters", *[(prd_id, date(2025, 1, day), "store", "", 0, day) for prd_id in ids])
+
+    COUNTER_CHANGES.follow(readings(1, *range(100)), warehouse)
+    watched = activity_of(lambda: COUNTER_CHANGES.follow(readings(5, 7), warehouse))
+    assert len(watched.buckets_of("/current_counters/")) == 1
+    assert tuples(current_counters(warehouse).read().dropna(subset="units"), "prd_id", "units") == [(7, 4)]
+
+
+def streamed_with_state(warehouse, landing_dir, horizon):
+    """Catch up with the review pages, and return the repeats and the late rows that the state store dropped."""
+    job = REVIEW_INSERT._replace(prepare=partial(unrepeated_items, horizon=horizon))
+    running = job.start([read_stream(warehouse.spark, f"{landing_dir}/shop_pages", "shop_pages")], warehouse)
+    running.awaitTermination()
+    states = [progress.stateOperators[0] for progress in running.recentProgress]
+    repeats = sum(state.customMetrics["numDroppedDuplicateRows"] for state in states)
+    return repeats, sum(state.numRowsDroppedByWatermark for state in states)
+
+
+def review_page(page_id, minute, name, *texts):
+    return page(page_id, "review", reviews_html(name, *map(review_item, texts)), minute)
+
+
+def test_the_state_store_drops_repeats_across_a_restart_and_the_result_is_the_batch_loads(
+    spark, small_shop, warehouse, arrive
+):
+    first = arrive("shop_pages", review_page(1, 0, "tea", "stored", "a", "a"), review_page(2, 1, "cup", "a"))
+    assert streamed_with_state(warehouse, first, "1 hour") == (1, 0)
+    a_year_late = arrive("shop_pages", review_page(3, 2, "tea", "a", "b"), review_page(4, -500_000, "tea", "old"))
+    with stopping_at(warehouse.table("reviews").path):
+        streamed_with_state(warehouse, a_year_late, "1 hour")
+    assert streamed_with_state(warehouse, a_year_late, "1 hour") == (1, 0)
+
+    in_one_go = Warehouse.imported(spark, small_shop, "products", "reviews")
+    load_reviews(f"{first}/shop_pages", in_one_go, "run")
+    assert_same_rows(*[loaded.table("reviews").read().drop("review_id") for loaded in (warehouse, in_one_go)])
+
+
+def test_a_repeat_after_the_watermark_is_ignored_and_a_review_waits_for_its_product(warehouse, arrive):
+    def stream(*pages):
+        return streamed_with_state(warehouse, arrive("shop_pages", *pages), "0 seconds")
+
+    stream(review_page(1, 0, "tea", "once"), review_page(2, 0, "lid", "early"))
+    warehouse.table("products").append(frame("products", [product(50, "lid")]))
+    assert stream(review_page(3, 1, "tea", "once")) == (0, 0)
+    stored = tuples(warehouse.table("reviews").read(), "prd_id", "review_text")
+    assert stored == [(1, "once"), (1, "stored"), (50, "early")]
