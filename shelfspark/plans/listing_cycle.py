@@ -5,12 +5,18 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfspark.crawl.work_list import is_pending, reopened
+from shelfspark.crawl.work_list import is_pending, mark_done, reopened
 from shelfspark.extract.listings import ITEM
 from shelfspark.functions.dates import week_start
-from shelfspark.plans.listing_load import SITE, listing_folders, load_responses
+from shelfspark.plans.listing_load import (
+    SITE,
+    CategoriesFailed,
+    listing_folders,
+    load_responses,
+    write_pending_listings,
+)
 from shelfspark.queries import query
-from shelfspark.scratch import temporary_checkpoints
+from shelfspark.scratch import checkpoint, temporary_checkpoints
 from shelfspark.sources.inputs import read_table
 from shelfspark.sources.versioned import VersionedTable
 from shelfspark.sources.warehouse import Warehouse
@@ -24,29 +30,62 @@ def week_marks(warehouse: Warehouse) -> VersionedTable:
     return warehouse.side_table("listing_weeks", schema, ["week_start", *ITEM])
 
 
+def _save_marks(warehouse: Warehouse, monday: datetime.date, at_end: DataFrame, label: str = "") -> None:
+    at_start = warehouse.table("work_list").written(f"{_WEEK_LABEL}{monday}")
+    after = at_end.select(*ITEM, (~is_pending()).alias("is_done"), F.lit(monday).alias("week_start"))
+    week_marks(warehouse).append(at_start.select(*ITEM, is_pending().alias("was_pending")).join(after, ITEM), label)
+
+
+def _complete_earlier_week(responses: DataFrame, warehouse: Warehouse, monday: datetime.date, site: str) -> None:
+    """Load the items that the week's own marks leave pending. The work list has moved on, and is not touched."""
+    done = week_marks(warehouse).read().where((F.col("week_start") == monday) & F.col("is_done"))
+    as_left = checkpoint(mark_done(warehouse.table("work_list").written(f"{_WEEK_LABEL}{monday}"), done))
+    finished, failed = write_pending_listings(responses, warehouse, site=site, work_list=as_left)
+    if not finished.isEmpty():
+        _save_marks(warehouse, monday, mark_done(as_left, finished))
+    if failed:
+        raise CategoriesFailed(failed)
+
+
+def _load_latest_week(responses: DataFrame, warehouse: Warehouse, monday: datetime.date, site: str) -> None:
+    work_list, label, failure = warehouse.table("work_list"), f"{_WEEK_LABEL}{monday}", None
+    work_list.replace(reopened(work_list.read()) if work_list.last_label(_WEEK_LABEL) else work_list.read(), label)
+    try:
+        load_responses(responses, warehouse, site=site)
+    except CategoriesFailed as error:
+        failure = error
+    _save_marks(warehouse, monday, work_list.read(), f"{label}-{work_list.last_write()}")
+    if failure:
+        raise failure
+
+
 def load_listing_week(responses: DataFrame, warehouse: Warehouse, day: datetime.date, site: str = SITE) -> None:
     """Load the responses crawled in the week of `day`, from the warehouse's work list into its archive.
 
-    The first week takes the work list as it is, and every later one reopens it, once. The latest week can be run
-    again, after a stop or as more responses arrive. An earlier week is closed: running it again does nothing, and
-    one that was never run is refused, because the work list has moved on.
+    The first week takes the work list as it is, and every later one reopens it, once. Any week that was begun can be
+    run again, after a stop or a failure or as more responses arrive, and loads only what it still lacks. An earlier
+    week that was never begun is refused. `CategoriesFailed` is raised only after the other categories' marks are saved.
     """
     monday = day - datetime.timedelta(days=day.weekday())
     work_list, label = warehouse.table("work_list"), f"{_WEEK_LABEL}{monday}"
     latest = work_list.last_label(_WEEK_LABEL)
-    if label < latest:
-        if not work_list.has(label):
-            raise ValueError(f"the work list is already in {latest}; use the backfill for the week of {monday}")
-        return
-    work_list.replace(reopened(work_list.read()) if latest else work_list.read(), label)
-
-    of_week = F.col("crawl_date").between(monday, monday + datetime.timedelta(days=6))
+    if label < latest and not work_list.has(label):
+        raise ValueError(f"the work list is already in {latest}; use the backfill for the week of {monday}")
+    of_week = responses.where(F.col("crawl_date").between(monday, monday + datetime.timedelta(days=6)))
     with temporary_checkpoints(warehouse.spark):
-        load_responses(responses.where(of_week), warehouse, site=site)
+        (_complete_earlier_week if label < latest else _load_latest_week)(of_week, warehouse, monday, site)
+
 
-    before = work_list.written(label).select(*ITEM, is_pending().alias("was_pending"))
-    after = work_list.read().select(*ITEM, (~is_pending()).alias("is_done"), F.lit(monday).alias("week_start"))
-    week_marks(warehouse).append(before.join(after, ITEM), f"{label}-{work_list.last_write()}")
+def load_listing_weeks(responses: DataFrame, warehouse: Warehouse, site: str = SITE) -> None:
+    """Load every week of the responses, in order. A failing category stops no other, and is raised at the end."""
+    failed = set()
+    for monday in sorted(responses.agg(F.collect_set(week_start("crawl_date"))).first()[0]):
+        try:
+            load_listing_week(responses, warehouse, monday, site)
+        except CategoriesFailed as error:
+            failed.update(error.categories)
+    if failed:
+        raise CategoriesFailed(sorted(failed))
 
 
 @query
@@ -56,8 +95,7 @@ def weekly_listing_cycle(
     """Load the listing responses week by week, and return each item's marks and saved rows for every week."""
     warehouse = Warehouse.imported(spark, data_dir, "work_list", root=output_dir)
     responses, week = read_table(spark, data_dir, "listing_responses"), week_start("crawl_date").alias("week_start")
-    for monday in sorted(responses.agg(F.collect_set(week)).first()[0]):
-        load_listing_week(responses, warehouse, monday, site)
+    load_listing_weeks(responses, warehouse, site)
 
     archived = listing_folders(warehouse).read().where(F.col("site") == site)
     saved = archived.groupBy(week, *ITEM).agg(F.count("*").alias("saved_rows"))

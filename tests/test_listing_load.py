@@ -4,12 +4,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfspark.analysis.listings import entry_fields, field_profile, field_table, listing_field_union
 from shelfspark.crawl.work_list import plan_pages
 from shelfspark.plans.listing_archive import archive_weeks, backfill_day, weekly_archive
-from shelfspark.plans.listing_cycle import load_listing_week, week_marks
+from shelfspark.plans.listing_cycle import load_listing_week, load_listing_weeks, week_marks
 from shelfspark.plans.listing_load import (
     CategoriesFailed,
     bad_responses,
@@ -19,6 +20,7 @@ from shelfspark.plans.listing_load import (
 )
 from shelfspark.plans.typed_archive import listing_typed_archive
 from shelfspark.sources.inputs import table_path
+from shelfspark.sources.partitioned import PartitionedTable
 from shelfspark.sources.warehouse import Warehouse
 from tests.support.by_hand import pick
 from tests.support.samples import listing, response, work_item
@@ -160,6 +162,28 @@ def test_a_new_week_reopens_the_work_list_once_and_keeps_earlier_weeks(warehouse
         load_listing_week(responses, warehouse, date(2024, 12, 1))
 
 
+def test_a_failing_category_stops_no_week_of_the_others_and_can_be_made_up_for(warehouse):
+    days = [date(2024, 12, 10), date(2024, 12, 17), date(2024, 12, 24)]
+    crawls = enumerate(zip("axbycz", [1, 2] * 3, sorted(days * 2)))
+    rows = [response(no, listing(entry), ctg_id=ctg_id, crawl_date=day) for no, (entry, ctg_id, day) in crawls]
+    warehouse.table("work_list").replace(frame("work_list", [work_item(1), work_item(2, "faulty")]))
+    responses, replace_rows = frame("listing_responses", rows), PartitionedTable.replace_rows
+
+    def refuse_faulty(folders, written, keys):
+        if not written.where("category = 'faulty'").isEmpty():
+            raise PySparkException("this folder cannot be written")
+        replace_rows(folders, written, keys)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(CategoriesFailed, match="faulty"):
+        patch.setattr(PartitionedTable, "replace_rows", refuse_faulty)
+        load_listing_weeks(responses, warehouse)
+    assert loaded(warehouse) == "abc"
+    assert tuples(week_marks(warehouse).read(), "ctg_id", "is_done") == [(1, True)] * 3 + [(2, False)] * 3
+    load_listing_week(responses, warehouse, days[0])
+    assert (loaded(warehouse), pending(warehouse)) == ("abcx", [(2, "model")])
+    assert tuples(week_marks(warehouse).read().where("ctg_id = 2 AND is_done"), "week_start") == [(date(2024, 12, 9),)]
+
+
 def test_typed_files_nest_keep_misfits_and_grow_without_touching_other_rows(spark, tmp_path):
     def archive(site, day, *entries):
         responses = [response(1, listing(*entries), crawl_date=date(2025, 1, day))]
