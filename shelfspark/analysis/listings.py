@@ -95,12 +95,16 @@ def shelf_shares(responses: DataFrame, work_list: DataFrame, page_size: int = PA
     return lookup(brands, sizes, shelf).withColumn("shelf_share", F.col("slots") / F.col("all_slots")).drop("all_slots")
 
 
+def listed_entries(responses: DataFrame, product_set: str = "model") -> DataFrame:
+    """The entries with a title on all answered pages of a product set."""
+    answers = page_answers(with_results(responses.where(F.col("product_set") == product_set)))
+    return entry_rows(answers).select("crawl_date", "resp_id", "position", *entry_columns()).where(~is_blank("title"))
+
+
 def catalog_matches(responses: DataFrame, products: DataFrame, product_set: str = "model") -> DataFrame:
     """Each listed title's newest price, the stored product of that name, and the gap between their prices."""
-    answers = page_answers(with_results(responses.where(F.col("product_set") == product_set)))
-    entries = entry_rows(answers).select("crawl_date", "resp_id", "position", *entry_columns())
     listed = last_per_key(
-        entries.where(~is_blank("title")).select("title", "crawl_date", "resp_id", "position", "low_price"),
+        listed_entries(responses, product_set).select("title", "crawl_date", "resp_id", "position", "low_price"),
         ["title"],
         ["crawl_date", "resp_id", -F.col("position")],
         F.count("*").alias("sightings"),
