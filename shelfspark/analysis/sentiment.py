@@ -25,6 +25,16 @@ def with_lexicon(occurrences: DataFrame, lexicon: DataFrame, how: str = "inner")
     return lookup(occurrences, lexicon, ["word"], how)
 
 
+def tag_of(score: Column) -> Column:
+    """'positive' above 0, 'negative' below, else 'neutral'."""
+    return F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral")
+
+
+def star_tag(stars: Column | str) -> Column:
+    """The tag that a writer's own rating calls for: three whole stars are neutral."""
+    return tag_of(F.floor(stars) - 3)
+
+
 def score_texts(texts: DataFrame, lexicon: DataFrame, text: str = "review_text") -> DataFrame:
     """Replace the `text` column by its `score`, its numbers of praising and blaming words, and a `tag`.
 
@@ -33,7 +43,7 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, text: str = "review_text")
     """
     others = [name for name in texts.columns if name != text]
     occurrences = spread(texts).select(*others, F.explode_outer(words(text)).alias("word"))
-    weight, score = F.coalesce("weight", F.lit(0)), F.col("score")
+    weight = F.coalesce("weight", F.lit(0))
     return (
         with_lexicon(occurrences, lexicon, "left")
         .groupBy(*others)
@@ -42,7 +52,7 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, text: str = "review_text")
             F.count_if(weight > 0).alias("positive_hits"),
             F.count_if(weight < 0).alias("negative_hits"),
         )
-        .withColumn("tag", F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral"))
+        .withColumn("tag", tag_of(F.col("score")))
     )
 
 
@@ -81,8 +91,6 @@ def aspect_scores(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
 def star_agreement(reviews: DataFrame, lexicon: DataFrame, products: DataFrame) -> DataFrame:
     """Per top category and number of stars, how the reviews divide among the tags, and which tag `agrees`."""
     rated = reviews.withColumn("stars", F.floor(rating()).cast("int")).where(rating().isNotNull())
-    stars = F.col("stars")
-    expected = F.when(stars >= 4, "positive").when(stars <= 2, "negative").otherwise("neutral")
     return (
         score_texts(rated.select("review_id", "prd_id", "stars", "review_text"), lexicon)
         .groupBy("prd_id", "stars", "tag")
@@ -91,7 +99,7 @@ def star_agreement(reviews: DataFrame, lexicon: DataFrame, products: DataFrame)
         .groupBy(or_unknown("ctg_1").alias("ctg_1"), "stars", "tag")
         .agg(F.sum("count").alias("reviews"))
         .withColumn("share", F.col("reviews") / F.sum("reviews").over(Window.partitionBy("ctg_1", "stars")))
-        .withColumn("agrees", F.col("tag") == expected)
+        .withColumn("agrees", F.col("tag") == star_tag("stars"))
     )
 
 
