@@ -17,6 +17,12 @@ from shelfspark.sources.inputs import read_table, read_tables
 _MARKET = ["ctg_1", "week_start"]
 
 
+def day_counters(readings: DataFrame) -> DataFrame:
+    """Per series and `crawling_date`, the highest value of each counter; null if it has none of 0 or more."""
+    highest = [F.max(F.when(F.col(name) >= 0, F.col(name))).alias(name) for name in ("sales_3days", "sales_6months")]
+    return readings.groupBy(*SERIES, "crawling_date").agg(*highest)
+
+
 def week_counters(readings: DataFrame) -> DataFrame:
     """Each series' `counter` per week: its last reading of the week, the highest if that day has several."""
     latest = F.max(F.struct("crawling_date", "sales_6months"))["sales_6months"]
