@@ -19,8 +19,10 @@ from shelfspark.sources.inputs import read_tables
 EQUAL_WEIGHTS = {"hearts": 0.25, "reviews": 0.25, "avg_rate": 0.25, "units": 0.25}
 
 
-def brand_measures(products: DataFrame, reviews: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each brand's products, wish-list hearts, reviews, mean rating and units sold.
+def brand_measures(
+    products: DataFrame, reviews: DataFrame, readings: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    """Each brand's products, wish-list hearts, reviews, mean rating and units sold, `within` some product columns.
 
     Reviews and sales are summed per product first, so the joins see one row per product however popular it is.
     """
@@ -33,7 +35,7 @@ def brand_measures(products: DataFrame, reviews: DataFrame, readings: DataFrame)
         .join(reviewed, "prd_id", "left")
         .join(sold, "prd_id", "left")
         .fillna(0, ["heart", "reviews", "units"])
-        .groupBy(brand_key().alias("brand_key"))
+        .groupBy(*within, brand_key().alias("brand_key"))
         .agg(
             F.count("*").alias("products"),
             F.sum("heart").alias("hearts"),
