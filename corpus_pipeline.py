@@ -5,10 +5,13 @@ stage's result is written as Parquet and read again, so a lost executor never re
 
 Odd rows: the first stage drops null and blank texts. Every row is judged by its own text, so none is lost because its
 id is missing or repeats; repeated rows go as exact copies. The last stage packs every row that reaches it. Texts of any
-length are read whole, extra columns are passed on to the last stage, and an empty table gives empty results.
+length are read whole, extra columns are passed on to the last stage, and an empty table gives empty results. Among
+copies that tie, the smallest id stays.
 """
 
 import argparse
+import hashlib
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +23,7 @@ from shelfspark.llm.quality import drop_low_quality
 from shelfspark.llm.simhash import drop_near_copies
 from shelfspark.scratch import scratch_folder, temporary_checkpoints
 from shelfspark.session import build_session
+from shelfspark.sources.inputs import run_id_for
 from shelfspark.sources.versioned import VersionedTable
 
 
@@ -61,16 +65,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the `STAGES` to the `documents` table of the folder `sf_dir`, and return the last one's result.
 
     Each stage writes a folder of its name in `output_dir`, by default a scratch folder. After a stop, a run into the
-    same `output_dir` goes on from the first stage that did not finish.
+    same `output_dir` goes on from the first stage that did not finish. A stage's result is labelled with the input's
+    files and with the stages up to it, which state their parameters, so it is made anew if any of those has changed.
     """
     output_dir = output_dir or scratch_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, label = read_corpus_table(spark, sf_dir, "documents"), run_id_for(spark, sf_dir, "documents", "benchmark")
     for name, stage in STAGES:
+        label = hashlib.sha256(f"{label} {inspect.getsource(stage)}".encode()).hexdigest()[:16]
         result = VersionedTable(spark, f"{output_dir}/{name}")
-        if not result.exists():
+        if not result.has(label):
             with temporary_checkpoints(spark):
-                result.replace(stage(spark, docs, sf_dir), name)
-        docs = result.read()
+                result.replace(stage(spark, docs, sf_dir), label)
+        docs = result.written(label)
     return docs
 
 
