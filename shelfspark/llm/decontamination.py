@@ -1,159 +1,184 @@
-"""Finding benchmark passages in training documents with spaced seeds, in Spark expressions only.
+"""Finding benchmark passages in training documents with `spaced_seeds`, in Spark expressions only.
 
-A seed hashes the words under the ones of a fixed mask and ignores those under its zeros, so it survives substituted
-words (Ma et al., "PatternHunter", 2002; Kucherov et al., "Multiseed Lossless Filtration", 2005). Seeds of documents
-are joined with seeds of benchmark items, and the words around every hit are compared.
+Seeds of documents are joined with seeds of benchmark items, and the words around every hit are compared. A seed that
+many different passages share, such as a question's stem, would pair each of its documents with all of them. Its hits
+are therefore hashed again under masks that cover a whole window, where an equal hash is an overlap. Items that share a
+passage or such a hash are joined as one set.
 """
 
-from dataclasses import dataclass
-from itertools import combinations, takewhile
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.documents import read_corpus_table, without_unwanted
+from shelfspark.llm.spaced_seeds import SeedPlan, SeedScheme, read_places
 from shelfspark.operators.joins import BloomFilter, lookup
 from shelfspark.operators.sizing import spread
-from shelfspark.scratch import checkpoint
+from shelfspark.scratch import checkpoint, checkpoint_measuring, checkpoint_together
 
-_WORD = r"[\p{L}\p{N}\p{M}]+"
-_PASSAGE = ("seed", "item_words", "width")
-
-
-@dataclass(frozen=True)
-class SeedScheme:
-    """An overlap is `window` consecutive words of an item, found in a document with at most `substitutions` replaced.
-
-    A shorter item must be found whole, with as many substitutions as the masks are sure to see through. Items of
-    fewer than `min_words` cannot be told from ordinary phrases, and match nothing.
-    """
-
-    masks: tuple[str, ...] = ("1111011", "111010011")
-    window: int = 13
-    substitutions: int = 2
-    min_words: int = 8
-
-    def __post_init__(self):
-        if not self.min_words <= self.window <= 32:
-            raise ValueError("window must be from min_words to 32")
-        if not (self.is_lossless(self.window, self.substitutions) and self.is_lossless(self.min_words, 0)):
-            raise ValueError("the masks would miss some overlaps")
-
-    @property
-    def offsets(self) -> list[list[int]]:
-        """The positions that each mask reads."""
-        return [[offset for offset, sign in enumerate(mask) if sign == "1"] for mask in self.masks]
-
-    @property
-    def reach(self) -> int:
-        """How many words before a seed a window that holds it can begin."""
-        return self.window - min(map(len, self.masks))
-
-    def is_lossless(self, words: int, substitutions: int) -> bool:
-        """Whether some seed within so many words avoids the substitutions, wherever they are."""
-        seeds = [
-            {start + offset for offset in offsets}
-            for mask, offsets in zip(self.masks, self.offsets)
-            for start in range(words - len(mask) + 1)
-        ]
-        choices = combinations(range(words), substitutions)
-        return all(any(seed.isdisjoint(replaced) for seed in seeds) for replaced in choices)
-
-    def allowed(self, words: int) -> int:
-        """The substitutions that an overlap of so many words may have; -1 if no seed fits."""
-        return len(list(takewhile(lambda count: self.is_lossless(words, count), range(self.substitutions + 1)))) - 1
+DEFAULT_SCHEME = SeedScheme()
 
+# A hit is compared with at most this many passages. That chooses a seed's route, and changes no overlap.
+PASSAGES_PER_SEED = 8
 
-DEFAULT_SCHEME = SeedScheme()
+_WORD = r"[\p{L}\p{N}\p{M}]+"
+_PASSAGE = ("seed", "item_words", "width")
 
 
 def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
 
 
-def _seeds(texts: DataFrame, key: str, scheme: SeedScheme) -> DataFrame:
-    """A `seed` for every word `position` and mask, beside the hashes of all `words`, which have nulls around them."""
-    hashes = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), lambda word: F.hash(word))
-    before, after = (F.array_repeat(F.lit(None).cast("int"), count) for count in (scheme.reach, scheme.window))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+
+
+def _seeds(texts: DataFrame, key: str, plan: SeedPlan) -> DataFrame:
+    """A `seed` for every word `position` and `mask`, beside the hashes of all `words`, which have nulls around them."""
+    hashes = F.transform(_words(), lambda word: F.xxhash64(word))
+    before, after = (F.array_repeat(F.lit(None).cast("bigint"), count) for count in (plan.reach, plan.scheme.window))
     padded = texts.select(key, F.concat(before, hashes, after).alias("words"))
-    last_position = F.greatest(F.size("words") - 2 * scheme.window, F.lit(0))
+    last_position = F.greatest(F.size("words") - plan.span - min(map(len, plan.masks)), F.lit(0))
     placed = padded.withColumn("position", F.explode(F.sequence(F.lit(0), last_position)))
-    seeds = [
-        F.xxhash64(F.lit(mask), *[F.get("words", F.col("position") + (scheme.reach + offset)) for offset in offsets])
-        for mask, offsets in enumerate(scheme.offsets)
-    ]
-    return placed.withColumn("seed", F.explode(F.array(*seeds)))
 
+    def seed(number: int, mask: str) -> Column:
+        read = [F.get("words", F.col("position") + (plan.reach + place)) for place in read_places(mask)]
+        return F.xxhash64(F.lit(number), *read)
 
-def _surroundings(scheme: SeedScheme) -> Column:
-    """The words of all windows that can hold the seed."""
-    return F.slice("words", F.col("position") + 1, scheme.reach + scheme.window)
+    seeds = F.array(*[seed(number, mask) for number, mask in enumerate(plan.masks)])
+    return placed.select("*", F.posexplode(seeds).alias("mask", "seed"))
 
 
-def _item_passages(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """The distinct passages of each `item_id`: a seed, its surroundings, and the `width` of a window."""
-    word_count = F.size("words") - scheme.reach - scheme.window
-    seeds = _seeds(benchmark, "item_id", scheme).where(word_count >= scheme.min_words)
-    width = F.least(word_count, F.lit(scheme.window)).alias("width")
-    return seeds.select("item_id", "seed", _surroundings(scheme).alias("item_words"), width).distinct()
+def _surroundings(plan: SeedPlan) -> Column:
+    """The words of all windows that can hold the seed."""
+    return F.slice("words", F.col("position") + 1, plan.span)
 
 
-def _benchmark_seeds(passages: DataFrame) -> DataFrame:
-    """Each passage once, so that one of many items does not multiply the hits. `item_set` hashes the items with it."""
-    return passages.groupBy(*_PASSAGE).agg(F.bit_xor(F.xxhash64("item_id")).alias("item_set"))
+def _item_passages(benchmark: DataFrame, plan: SeedPlan) -> DataFrame:
+    """The distinct passages of each `item_id`: a seed, its surroundings, and the `width` of a window."""
+    word_count, mask = F.size("words") - plan.span, F.col("mask")
+    width = F.least(word_count, F.lit(plan.scheme.window))
+    is_needed = F.coalesce(*[F.when(width == own, mask.isin(masks)) for own, masks in plan.masks_by_width.items()])
+    fits = F.col("position") + F.get(F.lit(list(map(len, plan.masks))), mask) <= word_count
+    passage = ["seed", "mask", _surroundings(plan).alias("item_words"), width.alias("width")]
+    return _seeds(benchmark, "item_id", plan).where(is_needed & fits).select("item_id", *passage).distinct()
 
 
-def _likely_hits(documents: DataFrame, benchmark_seeds: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """The seeds of the documents that pass the benchmark's Bloom filter. All others never leave the scan."""
-    seeds = _seeds(spread(documents.select("doc_id", "text")), "doc_id", scheme)
-    passing = BloomFilter(benchmark_seeds, ["seed"]).passing(seeds)
-    return passing.select("doc_id", "position", "seed", _surroundings(scheme).alias("doc_words"))
+def _item_set() -> Column:
+    """An aggregate that names the set of its distinct items."""
+    return F.bit_xor(F.xxhash64("item_id")).alias("item_set")
 
 
-def _verified_windows(hits: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """The windows around the hits that lie within both texts and have few enough `substitutions`."""
-    equal = [F.get("doc_words", place) == F.get("item_words", place) for place in range(scheme.reach + scheme.window)]
+def _bit_set(conditions: list[Column]) -> Column:
+    return sum(F.when(holds, 1 << place).otherwise(0).cast("bigint") for place, holds in enumerate(conditions))
 
-    def bit_set(conditions: list[Column]) -> Column:
-        return sum(F.when(holds, 1 << place).otherwise(0).cast("bigint") for place, holds in enumerate(conditions))
 
+def _verified_windows(hits: DataFrame, plan: SeedPlan) -> DataFrame:
+    """The windows around the hits, by their `shift`, that lie within both texts and have few enough `substitutions`."""
+    equal = [F.get("doc_words", place) == F.get("item_words", place) for place in range(plan.span)]
     compared = hits.withColumns(
-        {"differing": bit_set([~same for same in equal]), "outside": bit_set([same.isNull() for same in equal])}
+        {"differing": _bit_set([~same for same in equal]), "outside": _bit_set([same.isNull() for same in equal])}
     )
     shift, width = F.col("shift"), F.col("width")
     window = _bit(shift + width) - _bit(shift)
-    allowed = F.get(F.lit([scheme.allowed(words) for words in range(scheme.window + 1)]), width)
+    allowed = F.get(F.lit([plan.scheme.allowed(words) for words in range(plan.scheme.window + 1)]), width)
     return (
-        compared.withColumn("shift", F.explode(F.lit(list(range(scheme.reach + 1)))))
+        compared.withColumn("shift", F.explode(F.lit(list(range(plan.reach + 1)))))
         .withColumn("substitutions", F.bit_count(F.col("differing").bitwiseAND(window)))
         .where((F.col("outside").bitwiseAND(window) == 0) & (F.col("substitutions") <= allowed))
-        .withColumn("start", F.col("position") - scheme.reach + shift)
     )
 
 
-def _set_overlaps(documents: DataFrame, benchmark_seeds: DataFrame, scheme: SeedScheme) -> DataFrame:
-    """Each `doc_id` and `item_set` with a common passage, and the extent and fewest substitutions of all those."""
-    likely = checkpoint(_likely_hits(documents, benchmark_seeds, scheme))
-    hits = lookup(likely, benchmark_seeds, ["seed"])
-    return _verified_windows(hits, scheme).groupBy("doc_id", "item_set").agg(
-        F.min("start").alias("first_word"),
-        F.max(F.col("start") + F.col("width")).alias("end_word"),
-        F.min("substitutions").alias("substitutions"),
+def _window_seeds(seeds: DataFrame, words: str, plan: SeedPlan) -> DataFrame:
+    """Each row once per full mask that lies within its text, with the hash of the `words` under it as `window_seed`."""
+    values = ", ".join(f"({', '.join(map(str, numbers))}, {bits}L)" for *numbers, bits in plan.full_masks())
+    full_masks = seeds.sparkSession.sql(f"VALUES {values} AS masks (mask, window_width, shift, substitutions, bits)")
+    around, shift = [F.get(words, place) for place in range(plan.span)], F.col("shift")
+    window = _bit(shift + F.col("window_width")) - _bit(shift)
+    read = [F.when(F.col("bits").bitwiseAND(1 << place) != 0, word) for place, word in enumerate(around)]
+    return (
+        seeds.withColumn("outside", _bit_set([word.isNull() for word in around]))
+        .join(F.broadcast(full_masks), "mask")
+        .where(F.col("outside").bitwiseAND(window) == 0)
+        .withColumn("window_seed", F.xxhash64("seed", window, "bits", *read))
+        .drop(words)
     )
 
 
+class _BenchmarkIndex(NamedTuple):
+    """The items' `passages` by seed; for the `hot_seeds`, if there are any, their `window_seeds` instead."""
+
+    plan: SeedPlan
+    all_seeds: BloomFilter
+    passages: DataFrame
+    hot_seeds: DataFrame | None = None
+    window_seeds: DataFrame | None = None
+
+    @classmethod
+    def of(cls, benchmark: DataFrame, scheme: SeedScheme) -> Self:
+        widths = benchmark.agg(F.collect_set(F.least(F.array_size(_words()), F.lit(scheme.window)))).first()[0]
+        plan = SeedPlan.of(scheme, set(widths) - {0})
+        passages = checkpoint(_item_passages(benchmark, plan))
+        crowds = passages.select(*_PASSAGE).distinct().groupBy("seed").count()
+        crowded = crowds.where(F.col("count") > PASSAGES_PER_SEED).select("seed")
+        hot_seeds, (hot_count,) = checkpoint_measuring(crowded, F.count("*"))
+        if not hot_count:
+            return cls(plan, BloomFilter(passages, ["seed"]), passages)
+        masked = _window_seeds(lookup(passages, hot_seeds, ["seed"], "left_semi"), "item_words", plan)
+        window_seeds = masked.where(F.col("window_width") == F.col("width")).select("window_seed", "item_id").distinct()
+        others, window_seeds = checkpoint_together(lookup(passages, hot_seeds, ["seed"], "left_anti"), window_seeds)
+        return cls(plan, BloomFilter(passages, ["seed"]), others, hot_seeds, window_seeds)
+
+    def members(self) -> DataFrame:
+        """Each `item_set` with each `item_id` in it."""
+
+        def of_sets(held: DataFrame, *key: str) -> DataFrame:
+            return lookup(held, held.groupBy(*key).agg(_item_set()), key).select("item_set", "item_id")
+
+        members = of_sets(self.passages, *_PASSAGE)
+        return (members.union(of_sets(self.window_seeds, "window_seed")) if self.hot_seeds else members).distinct()
+
+    def matching_windows(self, documents: DataFrame) -> DataFrame:
+        """The windows of the documents that match an `item_set`, once for each seed that finds them.
+
+        Only the seeds that pass the benchmark's Bloom filter ever leave the scan.
+        """
+        plan, seeds = self.plan, _seeds(spread(documents.select("doc_id", "text")), "doc_id", self.plan)
+        hit = ["doc_id", "position", "mask", "seed", _surroundings(plan).alias("doc_words")]
+        likely = checkpoint(self.all_seeds.passing(seeds).select(*hit))
+        start = (F.col("position") - plan.reach + F.col("shift")).alias("start")
+        columns = ["doc_id", "item_set", start, "width", "substitutions"]
+        passage_sets = checkpoint(self.passages.groupBy(*_PASSAGE).agg(_item_set()))
+        windows = _verified_windows(lookup(likely, passage_sets, ["seed"]), plan).select(*columns)
+        if not self.hot_seeds:
+            return windows
+        window_sets = checkpoint(self.window_seeds.groupBy("window_seed").agg(_item_set()))
+        masked = _window_seeds(lookup(likely, self.hot_seeds, ["seed"], "left_semi"), "doc_words", plan)
+        passing = BloomFilter(window_sets, ["window_seed"]).passing(masked).withColumnRenamed("window_width", "width")
+        return windows.union(lookup(passing, window_sets, ["window_seed"]).select(*columns))
+
+    def set_overlaps(self, documents: DataFrame) -> DataFrame:
+        """Each `doc_id` and `item_set` with a matching window, and the extent and fewest substitutions of all those."""
+        return self.matching_windows(documents).groupBy("doc_id", "item_set").agg(
+            F.min("start").alias("first_word"),
+            F.max(F.col("start") + F.col("width")).alias("end_word"),
+            F.min("substitutions").alias("substitutions"),
+            F.max("width").alias("width"),
+        )
+
+
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME) -> DataFrame:
     """Each `doc_id` and `item_id` that overlap: from `first_word` up to `end_word` of the document, counted from 0, and
     with the fewest `substitutions` of any window. Words are runs of letters and digits, in any case.
 
-    Every document with an overlap is found. A passage that several items share counts for each of them.
-    Null and empty texts overlap nothing. Rows with the same id, or without one, count as one. Other columns are
-    ignored, and if either table is empty there are no rows.
+    Every document with an overlap is found, and texts of any length are read whole. A passage that several items share
+    counts for each of them, so use `mark_contaminated` where the pairs are not needed. Null and empty texts overlap
+    nothing. Rows with the same id, or without one, count as one. Other columns are ignored, and if either table is
+    empty there are no rows.
     """
-    passages = checkpoint(_item_passages(benchmark, scheme))
-    benchmark_seeds = checkpoint(_benchmark_seeds(passages))
-    members = checkpoint(lookup(passages, benchmark_seeds, _PASSAGE).select("item_set", "item_id").distinct())
-    overlaps = checkpoint(_set_overlaps(documents, benchmark_seeds, scheme))
+    index = _BenchmarkIndex.of(benchmark, scheme)
+    overlaps, members = checkpoint_together(index.set_overlaps(documents), index.members())
     return lookup(overlaps, members, ["item_set"]).groupBy("doc_id", "item_id").agg(
         F.min("first_word").alias("first_word"),
         F.max("end_word").alias("end_word"),
@@ -161,23 +186,53 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, scheme: SeedS
     )
 
 
+def _item_counts(found: DataFrame, members: DataFrame) -> DataFrame:
+    """The `n_items` in each `combination` of `sets`, which are listed from the largest down.
+
+    Documents with the same sets are counted once, and of the largest set only its size is needed.
+    """
+    combinations = found.select("combination", "sets").distinct()
+    largest = F.get("sets", 0)
+    rest = F.explode(F.slice("sets.item_set", 2, F.size("sets"))).alias("item_set")
+    listed = combinations.select("combination", largest["item_set"].alias("largest"), rest)
+    further = lookup(listed, members, ["item_set"]).select("combination", "largest", "member").distinct()
+    outside = further.join(members.toDF("largest", "member"), ["largest", "member"], "left_anti")
+    shares = combinations.select("combination", largest["size"]).union(outside.select("combination", F.lit(1)))
+    return shares.toDF("combination", "items").groupBy("combination").agg(F.sum("items").alias("n_items"))
+
+
 def mark_contaminated(documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME) -> DataFrame:
-    """For every row: `doc_id`, whether it is `contaminated`, by how many items (`n_items`), and the longest of its
-    `benchmark_overlaps`, which is null for a clean document.
+    """For every row: `doc_id`, whether it is `contaminated`, and by how many items (`n_items`).
+
+    Its longest overlap follows, null for a clean document: the least `item_id` that has it, `first_word`, `end_word`
+    and `substitutions`, and the `width` of its widest window, by which a caller can discount very short items. Odd rows
+    are treated as in `benchmark_overlaps`.
     """
-    details = ["item_id", "first_word", "end_word", "substitutions"]
-    longest = F.min_by(F.struct(*details), F.struct(F.col("first_word") - F.col("end_word"), "item_id"))
-    overlaps = benchmark_overlaps(documents, benchmark, scheme).groupBy(F.col("doc_id").alias("found_id"))
-    found = checkpoint(overlaps.agg(F.count("*").alias("n_items"), longest.alias("longest")))
-    marked = documents.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
+    index, details = _BenchmarkIndex.of(benchmark, scheme), ["item_id", "first_word", "end_word", "substitutions"]
+    overlaps, members = checkpoint_together(index.set_overlaps(documents), index.members())
+    summaries = members.groupBy("item_set").agg(F.count("*").alias("size"), F.min("item_id").alias("item_id"))
+    per_document = lookup(overlaps, summaries, ["item_set"]).groupBy(F.col("doc_id").alias("found_id")).agg(
+        F.sort_array(F.collect_list(F.struct("size", "item_set")), asc=False).alias("sets"),
+        F.min_by(F.struct(*details), F.struct(F.col("first_word") - F.col("end_word"), "item_id")).alias("longest"),
+        F.max("width").alias("width"),
+    )
+    found = checkpoint(per_document.withColumn("combination", F.xxhash64("sets")))
+    counts = checkpoint(_item_counts(found, members.select("item_set", F.xxhash64("item_id").alias("member"))))
+    counted = lookup(found.drop("sets"), counts, ["combination"])
+    marked = documents.select("doc_id").join(counted, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
     n_items = F.coalesce("n_items", F.lit(0))
-    return marked.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), "longest.*")
+    return marked.select("doc_id", (n_items > 0).alias("contaminated"), n_items.alias("n_items"), "longest.*", "width")
+
 
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME, min_width: int = 1
+) -> DataFrame:
+    """The rows whose own text overlaps no item of `min_width` words or more, with all their columns.
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME) -> DataFrame:
-    """The rows whose own text overlaps no benchmark item, with all their columns. Ids may be null or repeat."""
-    benchmark_seeds = checkpoint(_benchmark_seeds(_item_passages(benchmark, scheme)))
-    return without_unwanted(documents, lambda texts: _set_overlaps(texts, benchmark_seeds, scheme))
+    Ids may be null or repeat. Null and empty texts stay, and an empty table gives no rows.
+    """
+    index = _BenchmarkIndex.of(benchmark, scheme)
+    return without_unwanted(documents, lambda texts: index.set_overlaps(texts).where(F.col("width") >= min_width))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

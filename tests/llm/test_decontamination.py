@@ -1,15 +1,17 @@
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, product
 
 import pytest
 
+from shelfspark.llm import decontamination
 from shelfspark.llm.decontamination import (
-    SeedScheme,
     benchmark_contamination,
     benchmark_overlaps,
     drop_contaminated,
     mark_contaminated,
 )
+from shelfspark.llm.spaced_seeds import SeedScheme
 from tests.llm.support import DOCUMENT, documents, prose, with_clashing_columns
 from tests.support.tables import frame, tuples
 
@@ -56,15 +58,58 @@ def test_overlaps_equal_a_comparison_of_all_windows(no_broadcast):
     assert tuples(benchmark_overlaps(documents(*map(" ".join, texts)), benchmark(" ".join(item)))) == expected
 
 
+@pytest.mark.parametrize("passages_per_seed", [1, 1000])
+def test_items_of_every_length_are_found_alike_on_both_routes(monkeypatch, passages_per_seed):
+    monkeypatch.setattr(decontamination, "PASSAGES_PER_SEED", passages_per_seed)
+    rng = random.Random(5)
+    items, texts = ([rng.choices("ab", k=size) for size in sizes] for sizes in ([*range(1, 16), 15], range(30)))
+    expected = []
+    for (doc_id, words), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        width = min(len(item), 13)
+        windows = [
+            (start, sum(a != b for a, b in zip(words[start : start + width], item[shift:])))
+            for start in range(len(words) - width + 1)
+            for shift in range(len(item) - width + 1)
+        ]
+        if close := [window for window in windows if window[1] <= max(min(2, width - 8), 0)]:
+            expected.append((doc_id, item_id, close[0][0], close[-1][0] + width, min(count for _, count in close)))
+    assert any(len(items[item_id]) == 12 and replaced == 2 for _, item_id, *_, replaced in expected)
+    tables = documents(*map(" ".join, texts)), benchmark(*map(" ".join, items))
+    assert tuples(benchmark_overlaps(*tables)) == expected
+    item_counts = Counter(doc_id for doc_id, *_ in expected)
+    assert tuples(mark_contaminated(*tables), "doc_id", "n_items") == [(no, item_counts[no]) for no in range(30)]
+
+
+def test_a_stem_that_all_items_and_documents_share_is_not_compared_pair_by_pair(monkeypatch):
+    compared, verify = [], decontamination._verified_windows
+
+    def count_and_verify(hits, plan):
+        compared.append(hits.count())
+        return verify(hits, plan)
+
+    monkeypatch.setattr(decontamination, "_verified_windows", count_and_verify)
+    questions = [f"Which of the following is true about {prose(no, 10)}" for no in range(599)]
+    marked = mark_contaminated(documents(*questions[299:]), benchmark(*questions[:300]))
+    assert tuples(marked.where("contaminated"), "doc_id", "n_items", "item_id", "width") == [(0, 1, 299, 13)]
+    assert compared[0] < 300
+
+
+def test_a_caller_can_discount_very_short_items():
+    texts, items = documents("Yes, it is.", prose(1)), benchmark("yes", prose(1, 5))
+    assert tuples(drop_contaminated(texts, items, min_width=2), "doc_id") == [(0,)]
+
+
 def test_short_items_long_texts_repeated_rows_and_missing_ids():
-    short, too_short = prose(1, 8), prose(2, 7)
-    items = benchmark(None, "", short, short, too_short)
-    rows = [(None, short), (1, f"{prose(3, 50_000)} {short}"), (2, replacing(short.split(), 0)), (3, too_short)]
+    short, shorter = prose(1, 8), prose(2, 7)
+    items = benchmark(None, "", short, short, shorter)
+    rows = [(None, short), (1, f"{prose(3, 50_000)} {short}"), (2, replacing(short.split(), 0)), (3, shorter)]
     marked = mark_contaminated(with_clashing_columns(frame(DOCUMENT, [*rows, (4, None), (4, None)])), items)
     assert tuples(marked, "doc_id", "contaminated", "item_id", "first_word") == [
         (None, True, 2, 0),
         (1, True, 2, 50_000),
-        *[(doc_id, False, None, None) for doc_id in (2, 3, 4, 4)],
+        (2, False, None, None),
+        (3, True, 4, 0),
+        *[(4, False, None, None)] * 2,
     ]
 
 
