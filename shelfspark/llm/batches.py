@@ -85,10 +85,14 @@ class Words(NamedTuple):
         return np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))[offsets]
 
     def hashes(self) -> np.ndarray:
-        """A hash of each word's length and its first, middle and last eight bytes."""
+        """A hash of all bytes of each word. The first, middle and last eight are all that most words have."""
         values = self.eight_bytes_at(self.starts) & LOW_BYTES[np.minimum(self.lengths, 8)]
         long = np.flatnonzero(self.lengths > 8)
         starts, rest = self.starts[long], self.lengths[long] - 8
-        ending = mix(self.eight_bytes_at(starts + rest)) + rest.astype(np.uint64)
+        ending = mix(mix(self.eight_bytes_at(starts + rest)) + rest.astype(np.uint64))
         values[long] ^= mix(self.eight_bytes_at(starts + rest // 2) ^ ending)
+        longer = long[rest > 16]
+        word, piece = runs(self.lengths[longer] // 8)
+        pieces = self.eight_bytes_at(self.starts[longer[word]] + 8 * piece)
+        np.add.at(values, longer[word], mix(pieces ^ mix(piece.astype(np.uint64))))
         return mix(values)

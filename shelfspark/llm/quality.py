@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from shelfspark.llm.batches import bounded_slices, sigmoid, text_slices
 from shelfspark.llm.documents import bounded_sample, for_python, read_corpus_table, readable
 from shelfspark.llm.label_model import LabelModel, fit_label_model
-from shelfspark.llm.text_features import FEATURE_BITS, MEASURES, Features, hashed_features, text_measures
+from shelfspark.llm.text_features import (
+    DRAWN_OUT_BUCKET,
+    FEATURE_BITS,
+    MEASURES,
+    Features,
+    hashed_features,
+    text_measures,
+)
 from shelfspark.scratch import checkpoint, release
 from shelfspark.session import ship_with_tasks
 
@@ -39,6 +46,9 @@ THRESHOLD = 0.5
 
 _STEPS, _BATCH_SIZE, _LEARNING_RATE, _MOMENTUM = 400, 128, 1.5, 0.9
 
+# A sample may hold no text like 'aaaaaaaa...' to learn from, so such words start with this weight and not with 0.
+_DRAWN_OUT_WEIGHT = -6.0
+
 # Fitting fetches about this many features at a time, of 8 bytes each. That bounds its memory and changes no weight.
 _FEATURES_PER_FETCH = 1 << 23
 
@@ -101,6 +111,7 @@ def _fit_scorer(sample: DataFrame, index: pa.Table, targets: np.ndarray) -> tupl
     features = (text for part in parts for text in _fetch_features(sample, draws[order[part]]))
 
     parameters, velocity = np.zeros((2, (1 << FEATURE_BITS) + 1), np.float32)
+    parameters[DRAWN_OUT_BUCKET] = _DRAWN_OUT_WEIGHT
     for batch in batches:
         velocity *= _MOMENTUM
         for target, (buckets, values) in zip(targets[batch], features):
@@ -117,7 +128,7 @@ def fit_quality_model(
     """Fit the label model on the votes of all documents, and the scorer on at most `max_training_rows` distinct texts.
 
     Spark reduces the votes to a count per pattern, of which there are at most 3 to the power of the labellers. Texts
-    without a word take no part; with no other text, the model gives every text that has a word 0.5.
+    without a word take no part; with no other text, the model gives every text of ordinary words 0.5.
     """
     texts = documents.select(readable("text").alias("text"))
     patterns = _with_votes(for_python(texts), labellers).groupBy("votes").count().orderBy("votes").toArrow()
@@ -155,7 +166,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that score at least `threshold`, by default under a model fitted on these very documents.
 
-    Only the text decides: ids may be null or repeat, and all columns are passed on. An empty table gives no rows.
+    Only the whole text decides: ids may be null or repeat, and all columns are passed on. No rows give no rows.
     """
     return documents.where(quality_score("text", model or fit_quality_model(documents)) >= threshold)
 

@@ -40,10 +40,17 @@ _MEMBERS = {
 }
 _BYTE_KINDS = bytes(next((kind for kind in _MEMBERS if byte in _MEMBERS[kind]), _SYMBOL) for byte in range(256))
 
+# A long word is drawn out if nearly all its bytes equal those twelve places on, as they do where up to four repeat.
+_DRAWN_OUT_BYTES, _PERIOD, _REPEATED_SHARE = 24, 12, 0.9
+
+# All drawn-out words have one shape, which falls into this bucket.
+DRAWN_OUT_BUCKET = (1 << FEATURE_BITS) - 1
+
 
 class _WordTraits(NamedTuple):
     """Per word: the number of its `text`, its hash and that of its pair with the word before, its length, the kinds of
-    all its bytes and of its last two, and whether it repeats one of the two words before it or ends a line.
+    all its bytes and of its last two, and whether it repeats one of the two words before it, ends a line or is drawn
+    out.
     """
 
     text: np.ndarray
@@ -55,6 +62,7 @@ class _WordTraits(NamedTuple):
     last: np.ndarray
     echoed: np.ndarray
     ends_line: np.ndarray
+    drawn_out: np.ndarray
 
 
 class Features(NamedTuple):
@@ -70,6 +78,14 @@ def _previous(values: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.roll(values, 1) * (np.diff(text, prepend=-1) == 0)
 
 
+def _drawn_out(words: Words) -> np.ndarray:
+    long, data = np.flatnonzero(words.lengths >= _DRAWN_OUT_BYTES), np.frombuffer(words.data, np.uint8)
+    word, place = runs(words.lengths[long] - _PERIOD)
+    offsets = words.starts[long[word]] + place
+    repeats = np.bincount(long[word], data[offsets] == data[offsets + _PERIOD], len(words.lengths))
+    return (repeats > 0) & (repeats >= _REPEATED_SHARE * (words.lengths - _PERIOD))
+
+
 def _word_traits(texts: pa.Array) -> _WordTraits:
     words = Words.split(texts)
     (text, _), hashes, ends = runs(np.diff(words.bounds)), words.hashes(), words.starts + words.lengths
@@ -85,6 +101,7 @@ def _word_traits(texts: pa.Array) -> _WordTraits:
         last=kinds[ends - 1],
         echoed=(hashes == before) | (hashes == _previous(before, text)),
         ends_line=(following == 0x0A) | (following == 0x0D),
+        drawn_out=_drawn_out(words),
     )
 
 
@@ -101,7 +118,7 @@ def text_measures(texts: pa.Array) -> pa.Array:
     def count(chosen: np.ndarray) -> np.ndarray:
         return np.bincount(traits.text[chosen], minlength=len(texts))
 
-    symbols = (traits.kinds & _SYMBOL > 0) | (traits.last & traits.before_last == _STOP)
+    symbols = (traits.kinds & _SYMBOL > 0) | (traits.last & traits.before_last == _STOP) | traits.drawn_out
     capitals = (traits.kinds & (_UPPER | _LOWER) == _UPPER) & (traits.length > 1)
     letters = (traits.kinds & (_LOWER | _UPPER | _UNCASED) > 0) & (traits.kinds & _DIGIT == 0)
     plain = letters & ~(symbols | capitals | traits.echoed)
@@ -137,6 +154,7 @@ def hashed_features(texts: pa.Array) -> Features:
     size_class = np.minimum(traits.length // 5, 3)
     parts = (traits.kinds, traits.before_last & (_STOP | _SYMBOL), traits.last, traits.echoed, size_class)
     shapes = mix(sum(part.astype(np.uint64) << 8 * place for place, part in enumerate(parts, 1)))
+    shapes[traits.drawn_out] = DRAWN_OUT_BUCKET << 64 - FEATURE_BITS
     hashes = np.concatenate([traits.word, shapes, mix(shapes + 3 * _previous(shapes, traits.text))])
     rows, buckets, counts = _tally(np.tile(traits.text, 3), hashes, FEATURE_BITS)
     shares = counts / np.bincount(traits.text)[rows]

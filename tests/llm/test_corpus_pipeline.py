@@ -46,5 +46,6 @@ def test_every_stage_takes_odd_rows_and_extra_columns(spark, tmp_path, stage, ke
     assert result.columns == rows.columns or stage == STAGES[-1][0]
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
-    assert run(spark, write_corpus(tmp_path, [])).isEmpty()
+def test_an_empty_corpus_passes_through_all_stages_and_a_changed_one_is_computed_again(spark, tmp_path):
+    assert run(spark, write_corpus(tmp_path, []), f"{tmp_path}/out").isEmpty()
+    assert tuples(run(spark, write_corpus(tmp_path, CLEAN[1:3]), f"{tmp_path}/out"), "doc_id") == [(0,), (1,)]
