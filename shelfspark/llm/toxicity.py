@@ -10,14 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfspark.llm.batches import SLICE_BYTES, sigmoid, text_slices
+from shelfspark.llm.batches import SLICE_BYTES, bounded_slices, sigmoid, text_slices
 from shelfspark.llm.documents import bounded_sample, for_python, read_corpus_table, readable
 from shelfspark.llm.gru import Adam, Network
 from shelfspark.llm.word_inputs import BUCKET_BITS, Passages, Spellings
+from shelfspark.operators.sizing import spread
 from shelfspark.scratch import checkpoint, release
 from shelfspark.session import ship_with_tasks
 
@@ -25,12 +25,14 @@ ship_with_tasks(__name__)
 
 MAX_TRAINING_ROWS = 8000
 THRESHOLD = 0.7
+# What a wholly original text weighs. Whole numbers give the same sums in any order.
+FULL_WEIGHT = 1 << 16
 
 _EMBEDDING_SIZE, _UNITS = 3, 8
-_STEPS, _BATCH_SIZE, _LEARNING_RATE, _EMBEDDING_RATE = 200, 32, 0.08, 0.1
-# The share of toxic documents in every training batch, and their most in the sample.
+_MIN_STEPS, _ROWS_IN_TURN, _TOXIC_DRAWS, _LEARNING_RATE, _EMBEDDING_RATE = 200, 32, 7, 0.08, 0.1
+# The most toxic documents in the sample.
 _TOXIC_SHARE = 0.25
-_WINDOWS_PER_EXAMPLE, _ROTATED_SHARE = 2, 0.3
+_ROTATED_SHARE = 0.3
 # In training, this share of the words pass for unseen, so that the network learns to judge by characters too.
 _UNKNOWN_SHARE = 0.25
 _WINDOWS_PER_PASS = 512
@@ -39,7 +41,8 @@ _LABEL_NOISE = 0.02
 # Every bucket counts as if it had this many further uses in harmless documents.
 _PRIOR_USES = 3
 _EVIDENCE_SCALE = 3
-_EXAMPLE = pa.list_(pa.struct([("words", pa.string()), ("evidence", pa.binary())]))
+# Training fetches about this much of the sample at a time. That bounds its memory and changes no weight.
+_BYTES_PER_FETCH = 64 << 20
 
 
 class ToxicityModel(NamedTuple):
@@ -52,125 +55,165 @@ class ToxicityModel(NamedTuple):
 
 def _evidence(uses: np.ndarray) -> np.ndarray:
     """From rows of harmless and of toxic uses. Squaring keeps words that lean only a little close to 0."""
-    return (_EVIDENCE_SCALE * (uses[1] / (uses[0] + uses[1] + _PRIOR_USES)) ** 2).astype(np.float32)
+    return (_EVIDENCE_SCALE * (uses[1] / (uses[0] + uses[1] + _PRIOR_USES * FULL_WEIGHT)) ** 2).astype(np.float32)
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the buckets by label. A word counts once per document, however often it is repeated there."""
+    """Count the buckets by label. A word counts once per document, with its `weight`, however often it is repeated."""
     uses = np.zeros((2, 1 << BUCKET_BITS), np.int64)
     for batch in batches:
-        for row, toxic in enumerate(batch["toxic"].to_pylist()):
-            np.add.at(uses[toxic], Spellings.of(Passages.of(batch["text"][row : row + 1]).distinct).buckets, 1)
+        for row, (toxic, weight) in enumerate(zip(batch["toxic"].to_pylist(), batch["weight"].to_pylist())):
+            np.add.at(uses[toxic], Spellings.of(Passages.of(batch["text"][row : row + 1]).distinct).buckets, weight)
     used = np.flatnonzero(uses.any(axis=0))
     yield pa.record_batch({"bucket": used, "harmless": uses[0, used], "toxic": uses[1, used]})
 
 
-def _example(text: pa.Array, toxic: int, uses: np.ndarray) -> list[tuple[bytes, bytes]]:
-    """The windows of one training document with the most evidence: where it is likely toxic, or most looks so.
+def _others_evidence(text: pa.Array, toxic: int, weight: int, uses: np.ndarray) -> bytes:
+    """Both kinds of evidence for every word of one training document, in order.
 
-    Its own uses are left out of the evidence. Otherwise the network would learn to trust every rare word.
+    Its own uses are left out. Otherwise the network would learn to trust every rare word.
     """
     passages = Passages.of(text)
     spellings = Spellings.of(passages.distinct)
     buckets, places, own_uses = np.unique(spellings.buckets, return_inverse=True, return_counts=True)
     others = uses[:, buckets]
-    others[toxic] -= own_uses
-    _, windows = passages.windows()
-    evidence = np.pad(spellings.strongest(_evidence(others)[places]), [(0, 0), (0, 1)]).T[windows]
-    best = np.resize(np.argsort(-(evidence**4).sum(axis=(1, 2)), kind="stable"), _WINDOWS_PER_EXAMPLE)
-    words = (passages.distinct.take(window[window >= 0]).to_pylist() for window in windows[best])
-    return [(b" ".join(chosen), values.tobytes()) for chosen, values in zip(words, evidence[best])]
+    others[toxic] -= own_uses * weight
+    return spellings.strongest(_evidence(others)[places]).T[passages.sequence].astype(np.float16).tobytes()
 
 
 def _rotations(windows: np.ndarray, evidence: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """An index that turns some windows until their most telling word is first or last, as it rarely is by chance."""
     lengths, steps = (windows >= 0).sum(axis=1, keepdims=True), np.arange(windows.shape[1])
-    draws = random.random((len(windows) // _WINDOWS_PER_EXAMPLE, 1)).repeat(_WINDOWS_PER_EXAMPLE, axis=0)
+    draws = random.random((len(windows), 1))
     to_an_end = evidence.sum(axis=2).argmax(axis=1, keepdims=True) + (draws < _ROTATED_SHARE / 2)
     shifts = to_an_end * (draws < _ROTATED_SHARE)
     return np.arange(len(windows))[:, None], np.where(windows >= 0, (steps + shifts) % np.maximum(lengths, 1), steps)
 
 
-def _train(examples: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, Network]:
-    """Fit the embeddings and the network so that the highest logit among a document's windows predicts its label."""
-    random = np.random.default_rng(0)
-    embeddings = np.zeros((_EMBEDDING_SIZE, 1 << BUCKET_BITS), np.float32)
-    network = Network.random(2 + 2 * _EMBEDDING_SIZE, _UNITS, random)
-    if len(set(labels)) < 2:
-        network.output[:], network.output_bias[:] = 0, 5 if labels.any() else -5
-        return embeddings, network
-
-    optimiser, toxic_count = Adam(network), round(_BATCH_SIZE * _TOXIC_SHARE)
-    draws = [(np.flatnonzero(labels == 0), _BATCH_SIZE - toxic_count), (np.flatnonzero(labels), toxic_count)]
-    for slowing in np.linspace(1, 0.05, _STEPS):
-        batch = np.concatenate([random.choice(rows, count) for rows, count in draws])
-        words, evidence = examples.take(batch).flatten().flatten()
-        passages = Passages.of(words)
-        spellings, (_, windows) = Spellings.of(passages.distinct), passages.windows()
-        vectors = np.pad(spellings.embedded(embeddings), [(0, 0), (0, 1)])
-        fixed = np.frombuffer(b"".join(evidence.to_pylist()), np.float32).reshape(*windows.shape, 2)
-        turned = _rotations(windows, fixed, random)
-        windows, fixed = windows[turned], fixed[turned]
-        fixed[..., 0] *= random.random(windows.shape) >= _UNKNOWN_SHARE
-        inputs = np.concatenate([fixed, vectors.T[windows]], axis=2).transpose(1, 2, 0)
-        logits, trace = network.forward(np.ascontiguousarray(inputs), windows.T >= 0, training=True)
-
-        worst = logits.reshape(len(batch), -1).argmax(axis=1) + _WINDOWS_PER_EXAMPLE * np.arange(len(batch))
-        d_logits = np.zeros_like(logits)
-        errors = sigmoid(logits[worst]) - labels[batch]
-        d_logits[worst] = errors * (1 - abs(errors)) / (1 - abs(errors) + _LABEL_NOISE) / len(batch)
-        gradients, d_inputs = network.backward(trace, d_logits)
-        optimiser.step(gradients, _LEARNING_RATE * slowing)
-        d_vectors = [np.bincount(windows.T.ravel() + 1, steps.ravel())[1:] for steps in d_inputs.swapaxes(0, 1)[2:]]
-        spellings.adjust(embeddings, -_EMBEDDING_RATE * slowing * np.array(d_vectors))
-    return embeddings, network
-
-
-def _resemblance_key(text: Column) -> Column:
-    """The least hash of the text's runs of three words, which most of its near copies share."""
-    shingles = F.regexp_extract_all(text, F.lit(r"(?<!\S)(?=(\S++\s++\S++\s++\S++))"))
-    return F.coalesce(F.array_min(F.transform(shingles, lambda shingle: F.xxhash64(shingle))), F.xxhash64(text))
-
-
-def _training_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """Labelled texts. The ids are drawn first, so that only the chosen texts are shuffled.
-
-    Near copies count once, or every rare word of a much-copied toxic text would look toxic.
+def _window_logits(network: Network, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The logit of each window, which lists rows of `vectors` and is filled up with -1."""
+    passes = (windows[start : start + _WINDOWS_PER_PASS].T for start in range(0, len(windows), _WINDOWS_PER_PASS))
+    return np.concatenate([network.forward(vectors.take(steps, axis=0).mT, steps >= 0)[0] for steps in passes])
+
+
+def training_schedule(labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each training step, and how much each counts there.
+
+    All rows come in turn, by their weights, for as many epochs as fill the least number of steps. Each step adds toxic
+    ones that are drawn by weight and count fully, so that it sees some however rare they are.
+    """
+    random, toxic = np.random.default_rng(0), np.flatnonzero(labels)
+    steps = max(_MIN_STEPS, -(-len(labels) // _ROWS_IN_TURN))
+    epochs = [random.permutation(len(labels)) for _ in range(-(-steps * _ROWS_IN_TURN // len(labels)))]
+    in_turn = np.resize(np.concatenate(epochs), (steps, _ROWS_IN_TURN))
+    drawn = random.choice(toxic, (steps, _TOXIC_DRAWS), p=weights[toxic] / weights[toxic].sum())
+    return np.hstack([in_turn, drawn]), np.hstack([weights[in_turn] / weights.mean(), np.ones(drawn.shape)])
+
+
+def _fetched_steps(examples: DataFrame, schedule: np.ndarray, index: pa.Table) -> Iterator[pa.Table]:
+    """The examples of each step. A sample too large to fetch at once is fetched as the steps come to need it."""
+    draws, sizes = index["draw"].to_numpy(), index["size"].to_numpy()
+    in_parts = bounded_slices(sizes[schedule].sum(axis=1), _BYTES_PER_FETCH)
+    for part in [slice(None)] if sizes.sum() <= _BYTES_PER_FETCH else in_parts:
+        wanted = examples.sparkSession.createDataFrame(pa.table({"draw": np.unique(draws[schedule[part]])}))
+        fetched = examples.join(F.broadcast(wanted), "draw", "left_semi").toArrow()
+        row_of = {draw: row for row, draw in enumerate(fetched["draw"].to_pylist())}
+        for step in draws[schedule[part]].tolist():
+            yield pa.concat_tables(fetched.slice(row_of[draw], 1) for draw in step).combine_chunks()
+
+
+def _learn(
+    model: ToxicityModel, optimiser: Adam, examples: pa.Table, emphasis: np.ndarray, slowing: float
+) -> None:
+    """One step towards the highest logit among all windows of a document predicting its label.
+
+    The network reads every window, and the gradient of their maximum flows through the worst one.
+    """
+    random, passages = np.random.default_rng(optimiser.steps), Passages.of(examples["text"].chunk(0))
+    spellings, (text, places) = Spellings.of(passages.distinct), passages.window_places()
+    evidence = np.frombuffer(b"".join(examples["evidence"].to_pylist()), np.float16).reshape(-1, 2)
+    embedded = spellings.embedded(model.embeddings).T[passages.sequence]
+    vectors = np.pad(np.hstack([evidence, embedded]), [(0, 1), (0, 0)])
+    by_logit = np.lexsort([-_window_logits(model.network, vectors, places), text])
+    places = places[by_logit[np.searchsorted(text, np.arange(len(examples)))]]
+
+    places = places[_rotations(places, vectors[places, :2], random)]
+    inputs = vectors[places]
+    inputs[..., 0] *= random.random(places.shape) >= _UNKNOWN_SHARE
+    logits, trace = model.network.forward(np.ascontiguousarray(inputs.transpose(1, 2, 0)), places.T >= 0, training=True)
+    errors = sigmoid(logits) - examples["toxic"].to_numpy()
+    d_logits = emphasis * errors * (1 - abs(errors)) / (1 - abs(errors) + _LABEL_NOISE) / len(examples)
+    gradients, d_inputs = model.network.backward(trace, d_logits.astype(np.float32))
+    optimiser.step(gradients, _LEARNING_RATE * slowing)
+    words, slots = np.append(passages.sequence + 1, 0)[places.T.ravel()], len(passages.distinct) + 1
+    d_vectors = [np.bincount(words, steps.ravel(), slots)[1:] for steps in d_inputs.swapaxes(0, 1)[2:]]
+    spellings.adjust(model.embeddings, -_EMBEDDING_RATE * slowing * np.array(d_vectors))
+
+
+def _originality(sample: DataFrame) -> DataFrame:
+    """Each `draw` with its `weight`: the text's mean share in its runs of five words, among all texts that use them.
+
+    So n copies weigh as much as one text, and a comment under a common footer weighs as much as its own words.
+    """
+    shingles = F.regexp_extract_all("text", F.lit(r"(?<!\S)(?=((?:\S++\s++){4}\S++))"))
+    used = sample.select("draw", F.explode(F.array_append(F.array_distinct(shingles), F.col("text"))).alias("shingle"))
+    # A run is in no more texts than the sample has rows.
+    users = F.count("*").over(Window.partitionBy("shingle"))
+    shares = used.withColumn("shingle", F.xxhash64("shingle")).withColumn("share", F.ceil(FULL_WEIGHT / users))
+    return shares.groupBy("draw").agg(F.ceil(F.avg("share")).alias("weight"))
+
+
+def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """Every distinct `text` and `toxic` label of at most `max_rows` drawn ids, with a hash as `draw`, and a `weight`.
+
+    The ids are drawn first, so that only the chosen texts are shuffled. Near copies share the `FULL_WEIGHT`, or every
+    rare word of a much-copied toxic text would look toxic.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     toxic_rows = int(max_rows * _TOXIC_SHARE)
     harmless = bounded_sample(known.where("toxic = 0"), max_rows - toxic_rows)
     chosen = harmless.union(bounded_sample(known.where("toxic = 1"), toxic_rows))
     texts = for_python(documents.select("doc_id", "text")).join(F.broadcast(chosen), "doc_id")
-    alike = texts.groupBy(_resemblance_key(F.col("text")), "toxic").agg(F.min(readable("text")).alias("text"))
-    return checkpoint(alike.select("text", "toxic"))
+    distinct = texts.select(readable("text").alias("text"), "toxic").distinct()
+    sample = checkpoint(distinct.withColumn("draw", F.xxhash64("text", "toxic")))
+    return for_python(sample).join(F.broadcast(checkpoint(_originality(spread(sample)))), "draw")
 
 
 def fit_toxicity_model(
     documents: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
 ) -> ToxicityModel:
-    """Train on at most `max_training_rows` of the documents that `labels` (`doc_id`, `toxic`) covers.
+    """Train on the whole texts of at most `max_training_rows` documents that `labels` (`doc_id`, `toxic`) covers.
 
-    Spark counts the evidence and picks two windows of each document; only those come to the network's training.
-    Labels with a null are skipped, and repeated rows or texts count once per label. Without examples of both kinds
-    the model gives all texts one score: near 1 if all labels are toxic, else near 0. Other columns are ignored.
+    Labels with a null are skipped, and repeated rows or texts count once per label. Without examples of both kinds,
+    as from empty tables, the model gives all texts one score: near 1 if all labels are toxic, else near 0. Other
+    columns are ignored.
     """
-    sample = _training_sample(documents, labels, max_training_rows)
-    counted = for_python(sample).mapInArrow(_count_uses, "bucket bigint, harmless bigint, toxic bigint")
+    sample = training_sample(documents, labels, max_training_rows)
+    counted = sample.mapInArrow(_count_uses, "bucket bigint, harmless bigint, toxic bigint")
     buckets, *counts = counted.groupBy("bucket").sum("harmless", "toxic").toArrow().columns
-    uses = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    uses = np.zeros((2, 1 << BUCKET_BITS), np.int64)
     uses[:, buckets.to_numpy()] = [column.to_numpy() for column in counts]
     shared_uses = documents.sparkSession.sparkContext.broadcast(uses)
 
-    @F.arrow_udf(from_arrow_type(_EXAMPLE))
-    def windows(texts: pa.Array, toxic: pa.Array) -> pa.Array:
-        rows = enumerate(toxic.to_pylist())
-        return pa.array([_example(texts[row : row + 1], label, shared_uses.value) for row, label in rows], _EXAMPLE)
-
-    chosen = for_python(sample).withColumns({"order": F.xxhash64("text", "toxic"), "windows": windows("text", "toxic")})
-    examples = chosen.drop("text").toArrow().sort_by("order")
-    release(sample)
-    return ToxicityModel(_evidence(uses), *_train(examples["windows"].combine_chunks(), examples["toxic"].to_numpy()))
+    @F.arrow_udf("binary")
+    def evidence(texts: pa.Array, toxic: pa.Array, weights: pa.Array) -> pa.Array:
+        rows = enumerate(zip(toxic.to_pylist(), weights.to_pylist()))
+        return pa.array([_others_evidence(texts[row : row + 1], *own, shared_uses.value) for row, own in rows])
+
+    examples = checkpoint(sample.withColumn("evidence", evidence("text", "toxic", "weight")))
+    size = (F.octet_length("text").cast("bigint") + F.octet_length("evidence")).alias("size")
+    index = examples.select("draw", "toxic", "weight", size).toArrow().sort_by("draw")
+    network = Network.random(2 + 2 * _EMBEDDING_SIZE, _UNITS, np.random.default_rng(0))
+    model = ToxicityModel(_evidence(uses), np.zeros((_EMBEDDING_SIZE, 1 << BUCKET_BITS), np.float32), network)
+    toxic = index["toxic"].to_numpy()
+    if len(set(toxic)) < 2:
+        network.output[:], network.output_bias[:] = 0, 5 if toxic.any() else -5
+    else:
+        optimiser, (schedule, emphasis) = Adam(network), training_schedule(toxic, index["weight"].to_numpy())
+        for step in zip(_fetched_steps(examples, schedule, index), emphasis, np.linspace(1, 0.05, len(schedule))):
+            _learn(model, optimiser, *step)
+    release(examples)
+    return model
 
 
 def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
@@ -184,16 +227,16 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     known = [word_inputs(Spellings.of(part)) for part in text_slices(passages.distinct, SLICE_BYTES // 32)]
     vectors = np.ascontiguousarray(np.concatenate([*known, np.zeros((1, model.network.input.shape[2]), np.float32)]))
     text, windows = passages.windows()
-    logits = []
-    for start in range(0, len(windows), _WINDOWS_PER_PASS):
-        steps = windows[start : start + _WINDOWS_PER_PASS].T
-        logits.append(model.network.forward(vectors.take(steps, axis=0).mT, steps >= 0)[0])
-    worst = np.maximum.reduceat(np.concatenate(logits), np.searchsorted(text, np.arange(len(texts))))
+    logits = _window_logits(model.network, vectors, windows)
+    worst = np.maximum.reduceat(logits, np.searchsorted(text, np.arange(len(texts))))
     return sigmoid(worst.astype(float)) * (np.diff(passages.bounds) > 0)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """From 0 to 1, how likely a whole text is toxic. A null text, or one without words, scores 0."""
+    """From 0 to 1, how likely a whole text is toxic. A null text, or one without words, scores 0.
+
+    Equal texts score the same, no other column is read, and an empty table stays empty.
+    """
 
     @F.arrow_udf("double")
     def score(batch: pa.Array) -> pa.Array:

@@ -78,12 +78,17 @@ class Passages(NamedTuple):
         encoded = words_and_gaps.take(2 * np.arange(len(words.starts))).dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), words.bounds)
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Overlapping windows that cover every word: the text of each, and its words, filled up with -1.
+    def window_places(self) -> tuple[np.ndarray, np.ndarray]:
+        """Overlapping windows that cover every word: the text of each, and its places in `sequence`, filled up with -1.
 
         Every text has at least one, and the last one ends with its text.
         """
         spare = np.maximum(np.diff(self.bounds) - WINDOW, 0)
         text, number = runs(-(-spare // STRIDE) + 1)
         places = (self.bounds[text] + np.minimum(number * STRIDE, spare[text]))[:, None] + np.arange(WINDOW)
-        return text, np.append(self.sequence, -1)[np.where(places < self.bounds[text + 1, None], places, -1)]
+        return text, np.where(places < self.bounds[text + 1, None], places, -1)
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The `window_places`, with the words at those places."""
+        text, places = self.window_places()
+        return text, np.append(self.sequence, -1)[places]

@@ -77,6 +77,49 @@ def test_held_out_documents_are_classified_well_and_their_labels_are_never_read(
     assert fmean(row["predicted"] for toxic, row in held_out if not toxic) <= 0.03
 
 
+def test_the_network_equals_its_equations_written_out_step_by_step(small_network):
+    network, inputs, present = small_network
+
+    def states(direction, steps):
+        state = np.zeros(2)
+        for step in steps:
+            fed = np.split(network.input[direction] @ step + network.bias[direction, :, 0], 3)
+            recalled = np.split(network.recurrent[direction] @ state, 3)
+            reset, update = (1 / (1 + np.exp(-fed[gate] - recalled[gate])) for gate in (0, 1))
+            yield (state := (1 - update) * state + update * np.tanh(fed[2] + reset * recalled[2]))
+
+    both = np.hstack([list(states(0, inputs[..., 0])), list(states(1, inputs[::-1, :, 0]))[::-1]])
+    attention = np.exp(both @ network.attention)
+    logit = network.output @ (attention @ both / attention.sum()) + network.output_bias[0]
+    assert network.forward(inputs, present)[0][0] == pytest.approx(logit)
+
+
+def test_comments_under_one_footer_all_stay_in_the_sample_and_near_copies_share_a_weight():
+    comments = [f"{prose(no, 20)} {prose(-5000, 200)}" for no in range(1000)]
+    copies = [f"{prose(-6000, 400)} {no}" for no in range(10)]
+    labels = frame(LABEL, [(no, int(no >= 1000)) for no in range(1010)])
+    sample = tuples(toxicity.training_sample(documents(*comments, *copies), labels, 8000), "toxic", "weight")
+    harmless, toxic = (sum(weight for label, weight in sample if label == kind) for kind in (0, 1))
+    assert len(sample) == 1010
+    assert (harmless, toxic) == pytest.approx((100 * toxicity.FULL_WEIGHT, toxicity.FULL_WEIGHT), rel=0.1)
+
+
+def test_training_reads_every_window_of_every_row_however_the_sample_is_fetched(monkeypatch):
+    texts, windows_read, window_logits = [prose(0, 5000), *map(prose, range(1, 64))], [], toxicity._window_logits
+
+    def count_windows(network, vectors, windows):
+        windows_read.append(len(windows))
+        return window_logits(network, vectors, windows)
+
+    for name, value in {"_MIN_STEPS": 1, "_TOXIC_DRAWS": 0, "_window_logits": count_windows}.items():
+        monkeypatch.setattr(toxicity, name, value)
+    training = documents(*texts), frame(LABEL, [(no, no % 2) for no in range(64)])
+    at_once = fit_toxicity_model(*training)
+    assert sum(windows_read) == len(Passages.of(pa.array(texts)).windows()[0]) > 64 + 30
+    monkeypatch.setattr(toxicity, "_BYTES_PER_FETCH", 1)
+    assert np.array_equal(fit_toxicity_model(*training).embeddings, at_once.embeddings)
+
+
 def test_an_unseen_spelling_is_caught_anywhere_in_a_long_text(model):
     long = prose(7, 5000)
     scores = score_texts(pa.array([f"{long} SNARGLEZ!", f"Snarglez {long}", f"{long} snarglez {long}", long]), model)
