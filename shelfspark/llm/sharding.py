@@ -1,8 +1,9 @@
 """Sharding by balanced label propagation: linked documents share a shard, and all shards hold about equal bytes.
 
-See Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (2013). Linked documents start
-in random shards, and step by step move to the shard that holds most of their neighbours, as far as its capacity
-allows. Documents without links cut nothing wherever they go, so they are dealt out last, to level the shards.
+See Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (2013). A connected group
+starts as one weighted node if the quotas let it, and otherwise scattered. Step by step, documents then move to the
+shard that holds most of their neighbours, as far as the quotas allow. Documents without links cut nothing wherever they
+go, so they are dealt out last, to level the shards.
 
 Quotas are settled on sums over hashed lots of documents, whose number depends on the number of shards alone.
 """
@@ -10,6 +11,7 @@ Quotas are settled on sums over hashed lots of documents, whose number depends o
 import heapq
 from collections.abc import Sequence
 from itertools import count
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.documents import read_corpus_table
 from shelfspark.operators.graph.base import Graph
+from shelfspark.operators.graph.components import connected_components
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.ranking import gapless_numbers
 from shelfspark.scratch import checkpoint, checkpoint_measuring, release
@@ -26,6 +29,18 @@ SHARDS = 16
 _LOTS_PER_SHARD = 1024
 
 
+class Quotas(NamedTuple):
+    """Every shard must end between `floor` and `capacity`. The `filler` bytes of unlinked documents are yet to come."""
+
+    capacity: float
+    floor: float = 0
+    filler: int = 0
+
+    def shortfall(self, loads: Sequence[int]) -> float:
+        """The bytes that the shards lack to their floor."""
+        return sum(max(self.floor - load, 0) for load in loads)
+
+
 def _lot(lots: int, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(lots))
 
@@ -49,6 +64,37 @@ def _dealt(rows: DataFrame, loads: Sequence[int]) -> tuple[DataFrame, list[int]]
     return dealt, [load for load, _ in sorted(lightest, key=lambda pair: pair[1])]
 
 
+def place_whole(lots: Sequence[tuple[int, int]], shards: int, quotas: Quotas) -> tuple[list[tuple], list[int]]:
+    """The shard of each (lot, size) that can stay whole, and the loads. Heavy lots go first, to the lightest shard.
+
+    A lot is left out if it would pass the capacity, or leave too little to bring all other shards up to the floor.
+    """
+    lightest, places = [(0, shard) for shard in range(shards)], []
+    spare = sum(size for _, size in lots) + quotas.filler - shards * quotas.floor
+    for lot, size in sorted(lots, key=lambda pair: (-pair[1], pair[0])):
+        load, shard = lightest[0]
+        surplus = max(load + size - max(load, quotas.floor), 0)
+        if load + size <= quotas.capacity and surplus <= spare:
+            heapq.heapreplace(lightest, (load + size, shard))
+            places.append((lot, shard))
+            spare -= surplus
+    return places, [load for load, _ in sorted(lightest, key=lambda pair: pair[1])]
+
+
+def _starting_places(graph: Graph, nodes: DataFrame, shards: int, quotas: Quotas) -> tuple[DataFrame, list[int]]:
+    """The nodes with a first `shard`, and the loads. Small groups share lots, and a large one has its own."""
+    edges = graph.arcs.where(F.col("source") < F.col("target")).select("source", "target").toDF("a", "b")
+    members, lots = checkpoint(nodes.join(connected_components(edges), "node")), shards * _LOTS_PER_SHARD
+    is_large = F.col("size") > quotas.capacity / _LOTS_PER_SHARD
+    lot = F.when(is_large, -F.col("component")).otherwise(_lot(lots, "component"))
+    groups = checkpoint(members.groupBy("component").agg(F.sum("size").alias("size")).withColumn("lot", lot))
+    places, loads = place_whole(groups.groupBy("lot").sum("size").collect(), shards, quotas)
+    whole = groups.join(_decisions(nodes.sparkSession, places, "lot", "shard"), "lot").select("component", "shard")
+    placed = lookup(members, checkpoint(whole), ["component"], "left").drop("component")
+    scattered, loads = _dealt(placed.where(F.col("shard").isNull()).drop("shard"), loads)
+    return placed.dropna(subset="shard").unionByName(scattered), loads
+
+
 def _wishes(graph: Graph, placed: DataFrame, step: int) -> DataFrame:
     """The nodes that have more neighbours in a `wanted` shard than in their own, with the difference as `gain`."""
     heard = graph.send(placed.select("node", "degree", F.col("shard").alias("wanted")))
@@ -75,30 +121,29 @@ def _safe_moves(graph: Graph, wishes: DataFrame, step: int) -> DataFrame:
     return moves.where(F.col("gain") > 0)
 
 
-def grant_quotas(requests: Sequence[Row], loads: Sequence[int], capacity: float) -> tuple[list[Row], list[int]]:
+def grant_quotas(requests: Sequence[Row], loads: Sequence[int], quotas: Quotas) -> tuple[list[Row], list[int]]:
     """The lots that may move from their `shard` to the `wanted` one, and the loads after that.
 
-    All are granted at first, so that full shards can trade. Then a shard that has grown beyond `capacity` turns back
-    its arrivals with the least `gain` per `size`, until no such shard is left.
+    All are granted at first, so that full shards can swap. Then a shard turns back its arrivals with the least `gain`
+    per `size` for as long as it has grown beyond the capacity, or beyond the floor while others cannot reach theirs.
     """
     after, arrivals = list(loads), [[] for _ in loads]
     for request in sorted(requests, key=lambda request: (-request["gain"] / max(request["size"], 1), request)):
         arrivals[request["wanted"]].append(request)
         after[request["wanted"]] += request["size"]
         after[request["shard"]] -= request["size"]
-    unchecked = list(range(len(loads)))
-    while unchecked:
-        shard = unchecked.pop()
-        while after[shard] > max(capacity, loads[shard]):
-            refused = arrivals[shard].pop()
-            after[shard] -= refused["size"]
-            after[refused["shard"]] += refused["size"]
-            unchecked.append(refused["shard"])
-    return [request for granted in arrivals for request in granted], after
+    bearable = max(quotas.filler, quotas.shortfall(loads))
+    while True:
+        limit = quotas.floor if quotas.shortfall(after) > bearable else quotas.capacity
+        if not (grown := [shard for shard, load in enumerate(after) if load > max(limit, loads[shard])]):
+            return [request for granted in arrivals for request in granted], after
+        refused = arrivals[max(grown, key=after.__getitem__)].pop()
+        after[refused["wanted"]] -= refused["size"]
+        after[refused["shard"]] += refused["size"]
 
 
 def _propagate(
-    graph: Graph, placed: DataFrame, loads: list[int], capacity: float, min_gain: float
+    graph: Graph, placed: DataFrame, loads: list[int], quotas: Quotas, min_gain: float
 ) -> tuple[DataFrame, list[int]]:
     """Move nodes until none wants to, or two steps in a row gain no more than `min_gain` links each."""
     placed, route, idle_steps = checkpoint(placed), ["shard", "wanted", "lot"], 0
@@ -110,7 +155,7 @@ def _propagate(
         lot = _lot(max(1, 4 * _LOTS_PER_SHARD // len(loads)), "node", F.lit(step))
         moves = checkpoint(_safe_moves(graph, wishes, step).withColumn("lot", lot))
         requests = moves.groupBy(*route).agg(F.sum("size").alias("size"), F.sum("gain").alias("gain")).collect()
-        granted, loads = grant_quotas(requests, loads, capacity)
+        granted, loads = grant_quotas(requests, loads, quotas)
 
         moved = moves.join(_decisions(placed.sparkSession, granted, *route), route).select("node", "wanted")
         updated = placed.join(moved, "node", "left").withColumn("shard", F.coalesce("wanted", "shard"))
@@ -127,9 +172,9 @@ def assign_shards(
 ) -> DataFrame:
     """The `rows`, which have a `doc_id` and a `size`, each with its `shard` and its `slot` there, gapless from 0.
 
-    Few `links`, pairs of ids `a` and `b`, cross shards. No move fills a shard beyond the mean plus the share `slack`,
-    so a group too large for one shard is divided. The search ends when steps uncut no more than the share
-    `tolerance` of the links. `rows` is read several times, so checkpoint it if it is costly.
+    Few `links`, pairs of ids `a` and `b`, cross shards. No move takes a shard further from the mean than the share
+    `slack`, so a group that would is divided. Ties go by hashes of the ids. The search ends when steps uncut no more
+    than the share `tolerance` of the links. `rows` is read several times, so checkpoint it if it is costly.
 
     A null size counts as 0. Rows that share a linked id move together, and rows without an id have no links. Repeated
     links count once; loops and links to unknown or null ids do not count. Columns named `shard` or `slot` are replaced,
@@ -142,8 +187,10 @@ def assign_shards(
     sizes = wrapped.groupBy("doc_id").agg(F.sum("size").alias("size"))
     nodes = checkpoint(graph.nodes.select(F.col("name").alias("doc_id"), "node", "degree").join(sizes, "doc_id"))
 
-    capacity = (1 + slack) * (wrapped.agg(F.sum("size")).first()[0] or 0) / shards
-    placed, loads = _propagate(graph, *_dealt(nodes, [0] * shards), capacity, tolerance * graph.arcs.count() / 2)
+    total, linked = (table.agg(F.sum("size")).first()[0] or 0 for table in (wrapped, nodes))
+    quotas = Quotas((1 + slack) * total / shards, (1 - slack) * total / shards, total - linked)
+    start = _starting_places(graph, nodes, shards, quotas)
+    placed, loads = _propagate(graph, *start, quotas, tolerance * graph.arcs.count() / 2)
     partly_placed = checkpoint(lookup(wrapped, placed.select("doc_id", "shard"), ["doc_id"], "left"))
     unlinked, _ = _dealt(partly_placed.where(F.col("shard").isNull()).drop("shard"), loads)
     assigned = partly_placed.where(F.col("shard").isNotNull()).unionByName(unlinked)
@@ -152,14 +199,14 @@ def assign_shards(
 
 
 def group_links(rows: DataFrame, group: str) -> DataFrame:
-    """One link from every `doc_id` to the least one with the same `group`, instead of links between all of them."""
+    """One link from every `doc_id` to the least one with the same `group`. A null group is none."""
     sizes = rows.groupBy(group).agg(F.min("doc_id").alias("b"), F.count("*").alias("members"))
     centres = checkpoint(sizes.where(F.col("members") > 1).drop("members"))
     return lookup(rows.select(group, F.col("doc_id").alias("a")), centres, [group]).select("a", "b")
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
-    """Put the documents into shards of about equal bytes, keeping equal texts together."""
+    """Put the documents into shards of about equal bytes, keeping equal texts together; null and empty are equal."""
     content = F.coalesce("text", F.lit("")).cast("binary")
     rows = checkpoint(
         read_corpus_table(spark, data_dir, "documents").select(

@@ -1,11 +1,12 @@
 import random
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import Row
 
-from shelfspark.llm.sharding import assign_shards, document_shards, grant_quotas
+from shelfspark.llm.sharding import Quotas, assign_shards, document_shards, grant_quotas, place_whole
 from tests.llm.support import CLASHING_COLUMNS, with_clashing_columns
 from tests.support.tables import frame, rows_of, tuples
 
@@ -49,10 +50,38 @@ def test_propagation_uncuts_most_links_when_every_document_has_some():
 @pytest.mark.parametrize(("back", "granted", "after"), [(40, 2, [100, 100]), (25, 0, [100, 100]), (36, 2, [96, 104])])
 def test_full_shards_can_trade_but_not_overflow(back, granted, after):
     requests = [Row(shard=0, wanted=1, size=40, gain=9), Row(shard=1, wanted=0, size=back, gain=1)]
-    moves, final = grant_quotas(requests, [100, 100], capacity=105)
+    moves, final = grant_quotas(requests, [100, 100], Quotas(capacity=105))
     assert (len(moves), final) == (granted, after)
 
 
+def test_no_shard_is_drained_below_a_floor_that_the_unlinked_documents_cannot_restore():
+    requests = [Row(shard=0, wanted=wanted, size=4, gain=wanted) for wanted in (1, 2, 3)]
+    assert min(grant_quotas(requests, [100] * 4, Quotas(105, 95))[1]) == 96
+    assert min(grant_quotas(requests, [100] * 4, Quotas(105, 95, filler=7))[1]) == 88
+
+
+def test_groups_stay_whole_only_while_every_shard_can_still_be_filled():
+    places, placed_loads = place_whole([(0, 104), (1, 104), (2, 104), (3, 88)], 4, Quotas(105, 95))
+    assert ([lot for lot, _ in places], placed_loads) == ([0, 1, 3], [104, 104, 88, 0])
+
+
+def test_sixteen_even_shards_and_no_split_group_when_every_document_has_copies(spark, tmp_path):
+    texts = [f"text {no % 32:02d}" for no in range(3200)]
+    frame("doc_id bigint, text string", list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = rows_of(document_shards(spark, str(tmp_path)))
+    assert loads(rows) == dict.fromkeys(range(16), 1600)
+    assert len({(row["text_crc32"], row["shard"]) for row in rows}) == 32
+
+
+def test_two_joined_cliques_are_cut_like_the_best_of_all_balanced_halves():
+    links = [*combinations(range(6), 2), *combinations(range(6, 12), 2), (5, 6)]
+    halves = [half for size in (5, 6) for half in combinations(range(12), size)]
+    fewest = min(sum((a in half) != (b in half) for a, b in links) for half in halves)
+    assigned = assign_shards(frame(SIZED, [(no, 1) for no in range(12)]), frame(LINK, links), shards=2, slack=0.17)
+    shard = dict(tuples(assigned, "doc_id", "shard"))
+    assert sum(shard[a] != shard[b] for a, b in links) == fewest
+
+
 def test_nulls_repeats_and_links_to_nothing():
     sized = [(1, 1), (1, 1), (2, None), (None, 1), (None, 1), *[(no, 1) for no in range(10, 30)]]
     links = frame(LINK, [(1, 2), (2, 1), (1, 1), (None, 2), (10, 404)])
