@@ -2,7 +2,7 @@
 
 See Yi, Liu and Li, "Eliminating Noisy Information in Web Pages for Data Mining" (2003). The layouts of a host's pages
 are merged into one tree. A node is important if its presentation and its content vary from page to page, both measured
-by entropy. A branch without an important node is removed from every page.
+by entropy. A branch without an important node is removed from every page, and so is a block that hardly ever varies.
 
 Adverts that take turns look varied on a small host, so a block's entropy is also taken over the pages of all hosts.
 Variety cannot tell reader comments from an article, and says nothing about a host with one page. So a node's importance
@@ -32,6 +32,8 @@ THRESHOLD = 0.45
 PRESENTATION_WEIGHT = 0.2
 TEMPLATE_SHARE = 0.005
 
+# A block is a content node of its own if it is on this share of its node's pages, and on at least so many.
+_STOCK_SHARE, _STOCK_PAGES = 0.9, 6
 _PAGES_PER_BATCH = 500
 _NODE = ("host", "path", "parent_path")
 _PAGE = ("host", "page")
@@ -42,17 +44,19 @@ _SIGHTINGS = pa.schema(
 
 class Priors(NamedTuple):
     """Factors on a node's importance: in declared furniture, in a declared article, beside a declared or inferred
-    one, and for a node that is nearly all links on a page that declares no article.
+    one, for a node that is nearly all links on a page that declares no article, and for prose in the article that only
+    an ambiguous word makes suspect.
     """
 
     furniture: float = 0.0
     in_article: float = 4.0
     beside_article: float = 0.4
     link_list: float = 0.4
+    suspect: float = 0.75
 
 
 MARKUP_PRIORS = Priors()
-NO_PRIORS = Priors(1.0, 1.0, 1.0, 1.0)
+NO_PRIORS = Priors(1.0, 1.0, 1.0, 1.0, 1.0)
 
 
 def host_of(url: Column | str) -> Column:
@@ -65,21 +69,28 @@ def _page_key() -> list[Column]:
     return [host_of("url").alias("host"), F.xxhash64("html").alias("page")]
 
 
-def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for the style of every node of every page, with 0 `chars`, and one for each of its distinct blocks.
-
-    Digits and the host's name are ignored, so that a date, a counter or a signature does not make a line look new.
+def _block_feature(block: str, node: Node, host: str) -> int:
+    """A hash that ignores digits and the host's name, so that a date, a counter or a signature does not make a line
+    look new. A figure in a table does count.
     """
+    written = block.replace(host, "").encode()
+    wording = written.translate(None, b"0123456789")
+    is_figure = node.table is not None and 4 * len(wording) <= 3 * len(written)
+    return xxh3_64_intdigest(written if is_figure else wording) >> 1
 
-    def features(node: Node, host: str) -> dict[bytes, int]:
-        blocks = {block.replace(host, "").encode().translate(None, b"0123456789"): len(block) for block in node.blocks}
-        return {**blocks, "\n".join(["", "", *node.style]).encode(): 0}
+
+def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for the style of every node of every page, with 0 `chars`, and one for each of its distinct blocks."""
+
+    def features(node: Node, host: str) -> dict[int, int]:
+        blocks = {_block_feature(block, node, host): len(block) for block in node.blocks}
+        return {**blocks, xxh3_64_intdigest("\n".join(["", "", *node.style]).encode()) >> 1: 0}
 
     looks = {}
     for batch in batches:
         for start in range(0, len(batch), _PAGES_PER_BATCH):
             rows = [
-                (page["host"], page["page"], node.path, node.parent_path, xxh3_64_intdigest(feature) >> 1, chars)
+                (page["host"], page["page"], node.path, node.parent_path, feature, chars)
                 for page in batch.slice(start, _PAGES_PER_BATCH).to_pylist()
                 for node in Layout(page["html"], looks).nodes
                 for feature, chars in features(node, page["host"]).items()
@@ -93,9 +104,15 @@ def _page_sightings(pages: DataFrame) -> DataFrame:
 
 
 def _feature_counts(sightings: DataFrame) -> DataFrame:
-    """Each `feature` of each node, with the pages on which it is `seen` there, and for a block `seen_anywhere`."""
-    by_node = sightings.groupBy(*_NODE, "feature")
-    features = checkpoint(by_node.agg(F.count("*").alias("seen"), F.max("chars").alias("chars")))
+    """Each `feature` of each node, with the pages on which it is `seen` there, and for a block `seen_anywhere`.
+
+    A host's pages with the same html share the count of one.
+    """
+    roots = sightings.where((F.col("path") == 0) & (F.col("chars") == 0))
+    repeated = checkpoint(roots.groupBy(*_PAGE).agg(F.count("*").alias("copies")).where(F.col("copies") > 1))
+    seen = F.round(F.sum(1 / F.coalesce("copies", F.lit(1)))).cast("bigint")
+    by_node = lookup(sightings, repeated, _PAGE, "left").groupBy(*_NODE, "feature")
+    features = checkpoint(by_node.agg(seen.alias("seen"), F.max("chars").alias("chars")))
 
     by_block, site = features.where(F.col("chars") > 0).groupBy("feature"), F.xxhash64("host")
     blocks = by_block.agg(F.sum("seen").alias("seen_anywhere"), (F.min(site) < F.max(site)).alias("is_syndicated"))
@@ -112,10 +129,10 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     their `chars`. `originality` is the same with the pages of all hosts. Both are null for a node without text.
     All of it is aggregated by node or by block, so no host meets in one task.
     """
-    return _merged_trees(_page_sightings(pages))
+    return _merged_trees(_feature_counts(_page_sightings(pages)))
 
 
-def _merged_trees(sightings: DataFrame) -> DataFrame:
+def _merged_trees(features: DataFrame) -> DataFrame:
     seen, chars = F.col("seen"), F.col("chars")
 
     def mean_worth(block_entropy: Column) -> Column:
@@ -123,7 +140,7 @@ def _merged_trees(sightings: DataFrame) -> DataFrame:
 
     page_count = F.sum(F.when(chars == 0, seen))
     style_entropy = F.log(page_count) - F.sum(F.when(chars == 0, seen * F.log(seen))) / page_count
-    return _feature_counts(sightings).groupBy(*_NODE).agg(
+    return features.groupBy(*_NODE).agg(
         page_count.alias("pages"),
         F.coalesce(F.try_divide(style_entropy, F.log(page_count)), F.lit(1.0)).alias("presentation"),
         mean_worth(F.log(seen)).alias("content"),
@@ -132,8 +149,18 @@ def _merged_trees(sightings: DataFrame) -> DataFrame:
     )
 
 
-def recurring_nodes(trees: DataFrame, template_share: float = TEMPLATE_SHARE) -> DataFrame:
-    """The `host`, `path` and composite `importance` of every node that has text and is on two pages or more.
+def _stock_blocks(features: DataFrame, trees: DataFrame) -> DataFrame:
+    """The blocks that nearly every page has in a node whose other blocks vary, as content nodes with their `pages`."""
+    seen, pages = F.col("seen"), F.col("pages")
+    varied = trees.where(F.col("content") * pages * _STOCK_SHARE > 1).select("host", "path", "pages")
+    blocks = lookup(features.where((F.col("chars") > 0) & (seen >= _STOCK_PAGES)), varied, ["host", "path"])
+    path = F.col("path").bitwiseXOR(F.col("feature")).alias("path")
+    return blocks.where(seen >= _STOCK_SHARE * pages).select("host", path, seen.alias("pages"))
+
+
+def recurring_nodes(trees: DataFrame, blocks: DataFrame, template_share: float = TEMPLATE_SHARE) -> DataFrame:
+    """The `host`, `path` and composite `importance` of every node that has text and is on two pages or more, and the
+    worth of each of the `blocks` that are nodes of their own.
 
     Content and originality are taken relative to the host's most informative node, so that it changes nothing if every
     page is fetched several times or mirrored elsewhere, and the lower one counts. A node is `in_template` if it is on
@@ -142,9 +169,11 @@ def recurring_nodes(trees: DataFrame, template_share: float = TEMPLATE_SHARE) ->
     """
     best = F.max_by(F.struct("content", "originality"), F.struct(F.col("content") * F.col("chars"), "path"))
     hosts = trees.groupBy("host").agg(F.max("pages").alias("host_pages"), best.alias("best"))
-    recurring = lookup(trees.where((F.col("pages") > 1) & (F.col("chars") > 0)), checkpoint(hosts), ["host"])
+    nodes = trees.where((F.col("pages") > 1) & (F.col("chars") > 0)).unionByName(blocks, allowMissingColumns=True)
+    recurring = lookup(nodes, checkpoint(hosts), ["host"])
     content = F.least(F.lit(1.0), *[F.col(name) / F.col("best")[name] for name in ("content", "originality")])
-    importance = F.round(PRESENTATION_WEIGHT * F.col("presentation") + (1 - PRESENTATION_WEIGHT) * content, 6)
+    composite = PRESENTATION_WEIGHT * F.col("presentation") + (1 - PRESENTATION_WEIGHT) * content
+    importance = F.round(F.coalesce(composite, 1 / F.col("pages")), 6)
     in_template = F.col("pages") >= template_share * F.col("host_pages")
     return recurring.select("host", "path", importance.alias("importance"), in_template.alias("in_template"))
 
@@ -163,12 +192,12 @@ def _rare_nodes_by_page(sightings: DataFrame, nodes: DataFrame) -> DataFrame:
     return _gathered(lookup(page_nodes, rare, ["host", "path"]), _PAGE, "rare")
 
 
-def _own_importances(layout: Layout, paths: pa.ListScalar, importances: pa.ListScalar) -> dict[int, float]:
+def _own_importances(own_paths: list[int], paths: pa.ListScalar, importances: pa.ListScalar) -> dict[int, float]:
     """The entries of a sorted list of nodes that lie at or next to the page's own paths."""
     if not paths.is_valid:
         return {}
     paths, importances = paths.values.to_numpy(), importances.values.to_numpy()
-    places = np.searchsorted(paths[:-1], [node.path for node in layout.nodes])
+    places = np.searchsorted(paths[:-1], own_paths)
     return dict(zip(paths[places].tolist(), importances[places].tolist()))
 
 
@@ -199,25 +228,60 @@ def _inferred_article(nodes: list[Node], information: Callable[[Node], float]) -
     return inside
 
 
-def _main_text(layout: Layout, importances: dict[int, float], priors: Priors, threshold: float) -> str:
+def _with_whole_tables(nodes: list[Node], kept: set[int], information: Callable[[Node], float]) -> set[int]:
+    """A table with a kept cell stays whole, labels included, unless it holds most of the page and so is its layout."""
+    amounts, useful = Counter(), {node.table for node in nodes if node.path in kept} - {None}
+    for node in nodes if useful else ():
+        amounts[node.table] += information(node)
+    of_data = {table for table in useful if 2 * amounts[table] < amounts.total()}
+    cells = (node for node in nodes if node.table in (useful if node.region == "article" else of_data))
+    return kept.union(node.path for node in cells if not node.is_furniture)
+
+
+def _kept_nodes(nodes: list[Node], importances: dict[int, float], priors: Priors, threshold: float) -> set[int]:
+    def importance(node: Node) -> float:
+        return importances.get(node.path, 1.0)
+
     def information(node: Node) -> float:
-        return 0.0 if node.is_furniture else importances.get(node.path, 1.0) * node.prose_chars
+        return 0.0 if node.is_furniture else importance(node) * node.prose_chars
 
-    article = _declared_article(layout.nodes, information)
-    inferred = None if article else _inferred_article(layout.nodes, information)
-    lacks_headline = not any(node.has_headline and node.region == article for node in layout.nodes)
+    article = _declared_article(nodes, information)
+    main = {node.path for node in nodes if node.region == article} if article else _inferred_article(nodes, information)
+    lacks_headline = not any(node.has_headline and node.region == article for node in nodes)
 
     def prior(node: Node) -> float:
         if node.is_furniture:
-            return priors.furniture
+            is_measured_prose = node.path in importances and node.link_chars < 0.3 * node.chars
+            is_suspect = is_measured_prose and node.path in main and not node.is_certain
+            return priors.suspect if is_suspect else priors.furniture
         if article and not (lacks_headline and node.has_headline):
-            return priors.in_article if node.region == article else priors.beside_article
-        if inferred and node.path not in inferred:
+            return priors.in_article if node.path in main else priors.beside_article
+        if not article and node.path not in main:
             return priors.beside_article
         return priors.link_list if node.link_chars > 0.7 * node.chars else 1.0
 
-    kept = {node.path for node in layout.nodes if importances.get(node.path, 1.0) * prior(node) >= threshold}
-    return " ".join(block for node, block in layout.blocks if node.path in kept)
+    kept = {node.path for node in nodes if importance(node) * prior(node) >= threshold}
+    story = [node for node in nodes if node.path in main and information(node) > 0]
+    if story and (article or any(node.has_headline for node in story)):
+        # Where one story is all that a layout ever holds, its branch is judged against its own leading node.
+        if (leader := max(story, key=information)).path not in kept:
+            kept.update(node.path for node in story if importance(node) * prior(node) >= threshold * importance(leader))
+    return _with_whole_tables(nodes, kept, information)
+
+
+def _main_text(layout: Layout, host: str, lists: Sequence[tuple], priors: Priors, threshold: float) -> str:
+    """The blocks of the kept nodes. A block that is a node itself must be important too, or lead into the next one."""
+    block_paths = [node.path ^ _block_feature(block, node, host) for node, block in layout.blocks]
+    own_paths, importances = [node.path for node in layout.nodes] + block_paths, {}
+    for listed in lists:
+        importances |= _own_importances(own_paths, *listed)
+    kept = _kept_nodes(layout.nodes, importances, priors, threshold)
+    return " ".join(
+        block
+        for (node, block), path in zip(layout.blocks, block_paths)
+        if node.path in kept
+        if importances.get(path, 1.0) >= threshold or block in layout.headings or block.endswith((",", ":"))
+    )
 
 
 def extract_main_text(pages: DataFrame, priors: Priors = MARKUP_PRIORS, threshold: float = THRESHOLD) -> DataFrame:
@@ -226,32 +290,30 @@ def extract_main_text(pages: DataFrame, priors: Priors = MARKUP_PRIORS, threshol
     It is the blocks of the nodes whose importance times prior reaches `threshold`, in page order, with character
     references decoded and single spaces. A node that is on no other page of its host has importance 1.
 
-    Null or empty html gives an empty text, and a page without a host is judged by its markup alone. Repeated rows
-    each count as a page, and get the same text. A column named `text` is replaced, others are passed on, and an empty
-    table gives no rows. Html is parsed twice. All of it is shuffled only if the templates are too large to broadcast,
-    and that of the pages with rarer nodes if their lists are.
+    Null or empty html gives an empty text, and a page without a host is judged by its markup alone. Pages of any
+    length are read whole. Repeated rows count as one page, and each gets the text. A column named `text` is replaced,
+    others are passed on, and an empty table gives no rows. Html is parsed twice. All of it is shuffled only if the
+    templates are too large to broadcast, and that of the pages with rarer nodes if their lists are.
     """
     sightings = checkpoint(_page_sightings(pages))
-    nodes = checkpoint(recurring_nodes(checkpoint(_merged_trees(sightings))))
+    features = _feature_counts(sightings)
+    trees = checkpoint(_merged_trees(features))
+    nodes = checkpoint(recurring_nodes(trees, _stock_blocks(features, trees)))
     templates = checkpoint(_gathered(nodes.where("in_template"), ["host"], "template"))
     rare_nodes = checkpoint(_rare_nodes_by_page(sightings, nodes))
     release(sightings)
 
     @F.arrow_udf("string")
-    def prune(
-        htmls: pa.Array, paths: pa.Array, importances: pa.Array, rare_paths: pa.Array, rare_importances: pa.Array
-    ) -> pa.Array:
+    def prune(htmls: pa.Array, hosts: pa.Array, *lists: pa.Array) -> pa.Array:
         looks, texts = {}, []
-        for html, template, rare in zip(htmls, zip(paths, importances), zip(rare_paths, rare_importances)):
-            layout = Layout(html.as_py(), looks)
-            known = _own_importances(layout, *template) | _own_importances(layout, *rare)
-            texts.append(_main_text(layout, known, priors, threshold))
+        for html, host, *known in zip(htmls, hosts.to_pylist(), zip(*lists[:2]), zip(*lists[2:])):
+            texts.append(_main_text(Layout(html.as_py(), looks), host or "", known, priors, threshold))
         return pa.array(texts, pa.string())
 
     others = F.struct(*all_columns(pages.drop("html", "text")))
     wrapped = for_python(pages.select(others.alias("row"), *_page_key(), "html"))
     matched = lookup(join_few(wrapped, rare_nodes, _PAGE, "left"), templates, ["host"], "left")
-    text = prune(readable("html"), "template.paths", "template.importances", "rare.paths", "rare.importances")
+    text = prune(readable("html"), "host", "template.paths", "template.importances", "rare.paths", "rare.importances")
     return matched.select("row.*", text.alias("text"))
 
 

@@ -36,6 +36,11 @@ FURNITURE = frozenset(
     promo related replies reply share sidebar social sponsor sponsored subscribe
     """.split()
 )
+# Those of them that an article may just as well be about.
+_AMBIGUOUS = frozenset("banner consent cookie cookies dialog form menu newsletter notice related share social".split())
+# Elements whose labels describe their own words, as a heading's anchor or the colouring of code does.
+_WORDING = frozenset("b code em h2 h3 h4 h5 h6 i mark small span strong".split())
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _BLOCK_LEVEL = BLOCKS | CONTAINERS
 _ITEMS = ("dd", "dt", "li", "td", "th")
 _NOT_ABOUT_ITSELF = re.compile(r"(?:has|with|no|tag|category)[-_].*|(?:article|entry|post|story)[-_]*header")
@@ -48,6 +53,7 @@ class _Look(NamedTuple):
 
     presentation: str
     furniture: frozenset[str]
+    is_certain: bool
     region: str | None
     is_node: bool
     is_hidden: bool
@@ -58,7 +64,8 @@ class _Look(NamedTuple):
 class Node:
     """An element of the layout. Its `path` is the same on all pages that have such an element in the same place.
 
-    `region` is 'article' or 'main' inside such an element, and `style` lists the presentation of its children.
+    `region` is 'article' or 'main' inside such an element, `table` is the path of the table around it, and `style`
+    lists the presentation of its children. Furniture `is_certain` unless only an ambiguous word makes it so.
     """
 
     path: int
@@ -66,6 +73,8 @@ class Node:
     is_furniture: bool = False
     region: str | None = None
     presentation: str = ""
+    is_certain: bool = False
+    table: int | None = None
     style: list[str] = field(default_factory=list)
     children_alike: dict[str, int] = field(default_factory=dict)
     blocks: list[str] = field(default_factory=list)
@@ -84,7 +93,8 @@ class Node:
         path = xxh3_64_intdigest(f"{look.presentation} {place}".encode(), self.path) >> 1
         declared = look.furniture - {"header"} if self.region else look.furniture
         region = self.region if self.region == "article" else look.region or self.region
-        return Node(path, self.path, bool(declared), region, look.presentation)
+        table = path if look.presentation.partition(" ")[0] == "table" else self.table
+        return Node(path, self.path, bool(declared), region, look.presentation, look.is_certain, table)
 
 
 def wrappers(nodes: list[Node], weight: Callable[[Node], float]) -> list[Node]:
@@ -103,11 +113,11 @@ def _pass_down_furniture(nodes: list[Node]) -> None:
 
     Such a node only wraps the page, as a form around all of it does, or a class that mentions its sidebar.
     """
-    wrapping, furniture = {node.path for node in wrappers(nodes, lambda node: node.prose_chars)}, set()
+    wrapping, furniture = {node.path for node in wrappers(nodes, lambda node: node.prose_chars)}, {}
     for node in nodes:
         node.is_furniture = node.parent_path in furniture or node.is_furniture and node.path not in wrapping
         if node.is_furniture:
-            furniture.add(node.path)
+            node.is_certain = furniture[node.path] = node.is_certain or furniture.get(node.parent_path, False)
 
 
 def _look(name: str, tag_rest: str) -> _Look:
@@ -115,11 +125,16 @@ def _look(name: str, tag_rest: str) -> _Look:
     role = attributes.get("role", "").lower()
     labels = sorted(re.sub(r"\d+", "", f"{attributes.get('class', '')} {attributes.get('id', '')}").split())
     own_labels = " ".join(label for label in labels if not _NOT_ABOUT_ITSELF.fullmatch(label))
-    words = {name, role, *map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", own_labels))}
-    furniture = frozenset() if name in ("html", "body", "main", "h1") else FURNITURE & words
+    words, whole_labels = set(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", own_labels))), own_labels.lower().split()
+    if name in _WORDING:
+        words = set(whole_labels) - {"comment"}
+    elif name == "section":
+        words = (words - _AMBIGUOUS).union(whole_labels)
+    furniture = frozenset() if name in ("html", "body", "main", "h1") else FURNITURE & {name, role, *words}
     return _Look(
         presentation=" ".join([name, *labels]),
         furniture=furniture,
+        is_certain=bool(furniture - _AMBIGUOUS or furniture & {name, role}),
         region=next((region for region in ("article", "main") if region in (name, role)), None),
         is_node=name in CONTAINERS or bool(furniture) or (name in BLOCKS and name != "h1" and bool(labels)),
         is_hidden=name in UNSHOWN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", ""))),
@@ -136,7 +151,7 @@ class _Place(NamedTuple):
 
 
 class Layout:
-    """The `nodes` of one page, and its `blocks` of text in page order, each with its node.
+    """The `nodes` of one page, and its `blocks` of text in page order, each with its node. Some are `headings`.
 
     Plain paragraphs and headings are not nodes but the content of the node around them. An element left open ends
     with its parent, a paragraph also at the next block, and an item or cell at the next one. `looks` remembers the
@@ -149,6 +164,7 @@ class Layout:
         (first_text, *texts), *markup = split_markup(html)
         self.nodes, self.blocks, self._pieces = [Node(path=0)], [], [unescape(first_text)]
         self._place, self._stack, self._open_count = _Place(self.nodes[0]), [], defaultdict(int)
+        self.headings = set()
         for end_mark, name, rest, text in zip(*markup, texts):
             name = name and name.lower()
             if name == "br":
@@ -195,4 +211,6 @@ class Layout:
             self._place.node.blocks.append(block)
             self._place.node.chars += len(block)
             self.blocks.append((self._place.node, block))
+            if self._place.block in _HEADINGS:
+                self.headings.add(block)
         self._pieces.clear()

@@ -82,7 +82,8 @@ def test_unnamed_comments_beside_the_most_important_branch_go_and_its_further_pa
 
 def test_importances_are_entropies_of_styles_and_blocks():
     bodies = ["<p>same</p>", "<p>same</p>", "<p>same</p>", "<p>same</p><h2>rare</h2>"]
-    pages = frame(PAGE, [(no, "HTTP://me@Site.example:80/", f"<div>{body}</div>") for no, body in enumerate(bodies)])
+    rows = [(no, "HTTP://me@Site.example:80/", f"<!-- {no} --><div>{body}</div>") for no, body in enumerate(bodies)]
+    pages = frame(PAGE, rows + rows[-1:] * 6)
     style_entropy = -(0.75 * math.log(0.75) + 0.25 * math.log(0.25)) / math.log(4)
     assert tuples(site_style_trees(pages), "content", "host", "pages", "presentation") == [
         (None, "site.example", 4, pytest.approx(0)),
@@ -133,6 +134,30 @@ def test_a_small_section_of_a_large_host_loses_its_notice_too(spark_setting, bro
     assert tuples(found, "url", "text") == sorted(expected)
 
 
+def test_measured_importance_decides_about_class_words_tables_plain_notices_and_lone_stories():
+    about_furniture = (
+        '<article><h1>Title</h1><section id="related-work"><p>{0}</p></section><h2 id="social-policy">{1}</h2>'
+        '<pre>x;<span class="hljs-comment">{2}</span></pre><div class="social-history">{3}</div>'
+        '<div class="share-bar">Share this</div><div class="comments">{4}</div></article>'
+    )
+    layouts = {
+        about_furniture: "Title {0} {1} x;{2} {3}",
+        "<article><h1>Title</h1><p>{0}<table><tr><td>Revenue<td>{no}</table></article>": "Title {0} Revenue {no}",
+        "<body><p>We use cookies.</p><h1>Title</h1><p>{0}</p><p>Copyright {no} by us.</p></body>": "Title {0}",
+    }
+    pages, expected = [], []
+    for host, (layout, text) in enumerate(layouts.items()):
+        for no in range(1000 * host + 1000, 1000 * host + 1030):
+            parts = [prose(5 * no + part, 20) for part in range(5)]
+            pages.append((f"host{host}.example", layout.format(*parts, no=no)))
+            expected.append(text.format(*parts, no=no))
+    for host, varying in [(0, ""), (1, "<!-- served at {} -->")]:
+        special = f'<div class="special"><h1>Once</h1><p>{prose(-1 - host)}</p></div>'
+        pages += [(f"host{host}.example", special + varying.format(no)) for no in range(10)]
+        expected += [f"Once {prose(-1 - host)}"] * 10
+    assert texts_of(pages) == expected
+
+
 def test_nulls_repeated_rows_and_very_long_or_deep_pages():
     long = prose(1, 100_000)
     rows = [(None, None, "<p>No address"), (1, "no host", None), (2, "//a.example", "")]
