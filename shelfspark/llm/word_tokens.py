@@ -1,4 +1,8 @@
-"""Token ids from tokenizers that drop white space. No token spans two words, so each distinct word is encoded once."""
+"""Token ids from BPE tokenizers that drop white space and mark the ends of words.
+
+No token of theirs spans two words, so a batch's distinct words are encoded once, and the frequent ones only once in a
+worker's life. Any other kind of tokenizer gets the whole texts.
+"""
 
 import json
 from collections.abc import Iterator
@@ -8,78 +12,98 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shelfspark.llm.batches import SLICE_BYTES, text_slices
+from shelfspark.llm.batches import SLICE_BYTES, byte_view, cut_bytes, text_slices
 from shelfspark.llm.tokens import Vocabulary, token_ids
 from shelfspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The normalisers that do the same to a word wherever it stands.
+REMEMBERED_WORDS = 400_000
+
+# The normalisers that do the same to a word wherever it stands, and the split into runs of letters, digits and signs.
 _WORDWISE_NORMALISERS = (
     {"type": "NFC"},
-    {"type": "NFD"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-# The first splits that keep no white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLITS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-)
-# A worker forgets the words it has encoded when they take more memory than this.
-_REMEMBERED_BYTES = 48 << 20
+_WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 
 
 def _steps(stage: dict | None, members: str) -> list[dict]:
     return stage.get(members, [stage]) if stage else []
 
 
-def drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are sure to be those of its words, one after the other."""
+def is_wordwise(tokenizer: Tokenizer) -> bool:
+    """Whether a text's ids are sure to be those of its words one after the other, with the last of each marked."""
     definition = json.loads(tokenizer.to_str())
-    splits = _steps(definition["pre_tokenizer"], "pretokenizers")
+    splits, model = _steps(definition["pre_tokenizer"], "pretokenizers"), definition["model"]
     return (
         all(step in _WORDWISE_NORMALISERS for step in _steps(definition["normalizer"], "normalizers"))
-        and any(step in _WORD_SPLITS for step in splits[:1])
+        and splits[:1] == [_WORD_SPLIT]
         and all(step["type"] == "ByteLevel" for step in splits[1:])
         and all(token["special"] for token in definition["added_tokens"])
-        and not definition["model"].get("dropout")
+        and bool(model.get("end_of_word_suffix"))
+        and not model.get("dropout")
     )
 
 
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words, and the index of each text's first. A stop or comma after an ASCII letter begins a word of its own."""
+    data, bounds = byte_view(texts)
+    is_space, is_letter = (data == 0x20) | (data - 0x09 < 5), (data | 0x20) - ord("a") < 26
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (is_space[:-1] != is_space[1:]) | is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = np.flatnonzero(~is_space[cuts[:-1]])
+    return cut_bytes(data, cuts).take(words).view(pa.large_string()), np.searchsorted(cuts[words], bounds)
+
+
 class WordEncoder:
-    """Encodes texts exactly as their tokenizer does, and remembers the ids of words where that is safe."""
+    """Encodes texts exactly as their tokenizer does. It remembers the first words it meets, which recur most."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered_bytes: int = _REMEMBERED_BYTES):
-        self._vocabulary, self._remembered_bytes = vocabulary, remembered_bytes
-        self._is_wordwise = drops_white_space(vocabulary[0])
-        self._forget()
+    def __init__(self, vocabulary: Vocabulary, remembered_words: int = REMEMBERED_WORDS):
+        self._vocabulary, self._remembered_words = vocabulary, remembered_words
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+        self._ends_word = None
+        if is_wordwise(tokenizer := vocabulary[0]):
+            ids, mark = range(tokenizer.get_vocab_size()), tokenizer.model.end_of_word_suffix
+            self._ends_word = np.array([token.endswith(mark) for token in map(tokenizer.id_to_token, ids)])
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """A list of ids for each text, in arrays that cover consecutive slices of the texts."""
-        if self._is_wordwise:
-            return map(self._by_words, text_slices(texts, 4 * SLICE_BYTES))
-        return token_ids(texts, self._vocabulary)
+        if self._ends_word is None:
+            return token_ids(texts, self._vocabulary)
+        return map(self._by_words, text_slices(texts, 4 * SLICE_BYTES))
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
-
-    def _encoded(self, words: pa.Array) -> pa.Array:
+    def _encoded_apart(self, words: pa.Array) -> pa.Array:
         tokenizer = self._vocabulary[0]
         tokenizer.encode_special_tokens = True
         encoding = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return pa.LargeListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
 
+    def _encoded_together(self, words: pa.Array) -> pa.Array:
+        """Words of letters as one text, which is twice as fast. If there are as many marks as words, they part them."""
+        (encoding,) = self._vocabulary[0].encode_batch_fast([" ".join(words.to_pylist())], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._encoded_apart(words)
+        return pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), ids)
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        is_mixed = ~pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        encoded = [self._encoded_together(words.filter(~is_mixed)), self._encoded_apart(words.filter(is_mixed))]
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_mixed, kind="stable")))
+
     def _by_words(self, texts: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > self._remembered_bytes:
-            self._forget()
-        per_text = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        (words, first_words), known = _cut_into_words(texts), len(self._words)
         # The known words come first, so they keep their places in the dictionary and the new ones follow.
-        known, words = len(self._words), pa.concat_arrays([self._words, per_text.flatten()]).dictionary_encode()
-        learned = map(self._encoded, text_slices(words.dictionary[known:], SLICE_BYTES // 16))
-        self._words, self._ids = words.dictionary, pa.concat_arrays([self._ids, *learned])
-        per_word = self._ids.take(words.indices[known:])
-        return pa.LargeListArray.from_arrays(per_word.offsets.take(per_text.offsets), per_word.values)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        learned = map(self._encoded, text_slices(numbered.dictionary[known:], SLICE_BYTES // 32))
+        ids = pa.concat_arrays([self._ids, *learned])
+        self._words, self._ids = numbered.dictionary[: self._remembered_words], ids[: self._remembered_words]
+        per_word = ids.take(numbered.indices[known:])
+        return pa.LargeListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)

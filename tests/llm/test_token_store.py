@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from shelfspark.llm.token_store import TOKENIZER_FILE, StripeLayout, TokenStore, stored_token_ids
 from shelfspark.llm.tokens import load_vocabulary
-from shelfspark.llm.word_tokens import WordEncoder, drops_white_space
+from shelfspark.llm.word_tokens import WordEncoder, is_wordwise
 from shelfspark.sources import files
 from tests.llm.support import DOCUMENT, documents, prose, with_clashing_columns
 from tests.support.tables import frame, tuples
@@ -37,7 +37,7 @@ def plain_ids():
 
 @pytest.fixture(scope="module")
 def forgetful_encoder():
-    return WordEncoder(load_vocabulary(tokenizer_path()), remembered_bytes=2000)
+    return WordEncoder(load_vocabulary(tokenizer_path()), remembered_words=50)
 
 
 @pytest.fixture(scope="module")
@@ -75,8 +75,8 @@ def test_remembered_words_give_the_ids_of_whole_texts(forgetful_encoder, plain_i
 
 def test_a_tokenizer_that_keeps_white_space_is_not_fed_word_by_word(spark, tmp_path):
     name, text = "byte_bpe_50k.json", "Two  spaces\n\nand lines"
-    assert drops_white_space(Tokenizer.from_file(tokenizer_path()))
-    assert not drops_white_space(Tokenizer.from_file(tokenizer_path(name)))
+    assert is_wordwise(Tokenizer.from_file(tokenizer_path()))
+    assert not is_wordwise(Tokenizer.from_file(tokenizer_path(name)))
     store = TokenStore(spark, str(tmp_path))
     store.write(documents(text), tokenizer_path(name))
     assert tuples(store.read(), "ids") == [(plain_encoder(name)(text),)]
