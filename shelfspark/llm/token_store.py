@@ -12,9 +12,11 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +62,15 @@ class StripeLayout:
 DEFAULT_LAYOUT = StripeLayout()
 
 
+class _WithItsCode(NamedTuple):
+    """Arrives as its `value`. A broadcast alone would name the value's class, which executors need not have."""
+
+    value: object
+
+    def __reduce__(self):
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def _stored_rows(keys: pa.RecordBatch, id_lists: pa.Array, end_id: int, ids_before: int) -> pa.RecordBatch:
     counts = id_lists.value_lengths().to_numpy()
     ids = np.insert(id_lists.flatten().to_numpy(), np.cumsum(counts), end_id).view(np.int32)
@@ -111,7 +122,7 @@ class TokenStore:
         id come last. Other columns are ignored, and an empty table gives a store without rows.
         """
         vocabulary = load_vocabulary(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-        encoder = self.spark.sparkContext.broadcast(WordEncoder(vocabulary))
+        encoder = self.spark.sparkContext.broadcast(_WithItsCode(WordEncoder(vocabulary)))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             written = 0

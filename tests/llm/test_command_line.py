@@ -1,3 +1,9 @@
+import os
+import subprocess
+import sys
+from pathlib import Path
+
+import shelfspark
 from shelfspark.llm.__main__ import main
 
 
@@ -6,3 +12,15 @@ def test_a_query_writes_its_result_and_leaves_no_checkpoint(spark, corpus_dir, t
     main(["exact_copy_groups", corpus_dir, f"{checkpoint_dir}/result"])
     assert spark.read.parquet(f"{checkpoint_dir}/result").count() == len(texts)
     assert [path.name for path in checkpoint_dir.iterdir()] == ["result"]
+
+
+def test_tasks_bring_their_code_to_workers_that_lack_the_package(test_data, tmp_path):
+    queries = ("stored_token_ids", "infilling_report", "importance_draw")
+    program = (
+        f"import sys; sys.path.append({str(Path(shelfspark.__file__).parents[1])!r})\n"
+        "from shelfspark.llm.__main__ import main\n"
+        f"for query in {queries}: main(['--master', 'local[2]', query, {str(test_data / 'sf0.001')!r}, query])"
+    )
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=environment, check=True, timeout=900)
+    assert all((tmp_path / query / "_SUCCESS").exists() for query in queries)
