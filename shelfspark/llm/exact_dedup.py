@@ -42,8 +42,9 @@ def exact_copies(documents: DataFrame, normalise: Normaliser = without_white_spa
     text stays, and of those the smallest id. The first `hash_bytes` of the digest find the rows that may have a
     copy. Only their texts are read again and compared, so the result is exact even where hashes collide.
 
-    Null, empty and blank texts are equal. Repeated rows each count and get the same answer. A row without an id
-    stays only if no row of its group has one. Other columns are ignored, and an empty table gives no rows.
+    Null, empty and blank texts are equal, and texts of any length are compared whole. Repeated rows each count and get
+    the same answer. A row without an id stays only if no row of its group has one. Other columns are ignored, and an
+    empty table gives no rows.
     """
     texts = documents.select("doc_id", "text")
     rows = checkpoint(_hashed(spread(texts), normalise, hash_bytes).drop("content", "n_chars"))

@@ -195,7 +195,7 @@ def drop_repeated_lines(
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     probes_per_task: int = PROBES_PER_TASK,
 ) -> DataFrame:
-    """For every row: `doc_id`, the `text` without its repeated lines, `n_lines` before that, and `n_dropped`.
+    """For every row: `doc_id`, its `text` of any length without the repeated lines, `n_lines` before, and `n_dropped`.
 
     A line goes if `index` counts at least `min_documents` for its key, except in the document with the largest id,
     which keeps all its copies. An index within `max_broadcast_bytes` is sent to the documents; otherwise their probes

@@ -1,3 +1,6 @@
+import hashlib
+from collections import defaultdict
+
 import pytest
 
 from shelfspark.llm.exact_dedup import drop_exact_copies, exact_copies, exact_copy_groups
@@ -12,6 +15,17 @@ def test_groups_equal_their_sql(spark, corpus_dir, corpus_sql):
     assert_same_rows(exact_copy_groups(spark, corpus_dir), corpus_sql(sql_text("exact_copy_groups")))
 
 
+def test_groups_equal_grouping_the_texts_by_hand(spark, corpus_dir, texts):
+    groups, expected = defaultdict(list), []
+    for doc_id, text in texts.items():
+        groups[b"".join(text.encode().split())].append(doc_id)
+    for content, ids in groups.items():
+        keep_id = min(ids, key=lambda doc_id: (-len(texts[doc_id]), doc_id))
+        digest = hashlib.sha256(content).hexdigest()
+        expected += [(doc_id, keep_id, len(ids), doc_id == keep_id, digest) for doc_id in ids]
+    assert tuples(exact_copy_groups(spark, corpus_dir), *VERDICT, "text_sha256") == sorted(expected)
+
+
 def test_texts_whose_hashes_collide_are_told_apart_by_their_bytes(no_broadcast):
     copies = exact_copies(documents(*[f"text {number % 400}" for number in range(600)]), hash_bytes=1)
     assert tuples(copies, *VERDICT) == [(n, n % 400, 2 if n % 400 < 200 else 1, n < 400) for n in range(600)]

@@ -1,3 +1,6 @@
+import hashlib
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
@@ -19,6 +22,18 @@ def test_the_perfect_hash_is_minimal_and_compact_even_if_keys_share_a_word(count
     assert 64 * len(function.bits) <= 3.6 * count + 256
 
 
+def test_the_report_equals_counting_the_lines_by_hand(spark, corpus_dir, texts):
+    lines = {doc_id: text.encode().split(b"\n") for doc_id, text in texts.items()}
+    holders, expected = defaultdict(set), []
+    for doc_id, own in lines.items():
+        for key in {line.strip().lower() for line in own if len(line.strip().decode()) >= 20}:
+            holders[key].add(doc_id)
+    for doc_id, own in sorted(lines.items()):
+        kept = [line for line in own if len(ids := holders[line.strip().lower()]) < 3 or max(ids) == doc_id]
+        expected.append((doc_id, len(own), len(own) - len(kept), hashlib.sha256(b"\n".join(kept)).hexdigest()))
+    assert tuples(repeated_line_report(spark, corpus_dir), "doc_id", "n_lines", "n_dropped", "kept_sha256") == expected
+
+
 def test_the_report_equals_its_sql(spark, corpus_dir, corpus_sql):
     assert_same_rows(repeated_line_report(spark, corpus_dir), corpus_sql(sql_text("repeated_line_report")))
 
