@@ -2,8 +2,8 @@
 
 See Pei et al., "PrefixSpan" (2001). For each frequent pattern, a record that holds it is reduced to what follows the
 pattern's earliest occurrence in each of its parts. Counting the items in those rests gives the patterns that are one
-item longer. All patterns of a length grow together, and rests stay in the task that made them: only counts are
-shuffled, so a pattern that a third of all records hold is never gathered anywhere.
+item longer. All patterns of a length grow together. Tasks pass on counts, and the frequent steps come back to the rests
+by a `lookup`, so a pattern that a third of all records hold is never gathered in one task.
 """
 
 from functools import reduce
