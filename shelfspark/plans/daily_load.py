@@ -76,12 +76,15 @@ def _last_writes(warehouse: Warehouse) -> str:
     return " ".join(table.last_write() for table in (*map(warehouse.table, STORED_TABLES), waiting_ledger(warehouse)))
 
 
-def _sizes_before(warehouse: Warehouse, label: str, writes: str) -> dict[str, int]:
-    """The rows of each table and the waiting reviews. They are counted only if the last report is of other `writes`."""
-    reports = day_reports(warehouse)
-    last = reports.written(reports.last_label()).collect()
-    if last and last[0].writes == writes:
-        return {_WAITING: sum(row.waiting for row in last), **{row.table_name: row.rows_after for row in last}}
+def _reported_sizes(reports: VersionedTable, writes: str) -> dict[str, int] | None:
+    """The rows of each table and the waiting reviews by the last report, if no job has written since."""
+    last = reports.written(reports.last_label()).where(F.col("writes") == writes).collect()
+    sizes = {row.table_name: row.rows_after for row in last}
+    return sizes | {_WAITING: sum(row.waiting for row in last)} if last else None
+
+
+def _counted_sizes(warehouse: Warehouse, label: str) -> dict[str, int]:
+    """The rows of each table and the waiting reviews before the writes with this label."""
     waiting = waiting_ledger(warehouse).read(before=label).agg(F.sum("change"))
     counting = [warehouse.table(name).read(before=label).count for name in STORED_TABLES]
     return {_WAITING: waiting.first()[0] or 0, **dict(zip(STORED_TABLES, run_together(warehouse.spark, *counting)))}
@@ -138,9 +141,9 @@ def _apply(parsed: ParsedCaptures, warehouse: Warehouse, day: datetime.date) ->
         reports, begun = day_reports(warehouse), product_updates(warehouse).last_label(_DAY_LABEL)
         if begun not in ("", _label(day)) and not reports.has(begun):
             raise ValueError(f"{begun} was stopped halfway; apply it again before {day}")
-        counting = partial(_sizes_before, warehouse, _label(day), _last_writes(warehouse))
-        before, _ = run_together(warehouse.spark, counting, partial(_write_day, parsed.on(day), warehouse, _label(day)))
-        reports.append(_day_report(warehouse, day, before), _label(day))
+        recalling = partial(_reported_sizes, reports, _last_writes(warehouse))
+        sizes, _ = run_together(warehouse.spark, recalling, partial(_write_day, parsed.on(day), warehouse, _label(day)))
+        reports.append(_day_report(warehouse, day, sizes or _counted_sizes(warehouse, _label(day))), _label(day))
 
 
 def catch_up(shop_pages: DataFrame, store_pages: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -79,6 +79,11 @@ def checkpoint(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     return saved
 
 
+def in_session(saved: DataFrame, spark: SparkSession) -> DataFrame:
+    """A table that `checkpoint` returned, to be planned with the settings of another session."""
+    return files.read_folders(spark, [_checkpoint_folders[saved]], saved.schema)
+
+
 def release(*checkpoints: DataFrame) -> None:
     """Remove tables that `checkpoint` returned, once a later step of an iteration has superseded them."""
     for saved in checkpoints:

@@ -15,8 +15,7 @@ from shelfspark.plans.review_load import review_rejects
 from shelfspark.plans.stored_keys import name_index, review_index
 from shelfspark.plans.waiting_reviews import load_or_hold
 from shelfspark.queries import query
-from shelfspark.scratch import checkpoint
-from shelfspark.sources import files
+from shelfspark.scratch import checkpoint, in_session
 from shelfspark.sources.versioned import VersionedTable
 from shelfspark.sources.warehouse import IMPORT_LABEL, Warehouse
 from shelfspark.streaming.feeds import StreamJob
@@ -56,7 +55,7 @@ def insert_reviews(items: DataFrame, warehouse: Warehouse, label: str) -> None:
     items = checkpoint(items)
     if not items.isEmpty():
         # A stream with state plans without adaptive execution, which the warehouse's session has.
-        items = files.read_folders(warehouse.spark, items.inputFiles(), items.schema)
+        items = in_session(items, warehouse.spark)
         run_together(warehouse.spark, name_index(warehouse).build, review_index(warehouse).build)
         save_rejects(warehouse, "reviews", review_rejects(load_or_hold(items, warehouse, label)), label)
         tidy(warehouse.table("reviews"))
