@@ -3,12 +3,12 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfspark.crawl.markup_watch import daily_match_shares
+from shelfspark.crawl.markup_watch import daily_match_shares, selector_coverage
 from shelfspark.extract.review_pages import review_items
 from shelfspark.functions.markup import Selector, Tag, script_content, select_elements
 from tests.support.samples import offers_html, page, product_html, review_item, reviews_html
 from tests.support.soup import parse
-from tests.support.tables import frame, tuples
+from tests.support.tables import frame, tuples, write_tables
 
 PIECES = [
     *["<div class='x'>", '<DIV CLASS="y x" title=">">', "<div class=xy>", "</div>", "<b>", "</B >", "<p>", "</p>"],
@@ -78,10 +78,10 @@ def test_a_story_left_open_in_an_open_review_ends_where_the_next_review_begins()
     assert tuples(items, "review_text", "user_id") == [("first", "kim"), ("second", "lee")]
 
 
-def test_renamed_classes_of_nested_parts_are_flagged():
+def test_renamed_classes_of_nested_parts_are_flagged(spark, tmp_path):
     kinds = {"review": reviews_html("tea", review_item("good")), "offers": offers_html("store/1")}
     pages = [page(1, kind, html) for kind, html in kinds.items()]
     for kind, html in kinds.items():
         pages.append(page(2, kind, html.replace("story", "tale").replace("seller-link_", "link_"), minute=24 * 60))
-    suspects = daily_match_shares(frame("shop_pages", pages), min_pages=1).where("is_suspect")
+    suspects = selector_coverage(spark, write_tables(tmp_path, shop_pages=pages), min_pages=1).where("is_suspect")
     assert tuples(suspects, "field") == [("items.story",), ("sellers.cells.links",)]

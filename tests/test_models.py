@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.models.forecast import forecast_sales
-from shelfspark.models.prices import predict_prices
+from shelfspark.models.forecast import forecast_sales, sales_forecast
+from shelfspark.models.prices import learned_price_imputer, predict_prices
 from shelfspark.models.review_sentiment import learned_review_sentiment
 from shelfspark.models.segments import brand_segments, segment_brands
 from shelfspark.models.topics import brand_topic_mix, review_topics
@@ -50,7 +50,7 @@ def test_the_tagger_without_training_reviews_is_undecided(spark, tmp_path):
 
 def test_predicted_prices_beat_the_median_without_seeing_their_own(spark, shop):
     products = read_table(spark, shop, "products")
-    rows = rows_of(predict_prices(products))
+    rows = rows_of(learned_price_imputer(spark, shop))
     assert len(rows) == products.count()
     assert all(0 < row["predicted_price"] < math.inf for row in rows)
     assert all(row["filled_price"] == (row["known_price"] or row["predicted_price"]) for row in rows)
@@ -72,7 +72,7 @@ def test_a_product_unlike_any_other_gets_the_overall_price():
 
 def test_the_forecast_beats_the_last_value_without_seeing_the_target_week(spark, test_data):
     readings = read_table(spark, str(test_data / "sf0.1"), "sales_counters")
-    forecasts = forecast_sales(readings)
+    forecasts = sales_forecast(spark, str(test_data / "sf0.1"))
     rows = [row for row in rows_of(forecasts) if row["actual"] is not None]
     errors = {name: sum(abs(row[name] - row["actual"]) for row in rows) for name in ("forecast", "last_known")}
     assert errors["forecast"] < 0.95 * errors["last_known"]
