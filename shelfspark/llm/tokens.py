@@ -26,6 +26,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that a byte-level vocabulary writes as themselves; the others take the code points from 256 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN_BYTES = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 256))
 # The bytes with which no white space character begins in UTF-8.
 _BEGINS_WORD = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 # Longer stretches could overflow the stack of tiktoken's pattern matcher.
@@ -51,6 +52,11 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
     )
 
 
+def token_bytes(token: str) -> bytes:
+    """The bytes that a token of a byte-level vocabulary stands for."""
+    return token.translate(_HIDDEN_BYTES).encode("latin-1")
+
+
 def load_vocabulary(path: str | None = None) -> Vocabulary:
     """Read a `tokenizers` file, by default `DEFAULT_FILE` in the folder `TOKENIZER_DIR`. Executors need no copy of it.
 
@@ -62,9 +68,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     definition = json.loads(tokenizer.to_str())
     if not _is_plain_byte_bpe(definition):
         return tokenizer, None
-    hidden_bytes = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), 256))
     spelled = map(tokenizer.id_to_token, range(256 + len(definition["model"]["merges"])))
-    tokens = [token.translate(hidden_bytes).encode("latin-1") for token in spelled]
+    tokens = list(map(token_bytes, spelled))
     ranks = {token: rank for rank, token in enumerate(tokens)}
     twin = Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return tokenizer, (twin, np.array([len(token) for token in tokens]))
@@ -76,10 +81,10 @@ def _encoded_singly(texts: pa.Array, tokenizer: Tokenizer) -> pa.Array:
     return pa.array(each, _ID_LISTS)
 
 
-def _encoded_together(words: pa.Array, twin: Encoding, token_bytes: np.ndarray) -> pa.Array:
+def _encoded_together(words: pa.Array, twin: Encoding, token_lengths: np.ndarray) -> pa.Array:
     data, bounds = byte_view(words)
     ids = twin.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
-    return pa.LargeListArray.from_arrays(np.searchsorted(np.cumsum(token_bytes[ids]), bounds, "right"), ids)
+    return pa.LargeListArray.from_arrays(np.searchsorted(np.cumsum(token_lengths[ids]), bounds, "right"), ids)
 
 
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

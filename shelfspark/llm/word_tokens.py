@@ -1,7 +1,8 @@
-"""Token ids from BPE tokenizers that drop white space and mark the ends of words.
+"""Token ids from byte-level BPE tokenizers that lower-case, drop white space and mark the ends of words.
 
 No token of theirs spans two words, so a batch's distinct words are encoded once, and the frequent ones only once in a
-worker's life. Any other kind of tokenizer gets the whole texts.
+worker's life. Plain Latin words, which need neither normalising nor splitting, go through `tiktoken` with the file's
+vocabulary, which is several times faster. Any other kind of tokenizer gets the whole texts.
 """
 
 import json
@@ -10,24 +11,27 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from shelfspark.llm.batches import SLICE_BYTES, byte_view, cut_bytes, text_slices
-from shelfspark.llm.tokens import Vocabulary, token_ids
+from shelfspark.llm.tokens import Vocabulary, token_bytes, token_ids
 from shelfspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 # The normalisers that do the same to a word wherever it stands, and the split into runs of letters, digits and signs.
-_WORDWISE_NORMALISERS = (
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+_LOWERCASE = {"type": "Lowercase"}
+_WORDWISE_NORMALISERS = (_LOWERCASE, {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_WORD_SPLITS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Latin letters whose lower case is one letter, ending in an ASCII one.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-įı-ſ]*[A-Za-z]$"
 
 
 def _steps(stage: dict | None, members: str) -> list[dict]:
@@ -35,25 +39,36 @@ def _steps(stage: dict | None, members: str) -> list[dict]:
 
 
 def is_wordwise(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are sure to be those of its words one after the other, with the last of each marked."""
+    """Whether the tokenizer is of the kind described above, with ids in the order of its merges."""
     definition = json.loads(tokenizer.to_str())
-    splits, model = _steps(definition["pre_tokenizer"], "pretokenizers"), definition["model"]
+    normalisers, model = _steps(definition["normalizer"], "normalizers"), definition["model"]
     return (
-        all(step in _WORDWISE_NORMALISERS for step in _steps(definition["normalizer"], "normalizers"))
-        and splits[:1] == [_WORD_SPLIT]
-        and all(step["type"] == "ByteLevel" for step in splits[1:])
+        _LOWERCASE in normalisers
+        and all(step in _WORDWISE_NORMALISERS for step in normalisers)
+        and _steps(definition["pre_tokenizer"], "pretokenizers") == _WORD_SPLITS
         and all(token["special"] for token in definition["added_tokens"])
         and bool(model.get("end_of_word_suffix"))
-        and not model.get("dropout")
+        and not (model["dropout"] or model["continuing_subword_prefix"])
+        and all(model["vocab"]["".join(pair)] == rank for rank, pair in enumerate(model["merges"], 2 * 256))
     )
 
 
+def _plain_twin(tokenizer: Tokenizer) -> tuple[Encoding, np.ndarray]:
+    """An encoding in which a capital letter stands for that letter at a word's end, and which ids end a word."""
+    ranks, mark, ends_word = {}, tokenizer.model.end_of_word_suffix, np.zeros(tokenizer.get_vocab_size(), bool)
+    for token, rank in tokenizer.get_vocab().items():
+        spelled, ends_word[rank] = token_bytes(token.removesuffix(mark)), token.endswith(mark)
+        if spelled == spelled.lower() and (spelled[-1:].isalpha() or not ends_word[rank]):
+            ranks[spelled[:-1] + spelled[-1:].upper() if ends_word[rank] else spelled] = rank
+    return Encoding("plain words", pat_str="[^A-Z]*[A-Z]", mergeable_ranks=ranks, special_tokens={}), ends_word
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words, and the index of each text's first. A stop or comma after an ASCII letter begins a word of its own."""
+    """All words, and the index of each text's first. An ASCII sign or digit after an ASCII letter begins a new one."""
     data, bounds = byte_view(texts)
     is_space, is_letter = (data == 0x20) | (data - 0x09 < 5), (data | 0x20) - ord("a") < 26
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (is_space[:-1] != is_space[1:]) | is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[1:-1] = (is_space[:-1] != is_space[1:]) | (is_letter[:-1] > is_letter[1:]) & (data[1:] < 0x80)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = np.flatnonzero(~is_space[cuts[:-1]])
@@ -66,43 +81,40 @@ class WordEncoder:
     def __init__(self, vocabulary: Vocabulary, remembered_words: int = REMEMBERED_WORDS):
         self._vocabulary, self._remembered_words = vocabulary, remembered_words
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
-        self._ends_word = None
-        if is_wordwise(tokenizer := vocabulary[0]):
-            ids, mark = range(tokenizer.get_vocab_size()), tokenizer.model.end_of_word_suffix
-            self._ends_word = np.array([token.endswith(mark) for token in map(tokenizer.id_to_token, ids)])
+        self._twin = _plain_twin(vocabulary[0]) if is_wordwise(vocabulary[0]) else None
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """A list of ids for each text, in arrays that cover consecutive slices of the texts."""
-        if self._ends_word is None:
+        if self._twin is None:
             return token_ids(texts, self._vocabulary)
         return map(self._by_words, text_slices(texts, 4 * SLICE_BYTES))
 
-    def _encoded_apart(self, words: pa.Array) -> pa.Array:
+    def _encoded_by_tokenizer(self, words: pa.Array) -> pa.Array:
         tokenizer = self._vocabulary[0]
         tokenizer.encode_special_tokens = True
         encoding = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return pa.LargeListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
 
-    def _encoded_together(self, words: pa.Array) -> pa.Array:
-        """Words of letters as one text, which is twice as fast. If there are as many marks as words, they part them."""
-        (encoding,) = self._vocabulary[0].encode_batch_fast([" ".join(words.to_pylist())], add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) != len(words):
-            return self._encoded_apart(words)
-        return pa.LargeListArray.from_arrays(np.concatenate([[0], ends]), ids)
+    def _encoded_by_twin(self, words: pa.Array) -> pa.Array:
+        (encoding, ends_word), (data, bounds) = self._twin, byte_view(pc.utf8_lower(words))
+        marked = data.copy()
+        marked[bounds[1:] - 1] -= ord("a") - ord("A")
+        ids = encoding.encode_to_numpy(marked.tobytes().decode(), disallowed_special=())
+        return pa.LargeListArray.from_arrays(np.concatenate([[0], np.flatnonzero(ends_word[ids]) + 1]), ids)
 
     def _encoded(self, words: pa.Array) -> pa.Array:
-        is_mixed = ~pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        encoded = [self._encoded_together(words.filter(~is_mixed)), self._encoded_apart(words.filter(is_mixed))]
-        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_mixed, kind="stable")))
+        # The twin's time grows with the square of a word's length.
+        is_short = pc.binary_length(words).to_numpy() < 256
+        is_plain = is_short & pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        encoded = [self._encoded_by_tokenizer(words.filter(~is_plain)), self._encoded_by_twin(words.filter(is_plain))]
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_plain, kind="stable")))
 
     def _by_words(self, texts: pa.Array) -> pa.Array:
         (words, first_words), known = _cut_into_words(texts), len(self._words)
         # The known words come first, so they keep their places in the dictionary and the new ones follow.
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        learned = map(self._encoded, text_slices(numbered.dictionary[known:], SLICE_BYTES // 32))
+        learned = map(self._encoded, text_slices(numbered.dictionary[known:], SLICE_BYTES // 8))
         ids = pa.concat_arrays([self._ids, *learned])
         self._words, self._ids = numbered.dictionary[: self._remembered_words], ids[: self._remembered_words]
         per_word = ids.take(numbered.indices[known:])

@@ -73,6 +73,12 @@ def test_remembered_words_give_the_ids_of_whole_texts(forgetful_encoder, plain_i
     assert encoded == [plain_ids(text)[:-1] for text in batch]
 
 
+def test_every_token_and_every_latin_letter_is_encoded_alike_inside_a_word(forgetful_encoder, plain_ids):
+    tokens = [token.removesuffix("</w>") for token in Tokenizer.from_file(tokenizer_path()).get_vocab()]
+    text = " ".join(f"{piece} {piece}s" for piece in [*tokens, *map(chr, range(0x250))])
+    assert next(forgetful_encoder.encode(pa.array([text]))).to_pylist() == [plain_ids(text)[:-1]]
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_fed_word_by_word(spark, tmp_path):
     name, text = "byte_bpe_50k.json", "Two  spaces\n\nand lines"
     assert is_wordwise(Tokenizer.from_file(tokenizer_path()))
