@@ -53,18 +53,21 @@ class _Space(NamedTuple):
         reach = F.filter("occupied", lambda other: self._everywhere(ge, cell, other)).alias("reach")
         return occupied.withColumn("cell", F.explode("occupied")).where(~is_out).select(*self.keys, cell, reach)
 
-    def _blocks(self, points: DataFrame, keys: Sequence[str], shuffle: int = 0) -> DataFrame:
+    def _blocks(self, points: DataFrame, keys: Sequence[str], order: Column, shuffle: int = 0) -> DataFrame:
         sizes = points.groupBy(*keys).agg(F.ceil(F.count("*") / self.points_per_block).alias("blocks"))
         divided = lookup(points, checkpoint(sizes.where(F.col("blocks") > 1)), keys, "left")
         block_no = F.pmod(F.xxhash64("point", F.lit(shuffle)), "blocks").alias("block_no")
-        return divided.groupBy(*keys, block_no).agg(F.collect_list(F.struct("point", "cell", "first")).alias("block"))
+        block = F.sort_array(F.collect_list(F.struct(order.alias("order"), *points.drop(*keys).columns)))
+        return divided.groupBy(*keys, block_no).agg(block.alias("block"))
 
     def thinned(self, points: DataFrame) -> DataFrame:
         """The points that nothing in their block beats, dealt into new blocks for as long as that halves them."""
         points, (size,) = checkpoint_measuring(points, F.count("*"))
         unbeaten = F.filter("block", lambda own: ~F.exists("block", lambda rival: self._beats(rival, own["point"])))
+        strongest_first = -sum(F.col("cell")[axis] for axis in range(self.dimensions))
         for shuffle in count():
-            survivors = self._blocks(points, self.keys, shuffle).select(*self.keys, F.inline(unbeaten))
+            blocks = self._blocks(points, self.keys, strongest_first, shuffle)
+            survivors = blocks.select(*self.keys, F.inline_outer(unbeaten)).drop("order")
             before, size_before = points, size
             points, (size,) = checkpoint_measuring(survivors, F.count("*"))
             release(before)
@@ -74,10 +77,13 @@ class _Space(NamedTuple):
     def with_first_rival(self, points: DataFrame, rivals: DataFrame, cells: DataFrame) -> DataFrame:
         """The points with `beaten_by`: the least name among the `rivals` that beat them, or null."""
         reaching = lookup(rivals, cells, [*self.keys, "cell"]).withColumn("cell", F.explode("reach")).drop("reach")
-        blocks = checkpoint(self._blocks(reaching, [*self.keys, "cell"]))
-        winners = F.filter("block", lambda rival: self._beats(rival, F.col("point")))["first"]
+        blocks = checkpoint(self._blocks(reaching, [*self.keys, "cell"], F.col("first")))
+        # Most points lose to one of the first few names, and the later stretches of a block are then never read.
+        stretches = [F.slice("block", 1, 8), F.slice("block", 9, 32), F.slice("block", 41, F.size("block"))]
+        winners = [F.filter(rivals, lambda rival: self._beats(rival, F.col("point"))) for rivals in stretches]
+        first_winner = F.coalesce(*[F.get(found, 0)["first"] for found in winners])
         met = lookup(points, blocks, [*self.keys, "cell"], "left")
-        return met.groupBy(*points.columns).agg(F.min(F.array_min(winners)).alias("beaten_by"))
+        return met.groupBy(*points.columns).agg(F.min(first_winner).alias("beaten_by"))
 
 
 def with_skyline(
