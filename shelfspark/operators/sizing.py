@@ -27,6 +27,13 @@ def scan_tasks(rows: DataFrame) -> int:
     return max(size // settings.filesMaxPartitionBytes() + 1, min(size // settings.filesOpenCostInBytes() + 1, cores))
 
 
+def source_splits(rows: DataFrame) -> int:
+    """About how many tasks read the tables from which the rows derive. Sources of unknown size count for none."""
+    leaves, settings = rows._jdf.queryExecution().optimizedPlan().collectLeaves(), _settings(rows)
+    sizes = [int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size())]
+    return sum(size // settings.filesMaxPartitionBytes() + 1 for size in sizes if size < settings.defaultSizeInBytes())
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, before adaptive execution merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,6 +14,7 @@ from shelfspark.concurrency import run_together
 from shelfspark.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 _checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -79,6 +80,36 @@ def checkpoint(rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
     return saved
 
 
+@contextmanager
+def catalog_name(spark: SparkSession) -> Iterator[str]:
+    """A passing name, since Spark knows buckets only of named tables. Dropping a table with its own path keeps it."""
+    name = f"shelfspark_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def checkpoint_in_buckets(rows: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Like `checkpoint`, but Spark knows the table to be partitioned by `column`, and will not shuffle it for a join.
+
+    The rows are not shuffled here either, so a task should hold only a few values of the column. With a second open
+    file allowed, a task that holds one value writes its rows as they come, and does not sort them by bucket first.
+    """
+    spark = rows.sparkSession
+    folder, open_files = scratch_folder(spark, "checkpoint"), spark.conf.get(_OPEN_FILES_SETTING)
+    _temporary_folders.get([]).append(folder)
+    with catalog_name(spark) as name:
+        spark.conf.set(_OPEN_FILES_SETTING, max(int(open_files), 2))
+        try:
+            rows.write.bucketBy(buckets, column).saveAsTable(name, "parquet", path=files.qualified(spark, folder))
+        finally:
+            spark.conf.set(_OPEN_FILES_SETTING, open_files)
+        saved = spark.table(name)
+    _checkpoint_folders[saved] = folder
+    return saved
+
+
 def in_session(saved: DataFrame, spark: SparkSession) -> DataFrame:
     """A table that `checkpoint` returned, to be planned with the settings of another session."""
     return files.read_folders(spark, [_checkpoint_folders[saved]], saved.schema)

@@ -5,9 +5,7 @@ the same way and opens only the files of their buckets. Spark knows how those ar
 on the key move only the other side.
 """
 
-import uuid
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from shelfspark.operators.merge import last_per_key
 from shelfspark.operators.sizing import estimated_bytes
+from shelfspark.scratch import catalog_name
 from shelfspark.sources import files
 from shelfspark.sources.versioned import SNAPSHOT, Version, VersionedTable
 
@@ -26,20 +25,10 @@ MIN_BUCKETS, MAX_BUCKETS = 8, 1 << 16
 MERGE_FAN_IN = 8
 
 
-@contextmanager
-def _catalog_name(spark: SparkSession) -> Iterator[str]:
-    """A passing name, since Spark knows buckets only of named tables. Dropping a table with its own path keeps it."""
-    name = f"shelfspark_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def write_buckets(rows: DataFrame, folder: str, columns: Sequence[str], buckets: int) -> None:
     """Like `files.write_folder`, in buckets. Tasks share a bucket that is very large, and join those that are small."""
     writer = rows.hint("rebalance", buckets, *columns).write.bucketBy(buckets, *columns).sortBy(*columns)
-    with _catalog_name(rows.sparkSession) as name:
+    with catalog_name(rows.sparkSession) as name:
         writer.saveAsTable(name, "parquet", path=files.qualified(rows.sparkSession, folder), **files.MARK_COMPLETE)
 
 
@@ -102,7 +91,7 @@ class BucketedTable(VersionedTable):
             return files.read_folders(self.spark, [], schema)
         folders = ",".join("-".join(version) for version in snapshot + additions)
         location = f"{files.qualified(self.spark, self.path)}/{{{folders}}}".replace("'", r"\'")
-        with _catalog_name(self.spark) as name:
+        with catalog_name(self.spark) as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({schema}) USING parquet OPTIONS (pathGlobFilter '{_file_pattern(touched)}') "
                 f"CLUSTERED BY ({', '.join(self.bucket_by)}) INTO {buckets} BUCKETS LOCATION '{location}'"

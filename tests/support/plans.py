@@ -1,5 +1,6 @@
 """Watching what a job shuffles and reads, over all the tables that it writes."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -9,15 +10,20 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 
 class Activity(NamedTuple):
-    """The partitioning and the column names of every shuffle, how often each path was scanned, and the files read."""
+    """The partitioning, column names and types of every shuffle, how often each path was scanned, and the files read."""
 
     shuffles: list[tuple[str, set[str]]]
     scans: Counter[str]
     files: set[str]
+    shuffled_types: list[str]
 
     def shuffles_of(self, *columns: str) -> list[str]:
         return [partitioning for partitioning, carried in self.shuffles if carried & set(columns)]
 
+    def shuffles_any(self, type_name: str) -> bool:
+        """Whether a shuffle carried a value of that type, however it was named or nested."""
+        return any(re.search(f"[:<,]{type_name}[,>]", types) for types in self.shuffled_types)
+
     def scans_of(self, path_part: str) -> int:
         return sum(count for path, count in self.scans.items() if path_part in path)
 
@@ -41,13 +47,14 @@ def _nodes(plan) -> Iterator:
 
 def activity_of(job: Callable[[], object]) -> Activity:
     """Run `job`, noting the plan of each Parquet write. Adaptive execution must be off, or plans hide their nodes."""
-    activity = Activity([], Counter(), set())
+    activity = Activity([], Counter(), set(), [])
 
     def noting(write):
         def note_and_write(writer, *arguments, **options):
             for node in _nodes(writer._df._jdf.queryExecution().executedPlan()):
                 if (name := node.nodeName()) == "Exchange":
                     activity.shuffles.append((node.outputPartitioning().toString(), set(node.schema().fieldNames())))
+                    activity.shuffled_types.append(node.schema().catalogString())
                 elif name.startswith("Scan parquet"):
                     activity.scans.update(path.toString() for path in _items(node.relation().location().rootPaths()))
                     activity.files.update(node.relation().location().inputFiles())
