@@ -16,6 +16,7 @@ from shelfspark.llm.batches import cut_bytes, runs
 from shelfspark.llm.configuration_lp import Configuration, round_solution, solve_fractional
 from shelfspark.llm.documents import for_python, read_corpus_table, readable
 from shelfspark.llm.tokens import load_vocabulary, token_ids
+from shelfspark.operators.pinned import PinnedRows
 from shelfspark.operators.ranking import gapless_numbers
 from shelfspark.scratch import checkpoint
 from shelfspark.session import ship_with_tasks
@@ -87,14 +88,8 @@ def _runs(plan: Mapping[Configuration, int]) -> pa.Table:
     return pa.table(dict(zip(_RUN_COLUMNS, np.array(rows, np.int64).reshape(-1, len(_RUN_COLUMNS)).T)))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """The `pieces`, each with the `sequence_id` that holds it and its `offset` there, gapless from 0.
-
-    They need a `doc_id`, a `piece` and a `length` from 1 to `capacity`. Pieces of equal length are interchangeable,
-    so ties and repeats each get a place of their own. Columns named `sequence_id` or `offset` are replaced, others
-    are passed on, and an empty table gives no rows. Alike sequences have adjacent ids: shuffle them for training.
-    """
-    rows = checkpoint(pieces.drop("sequence_id", "offset"))
+def _with_places(rows: DataFrame, capacity: int) -> DataFrame:
+    """Add `sequence_id` and `offset` to stored pieces. They are shuffled to be numbered, so they should be narrow."""
     demand = _histogram(rows, capacity)
     # The solver's steps, and so the plan's rows, are bounded by the capacity whatever the number of pieces.
     plan = F.broadcast(rows.sparkSession.createDataFrame(_runs(round_solution(solve_fractional(demand), demand))))
@@ -110,6 +105,20 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """The `pieces`, each with the `sequence_id` that holds it and its `offset` there, gapless from 0.
+
+    They need a `doc_id`, a `piece` and a `length` from 1 to `capacity`. Pieces of equal length are interchangeable,
+    so ties and repeats each get a place of their own. Columns named `sequence_id` or `offset` are replaced, others
+    are passed on, and an empty table gives no rows. Alike sequences have adjacent ids: shuffle them for training.
+
+    Only those three columns are shuffled. Token ids are written once, and wait there for their places.
+    """
+    pinned = PinnedRows(pieces.drop("sequence_id", "offset"))
+    places = _with_places(pinned.select("doc_id", "piece", "length"), capacity)
+    return pinned.with_results(places.select("address", "sequence_id", "offset"))
+
+
 def training_sequences(packed: DataFrame) -> DataFrame:
     """Each `sequence_id` of packed `token_pieces`, with its `ids` and the `doc_ids` and `offsets` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
@@ -123,7 +132,7 @@ def training_sequences(packed: DataFrame) -> DataFrame:
 def packing_manifest(documents: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """The packed `token_pieces` of the documents, with the checksum `ids_crc32` in place of their ids."""
     pieces = token_pieces(documents, tokenizer_path, capacity)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    return _with_places(checkpoint(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")), capacity)
 
 
 def packed_documents(
