@@ -19,6 +19,7 @@ from xxhash import xxh3_128_digest
 from shelfspark.llm.documents import for_python, read_corpus_table, readable
 from shelfspark.llm.perfect_hash import PerfectHash
 from shelfspark.operators.joins import lookup
+from shelfspark.operators.pinned import PinnedRows
 from shelfspark.scratch import checkpoint, checkpoint_measuring, release
 from shelfspark.session import ship_with_tasks
 
@@ -28,6 +29,9 @@ LINES_PER_SHARD = 1 << 16
 PROBES_PER_TASK = 1 << 20
 MAX_BROADCAST_BYTES = 64 << 20
 
+# About 32 bits of sieve for each indexed line, which turn away 97% of all other lines.
+_INDEX_BYTES_PER_SIEVE_BYTE = 5
+
 # The arrays of a shard, each stored as one binary value.
 _ARRAY_TYPES = {"level_sizes": "<i8", "bits": "<u8", "fingerprints": "<u8", "counts": "<u4", "keepers": "<i8"}
 _SHARD_SCHEMA = ", ".join(["shard bigint", *(f"{name} binary" for name in _ARRAY_TYPES)])
@@ -154,18 +158,57 @@ def _probed_in_place(documents: DataFrame, index: LineIndex, min_documents: int)
     return documents.select("doc_id", clean("holder", "text").alias("cleaned"))
 
 
-def _probed_by_shard(documents: DataFrame, index: LineIndex, min_documents: int, probes_per_task: int) -> DataFrame:
-    """Probes travel to their shards, and line numbers back. A shard with many probes is copied to several tasks."""
+def _sieve(index: LineIndex, min_documents: int, max_bytes: int) -> np.ndarray:
+    """A row of bits per shard, in which the fingerprint of each frequent line sets one. It has at most `max_bytes`.
+
+    Where that leaves a shard no byte, the sieve is a single byte that lets everything through.
+    """
+    width = min(max_bytes, index.size_bytes // _INDEX_BYTES_PER_SIEVE_BYTE) // index.shard_count
+    if width < 1:
+        return np.full((1, 1), 0xFF, np.uint8)
+
+    def row_of(fingerprints: bytes, counts: bytes) -> bytes:
+        frequent = np.frombuffer(counts, _ARRAY_TYPES["counts"]) >= min_documents
+        bits = np.zeros(8 * width, bool)
+        bits[np.frombuffer(fingerprints, _ARRAY_TYPES["fingerprints"])[frequent] % len(bits)] = True
+        return np.packbits(bits, bitorder="little").tobytes()
+
+    @F.arrow_udf("binary")
+    def rows_of(fingerprints: pa.Array, counts: pa.Array) -> pa.Array:
+        return pa.array(map(row_of, fingerprints.to_pylist(), counts.to_pylist()), pa.binary())
+
+    sieve = np.zeros((index.shard_count, width), np.uint8)
+    for shard, row in index.shards.select("shard", rows_of("fingerprints", "counts")).collect():
+        sieve[shard] = np.frombuffer(row, np.uint8)
+    return sieve
+
+
+def _sifted(probes: _Probes, sieve: np.ndarray) -> _Probes:
+    """The probes of all frequent lines, and those few others that meet one of their bits."""
+    shard_count, width = sieve.shape
+    byte, bit = np.divmod(probes.hashes[:, 1] % (8 * width), 8)
+    passes = sieve[probes.hashes[:, 0].view(np.int64) % shard_count, byte] >> bit & 1 == 1
+    return _Probes(*(values[passes] for values in probes))
+
+
+def _probed_by_shard(
+    documents: DataFrame, index: LineIndex, min_documents: int, max_sieve_bytes: int, probes_per_task: int
+) -> DataFrame:
+    """Probes that pass the sieve travel to their shards, and line numbers back to the texts, which are never shuffled.
+
+    A shard with many probes is copied to several tasks.
+    """
+    sieve = documents.sparkSession.sparkContext.broadcast(_sieve(index, min_documents, max_sieve_bytes))
     min_length = index.min_length
 
-    def all_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def open_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, lines, hashes = _probes(batch["text"], min_length)
-            origin = {name: batch[name].take(rows) for name in ("holder", "text_hash")}
+            rows, lines, hashes = _sifted(_probes(batch["text"], min_length), sieve.value)
+            origin = {name: batch[name].take(rows) for name in ("holder", "address")}
             yield pa.record_batch({**origin, "line": lines, **_hash_columns(hashes)})
 
     def answer(asking: pa.Table, shard: pa.Table) -> pa.Table:
-        places = asking.select(["holder", "text_hash", "line"])
+        places = asking.select(["address", "line"])
         if not len(asking) or not len(shard):
             return places[:0]
         (arrays,) = shard.to_pylist()
@@ -175,17 +218,17 @@ def _probed_by_shard(documents: DataFrame, index: LineIndex, min_documents: int,
     def clean(texts: pa.Array, dropped: pa.Array) -> pa.Array:
         return _without_lines(texts, dropped.to_pylist())
 
-    origin, place_schema = ["holder", "text_hash"], "holder bigint, text_hash bigint, line bigint"
-    documents = documents.withColumn("text_hash", F.xxhash64("text"))
-    probes = documents.mapInArrow(all_probes, f"{place_schema}, high bigint, low bigint")
+    pinned, place_schema = PinnedRows(documents), "address bigint, line bigint"
+    texts = pinned.select("holder", "text")
+    probes = texts.mapInArrow(open_probes, f"holder bigint, {place_schema}, high bigint, low bigint")
     probes = checkpoint(probes.withColumn("shard", F.pmod("high", F.lit(index.shard_count))))
     copies = checkpoint(probes.groupBy("shard").agg(F.ceil(F.count("*") / probes_per_task).alias("copies")))
-    routed = lookup(probes, copies, ["shard"]).withColumn("copy", F.pmod(F.xxhash64(*origin, "line"), "copies"))
+    routed = lookup(probes, copies, ["shard"]).withColumn("copy", F.pmod(F.xxhash64("address", "line"), "copies"))
     every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
     shards = index.shards.join(copies, "shard").select(*index.shards.columns, every_copy).groupBy("shard", "copy")
     going = routed.drop("copies").groupBy("shard", "copy").cogroup(shards).applyInArrow(answer, place_schema)
-    dropped = going.groupBy(*origin).agg(F.collect_set("line").alias("dropped"))
-    return documents.join(dropped, origin, "left").select("doc_id", clean("text", "dropped").alias("cleaned"))
+    dropped = going.groupBy("address").agg(F.collect_list("line").alias("dropped"))
+    return pinned.with_results(dropped).select("doc_id", clean("text", "dropped").alias("cleaned"))
 
 
 def drop_repeated_lines(
@@ -198,8 +241,9 @@ def drop_repeated_lines(
     """For every row: `doc_id`, its `text` of any length without the repeated lines, `n_lines` before, and `n_dropped`.
 
     A line goes if `index` counts at least `min_documents` for its key, except in the document with the largest id,
-    which keeps all its copies. An index within `max_broadcast_bytes` is sent to the documents; otherwise their probes
-    are sent to the shards, with the same result. A line is mistaken for another with a chance of 2**-64.
+    which keeps all its copies. An index within `max_broadcast_bytes` is sent to the documents. Otherwise they get a
+    sieve of at most that size, and wait in the shared folder while the probes that pass it are sent to the shards. The
+    result is the same, and no text is shuffled. A line is mistaken for another with a chance of 2**-64.
 
     A null or empty text is one empty line. Every row counts as a document, repeated ones too, and a missing id is
     smaller than all others. Other columns are ignored, and an empty table gives no rows.
@@ -209,7 +253,7 @@ def drop_repeated_lines(
     if index.size_bytes <= max_broadcast_bytes:
         probed = _probed_in_place(_prepared(documents), index, min_documents)
     else:
-        probed = _probed_by_shard(_prepared(documents), index, min_documents, probes_per_task)
+        probed = _probed_by_shard(_prepared(documents), index, min_documents, max_broadcast_bytes, probes_per_task)
     return probed.select("doc_id", "cleaned.*")
 
 

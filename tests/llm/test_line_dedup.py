@@ -2,16 +2,23 @@ import hashlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from shelfspark.llm.documents import read_corpus_table
 from shelfspark.llm.line_dedup import build_line_index, drop_repeated_lines, repeated_line_report
 from shelfspark.llm.perfect_hash import PerfectHash
 from shelfspark.queries import sql_text
 from tests.llm.support import DOCUMENT, documents, with_clashing_columns
+from tests.support.plans import activity_of
 from tests.support.tables import assert_same_rows, frame, tuples
 
 LINE = "a line of twenty chars"
-BOTH_WAYS = pytest.mark.parametrize("limits", [{}, {"max_broadcast_bytes": -1, "probes_per_task": 40}])
+EVERY_WAY = pytest.mark.parametrize(
+    "limits",
+    [{}, {"max_broadcast_bytes": 24}, {"max_broadcast_bytes": -1, "probes_per_task": 40}],
+    ids=["whole index", "sieve", "no broadcast"],
+)
 
 
 @pytest.mark.parametrize("count", [1, 2, 64, 20_000])
@@ -38,7 +45,7 @@ def test_the_report_equals_its_sql(spark, corpus_dir, corpus_sql):
     assert_same_rows(repeated_line_report(spark, corpus_dir), corpus_sql(sql_text("repeated_line_report")))
 
 
-@BOTH_WAYS
+@EVERY_WAY
 def test_many_shards_and_a_line_that_every_document_has(limits):
     def lines(number):
         return [LINE, f"shared by three documents {number // 3}", f"shared by two documents {number // 2}"]
@@ -51,7 +58,7 @@ def test_many_shards_and_a_line_that_every_document_has(limits):
         assert text.split("\n")[:-1] == lines(number)[n_dropped:]
 
 
-@BOTH_WAYS
+@EVERY_WAY
 def test_keys_repeated_rows_and_missing_ids(limits):
     short, twice = "é" * 19, f"{LINE}\n \t{LINE.upper()}\r"
     rows = [(None, f"{short}\n{twice}"), (1, f"{LINE}\n{short}\n"), (1, f"{LINE}\n{short}\n"), (2, twice), (3, None)]
@@ -65,8 +72,24 @@ def test_keys_repeated_rows_and_missing_ids(limits):
     ]
 
 
-@BOTH_WAYS
+@EVERY_WAY
 def test_an_empty_index_drops_nothing(limits):
     index = build_line_index(documents())
     assert drop_repeated_lines(documents(), index, **limits).isEmpty()
     assert tuples(drop_repeated_lines(documents(LINE), index, **limits)) == [(0, LINE, 1, 0)]
+
+
+def test_a_large_index_shuffles_no_text_and_few_probes(spark, corpus_dir, as_if_large, checkpoint_dir, tmp_path):
+    rows, output = read_corpus_table(spark, corpus_dir, "documents"), str(tmp_path / "cleaned")
+    index = build_line_index(rows, lines_per_shard=100)
+    activity = activity_of(
+        lambda: drop_repeated_lines(rows, index, max_broadcast_bytes=index.size_bytes - 1).write.parquet(output)
+    )
+    assert activity.shuffles_any("bigint") and not activity.shuffles_any("string")
+    cleaned = tuples(spark.read.parquet(output))
+    assert cleaned == tuples(drop_repeated_lines(rows, index))
+
+    written = map(pq.read_metadata, checkpoint_dir.glob("*/*.parquet"))
+    probes = sum(file.num_rows for file in written if "line" in file.schema.names)
+    dropped = sum(n_dropped for *_, n_dropped in cleaned)
+    assert dropped < probes < 2 * dropped < sum(n_lines for *_, n_lines, _ in cleaned)
