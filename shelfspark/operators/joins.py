@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType
 
-from shelfspark.operators.sizing import fits_broadcast, shuffle_tasks
+from shelfspark.operators.pinned import PinnedRows
+from shelfspark.operators.sizing import estimated_bytes, fits_broadcast, shuffle_tasks
 from shelfspark.scratch import checkpoint
 
 # Pieces are a fraction of a task's share, so that tasks stay even where the hash puts several pieces together.
@@ -15,6 +16,9 @@ _PIECES_PER_TASK = 4
 # A Bloom filter has at most this many 64-bit cells. With ten million keys it lets under 1% of all others through.
 _FILTER_CELLS = 1 << 22
 
+# Once a filter lets this share through, at about 160 million keys, all rows are written in place and none is shuffled.
+_MAX_FALSE_SHARE = 0.5
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to `dimension`: by broadcast if it is small enough, else with the hot keys salted.
@@ -40,6 +44,13 @@ class BloomFilter:
         self._cells = checkpoint(wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
         self._passes = (cell == self._cells["_cell"]) & (bits.bitwiseAND(F.bitwise_not(self._cells["_bits"])) == 0)
 
+    def is_full(self) -> bool:
+        """Whether most rows would pass without being wanted. A filter of under a byte per cell need not be read."""
+        if estimated_bytes(self._cells) < _FILTER_CELLS:
+            return False
+        (chances,) = self._cells.agg(F.sum(F.pow(F.bit_count("_bits") / 64, 2))).first()
+        return (chances or 0) > _MAX_FALSE_SHARE * _FILTER_CELLS
+
     def passing(self, rows: DataFrame) -> DataFrame:
         """All rows with wanted keys, and a few others."""
         return rows.join(F.broadcast(self._cells), self._passes, "left_semi")
@@ -57,20 +68,39 @@ def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame],
     return BloomFilter(wanted, keys).passing
 
 
+def join_in_place(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A `lookup` that writes wide rows once and shuffles only their keys, however many of them have a match."""
+    names = [f"key_{number}" for number in range(len(keys))]
+    pinned = PinnedRows(rows.select(*keys, F.struct("*")).toDF(*names, "row"))
+    added = dimension.drop(*keys).columns if how in ("inner", "left") else []
+    values = dimension.select(*keys, F.struct(F.lit(True).alias("_found"), *added)).toDF(*names, "match")
+    matches = lookup(pinned.select(*names), values if added else values.distinct(), names)
+    joined, found = pinned.with_results(matches.select("address", "match")), F.col("match").isNotNull()
+    kept = {"inner": found, "left": F.lit(True), "left_semi": found, "left_anti": ~found}[how]
+    return joined.where(kept).select("row.*", *[F.col("match")[name].alias(name) for name in added])
+
+
 def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A 'left' or 'left_anti' join of wide rows of which few have a match. The others are never shuffled.
 
-    `few` should be a checkpoint. If it is too large to broadcast, `rows` is read twice.
+    `few` should be a checkpoint. If it is too large to broadcast, `rows` is read twice, and if it is too large even for
+    a Bloom filter, they are joined in place.
     """
     if fits_broadcast(few):
         return rows.join(F.broadcast(few), list(keys), how)
     matches = BloomFilter(few, keys)
+    if matches.is_full():
+        return join_in_place(rows, few, keys, how)
     return matches.failing(rows).unionByName(matches.passing(rows).join(few, list(keys), how), allowMissingColumns=True)
 
 
 def once_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One of each set of wide rows that are copies, as their equal `keys` show. Only repeated rows are shuffled."""
     repeats = BloomFilter(rows.groupBy(*keys).count().where(F.col("count") > 1), keys)
+    if repeats.is_full():
+        pinned = PinnedRows(rows.select(F.struct(*keys).alias("key"), F.struct("*").alias("row")))
+        firsts = pinned.select("key").groupBy("key").agg(F.min("address").alias("address"), F.lit(True).alias("stays"))
+        return pinned.with_results(firsts.drop("key")).where("stays").select("row.*")
     return repeats.failing(rows).union(repeats.passing(rows).dropDuplicates(list(keys)))
 
 

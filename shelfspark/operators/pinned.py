@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.sizing import shuffle_tasks, source_splits, with_costly_column
 from shelfspark.scratch import checkpoint_in_buckets
-from shelfspark.sources.bucketed import MAX_BUCKETS
 
 # A part has at most 2 ** PART_BITS rows, which bounds the results that are gathered into one row.
 PART_BITS = 16
@@ -20,7 +19,7 @@ _BUCKETS_PER_SPLIT = 2
 
 
 def _by_part(results: DataFrame, part_bits: int, buckets: int) -> DataFrame:
-    """Each `part` with its sorted `results`, and `slots` that give for each of its rows the first result from there on."""
+    """Each `part` with its sorted `results`, and `slots` that give each of its rows the first result from there."""
     entries = results.select(
         F.shiftright("address", part_bits).alias("part"),
         F.struct("address", F.struct(*results.drop("address").columns).alias("values")).alias("entry"),
@@ -40,7 +39,8 @@ class PinnedRows:
 
     def __init__(self, rows: DataFrame, part_bits: int = PART_BITS):
         wanted_buckets = max(_BUCKETS_PER_SPLIT * source_splits(rows), shuffle_tasks(rows.sparkSession))
-        self._part_bits, self._buckets = part_bits, min(wanted_buckets, MAX_BUCKETS)
+        most_buckets = int(rows.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        self._part_bits, self._buckets = part_bits, min(wanted_buckets, most_buckets)
         addressed = rows.select(F.monotonically_increasing_id().alias("address"), F.struct("*").alias("row"))
         parts = addressed.withColumn("part", F.shiftright("address", part_bits))
         self._table = checkpoint_in_buckets(parts, "part", self._buckets)
@@ -52,7 +52,7 @@ class PinnedRows:
     def with_results(self, results: DataFrame) -> DataFrame:
         """Every row with the other columns of the result that has its `address`, or with nulls if none has.
 
-        An address may have only one result.
+        An address may have only one result, and results hold no maps, which Spark cannot sort.
         """
         parts = _by_part(results, self._part_bits, self._buckets).hint("shuffle_hash")
         place = F.col("address").bitwiseAND((1 << self._part_bits) - 1).cast("int")

@@ -101,6 +101,12 @@ def as_if_large(no_broadcast, spark_setting):
     spark_setting("spark.sql.adaptive.enabled", "false")
 
 
+@pytest.fixture
+def tiny_filters(monkeypatch):
+    """Bloom filters that some dozens of keys fill, as hundreds of millions do otherwise."""
+    monkeypatch.setattr("shelfspark.operators.joins._FILTER_CELLS", 1)
+
+
 @pytest.fixture
 def checkpoint_dir(spark_setting, tmp_path_factory) -> Path:
     """A new folder that takes this test's checkpoints."""

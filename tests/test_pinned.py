@@ -1,10 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark.operators.joins import BloomFilter, join_few, join_in_place, once_per_key
 from shelfspark.operators.pinned import PinnedRows
 from shelfspark.scratch import checkpoint, temporary_checkpoints
 from tests.support.plans import activity_of
-from tests.support.tables import frame, tuples
+from tests.support.tables import assert_same_rows, frame, tuples
 
 
 @pytest.mark.parametrize(("count", "part_bits"), [(100, 3), (150_000, 16)])
@@ -13,7 +14,7 @@ def test_rows_get_their_own_results_across_parts_and_gaps(spark, count, part_bit
     has_result = F.expr("id % 7 IN (0, 1, 4) AND id NOT BETWEEN 16 AND 40")
     joined = pinned.with_results(pinned.select("id").where(has_result).select("address", (-F.col("id")).alias("value")))
     is_right = F.col("value").eqNullSafe(F.when(has_result, -F.col("id")))
-    assert tuple(joined.agg(F.count("*"), F.count_if(is_right), F.sum("id")).first()) == (count, count, sum(range(count)))
+    assert joined.agg(F.count("*"), F.count_if(is_right), F.sum("id")).first() == (count, count, sum(range(count)))
 
 
 def test_equal_rows_nulls_and_clashing_names_are_kept_apart():
@@ -40,3 +41,26 @@ def test_the_rows_are_not_shuffled_and_nothing_is_left_behind(spark, as_if_large
     assert activity.shuffles_any("bigint") and not activity.shuffles_any("string")
     assert not list(checkpoint_dir.iterdir()) and spark.catalog.listTables() == tables_before
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_in_place_equals_a_plain_join(how):
+    rows = frame("row string, address int", [("a", 1), ("a", 1), ("b", 1), ("c", 2), ("d", None), ("e", 3)])
+    notes = frame("address int, match string", [(1, "one"), (3, None), (None, "none"), (9, "nine")])
+    notes = notes if how in ("inner", "left") else notes.union(notes)
+    assert_same_rows(join_in_place(rows, notes, ["address"], how), rows.join(notes, "address", how))
+
+
+def test_a_filter_is_full_once_most_other_rows_pass_it(spark, tiny_filters):
+    for count in (0, 10, 200):
+        wanted = BloomFilter(spark.range(count), ["id"])
+        assert wanted.is_full() == (wanted.passing(spark.range(-1000, 0)).count() > 500) == (count == 200)
+
+
+def test_beyond_a_full_filter_wide_rows_of_a_hot_key_still_stay_in_place(spark, as_if_large, tiny_filters):
+    keys = [*range(600), *range(300), *[7] * 450, None, None]
+    rows, few, found = frame("key int, wide string", [(key, f"w{key}") for key in keys]), spark.range(0, 600, 2), []
+    jobs = [lambda: join_few(rows, few.toDF("key"), ["key"], "left_anti"), lambda: once_per_key(rows, ["key"])]
+    activity = activity_of(lambda: found.extend(tuples(checkpoint(job())) for job in jobs))
+    assert activity.shuffles_any("bigint") and not activity.shuffles_any("string")
+    assert found == [tuples(rows.where("key IS NULL OR key % 2 = 1")), tuples(rows.distinct())]
