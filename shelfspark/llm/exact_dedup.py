@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.documents import read_corpus_table, without_unwanted
-from shelfspark.operators.joins import BloomFilter, lookup
+from shelfspark.operators.joins import BloomFilter, join_in_place, lookup
 from shelfspark.operators.sizing import spread
 from shelfspark.scratch import checkpoint, checkpoint_measuring
 
@@ -50,7 +50,10 @@ def exact_copies(documents: DataFrame, normalise: Normaliser = without_white_spa
     rows = checkpoint(_hashed(spread(texts), normalise, hash_bytes).drop("content", "n_chars"))
     shared = checkpoint(rows.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     may_have_copies = BloomFilter(lookup(rows, shared, ["hash"], "left_semi"), ["doc_id"])
-    candidates = _hashed(may_have_copies.passing(texts), normalise, hash_bytes)
+    if may_have_copies.is_full():
+        candidates = join_in_place(_hashed(texts, normalise, hash_bytes), shared, ["hash"], "left_semi")
+    else:
+        candidates = _hashed(may_have_copies.passing(texts), normalise, hash_bytes)
 
     per_hash = _groups_of_equal_bytes(candidates).groupBy("hash").agg(
         F.min("keep_id").alias("keep_id"), F.min("group_size").alias("group_size"), (F.count("*") > 1).alias("collides")

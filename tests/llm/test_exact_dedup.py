@@ -54,3 +54,11 @@ def test_different_texts_under_one_id_all_stay(no_broadcast):
 @pytest.mark.parametrize("operator", [exact_copies, drop_exact_copies])
 def test_an_empty_table_gives_no_rows(operator):
     assert operator(documents()).isEmpty()
+
+
+@pytest.mark.parametrize("hash_bytes", [16, 1])
+def test_more_copies_than_a_filter_can_hold_give_the_same_groups(tiny_filters, hash_bytes):
+    rows = documents(*[f"text {number % 150}" for number in range(250)], None, " ")
+    expected = [(number, number % 150, 1 + (number % 150 < 100)) for number in range(250)]
+    found = tuples(exact_copies(rows, hash_bytes=hash_bytes), "doc_id", "keep_id", "group_size")
+    assert found == [*expected, (250, 251, 2), (251, 251, 2)]
