@@ -1,8 +1,9 @@
 """Toxicity scores from a bidirectional GRU with attention pooling, run over all overlapping windows of a text.
 
-A word enters the network as a learned embedding of itself, one of its character n-grams, and the evidence of both:
-the smoothed share of their uses that fall in toxic training documents. The evidence lets a few dozen toxic examples
-suffice. A text scores as its worst window, so a toxic passage counts wherever it is and however long the text.
+A word enters the network as an embedding of itself and one of its character n-grams. Both start at zero and are learned
+by backpropagation. The vocabulary is those words and n-grams that several toxic training documents share and few
+harmless ones use; all others stay zero, so a few dozen toxic examples are not simply learned by heart. A text scores as
+its worst window, so a toxic passage counts wherever it is and however long the text.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from shelfspark.llm.documents import bounded_sample, for_python, read_corpus_tab
 from shelfspark.llm.gru import Adam, Network
 from shelfspark.llm.word_inputs import BUCKET_BITS, Passages, Spellings
 from shelfspark.operators.sizing import spread
-from shelfspark.scratch import checkpoint, release
+from shelfspark.scratch import checkpoint
 from shelfspark.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,36 +29,37 @@ THRESHOLD = 0.7
 # What a wholly original text weighs. Whole numbers give the same sums in any order.
 FULL_WEIGHT = 1 << 16
 
-_EMBEDDING_SIZE, _UNITS = 3, 8
-_MIN_STEPS, _ROWS_IN_TURN, _TOXIC_DRAWS, _LEARNING_RATE, _EMBEDDING_RATE = 200, 32, 7, 0.08, 0.1
+_EMBEDDING_SIZE, _UNITS = 2, 8
+_MIN_STEPS, _ROWS_IN_TURN, _TOXIC_DRAWS, _LEARNING_RATE, _EMBEDDING_RATE = 200, 32, 7, 0.08, 0.5
+# The network's weights start slowly, while the embeddings are still too small to tell it anything.
+_WARM_UP_STEPS = 20
+# An embedding changes in proportion to its value plus the first of these, and never exceeds the second.
+_EMBEDDING_SEED, _EMBEDDING_LIMIT = 0.0075, 3.0
 # The most toxic documents in the sample.
 _TOXIC_SHARE = 0.25
 _ROTATED_SHARE = 0.3
 # In training, this share of the words pass for unseen, so that the network learns to judge by characters too.
 _UNKNOWN_SHARE = 0.25
+# And this share are hidden altogether, so that it goes on learning the rarer words beside those that it knows.
+_HIDDEN_SHARE = 0.1
 _WINDOWS_PER_PASS = 512
 # The loss allows for this share of wrong labels, so that those do not teach the network to trust chance words.
 _LABEL_NOISE = 0.02
 # Every bucket counts as if it had this many further uses in harmless documents.
 _PRIOR_USES = 3
-_EVIDENCE_SCALE = 3
+# A bucket is in the vocabulary if this share of its uses are in toxic documents, not counting the first of those.
+_MIN_TOXIC_SHARE = 0.45
 # Training fetches about this much of the sample at a time. That bounds its memory and changes no weight.
 _BYTES_PER_FETCH = 64 << 20
 
 
 class ToxicityModel(NamedTuple):
-    """The evidence and the embedding of every hash bucket, and the network that reads them."""
+    """The embedding of every hash bucket, and the network that reads them."""
 
-    evidence: np.ndarray
     embeddings: np.ndarray
     network: Network
 
 
-def _evidence(uses: np.ndarray) -> np.ndarray:
-    """From rows of harmless and of toxic uses. Squaring keeps words that lean only a little close to 0."""
-    return (_EVIDENCE_SCALE * (uses[1] / (uses[0] + uses[1] + _PRIOR_USES * FULL_WEIGHT)) ** 2).astype(np.float32)
-
-
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the buckets by label. A word counts once per document, with its `weight`, however often it is repeated."""
     uses = np.zeros((2, 1 << BUCKET_BITS), np.int64)
@@ -68,24 +70,22 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"bucket": used, "harmless": uses[0, used], "toxic": uses[1, used]})
 
 
-def _others_evidence(text: pa.Array, toxic: int, weight: int, uses: np.ndarray) -> bytes:
-    """Both kinds of evidence for every word of one training document, in order.
-
-    Its own uses are left out. Otherwise the network would learn to trust every rare word.
-    """
-    passages = Passages.of(text)
-    spellings = Spellings.of(passages.distinct)
-    buckets, places, own_uses = np.unique(spellings.buckets, return_inverse=True, return_counts=True)
-    others = uses[:, buckets]
-    others[toxic] -= own_uses * weight
-    return spellings.strongest(_evidence(others)[places]).T[passages.sequence].astype(np.float16).tobytes()
+def _vocabulary(sample: DataFrame) -> np.ndarray:
+    """For every hash bucket, whether it may have an embedding."""
+    counted = sample.mapInArrow(_count_uses, "bucket bigint, harmless bigint, toxic bigint")
+    further_toxic = F.sum("toxic") - FULL_WEIGHT
+    share = further_toxic / (further_toxic + F.sum("harmless") + _PRIOR_USES * FULL_WEIGHT)
+    chosen = counted.groupBy("bucket").agg(share.alias("share")).where(F.col("share") >= _MIN_TOXIC_SHARE)
+    vocabulary = np.zeros(1 << BUCKET_BITS, bool)
+    vocabulary[chosen.toArrow()["bucket"].to_numpy()] = True
+    return vocabulary
 
 
-def _rotations(windows: np.ndarray, evidence: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def _rotations(windows: np.ndarray, inputs: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """An index that turns some windows until their most telling word is first or last, as it rarely is by chance."""
     lengths, steps = (windows >= 0).sum(axis=1, keepdims=True), np.arange(windows.shape[1])
     draws = random.random((len(windows), 1))
-    to_an_end = evidence.sum(axis=2).argmax(axis=1, keepdims=True) + (draws < _ROTATED_SHARE / 2)
+    to_an_end = inputs.sum(axis=2).argmax(axis=1, keepdims=True) + (draws < _ROTATED_SHARE / 2)
     shifts = to_an_end * (draws < _ROTATED_SHARE)
     return np.arange(len(windows))[:, None], np.where(windows >= 0, (steps + shifts) % np.maximum(lengths, 1), steps)
 
@@ -122,32 +122,44 @@ def _fetched_steps(examples: DataFrame, schedule: np.ndarray, index: pa.Table) -
             yield pa.concat_tables(fetched.slice(row_of[draw], 1) for draw in step).combine_chunks()
 
 
+def _grow(embeddings: np.ndarray, buckets: np.ndarray, gradients: np.ndarray) -> None:
+    """An exponentiated gradient step (Kivinen and Warmuth, 1997): what many examples ask for outgrows the rest."""
+    factors = np.exp(_EMBEDDING_RATE * np.minimum(-gradients, 1))
+    grown = (embeddings[:, buckets] + _EMBEDDING_SEED) * factors - _EMBEDDING_SEED
+    embeddings[:, buckets] = grown.clip(0, _EMBEDDING_LIMIT)
+
+
 def _learn(
-    model: ToxicityModel, optimiser: Adam, examples: pa.Table, emphasis: np.ndarray, slowing: float
+    model: ToxicityModel, optimiser: Adam, vocabulary: np.ndarray, examples: pa.Table, emphasis: np.ndarray, pace: float
 ) -> None:
     """One step towards the highest logit among all windows of a document predicting its label.
 
     The network reads every window, and the gradient of their maximum flows through the worst one.
     """
     random, passages = np.random.default_rng(optimiser.steps), Passages.of(examples["text"].chunk(0))
-    spellings, (text, places) = Spellings.of(passages.distinct), passages.window_places()
-    evidence = np.frombuffer(b"".join(examples["evidence"].to_pylist()), np.float16).reshape(-1, 2)
-    embedded = spellings.embedded(model.embeddings).T[passages.sequence]
-    vectors = np.pad(np.hstack([evidence, embedded]), [(0, 1), (0, 0)])
-    by_logit = np.lexsort([-_window_logits(model.network, vectors, places), text])
-    places = places[by_logit[np.searchsorted(text, np.arange(len(examples)))]]
-
-    places = places[_rotations(places, vectors[places, :2], random)]
-    inputs = vectors[places]
-    inputs[..., 0] *= random.random(places.shape) >= _UNKNOWN_SHARE
-    logits, trace = model.network.forward(np.ascontiguousarray(inputs.transpose(1, 2, 0)), places.T >= 0, training=True)
+    spellings, (text, windows) = Spellings.of(passages.distinct), passages.windows()
+    vectors = np.pad(spellings.embedded(model.embeddings).T, [(0, 1), (0, 0)])
+    by_logit = np.lexsort([-_window_logits(model.network, vectors, windows), text])
+    windows = windows[by_logit[np.searchsorted(text, np.arange(len(examples)))]]
+
+    windows = windows[_rotations(windows, vectors[windows], random)]
+    inputs, words = vectors[windows], windows.T
+    inputs[..., :_EMBEDDING_SIZE] *= random.random((*windows.shape, 1)) >= _UNKNOWN_SHARE
+    inputs *= random.random((*windows.shape, 1)) >= _HIDDEN_SHARE
+    logits, trace = model.network.forward(np.ascontiguousarray(inputs.transpose(1, 2, 0)), words >= 0, training=True)
     errors = sigmoid(logits) - examples["toxic"].to_numpy()
-    d_logits = emphasis * errors * (1 - abs(errors)) / (1 - abs(errors) + _LABEL_NOISE) / len(examples)
-    gradients, d_inputs = model.network.backward(trace, d_logits.astype(np.float32))
-    optimiser.step(gradients, _LEARNING_RATE * slowing)
-    words, slots = np.append(passages.sequence + 1, 0)[places.T.ravel()], len(passages.distinct) + 1
-    d_vectors = [np.bincount(words, steps.ravel(), slots)[1:] for steps in d_inputs.swapaxes(0, 1)[2:]]
-    spellings.adjust(model.embeddings, -_EMBEDDING_RATE * slowing * np.array(d_vectors))
+    d_logits = emphasis * errors * (1 - abs(errors)) / (1 - abs(errors) + _LABEL_NOISE)
+    gradients, d_inputs = model.network.backward(trace, (d_logits / len(examples)).astype(np.float32))
+    optimiser.step(gradients, _LEARNING_RATE * pace)
+
+    # A window's most influential word moves by the window's error, however thinly the attention is spread.
+    d_inputs = d_inputs * abs(d_logits) / (abs(d_inputs).max(axis=0) + np.finfo(np.float32).tiny)
+    d_vectors = [np.bincount(words.ravel() + 1, steps.ravel(), len(vectors))[1:] for steps in d_inputs.swapaxes(0, 1)]
+    _grow(model.embeddings, *spellings.bucket_gradients(np.array(d_vectors), vocabulary))
+
+
+def _paces(steps: int) -> np.ndarray:
+    return np.linspace(1, 0.05, steps) * np.minimum(np.arange(steps) / _WARM_UP_STEPS, 1) ** 2
 
 
 def _originality(sample: DataFrame) -> DataFrame:
@@ -185,46 +197,32 @@ def fit_toxicity_model(
     """Train on the whole texts of at most `max_training_rows` documents that `labels` (`doc_id`, `toxic`) covers.
 
     Labels with a null are skipped, and repeated rows or texts count once per label. Without examples of both kinds,
-    as from empty tables, the model gives all texts one score: near 1 if all labels are toxic, else near 0. Other
-    columns are ignored.
+    as from empty tables, the model gives all texts one score: near 1 if all labels are toxic, else near 0. A word or
+    n-gram is learned only if at least four different toxic texts have it. Other columns are ignored.
     """
     sample = training_sample(documents, labels, max_training_rows)
-    counted = sample.mapInArrow(_count_uses, "bucket bigint, harmless bigint, toxic bigint")
-    buckets, *counts = counted.groupBy("bucket").sum("harmless", "toxic").toArrow().columns
-    uses = np.zeros((2, 1 << BUCKET_BITS), np.int64)
-    uses[:, buckets.to_numpy()] = [column.to_numpy() for column in counts]
-    shared_uses = documents.sparkSession.sparkContext.broadcast(uses)
-
-    @F.arrow_udf("binary")
-    def evidence(texts: pa.Array, toxic: pa.Array, weights: pa.Array) -> pa.Array:
-        rows = enumerate(zip(toxic.to_pylist(), weights.to_pylist()))
-        return pa.array([_others_evidence(texts[row : row + 1], *own, shared_uses.value) for row, own in rows])
-
-    examples = checkpoint(sample.withColumn("evidence", evidence("text", "toxic", "weight")))
-    size = (F.octet_length("text").cast("bigint") + F.octet_length("evidence")).alias("size")
-    index = examples.select("draw", "toxic", "weight", size).toArrow().sort_by("draw")
-    network = Network.random(2 + 2 * _EMBEDDING_SIZE, _UNITS, np.random.default_rng(0))
-    model = ToxicityModel(_evidence(uses), np.zeros((_EMBEDDING_SIZE, 1 << BUCKET_BITS), np.float32), network)
+    size = F.octet_length("text").cast("bigint").alias("size")
+    index = sample.select("draw", "toxic", "weight", size).toArrow().sort_by("draw")
+    network = Network.random(2 * _EMBEDDING_SIZE, _UNITS, np.random.default_rng(0))
+    model = ToxicityModel(np.zeros((_EMBEDDING_SIZE, 1 << BUCKET_BITS), np.float32), network)
     toxic = index["toxic"].to_numpy()
     if len(set(toxic)) < 2:
         network.output[:], network.output_bias[:] = 0, 5 if toxic.any() else -5
-    else:
-        optimiser, (schedule, emphasis) = Adam(network), training_schedule(toxic, index["weight"].to_numpy())
-        for step in zip(_fetched_steps(examples, schedule, index), emphasis, np.linspace(1, 0.05, len(schedule))):
-            _learn(model, optimiser, *step)
-    release(examples)
+        return model
+    schedule, emphasis = training_schedule(toxic, index["weight"].to_numpy())
+    harmless_weight, toxic_weight = np.bincount(toxic[schedule].ravel(), emphasis.ravel())
+    network.output_bias[:] = np.log(toxic_weight / harmless_weight)
+    optimiser, vocabulary = Adam(network), _vocabulary(sample)
+    for step in zip(_fetched_steps(sample, schedule, index), emphasis, _paces(len(schedule))):
+        _learn(model, optimiser, vocabulary, *step)
     return model
 
 
 def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     """The score of each text's worst window. Each distinct word's inputs are worked out once."""
-
-    def word_inputs(spellings: Spellings) -> np.ndarray:
-        evidence = spellings.strongest(model.evidence[spellings.buckets])
-        return np.concatenate([evidence, spellings.embedded(model.embeddings)]).T
-
     passages = Passages.of(texts)
-    known = [word_inputs(Spellings.of(part)) for part in text_slices(passages.distinct, SLICE_BYTES // 32)]
+    parts = text_slices(passages.distinct, SLICE_BYTES // 32)
+    known = [Spellings.of(part).embedded(model.embeddings).T for part in parts]
     vectors = np.ascontiguousarray(np.concatenate([*known, np.zeros((1, model.network.input.shape[2]), np.float32)]))
     text, windows = passages.windows()
     logits = _window_logits(model.network, vectors, windows)

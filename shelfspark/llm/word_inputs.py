@@ -39,27 +39,26 @@ class Spellings(NamedTuple):
         buckets = np.concatenate([words.hashes(), grams.ravel()]) * _ODD_MULTIPLIERS >> 64 - BUCKET_BITS
         return cls(buckets.view(np.int64), words.lengths * len(_GRAM_BYTES))
 
-    def _pooled(self, pool: np.ufunc, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        own, of_grams = np.split(values, [len(self.gram_counts)], axis=-1)
-        return own, pool.reduceat(of_grams, np.cumsum(self.gram_counts) - self.gram_counts, axis=-1)
-
-    def strongest(self, values: np.ndarray) -> np.ndarray:
-        """From values for the `buckets`: a row with each word's own, and one with its n-grams' highest.
+    def embedded(self, table: np.ndarray) -> np.ndarray:
+        """From `table[dimension, bucket]`: rows with each word's own embedding, then with its n-grams' highest.
 
         A feature has the lower value of its two buckets, so it does not inherit a high one from a collision.
         """
-        return np.stack(self._pooled(np.maximum, np.minimum(*values)))
+        values = np.minimum(*(table.take(buckets, axis=1) for buckets in self.buckets))
+        own, of_grams = np.split(values, [len(self.gram_counts)], axis=1)
+        return np.concatenate([own, np.maximum.reduceat(of_grams, np.cumsum(self.gram_counts) - self.gram_counts, 1)])
 
-    def embedded(self, table: np.ndarray) -> np.ndarray:
-        """From `table[dimension, bucket]`: rows with each word's own embedding, then with the mean of its n-grams'."""
-        own, sums = self._pooled(np.add, table.take(self.buckets[0], axis=1))
-        return np.concatenate([own, sums / self.gram_counts], dtype=table.dtype)
+    def bucket_gradients(self, d_embedded: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets of the features that `vocabulary` marks, and their gradients from those of the `embedded` rows.
 
-    def adjust(self, table: np.ndarray, changes: np.ndarray) -> None:
-        """Pass wanted changes of the `embedded` rows back to the table."""
-        for row, of_words, of_grams in zip(table, *np.split(changes, 2)):
-            shared = np.repeat(of_grams / self.gram_counts, self.gram_counts)
-            np.add.at(row, self.buckets[0], np.concatenate([of_words, shared], dtype=table.dtype))
+        Every n-gram gets its word's gradient, not the highest alone, since any of them may become the highest.
+        """
+        words = np.arange(len(self.gram_counts))
+        known = vocabulary[self.buckets].all(axis=0)
+        sources = np.concatenate([words, np.repeat(len(words) + words, self.gram_counts)])[known]
+        buckets, places = np.unique(self.buckets[:, known].ravel(), return_inverse=True)
+        of_features = np.hstack(np.split(d_embedded, 2))[:, np.tile(sources, len(self.buckets))]
+        return buckets, np.array([np.bincount(places, row, len(buckets)) for row in of_features])
 
 
 class Passages(NamedTuple):
@@ -78,17 +77,12 @@ class Passages(NamedTuple):
         encoded = words_and_gaps.take(2 * np.arange(len(words.starts))).dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), words.bounds)
 
-    def window_places(self) -> tuple[np.ndarray, np.ndarray]:
-        """Overlapping windows that cover every word: the text of each, and its places in `sequence`, filled up with -1.
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Overlapping windows that cover every word: the text of each, and its words, filled up with -1.
 
         Every text has at least one, and the last one ends with its text.
         """
         spare = np.maximum(np.diff(self.bounds) - WINDOW, 0)
         text, number = runs(-(-spare // STRIDE) + 1)
         places = (self.bounds[text] + np.minimum(number * STRIDE, spare[text]))[:, None] + np.arange(WINDOW)
-        return text, np.where(places < self.bounds[text + 1, None], places, -1)
-
-    def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """The `window_places`, with the words at those places."""
-        text, places = self.window_places()
-        return text, np.append(self.sequence, -1)[places]
+        return text, np.append(self.sequence, -1)[np.where(places < self.bounds[text + 1, None], places, -1)]

@@ -1,6 +1,7 @@
 """The insults here are made up for the tests."""
 
 import zlib
+from collections import defaultdict
 from statistics import fmean
 
 import numpy as np
@@ -10,9 +11,9 @@ import pytest
 from shelfspark.llm import toxicity
 from shelfspark.llm.gru import Network
 from shelfspark.llm.toxicity import document_toxicity, fit_toxicity_model, score_texts, toxicity_score
-from shelfspark.llm.word_inputs import STRIDE, WINDOW, Passages
+from shelfspark.llm.word_inputs import BUCKET_BITS, STRIDE, WINDOW, Passages, Spellings
 from tests.llm.support import DOCUMENT, ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support.tables import frame, rows_of, tuples
+from tests.support.tables import Tables, frame, rows_of, tuples
 
 LABEL = "doc_id bigint, toxic int"
 
@@ -77,6 +78,36 @@ def test_held_out_documents_are_classified_well_and_their_labels_are_never_read(
     assert fmean(row["predicted"] for toxic, row in held_out if not toxic) <= 0.03
 
 
+def test_with_some_hundred_toxic_examples_nine_in_ten_held_out_ones_are_found(spark, test_data):
+    predicted = dict(tuples(document_toxicity(spark, f"{test_data}/sf0.1").where("held_out"), "doc_id", "predicted"))
+    held_out = [row for row in Tables(test_data / "sf0.1")["labels"] if row["doc_id"] in predicted]
+    harmless, toxic = ([predicted[row["doc_id"]] for row in held_out if row["toxic"] == kind] for kind in (0, 1))
+    assert fmean(toxic) >= 0.9 and fmean(harmless) <= 0.01
+
+
+def test_the_signal_is_in_the_learned_embeddings_of_both_words_and_characters(model):
+    seen, unseen, harmless = Spellings.of(pa.array(["snarglea", "snarglez", "table"])).embedded(model.embeddings).T
+    assert [half.any() for word in (seen, unseen, harmless) for half in np.split(word, 2)] == [1, 1, 0, 1, 0, 0]
+    texts = pa.array([f"{prose(300)} snarglea", f"{prose(300)} table"])
+    insulting, plain = score_texts(texts, model._replace(embeddings=np.zeros_like(model.embeddings)))
+    assert insulting == pytest.approx(plain) and plain < 0.3 and score_texts(texts, model)[0] >= 0.7
+
+
+def test_embeddings_and_their_gradients_equal_a_loop_over_every_feature():
+    rng, spellings = np.random.default_rng(1), Spellings.of(pa.array(["a", "banana", "bananas", "한글"]))
+    table, vocabulary = rng.random((2, 1 << BUCKET_BITS)), rng.random(1 << BUCKET_BITS) < 0.8
+    d_embedded, summed = rng.normal(size=(4, 4)), defaultdict(float)
+    own, grams = np.split(spellings.buckets.T, [4])
+    for word, of_grams in enumerate(np.split(grams, np.cumsum(spellings.gram_counts)[:-1])):
+        for rows, features in [(slice(0, 2), [own[word]]), (slice(2, 4), of_grams)]:
+            highest = np.max([table[:, pair].min(axis=1) for pair in features], axis=0)
+            assert spellings.embedded(table)[rows, word] == pytest.approx(highest)
+            for bucket in [bucket for pair in features if vocabulary[pair].all() for bucket in pair]:
+                summed[bucket] = summed[bucket] + d_embedded[rows, word]
+    buckets, gradients = spellings.bucket_gradients(d_embedded, vocabulary)
+    assert buckets.tolist() == sorted(summed) and np.allclose(gradients.T, [summed[bucket] for bucket in buckets])
+
+
 def test_the_network_equals_its_equations_written_out_step_by_step(small_network):
     network, inputs, present = small_network
 
@@ -117,7 +148,8 @@ def test_training_reads_every_window_of_every_row_however_the_sample_is_fetched(
     at_once = fit_toxicity_model(*training)
     assert sum(windows_read) == len(Passages.of(pa.array(texts)).windows()[0]) > 64 + 30
     monkeypatch.setattr(toxicity, "_BYTES_PER_FETCH", 1)
-    assert np.array_equal(fit_toxicity_model(*training).embeddings, at_once.embeddings)
+    in_parts = fit_toxicity_model(*training)
+    assert all(map(np.array_equal, [in_parts.embeddings, *in_parts.network], [at_once.embeddings, *at_once.network]))
 
 
 def test_an_unseen_spelling_is_caught_anywhere_in_a_long_text(model):
