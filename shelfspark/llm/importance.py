@@ -22,7 +22,8 @@ from shelfspark.llm.batches import text_slices
 from shelfspark.llm.documents import all_columns, for_python, read_corpus_table, readable, seeded_draws
 from shelfspark.llm.ngram_hashes import ngram_checksums, split_words
 from shelfspark.llm.sample_sort import sort_key, with_ranks
-from shelfspark.operators.joins import key_filter
+from shelfspark.operators.joins import join_in_place, lookup
+from shelfspark.operators.sizing import fits_broadcast
 from shelfspark.scratch import checkpoint, checkpoint_measuring
 from shelfspark.session import ship_with_tasks
 
@@ -133,9 +134,13 @@ def importance_ranks(documents: DataFrame, target: DataFrame, resampling: Resamp
 
 
 def resample(documents: DataFrame, target: DataFrame, resampling: Resampling = DEFAULT_RESAMPLING) -> DataFrame:
-    """The rows whose id `importance_ranks` draws, with all their columns. A row without an id is never among them."""
+    """The rows whose id `importance_ranks` draws, with all their columns. A row without an id is never among them.
+
+    No text is shuffled: the drawn ids are broadcast while they are few, and else sent to where the rows lie.
+    """
     drawn = checkpoint(importance_ranks(documents, target, resampling).dropna(subset="rank").select("doc_id"))
-    return key_filter(drawn, ["doc_id"])(documents).join(drawn, "doc_id", "left_semi").select(*all_columns(documents))
+    join = lookup if fits_broadcast(drawn) else join_in_place
+    return join(documents, drawn, ["doc_id"], "left_semi").select(*all_columns(documents))
 
 
 def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from shelfspark.llm.importance import Resampling, importance_draw, importance_ra
 from shelfspark.llm.ngram_hashes import ngram_checksums, split_words
 from shelfspark.llm.sample_sort import cut_segments, regular_splitters, sort_key, sorted_runs, with_ranks
 from tests.llm.support import DOCUMENT, documents, prose, with_clashing_columns
+from tests.support.plans import activity_of
 from tests.support.tables import frame, tuples
 
 COLUMNS = ("doc_id", "n_features", "weight", "score", "rank")
@@ -86,6 +87,16 @@ def test_resampling_returns_whole_rows_and_favours_the_targets_kind(no_broadcast
     assert sum(doc_id % 10 == 0 for doc_id in ids) >= 30
 
 
+def test_resampling_shuffles_no_text_however_many_rows_are_drawn(spark, tmp_path, as_if_large):
+    rows, target = list(enumerate(map(prose, range(80)))), [prose(1)]
+    frame(DOCUMENT, rows).write.parquet(f"{tmp_path}/corpus")
+    corpus = spark.read.parquet(f"{tmp_path}/corpus")
+    watched = activity_of(lambda: resample(corpus, corpus.where("doc_id = 1")).write.parquet(f"{tmp_path}/drawn"))
+    expected = sorted(rows[doc_id] for doc_id, *_, rank in plain_draw(rows, target) if rank)
+    assert tuples(spark.read.parquet(f"{tmp_path}/drawn")) == expected and len(expected) == 20
+    assert watched.shuffles and not watched.shuffles_any("string")
+
+
 def test_ranks_equal_a_sort_even_where_the_samples_need_sorting_in_turn():
     rng = random.Random(2)
     values = [None, -(2**63), 2**63 - 1, -1, 0, 256, *(rng.randint(-999, 999) for _ in range(3000))]
