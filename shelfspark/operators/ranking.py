@@ -85,6 +85,18 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return checkpoint(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
 
 
+def running_totals(rows: DataFrame, order: Sequence[str], value: str) -> DataFrame:
+    """Add the `total` of `value` over all rows up to and including each. `order` must tell the rows apart.
+
+    The window over the slices and their broadcast have one row per shuffle partition.
+    """
+    pieces = sliced(rows, [], order)
+    sums = pieces.groupBy("slice").agg(F.sum(value).alias("_sum"))
+    offsets = F.broadcast(sums.select("slice", _sum_before("_sum", Window.orderBy("slice")).alias("_offset")))
+    total = F.col("_offset") + F.coalesce(F.sum(value).over(Window.partitionBy("slice").orderBy(*order)), F.lit(0))
+    return pieces.join(offsets, "slice").select(*rows.columns, total.alias("total"))
+
+
 def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
     """Give each of the `sliced` rows its `position` from 1 in its group, the `group_size`, and `value` of the
     `previous` and `next` row of the group (null at its ends). `order` must tell a group's rows apart.
