@@ -18,6 +18,7 @@ from shelfspark.functions.text import WHITESPACE, is_blank
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.merge import first_per_key, new_rows
 from shelfspark.operators.similarity import similar_sets
+from shelfspark.operators.sizing import with_costly_column
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint, write_table
 from shelfspark.sources.inputs import read_tables
@@ -35,16 +36,19 @@ def grams(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1)
 
 
-def crawled_names(pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each distinct `name` on a readable product page, on a review page or in a price-comparison listing."""
+def named_pages(pages: DataFrame) -> DataFrame:
+    """The product's `name` and `url` on every readable product page, and on every review page that has a name."""
     selectors = {**PRODUCT_ESSENTIALS, "reviewed": REVIEW_PAGE["product"]}
-    name = (
-        F.when(F.col("kind") == "review", first_text("page.reviewed"))
-        .when(product_defect().isNull(), first_text("page.name"))
-        .alias("name")
-    )
-    on_pages = parse_pages(pages.where(F.col("kind").isin("product", "review")), selectors).select(name)
-    return on_pages.union(listed_entries(responses).select("title")).where(~is_blank("name")).distinct()
+    of_product = F.when(product_defect().isNull(), first_text("page.name"))
+    name = F.when(F.col("kind") == "review", first_text("page.reviewed")).otherwise(of_product)
+    parsed = parse_pages(pages.where(F.col("kind").isin("product", "review")), selectors)
+    return with_costly_column(parsed, "name", name).select("name", "url").where(~is_blank("name"))
+
+
+def crawled_names(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each distinct `name` of the `named_pages` or in a price-comparison listing."""
+    titles = listed_entries(responses).select("title").where(~is_blank("title"))
+    return named_pages(pages).select("name").union(titles).distinct()
 
 
 def name_candidates(names: DataFrame, products: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:

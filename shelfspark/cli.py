@@ -16,6 +16,7 @@ from shelfspark.plans.daily_load import apply_day
 from shelfspark.plans.database_sync import sync_database
 from shelfspark.plans.listing_cycle import load_listing_week
 from shelfspark.plans.listing_load import SITE
+from shelfspark.plans.respelled_load import learn_respellings
 from shelfspark.plans.sales_load import load_next_products
 from shelfspark.plans.stored_keys import build_indexes
 from shelfspark.queries import all_queries
@@ -87,6 +88,11 @@ def _crawl_day(spark: SparkSession, options: argparse.Namespace) -> None:
     apply_day(*pages, Warehouse(spark, options.warehouse), options.day).show()
 
 
+def _respellings(spark: SparkSession, options: argparse.Namespace) -> None:
+    pages = read_table(spark, options.captures_dir, "shop_pages")
+    learn_respellings(pages, Warehouse(spark, options.warehouse), options.run_id).groupBy("verdict").count().show()
+
+
 def _listing_week(spark: SparkSession, options: argparse.Namespace) -> None:
     responses = read_table(spark, options.captures_dir, "listing_responses")
     load_listing_week(responses, Warehouse(spark, options.warehouse), options.day, options.site)
@@ -141,6 +147,12 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("warehouse")
     day.add_argument("day", type=datetime.date.fromisoformat, help="as YYYY-MM-DD")
 
+    names = commands.add_parser("respellings", help="learn which unknown names are stored products, before a load")
+    names.set_defaults(action=_respellings)
+    names.add_argument("captures_dir")
+    names.add_argument("warehouse")
+    names.add_argument("run_id")
+
     week = commands.add_parser("listing-week", help="reopen the work list for a new week and load its listings")
     week.set_defaults(action=_listing_week)
     week.add_argument("captures_dir")

@@ -19,7 +19,7 @@ from shelfspark.plans.crawl_refresh import CAPTURES
 from shelfspark.plans.product_load import product_rejects, product_updates, write_details, write_products
 from shelfspark.plans.review_load import UNKNOWN_PRODUCT, review_rejects
 from shelfspark.plans.sales_load import link_readings, link_rejects, owned_readings
-from shelfspark.plans.stored_keys import build_indexes, key_index, owners_of, row_indexes
+from shelfspark.plans.stored_keys import build_indexes, key_index, owners_of, row_indexes, with_stored_names
 from shelfspark.plans.waiting_reviews import load_or_hold, waiting_ledger
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint, temporary_checkpoints
@@ -126,13 +126,14 @@ def _write_day(parsed: ParsedCaptures, warehouse: Warehouse, label: str) -> None
         key_index(warehouse, "sales_counters").insert_ignore(owned_readings(parsed.links, owners), label)
         warehouse.rejects("sales_counters").append(link_rejects(parsed.links, owners), label)
 
+    product_pages = with_stored_names(parsed.product_pages, warehouse)
     updates, *_ = run_together(
         warehouse.spark,
-        partial(write_products, parsed.product_pages, warehouse, label),
-        lambda: warehouse.rejects("products").append(product_rejects(parsed.product_pages), label),
+        partial(write_products, product_pages, warehouse, label),
+        lambda: warehouse.rejects("products").append(product_rejects(product_pages), label),
         *[index.build for index in row_indexes(warehouse)],
     )
-    adding_details = partial(write_details, parsed.product_pages, updates, warehouse, label)
+    adding_details = partial(write_details, product_pages, updates, warehouse, label)
     run_together(warehouse.spark, write_reviews, write_readings, adding_details)
 
 

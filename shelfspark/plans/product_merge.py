@@ -9,7 +9,8 @@ from shelfspark.analysis.audits import TABLE_RULES
 from shelfspark.concurrency import run_together
 from shelfspark.functions.text import is_blank
 from shelfspark.operators.joins import join_few, key_filter, lookup
-from shelfspark.operators.merge import last_per_key
+from shelfspark.operators.merge import first_per_key, last_per_key, new_rows
+from shelfspark.plans.stored_keys import respellings
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint
 from shelfspark.sources.schemas import STORED_TABLES
@@ -67,10 +68,24 @@ def _merge_table(warehouse: Warehouse, name: str, moves: DataFrame, run_id: str)
     table.replace(_with_moved(rows, moves, judged.where(stays)), run_id)
 
 
+def _keep_former_names(warehouse: Warehouse, run_id: str) -> None:
+    """Have later loads read the names that the merge removed, and their respellings, as the name that stayed."""
+    products, known = warehouse.table("products").written(run_id), respellings(warehouse)
+    if known.has(run_id):
+        return
+    members = merged_ids(warehouse).written(run_id).withColumnRenamed("former_name", "name")
+    gone = checkpoint(new_rows(first_per_key(members, ["name"], ["former_id"]), products, ["name"]))
+    kept_names = products.select("prd_id", "name").toDF("kept_id", "stored_name")
+    former = checkpoint(lookup(gone, kept_names, ["kept_id"]).select("name", "stored_name"))
+    redirected = lookup(known.read().toDF("respelling", "name"), former, ["name"]).select("respelling", "stored_name")
+    known.append(former.union(redirected).distinct(), run_id)
+
+
 def merge_products(warehouse: Warehouse, run_id: str) -> None:
     """Make one product of those with the same address: the lowest id, with the values of the one crawled last.
 
-    The map of ids is written first and the products last, each under `run_id`, so a stopped run can be started again.
+    The other names become `respellings`, so that the next crawl does not store them again. The map of ids is written
+    first and the products after their rows, each under `run_id`, so a stopped run can be started again.
     """
     products, id_map = warehouse.table("products"), merged_ids(warehouse)
     stored = products.read(before=run_id)
@@ -79,6 +94,7 @@ def merge_products(warehouse: Warehouse, run_id: str) -> None:
     run_together(warehouse.spark, *[partial(_merge_table, warehouse, name, moves, run_id) for name in _ROW_COUNTS])
     latest = last_per_key(_of_members(stored, moves), ["kept_id"], ["crawling_date", "prd_id"])
     products.replace(_with_moved(stored, moves, latest), run_id)
+    _keep_former_names(warehouse, run_id)
 
 
 @query

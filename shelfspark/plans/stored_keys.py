@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.analysis.catalog import product_ids
+from shelfspark.analysis.catalog import product_brands, product_ids
 from shelfspark.concurrency import run_together
 from shelfspark.functions.shop import SERIES, review_identity
-from shelfspark.operators.joins import key_filter
+from shelfspark.operators.joins import join_few, key_filter
+from shelfspark.scratch import checkpoint
+from shelfspark.sources.bucketed import BucketedTable
 from shelfspark.sources.indexes import Index, KeyIndex
 from shelfspark.sources.warehouse import Warehouse
 
@@ -37,15 +39,20 @@ def name_index(warehouse: Warehouse) -> Index:
     return Index(warehouse.table("products"), "name string, prd_id bigint", ["name"], product_ids, ["name", "prd_id"])
 
 
-def _address_indexes(warehouse: Warehouse) -> tuple[Index, Index]:
-    """Every product that ever had an address, and every product's present address."""
-    products, schema = warehouse.table("products"), "url string, prd_id bigint"
+def _address_index(warehouse: Warehouse) -> Index:
+    """Every product that ever had an address."""
+    key = ["url", "prd_id"]
+    return Index(warehouse.table("products"), "url string, prd_id bigint", ["url"], lambda rows: rows.select(*key), key)
 
-    def addresses(rows: DataFrame) -> DataFrame:
-        return rows.select("url", "prd_id")
 
-    by_url = Index(products, schema, ["url"], addresses, ["url", "prd_id"])
-    return by_url, Index(products, schema, ["prd_id"], addresses, ["prd_id"])
+def id_index(warehouse: Warehouse) -> Index:
+    """Every product's present `url` and `brand`."""
+
+    def entries(products: DataFrame) -> DataFrame:
+        return products.select("prd_id", "url", "brand")
+
+    schema = "prd_id bigint, url string, brand string"
+    return Index(warehouse.table("products"), schema, ["prd_id"], entries, ["prd_id"])
 
 
 def row_indexes(warehouse: Warehouse) -> list[Index]:
@@ -55,7 +62,7 @@ def row_indexes(warehouse: Warehouse) -> list[Index]:
 
 def build_indexes(warehouse: Warehouse) -> None:
     """Index the stored tables, or bring their indexes up to date. From then on, all loads use them."""
-    indexes = [name_index(warehouse), *_address_indexes(warehouse), *row_indexes(warehouse)]
+    indexes = [name_index(warehouse), _address_index(warehouse), id_index(warehouse), *row_indexes(warehouse)]
     run_together(warehouse.spark, *[index.build for index in indexes])
 
 
@@ -64,9 +71,35 @@ def ids_of_names(warehouse: Warehouse, names: DataFrame) -> DataFrame:
     return product_ids(name_index(warehouse).covering(names))
 
 
+def respellings(warehouse: Warehouse) -> BucketedTable:
+    """Each crawled `name` that is another spelling of a `stored_name`.
+
+    To take a wrong one back, append its name as its own `stored_name`.
+    """
+    schema = "name string, stored_name string"
+    return BucketedTable(warehouse.spark, f"{warehouse.root}/respellings", schema, ["name"], ["name"])
+
+
+def with_stored_names(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Saved rows with the stored `name` in place of each of the `respellings`, and saved again if they have one."""
+    known = respellings(warehouse)
+    if not known.exists():
+        return rows
+    found = checkpoint(known.covering(rows.select("name").distinct()))
+    if found.isEmpty():
+        return rows
+    renamed = join_few(rows, found, ["name"], "left").withColumn("name", F.coalesce("stored_name", "name"))
+    return checkpoint(renamed.select(*rows.columns))
+
+
+def brands_of(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The `product_brands` of at least those products that the rows have as their `prd_id`."""
+    return product_brands(id_index(warehouse).covering(rows.select("prd_id").distinct()))
+
+
 def owners_of(warehouse: Warehouse, links: DataFrame) -> DataFrame:
     """The `prd_id` and `product_url` of at least the products that now have the `product_url` of one of the links."""
-    by_url, by_id = _address_indexes(warehouse)
+    by_url, by_id = _address_index(warehouse), id_index(warehouse)
     if by_url.entries.exists():
         urls = links.select(F.col("product_url").alias("url"))
         ever = key_filter(urls, ["url"])(by_url.covering(urls))

@@ -1,4 +1,4 @@
-"""Reviews that were crawled before their product: they wait, and are loaded once any job has stored their name."""
+"""Reviews that were crawled before their product: they wait, and are loaded once any job has made their name known."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +9,10 @@ from shelfspark.functions.shop import review_identity
 from shelfspark.operators.joins import key_filter, lookup
 from shelfspark.operators.merge import first_per_key, new_rows
 from shelfspark.plans.review_load import UNKNOWN_PRODUCT, append_reviews, with_product_ids
-from shelfspark.plans.stored_keys import ids_of_names
+from shelfspark.plans.stored_keys import ids_of_names, respellings, with_stored_names
 from shelfspark.scratch import checkpoint
 from shelfspark.sources.bucketed import BucketedTable
-from shelfspark.sources.versioned import PART_SEPARATOR
+from shelfspark.sources.versioned import PART_SEPARATOR, VersionedTable
 from shelfspark.sources.warehouse import Warehouse
 
 _LEDGER_SCHEMA = (
@@ -23,10 +23,10 @@ _LEDGER_SCHEMA = (
 
 
 def waiting_ledger(warehouse: Warehouse) -> BucketedTable:
-    """The first sighting of each review that had to wait, with a `change` of 1, and for each name that was stored since
+    """The first sighting of each review that had to wait, with a `change` of 1, and for each name that is known by now
     a row with its `prd_id` and minus the number of its reviews. So `change` sums to the reviews still waiting.
 
-    A write's label ends with the last write of the products that it has taken into account.
+    A write's label ends with the last writes of the products and the respellings that it has taken into account.
     """
     return BucketedTable(warehouse.spark, f"{warehouse.root}/waiting_reviews", _LEDGER_SCHEMA, ["name"])
 
@@ -38,15 +38,29 @@ def still_waiting(warehouse: Warehouse) -> DataFrame:
     return lookup(entries, released, ["name"], "left_anti").drop("change", "prd_id", "identity")
 
 
+def _written_since(table: VersionedTable, number: str) -> DataFrame:
+    added = table.added_since(number)
+    return table.read() if added is None else added
+
+
+def _names_since(warehouse: Warehouse, label: str) -> DataFrame:
+    """Each `name` that was stored or became a respelling after the ledger's write with this label, and its `prd_id`."""
+    products_seen, _, respellings_seen = label.rpartition(PART_SEPARATOR)[2].partition("_")
+    stored = _written_since(warehouse.table("products"), products_seen).select("name", "prd_id")
+    if respellings(warehouse).last_write() == respellings_seen:
+        return stored
+    learned = _written_since(respellings(warehouse), respellings_seen).toDF("respelling", "name")
+    return stored.union(lookup(learned, ids_of_names(warehouse, learned), ["name"]).select("respelling", "prd_id"))
+
+
 def _ledger_entries(sightings: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The sightings that begin to wait, and the releases for the names that were written since the ledger last was."""
-    ledger, products = waiting_ledger(warehouse), warehouse.table("products")
+    ledger = waiting_ledger(warehouse)
     unknown = sightings.where(F.col("reason") == UNKNOWN_PRODUCT).withColumn("identity", review_identity())
     arrivals = first_per_key(unknown, ["name", "identity"], [*CAPTURE_ORDER, "item_no"]).withColumn("change", F.lit(1))
     if not ledger.exists():
         return arrivals
-    written = products.added_since(ledger.last_label().rpartition(PART_SEPARATOR)[2])
-    written = products.read() if written is None else written
+    written = _names_since(warehouse, ledger.last_label())
     names = unknown.select("name").union(written.select("name"))
     entered = key_filter(names, ["name"])(ledger.covering(names))
     balances = entered.groupBy("name").agg((-F.sum("change")).alias("change")).where(F.col("change") < 0)
@@ -60,10 +74,12 @@ def load_or_hold(items: DataFrame, warehouse: Warehouse, label: str) -> DataFram
     Reviews of unknown products wait, with their own capture time and page. The ledger is written first, and says which
     reviews a restart must still add. Returns the items `with_product_ids`.
     """
-    ledger, products_write = waiting_ledger(warehouse), warehouse.table("products").last_write()
+    ledger = waiting_ledger(warehouse)
+    writes = "_".join(table.last_write() for table in (warehouse.table("products"), respellings(warehouse)))
+    items = with_stored_names(items, warehouse)
     sightings = checkpoint(with_product_ids(items, ids_of_names(warehouse, items)))
     if not ledger.last_label(f"{label}{PART_SEPARATOR}"):
-        ledger.append(_ledger_entries(sightings, warehouse), f"{label}{PART_SEPARATOR}{products_write}")
+        ledger.append(_ledger_entries(sightings, warehouse), f"{label}{PART_SEPARATOR}{writes}")
     releases = ledger.written(label).where(F.col("change") < 0).select("name", "prd_id")
     released = lookup(ledger.covering(releases).where(F.col("change") > 0).drop("prd_id"), releases, ["name"])
     append_reviews(sightings.unionByName(released, allowMissingColumns=True), warehouse, label)

@@ -11,7 +11,7 @@ from shelfspark.extract.pages import CAPTURE_ORDER
 from shelfspark.extract.product_pages import RECORD_COLUMNS, read_product_pages
 from shelfspark.operators.merge import last_per_key
 from shelfspark.plans.product_load import latest_records, log_updates, product_updates, unreadable_pages
-from shelfspark.plans.stored_keys import name_index
+from shelfspark.plans.stored_keys import name_index, with_stored_names
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint
 from shelfspark.sources.indexes import Index
@@ -50,7 +50,7 @@ def upsert_products(pages: DataFrame, warehouse: Warehouse, label: str) -> None:
 
     A page that comes after a newer one of its name is ignored.
     """
-    product_pages = checkpoint(read_product_pages(pages).drop("options", "charts"))
+    product_pages = with_stored_names(checkpoint(read_product_pages(pages).drop("options", "charts")), warehouse)
     run_together(
         warehouse.spark,
         partial(_merge_records, product_pages, warehouse, label),

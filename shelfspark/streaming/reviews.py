@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.analysis.catalog import product_brands
 from shelfspark.analysis.sentiment import score_texts, tag_counts
 from shelfspark.concurrency import run_together
 from shelfspark.extract.review_pages import review_items
@@ -12,7 +11,7 @@ from shelfspark.functions.shop import is_dated, review_identity
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.sizing import spread
 from shelfspark.plans.review_load import review_rejects
-from shelfspark.plans.stored_keys import name_index, review_index
+from shelfspark.plans.stored_keys import brands_of, id_index, name_index, review_index
 from shelfspark.plans.waiting_reviews import load_or_hold
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint, in_session
@@ -69,7 +68,10 @@ def weekly_sentiment(warehouse: Warehouse) -> VersionedTable:
 
 
 def count_sentiment(reviews: DataFrame, warehouse: Warehouse, label: str) -> None:
-    """Add a batch's dated reviews to `weekly_sentiment`, except for those that were counted before."""
+    """Add a batch's dated reviews to `weekly_sentiment`, except for those that were counted before.
+
+    Brands come from the index buckets of the batch's products.
+    """
     dated = spread(reviews.where(is_dated())).select(
         "review_id",
         "prd_id",
@@ -77,7 +79,8 @@ def count_sentiment(reviews: DataFrame, warehouse: Warehouse, label: str) -> Non
         week_start("review_date").alias("week_start"),
         "review_text",
     )
-    branded = lookup(dated, product_brands(warehouse.table("products").read()), ["prd_id"])
+    id_index(warehouse).build()
+    branded = lookup(dated, checkpoint(brands_of(warehouse, reviews)), ["prd_id"])
     scored = score_texts(branded, warehouse.table("lexicon").read())
     totals = weekly_sentiment(warehouse)
     schema = "identity binary, brand_key string, week_start date, score bigint, tag string"

@@ -220,6 +220,17 @@ def test_a_later_batch_of_readings_reads_only_the_bucket_of_its_series(warehouse
     assert tuples(current_counters(warehouse).read().dropna(subset="units"), "prd_id", "units") == [(7, 4)]
 
 
+def test_a_later_batch_of_sentiment_reads_one_bucket_of_brands_and_sees_a_changed_brand(warehouse, arrive, as_if_large):
+    products = warehouse.table("products")
+    products.append(frame("products", [product(no, brand="Old") for no in range(100, 200)]))
+    WEEKLY_SENTIMENT.follow(arrive("reviews", review(1, "good", prd_id=107)), warehouse)
+    products.append(frame("products", [product(107, brand="New")]))
+    watched = activity_of(lambda: WEEKLY_SENTIMENT.follow(arrive("reviews", review(2, "bad", prd_id=107)), warehouse))
+    assert len(watched.buckets_of("/products.by-prd_id/")) == 1
+    assert watched.scans_of("/products/00000001") == watched.scans_of("/products/00000002") == 0
+    assert tuples(weekly_sentiment(warehouse).read(), "brand_key", "score_sum") == [("new", -1), ("old", 2)]
+
+
 def streamed_with_state(warehouse, landing_dir, horizon):
     """Catch up with the review pages, and return the repeats and the late rows that the state store dropped."""
     job = REVIEW_INSERT._replace(prepare=partial(unrepeated_items, horizon=horizon))
