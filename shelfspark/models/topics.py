@@ -7,15 +7,14 @@ vocabulary, and fillers are weighed down instead of being dropped.
 import math
 
 import numpy as np
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.analysis.catalog import product_brands
 from shelfspark.functions.text import words
+from shelfspark.models.lda import fit_topics
 from shelfspark.operators.ranking import top_per_group
 from shelfspark.operators.sizing import spread, with_costly_column
 from shelfspark.queries import query
@@ -72,16 +71,19 @@ def brand_topic_mix(
     counted = checkpoint(counted.select("prd_id", F.array_distinct("words").alias("words"), "counts"))
     if counted.isEmpty():
         return reviews.sparkSession.createDataFrame([], _MIX_SCHEMA)
-    weighted = _weighted(counted)
-    model = LDA(k=topics, seed=seed, maxIter=updates, subsamplingRate=1.0, learningOffset=1.0).fit(weighted)
+    sparse = F.unwrap_udt("features")
+    bags = {"terms": sparse["indices"], "weights": sparse["values"].cast("array<float>")}
+    weighted = _weighted(counted).withColumns(bags)
+    model = fit_topics(weighted, word_buckets, topics, updates, seed)
 
-    mixes = model.transform(weighted).select("prd_id", "words", vector_to_array("topicDistribution").alias("mix"))
+    mixes = weighted.select("prd_id", "words", model.mix("terms", "weights").alias("mix"))
     mixes, overall_shares = checkpoint_measuring(mixes, *[F.avg(F.col("mix")[index]) for index in range(topics)])
     release(counted)
+    shares = F.array(*[F.sum(F.col("mix")[index]) for index in range(topics)])
     return (
-        mixes.select("prd_id", F.posexplode("mix").alias("index", "share"))
-        .groupBy("prd_id", "index")
-        .agg(F.count("*").alias("reviews"), F.sum("share").alias("share"))
+        mixes.groupBy("prd_id")
+        .agg(F.count("*").alias("reviews"), shares.alias("shares"))
+        .select("prd_id", "reviews", F.posexplode("shares").alias("index", "share"))
         .join(product_brands(products), "prd_id")
         .groupBy("brand_key", (F.col("index") + 1).alias("topic"))
         .agg(F.sum("reviews").alias("reviews"), (F.sum("share") / F.sum("reviews")).alias("share"))

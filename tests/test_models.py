@@ -7,10 +7,12 @@ from datetime import date
 from statistics import fmean, median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.models.forecast import forecast_sales, sales_forecast
+from shelfspark.models.lda import TopicModel
 from shelfspark.models.prices import learned_price_imputer, predict_prices
 from shelfspark.models.review_sentiment import learned_review_sentiment
 from shelfspark.models.segments import brand_segments, segment_brands
@@ -126,6 +128,33 @@ def test_topics_recover_two_planted_themes():
     assert brand_topic_mix(frame("reviews", []), products).dtypes == mix.dtypes
 
 
+def test_texts_advanced_together_get_the_mixes_and_counts_of_one_text_at_a_time():
+    rng, prior = np.random.default_rng(3), np.array([0.2, 0.3, 0.5])
+    uses = rng.gamma(0.5, 20, (3, 400)) + 1 / 3
+    sizes = [*range(1, 40), 400]
+    texts = [(rng.permutation(400)[:size].tolist(), rng.uniform(0.1, 2, size).tolist()) for size in sizes]
+
+    digamma = np.vectorize(lambda x: (math.lgamma(x + 1e-5) - math.lgamma(x - 1e-5)) / 2e-5)
+    chances, mixes, counts = np.exp(digamma(uses) - digamma(uses.sum(axis=1))[:, None]), [], np.zeros_like(uses)
+    for terms, weights in texts:
+        mix, before = np.ones(3), 0
+        while True:
+            claims = chances[:, terms] * np.exp(digamma(mix))[:, None]
+            claims *= weights / claims.sum(axis=0)
+            if np.abs(mix - before).mean() <= 1e-3:
+                break
+            mix, before = prior + claims.sum(axis=1), mix
+        mixes.append(mix / mix.sum())
+        counts[:, terms] += claims
+
+    model = TopicModel.of(uses, prior)
+    rows = frame("no int, terms array<int>, weights array<float>", [(no, *text) for no, text in enumerate(texts)])
+    found = [mix for _, mix in sorted(rows.select("no", model.mix("terms", "weights")).collect())]
+    np.testing.assert_allclose(found, mixes, atol=1e-3)
+    counted = pa.Table.from_batches(model.count_uses(rows.toArrow().to_batches(7))).drop_columns("term")
+    np.testing.assert_allclose([column.to_numpy()[:-1] for column in counted.columns], counts, atol=2e-3)
+
+
 def test_every_review_with_a_word_counts_in_its_brands_themes(spark, data_dir, tables):
     brands = {row["prd_id"]: trim(row["brand"] or "").lower() for row in tables["products"]}
     worded = Counter(brands.get(row["prd_id"]) for row in tables["reviews"] if words(row["review_text"]))
