@@ -65,7 +65,8 @@ def _ledger_entries(sightings: DataFrame, warehouse: Warehouse) -> DataFrame:
     entered = key_filter(names, ["name"])(ledger.covering(names))
     balances = entered.groupBy("name").agg((-F.sum("change")).alias("change")).where(F.col("change") < 0)
     releases = balances.join(product_ids(written), "name")
-    return new_rows(arrivals, entered, ["name", "identity"]).unionByName(releases, allowMissingColumns=True)
+    unlisted = new_rows(arrivals, entered.hint("merge"), ["name", "identity"])
+    return unlisted.unionByName(releases, allowMissingColumns=True)
 
 
 def load_or_hold(items: DataFrame, warehouse: Warehouse, label: str) -> DataFrame:

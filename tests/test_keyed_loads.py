@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfspark.cli import main
 from shelfspark.plans.crawl_refresh import CAPTURES, crawl_refresh_run
 from shelfspark.plans.daily_load import apply_day, daily_crawl_catch_up
+from shelfspark.plans.stored_keys import ids_of_names, name_index
 from shelfspark.plans.waiting_reviews import still_waiting
 from shelfspark.sources import bucketed
 from shelfspark.sources.bucketed import BucketedTable
@@ -122,6 +123,23 @@ def test_an_index_follows_other_writers_and_survives_a_stop(spark, tmp_path, as_
     assert tuples(absent, "id") == [(1,), (2,)] and not shuffled_scans(absent)
 
 
+def test_a_small_index_is_not_broadcast_to_find_the_absent_rows(spark, tmp_path, capsys):
+    table = VersionedTable(spark, f"{tmp_path}/pairs", PAIR)
+    table.replace(ids(spark, 100))
+    absent = KeyIndex(table, ["id"]).build().absent(ids(spark, 50, 101))
+    assert absent.collect() == [(100, "old")]
+    absent.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_the_name_index_gives_a_batch_only_its_own_names(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.table("products").replace(frame("products", [product(prd_id) for prd_id in range(100)]))
+    name_index(warehouse).build()
+    names = frame("name string", [("product 7",), ("product 7",), ("unknown",), (None,)])
+    assert tuples(ids_of_names(warehouse, names)) == [("product 7", 7)]
+
+
 def test_the_catch_up_equals_loading_each_day_by_hand(spark, tables, tmp_path):
     # All captures, folded into three days: a day's load takes as many jobs whatever its size.
     def folded(row):
