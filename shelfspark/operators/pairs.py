@@ -12,6 +12,7 @@ minimum count:
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ ship_with_tasks(__name__)
 SMALL_SET = 512
 
 # These bound a task's memory: the input it sums at once, and the pairs it sorts at once.
-_BYTES_PER_PRODUCT = 32 << 20
+_BYTES_PER_PRODUCT = 16 << 20
 _PAIRS_PER_SORT = 1 << 18
 
 _SET = ["group_id", "copies", "set_no", "score"]
@@ -37,37 +38,44 @@ _SUMS = ["together", "sets", "score"]
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before in any of the columns."""
-    return np.logical_or.reduce([np.diff(column, prepend=-1) != 0 for column in columns])
+    changes = np.ones(len(columns[0]), bool)
+    changes[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return changes
+
+
+def _runs(codes: np.ndarray, group: np.ndarray, partners: np.ndarray) -> list[np.ndarray]:
+    """The occurrences that have partners, in order of item and then group, cut into runs that share hardly any pair."""
+    firsts = np.argsort(codes, kind="stable").astype(np.int32)
+    firsts = firsts[partners[firsts] > 0]
+    may_cut = np.arange(len(firsts) + 1, dtype=np.int32)[np.append(_changes(codes[firsts], group[firsts]), True)]
+    due = np.searchsorted(np.cumsum(partners[firsts]), np.arange(0, partners.sum(), _PAIRS_PER_SORT))
+    cuts = np.union1d(may_cut[np.searchsorted(may_cut, due.astype(np.int32))], [len(firsts)])
+    return [firsts[start:end] for start, end in pairwise(cuts)]
 
 
 def _product(groups: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The sums of the groups' pairs. Each item in a row's stripe is paired with the later ones in its set."""
     sets = groups["sets"].flatten()
     items = sets.field("items").flatten().dictionary_encode()
-    codes, sizes = items.indices.to_numpy().astype(np.int64), sets.field("items").value_lengths().to_numpy()
-
-    # For each occurrence of an item: its set, its group, and how many later items it is paired with.
-    set_of = np.repeat(np.arange(len(sets)), sizes)
-    group = groups["sets"].value_parent_indices().to_numpy()[set_of]
-    partners = np.cumsum(sizes)[set_of] - np.arange(len(codes)) - 1
-    hashes = np.array([zlib.crc32(str(item).encode()) for item in items.dictionary.to_pylist()], np.int64)
-    partners *= hashes[codes] % groups["stripes"].to_numpy()[group] == groups["stripe"].to_numpy()[group]
-
-    # In order of item and then group, the occurrences can be cut into runs that share hardly any pair.
-    firsts = np.flatnonzero(partners)
-    firsts = firsts[np.argsort(codes[firsts], kind="stable")]
-    item, partners, set_of, group = codes[firsts], partners[firsts], set_of[firsts], group[firsts]
-    copies = groups["copies"].to_numpy()[group]
-    score = sets.field("score").to_numpy()[set_of] * copies
-    pairs_before = np.cumsum(partners) - partners
-    cuts = np.flatnonzero(_changes(item, group))
-    cuts = cuts[_changes(pairs_before[cuts] // _PAIRS_PER_SORT)]
-
-    for start, end in zip(cuts, [*cuts[1:], len(firsts)]):
-        first = np.repeat(np.arange(start, end), partners[start:end])
-        second = firsts[first] + 1 + np.arange(len(first)) - (pairs_before[first] - pairs_before[start])
+    codes, sizes = items.indices.to_numpy(), sets.field("items").value_lengths().to_numpy()
+    hashes = np.fromiter((zlib.crc32(str(item.as_py()).encode()) for item in items.dictionary), np.uint32)
+
+    # For each occurrence of an item: its set, its group, and how many later items it is paired with. Only these, at
+    # four bytes each, are kept for all occurrences; the rest is made for one run at a time.
+    set_of = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
+    group_of = np.repeat(np.arange(len(groups), dtype=np.int32), groups["sets"].value_lengths())[set_of]
+    partners = np.cumsum(sizes, dtype=np.int32)[set_of] - np.arange(1, len(codes) + 1, dtype=np.int32)
+    stripe, stripes = (groups[name].to_numpy().astype(np.uint32) for name in ("stripe", "stripes"))
+    partners *= hashes[codes] % stripes[group_of] == stripe[group_of]
+
+    for run in _runs(codes, group_of, partners):
+        item, group, counts = codes[run], group_of[run], partners[run]
+        copies = groups["copies"].to_numpy()[group]
+        score = sets.field("score").to_numpy()[set_of[run]] * copies
+        first = np.repeat(np.arange(len(run)), counts)
+        second = np.arange(len(first)) + (run + 1 + counts - np.cumsum(counts))[first]
         # Sorting by partner and then occurrence brings equal pairs together, and within them equal groups.
-        keys = np.sort(codes[second] << 32 | first)
+        keys = np.sort(codes[second].astype(np.int64) << 32 | first)
         partner, first = keys >> 32, keys & 0xFFFFFFFF
         is_new_pair = _changes(partner, item[first])
         once_per_group = copies[first] * (is_new_pair | _changes(group[first]))
@@ -78,12 +86,14 @@ def _product(groups: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
+    held, room = [], _BYTES_PER_PRODUCT
     for batch in batches:
-        held.append(batch)
-        if sum(part.nbytes for part in held) >= _BYTES_PER_PRODUCT:
-            yield from _product(pa.concat_batches(held))
-            held = []
+        while len(batch):
+            held.append(batch[: len(batch) * room // batch.nbytes + 1])
+            batch, room = batch[len(held[-1]) :], room - held[-1].nbytes
+            if room <= 0:
+                sums, held, room = _product(pa.concat_batches(held)), [], _BYTES_PER_PRODUCT
+                yield from sums
     if held:
         yield from _product(pa.concat_batches(held))
 

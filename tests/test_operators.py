@@ -1,8 +1,11 @@
 import random
 import statistics
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -130,6 +133,24 @@ def test_a_huge_set_adds_to_known_pairs_without_listing_its_own():
     assert tuples(counted_pairs(groups, min_count=5, small_set=512)) == [(5, 99_999, 5, 2.0)]
 
 
+def groups_of_one_set(groups, size):
+    items = pa.ListArray.from_arrays(np.arange(groups + 1) * size, np.tile(np.arange(size), groups))
+    sets = pa.StructArray.from_arrays([items, np.zeros(groups, np.int64)], ["items", "score"])
+    ones, listed = np.ones(groups, np.int64), pa.ListArray.from_arrays(np.arange(groups + 1), sets)
+    return pa.record_batch({"copies": ones, "sets": listed, "stripe": 0 * ones, "stripes": ones})
+
+
+def test_a_task_sums_pairs_in_little_memory_however_large_its_batches_are():
+    batch = groups_of_one_set(1_000_000, 4)
+    tracemalloc.start()
+    try:
+        counted = sum(np.sum(sums["together"].to_pylist()) for sums in pairs._sum_in_task([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == 6_000_000 and peak < 64 << 20
+
+
 def test_a_deep_tree_is_resolved_beside_a_loop():
     chain = [(node, node - 1 or None, "x") for node in range(1, 301)]
     branch_and_loop = [(400, 150, ""), (500, 501, ""), (501, 500, "")]
