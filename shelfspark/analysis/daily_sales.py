@@ -22,7 +22,9 @@ STIFFNESS = 10.0
 _RECENT_DAYS = 3
 
 
-def estimate_days(counters: DataFrame, keys: Sequence[str] = SERIES, stiffness: float = STIFFNESS) -> DataFrame:
+def estimate_days(
+    counters: DataFrame, keys: Sequence[str] = SERIES, stiffness: float = STIFFNESS, spans: DataFrame | None = None
+) -> DataFrame:
     """`smooth_totals` of the `day_counters`. The days across a reset are measured by three-day counters alone."""
     read = counters.withColumnRenamed("crawling_date", "last_day")
     in_date_order = Window.partitionBy(*keys).orderBy("last_day")
@@ -32,7 +34,7 @@ def estimate_days(counters: DataFrame, keys: Sequence[str] = SERIES, stiffness:
     }
     growths = read.dropna(subset="sales_6months").withColumns(since_previous).where(F.col("total") >= 0)
     recent = read.withColumnRenamed("sales_3days", "total").dropna(subset="total")
-    return smooth_totals(recent, growths, keys, _RECENT_DAYS, stiffness)
+    return smooth_totals(recent, growths, keys, _RECENT_DAYS, stiffness, spans)
 
 
 def held_out_growths(readings: DataFrame, folds: int = 3, stiffness: float = STIFFNESS) -> DataFrame:
@@ -57,15 +59,12 @@ def held_out_growths(readings: DataFrame, folds: int = 3, stiffness: float = STI
 
     trial = [*SERIES, "fold"]
     trials = counters.withColumn("fold", F.explode(F.lit(list(range(folds)))))
-    estimates = estimate_days(trials.where(~F.col("fold").eqNullSafe(F.col("own_fold"))), trial, stiffness)
-    return (
-        counters.dropna(subset="growth")
-        .withColumnRenamed("own_fold", "fold")
-        .withColumn("day", F.explode(F.sequence(F.date_add("previous_day", 1), day)))
-        .join(estimates, [*trial, "day"])
-        .groupBy(*SERIES, "crawling_date", "growth", "linear")
-        .agg(F.sum("estimate").alias("smoother"))
-    )
+    since_previous = [F.date_add("previous_day", 1).alias("first_day"), day.alias("last_day")]
+    held_out = counters.dropna(subset="growth").withColumnRenamed("own_fold", "fold")
+    spans = held_out.select(*trial, *since_previous, "growth", "linear")
+    filled = estimate_days(trials.where(~F.col("fold").eqNullSafe(F.col("own_fold"))), trial, stiffness, spans)
+    named = filled.withColumnsRenamed({"last_day": "crawling_date", "estimate": "smoother"})
+    return named.select(*SERIES, "crawling_date", "growth", "linear", "smoother")
 
 
 @query

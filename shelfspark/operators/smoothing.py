@@ -120,13 +120,34 @@ def smoothed_blocks(batch: pa.RecordBatch, smoother: Smoother) -> Iterator[pa.Re
         batch = batch[len(block) :]
 
 
+def _span_sums(smoothed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def with_estimate(span: Column) -> Column:
+        first, last = (F.datediff(span[end], "series.origin") + 1 for end in ("first_day", "last_day"))
+        first = F.greatest(first, F.lit(1))
+        days = F.slice("days.estimate", first, F.greatest(last - first + 1, F.lit(0)))
+        total = F.aggregate(days, F.lit(0.0), lambda so_far, day: so_far + day)
+        return span.withField("estimate", F.when(F.size(days) > 0, total))
+
+    own_keys = [F.col("series")[key].alias(key) for key in keys]
+    summed = smoothed.select(*own_keys, F.inline(F.transform("series.spans", with_estimate)))
+    return summed.where(F.col("estimate").isNotNull())
+
+
 def smooth_totals(
-    windows: DataFrame, runs: DataFrame, keys: Sequence[str], window: int, stiffness: float
+    windows: DataFrame,
+    runs: DataFrame,
+    keys: Sequence[str],
+    window: int,
+    stiffness: float,
+    spans: DataFrame | None = None,
 ) -> DataFrame:
     """Every `day` from a series' first measured one to its last: `estimate`, `variance`, and covering `measurements`.
 
     `windows` has the `total` of the `window` days up to a `last_day`, at most one per series and day. `runs` has the
     `total` from a `first_day` through a `last_day`, and a series' runs must not overlap. No value may be null.
+
+    With `spans`, rows with a series' `first_day` and `last_day`, the result is instead each span that holds one of
+    those days, with their summed `estimate`. The spans travel with their series, so that no daily value is shuffled.
     """
     if window < 1 or stiffness <= 0:
         raise ValueError("window and stiffness must be positive")
@@ -139,8 +160,12 @@ def smooth_totals(
 
     listed = F.collect_list(F.struct("first_day", "last_day", "total", "kind")).alias("totals")
     gathered = totals.groupBy(*keys).agg(F.min("first_day").alias("origin"), F.max("last_day").alias("end"), listed)
+    if spans is not None:
+        asked = F.collect_list(F.struct(*spans.drop(*keys).columns)).alias("spans")
+        by_series = spans.dropna(subset=["first_day", "last_day"]).groupBy(*keys).agg(asked)
+        gathered = gathered.join(by_series.hint("merge"), list(keys))
     series = gathered.select(
-        F.struct(*keys, "origin").alias("series"),
+        F.struct(*gathered.drop("end", "totals").columns).alias("series"),
         (F.datediff("end", "origin") + 1).alias("length"),
         F.transform("totals", from_origin).alias("totals"),
     )
@@ -151,5 +176,7 @@ def smooth_totals(
 
     days = StructType.fromDDL("days array<struct<estimate: double, variance: double, measurements: int>>")
     smoothed = series.mapInArrow(smooth, StructType([series.schema["series"], *days]))
+    if spans is not None:
+        return _span_sums(smoothed, keys)
     by_day = smoothed.select("series.*", F.posexplode("days").alias("day_no", "smoothed"))
     return by_day.select(*keys, F.date_add("origin", "day_no").alias("day"), "smoothed.*")

@@ -17,6 +17,7 @@ from shelfspark.analysis.level_changes import lasting_level_changes
 from shelfspark.functions.shop import SERIES
 from shelfspark.operators.segmentation import TIE, best_starts
 from tests.support.by_hand import COUNTERS, grouped
+from tests.support.plans import activity_of
 from tests.support.tables import assert_same_rows, frame, tuples, write_tables
 
 
@@ -142,6 +143,13 @@ def test_a_held_out_reading_is_filled_without_its_own_counters():
     assert tuples(found, "crawling_date", "growth", "linear", "smoother") == expected
 
 
+def test_held_out_readings_are_filled_without_shuffling_a_row_per_day(tmp_path, as_if_large):
+    readings = frame("sales_counters", [reading(1, day, 6, 2 * day) for day in range(0, 500, 100)])
+    found = held_out_growths(readings)
+    assert not activity_of(lambda: found.write.parquet(f"{tmp_path}/found")).shuffles_of("day", "days", "estimate")
+    assert tuples(found, "growth", "smoother") == [(200, pytest.approx(200))] * 3
+
+
 def test_the_smoother_beats_linear_filling_where_sales_drift(spark, tmp_path):
     daily = np.round(30 + 25 * np.sin(np.arange(140) / 12)).astype(int).tolist()
     readings = [reading(1, day, sum(daily[day - 2 : day + 1]), sum(daily[: day + 1])) for day in range(2, 140, 7)]
