@@ -1,8 +1,8 @@
 """Counting exactly how often two items share a set, for sets of any size, without a row per set and pair.
 
 For groups of small sets, each task multiplies its part of the set-by-item matrix with itself and passes on only
-the sums. That costs the square of a set's size, so a group with a large set contributes only what can reach the
-minimum count:
+the sums, as lists of an item's partners, which Spark brings together by item. That costs the square of a set's size,
+so a group with a large set contributes only what can reach the minimum count:
 
 * pairs of *common* items, which are in enough such groups to reach it there alone, are summed in the same way,
   but with each group cut into stripes by the pairs' first item and spread over the cluster;
@@ -12,10 +12,12 @@ minimum count:
 
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,12 @@ SMALL_SET = 512
 _BYTES_PER_PRODUCT = 16 << 20
 _PAIRS_PER_SORT = 1 << 18
 
+# An item's partners are hashed into pieces, which spread a frequent item over tasks, and travel several to a row.
+_PIECES, _PARTNERS_PER_ROW = 8, 32
+
+# No text in UTF-8 holds this byte.
+_SEPARATOR = b"\xff"
+
 _SET = ["group_id", "copies", "set_no", "score"]
 _SUMS = ["together", "sets", "score"]
 
@@ -53,6 +61,30 @@ def _runs(codes: np.ndarray, group: np.ndarray, partners: np.ndarray) -> list[np
     return [firsts[start:end] for start, end in pairwise(cuts)]
 
 
+def _packed(items: pa.Array, a: np.ndarray, b: np.ndarray, piece: np.ndarray, sums: list[np.ndarray]) -> pa.RecordBatch:
+    """Rows of an item `a` and a `piece`, with some of its `partners` and their `sums` as bytes.
+
+    Spark moves those in one go, while every element of a list would cost it nearly as much as a row.
+    """
+    owner = a.astype(np.int64) * _PIECES + piece
+    order = np.argsort(owner)
+    starts = np.flatnonzero(_changes(owner[order], np.arange(len(order)) // _PARTNERS_PER_ROW))
+    bounds, numbers = np.append(starts, len(order)).astype(np.int32), np.column_stack(sums).take(order, axis=0)
+    names = pa.ListArray.from_arrays(bounds, items.take(b[order]).cast(pa.string()).cast(pa.binary()))
+    buffers = [None, pa.py_buffer(bounds * numbers[0].nbytes), pa.py_buffer(numbers)]
+    packed = [pc.binary_join(names, _SEPARATOR), pa.Array.from_buffers(pa.binary(), len(starts), buffers)]
+    a, piece = np.divmod(owner[order[starts]], _PIECES)
+    return pa.record_batch([items.take(a), piece, *packed], ["a", "piece", "partners", "sums"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> pa.Table:
+    names = pc.split_pattern(batch["partners"], _SEPARATOR)
+    owners = batch.select(["a", "piece"]).take(names.value_parent_indices())
+    partners = names.flatten().cast(pa.string()).cast(batch["a"].type)
+    sums = np.frombuffer(b"".join(batch["sums"].to_pylist()), np.int64).reshape(-1, len(_SUMS))
+    return pa.table([*owners.columns, partners, *sums.T], ["a", "piece", "b", *_SUMS])
+
+
 def _product(groups: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The sums of the groups' pairs. Each item in a row's stripe is paired with the later ones in its set."""
     sets = groups["sets"].flatten()
@@ -80,9 +112,8 @@ def _product(groups: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         is_new_pair = _changes(partner, item[first])
         once_per_group = copies[first] * (is_new_pair | _changes(group[first]))
         pairs = np.flatnonzero(is_new_pair)
-        ends = [items.dictionary.take(side) for side in (item[first[pairs]], partner[pairs])]
         sums = [np.add.reduceat(values, pairs) for values in (once_per_group, copies[first], score[first])]
-        yield pa.record_batch([*ends, *sums], ["a", "b", *_SUMS])
+        yield _packed(items.dictionary, item[first[pairs]], partner[pairs], hashes[partner[pairs]] % _PIECES, sums)
 
 
 def _sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,10 +129,34 @@ def _sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _product(pa.concat_batches(held))
 
 
-def _partial_sums(groups: DataFrame) -> DataFrame:
+def _merge_in_task(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """A row per pair from packed rows in order of `a` and `piece`. Only a batch's last piece can go on in the next."""
+
+    def frequent(sums: pa.Table) -> list[pa.RecordBatch]:
+        return sums.filter(pc.greater_equal(sums["together"], min_count)).select(["a", "b", *_SUMS]).to_batches()
+
+    keys, unfinished = ["a", "piece", "b"], []
+    for batch in batches:
+        by_pair = pa.concat_tables([*unfinished, _unpacked(batch)]).group_by(keys, use_threads=False)
+        sums = by_pair.aggregate([(name, "sum") for name in _SUMS]).rename_columns([*keys, *_SUMS])
+        is_last = pc.and_(*[pc.equal(sums[name], batch[name][-1]) for name in ("a", "piece")])
+        unfinished = [sums.filter(is_last)]
+        yield from frequent(sums.filter(pc.invert(is_last)))
+    for sums in unfinished:
+        yield from frequent(sums)
+
+
+def _pair_sums(groups: DataFrame, min_count: int = 0) -> DataFrame:
+    """The sums of the pairs that are in at least `min_count` of the groups."""
     item_type = groups.schema["sets"].dataType.elementType["items"].dataType.elementType.simpleString()
     schema = f"a {item_type}, b {item_type}, together bigint, sets bigint, score bigint"
-    return groups.select("copies", "sets", "stripe", "stripes").mapInArrow(_sum_in_task, schema)
+    return (
+        groups.select("copies", "sets", "stripe", "stripes")
+        .mapInArrow(_sum_in_task, f"a {item_type}, piece bigint, partners binary, sums binary")
+        .repartition("a", "piece")
+        .sortWithinPartitions("a", "piece")
+        .mapInArrow(partial(_merge_in_task, min_count=min_count), schema)
+    )
 
 
 def _summed(partial_sums: DataFrame) -> DataFrame:
@@ -132,7 +187,7 @@ def _common_pair_sums(members: DataFrame, items_per_stripe: int) -> DataFrame:
         .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
     )
     # A stripe is small to store but costly to count, so the number of tasks must not follow from the bytes.
-    return _partial_sums(striped.repartition(shuffle_tasks(members.sparkSession), "group_id", "stripe"))
+    return _pair_sums(striped.repartition(shuffle_tasks(members.sparkSession), "group_id", "stripe"))
 
 
 def _rare_pair_sums(members: DataFrame, known: DataFrame) -> DataFrame:
@@ -154,7 +209,8 @@ def prepare_groups(groups: DataFrame) -> DataFrame:
     """Checkpoint the input of `count_pairs`, noting the size of each group's `largest_set`.
 
     A row has a `group_id`, the number of `copies` that it stands for, and `sets`: a list of structs of sorted,
-    distinct `items` and an integer `score`. Nothing in it may be null. Other columns are kept for the caller.
+    distinct `items`, which are texts or integers, and an integer `score`. Nothing in it may be null. Other columns
+    are kept for the caller.
     """
     sizes = F.transform("sets", lambda one_set: F.size(one_set["items"]))
     return checkpoint(groups.withColumn("largest_set", F.coalesce(F.array_max(sizes), F.lit(0))))
@@ -166,9 +222,11 @@ def count_pairs(groups: DataFrame, min_count: int, small_set: int = SMALL_SET) -
     `together` is the number of a pair's groups, and `mean_score` the mean score of its sets.
     """
     is_large = F.col("largest_set") > small_set
-    sums = _summed(_partial_sums(groups.where(~is_large).withColumns({"stripe": F.lit(0), "stripes": F.lit(1)})))
-    if not groups.where(is_large).isEmpty():
-        known, members = checkpoint(sums), _members(groups.where(is_large), min_count, small_set)
+    small = groups.where(~is_large).withColumns({"stripe": F.lit(0), "stripes": F.lit(1)})
+    if groups.where(is_large).isEmpty():
+        sums = _pair_sums(small, min_count)
+    else:
+        known, members = checkpoint(_pair_sums(small)), _members(groups.where(is_large), min_count, small_set)
         common_sums = _common_pair_sums(members, items_per_stripe=max(small_set, 1))
         sums = _summed(known.union(common_sums).union(_rare_pair_sums(members, known)))
     mean_score = F.col("score") / F.col("sets")

@@ -144,13 +144,21 @@ def test_a_task_sums_pairs_in_little_memory_however_large_its_batches_are():
     batch = groups_of_one_set(1_000_000, 4)
     tracemalloc.start()
     try:
-        counted = sum(np.sum(sums["together"].to_pylist()) for sums in pairs._sum_in_task([batch]))
+        counted = sum(np.sum(pairs._unpacked(sums)["together"].to_pylist()) for sums in pairs._sum_in_task([batch]))
         peak = tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
     assert counted == 6_000_000 and peak < 64 << 20
 
 
+def test_pairs_travel_many_to_a_row_and_are_merged_across_batches():
+    sent = pa.Table.from_batches(pairs._sum_in_task([groups_of_one_set(3, 400)]))
+    assert len(sent) < 400 * 399 / 2 / 10
+    twice = pa.concat_tables([sent, sent]).sort_by([("a", "ascending"), ("piece", "ascending")])
+    merged = pa.Table.from_batches(pairs._merge_in_task(twice.to_batches(999), min_count=6))
+    assert sorted(zip(*merged.to_pydict().values())) == [(*pair, 6, 6, 0) for pair in combinations(range(400), 2)]
+
+
 def test_a_deep_tree_is_resolved_beside_a_loop():
     chain = [(node, node - 1 or None, "x") for node in range(1, 301)]
     branch_and_loop = [(400, 150, ""), (500, 501, ""), (501, 500, "")]
