@@ -66,24 +66,31 @@ def _add_packed(row: pa.StructScalar, matrix: np.ndarray) -> None:
     matrix[_vector(row, "places")] += values
 
 
+def _carried(outgoing: np.ndarray, sources: np.ndarray, places: np.ndarray) -> dict:
+    """What arcs from `sources` carry to their targets, which have the sorted `places` in one block, summed."""
+    targets, target_of = np.unique(places, return_inverse=True)
+    sums = np.zeros((len(targets), _PIVOTS_PER_BATCH))
+    for arcs in (slice(start, start + _ARCS_PER_SUM) for start in range(0, len(sources), _ARCS_PER_SUM)):
+        reached, firsts = np.unique(target_of[arcs], return_index=True)
+        sums[reached] += np.add.reduceat(outgoing[sources[arcs]], firsts)
+    return _packed(targets, sums)
+
+
 def _messages(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
-    """For each row of a frontier with a strip, what the strip's arcs carry to each block, summed per target."""
+    """For each row of a frontier with a strip, what the strip's arcs carry to each block, summed per target.
+
+    The arcs are in order of target, so a task holds the sums of only one block at a time.
+    """
     for row in (row for batch in batches for row in batch.to_struct_array()):
         outgoing = np.zeros((block_size, _PIVOTS_PER_BATCH))
         _add_packed(row, outgoing)
         active = outgoing.any(axis=1)[_vector(row, "sources")]
         sources = _vector(row, "sources")[active]
-        targets, target_of = np.unique(_vector(row, "targets")[active], return_inverse=True)
-        sums = np.zeros((len(targets), _PIVOTS_PER_BATCH))
-        for arcs in (slice(start, start + _ARCS_PER_SUM) for start in range(0, len(sources), _ARCS_PER_SUM)):
-            reached, firsts = np.unique(target_of[arcs], return_index=True)
-            sums[reached] += np.add.reduceat(outgoing[sources[arcs]], firsts)
-
-        blocks, places = np.divmod(targets, block_size)
+        blocks, places = np.divmod(_vector(row, "targets")[active], block_size)
         origin = {"kind": _MESSAGE, "batch": row["batch"].as_py(), "strip": row["strip"].as_py()}
-        cuts = pairwise([*np.unique(blocks, return_index=True)[1], len(blocks)])
-        sent = [origin | {"block": blocks[start]} | _packed(places[start:end], sums[start:end]) for start, end in cuts]
-        yield pa.RecordBatch.from_pylist(sent, _ROW)
+        for start, end in pairwise([*np.unique(blocks, return_index=True)[1], len(blocks)]):
+            sent = origin | {"block": blocks[start]} | _carried(outgoing, sources[start:end], places[start:end])
+            yield pa.RecordBatch.from_pylist([sent], _ROW)
 
 
 class _Level(NamedTuple):

@@ -1,12 +1,15 @@
 import random
+import tracemalloc
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.operators.graph import communities as louvain
 from shelfspark.operators.graph.base import Graph
-from shelfspark.operators.graph.betweenness import betweenness
+from shelfspark.operators.graph.betweenness import _messages, _packed, betweenness
 from shelfspark.operators.graph.communities import communities
 from shelfspark.operators.graph.components import connected_components
 from shelfspark.operators.graph.measures import core_numbers, pagerank, triangle_counts
@@ -110,3 +113,15 @@ def test_betweenness_moves_only_frontiers_and_leaves_no_folder_per_level(as_if_l
     watched = activity_of(lambda: betweenness(path))
     assert watched.shuffles_of("mask") and not watched.shuffles_of("sources", "targets")
     assert len(list(checkpoint_dir.iterdir())) == 5
+
+
+def test_a_strip_with_many_targets_is_summed_a_block_at_a_time():
+    star = {"batch": 0, "strip": 0, "sources": [0] * 50_000, "targets": list(range(50_000))}
+    batch = pa.RecordBatch.from_pylist([star | _packed(np.array([0]), np.ones((1, 256)))])
+    tracemalloc.start()
+    try:
+        sent = (values for rows in _messages([batch], block_size=1024) for values in rows["values"].to_pylist())
+        paths, peak = sum(np.frombuffer(values).sum() for values in sent), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert paths == 50_000 * 256 and peak < 32 << 20
