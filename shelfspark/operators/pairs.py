@@ -34,8 +34,9 @@ SMALL_SET = 512
 _BYTES_PER_PRODUCT = 16 << 20
 _PAIRS_PER_SORT = 1 << 18
 
-# An item's partners are hashed into pieces, which spread a frequent item over tasks, and travel several to a row.
-_PIECES, _PARTNERS_PER_ROW = 8, 32
+# An item's partners are hashed into pieces, and travel several to a row in order of piece. Ranges of pieces spread a
+# frequent item over tasks, and the order lets a task finish one piece after another.
+_PIECES, _PIECES_PER_RANGE, _PARTNERS_PER_ROW = 1 << 16, 1 << 13, 32
 
 # No text in UTF-8 holds this byte.
 _SEPARATOR = b"\xff"
@@ -51,6 +52,11 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return changes
 
 
+def _hashes(items: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    names = items.cast(pa.string()).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(zlib.crc32, names), np.uint32, len(names))
+
+
 def _runs(codes: np.ndarray, group: np.ndarray, partners: np.ndarray) -> list[np.ndarray]:
     """The occurrences that have partners, in order of item and then group, cut into runs that share hardly any pair."""
     firsts = np.argsort(codes, kind="stable").astype(np.int32)
@@ -62,13 +68,13 @@ def _runs(codes: np.ndarray, group: np.ndarray, partners: np.ndarray) -> list[np
 
 
 def _packed(items: pa.Array, a: np.ndarray, b: np.ndarray, piece: np.ndarray, sums: list[np.ndarray]) -> pa.RecordBatch:
-    """Rows of an item `a` and a `piece`, with some of its `partners` and their `sums` as bytes.
+    """Rows of an item `a` with some `partners` of one range and their `sums` as bytes, and the first one's `piece`.
 
     Spark moves those in one go, while every element of a list would cost it nearly as much as a row.
     """
     owner = a.astype(np.int64) * _PIECES + piece
     order = np.argsort(owner)
-    starts = np.flatnonzero(_changes(owner[order], np.arange(len(order)) // _PARTNERS_PER_ROW))
+    starts = np.flatnonzero(_changes(owner[order] // _PIECES_PER_RANGE, np.arange(len(order)) // _PARTNERS_PER_ROW))
     bounds, numbers = np.append(starts, len(order)).astype(np.int32), np.column_stack(sums).take(order, axis=0)
     names = pa.ListArray.from_arrays(bounds, items.take(b[order]).cast(pa.string()).cast(pa.binary()))
     buffers = [None, pa.py_buffer(bounds * numbers[0].nbytes), pa.py_buffer(numbers)]
@@ -79,10 +85,10 @@ def _packed(items: pa.Array, a: np.ndarray, b: np.ndarray, piece: np.ndarray, su
 
 def _unpacked(batch: pa.RecordBatch) -> pa.Table:
     names = pc.split_pattern(batch["partners"], _SEPARATOR)
-    owners = batch.select(["a", "piece"]).take(names.value_parent_indices())
+    owners = batch["a"].take(names.value_parent_indices())
     partners = names.flatten().cast(pa.string()).cast(batch["a"].type)
     sums = np.frombuffer(b"".join(batch["sums"].to_pylist()), np.int64).reshape(-1, len(_SUMS))
-    return pa.table([*owners.columns, partners, *sums.T], ["a", "piece", "b", *_SUMS])
+    return pa.table([owners, partners, *sums.T], ["a", "b", *_SUMS])
 
 
 def _product(groups: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -90,7 +96,7 @@ def _product(groups: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     sets = groups["sets"].flatten()
     items = sets.field("items").flatten().dictionary_encode()
     codes, sizes = items.indices.to_numpy(), sets.field("items").value_lengths().to_numpy()
-    hashes = np.fromiter((zlib.crc32(str(item.as_py()).encode()) for item in items.dictionary), np.uint32)
+    hashes = _hashes(items.dictionary)
 
     # For each occurrence of an item: its set, its group, and how many later items it is paired with. Only these, at
     # four bytes each, are kept for all occurrences; the rest is made for one run at a time.
@@ -130,18 +136,24 @@ def _sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merge_in_task(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
-    """A row per pair from packed rows in order of `a` and `piece`. Only a batch's last piece can go on in the next."""
+    """A row per pair from packed rows in order of `a` and `piece`.
+
+    Only the last item of a batch can go on in the next, and only from its last row's piece on. So about one row from
+    each run is held over, however many partners the item has.
+    """
 
     def frequent(sums: pa.Table) -> list[pa.RecordBatch]:
-        return sums.filter(pc.greater_equal(sums["together"], min_count)).select(["a", "b", *_SUMS]).to_batches()
+        return sums.filter(pc.greater_equal(sums["together"], min_count)).to_batches()
 
-    keys, unfinished = ["a", "piece", "b"], []
+    keys, unfinished = ["a", "b"], []
     for batch in batches:
         by_pair = pa.concat_tables([*unfinished, _unpacked(batch)]).group_by(keys, use_threads=False)
         sums = by_pair.aggregate([(name, "sum") for name in _SUMS]).rename_columns([*keys, *_SUMS])
-        is_last = pc.and_(*[pc.equal(sums[name], batch[name][-1]) for name in ("a", "piece")])
-        unfinished = [sums.filter(is_last)]
-        yield from frequent(sums.filter(pc.invert(is_last)))
+        of_last = np.flatnonzero(pc.equal(sums["a"], batch["a"][-1]))
+        may_go_on = np.zeros(len(sums), bool)
+        may_go_on[of_last] = _hashes(sums["b"].take(of_last)) % _PIECES >= batch["piece"][-1].as_py()
+        unfinished = [sums.filter(may_go_on)]
+        yield from frequent(sums.filter(~may_go_on))
     for sums in unfinished:
         yield from frequent(sums)
 
@@ -153,7 +165,7 @@ def _pair_sums(groups: DataFrame, min_count: int = 0) -> DataFrame:
     return (
         groups.select("copies", "sets", "stripe", "stripes")
         .mapInArrow(_sum_in_task, f"a {item_type}, piece bigint, partners binary, sums binary")
-        .repartition("a", "piece")
+        .repartition("a", F.floor(F.col("piece") / _PIECES_PER_RANGE))
         .sortWithinPartitions("a", "piece")
         .mapInArrow(partial(_merge_in_task, min_count=min_count), schema)
     )

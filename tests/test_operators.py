@@ -159,6 +159,21 @@ def test_pairs_travel_many_to_a_row_and_are_merged_across_batches():
     assert sorted(zip(*merged.to_pydict().values())) == [(*pair, 6, 6, 0) for pair in combinations(range(400), 2)]
 
 
+def test_a_task_merges_the_partners_of_a_frequent_item_without_holding_them_all():
+    count = 400_000
+    both = np.column_stack([np.zeros(count, np.int64), np.arange(1, count + 1)]).ravel()
+    items = pa.ListArray.from_arrays(np.arange(count + 1) * 2, both)
+    sets = pa.StructArray.from_arrays([items, np.zeros(count, np.int64)], ["items", "score"])
+    groups = groups_of_one_set(count, 2).set_column(1, "sets", pa.ListArray.from_arrays(np.arange(count + 1), sets))
+    sent = pa.Table.from_batches([*pairs._sum_in_task([groups]), *pairs._sum_in_task([groups[1::2]])])
+    batches = sent.sort_by([("a", "ascending"), ("piece", "ascending")]).to_batches(100)
+    merged = list(pairs._merge_in_task(batches, min_count=1))
+    assert max(map(len, merged)) < 2 * 100 * pairs._PARTNERS_PER_ROW
+    counted = pa.Table.from_batches(merged).sort_by("b")
+    assert counted["b"].to_pylist() == list(range(1, count + 1))
+    assert counted["together"].to_pylist() == [1, 2] * (count // 2)
+
+
 def test_a_deep_tree_is_resolved_beside_a_loop():
     chain = [(node, node - 1 or None, "x") for node in range(1, 301)]
     branch_and_loop = [(400, 150, ""), (500, 501, ""), (501, 500, "")]
