@@ -30,9 +30,10 @@ ship_with_tasks(__name__)
 
 SMALL_SET = 512
 
-# These bound a task's memory: the input it sums at once, and the pairs it sorts at once.
+# These bound a task's memory: the input it sums at once, the pairs it sorts at once, and the rows it merges at once.
 _BYTES_PER_PRODUCT = 16 << 20
 _PAIRS_PER_SORT = 1 << 18
+_ROWS_PER_MERGE = 2_500
 
 # An item's partners are hashed into pieces, and travel several to a row in order of piece. Ranges of pieces spread a
 # frequent item over tasks, and the order lets a task finish one piece after another.
@@ -146,7 +147,8 @@ def _merge_in_task(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterato
         return sums.filter(pc.greater_equal(sums["together"], min_count)).to_batches()
 
     keys, unfinished = ["a", "b"], []
-    for batch in batches:
+    parts = (rows.slice(start, _ROWS_PER_MERGE) for rows in batches for start in range(0, len(rows), _ROWS_PER_MERGE))
+    for batch in parts:
         by_pair = pa.concat_tables([*unfinished, _unpacked(batch)]).group_by(keys, use_threads=False)
         sums = by_pair.aggregate([(name, "sum") for name in _SUMS]).rename_columns([*keys, *_SUMS])
         of_last = np.flatnonzero(pc.equal(sums["a"], batch["a"][-1]))

@@ -174,6 +174,18 @@ def test_a_task_merges_the_partners_of_a_frequent_item_without_holding_them_all(
     assert counted["together"].to_pylist() == [1, 2] * (count // 2)
 
 
+def test_a_task_merges_pairs_in_little_memory_however_large_its_batches_are():
+    sent = pa.Table.from_batches(pairs._sum_in_task([groups_of_one_set(1, 2_000)]))
+    batches = sent.sort_by([("a", "ascending"), ("piece", "ascending")]).combine_chunks().to_batches()
+    tracemalloc.start()
+    try:
+        counted = sum(map(len, pairs._merge_in_task(batches, min_count=1)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == 2_000 * 1_999 // 2 and peak < 16 << 20
+
+
 def test_a_deep_tree_is_resolved_beside_a_loop():
     chain = [(node, node - 1 or None, "x") for node in range(1, 301)]
     branch_and_loop = [(400, 150, ""), (500, 501, ""), (501, 500, "")]
