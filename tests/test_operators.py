@@ -186,6 +186,16 @@ def test_a_task_merges_pairs_in_little_memory_however_large_its_batches_are():
     assert counted == 2_000 * 1_999 // 2 and peak < 16 << 20
 
 
+def test_the_partners_of_a_frequent_word_are_counted_exactly_across_many_merges(monkeypatch):
+    monkeypatch.setattr(pairs, "_BYTES_PER_PRODUCT", 20_000)
+    monkeypatch.setattr(pairs, "_ROWS_PER_MERGE", 3)
+    partners = random.Random(0).choices([f"말{number}" for number in range(2_000)], k=6_000)
+    schema = "group_id bigint, copies bigint, sets array<struct<items: array<string>, score: bigint>>"
+    rows = frame(schema, [(number, 1, [(["가", partner], 0)]) for number, partner in enumerate(partners)])
+    expected = [("가", partner, count, 0.0) for partner, count in Counter(partners).items() if count >= 3]
+    assert sorted(tuples(pairs.count_pairs(pairs.prepare_groups(rows), min_count=3))) == sorted(expected)
+
+
 def test_a_deep_tree_is_resolved_beside_a_loop():
     chain = [(node, node - 1 or None, "x") for node in range(1, 301)]
     branch_and_loop = [(400, 150, ""), (500, 501, ""), (501, 500, "")]
