@@ -11,6 +11,7 @@ so a group with a large set contributes only what can reach the minimum count:
 """
 
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -123,11 +124,16 @@ def _product(groups: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield _packed(items.dictionary, item[first[pairs]], partner[pairs], hashes[partner[pairs]] % _PIECES, sums)
 
 
+def _head(batch: pa.RecordBatch, room: int) -> pa.RecordBatch:
+    """The fewest first rows that fill `room` bytes, or all. They are measured, since long texts can come in a row."""
+    return batch[: bisect_left(range(len(batch)), room, lo=1, key=lambda rows: batch[:rows].nbytes)]
+
+
 def _sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, room = [], _BYTES_PER_PRODUCT
     for batch in batches:
         while len(batch):
-            held.append(batch[: len(batch) * room // batch.nbytes + 1])
+            held.append(_head(batch, room))
             batch, room = batch[len(held[-1]) :], room - held[-1].nbytes
             if room <= 0:
                 sums, held, room = _product(pa.concat_batches(held)), [], _BYTES_PER_PRODUCT

@@ -151,6 +151,23 @@ def test_a_task_sums_pairs_in_little_memory_however_large_its_batches_are():
     assert counted == 6_000_000 and peak < 64 << 20
 
 
+def test_a_task_sums_pairs_in_little_memory_however_uneven_its_rows_are():
+    sets_per_group = [990] * 1_000 + [1] * 10_000
+    sets = groups_of_one_set(sum(sets_per_group), 4)["sets"].flatten()
+    listed = pa.ListArray.from_arrays(np.cumsum([0, *sets_per_group]), sets)
+    batch = groups_of_one_set(len(sets_per_group), 4).set_column(1, "sets", listed)
+    tracemalloc.start()
+    try:
+        sent = pa.Table.from_batches(pairs._sum_in_task([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    batches = sent.sort_by([("a", "ascending"), ("piece", "ascending")]).to_batches()
+    merged = pa.Table.from_batches(pairs._merge_in_task(batches, min_count=1))
+    expected = [(*pair, 11_000, 1_000_000, 0) for pair in combinations(range(4), 2)]
+    assert sorted(zip(*merged.to_pydict().values())) == expected and peak < 64 << 20
+
+
 def test_pairs_travel_many_to_a_row_and_are_merged_across_batches():
     sent = pa.Table.from_batches(pairs._sum_in_task([groups_of_one_set(3, 400)]))
     assert len(sent) < 400 * 399 / 2 / 10
