@@ -13,7 +13,7 @@ from shelfspark.analysis.sentiment import with_lexicon
 from shelfspark.functions.text import sentences, words
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.pairs import count_pairs, prepare_groups
-from shelfspark.operators.sizing import spread
+from shelfspark.operators.sizing import fits_broadcast, spread
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint, checkpoint_together, write_table
 from shelfspark.sources.inputs import read_table, read_tables
@@ -49,8 +49,13 @@ def _text_counts(word_sets: DataFrame) -> DataFrame:
 def _counted_links(word_sets: DataFrame, min_count: int) -> DataFrame:
     """The pairs of `count_pairs`, with the numbers of texts that have either word: `texts_a` and `texts_b`."""
     links, counts = checkpoint_together(count_pairs(word_sets, min_count), _text_counts(word_sets))
+    # One pass finds the hot words of both ends. Left to itself, the second lookup would repeat the first for that.
+    degrees = links.unpivot([], ["a", "b"], "end", "word").groupBy("end", "word").count()
+    if not fits_broadcast(counts):
+        degrees = checkpoint(degrees)
     for end in ("a", "b"):
-        links = lookup(links, counts.toDF(end, f"texts_{end}"), [end])
+        of_end = degrees.where(F.col("end") == end).drop("end")
+        links = lookup(links, counts.toDF(end, f"texts_{end}"), [end], counts=of_end)
     return links.withColumnsRenamed({"a": "word_a", "b": "word_b"})
 
 
