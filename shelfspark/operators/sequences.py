@@ -4,6 +4,9 @@ See Pei et al., "PrefixSpan" (2001). For each frequent pattern, a record that ho
 pattern's earliest occurrence in each of its parts. Counting the items in those rests gives the patterns that are one
 item longer. All patterns of a length grow together. Tasks pass on counts, and the frequent steps come back to the rests
 by a `lookup`, so a pattern that a third of all records hold is never gathered in one task.
+
+An item takes about two bytes in a file, but a whole row in a sort and a row per following item in a table of counts.
+So the records and their rests are kept in small pieces, and more data makes more tasks instead of larger ones.
 """
 
 from functools import reduce
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.merge import numbered
 from shelfspark.operators.sizing import spread, with_costly_column
-from shelfspark.scratch import checkpoint, checkpoint_measuring, release
+from shelfspark.scratch import checkpoint, checkpoint_in_pieces, checkpoint_measuring, in_session, release
 
 
 def _items_in(parts: str) -> Column:
@@ -23,22 +26,35 @@ def _items_in(parts: str) -> Column:
 
 def _frequent_items(records: DataFrame, min_support: int) -> DataFrame:
     """Each frequent item's `name`, `support`, and a number as `item`."""
-    held = records.select(F.explode(_items_in("parts")).alias("name"), "copies")
-    supports = held.groupBy("name").agg(F.sum("copies").alias("support")).where(F.col("support") >= min_support)
+    held = records.select(F.explode(_items_in("parts")).alias("name"))
+    supports = held.groupBy("name").agg(F.count("*").alias("support")).where(F.col("support") >= min_support)
     return numbered(supports, "item", ["name"]).withColumn("item", F.col("item").cast("int"))
 
 
+def _by_part(found: Column) -> Column:
+    """Each `item` of a list that is sorted by `part_no`, in a list per part."""
+
+    def begins_part(index: Column) -> Column:
+        return (index == 0) | (F.get(found, index)["part_no"] != F.get(found, index - 1)["part_no"])
+
+    starts = F.filter(F.sequence(F.lit(0), F.size(found) - 1), begins_part)
+    ends = F.array_append(F.slice(starts, 2, F.size(found)), F.size(found))
+    return F.zip_with(starts, ends, lambda start, end: F.slice(found, start + 1, end - start)["item"])
+
+
 def _encoded(records: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The records as the `rests` of the empty `pattern`: their parts' frequent items, as numbers."""
-    occurrences = records.select("record_no", "copies", F.posexplode("parts").alias("part_no", "part"))
-    occurrences = occurrences.select("record_no", "copies", "part_no", F.posexplode("part").alias("place", "name"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "item")))["item"]
+    """The records as the `rests` of the empty `pattern`: their parts' frequent items, as numbers.
+
+    Records that are equal in this narrow form become one row, with the number of their `copies`.
+    """
+    occurrences = records.select("record_no", F.posexplode("parts").alias("part_no", "part"))
+    occurrences = occurrences.select("record_no", "part_no", F.posexplode("part").alias("place", "name"))
     return (
         lookup(occurrences, vocabulary.select("name", "item"), ["name"])
-        .groupBy("record_no", "copies", "part_no")
-        .agg(in_order.alias("rest"))
-        .groupBy("record_no", "copies")
-        .agg(F.collect_set("rest").alias("rests"))
+        .groupBy("record_no")
+        .agg(F.sort_array(F.collect_list(F.struct("part_no", "place", "item"))).alias("found"))
+        .groupBy(F.array_distinct(_by_part(F.col("found"))).alias("rests"))
+        .agg(F.count("*").alias("copies"))
         .select(F.array().cast("array<int>").alias("pattern"), "copies", "rests")
     )
 
@@ -93,10 +109,9 @@ def frequent_sequences(records: DataFrame, min_support: int, max_length: int | N
     """
     if min_support < 1:
         raise ValueError(f"min_support must be 1 or more, not {min_support}")
-    distinct = records.groupBy("parts").agg(F.count("*").alias("copies"))
-    distinct = checkpoint(distinct.withColumn("record_no", F.monotonically_increasing_id()))
-    vocabulary = checkpoint(_frequent_items(distinct, min_support))
-    saved = checkpoint(_encoded(distinct, vocabulary))
+    listed = checkpoint_in_pieces(records.select("parts", F.monotonically_increasing_id().alias("record_no")))
+    vocabulary = in_session(checkpoint(_frequent_items(listed, min_support)), records.sparkSession)
+    saved = checkpoint_in_pieces(_encoded(listed, vocabulary))
     # The rests of single items are the largest table by far and cheap to make, so they are made twice and not kept.
     projected = _extended(spread(saved), _items_in("rests"))
     by_length = [vocabulary.select(F.array("item").alias("pattern"), "support")]
@@ -106,8 +121,8 @@ def frequent_sequences(records: DataFrame, min_support: int, max_length: int | N
             break
         taken = steps.select("pattern", F.inline("steps"))
         by_length.append(taken.select(F.array_append("pattern", F.col("item")), "support"))
-        saved, superseded = checkpoint(_grown(projected, steps)), saved
+        saved, superseded = checkpoint_in_pieces(_grown(projected, steps)), saved
         projected = saved
         release(superseded)
-    release(saved, distinct)
+    release(saved, listed)
     return _spelled_out(reduce(DataFrame.union, by_length), vocabulary)

@@ -16,6 +16,9 @@ from shelfspark.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
+# A piece holds about a million dictionary-coded values. Its rows are bounded too, since copies take almost no room.
+PIECE_BYTES, PIECE_ROWS = 2 << 20, 1 << 18
+
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 _checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -110,6 +113,29 @@ def checkpoint_in_buckets(rows: DataFrame, column: str, buckets: int) -> DataFra
     return saved
 
 
+def _reading_pieces(spark: SparkSession) -> SparkSession:
+    """The session, or a copy of it, that gives a task at most `PIECE_BYTES` of one file."""
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() > PIECE_BYTES:
+        spark = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        spark.conf.set("spark.sql.files.maxPartitionBytes", PIECE_BYTES)
+        spark.conf.set("spark.sql.files.openCostInBytes", PIECE_BYTES)
+    return spark
+
+
+def checkpoint_in_pieces(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, for rows that unfold to many times their stored size: each task reads only a small piece.
+
+    Spark takes the size of a split from the session, so the table comes in a copy of the rows' session.
+    """
+    folder = scratch_folder(rows.sparkSession, "checkpoint")
+    _temporary_folders.get([]).append(folder)
+    # A split takes whole row groups, so these must be smaller than a piece.
+    rows.write.option("parquet.block.size", PIECE_BYTES // 2).option("maxRecordsPerFile", PIECE_ROWS).parquet(folder)
+    saved = files.read_folders(_reading_pieces(rows.sparkSession), [folder], rows.schema)
+    _checkpoint_folders[saved] = folder
+    return saved
+
+
 def in_session(saved: DataFrame, spark: SparkSession) -> DataFrame:
     """A table that `checkpoint` returned, to be planned with the settings of another session."""
     return files.read_folders(spark, [_checkpoint_folders[saved]], saved.schema)
