daily_crawl_catch_up: read the stored indexes once for a backlog

Symptom: Every day of a backlog read most of the stored indexes again, so the cost grew with the days times the stored rows.
Evidence: A day's keys fall into nearly all buckets, and its rows were computed an extra time to find those buckets. On sf0.01 the second day read 22,963 rows in 62 scans and 105 stages for 31 shop pages.
Fix: A backlog of three or more days cuts each index down once to the keys that its captures can ask for. The days use these excerpts, and the stored indexes take over the new rows at the end.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2723 -> 2213 s, shuffle 9.28 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 10.59 -> 4.52 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 303 -> 237 MB; at 6 GB of input CPU 7699 -> 6201 s, shuffle 57.02 -> 27.16 GB, spill 0.00 -> 0.00 GB, read 63.23 -> 26.73 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 1481 -> 508 MB; with hot keys, at 1 GB of input CPU 2546 -> 2217 s, shuffle 9.37 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 10.63 -> 4.51 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -2,10 +2,13 @@
 
 A day looks its keys up in the indexes, which reads only their buckets, and appends to the tables. A backlog is parsed
 once, into a folder per day. A day's report is written last, and marks the day as finished.
+
+A day with many keys has some in every bucket. So a backlog reads the indexes once for all its days, which then look
+their keys up in the excerpts.
 """
 
 import datetime
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple, Self
 
@@ -13,16 +16,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.concurrency import run_together
+from shelfspark.extract.pages import usable
 from shelfspark.extract.product_pages import read_product_pages
 from shelfspark.extract.review_pages import review_items
+from shelfspark.functions.shop import review_identity
+from shelfspark.operators.joins import lookup
 from shelfspark.plans.crawl_refresh import CAPTURES
-from shelfspark.plans.product_load import product_rejects, product_updates, write_details, write_products
+from shelfspark.plans.product_load import (
+    first_options,
+    first_prices,
+    product_rejects,
+    product_updates,
+    write_details,
+    write_products,
+)
 from shelfspark.plans.review_load import UNKNOWN_PRODUCT, review_rejects
 from shelfspark.plans.sales_load import link_readings, link_rejects, owned_readings
-from shelfspark.plans.stored_keys import build_indexes, key_index, owners_of, row_indexes, with_stored_names
-from shelfspark.plans.waiting_reviews import load_or_hold, waiting_ledger
+from shelfspark.plans.stored_keys import (
+    build_indexes,
+    ids_of_names,
+    key_index,
+    limit_to_owners,
+    name_index,
+    owners_of,
+    review_index,
+    row_indexes,
+    with_stored_names,
+)
+from shelfspark.plans.waiting_reviews import load_or_hold, only_unknown_names_wait, waiting_ledger
 from shelfspark.queries import query
 from shelfspark.scratch import checkpoint, temporary_checkpoints
+from shelfspark.sources.indexes import Index, using_excerpts
 from shelfspark.sources.inputs import check_schemas, read_tables
 from shelfspark.sources.schemas import STORED_TABLES
 from shelfspark.sources.versioned import VersionedTable, listing_versions_once
@@ -31,6 +55,9 @@ from shelfspark.sources.warehouse import Warehouse
 _DAY_LABEL = "day-"
 _WAITING = "waiting"
 
+# Taking the excerpts reads the indexes as a day does, and the captures once more, which fewer days would not repay.
+_MIN_BACKLOG_DAYS = 3
+
 
 def _label(day: datetime.date) -> str:
     return f"{_DAY_LABEL}{day}"
@@ -147,6 +174,48 @@ def _apply(parsed: ParsedCaptures, warehouse: Warehouse, day: datetime.date) ->
         reports.append(_day_report(warehouse, day, sizes or _counted_sizes(warehouse, _label(day))), _label(day))
 
 
+def _is_settled(warehouse: Warehouse) -> bool:
+    """Whether no stopped day and no waiting review can bring a stored key that the captures do not have."""
+    begun = product_updates(warehouse).last_label(_DAY_LABEL)
+    return (not begun or day_reports(warehouse).has(begun)) and only_unknown_names_wait(warehouse)
+
+
+def _limit_indexes(parsed: ParsedCaptures, warehouse: Warehouse) -> None:
+    """Limit the indexes to what the captures can ask for. Unknown names will get fresh ids, which no stored row has."""
+    pages, items = (usable(with_stored_names(rows, warehouse)) for rows in (parsed.product_pages, parsed.review_items))
+
+    def limit_to_names() -> DataFrame:
+        names = checkpoint(pages.select("name").union(items.select("name")).distinct())
+        name_index(warehouse).limit_to(names)
+        return checkpoint(ids_of_names(warehouse, names))
+
+    def limit(index: Index, rows: DataFrame) -> None:
+        index.limit_to(checkpoint(rows.select(*index.entries.bucket_by)))
+
+    ids, owners = run_together(warehouse.spark, limit_to_names, partial(limit_to_owners, warehouse, parsed.links))
+    # A stored product takes over the address of its page, and with it the offers there.
+    moving = pages.select("name", "url").distinct().join(ids, "name").select("prd_id", "url")
+    run_together(
+        warehouse.spark,
+        partial(limit, key_index(warehouse, "product_options"), first_options(pages).join(ids, "name")),
+        partial(limit, key_index(warehouse, "price_history"), first_prices(pages).join(ids, "name")),
+        partial(limit, key_index(warehouse, "sales_counters"), owned_readings(parsed.links, owners.union(moving))),
+        partial(limit, review_index(warehouse), lookup(items, ids, ["name"]).withColumn("identity", review_identity())),
+    )
+
+
+def _apply_days(parsed: ParsedCaptures, warehouse: Warehouse, days: Sequence[datetime.date]) -> None:
+    left = list(days)
+    while left and (len(left) < _MIN_BACKLOG_DAYS or not _is_settled(warehouse)):
+        _apply(parsed, warehouse, left.pop(0))
+    if left:
+        with using_excerpts():
+            _limit_indexes(parsed, warehouse)
+            for day in left:
+                _apply(parsed, warehouse, day)
+        build_indexes(warehouse)
+
+
 def catch_up(shop_pages: DataFrame, store_pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply each day on which shop pages were fetched, the earliest first, and return those days' reports.
 
@@ -160,8 +229,7 @@ def catch_up(shop_pages: DataFrame, store_pages: DataFrame, warehouse: Warehouse
         with temporary_checkpoints(warehouse.spark):
             parsing = partial(ParsedCaptures.of, shop_pages.where(is_open), store_pages.where(is_open))
             parsed, _ = run_together(warehouse.spark, parsing, partial(build_indexes, warehouse))
-            for day in open_days:
-                _apply(parsed, warehouse, day)
+            _apply_days(parsed, warehouse, open_days)
     return reports.read().where(F.col("crawl_day").isin(days)).drop("writes")
 
 

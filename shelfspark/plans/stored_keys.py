@@ -108,3 +108,11 @@ def owners_of(warehouse: Warehouse, links: DataFrame) -> DataFrame:
     else:
         owners = by_url.table.read()
     return owners.select("prd_id", F.col("url").alias("product_url"))
+
+
+def limit_to_owners(warehouse: Warehouse, links: DataFrame) -> DataFrame:
+    """The saved `owners_of` some links, to which the indexes that find them are then limited."""
+    owners = checkpoint(owners_of(warehouse, links))
+    _address_index(warehouse).limit_to(owners.withColumnRenamed("product_url", "url"))
+    id_index(warehouse).limit_to(owners)
+    return owners

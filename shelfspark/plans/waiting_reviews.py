@@ -38,6 +38,16 @@ def still_waiting(warehouse: Warehouse) -> DataFrame:
     return lookup(entries, released, ["name"], "left_anti").drop("change", "prd_id", "identity")
 
 
+def _name_writes(warehouse: Warehouse) -> str:
+    return "_".join(table.last_write() for table in (warehouse.table("products"), respellings(warehouse)))
+
+
+def only_unknown_names_wait(warehouse: Warehouse) -> bool:
+    """Whether the ledger has taken all stored names and respellings into account."""
+    ledger = waiting_ledger(warehouse)
+    return not ledger.exists() or ledger.last_label().endswith(PART_SEPARATOR + _name_writes(warehouse))
+
+
 def _written_since(table: VersionedTable, number: str) -> DataFrame:
     added = table.added_since(number)
     return table.read() if added is None else added
@@ -75,8 +85,7 @@ def load_or_hold(items: DataFrame, warehouse: Warehouse, label: str) -> DataFram
     Reviews of unknown products wait, with their own capture time and page. The ledger is written first, and says which
     reviews a restart must still add. Returns the items `with_product_ids`.
     """
-    ledger = waiting_ledger(warehouse)
-    writes = "_".join(table.last_write() for table in (warehouse.table("products"), respellings(warehouse)))
+    ledger, writes = waiting_ledger(warehouse), _name_writes(warehouse)
     items = with_stored_names(items, warehouse)
     sightings = checkpoint(with_product_ids(items, ids_of_names(warehouse, items)))
     if not ledger.last_label(f"{label}{PART_SEPARATOR}"):

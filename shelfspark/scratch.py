@@ -51,6 +51,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A `scratch_folder` that goes with the `temporary_checkpoints`."""
+    folder = scratch_folder(spark, purpose)
+    _temporary_folders.get([]).append(folder)
+    return folder
+
+
 def _written(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> DataFrame:
     rows.write.parquet(path, partitionBy=list(folders) or None)
     return files.read_folders(rows.sparkSession, [path], rows.schema)

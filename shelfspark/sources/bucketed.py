@@ -82,11 +82,14 @@ class BucketedTable(VersionedTable):
         size = estimated_bytes(self._scan(snapshot + additions))
         return min(max(1 << (size // BUCKET_BYTES).bit_length(), MIN_BUCKETS), MAX_BUCKETS)
 
+    def _touched(self, keys: DataFrame, buckets: int) -> Collection[int]:
+        return keys.agg(F.collect_set(F.pmod(F.hash(*self.bucket_by), F.lit(buckets)))).first()[0]
+
     def _buckets_of(self, keys: DataFrame) -> DataFrame:
         """All rows ever written to the buckets of the keys since the last snapshot, with their `_version`."""
         (snapshot, additions), schema = self._current(), f"{self.schema}, _version string"
         buckets = self.buckets() if snapshot or additions else 0
-        touched = buckets and keys.agg(F.collect_set(F.pmod(F.hash(*self.bucket_by), F.lit(buckets)))).first()[0]
+        touched = buckets and self._touched(keys, buckets)
         if not touched:
             return files.read_folders(self.spark, [], schema)
         folders = ",".join("-".join(version) for version in snapshot + additions)
@@ -106,3 +109,13 @@ class BucketedTable(VersionedTable):
             buckets = self.buckets()
         stamped = rows.withColumn("_version", F.lit(version.number))
         write_buckets(stamped, self._folder(version), self.bucket_by, buckets)
+
+
+class Excerpt(BucketedTable):
+    """The rows of a `BucketedTable` that a few batches can ask for.
+
+    A batch has a good share of its keys, and so is not computed an extra time to find buckets that it could skip.
+    """
+
+    def _touched(self, keys: DataFrame, buckets: int) -> Collection[int]:
+        return range(buckets)

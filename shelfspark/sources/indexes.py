@@ -6,7 +6,9 @@ stale, and a stop between a table's write and its index's loses nothing.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from typing import Self
 
@@ -14,12 +16,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from shelfspark.operators.merge import new_rows
-from shelfspark.sources.bucketed import BucketedTable
+from shelfspark.scratch import temporary_folder
+from shelfspark.sources.bucketed import BucketedTable, Excerpt
 from shelfspark.sources.versioned import VersionedTable
 
 # The steps of a load run side by side, and may need the same index.
 _builders: defaultdict[str, Lock] = defaultdict(Lock)
 
+_excerpts: ContextVar[dict[str, Excerpt]] = ContextVar("excerpts")
+
+
+@contextmanager
+def using_excerpts() -> Iterator[None]:
+    """A block in which indexes can be cut down by `Index.limit_to`. The stored indexes stay as they are."""
+    token = _excerpts.set({})
+    try:
+        yield
+    finally:
+        _excerpts.reset(token)
+
 
 class Index:
     """What `derive` makes of the rows of `table`, kept beside it as the `BucketedTable` named `entries`."""
@@ -33,7 +48,8 @@ class Index:
         key: Sequence[str] = (),
     ):
         self.table, self.derive = table, derive
-        self.entries = BucketedTable(table.spark, f"{table.path}.by-{'-'.join(bucket_by)}", schema, bucket_by, key)
+        path = f"{table.path}.by-{'-'.join(bucket_by)}"
+        self.entries = _excerpts.get({}).get(path) or BucketedTable(table.spark, path, schema, bucket_by, key)
 
     def build(self) -> Self:
         """Create the index, or bring it up to date from the table's newer writes."""
@@ -62,6 +78,18 @@ class Index:
             return entries
         return entries.join(wanted.select(*keys).distinct().hint("merge"), keys, "left_semi")
 
+    def limit_to(self, wanted: DataFrame) -> None:
+        """While `using_excerpts`, keep only the entries with the keys of some saved rows, and the table's later writes.
+
+        Many batches then cost the stored index one reading. They must not ask for any other key that is stored now.
+        """
+        found, whole = self.build().narrowed(wanted), self.entries
+        folder = temporary_folder(whole.spark, "excerpt")
+        excerpt = Excerpt(whole.spark, folder, whole.schema, whole.bucket_by, whole.key)
+        excerpt.replace(found, whole.last_label())
+        excerpt.tidy()
+        self.entries = _excerpts.get()[whole.path] = excerpt
+
 
 class KeyIndex(Index):
     """The distinct values of a `key` in a table whose rows never change."""

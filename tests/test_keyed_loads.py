@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.cli import main
+from shelfspark.plans import daily_load
 from shelfspark.plans.crawl_refresh import CAPTURES, crawl_refresh_run
 from shelfspark.plans.daily_load import apply_day, daily_crawl_catch_up
 from shelfspark.plans.stored_keys import ids_of_names, name_index
@@ -22,7 +23,9 @@ from tests.support import by_hand
 from tests.support.plans import activity_of, bucket_of, shuffled_scans
 from tests.support.samples import (
     DAY,
+    chart,
     offers_html,
+    options_html,
     page,
     product,
     product_html,
@@ -44,6 +47,19 @@ def ids(spark, *bounds, value="old"):
     return spark.range(*bounds).withColumn("value", F.lit(value))
 
 
+def indexes_read_by(job):
+    paths, covering = set(), BucketedTable.covering
+
+    def noting_path(table, wanted):
+        paths.add(table.path)
+        return covering(table, wanted)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BucketedTable, "covering", noting_path)
+        job()
+    return paths
+
+
 def day_by_day(tables):
     """The catch-up report, from the row-by-row versions of the single loads."""
     stored, waiting = {name: list(tables[name]) for name in STORED_TABLES}, []
@@ -196,6 +212,37 @@ def test_a_stopped_day_goes_on_and_waiting_reviews_keep_their_own_capture(spark,
     assert tuples(warehouse.rejects("reviews").read(), "reason") == [("no_title",)]
 
 
+def test_the_days_of_a_backlog_read_no_stored_index_and_still_find_every_stored_row(spark, tmp_path, monkeypatch):
+    tea = product_html("tea", more=options_html(("red", "1원"), ("blue", "2원")))
+    later_days = [
+        page(20, "product", tea, A_DAY, url="shop/moved", charts=[chart("12.31", "1.2", "5", "6")]),
+        page(21, "product", None, A_DAY),
+        page(22, "review", None, A_DAY),
+        page(23, "product", product_html("lid"), 2 * A_DAY, url="shop/lid"),
+        page(24, "review", reviews_html("tea", review_item("stored"), review_item("good")), 2 * A_DAY),
+        page(25, "review", reviews_html("pot", review_item("bad"), review_item("new"), review_item("new")), 2 * A_DAY),
+        page(26, "offers", offers_html("store/1", "store/2"), 2 * A_DAY, url="shop/moved"),
+    ]
+    more = {
+        "shop_pages": later_days,
+        "store_pages": [store_page(8 + no, f"store/{no}", store_html(4, 34), 2 * A_DAY) for no in (1, 2)],
+        "product_options": [(1, "red", None), (1, None, None)],
+        "reviews": [review(8, None, user_id=None, review_date=None)],
+        "sales_counters": [(1, date(2025, 1, 4), "store/1", "", 1, 1)],
+    }
+    data_dir = write_tables(tmp_path, **{name: rows + more.get(name, []) for name, rows in SMALL_SHOP.items()})
+    warehouse, read, apply = Warehouse(spark), set(), daily_load._apply
+    monkeypatch.setattr(daily_load, "_apply", lambda *day: read.update(indexes_read_by(lambda: apply(*day))))
+    assert_same_rows(daily_crawl_catch_up(spark, data_dir, warehouse.root), list(day_by_day(Tables(data_dir))))
+    assert read and not any(".by-" in path for path in read)
+    assert name_index(warehouse).entries.last_label() == warehouse.table("products").last_write()
+
+    # Another job's product can release waiting reviews that no capture shows, so the next day needs the whole indexes.
+    assert daily_load._is_settled(warehouse)
+    warehouse.table("products").append(frame("products", [product(5, "jug")]))
+    assert not daily_load._is_settled(warehouse)
+
+
 def test_a_refresh_of_an_indexed_warehouse_gives_the_same_tables(spark, small_shop):
     warehouse = Warehouse.imported(spark, small_shop, *STORED_TABLES)
     main(["index", warehouse.root])
